@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.names import ITEM, USER
@@ -41,9 +43,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def size_class(name: str) -> Column:
+def size_class(count: Column | str) -> Column:
     """The largest power of two that doesn't exceed a positive count, in exact integer arithmetic."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(name)) - 1)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(count)) - 1)
 
 
 def clean_label(text: Column | str) -> Column:
@@ -68,3 +70,9 @@ def as_rows(records: Iterable[Mapping[str, Column | str | int | float]]) -> Colu
     """
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in records]
     return F.inline(F.array(*structs))
+
+
+def constant_array(spark: SparkSession, values: np.ndarray) -> Column:
+    """An array of bounded size, as a one-row subquery. Unlike a literal, it keeps the query plan small."""
+    row = pa.ListArray.from_arrays([0, len(values)], values)
+    return spark.createDataFrame(pa.table({"values": row})).scalar()

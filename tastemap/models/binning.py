@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import finite_or_null, is_finite, or_zero
+from tastemap.functions.columns import constant_array, finite_or_null, is_finite, or_zero
 from tastemap.operators.feature_stats import feature_values
 from tastemap.operators.joins import lookup
 from tastemap.operators.ordering import totals_before
@@ -65,9 +67,15 @@ class Binning:
         """The shape of the grid that the bins of some features span."""
         return tuple(len(self.edges[name]) + 2 for name in features)
 
-    def cell(self, features: Sequence[str]) -> Column:
-        """A binned row's position in the flattened :meth:`grid`."""
-        position = F.lit(0)
-        for name, n_bins in zip(features, self.grid(features)):
-            position = position * n_bins + F.col(f"{name}_bin")
-        return position
+    def strides(self, features: Sequence[str]) -> list[int]:
+        """Per bin column, how far one bin moves a row in the flattened :meth:`grid` of ``features``."""
+        grid = self.grid(features)
+        steps = {name: math.prod(grid[axis + 1 :]) for axis, name in enumerate(features)}
+        return [steps.get(name, 0) for name in self.features]
+
+    def look_up(self, spark: SparkSession, features: Sequence[str], table: np.ndarray) -> Column:
+        """A binned row's entry in a table over the :meth:`grid` of ``features``."""
+        strides = self.strides(features)
+        cell = " + ".join(f"`{column}` * {step}" for column, step in zip(self.columns, strides) if step)
+        # The unused tail keeps Spark from merging equal tables of different grids, which would change its code.
+        return F.get(constant_array(spark, np.append(table, strides)), F.expr(cell))

@@ -16,14 +16,14 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate
-from operator import add
+from itertools import accumulate, islice
+from operator import add, sub
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.functions.columns import constant_array
 from tastemap.models.binning import Binning
 from tastemap.models.settings import BoostingSettings
 from tastemap.models.trees import grow_tree
@@ -37,6 +37,9 @@ MAX_HISTOGRAM_CELLS = 2**23
 # Residuals are summed as multiples of this step. Such sums are exact, so row order can't change a model.
 RESIDUAL_STEP = 2.0**-16
 
+# One 64-bit hash of a row decides for a group of trees whether each of them samples it.
+_TREES_PER_HASH, _BITS_PER_TREE = 5, 12
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -59,7 +62,8 @@ class TrainingSet:
 
         Row samples are drawn from a hash of ``row_key``, so a task that is run again draws the same rows.
         """
-        rows = checkpoint(labelled.select(*features, "label", F.xxhash64(*row_key).alias("row_hash")))
+        rows = labelled.select(*features, "label", F.xxhash64(*row_key).alias("row_hash"))
+        rows = checkpoint(rows.hint("rebalance", "row_hash"))
         binning = Binning.fit(rows, features, max_bins)
         binned = checkpoint(binning.apply(rows).drop(*features))
         n_rows, mean_label = binned.agg(F.count("*"), F.avg(_in_steps(F.col("label")))).first()
@@ -87,16 +91,23 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
-        """Fit the trees to squared error, starting from the mean label."""
-        model = cls(settings, training.binning, training.mean_label)
-        draws = _feature_draws(training.binning, settings)
-        residual = F.col("label") - model.base
-        while model.n_trees < settings.n_trees:
-            n_trees = min(settings.trees_per_stage, settings.n_trees - model.n_trees)
-            stage = _fit_stage(training, residual, next(draws), model.n_trees, n_trees, settings)
-            residual -= model.cell_value(training.rows.sparkSession, stage.features, stage.values)
-            model = replace(model, stages=(*model.stages, stage))
-        return model
+        """Fit the trees to squared error, starting from the mean label.
+
+        Every pass looks up one table per set of features that any stage will draw, all zeros at first. Only
+        the tables' content changes from pass to pass, so the executors compile the query once.
+        """
+        spark, binning = training.rows.sparkSession, training.binning
+        first_trees = range(0, settings.n_trees, settings.trees_per_stage)
+        draws = list(islice(_feature_draws(binning, settings), len(first_trees)))
+        tables = {features: np.zeros(binning.grid(features)) for features in draws}
+        fitted = {features: binning.look_up(spark, features, table) for features, table in tables.items()}
+        stages = []
+        for first_tree, features in zip(first_trees, draws):
+            residual = reduce(sub, fitted.values(), F.col("label") - training.mean_label)
+            stages.append(_fit_stage(training, residual, features, first_tree, settings))
+            tables[features] += stages[-1].values
+            fitted[features] = binning.look_up(spark, features, tables[features])
+        return cls(settings, binning, training.mean_label, tuple(stages))
 
     @property
     def n_trees(self) -> int:
@@ -117,16 +128,8 @@ class BoostedTrees:
         """For binned rows, the prediction of the model cut after each stage, by its number of trees."""
         return dict(zip([0, *self.cuts], accumulate(self._stage_values(spark), initial=F.lit(self.base))))
 
-    def cell_value(self, spark: SparkSession, features: Sequence[str], table: np.ndarray) -> Column:
-        """A binned row's entry in a table over the grid of ``features``.
-
-        The table reaches the tasks as a one-row subquery, which keeps its numbers out of the query plan.
-        """
-        values = pa.ListArray.from_arrays([0, table.size], table.ravel())
-        return F.get(spark.createDataFrame(pa.table({"values": values})).scalar(), self.binning.cell(features))
-
     def _stage_values(self, spark: SparkSession) -> list[Column]:
-        return [self.cell_value(spark, stage.features, stage.values) for stage in self.stages]
+        return [self.binning.look_up(spark, stage.features, stage.values) for stage in self.stages]
 
 
 def _feature_draws(binning: Binning, settings: BoostingSettings) -> Iterator[tuple[str, ...]]:
@@ -149,32 +152,54 @@ def _fit_stage(
     residual: Column,
     features: tuple[str, ...],
     first_tree: int,
-    n_trees: int,
     settings: BoostingSettings,
 ) -> Stage:
-    rows = training.rows.select(
-        training.binning.cell(features).alias("cell"),
-        _in_steps(residual).alias("residual"),
-        F.xxhash64("row_hash", F.lit(f"{settings.seed}/{first_tree}")).alias("draw"),
-    )
-    aggregates = ["count(*) AS n_rows"]
-    for tree in range(n_trees):
-        sampled = f"(xxhash64(draw, {tree}) & 65535) < {round(settings.row_fraction * 65536)}"
-        aggregates += [f"count_if({sampled}) AS n_{tree}", f"sum(if({sampled}, residual, 0)) AS sum_{tree}"]
-    histograms = rows.groupBy("cell").agg(*map(F.expr, aggregates)).toArrow()
-    grid = training.binning.grid(features)
+    n_trees = min(settings.trees_per_stage, settings.n_trees - first_tree)
+    n_groups, grid = math.ceil(n_trees / _TREES_PER_HASH), training.binning.grid(features)
+    cells = _histograms(training, residual, features, f"{settings.seed}/{first_tree}", n_groups, settings)
+    cells = cells.toArrow()
 
     def on_grid(name: str) -> np.ndarray:
-        table = np.zeros(grid)
-        table.flat[histograms["cell"].to_numpy()] = histograms[name].to_numpy()
-        return table
+        table = np.zeros((n_groups, math.prod(grid)))
+        table[cells["group"].to_numpy(), cells["cell"].to_numpy()] = cells[name].to_numpy()
+        return table.reshape(n_groups, *grid)
 
+    counts, sums = (
+        np.concatenate([on_grid(f"{name}_{tree}") for tree in range(_TREES_PER_HASH)]) for name in ("n", "sum")
+    )
     values = np.zeros(grid)
     for tree in range(n_trees):
-        counts = on_grid(f"n_{tree}")
-        unexplained = on_grid(f"sum_{tree}") - counts * values
-        values += settings.learning_rate * grow_tree(counts, unexplained, settings).value
-    return Stage(features, n_trees, values, on_grid("n_rows"))
+        unexplained = sums[tree] - counts[tree] * values
+        values += settings.learning_rate * grow_tree(counts[tree], unexplained, settings).value
+    return Stage(features, n_trees, values, on_grid("n_rows")[0].copy())
+
+
+def _histograms(
+    training: TrainingSet,
+    residual: Column,
+    features: tuple[str, ...],
+    salt: str,
+    n_groups: int,
+    settings: BoostingSettings,
+) -> DataFrame:
+    """Per grid ``cell`` and ``group`` of trees, the number and residual sum of each tree's sampled rows."""
+    binning = training.binning
+    strides = constant_array(training.rows.sparkSession, np.array(binning.strides(features)))
+    cell = " + ".join(f"`{column}` * get(strides, {axis})" for axis, column in enumerate(binning.columns))
+    rows = training.rows.withColumn("strides", strides).select(
+        F.expr(cell).alias("cell"),
+        _in_steps(residual).alias("residual"),
+        F.xxhash64("row_hash", F.lit(salt)).alias("draw"),
+    )
+    rows = rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    rows = rows.withColumn("draw", F.xxhash64("draw", "group"))
+    n_outcomes = 2**_BITS_PER_TREE
+    aggregates = ["count(*) AS n_rows"]
+    for tree in range(_TREES_PER_HASH):
+        outcome = f"shiftright(draw, {tree * _BITS_PER_TREE}) & {n_outcomes - 1}"
+        sampled = f"double(({outcome}) < {round(settings.row_fraction * n_outcomes)})"
+        aggregates += [f"sum({sampled}) AS n_{tree}", f"sum({sampled} * residual) AS sum_{tree}"]
+    return rows.groupBy("cell", "group").agg(*map(F.expr, aggregates))
 
 
 def _in_steps(value: Column) -> Column:

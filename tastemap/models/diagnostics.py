@@ -100,12 +100,13 @@ def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     The base value is the mean prediction over the training rows. Contributions are exact Shapley values
     with those rows as the background. They add up over stages, and within a stage they are again a table.
     """
+    spark = rows.sparkSession
     contributions = dict.fromkeys(model.binning.features, F.lit(0.0))
     base_value = model.base
     for stage in model.stages:
         base_value += _expected(stage, known=()).item()
         for axis, name in enumerate(stage.features):
-            contributions[name] += model.cell_value(rows.sparkSession, stage.features, _shapley(stage, axis))
+            contributions[name] += model.binning.look_up(spark, stage.features, _shapley(stage, axis))
     parts = {"base_value": F.lit(base_value)}
     parts |= {f"{name}_contribution": value for name, value in contributions.items()}
     explained = model.binning.apply(rows).withColumns(parts)

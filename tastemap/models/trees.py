@@ -29,52 +29,55 @@ class Tree:
 def grow_tree(counts: np.ndarray, sums: np.ndarray, settings: BoostingSettings) -> Tree:
     """Grow a tree level by level. Both arrays have one axis per feature, with the missing values at 0."""
     grid, n_bins = counts.shape, max(counts.shape)
+    leaf, value = np.empty(counts.size, dtype=np.int64), np.empty(counts.size)
+    # The cells that haven't reached a leaf: their position, bins, count and sum, and node on this level.
     cells = np.arange(counts.size)
-    bins = np.array(np.unravel_index(cells, grid))
+    bins = np.indices(grid).reshape(len(grid), -1)
     stats = np.stack([counts.ravel(), sums.ravel()])
     node = np.zeros_like(cells)
-    leaf, value, n_numbered = np.empty_like(cells), np.empty(counts.size), 0
+    n_nodes, n_numbered = 1, 0
 
     for depth in range(settings.max_depth + 1):
-        n_nodes = node.max() + 1
         slots = node * n_bins + bins
         histogram = np.array([[np.bincount(slot, stat, n_nodes * n_bins) for slot in slots] for stat in stats])
         histogram = histogram.reshape(2, len(grid), n_nodes, n_bins).transpose(0, 2, 1, 3)
-        totals = histogram[:, :, 0].sum(axis=-1)
-        gain, missing_right, axis, last_left = _best_splits(histogram, totals, settings)
+        count, total = histogram[:, :, 0].sum(axis=-1)
+        gain, missing_right, axis, last_left = _best_splits(histogram, count, total, settings)
         splits = (gain > MIN_GAIN) & (depth < settings.max_depth)
 
-        ends = ~splits[node]
-        leaf[cells[ends]] = n_numbered + node[ends]
-        value[cells[ends]] = _leaf_value(*totals, settings)[node[ends]]
-        n_numbered += n_nodes
-        if not splits.any():
-            break
-        cells, bins, stats, node = cells[~ends], bins[:, ~ends], stats[:, ~ends], node[~ends]
-        tested = bins[axis[node], np.arange(len(cells))]
-        goes_right = np.where(tested == 0, missing_right[node], tested > last_left[node])
-        node = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+        if not splits.all():
+            ending, going_on = np.flatnonzero(~splits[node]), np.flatnonzero(splits[node])
+            leaf[cells[ending]] = n_numbered + node[ending]
+            value[cells[ending]] = _leaf_value(count, total, settings)[node[ending]]
+            if not splits.any():
+                break
+            cells, bins, stats, node = (part.take(going_on, axis=-1) for part in (cells, bins, stats, node))
+        tested = bins.take(axis[node] * len(cells) + np.arange(len(cells)))
+        child = 2 * (np.cumsum(splits) - 1)[:, None] + (np.arange(n_bins) > last_left[:, None])
+        child[:, 0] += missing_right
+        node = child.take(node * n_bins + tested)
+        n_nodes, n_numbered = 2 * np.count_nonzero(splits), n_numbered + n_nodes
     return Tree(leaf.reshape(grid), value.reshape(grid), depth)
 
 
 def _best_splits(
-    histogram: np.ndarray, totals: np.ndarray, settings: BoostingSettings
+    histogram: np.ndarray, count: np.ndarray, total: np.ndarray, settings: BoostingSettings
 ) -> tuple[np.ndarray, ...]:
     """Per node: the best gain, whether missing values go right, the axis, and the last bin on the left."""
     up_to = histogram.cumsum(axis=-1)
     left = np.stack([up_to, up_to - histogram[..., :1]], axis=2)
-    choices = left.shape[2:]
-    left = left.reshape(2, totals.shape[1], -1)
-    right = totals[..., None] - left
-    gain = _benefit(*left, settings) + _benefit(*right, settings) - _benefit(*totals, settings)[:, None]
-    gain[np.minimum(left[0], right[0]) < settings.min_leaf_rows] = -np.inf
-    return gain.max(axis=1), *np.unravel_index(gain.argmax(axis=1), choices)
+    left_count, left_total = left.reshape(2, len(count), -1)
+    right_count, right_total = count[:, None] - left_count, total[:, None] - left_total
+    benefit = _benefit(left_count, left_total, settings) + _benefit(right_count, right_total, settings)
+    benefit *= np.minimum(left_count, right_count) >= settings.min_leaf_rows
+    gain = benefit.max(axis=1) - _benefit(count, total, settings)
+    return gain, *np.unravel_index(benefit.argmax(axis=1), left.shape[2:])
 
 
 def _leaf_value(count: np.ndarray, total: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    return (total - np.clip(total, -settings.l1, settings.l1)) / np.maximum(count + settings.l2, 1)
+    return np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0) / np.maximum(count + settings.l2, 1)
 
 
 def _benefit(count: np.ndarray, total: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """By how much a leaf with the best value lowers the penalized squared error of its rows."""
-    return _leaf_value(count, total, settings) ** 2 * (count + settings.l2)
+    return np.maximum(np.abs(total) - settings.l1, 0) ** 2 / np.maximum(count + settings.l2, 1)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import or_zero
+from tastemap.functions.columns import or_zero, size_class
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators import joins
 from tastemap.operators.joins import lookup, spread_join
@@ -22,6 +22,9 @@ from tastemap.workspace import checkpoint
 
 FINGERPRINT = ("n_raters", "digest_a", "digest_b")
 
+# The raters of a large audience are kept in blocks of one to two times this many, on average.
+BLOCK_USERS = 512
+
 
 def fingerprint() -> list[Column]:
     """Aggregates over distinct users that identify the set: its size and 128 hash bits."""
@@ -34,11 +37,11 @@ class Audiences:
     """The distinct rater sets of a matrix, each named after the smallest business that has it.
 
     ``members`` has ``member_id``, the ``business_id`` of its audience, ``n_users`` and ``n_members``.
-    ``all_cells`` are the cells that the audiences were made from.
+    ``blocks`` holds each audience's ``users`` as lists, a large audience hashed into as many as it needs.
     """
 
     members: DataFrame
-    all_cells: DataFrame
+    blocks: DataFrame
 
     @classmethod
     def of(cls, cells: DataFrame) -> Audiences:
@@ -48,10 +51,15 @@ class Audiences:
         groups = items.groupBy(*FINGERPRINT).agg(
             F.min("member_id").alias(ITEM), F.count("*").alias("n_members")
         )
-        members = lookup(items, groups, FINGERPRINT).select(
-            "member_id", ITEM, F.col("n_raters").alias("n_users"), "n_members"
+        members = checkpoint(
+            lookup(items, groups, FINGERPRINT).select(
+                "member_id", ITEM, F.col("n_raters").alias("n_users"), "n_members"
+            )
         )
-        return cls(checkpoint(members), cells)
+        sizes = members.where(F.col("member_id") == F.col(ITEM)).select(ITEM, "n_users")
+        block = F.pmod(F.xxhash64(USER), _n_blocks("n_users")).alias("block")
+        blocks = lookup(cells, sizes, [ITEM]).groupBy(ITEM, "n_users", block)
+        return cls(members, checkpoint(blocks.agg(F.collect_list(USER).alias("users"))))
 
     @property
     def groups(self) -> DataFrame:
@@ -61,7 +69,24 @@ class Audiences:
     @property
     def cells(self) -> DataFrame:
         """The cells of one business per audience, each with the audience's ``n_users``."""
-        return lookup(self.all_cells, self.groups.select(ITEM, "n_users"), [ITEM])
+        return self.blocks.select(ITEM, "n_users", F.explode("users").alias(USER))
+
+    def with_sizes(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of audiences with ``n_users_1`` and ``n_users_2``."""
+        return with_both_sides(pairs, self.groups.select(ITEM, "n_users"))
+
+    def count_common(self, sized_pairs: DataFrame) -> DataFrame:
+        """Distinct pairs of audiences with their sizes and ``n_common``, intersected block by block.
+
+        Block counts are powers of two, so a block of the larger audience overlaps just one of the smaller.
+        """
+        n_blocks = F.greatest(_n_blocks("n_users_1"), _n_blocks("n_users_2"))
+        rows = sized_pairs.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        for side, key in enumerate(PAIR, start=1):
+            rows = rows.withColumn(f"block_{side}", F.col("block") % _n_blocks(f"n_users_{side}"))
+            rows = lookup(rows, as_side(self.blocks.drop("n_users"), side), [key, f"block_{side}"])
+        n_common = F.sum(F.size(F.array_intersect("users_1", "users_2"))).alias("n_common")
+        return rows.groupBy(*PAIR, "n_users_1", "n_users_2").agg(n_common)
 
     def containing(self, items: DataFrame) -> DataFrame:
         """The audiences of the businesses in ``items``."""
@@ -107,3 +132,7 @@ class Audiences:
         """One row with the number of rows that :meth:`expand` would give, without forming them."""
         counted = self.with_pair_counts(pairs.select(*PAIR).unionByName(self.self_pairs({})))
         return counted.agg(or_zero(F.sum("n_pairs")).alias(name))
+
+
+def _n_blocks(n_users: str) -> Column:
+    return size_class(F.ceil(F.col(n_users) / BLOCK_USERS))

@@ -46,13 +46,14 @@ def overlap_table(cells: DataFrame) -> DataFrame:
     return sized.select(*PAIR, *SIZES, "n_common", jaccard(F.col("n_common")).alias("similarity"))
 
 
-def measure_pairs(pairs: DataFrame, cells: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Exact ``n_common`` and ``similarity`` of the given distinct pairs.
+def verify_pairs(audiences: Audiences, sized_pairs: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Exact ``n_common`` and ``similarity`` of distinct pairs of audiences that come with their sizes.
 
     Pairs without a shared rater or below ``threshold`` are left out, unexamined if their sizes settle it.
     """
-    sized = with_both_sides(pairs.select(*PAIR), audience_sizes(cells))
-    return _verify(sized.where(jaccard(F.least(*SIZES)) >= threshold), cells, threshold)
+    counted = audiences.count_common(sized_pairs.where(jaccard(F.least(*SIZES)) >= threshold))
+    measured = counted.select(*PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity"))
+    return filter_similar(measured.where(F.col("n_common") > 0), threshold)
 
 
 def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame |
         .agg((F.count("*") + F.min(n_unseen)).alias("most_common"))
     )
     candidates = counted.where(jaccard(F.least("most_common", *SIZES)) >= threshold).drop("most_common")
-    return _verify(candidates, audiences.all_cells, threshold)
+    return verify_pairs(audiences, candidates, threshold)
 
 
 def similar_pairs(
@@ -128,20 +129,13 @@ def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 1
     )
 
 
-def _verify(sized_pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
-    shared = shared_raters(sized_pairs, cells.select(*CELL))
-    counted = shared.groupBy(*PAIR, *SIZES).agg(F.count("*").alias("n_common"))
-    measured = counted.select(*PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity"))
-    return filter_similar(measured, threshold)
-
-
 def _prefixes(audiences: Audiences, threshold: float) -> DataFrame:
     """The least active raters of each audience: enough that the others alone can't reach ``threshold``.
 
     Activity goes by powers of two and a class is taken whole, so no audience has to be sorted: the window
     sees one row per class. ``prefix_end`` is the last class taken and ``n_beyond`` counts the raters left.
     """
-    activity = audiences.all_cells.groupBy(USER).count().select(USER, size_class("count").alias("activity"))
+    activity = audiences.cells.groupBy(USER).count().select(USER, size_class("count").alias("activity"))
     cells = checkpoint(lookup(audiences.cells, activity, [USER]))
     later = Window.partitionBy(ITEM).orderBy(F.desc("activity"))
     classes = cells.groupBy(ITEM, "n_users", "activity").count()

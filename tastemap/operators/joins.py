@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.workspace import checkpoint
+
 # Rows per side of a tile in a many-to-many join, and the most tiles along one side; beyond that tiles grow.
 TILE_ROWS = 256
 MAX_TILES_PER_SIDE = 4096
@@ -22,39 +24,43 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     partition over many tasks. It declines to split when an aggregate before or after the join shares the
     join's shuffle, as is the rule here. A derived extra key gives the join a shuffle of its own.
     """
-    route = F.xxhash64(F.col(keys[0]).cast("string")).alias("_route")
-    joined = facts.select("*", route).join(dimension.select("*", route), [*keys, "_route"], how)
+    as_text = ", ".join(f"string(`{key}`)" for key in keys)
+    route = f"xxhash64({as_text}) AS _route"
+    joined = facts.selectExpr("*", route).join(dimension.selectExpr("*", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], same_keys: bool = False
+) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     Such a key can be small in bytes and still yield most of the output, which adaptive execution doesn't
     see. Its output is cut into a grid of tiles: a left row is hashed to one grid row and copied along it, a
     right row likewise to one grid column, so that any two meet in exactly one tile.
 
-    Both inputs are read twice and should be cheap to read.
+    The inputs are counted first and should be cheap to read. ``same_keys`` says that counting one will do.
     """
-    grids = F.broadcast(_grids(left, right, keys))
-    left_tiles = _to_tiles(left, grids, keys, hashed="_row", copied="_column")
-    right_tiles = _to_tiles(right, grids, keys, hashed="_column", copied="_row")
+    if same_keys:
+        sizes = left.groupBy(*keys).agg(F.count("*").alias("n_left"), F.count("*").alias("n_right"))
+    else:
+        sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+        sizes = sides.groupBy(*keys).agg(
+            F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+        )
+    n_output = F.col("n_left").cast("double") * F.col("n_right")
+    oversized = sizes.where(n_output > TILE_ROWS**2).orderBy(n_output.desc()).limit(MAX_TILED_KEYS)
+    shape = [_tiles("n_left").alias("_rows"), _tiles("n_right").alias("_columns")]
+    grids = checkpoint(oversized.select(*keys, *shape))
+    if grids.isEmpty():
+        return left.hint("merge").join(right, list(keys))
+    left_tiles = _to_tiles(left, F.broadcast(grids), keys, hashed="_row", copied="_column")
+    right_tiles = _to_tiles(right, F.broadcast(grids), keys, hashed="_column", copied="_row")
     return left_tiles.hint("merge").join(right_tiles, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
-def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The number of grid rows and columns for each key whose output exceeds one tile."""
-
-    def tiles(n_rows: str) -> Column:
-        return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
-
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
-    n_output = F.col("n_left").cast("double") * F.col("n_right")
-    largest = sizes.where(n_output > TILE_ROWS**2).orderBy(n_output.desc(), *keys).limit(MAX_TILED_KEYS)
-    return largest.select(*keys, tiles("n_left").alias("_rows"), tiles("n_right").alias("_columns"))
+def _tiles(n_rows: str) -> Column:
+    return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
 
 
 def _to_tiles(side: DataFrame, grids: DataFrame, keys: Sequence[str], hashed: str, copied: str) -> DataFrame:

@@ -31,9 +31,9 @@ class RatersByActivity:
     def casual_pairs(self, focus: DataFrame | None = None) -> DataFrame:
         """Every two businesses of each casual user, or just the pairs with a business listed in ``focus``."""
         if focus is None:
-            return meeting_pairs(self.casual, [USER], join=lookup)
-        pairs = meeting_pairs(mark_items(self.casual, focus, "in_focus"), [USER], "in_focus", join=lookup)
-        return pairs.drop("in_focus_1", "in_focus_2")
+            return meeting_pairs(self.casual, [USER], small_groups=True)
+        marked = mark_items(self.casual, focus, "in_focus")
+        return meeting_pairs(marked, [USER], "in_focus", small_groups=True).drop("in_focus_1", "in_focus_2")
 
 
 def split_by_activity(ratings: DataFrame) -> RatersByActivity:

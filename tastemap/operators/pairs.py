@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from tastemap.functions.columns import as_rows
 from tastemap.names import ITEM_1, ITEM_2, PAIR
 from tastemap.operators.joins import lookup, spread_join
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 def as_side(df: DataFrame, side: int, shared: Sequence[str] = ()) -> DataFrame:
     """``df`` with ``_1`` or ``_2`` appended to all column names but the ``shared`` ones."""
@@ -50,18 +48,18 @@ def sort_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def meeting_pairs(
-    rows: DataFrame, keys: Sequence[str], focus: str | None = None, join: Join = spread_join
+    rows: DataFrame, keys: Sequence[str], focus: str | None = None, small_groups: bool = False
 ) -> DataFrame:
     """One canonical row for every two businesses that meet under the same ``keys``.
 
-    ``focus`` names a boolean column; pairs in which neither business has it set are never formed. By default
-    large groups are tiled over many tasks; groups of a known bound can take the cheaper ``join=lookup``.
+    ``focus`` names a boolean column; pairs in which neither business has it set are never formed. Large
+    groups are looked for and tiled over many tasks, unless the caller vouches for ``small_groups``.
     """
+    left = as_side(rows.where(F.col(focus)) if focus else rows, 1, keys)
+    right = as_side(rows, 2, keys)
+    met = lookup(left, right, keys) if small_groups else spread_join(left, right, keys, same_keys=not focus)
     ascending = F.col(ITEM_1) < F.col(ITEM_2)
-    if focus is None:
-        return join(as_side(rows, 1, keys), as_side(rows, 2, keys), keys).where(ascending)
-    met = join(as_side(rows.where(F.col(focus)), 1, keys), as_side(rows, 2, keys), keys)
-    return canonical_pairs(met.where(ascending | ~F.col(f"{focus}_2")))
+    return canonical_pairs(met.where(ascending | ~F.col(f"{focus}_2"))) if focus else met.where(ascending)
 
 
 def _twins(pairs: DataFrame) -> dict[str, str]:
