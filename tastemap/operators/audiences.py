@@ -26,9 +26,9 @@ FINGERPRINT = ("n_raters", "digest_a", "digest_b")
 BLOCK_USERS = 512
 
 
-def fingerprint() -> list[Column]:
-    """Aggregates over distinct users that identify the set: its size and 128 hash bits."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(name), USER)).alias(name) for name in FINGERPRINT[1:]]
+def fingerprint(element: Column | str = USER) -> list[Column]:
+    """Aggregates that identify a set of distinct elements: its size and 128 hash bits."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(name), element)).alias(name) for name in FINGERPRINT[1:]]
     return [F.count("*").alias(FINGERPRINT[0]), *digests]
 
 

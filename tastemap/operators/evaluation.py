@@ -26,6 +26,20 @@ def labelled(requests: DataFrame) -> DataFrame:
     return requests.where(is_finite("stars"))
 
 
+def error_against(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row of ``n``, ``n_unanswered``, ``rmse`` and ``mae`` for predictions that come without their labels.
+
+    The two are matched by user and business, and a pair that was predicted several times counts as one.
+    """
+    per_pair = predictions.groupBy(*CELL).agg(F.avg("prediction").alias("prediction"))
+    return lookup(labelled(labels), per_pair, CELL, "left").agg(
+        F.count("prediction").alias("n"),
+        F.count_if(F.col("prediction").isNull()).alias("n_unanswered"),
+        rmse(_error()).alias("rmse"),
+        mae(_error()).alias("mae"),
+    )
+
+
 def error_summary(predictions: DataFrame, *groups: str) -> DataFrame:
     """Per group: ``n``, ``n_weighted`` (rows that needed no fallback), ``rmse`` and ``mae``."""
     return predictions.groupBy(*groups).agg(
@@ -99,7 +113,7 @@ def parameter_sweep(
     requests = labelled(requests).select(*CELL, "stars")
     each_min_common = F.explode(F.lit(list(min_commons)))
     keys = [*CELL, "min_common"]
-    neighbors = cf.neighbors(requests).withColumn("min_common", each_min_common)
+    neighbors = cf.neighbors(requests, max(ks)).withColumn("min_common", each_min_common)
     neighbors = neighbors.withColumn("thin", F.col("n_common") < F.col("min_common"))
     ranked = top_k(neighbors, [*keys, "thin"], [F.desc("weight"), NEIGHBOR], max(ks))
     votes = ranked.groupBy(*keys).agg(

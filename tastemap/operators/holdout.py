@@ -74,7 +74,7 @@ def _predict(
 ) -> DataFrame:
     """``history`` shows each view at most one rating per cell; ``totals`` are what means are taken over."""
     keys = [*CELL, "view"]
-    neighbors = _neighbors(requests.select(*keys).distinct(), history, visible)
+    neighbors = _neighbors(requests.select(*keys).distinct(), history, visible, settings.k)
     votes = item_cf.cast_votes(neighbors, settings, keys)
     user_means = _visible_means(requests, totals, USER, visible)
     item_means = _visible_means(requests, totals, ITEM, visible).withColumnRenamed("mean_rating", "item_mean")
@@ -84,9 +84,9 @@ def _predict(
     return item_cf.decide(evidence, settings).select(*requests.columns, "prediction", "branch")
 
 
-def _neighbors(pairs: DataFrame, history: DataFrame, visible: Visibility) -> DataFrame:
+def _neighbors(pairs: DataFrame, history: DataFrame, visible: Visibility, k: int) -> DataFrame:
     raters = split_by_activity(history)
-    candidates = item_cf.neighbor_candidates(pairs, raters).where(visible(F.col("tag"))).drop("tag")
+    candidates = item_cf.neighbor_candidates(pairs, raters, k).where(visible(F.col("tag"))).drop("tag")
     candidates = item_cf.with_business_pair(candidates)
     sums = (
         co_ratings_for(candidates, pairs, raters)

@@ -27,6 +27,7 @@ from tastemap.operators.matrix import rated_cells, rating_matrix, usable_ratings
 from tastemap.operators.ordering import top_k
 from tastemap.operators.overlap import RatersByActivity, mark_items, split_by_activity
 from tastemap.operators.pearson import co_ratings_for, weights_of
+from tastemap.operators.shortlist import shortlist_neighbors
 from tastemap.workspace import checkpoint
 
 USER_MEAN, SKIP = "user_mean", "skip"
@@ -65,16 +66,19 @@ class ItemCf:
         self.matrix = checkpoint(rating_matrix(ratings, order))
         self._raters = split_by_activity(self.matrix.select(*CELL, "stars"))
 
-    def candidates(self, requests: DataFrame) -> DataFrame:
-        """Per distinct requested pair, the user's other businesses as ``neighbor_id`` and ``stars``."""
-        return neighbor_candidates(rated_cells(requests), self._raters)
+    def candidates(self, requests: DataFrame, k: int | None = None) -> DataFrame:
+        """Per distinct requested pair, the user's other businesses as ``neighbor_id`` and ``stars``.
 
-    def neighbors(self, requests: DataFrame) -> DataFrame:
+        With ``k``, those that can change neither the top ``k`` nor the fallback may be left out.
+        """
+        return neighbor_candidates(rated_cells(requests), self._raters, k)
+
+    def neighbors(self, requests: DataFrame, k: int | None = None) -> DataFrame:
         """The :meth:`candidates` with ``n_common`` and ``weight``, which is null without a common rater.
 
         Each weight is computed once, however many requests need it.
         """
-        candidates = with_business_pair(self.candidates(requests))
+        candidates = with_business_pair(self.candidates(requests, k))
         weights = weights_of(co_ratings_for(candidates, requests, self._raters))
         return lookup(candidates, weights, PAIR, "left").select(
             *CELL, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars"
@@ -85,27 +89,40 @@ class ItemCf:
         mean_rating = (F.sum("total_stars") / F.sum("n_rows")).alias("mean_rating")
         return _with_fallbacks(requests, self.matrix.groupBy(USER).agg(mean_rating), self.matrix)
 
+    def top_neighbors(self, requests: DataFrame, k: int = CfSettings.k) -> DataFrame:
+        """Per distinct pair, the ``k`` neighbours with a common rater that have the highest signed weights."""
+        overlapping = self.neighbors(requests, k).where(F.col("n_common") > 0)
+        return top_k(overlapping, CELL, [F.desc("weight"), NEIGHBOR], k)
+
+    def votes(self, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
+        """:func:`cast_votes` for each distinct pair that has a neighbour."""
+        return cast_votes(self.neighbors(requests, settings.k), settings)
+
     def predict(self, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
         """Every row of ``requests`` with its ``prediction`` and ``branch``."""
-        votes = cast_votes(self.neighbors(requests), settings)
-        evidence = lookup(self.with_fallbacks(requests), votes, CELL, "left")
+        evidence = lookup(self.with_fallbacks(requests), self.votes(requests, settings), CELL, "left")
         return decide(evidence, settings).select(*requests.columns, "prediction", "branch")
 
-    def overlap_fallbacks(self, requests: DataFrame, min_common: int = 1) -> DataFrame:
-        """The distinct pairs of the ``no_overlap`` branch, with ``n_neighbors``, ``n_thin`` and the mean."""
-        n_thin = F.count_if(F.col("n_common") < min_common).alias("n_thin")
-        counted = self.neighbors(requests).groupBy(*CELL).agg(F.count("*").alias("n_neighbors"), n_thin)
-        falling_back = self.with_fallbacks(counted.where(F.col("n_thin") > 0)).where("item_known")
-        return falling_back.select(*counted.columns, F.col("mean_rating").alias("prediction"))
+    def overlap_fallbacks(self, requests: DataFrame, min_common: int = CfSettings.min_common) -> DataFrame:
+        """The distinct pairs of the ``no_overlap`` branch, with their first thin neighbour and the mean."""
+        thin = self.neighbors(requests, k=1).where(F.col("n_common") < min_common)
+        blamed = thin.groupBy(*CELL).agg(F.min(NEIGHBOR).alias(NEIGHBOR))
+        known = self.with_fallbacks(blamed).where(F.col("item_known"))
+        return known.select(*CELL, NEIGHBOR, F.col("mean_rating").alias("prediction"))
+
 
+def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | None = None) -> DataFrame:
+    """Expand each pair to the user's other rated businesses, as ``neighbor_id`` with the rating's columns.
 
-def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity) -> DataFrame:
-    """Expand each pair to the user's other rated businesses, as ``neighbor_id`` with the rating's columns."""
+    With ``k``, a busy user's businesses are narrowed to those that can matter to the top ``k``.
+    """
     candidates = lookup(pairs, raters.casual.withColumnRenamed(ITEM, NEIGHBOR), [USER])
     if raters.busy is not None:
-        candidates = candidates.unionByName(
-            spread_join(pairs, raters.busy.withColumnRenamed(ITEM, NEIGHBOR), [USER])
-        )
+        if k is None:
+            of_busy_users = spread_join(pairs, raters.busy.withColumnRenamed(ITEM, NEIGHBOR), [USER])
+        else:
+            of_busy_users = shortlist_neighbors(pairs, raters, k)
+        candidates = candidates.unionByName(of_busy_users)
     return candidates.where(F.col(NEIGHBOR) != F.col(ITEM))
 
 
@@ -114,11 +131,6 @@ def with_business_pair(neighbors: DataFrame) -> DataFrame:
     return neighbors.withColumns({ITEM_1: F.least(ITEM, NEIGHBOR), ITEM_2: F.greatest(ITEM, NEIGHBOR)})
 
 
-def top_neighbors(neighbors: DataFrame, k: int = 3) -> DataFrame:
-    """Per request, the ``k`` neighbours with a common rater that have the highest signed weights."""
-    return top_k(neighbors.where(F.col("n_common") > 0), CELL, [F.desc("weight"), NEIGHBOR], k)
-
-
 def weighted_rating(included: Column) -> Column:
     """Aggregate: ``sum(weight * stars) / sum(abs(weight))`` of the included rows; null without weight."""
     weight = F.when(included, F.col("weight"))

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows, finite_or_null, has_ids, is_finite, or_zero, size_class
-from tastemap.names import CELL, ITEM, PAIR, USER
+from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators.audiences import Audiences
-from tastemap.operators.joins import lookup
+from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.matrix import audience_sizes
 from tastemap.operators.overlap import mark_items, shared_raters
-from tastemap.operators.pairs import meeting_pairs, with_both_sides
+from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, with_both_sides
 from tastemap.workspace import checkpoint
 
 THRESHOLD = 0.5
@@ -66,22 +66,28 @@ def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame |
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
     prefixes = _prefixes(audiences, threshold)
+    size_1, size_2 = map(F.col, SIZES)
+    wanted = (size_1 < size_2) | ((size_1 == size_2) & (F.col(ITEM_1) < F.col(ITEM_2)))
     if focus is not None:
-        prefixes = mark_items(prefixes, audiences.containing(focus), "in_focus")
-    met = meeting_pairs(checkpoint(prefixes), [USER], None if focus is None else "in_focus")
+        prefixes = checkpoint(mark_items(prefixes, audiences.containing(focus), "in_focus"))
+        prefixes = lookup(prefixes, prefixes.where("in_focus").select(USER).distinct(), [USER], "left_semi")
+        wanted &= F.col("in_focus_1") | F.col("in_focus_2")
+    prefixes = checkpoint(prefixes)
+    as_smaller = prefixes.where(F.col("activity") <= F.col("short.end"))
+    met = spread_join(as_side(as_smaller, 1, [USER]), as_side(prefixes, 2, [USER]), [USER])
 
     # Shared raters that the join didn't see lie beyond the prefix that ends at the lower activity.
-    end_1, end_2 = F.col("prefix_end_1"), F.col("prefix_end_2")
+    short, long = F.col("short_1"), F.col("long_2")
     n_unseen = F.least(
-        F.when(end_1 <= end_2, F.col("n_beyond_1")), F.when(end_2 <= end_1, F.col("n_beyond_2"))
+        F.when(short["end"] <= long["end"], short["n_beyond"]), F.when(long["end"] <= short["end"], long["n_beyond"])
     )
     counted = (
-        met.where(jaccard(F.least(*SIZES)) >= threshold)
+        met.where(wanted & (jaccard(size_1) >= threshold))
         .groupBy(*PAIR, *SIZES)
         .agg((F.count("*") + F.min(n_unseen)).alias("most_common"))
     )
     candidates = counted.where(jaccard(F.least("most_common", *SIZES)) >= threshold).drop("most_common")
-    return verify_pairs(audiences, candidates, threshold)
+    return verify_pairs(audiences, canonical_pairs(candidates), threshold)
 
 
 def similar_pairs(
@@ -132,20 +138,22 @@ def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 1
 def _prefixes(audiences: Audiences, threshold: float) -> DataFrame:
     """The least active raters of each audience: enough that the others alone can't reach ``threshold``.
 
+    That takes the ``long`` prefix against a smaller partner, and just the ``short`` one against any other.
     Activity goes by powers of two and a class is taken whole, so no audience has to be sorted: the window
-    sees one row per class. ``prefix_end`` is the last class taken and ``n_beyond`` counts the raters left.
+    sees one row per class. A prefix's ``end`` is the last class taken, and ``n_beyond`` counts the raters left.
     """
     activity = audiences.cells.groupBy(USER).count().select(USER, size_class("count").alias("activity"))
     cells = checkpoint(lookup(audiences.cells, activity, [USER]))
-    later = Window.partitionBy(ITEM).orderBy(F.desc("activity"))
     classes = cells.groupBy(ITEM, "n_users", "activity").count()
-    classes = classes.withColumn("n_from_here", F.sum("count").over(later))
-    ends = (
-        classes.where(F.col("n_from_here") / F.col("n_users") >= threshold)
-        .groupBy(ITEM)
-        .agg(
-            F.max("activity").alias("prefix_end"),
-            F.min(F.col("n_from_here") - F.col("count")).alias("n_beyond"),
-        )
+    classes = classes.withColumn("n_left", F.sum("count").over(Window.partitionBy(ITEM).orderBy(F.desc("activity"))))
+    n_left, n_users = F.col("n_left"), F.col("n_users")
+
+    def prefix(best_similarity: Column) -> Column:
+        taken = best_similarity >= threshold
+        end, n_beyond = F.max(F.when(taken, F.col("activity"))), F.min(F.when(taken, n_left - F.col("count")))
+        return F.struct(end.alias("end"), n_beyond.alias("n_beyond"))
+
+    ends = classes.groupBy(ITEM).agg(
+        prefix(n_left / n_users).alias("long"), prefix(n_left / (2 * n_users - n_left)).alias("short")
     )
-    return lookup(cells, ends, [ITEM]).where(F.col("activity") <= F.col("prefix_end")).drop("activity")
+    return lookup(cells, ends, [ITEM]).where(F.col("activity") <= F.col("long.end"))

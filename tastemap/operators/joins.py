@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.workspace import checkpoint
@@ -48,7 +48,7 @@ def spread_join(
         sizes = sides.groupBy(*keys).agg(
             F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
         )
-    n_output = F.col("n_left").cast("double") * F.col("n_right")
+    n_output = F.greatest("n_left", F.lit(1.0)) * F.greatest("n_right", F.lit(1.0))
     oversized = sizes.where(n_output > TILE_ROWS**2).orderBy(n_output.desc()).limit(MAX_TILED_KEYS)
     shape = [_tiles("n_left").alias("_rows"), _tiles("n_right").alias("_columns")]
     grids = checkpoint(oversized.select(*keys, *shape))
@@ -66,8 +66,15 @@ def _tiles(n_rows: str) -> Column:
 def _to_tiles(side: DataFrame, grids: DataFrame, keys: Sequence[str], hashed: str, copied: str) -> DataFrame:
     columns = side.columns
     n_hashed, n_copied = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, copied))
-    return side.join(grids, list(keys), "left").select(
+    tiles = side.join(grids, list(keys), "left").select(
         *columns,
         F.pmod(F.hash(*columns), n_hashed).alias(hashed),
         F.explode(F.sequence(F.lit(0), n_copied - 1)).alias(copied),
     )
+    # A stated number of partitions stops adaptive execution from merging tiles for being small in bytes.
+    return tiles.repartition(_shuffle_partitions(side.sparkSession), *keys, "_row", "_column")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from tastemap.operators.item_cf import CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import common_sql as sql
 from tastemap.plans.storing import stored
+from tastemap.sources.sinks import read_predictions
 from tastemap.sources.tables import read_table, table_path
 from tastemap.workspace import new_folder
 
@@ -35,6 +36,16 @@ def predict_item_cf(spark: SparkSession, data_dir: str, output: str | None = Non
 PREDICT_ITEM_CF_SQL = f"WITH {_PREDICTED} SELECT line_no, user_id, business_id, prediction, branch FROM predicted"
 
 
+def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run :func:`predict_item_cf`, and return what a consumer of its CSV files reads."""
+    ratings, requests = table_path(data_dir, "ratings"), table_path(data_dir, "score_requests")
+    exported = predict.predict_item_cf(spark, ratings, requests, output or new_folder(spark, "write_predictions"))
+    return read_predictions(spark, f"{exported.path}/csv")
+
+
+WRITE_PREDICTIONS_SQL = f"WITH {_PREDICTED} SELECT user_id, business_id, prediction FROM predicted"
+
+
 def predict_item_cf_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tolerant form: neighbours without a common rater are skipped, and results stay on the scale."""
     settings = CfSettings(on_no_overlap=item_cf.SKIP, clamp=STAR_SCALE)
@@ -83,7 +94,7 @@ NEIGHBOR_CANDIDATES_SQL = f"WITH {_PREDICTED} SELECT user_id, business_id, neigh
 
 def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, the three businesses of the user that weigh most."""
-    top = item_cf.top_neighbors(_history(spark, data_dir).neighbors(_requests(spark, data_dir)))
+    top = _history(spark, data_dir).top_neighbors(_requests(spark, data_dir))
     return top.select(*CELL, "rank", NEIGHBOR, "n_common", "weight", "stars")
 
 
@@ -96,8 +107,7 @@ FROM ranked WHERE NOT thin AND place <= 3
 
 def weighted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the :func:`top_neighbors` alone would predict for each pair, before any fallback to a mean."""
-    neighbors = _history(spark, data_dir).neighbors(_requests(spark, data_dir))
-    votes = item_cf.cast_votes(neighbors, CfSettings(on_no_overlap=item_cf.SKIP))
+    votes = _history(spark, data_dir).votes(_requests(spark, data_dir), CfSettings(on_no_overlap=item_cf.SKIP))
     return votes.select(*CELL, F.coalesce("weighted", F.lit(DEFAULT_STARS)).alias("prediction"))
 
 
@@ -108,13 +118,13 @@ FROM ({TOP_NEIGHBORS_SQL}) GROUP BY user_id, business_id
 
 
 def overlap_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs that get the user's mean for want of common raters, and how many neighbours are to blame."""
+    """The pairs that get the user's mean for want of common raters, each with the first neighbour to blame."""
     return _history(spark, data_dir).overlap_fallbacks(_requests(spark, data_dir))
 
 
 OVERLAP_FALLBACK_SQL = f"""
 WITH {_PREDICTED}
-SELECT user_id, business_id, count(*) AS n_neighbors, count(*) FILTER (n_common = 0) AS n_thin, prediction
+SELECT user_id, business_id, min(neighbor_id) FILTER (n_common = 0) AS neighbor_id, prediction
 FROM neighbors
 JOIN (SELECT DISTINCT user_id, business_id, prediction FROM predicted WHERE branch = 'no_overlap')
     USING (user_id, business_id)

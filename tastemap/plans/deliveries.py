@@ -77,7 +77,7 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DELIVERY_REPORT_SQL = f"""
 WITH {delivery_sql.RATINGS}, {delivery_sql.REQUESTS}, {delivery_sql.USERS}, {delivery_sql.BUSINESSES}
 SELECT table_name, outcome, count(*) AS n_lines, min(line_no) AS first_line_no
-FROM ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, outcome, line_no FROM judged_{t}" for t in _FORMATS)})
+FROM ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, outcome, line_no FROM classified_{t}" for t in _FORMATS)})
 GROUP BY table_name, outcome
 """
 

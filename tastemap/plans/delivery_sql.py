@@ -19,8 +19,8 @@ def merge(stored: str, delivered: str, keys: str, values: Sequence[str]) -> str:
     FROM {stored} s FULL JOIN {delivered} d USING ({keys})"""
 
 
-def _judged_csv(table: str, accepted: str) -> str:
-    return f"""judged_{table} AS (
+def _classified_csv(table: str, accepted: str) -> str:
+    return f"""classified_{table} AS (
     SELECT line_no, string_split(raw_line, ',') AS fields, CASE
         WHEN raw_line = (SELECT arg_min(raw_line, line_no) FROM {table}) THEN 'header'
         WHEN trim(raw_line, ' ') = '' THEN 'blank'
@@ -30,8 +30,8 @@ def _judged_csv(table: str, accepted: str) -> str:
 )"""
 
 
-def _judged_json(table: str, key: str) -> str:
-    return f"""judged_{table} AS (
+def _classified_json(table: str, key: str) -> str:
+    return f"""classified_{table} AS (
     SELECT *, CASE
         WHEN trim(raw_line, ' ') = '' THEN 'blank'
         WHEN coalesce(id, '') = '' THEN 'rejected'
@@ -70,29 +70,29 @@ def _key_checks(table: str, *keys: str) -> dict[str, str]:
     }
 
 
-RATINGS = f"""{_judged_csv("rating_lines", f"regexp_full_match(trim(fields[3], ' '), {_PLAIN_DECIMAL})")},
+RATINGS = f"""{_classified_csv("rating_lines", f"regexp_full_match(trim(fields[3], ' '), {_PLAIN_DECIMAL})")},
 delivered_ratings AS (
     SELECT line_no, fields[1] AS user_id, fields[2] AS business_id, try_cast(fields[3] AS DOUBLE) AS stars
-    FROM judged_rating_lines WHERE outcome = 'loaded'
+    FROM classified_rating_lines WHERE outcome = 'loaded'
 )"""
 
-REQUESTS = f"""{_judged_csv("request_lines", "true")},
+REQUESTS = f"""{_classified_csv("request_lines", "true")},
 delivered_requests AS (
     SELECT line_no, fields[1] AS user_id, fields[2] AS business_id
-    FROM judged_request_lines WHERE outcome = 'loaded'
+    FROM classified_request_lines WHERE outcome = 'loaded'
 )"""
 
-USERS = f"""{_judged_json("user_lines", "user_id")},
+USERS = f"""{_classified_json("user_lines", "user_id")},
 delivered_users AS (
     SELECT id AS user_id, line_no, {_double("review_count")}, {_string("member_since")} AS member_since,
         {_double("average_stars")}
-    FROM judged_user_lines WHERE outcome = 'loaded'
+    FROM classified_user_lines WHERE outcome = 'loaded'
 )"""
 
-BUSINESSES = f"""{_judged_json("business_lines", "business_id")},
+BUSINESSES = f"""{_classified_json("business_lines", "business_id")},
 delivered_businesses AS (
     SELECT id AS business_id, line_no, {_double("stars")}, {_double("review_count")}, {_integer("is_open")}
-    FROM judged_business_lines WHERE outcome = 'loaded'
+    FROM classified_business_lines WHERE outcome = 'loaded'
 )"""
 
 MERGED_RATINGS = f"""{sql.MATRIX}, {RATINGS},

@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.jobs.similar import find_similar_items
-from tastemap.names import ITEM, NEIGHBOR
-from tastemap.operators import jaccard, lsh, minhash
+from tastemap.names import ITEM, NEIGHBOR, PAIR
+from tastemap.operators import jaccard, lsh, minhash, pairs
 from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells
 from tastemap.operators.nearest import nearest_items
 from tastemap.plans import common_sql as sql
 from tastemap.plans.storing import stored
+from tastemap.sources import sinks
 from tastemap.sources.tables import read_table, table_path
-from tastemap.workspace import new_folder
+from tastemap.sources.versions import Version, publish
+from tastemap.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +63,36 @@ WITH {_OVERLAP}, {_SIMILAR} SELECT business_id_1, business_id_2, n_common, simil
 """
 
 
+def sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of :func:`similar_items_exact` in the order of the CSV output: by first id, then second."""
+    return pairs.sort_pairs(checkpoint(similar_items_exact(spark, data_dir).drop("n_common")))
+
+
+SORT_PAIRS_SQL = f"SELECT * EXCLUDE (n_common) FROM ({SIMILAR_ITEMS_EXACT_SQL}) ORDER BY business_id_1, business_id_2"
+
+
+def write_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the pairs of :func:`similar_items_exact` as sorted CSV, and return what the files hold."""
+
+    def write(version: Version) -> None:
+        sinks.write_similar_pairs(version.write_table(similar_items_exact(spark, data_dir)), f"{version.path}/csv")
+
+    output = output or new_folder(spark, "write_similar_pairs")
+    exported = publish(spark, output, [table_path(data_dir, "ratings")], "write_similar_pairs", write)
+    return sinks.read_similar_pairs(spark, f"{exported.path}/csv")
+
+
+WRITE_SIMILAR_PAIRS_SQL = SORT_PAIRS_SQL
+
+
+def filter_similar(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """The pairs at or above a stricter threshold, which are likely to be repeated listings of one business."""
+    return jaccard.similar_pairs(_cells(spark, data_dir), threshold)
+
+
+FILTER_SIMILAR_SQL = f"SELECT * FROM ({SIMILAR_ITEMS_EXACT_SQL}) WHERE similarity >= 0.8"
+
+
 def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full sparse table of rater overlap between businesses."""
     return jaccard.overlap_table(_cells(spark, data_dir))
@@ -97,6 +130,19 @@ FROM overlap QUALIFY rank <= 10
 """
 
 
+def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`top_similar_items` as an undirected graph: each pair once, and whether each lists the other."""
+    directed = top_similar_items(spark, data_dir).select(ITEM, NEIGHBOR, "similarity").toDF(*PAIR, "similarity")
+    return pairs.canonical_pairs(directed).groupBy(*PAIR, "similarity").agg((F.count("*") == 2).alias("is_mutual"))
+
+
+CANONICAL_PAIRS_SQL = f"""
+SELECT least(business_id, neighbor_id) AS business_id_1, greatest(business_id, neighbor_id) AS business_id_2,
+    similarity, count(*) = 2 AS is_mutual
+FROM ({TOP_SIMILAR_ITEMS_SQL}) GROUP BY ALL
+"""
+
+
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and businesses each threshold from 10% to 100% would keep."""
     return jaccard.threshold_sweep(_cells(spark, data_dir))
@@ -178,7 +224,7 @@ FROM counts
 
 
 def approx_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar pairs judged from their signatures alone, without comparing rater sets."""
+    """Similar pairs estimated from their signatures alone, without comparing rater sets."""
     return LshIndex.hashed(_cells(spark, data_dir)).estimated_pairs()
 
 

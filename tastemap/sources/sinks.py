@@ -6,11 +6,13 @@ with the header. Ids are written as they are, quoted only if they hold a comma,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.names import CELL, PAIR
 from tastemap.operators.pairs import sort_pairs
 
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_similar_pairs(pairs: DataFrame, path: str) -> None:
     """Write ``business_id_1, business_id_2, similarity``, sorted by both ids, to a new folder."""
@@ -23,8 +25,21 @@ def write_predictions(predictions: DataFrame, path: str, order: str | None = "li
     _write_csv(ordered.select(*CELL, "prediction"), path)
 
 
+def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_similar_pairs` wrote."""
+    return _read_csv(spark, path, "business_id_1 string, business_id_2 string, similarity double")
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_predictions` wrote."""
+    return _read_csv(spark, path, "user_id string, business_id string, prediction double")
+
+
 def _write_csv(df: DataFrame, path: str) -> None:
     first, *others = df.columns
-    df.toDF(first, *[f" {name}" for name in others]).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    df.toDF(first, *[f" {name}" for name in others]).write.csv(path, **_DIALECT)
+
+
+def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # A bare empty field is null either way; without another null marker a quoted empty id would be too.
+    return spark.read.schema(schema).csv(path, multiLine=True, nullValue="\0", **_DIALECT)
