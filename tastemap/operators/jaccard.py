@@ -13,7 +13,7 @@ from tastemap.operators.audiences import Audiences
 from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.matrix import audience_sizes
 from tastemap.operators.overlap import mark_items, shared_raters
-from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, with_both_sides
+from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, rows_of_pairs, with_both_sides
 from tastemap.workspace import checkpoint
 
 THRESHOLD = 0.5
@@ -69,8 +69,7 @@ def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame |
     size_1, size_2 = map(F.col, SIZES)
     wanted = (size_1 < size_2) | ((size_1 == size_2) & (F.col(ITEM_1) < F.col(ITEM_2)))
     if focus is not None:
-        prefixes = checkpoint(mark_items(prefixes, audiences.containing(focus), "in_focus"))
-        prefixes = lookup(prefixes, prefixes.where("in_focus").select(USER).distinct(), [USER], "left_semi")
+        prefixes = mark_items(prefixes, audiences.containing(focus), "in_focus")
         wanted &= F.col("in_focus_1") | F.col("in_focus_2")
     prefixes = checkpoint(prefixes)
     as_smaller = prefixes.where(F.col("activity") <= F.col("short.end"))
@@ -95,9 +94,10 @@ def similar_pairs(
 ) -> DataFrame:
     """Every pair of businesses at or above ``threshold``, with ``n_common`` and ``similarity``.
 
-    With ``focus``, a table of business ids, only the pairs that hold one of them are searched for.
+    With ``focus``, a table of business ids, only the pairs that hold one of them are searched for. ``cells`` is
+    then scanned a few times, and all further work is confined to the surroundings of those businesses.
     """
-    audiences = Audiences.of(cells)
+    audiences = Audiences.of(cells if focus is None else _within_reach(cells, focus, threshold))
     pairs = audiences.expand(similar_audiences(audiences, threshold, focus), among_copies())
     return pairs if focus is None else pairs_touching(pairs, focus)
 
@@ -111,8 +111,9 @@ def pairs_touching(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def co_raters(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per pair and shared rater, their latest finite stars for each business, or null if they gave none."""
     latest = F.max_by(finite_or_null("stars"), F.when(is_finite("stars"), F.col("line_no")))
-    cells = checkpoint(ratings.where(has_ids()).groupBy(*CELL).agg(latest.alias("stars")))
-    return shared_raters(pairs.select(*PAIR), cells).select(*PAIR, USER, "stars_1", "stars_2")
+    pairs = checkpoint(pairs.select(*PAIR))
+    cells = checkpoint(rows_of_pairs(ratings.where(has_ids()), pairs).groupBy(*CELL).agg(latest.alias("stars")))
+    return shared_raters(pairs, cells).select(*PAIR, USER, "stars_1", "stars_2")
 
 
 def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
@@ -135,6 +136,17 @@ def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 1
     )
 
 
+def _within_reach(cells: DataFrame, focus: DataFrame, threshold: float) -> DataFrame:
+    """The cells of the businesses that share a rater with a business in ``focus`` of a compatible size."""
+    sizes = checkpoint(audience_sizes(cells))
+    size = F.col("n_users")
+    of_focus = lookup(cells, sizes.join(focus.select(ITEM).distinct(), ITEM), [ITEM])
+    raters = of_focus.groupBy(USER).agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
+    compatible = (size / F.col("smallest") >= threshold) & (F.col("largest") / size >= threshold)
+    reached = lookup(lookup(cells, raters, [USER]), sizes, [ITEM]).where(compatible)
+    return lookup(cells, reached.select(ITEM).distinct(), [ITEM], "left_semi")
+
+
 def _prefixes(audiences: Audiences, threshold: float) -> DataFrame:
     """The least active raters of each audience: enough that the others alone can't reach ``threshold``.
 

@@ -38,10 +38,9 @@ class RatersByActivity:
 
 def split_by_activity(ratings: DataFrame) -> RatersByActivity:
     """Set the ratings of busy users apart. ``ratings`` is read several times and should be cheap to read."""
-    busy_users = ratings.groupBy(USER).count().where(F.col("count") > MAX_CASUAL_RATINGS).select(USER)
+    busy_users = checkpoint(ratings.groupBy(USER).count().where(F.col("count") > MAX_CASUAL_RATINGS).select(USER))
     if busy_users.isEmpty():
         return RatersByActivity(ratings, None)
-    busy_users = checkpoint(busy_users)
     return RatersByActivity(
         checkpoint(lookup(ratings, busy_users, [USER], "left_anti")),
         checkpoint(lookup(ratings, busy_users, [USER], "left_semi")),

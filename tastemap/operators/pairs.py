@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows
-from tastemap.names import ITEM_1, ITEM_2, PAIR
+from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR
 from tastemap.operators.joins import lookup, spread_join
 
 
@@ -22,6 +22,11 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, how: str = "inner") -> D
     return lookup(lookup(pairs, as_side(items, 2), [ITEM_2], how), as_side(items, 1), [ITEM_1], how)
 
 
+def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows whose business is one end of some pair."""
+    return lookup(rows, pairs.select(F.explode(F.array(*PAIR)).alias(ITEM)).distinct(), [ITEM], "left_semi")
+
+
 def swap_sides(pairs: DataFrame, where: Column) -> DataFrame:
     """Exchange the two businesses, with all their columns, in the rows that match ``where``."""
     return pairs.withColumns(
