@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate, islice
-from operator import add, sub
+from operator import sub
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,15 +121,30 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, not clamped, to batch or streaming rows that have the model's features."""
-        prediction = reduce(add, self._stage_values(rows.sparkSession), F.lit(self.base))
+        prediction = self.predictions(rows.sparkSession, [self.n_trees])[self.n_trees]
         return self.binning.apply(rows).select(*rows.columns, prediction.alias(name))
 
-    def staged_predictions(self, spark: SparkSession) -> dict[int, Column]:
-        """For binned rows, the prediction of the model cut after each stage, by its number of trees."""
-        return dict(zip([0, *self.cuts], accumulate(self._stage_values(spark), initial=F.lit(self.base))))
-
-    def _stage_values(self, spark: SparkSession) -> list[Column]:
-        return [self.binning.look_up(spark, stage.features, stage.values) for stage in self.stages]
+    def predictions(self, spark: SparkSession, cuts: Sequence[int]) -> dict[int, Column]:
+        """For binned rows, the prediction of the model cut to each of the given numbers of trees."""
+        if not set(cuts) <= set(self.cuts):
+            raise ValueError(f"the model can be cut only between stages, after {self.cuts} trees")
+        prediction, n_stages_added, by_cut = F.lit(self.base), 0, {}
+        for cut in sorted(cuts):
+            n_stages = self.cuts.index(cut) + 1
+            for stage in merge_stages(self.stages[n_stages_added:n_stages]):
+                prediction += self.binning.look_up(spark, stage.features, stage.values)
+            by_cut[cut], n_stages_added = prediction, n_stages
+        return by_cut
+
+
+def merge_stages(stages: Sequence[Stage]) -> list[Stage]:
+    """Add up the stages that share their features, so that a row needs one lookup per set of features."""
+    merged: dict[tuple[str, ...], Stage] = {}
+    for stage in stages:
+        if earlier := merged.get(stage.features):
+            stage = replace(stage, n_trees=earlier.n_trees + stage.n_trees, values=earlier.values + stage.values)
+        merged[stage.features] = stage
+    return list(merged.values())
 
 
 def _feature_draws(binning: Binning, settings: BoostingSettings) -> Iterator[tuple[str, ...]]:
@@ -154,10 +169,10 @@ def _fit_stage(
     first_tree: int,
     settings: BoostingSettings,
 ) -> Stage:
+    """Aggregate once, then grow each tree on what the stage's earlier trees leave of its histogram."""
     n_trees = min(settings.trees_per_stage, settings.n_trees - first_tree)
     n_groups, grid = math.ceil(n_trees / _TREES_PER_HASH), training.binning.grid(features)
-    cells = _histograms(training, residual, features, f"{settings.seed}/{first_tree}", n_groups, settings)
-    cells = cells.toArrow()
+    cells = _histograms(training, residual, features, f"{settings.seed}/{first_tree}", n_groups, settings).toArrow()
 
     def on_grid(name: str) -> np.ndarray:
         table = np.zeros((n_groups, math.prod(grid)))

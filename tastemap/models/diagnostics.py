@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows
 from tastemap.functions.metrics import rmse
-from tastemap.models.boosting import BoostedTrees, Stage, TrainingSet
+from tastemap.models.boosting import BoostedTrees, Stage, TrainingSet, merge_stages
 from tastemap.operators.ordering import with_position
 from tastemap.workspace import checkpoint
 
@@ -21,9 +21,7 @@ def learning_curve(
     model: BoostedTrees, training: TrainingSet, validation: DataFrame, cuts: Sequence[int]
 ) -> DataFrame:
     """Row counts and errors on both sets of the model cut to its first ``n_trees`` trees, in one pass."""
-    staged = model.staged_predictions(validation.sparkSession)
-    if not set(cuts) <= set(staged):
-        raise ValueError(f"the model can be cut only between stages, after {sorted(staged)} trees")
+    staged = model.predictions(validation.sparkSession, cuts)
     columns = [*model.binning.columns, "label"]
     rows = training.rows.select(*columns, F.lit(True).alias("is_training"))
     rows = rows.union(model.binning.apply(validation).select(*columns, F.lit(False)))
@@ -103,7 +101,7 @@ def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     contributions = dict.fromkeys(model.binning.features, F.lit(0.0))
     base_value = model.base
-    for stage in model.stages:
+    for stage in merge_stages(model.stages):
         base_value += _expected(stage, known=()).item()
         for axis, name in enumerate(stage.features):
             contributions[name] += model.binning.look_up(spark, stage.features, _shapley(stage, axis))

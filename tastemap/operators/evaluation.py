@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +73,17 @@ def error_distribution(predictions: DataFrame, matrix: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("min_history")))
 
 
+def compare_predictors(rows: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
+    """``n``, ``rmse`` and ``mae`` of each named ``predictor`` against the rows' ``stars``, in one pass."""
+    errors = {name: value - F.col("stars") for name, value in predictors.items()}
+    return rows.agg(
+        as_rows(
+            {"predictor": name, "n": F.count("*"), "rmse": rmse(error), "mae": mae(error)}
+            for name, error in errors.items()
+        )
+    )
+
+
 def baseline_comparison(cf: ItemCf, requests: DataFrame, business_profiles: DataFrame) -> DataFrame:
     """Errors of collaborative filtering, of its blend with the profile's stars, and of simple means."""
     mean = F.sum("total_stars") / F.sum("n_rows")
@@ -91,13 +102,7 @@ def baseline_comparison(cf: ItemCf, requests: DataFrame, business_profiles: Data
         "item_cf": F.col("prediction"),
         "blend": blended(F.col("prediction"), F.col("item_stars")),
     }
-    errors = {name: value - F.col("stars") for name, value in predictors.items()}
-    return rows.agg(
-        as_rows(
-            {"predictor": name, "n": F.count("*"), "rmse": rmse(error), "mae": mae(error)}
-            for name, error in errors.items()
-        )
-    )
+    return compare_predictors(rows, predictors)
 
 
 def parameter_sweep(

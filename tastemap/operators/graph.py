@@ -5,25 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.names import CELL, ITEM
+from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
+from tastemap.operators.components import connected_components
 from tastemap.operators.joins import lookup
+from tastemap.operators.pairs import with_both_sides
 from tastemap.operators.propagation import propagate
 from tastemap.workspace import checkpoint
 
+# Peeling looks for chains once this many cheaper passes haven't finished it.
+PLAIN_PASSES = 5
+
 
 def k_core(matrix: DataFrame, k: int = 5) -> DataFrame:
     """The largest part of ``matrix`` in which every user and every business has at least ``k`` rows.
 
-    Dropping a thin user can make a business thin and vice versa, so this peels until nothing goes.
+    Dropping a thin user can make a business thin and vice versa, so this peels until nothing goes. What is
+    left after a few passes is typically chains that give way one link at a time; these are cut whole.
     """
     core = checkpoint(matrix)
-    n_before, n_rows = None, core.count()
+    n_before, n_rows, n_passes = None, core.count(), 0
     while n_rows != n_before:
+        if n_passes >= PLAIN_PASSES:
+            core = _without_chains(core, k)
         for key in CELL:
             thin = core.groupBy(key).count().where(F.col("count") < k)
             core = lookup(core, thin, [key], "left_anti")
         core = checkpoint(core)
-        n_before, n_rows = n_rows, core.count()
+        n_before, n_rows, n_passes = n_rows, core.count(), n_passes + 1
     return core.select(matrix.columns)
 
 
@@ -41,3 +49,22 @@ def walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     score = ((1 - damping) / n_items + damping * received).alias("score")
     sent = F.col("score") / F.col("n_raters")
     return propagate(cells, start, sent, lambda edges: edges.groupBy(ITEM).agg(n_raters, score), iterations)
+
+
+def _without_chains(core: DataFrame, k: int) -> DataFrame:
+    """Drop every thin node together with all nodes of exactly ``k`` rows that it reaches through such nodes.
+
+    A node with no row to spare falls with any neighbour, so a whole connected component of them falls at once.
+    """
+    edges = core.withColumns({ITEM_1: F.concat(F.lit("user "), USER), ITEM_2: F.concat(F.lit("business "), ITEM)})
+    degrees = edges.select(F.explode(F.array(*PAIR)).alias(ITEM)).groupBy(ITEM).count()
+    fragile = checkpoint(degrees.where(F.col("count") <= k))
+    thin = fragile.where(F.col("count") < k)
+    if thin.isEmpty():
+        return core
+    chains = connected_components(checkpoint(with_both_sides(edges.select(*PAIR), fragile)))
+    falling = chains.join(thin, ITEM).select("component_id").distinct()
+    fallen = checkpoint(lookup(chains, falling, ["component_id"]).select(ITEM))
+    for end in PAIR:
+        edges = lookup(edges, fallen.toDF(end), [end], "left_anti")
+    return edges.drop(*PAIR)

@@ -12,7 +12,7 @@ from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.offsets import Offsets
 from tastemap.models.settings import QUICK_SETTINGS
 from tastemap.operators import blend
-from tastemap.operators.evaluation import labelled
+from tastemap.operators.evaluation import compare_predictors, labelled
 from tastemap.operators.features import FEATURES, FeatureTables
 from tastemap.operators.item_cf import ItemCf
 from tastemap.operators.matrix import winning_ratings
@@ -35,6 +35,14 @@ def predict_hybrid(spark: SparkSession, data_dir: str, output: str | None = None
     return predict.predict_hybrid(spark, data_dir, table_path(data_dir, "score_requests"), output).read_table()
 
 
+def hybrid_rmse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The error of :func:`predict_hybrid` and of its two parts on the labelled requests."""
+    labels = labelled(read_table(spark, data_dir, "score_requests")).select("line_no", "stars")
+    predictors = {"item_cf": "cf_prediction", "model": "model_prediction", "hybrid": "prediction"}
+    rows = predict_hybrid(spark, data_dir, output).join(labels, "line_no")
+    return compare_predictors(rows, {name: rows[column] for name, column in predictors.items()})
+
+
 def fit_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the full model, and return its learning curve."""
     output = output or new_folder(spark, "fit_rating_model")

@@ -16,10 +16,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if the folder doesn't exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -59,7 +59,7 @@ class DataFolder:
 
         def either(file_name: str, table: str) -> str:
             for path in (f"{folder.rstrip('/')}/{file_name}", tables.table_path(folder, table)):
-                if files.glob(spark, path):
+                if files.exists(spark, path):
                     return path
             raise FileNotFoundError(f"{folder} holds neither {file_name} nor {table}.parquet")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from tastemap.sources import files
 
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]+"
-_FOLDER = re.compile(rf"/v(\d+)-({_LABEL})(?:/{_MARKER})?$")
+_FOLDER = re.compile(rf"v(\d+)-({_LABEL})")
 
 
 @dataclass(frozen=True)
@@ -63,26 +63,27 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions from the current one back. Markers are checked only as far as one reads."""
+        return filter(self._is_committed, self._listed())
+
     def committed(self) -> list[Version]:
         """The complete versions, oldest first."""
-        return self._matching(f"v*/{_MARKER}")
+        return list(self.newest_first())[::-1]
 
-    def latest(self) -> Version:
-        """The current version."""
-        versions = self.committed()
-        if not versions:
-            raise FileNotFoundError(f"{self.root} holds no complete version")
-        return versions[-1]
+    def latest(self) -> Version | None:
+        """The current version, if there is one."""
+        return next(self.newest_first(), None)
 
     def find(self, label: str) -> Version | None:
-        """The complete version with that label, if there is one."""
-        return next((version for version in self.committed() if version.label == label), None)
+        """The newest complete version with that label, if there is one."""
+        return next(filter(self._is_committed, (found for found in self._listed() if found.label == label)), None)
 
     def add(self, label: str, write: Writer) -> Version:
         """Let ``write`` fill a new version, then commit it."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        number = max((version.number for version in self._matching("v*")), default=0) + 1
+        number = max((version.number for version in self._listed()), default=0) + 1
         version = Version(self.spark, self.root, number, label)
         write(version)
         files.write_text(self.spark, f"{version.path}/{_MARKER}", "")
@@ -94,8 +95,8 @@ class VersionedFolder:
 
     def make_current(self, label: str, write: Writer) -> Version:
         """Like :meth:`add`, but nothing is written if the current version already has that label."""
-        versions = self.committed()
-        return versions[-1] if versions and versions[-1].label == label else self.add(label, write)
+        current = self.latest()
+        return current if current and current.label == label else self.add(label, write)
 
     def read_all(self, schema: str) -> DataFrame:
         """The tables of all versions together, for outputs to which each version appends."""
@@ -104,10 +105,14 @@ class VersionedFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _matching(self, pattern: str) -> list[Version]:
-        found = filter(None, map(_FOLDER.search, files.glob(self.spark, f"{self.root}/{pattern}")))
+    def _listed(self) -> list[Version]:
+        """Every version folder, complete or not, newest first."""
+        found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.root)))
         versions = [Version(self.spark, self.root, int(match[1]), match[2]) for match in found]
-        return sorted(versions, key=lambda version: version.number)
+        return sorted(versions, key=lambda version: version.number, reverse=True)
+
+    def _is_committed(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/{_MARKER}")
 
 
 def publish(

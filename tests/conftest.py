@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -55,33 +57,35 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the end of the test."""
-    previous = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield apply
+@contextmanager
+def changed_settings(spark, settings):
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
     for name, value in previous.items():
         spark.conf.set(name, value)
 
 
 @pytest.fixture
-def tiny_limits(monkeypatch, configure):
+def configure(spark):
+    """Change session settings until the end of the test."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
+
+
+@pytest.fixture(scope="class")
+def tiny_limits(spark):
     """Lower every size limit, so that a few rows take the paths meant for hot keys and large tables."""
-    monkeypatch.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
-    monkeypatch.setattr(joins, "TILE_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_TILED_KEYS", 5)
-    monkeypatch.setattr(audiences, "BLOCK_USERS", 2)
-    monkeypatch.setattr(propagation, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
-        }
-    )
+    many_small_partitions = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "8",
+    }
+    with pytest.MonkeyPatch.context() as patched, changed_settings(spark, many_small_partitions):
+        patched.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
+        patched.setattr(joins, "TILE_ROWS", 3)
+        patched.setattr(joins, "MAX_TILED_KEYS", 5)
+        patched.setattr(audiences, "BLOCK_USERS", 2)
+        patched.setattr(propagation, "MAX_BROADCAST_BYTES", 0)
+        patched.setattr(components, "BATCHES_PER_MERGE", 1)
+        yield

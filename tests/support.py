@@ -88,7 +88,7 @@ def assert_rows(result, expected) -> None:
 def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     """The same columns and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names, f"{result.schema.names} != {expected.schema.names}"
     assert_rows(result, expected)
 
 

@@ -2,11 +2,14 @@
 
 import random
 
+from tastemap.operators import graph
 from tastemap.operators.components import connected_components
 from tastemap.operators.graph import k_core
 from tastemap.sources.tables import from_rows
 from tests.support import assert_rows
 
+CELLS = "user_id string, business_id string"
+
 
 def test_long_chains_are_connected_across_tasks(spark, tiny_limits):
     names = [f"b{number:03}" for number in range(400)]
@@ -17,7 +20,15 @@ def test_long_chains_are_connected_across_tasks(spark, tiny_limits):
     assert_rows(components, [(name, min(chain), len(chain)) for chain in [*chains, ["alone"]] for name in chain])
 
 
-def test_a_tail_is_peeled_off_link_by_link(spark):
-    ring = [("a", "x"), ("a", "b0"), ("b", "x"), ("b", "b0")]
-    tail = [(f"u{link}", f"b{link + step}") for link in range(9) for step in (0, 1)]
-    assert_rows(k_core(from_rows(spark, ring + tail, "user_id string, business_id string"), k=2), ring)
+def test_a_long_tail_is_peeled_off_and_a_ring_stays(spark):
+    ring = [(f"r{link}", f"r{(link + step) % 50}") for link in range(50) for step in (0, 1)]
+    tail = [(f"t{link}", f"t{link + step}") for link in range(500) for step in (0, 1)] + [("r0", "t0")]
+    assert_rows(k_core(from_rows(spark, ring + tail, CELLS), k=2), ring)
+
+
+def test_nodes_that_must_lose_two_neighbors_are_peeled_too(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PLAIN_PASSES", 0)
+    block = [(f"u{user}", f"b{item}") for user in range(3) for item in range(3)]
+    rungs = [(rung, rung + step) for rung in range(3) for step in (0, 1)]
+    ladder = [(f"l{users}{a}", f"l{items}{b}") for users, items in rungs for a in "ab" for b in "ab"]
+    assert_rows(k_core(from_rows(spark, block + ladder, CELLS), k=3), block)

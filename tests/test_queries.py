@@ -1,9 +1,11 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemap.plans.catalog import all_queries
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
@@ -19,6 +21,8 @@ SIZE_DEPENDENT = [
     "refresh_pearson_weights",
     "top_neighbors",
     "overlap_fallback",
+    "cf_parameter_sweep",
+    "cf_cross_validation",
     "cf_weekly_backtest",
     "bias_baseline",
     "point_in_time_features",
@@ -43,23 +47,49 @@ ALSO_WHEN_EMPTY = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_tables(spark, odd_dir, name):
-    query = QUERIES[name]
-    assert run_sql(odd_dir, query.sql).num_rows > 0
-    assert_matches_sql(query.run(spark, odd_dir), odd_dir, query.sql)
+@pytest.fixture(scope="class")
+def data_dir(request):
+    return request.getfixturevalue(request.cls.tables)
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    """The results of the selected tests of a class. Tiny queries mostly wait, so several run at a time."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(lambda query: query.run(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
+class TestOddTables:
+    tables = "odd_dir"
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_matches_sql(self, results, data_dir, name):
+        assert results[name].result().num_rows > 0
+        assert_matches_sql(results[name].result(), data_dir, QUERIES[name].sql)
+
+
+@pytest.mark.usefixtures("tiny_limits")
+class TestSmallGroupsCountingAsHot:
+    tables = "odd_dir"
+
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_matches_sql(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), data_dir, QUERIES[name].sql)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_when_small_groups_count_as_hot(spark, odd_dir, tiny_limits, name):
-    assert_matches_sql(QUERIES[name].run(spark, odd_dir), odd_dir, QUERIES[name].sql)
+class TestEmptyTables:
+    tables = "empty_dir"
 
+    @pytest.mark.parametrize("name", ALSO_WHEN_EMPTY)
+    def test_matches_sql(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), data_dir, QUERIES[name].sql)
 
-@pytest.mark.parametrize("name", ALSO_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name].run(spark, empty_dir), empty_dir, QUERIES[name].sql)
 
+class TestGeneratedTables:
+    tables = "sample_dir"
 
-@pytest.mark.parametrize("name", ["predict_item_cf", "similar_items_exact", "item_user_sets", "rating_k_core"])
-def test_on_generated_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name].run(spark, sample_dir), sample_dir, QUERIES[name].sql)
+    @pytest.mark.parametrize("name", ["predict_item_cf", "similar_items_exact", "item_user_sets", "rating_k_core"])
+    def test_matches_sql(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), data_dir, QUERIES[name].sql)
