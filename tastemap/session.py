@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tastemap.workspace import is_local
+
 RECOMMENDED_SETTINGS = {
     # Joins on a hot user or business rely on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -17,5 +19,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "tastemap") -> SparkSession:
     """The active session, or a new one with the recommended settings; resources come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        # One machine would spend its time opening the default 200 state stores of every streaming operator.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
