@@ -35,11 +35,11 @@ def find_similar_items(
 
     def write(version: Version) -> None:
         ratings = load_ratings(spark, ratings_path)
-        index = lsh.LshIndex.hashed(rated_cells(ratings), num_hashes, rows_per_band, seed)
-        pairs = version.write_table(index.similar_pairs(threshold))
+        search = lsh.LshIndex.hashed(rated_cells(ratings), num_hashes, rows_per_band, seed).search(threshold)
+        pairs = version.write_table(search.verified_pairs())
         write_similar_pairs(pairs, f"{version.path}/csv")
         report = {
-            "n_candidates": index.candidate_count().first().n_candidates,
+            "n_candidates": search.n_candidates(),
             "n_pairs": pairs.count(),
             "set_aside": set_aside(version, ratings, F.when(~has_ids(), "null_id")),
         }

@@ -7,15 +7,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import constant_array, finite_or_null, is_finite, or_zero
 from tastemap.operators.feature_stats import feature_values
-from tastemap.operators.joins import lookup
-from tastemap.operators.ordering import totals_before
-from tastemap.workspace import checkpoint
+
+# Values are counted in classes that are 0.1% wide, or 0.001 near zero. All doubles fit into 1.5 million classes.
+CLASS_WIDTH = 0.001
 
 
 @dataclass(frozen=True)
@@ -28,21 +29,14 @@ class Binning:
     def fit(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> Binning:
         """Bins of about equal numbers of rows, or one per value where a feature has few values.
 
-        The quantiles are exact, so the bins don't depend on how the rows are ordered or partitioned.
+        One pass counts the rows in fixed classes. Unlike a quantile sketch, that doesn't depend on how the rows
+        are ordered or partitioned.
         """
+        value_class = F.signum("value") * F.ceil(F.log1p(F.abs("value")) / CLASS_WIDTH)
         values = feature_values(rows, features).where(is_finite("value"))
-        counts = checkpoint(values.groupBy("feature", "value").count())
-        totals = counts.groupBy("feature").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values"))
-        amounts = {"rows_before": F.col("count"), "values_before": F.lit(1)}
-        ranked = lookup(totals_before(counts, ["value"], amounts, groups=["feature"]), totals, ["feature"])
-        middle_share = (F.col("rows_before") + F.col("count") / 2) / F.col("n_rows")
-        bin_no = F.when(F.col("n_values") < max_bins, F.col("values_before")).otherwise(
-            F.floor(middle_share * (max_bins - 1))
-        )
-        starts = ranked.groupBy("feature", bin_no).agg(F.min("value").alias("start")).collect()
-        edges = {name: sorted(row.start for row in starts if row.feature == name)[1:] for name in features}
-        # A constant feature needs no edge, but the bucketizer asks for one.
-        return cls({name: found or [0.0] for name, found in edges.items()})
+        classes = values.groupBy("feature", value_class).agg(F.min("value").alias("start"), F.count("*").alias("n"))
+        classes = classes.toArrow().to_pandas().sort_values("start")
+        return cls({name: _edges(classes[classes["feature"] == name], max_bins) for name in features})
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -79,3 +73,13 @@ class Binning:
         cell = " + ".join(f"`{column}` * {step}" for column, step in zip(self.columns, strides) if step)
         # The unused tail keeps Spark from merging equal tables of different grids, which would change its code.
         return F.get(constant_array(spark, np.append(table, strides)), F.expr(cell))
+
+
+def _edges(classes: pd.DataFrame, max_bins: int) -> list[float]:
+    """Where each bin but the first begins, given the ``start`` and the ``n`` rows of ascending classes."""
+    starts = classes["start"]
+    if len(classes) >= max_bins:
+        middle_share = (classes["n"].cumsum() - classes["n"] / 2) / classes["n"].sum()
+        starts = starts.groupby(np.floor(middle_share * (max_bins - 1))).min()
+    # A constant feature needs no edge, but the bucketizer asks for one.
+    return starts.tolist()[1:] or [0.0]

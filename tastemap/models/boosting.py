@@ -1,10 +1,10 @@
 """Gradient-boosted regression trees, trained and scored with Spark SQL.
 
-Training goes in stages. The trees of a stage share one draw of features, so a single ``groupBy`` over the
-grid of those features' bins yields all that they need, at every depth: per tree, the count and residual sum
-of its sampled rows in each cell. The trees are still fitted one after another, because a tree's effect on
-the residuals is constant within a cell. 350 trees of depth 18 thus take 14 passes over the rows, where
-aggregating once per tree and level, as MLlib does, takes up to 6,300.
+Training goes in stages. A stage draws its features and deals the rows into folds at random; each of its trees
+samples its own choice of those folds. A single ``groupBy`` then yields all that the trees need, at every depth:
+the count and residual sum of each fold in each cell of the grid of the features' bins. The trees are still fitted
+one after another, because a tree's effect on the residuals is constant within a cell. 350 trees of depth 18 thus
+take 14 passes over the rows, where aggregating once per tree and level, as MLlib does, takes up to 6,300.
 
 A stage's trees add up to one table over its grid, and scoring is a sum of table lookups inside generated
 code. Histograms and tables have at most ``max_bins ** features`` cells, however many rows there are.
@@ -31,15 +31,12 @@ from tastemap.names import DEFAULT_STARS
 from tastemap.operators.features import FEATURES
 from tastemap.workspace import checkpoint
 
-# Settings are refused if a stage's histograms could have more cells than this (32,768 * 25 by default).
+# Settings are refused if a stage's histogram could have more cells than this (32,768 * 10 by default).
 MAX_HISTOGRAM_CELLS = 2**23
 
 # Residuals are summed as multiples of this step. Such sums are exact, so row order can't change a model.
 RESIDUAL_STEP = 2.0**-16
 
-# One 64-bit hash of a row decides for a group of trees whether each of them samples it.
-_TREES_PER_HASH, _BITS_PER_TREE = 5, 12
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -152,8 +149,8 @@ def _feature_draws(binning: Binning, settings: BoostingSettings) -> Iterator[tup
     features = binning.features
     n_drawn = max(1, int(settings.feature_fraction * len(features)))
     largest_grid = math.prod(sorted(binning.grid(features))[-n_drawn:])
-    if largest_grid * settings.trees_per_stage > MAX_HISTOGRAM_CELLS:
-        raise ValueError("histograms would be too large: lower max_bins, feature_fraction or trees_per_stage")
+    if largest_grid * settings.n_folds > MAX_HISTOGRAM_CELLS:
+        raise ValueError("histograms would be too large: lower max_bins or feature_fraction")
     random = np.random.default_rng(settings.seed)
     uses = np.zeros(len(features))
     while True:
@@ -163,58 +160,39 @@ def _feature_draws(binning: Binning, settings: BoostingSettings) -> Iterator[tup
 
 
 def _fit_stage(
-    training: TrainingSet,
-    residual: Column,
-    features: tuple[str, ...],
-    first_tree: int,
-    settings: BoostingSettings,
+    training: TrainingSet, residual: Column, features: tuple[str, ...], first_tree: int, settings: BoostingSettings
 ) -> Stage:
-    """Aggregate once, then grow each tree on what the stage's earlier trees leave of its histogram."""
+    """Aggregate once, then grow each tree on what the stage's earlier trees leave of its folds' histogram."""
     n_trees = min(settings.trees_per_stage, settings.n_trees - first_tree)
-    n_groups, grid = math.ceil(n_trees / _TREES_PER_HASH), training.binning.grid(features)
-    cells = _histograms(training, residual, features, f"{settings.seed}/{first_tree}", n_groups, settings).toArrow()
-
-    def on_grid(name: str) -> np.ndarray:
-        table = np.zeros((n_groups, math.prod(grid)))
-        table[cells["group"].to_numpy(), cells["cell"].to_numpy()] = cells[name].to_numpy()
-        return table.reshape(n_groups, *grid)
-
-    counts, sums = (
-        np.concatenate([on_grid(f"{name}_{tree}") for tree in range(_TREES_PER_HASH)]) for name in ("n", "sum")
-    )
-    values = np.zeros(grid)
-    for tree in range(n_trees):
-        unexplained = sums[tree] - counts[tree] * values
-        values += settings.learning_rate * grow_tree(counts[tree], unexplained, settings).value
-    return Stage(features, n_trees, values, on_grid("n_rows")[0].copy())
-
-
-def _histograms(
-    training: TrainingSet,
-    residual: Column,
-    features: tuple[str, ...],
-    salt: str,
-    n_groups: int,
-    settings: BoostingSettings,
-) -> DataFrame:
-    """Per grid ``cell`` and ``group`` of trees, the number and residual sum of each tree's sampled rows."""
+    counts, sums = _histogram(training, residual, features, f"{settings.seed}/{first_tree}", settings.n_folds)
+    random = np.random.default_rng([settings.seed, first_tree])
+    values = np.zeros(training.binning.grid(features))
+    for _ in range(n_trees):
+        folds = random.choice(settings.n_folds, round(settings.row_fraction * settings.n_folds), replace=False)
+        n_sampled = counts[folds].sum(axis=0)
+        unexplained = sums[folds].sum(axis=0) - n_sampled * values
+        values += settings.learning_rate * grow_tree(n_sampled, unexplained, settings).value
+    return Stage(features, n_trees, values, counts.sum(axis=0))
+
+
+def _histogram(
+    training: TrainingSet, residual: Column, features: tuple[str, ...], salt: str, n_folds: int
+) -> np.ndarray:
+    """The row counts and the residual sums, each with an axis for the folds and one per feature."""
     binning = training.binning
     strides = constant_array(training.rows.sparkSession, np.array(binning.strides(features)))
     cell = " + ".join(f"`{column}` * get(strides, {axis})" for axis, column in enumerate(binning.columns))
-    rows = training.rows.withColumn("strides", strides).select(
-        F.expr(cell).alias("cell"),
-        _in_steps(residual).alias("residual"),
-        F.xxhash64("row_hash", F.lit(salt)).alias("draw"),
+    fold = F.pmod(F.xxhash64("row_hash", F.lit(salt)), F.lit(n_folds))
+    filled = (
+        training.rows.withColumn("strides", strides)
+        .groupBy(fold.alias("fold"), F.expr(cell).alias("cell"))
+        .agg(F.count("*").alias("count"), F.sum(_in_steps(residual)).alias("sum"))
+        .toArrow()
     )
-    rows = rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    rows = rows.withColumn("draw", F.xxhash64("draw", "group"))
-    n_outcomes = 2**_BITS_PER_TREE
-    aggregates = ["count(*) AS n_rows"]
-    for tree in range(_TREES_PER_HASH):
-        outcome = f"shiftright(draw, {tree * _BITS_PER_TREE}) & {n_outcomes - 1}"
-        sampled = f"double(({outcome}) < {round(settings.row_fraction * n_outcomes)})"
-        aggregates += [f"sum({sampled}) AS n_{tree}", f"sum({sampled} * residual) AS sum_{tree}"]
-    return rows.groupBy("cell", "group").agg(*map(F.expr, aggregates))
+    grid = binning.grid(features)
+    histogram = np.zeros((2, n_folds, math.prod(grid)))
+    histogram[:, filled["fold"].to_numpy(), filled["cell"].to_numpy()] = filled["count"], filled["sum"]
+    return histogram.reshape(2, n_folds, *grid)
 
 
 def _in_steps(value: Column) -> Column:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+# Rows are sampled by folds, of which there are at least ten so that the trees of a stage see different samples.
+_FOLD_COUNTS = range(10, 101)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How the trees are grown. The defaults are the production model's.
 
-    ``l1`` and ``l2`` penalize leaf values. Each tree sees its own ``row_fraction`` of the rows. Features are
-    cut into at most ``max_bins`` bins, one of them for missing values. A ``feature_fraction`` of them is
-    drawn for each stage of ``trees_per_stage`` trees, and a stage costs one pass over the training rows.
+    ``l1`` and ``l2`` penalize leaf values. Each tree sees a random ``row_fraction`` of the rows, to the nearest
+    percent. Features are cut into at most ``max_bins`` bins, one of them for missing values. A ``feature_fraction``
+    of them is drawn for each stage of ``trees_per_stage`` trees, and a stage costs one pass over the training rows.
     """
 
     n_trees: int = 350
@@ -34,6 +38,12 @@ class BoostingSettings:
         if min(self.l1, self.l2) < 0 or self.max_bins < 3:
             raise ValueError("penalties can't be negative, and max_bins must be at least 3")
 
+    @property
+    def n_folds(self) -> int:
+        """The fewest folds of which ``row_fraction`` is a whole number."""
+        whole = (n for n in _FOLD_COUNTS if math.isclose(n * self.row_fraction, round(n * self.row_fraction)))
+        return next(whole, _FOLD_COUNTS[-1])
+
 
 # A smaller model with larger steps, for jobs that train several models or train one along the way.
 QUICK_SETTINGS = BoostingSettings(n_trees=60, max_depth=6, learning_rate=0.1, trees_per_stage=10)

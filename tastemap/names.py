@@ -10,6 +10,9 @@ ITEM_2 = "business_id_2"
 CELL = (USER, ITEM)
 PAIR = (ITEM_1, ITEM_2)
 
+# The numbers of raters of a pair's two businesses.
+SIZES = ("n_users_1", "n_users_2")
+
 # The rating assumed when nothing is known, and the ends of the star scale.
 DEFAULT_STARS = 3.5
 STAR_SCALE = (1.0, 5.0)

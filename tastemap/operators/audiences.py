@@ -48,14 +48,9 @@ class Audiences:
         """Group the businesses of distinct ``cells`` by their raters."""
         cells = checkpoint(cells.select(USER, ITEM))
         items = cells.groupBy(F.col(ITEM).alias("member_id")).agg(*fingerprint())
-        groups = items.groupBy(*FINGERPRINT).agg(
-            F.min("member_id").alias(ITEM), F.count("*").alias("n_members")
-        )
-        members = checkpoint(
-            lookup(items, groups, FINGERPRINT).select(
-                "member_id", ITEM, F.col("n_raters").alias("n_users"), "n_members"
-            )
-        )
+        groups = items.groupBy(*FINGERPRINT).agg(F.min("member_id").alias(ITEM), F.count("*").alias("n_members"))
+        members = lookup(items, groups, FINGERPRINT).withColumnRenamed("n_raters", "n_users")
+        members = checkpoint(members.select("member_id", ITEM, "n_users", "n_members"))
         sizes = members.where(F.col("member_id") == F.col(ITEM)).select(ITEM, "n_users")
         block = F.pmod(F.xxhash64(USER), _n_blocks("n_users")).alias("block")
         blocks = lookup(cells, sizes, [ITEM]).groupBy(ITEM, "n_users", block)
@@ -71,6 +66,10 @@ class Audiences:
         """The cells of one business per audience, each with the audience's ``n_users``."""
         return self.blocks.select(ITEM, "n_users", F.explode("users").alias(USER))
 
+    def among(self, audiences: DataFrame) -> Audiences:
+        """Only those audiences whose ``business_id`` is listed, once each, in ``audiences``."""
+        return Audiences(*(lookup(table, audiences, [ITEM], "left_semi") for table in (self.members, self.blocks)))
+
     def with_sizes(self, pairs: DataFrame) -> DataFrame:
         """Pairs of audiences with ``n_users_1`` and ``n_users_2``."""
         return with_both_sides(pairs, self.groups.select(ITEM, "n_users"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, USER
+from tastemap.operators import jaccard
+from tastemap.operators.audiences import Audiences
 from tastemap.operators.joins import lookup
 from tastemap.operators.pairs import canonical_pairs, with_both_sides
 from tastemap.workspace import checkpoint, scratch_tables
@@ -43,12 +45,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             followed = lookup(earlier, members.toDF("merged", "final"), ["merged"], "left")
             members = followed.select(ITEM, F.coalesce("final", "merged").alias("merged"))
         members = checkpoint(members)
-    components = members.groupBy("merged").agg(
-        F.min(ITEM).alias("component_id"), F.count("*").alias("n_items")
-    )
+    components = members.groupBy("merged").agg(F.min(ITEM).alias("component_id"), F.count("*").alias("n_items"))
     return lookup(members, components, ["merged"]).drop("merged")
 
 
+def similar_item_clusters(cells: DataFrame, threshold: float = jaccard.THRESHOLD) -> DataFrame:
+    """``cluster_id`` and ``cluster_size`` of each business that chains of similar pairs link to others.
+
+    Copies are one node of the graph, so however many there are, the pairs among them are never formed.
+    """
+    audiences = Audiences.of(cells)
+    links = jaccard.similar_audiences(audiences, threshold).select(*PAIR).union(audiences.self_pairs({}))
+    clusters = connected_components(checkpoint(links)).select(ITEM, F.col("component_id").alias("cluster_id"))
+    members = lookup(audiences.members, clusters, [ITEM]).select(F.col("member_id").alias(ITEM), "cluster_id")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return lookup(members, sizes, ["cluster_id"]).select(ITEM, "cluster_id", "cluster_size")
+
+
 def rating_graph_components(cells: DataFrame) -> DataFrame:
     """The numbers of businesses, users and cells in each island of the user-business graph.
 

@@ -93,8 +93,9 @@ def _neighbors(pairs: DataFrame, history: DataFrame, visible: Visibility, k: int
         .groupBy(*PAIR, "tag_1", "tag_2")
         .agg(*moments(F.col("stars_1"), F.col("stars_2")))
     )
+    # Both sides have a bounded number of rows per pair, so one shuffle serves the join and the sums after it.
     weights = (
-        lookup(candidates.select(*PAIR, "view").distinct(), sums, PAIR)
+        sums.join(candidates.select(*PAIR, "view").distinct(), list(PAIR))
         .where(visible(F.col("tag_1")) & visible(F.col("tag_2")))
         .groupBy(*PAIR, "view")
         .agg(*merged_moments())

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import clamp, or_zero
 from tastemap.names import CELL, DEFAULT_STARS, ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
-from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.joins import lookup, restrict, spread_join
 from tastemap.operators.matrix import rated_cells, rating_matrix, usable_ratings, user_mean_rating
 from tastemap.operators.ordering import top_k
 from tastemap.operators.overlap import RatersByActivity, mark_items, split_by_activity
-from tastemap.operators.pearson import co_ratings_for, weights_of
+from tastemap.operators.pearson import co_ratings_for, moments_of, stored_weights_for, weights_of
 from tastemap.operators.shortlist import shortlist_neighbors
 from tastemap.workspace import checkpoint
 
@@ -57,7 +57,7 @@ class CfSettings:
 
 
 class ItemCf:
-    """A rating history prepared once, to answer any number of batches of requests.
+    """A rating history that answers batches of requests, computing just the weights of the requested businesses.
 
     Of several ratings of one cell the last in ``order`` counts, while a user's mean counts them all.
     """
@@ -79,15 +79,12 @@ class ItemCf:
         Each weight is computed once, however many requests need it.
         """
         candidates = with_business_pair(self.candidates(requests, k))
-        weights = weights_of(co_ratings_for(candidates, requests, self._raters))
-        return lookup(candidates, weights, PAIR, "left").select(
-            *CELL, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars"
-        )
+        weighed = lookup(candidates, self._weights(candidates, requests), PAIR, "left")
+        return weighed.select(*CELL, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars")
 
     def with_fallbacks(self, requests: DataFrame) -> DataFrame:
         """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
-        mean_rating = (F.sum("total_stars") / F.sum("n_rows")).alias("mean_rating")
-        return _with_fallbacks(requests, self.matrix.groupBy(USER).agg(mean_rating), self.matrix)
+        return _with_fallbacks(requests, _user_means(self.matrix), self.matrix)
 
     def top_neighbors(self, requests: DataFrame, k: int = CfSettings.k) -> DataFrame:
         """Per distinct pair, the ``k`` neighbours with a common rater that have the highest signed weights."""
@@ -110,6 +107,28 @@ class ItemCf:
         known = self.with_fallbacks(blamed).where(F.col("item_known"))
         return known.select(*CELL, NEIGHBOR, F.col("mean_rating").alias("prediction"))
 
+    def _weights(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
+        return weights_of(co_ratings_for(candidates, requests, self._raters))
+
+
+class ServingItemCf(ItemCf):
+    """The same answers for many small batches, such as a stream's.
+
+    The history is paired up and summed once. A batch then only scans what is stored for its own keys.
+    """
+
+    def __init__(self, ratings: DataFrame, order: Column | str = "line_no") -> None:
+        super().__init__(ratings, order)
+        self._casual_moments = checkpoint(moments_of(self._raters.casual_pairs()))
+
+    def with_fallbacks(self, requests: DataFrame) -> DataFrame:
+        """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
+        of_users, of_items = (restrict(self.matrix, requests.select(key)) for key in CELL)
+        return _with_fallbacks(requests, _user_means(of_users), of_items)
+
+    def _weights(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
+        return stored_weights_for(candidates, self._casual_moments, self._raters.busy)
+
 
 def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | None = None) -> DataFrame:
     """Expand each pair to the user's other rated businesses, as ``neighbor_id`` with the rating's columns.
@@ -146,9 +165,7 @@ def cast_votes(neighbors: DataFrame, settings: CfSettings, keys: Sequence[str] =
     if settings.on_no_overlap == SKIP:
         neighbors = neighbors.where(~thin)
     top = top_k(neighbors, keys, [thin.desc(), F.desc("weight"), NEIGHBOR], settings.k)
-    return top.groupBy(*keys).agg(
-        weighted_rating(~thin).alias("weighted"), F.bool_or(thin).alias("falls_back")
-    )
+    return top.groupBy(*keys).agg(weighted_rating(~thin).alias("weighted"), F.bool_or(thin).alias("falls_back"))
 
 
 def decide(evidence: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
@@ -174,6 +191,10 @@ def with_cold_start(requests: DataFrame, ratings: DataFrame, default: float = DE
     return branched.select(*requests.columns, prediction.alias("prediction"), "branch")
 
 
+def _user_means(matrix: DataFrame) -> DataFrame:
+    return matrix.groupBy(USER).agg((F.sum("total_stars") / F.sum("n_rows")).alias("mean_rating"))
+
+
 def _with_fallbacks(requests: DataFrame, user_means: DataFrame, rated_items: DataFrame) -> DataFrame:
     return mark_items(lookup(requests, user_means, [USER], "left"), rated_items, "item_known")
 

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import as_rows, finite_or_null, has_ids, is_finite, or_zero, size_class
-from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
+from tastemap.functions.columns import size_class
+from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, SIZES, USER
 from tastemap.operators.audiences import Audiences
-from tastemap.operators.joins import lookup, spread_join
-from tastemap.operators.matrix import audience_sizes
-from tastemap.operators.overlap import mark_items, shared_raters
+from tastemap.operators.joins import lookup, measured, restrict, spread_join
+from tastemap.operators.matrix import audience_sizes, starred_cells, with_audience_size
+from tastemap.operators.overlap import count_shared, mark_items, shared_raters
 from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, rows_of_pairs, with_both_sides
 from tastemap.workspace import checkpoint
 
 THRESHOLD = 0.5
-SIZES = ("n_users_1", "n_users_2")
+
+# A search around more than this share of all businesses reaches nearly all of them, and isn't narrowed first.
+MAX_FOCUS_SHARE = 0.1
 
 
 def jaccard(n_common: Column) -> Column:
@@ -40,10 +40,8 @@ def overlap_table(cells: DataFrame) -> DataFrame:
 
     The result itself holds all pairs of each user's businesses. Those of a busy user are formed in tiles.
     """
-    cells = checkpoint(cells)
-    overlaps = meeting_pairs(cells, [USER]).groupBy(*PAIR).agg(F.count("*").alias("n_common"))
-    sized = with_both_sides(overlaps, audience_sizes(cells))
-    return sized.select(*PAIR, *SIZES, "n_common", jaccard(F.col("n_common")).alias("similarity"))
+    overlaps = count_shared(meeting_pairs(checkpoint(with_audience_size(cells)), [USER]))
+    return overlaps.withColumn("similarity", jaccard(F.col("n_common")))
 
 
 def verify_pairs(audiences: Audiences, sized_pairs: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -52,12 +50,17 @@ def verify_pairs(audiences: Audiences, sized_pairs: DataFrame, threshold: float
     Pairs without a shared rater or below ``threshold`` are left out, unexamined if their sizes settle it.
     """
     counted = audiences.count_common(sized_pairs.where(jaccard(F.least(*SIZES)) >= threshold))
-    measured = counted.select(*PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity"))
-    return filter_similar(measured.where(F.col("n_common") > 0), threshold)
+    pairs = counted.select(*PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity"))
+    return filter_similar(pairs.where(F.col("n_common") > 0), threshold)
 
 
 def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame | None = None) -> DataFrame:
-    """Every pair of distinct audiences at or above ``threshold``, by prefix filtering.
+    """Every pair of distinct audiences at or above ``threshold``, with ``n_common`` and ``similarity``."""
+    return verify_pairs(audiences, prefix_candidates(audiences, threshold, focus), threshold)
+
+
+def prefix_candidates(audiences: Audiences, threshold: float, focus: DataFrame | None = None) -> DataFrame:
+    """Pairs of distinct audiences with their sizes, among them every pair at or above ``threshold``.
 
     Order all users from the least active to the most. Two similar sets must share a user early in that
     order, so only the early part of each set is joined (Bayardo, Ma and Srikant, WWW 2007), and busy users
@@ -85,13 +88,10 @@ def similar_audiences(audiences: Audiences, threshold: float, focus: DataFrame |
         .groupBy(*PAIR, *SIZES)
         .agg((F.count("*") + F.min(n_unseen)).alias("most_common"))
     )
-    candidates = counted.where(jaccard(F.least("most_common", *SIZES)) >= threshold).drop("most_common")
-    return verify_pairs(audiences, canonical_pairs(candidates), threshold)
+    return canonical_pairs(counted.where(jaccard(F.least("most_common", *SIZES)) >= threshold).drop("most_common"))
 
 
-def similar_pairs(
-    cells: DataFrame, threshold: float = THRESHOLD, focus: DataFrame | None = None
-) -> DataFrame:
+def similar_pairs(cells: DataFrame, threshold: float = THRESHOLD, focus: DataFrame | None = None) -> DataFrame:
     """Every pair of businesses at or above ``threshold``, with ``n_common`` and ``similarity``.
 
     With ``focus``, a table of business ids, only the pairs that hold one of them are searched for. ``cells`` is
@@ -110,41 +110,22 @@ def pairs_touching(pairs: DataFrame, items: DataFrame) -> DataFrame:
 
 def co_raters(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per pair and shared rater, their latest finite stars for each business, or null if they gave none."""
-    latest = F.max_by(finite_or_null("stars"), F.when(is_finite("stars"), F.col("line_no")))
     pairs = checkpoint(pairs.select(*PAIR))
-    cells = checkpoint(rows_of_pairs(ratings.where(has_ids()), pairs).groupBy(*CELL).agg(latest.alias("stars")))
+    cells = checkpoint(starred_cells(rows_of_pairs(ratings, pairs)))
     return shared_raters(pairs, cells).select(*PAIR, USER, "stars_1", "stars_2")
 
 
-def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
-    """How many pairs, and how many businesses in them, each threshold would keep."""
-    audiences = Audiences.of(cells)
-    found = similar_audiences(audiences, min(percents) / 100)
-    pairs = audiences.with_pair_counts(found.unionByName(audiences.self_pairs(among_copies())))
-    ends = pairs.select(F.explode(F.array(*PAIR)).alias(ITEM), "n_pairs", "similarity")
-    passing = {pct: F.when(F.col("similarity") >= pct / 100, F.col("n_pairs")) for pct in percents}
-    per_audience = ends.groupBy(ITEM).agg(*[F.sum(n).alias(f"ends_{pct}") for pct, n in passing.items()])
-    return per_audience.join(audiences.groups, ITEM).agg(
-        as_rows(
-            {
-                "threshold_pct": pct,
-                "n_pairs": F.shiftright(or_zero(F.sum(f"ends_{pct}")), 1),
-                "n_items": or_zero(F.sum(F.when(F.col(f"ends_{pct}") > 0, F.col("n_members")))),
-            }
-            for pct in percents
-        )
-    )
-
-
 def _within_reach(cells: DataFrame, focus: DataFrame, threshold: float) -> DataFrame:
-    """The cells of the businesses that share a rater with a business in ``focus`` of a compatible size."""
-    sizes = checkpoint(audience_sizes(cells))
-    size = F.col("n_users")
-    of_focus = lookup(cells, sizes.join(focus.select(ITEM).distinct(), ITEM), [ITEM])
-    raters = of_focus.groupBy(USER).agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
-    compatible = (size / F.col("smallest") >= threshold) & (F.col("largest") / size >= threshold)
-    reached = lookup(lookup(cells, raters, [USER]), sizes, [ITEM]).where(compatible)
-    return lookup(cells, reached.select(ITEM).distinct(), [ITEM], "left_semi")
+    """The cells of at least the businesses that share a rater with a business in ``focus`` of a compatible size."""
+    sizes = checkpoint(mark_items(audience_sizes(cells), focus, "in_focus"))
+    n_in_focus, n_items = sizes.agg(F.count_if("in_focus"), F.count("*")).first()
+    if n_in_focus > MAX_FOCUS_SHARE * n_items:
+        return cells
+    of_focus = lookup(cells, measured(sizes.where(F.col("in_focus"))), [ITEM])
+    raters = of_focus.groupBy(USER).agg(F.min("n_users").alias("smallest"), F.max("n_users").alias("largest"))
+    reached = lookup(lookup(cells, measured(raters), [USER]), sizes, [ITEM])
+    size_ratio = F.least(F.col("n_users") / F.col("smallest"), F.col("largest") / F.col("n_users"))
+    return restrict(cells, reached.where(size_ratio >= threshold).select(ITEM))
 
 
 def _prefixes(audiences: Audiences, threshold: float) -> DataFrame:

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.functions.columns import or_zero
 from tastemap.workspace import checkpoint
 
+# A table that grows with the data is broadcast only after it has been measured to be smaller than this.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 # Rows per side of a tile in a many-to-many join, and the most tiles along one side; beyond that tiles grow.
 TILE_ROWS = 256
 MAX_TILES_PER_SIDE = 4096
@@ -30,9 +35,28 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return joined.drop("_route")
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], same_keys: bool = False
-) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of ids and a few numbers measures less than ``MAX_BROADCAST_BYTES``."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return table.agg(or_zero(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))))).first()[0] < MAX_BROADCAST_BYTES
+
+
+def measured(dimension: DataFrame) -> DataFrame:
+    """``dimension`` computed once, and marked for broadcast if it fits.
+
+    Adaptive execution learns that a derived table is small only while it is already shuffling the other side.
+    Measuring first lets a few keys be looked up in a large stored table with nothing but a scan.
+    """
+    dimension = checkpoint(dimension)
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns; see :func:`measured`."""
+    return lookup(rows, measured(keys.distinct()), keys.columns, "left_semi")
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_keys: bool = False) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     Such a key can be small in bytes and still yield most of the output, which adaptive execution doesn't

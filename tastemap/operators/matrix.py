@@ -34,6 +34,12 @@ def rated_cells(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_ids()).select(*CELL).distinct()
 
 
+def starred_cells(ratings: DataFrame) -> DataFrame:
+    """The cells, each with its latest finite ``stars``, or null if it has none."""
+    latest = F.max_by("stars", F.when(is_finite("stars"), F.col("line_no")))
+    return ratings.where(has_ids()).groupBy(*CELL).agg(latest.alias("stars"))
+
+
 def rating_matrix(ratings: DataFrame, order: Column | str = "line_no") -> DataFrame:
     """Per cell, the ``stars`` of the usable row that is last in ``order``.
 
@@ -81,6 +87,11 @@ def audience_sizes(cells: DataFrame) -> DataFrame:
     return cells.groupBy(ITEM).agg(F.count("*").alias("n_users"))
 
 
+def with_audience_size(cells: DataFrame) -> DataFrame:
+    """Each cell with its business's ``n_users``. Pairs formed from these need no join to learn their sizes."""
+    return lookup(cells.select(*CELL), audience_sizes(cells), [ITEM])
+
+
 def distinct_users(ratings: DataFrame) -> DataFrame:
     """Everyone who has rated a business."""
     return ratings.where(has_ids()).select(USER).distinct()

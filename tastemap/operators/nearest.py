@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
+from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, SIZES, USER
 from tastemap.operators.audiences import FINGERPRINT, fingerprint
 from tastemap.operators.jaccard import jaccard
 from tastemap.operators.joins import lookup, spread_join
-from tastemap.operators.matrix import audience_sizes
+from tastemap.operators.matrix import with_audience_size
 from tastemap.operators.ordering import top_k
-from tastemap.operators.overlap import shared_raters, split_by_activity
-from tastemap.operators.pairs import as_side, both_directions, canonical_pairs, with_both_sides
+from tastemap.operators.overlap import count_shared, shared_raters, split_by_activity
+from tastemap.operators.pairs import as_side, both_directions, canonical_pairs
 from tastemap.workspace import checkpoint
 
 
@@ -23,17 +23,13 @@ def nearest_items(
 
     ``sources`` and ``targets`` are tables of business ids that restrict who gets a list and who is on one.
     """
-    cells = checkpoint(cells)
-    sizes = audience_sizes(cells)
-    raters = split_by_activity(cells)
-    overlaps = raters.casual_pairs(sources).groupBy(*PAIR).agg(F.count("*").alias("n_common"))
+    raters = split_by_activity(checkpoint(with_audience_size(cells)))
+    overlaps = count_shared(raters.casual_pairs(sources))
     if raters.busy is not None:
-        contenders = _pairs_through_busy_users(raters.busy, sizes, k, sources, targets)
+        contenders = _pairs_through_busy_users(raters.busy, k, sources, targets)
         overlaps = _add_busy_users(checkpoint(overlaps), contenders, raters.busy)
-    measured = with_both_sides(overlaps, sizes).select(
-        *PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity")
-    )
-    return rank_neighbors(_among(_among(both_directions(measured), sources, ITEM_1), targets, ITEM_2), k)
+    pairs = overlaps.select(*PAIR, "n_common", jaccard(F.col("n_common")).alias("similarity"))
+    return rank_neighbors(_among(_among(both_directions(pairs), sources, ITEM_1), targets, ITEM_2), k)
 
 
 def rank_neighbors(directed_pairs: DataFrame, k: int, measure: str = "similarity") -> DataFrame:
@@ -48,7 +44,7 @@ def _among(rows: DataFrame, items: DataFrame | None, key: str = ITEM) -> DataFra
 
 
 def _pairs_through_busy_users(
-    busy: DataFrame, sizes: DataFrame, k: int, sources: DataFrame | None, targets: DataFrame | None
+    busy: DataFrame, k: int, sources: DataFrame | None, targets: DataFrame | None
 ) -> DataFrame:
     """The pairs that can make a list although they may share no casual user.
 
@@ -56,15 +52,15 @@ def _pairs_through_busy_users(
     audience is the more similar. Only the ``k + 1`` smallest of each such group (one may be the business
     itself) can be on a list through busy users alone, and leaving out the others loses nothing.
     """
-    groups = _among(busy, targets).groupBy(ITEM).agg(*fingerprint()).join(sizes, ITEM)
+    groups = _among(busy, targets).groupBy(ITEM, "n_users").agg(*fingerprint())
     smallest = top_k(groups, FINGERPRINT, ["n_users", ITEM], k + 1)
     left = as_side(_among(busy, sources), 1, [USER])
     right = as_side(checkpoint(_among(busy, smallest)), 2, [USER])
     met = spread_join(left, right, [USER]).where(F.col(ITEM_1) != F.col(ITEM_2))
-    return canonical_pairs(met.select(*PAIR))
+    return canonical_pairs(met.select(*PAIR, *SIZES))
 
 
 def _add_busy_users(overlaps: DataFrame, contenders: DataFrame, busy: DataFrame) -> DataFrame:
-    pairs = overlaps.select(*PAIR).union(contenders).distinct()
-    shared = shared_raters(pairs, busy.select(*CELL)).select(*PAIR, F.lit(1).alias("n_common"))
-    return overlaps.unionByName(shared).groupBy(*PAIR).agg(F.sum("n_common").alias("n_common"))
+    pairs = overlaps.drop("n_common").unionByName(contenders).distinct()
+    shared = shared_raters(pairs, busy.select(*CELL)).select(*PAIR, *SIZES, F.lit(1).alias("n_common"))
+    return overlaps.unionByName(shared).groupBy(*PAIR, *SIZES).agg(F.sum("n_common").alias("n_common"))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.names import ITEM, ITEM_1, ITEM_2, USER
+from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, SIZES, USER
 from tastemap.operators.joins import lookup, spread_join
-from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, swap_sides, with_both_sides
+from tastemap.operators.pairs import as_side, canonical_pairs, pairs_in_small_groups, swap_sides, with_both_sides
 from tastemap.workspace import checkpoint
 
 # A user with more ratings than this is busy. The limit chooses a method and never changes a result.
@@ -31,9 +31,9 @@ class RatersByActivity:
     def casual_pairs(self, focus: DataFrame | None = None) -> DataFrame:
         """Every two businesses of each casual user, or just the pairs with a business listed in ``focus``."""
         if focus is None:
-            return meeting_pairs(self.casual, [USER], small_groups=True)
-        marked = mark_items(self.casual, focus, "in_focus")
-        return meeting_pairs(marked, [USER], "in_focus", small_groups=True).drop("in_focus_1", "in_focus_2")
+            return pairs_in_small_groups(self.casual, [USER])
+        pairs = pairs_in_small_groups(mark_items(self.casual, focus, "in_focus"), [USER])
+        return pairs.where(F.col("in_focus_1") | F.col("in_focus_2")).drop("in_focus_1", "in_focus_2")
 
 
 def split_by_activity(ratings: DataFrame) -> RatersByActivity:
@@ -53,6 +53,11 @@ def mark_items(rows: DataFrame, items: DataFrame, flag: str) -> DataFrame:
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def count_shared(co_ratings: DataFrame, *kept: str) -> DataFrame:
+    """``n_common`` per pair, from one row per pair and shared rater. The sizes and the ``kept`` columns stay."""
+    return co_ratings.groupBy(*PAIR, *SIZES, *kept).agg(F.count("*").alias("n_common"))
+
+
 def shared_raters(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per canonical pair and user who rated both of its businesses, found by probing.
 

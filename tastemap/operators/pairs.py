@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR
-from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.joins import lookup, restrict, spread_join
 
 
 def as_side(df: DataFrame, side: int, shared: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,7 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, how: str = "inner") -> D
 
 def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows whose business is one end of some pair."""
-    return lookup(rows, pairs.select(F.explode(F.array(*PAIR)).alias(ITEM)).distinct(), [ITEM], "left_semi")
+    return restrict(rows, pairs.select(F.explode(F.array(*PAIR)).alias(ITEM)))
 
 
 def swap_sides(pairs: DataFrame, where: Column) -> DataFrame:
@@ -52,17 +52,23 @@ def sort_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy(*PAIR)
 
 
-def meeting_pairs(
-    rows: DataFrame, keys: Sequence[str], focus: str | None = None, small_groups: bool = False
-) -> DataFrame:
-    """One canonical row for every two businesses that meet under the same ``keys``.
+def pairs_in_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One canonical row for every two businesses under the same ``keys``, whose group sizes the caller has bounded.
 
-    ``focus`` names a boolean column; pairs in which neither business has it set are never formed. Large
-    groups are looked for and tiled over many tasks, unless the caller vouches for ``small_groups``.
+    Both sides of the join read the same shuffle.
+    """
+    met = as_side(rows, 1, keys).hint("merge").join(as_side(rows, 2, keys), list(keys))
+    return met.where(F.col(ITEM_1) < F.col(ITEM_2))
+
+
+def meeting_pairs(rows: DataFrame, keys: Sequence[str], focus: str | None = None) -> DataFrame:
+    """Like :func:`pairs_in_small_groups` for groups of any size, for results that must list every such pair.
+
+    Large groups are tiled over many tasks. ``focus`` names a boolean column; pairs in which neither business
+    has it set are never formed.
     """
     left = as_side(rows.where(F.col(focus)) if focus else rows, 1, keys)
-    right = as_side(rows, 2, keys)
-    met = lookup(left, right, keys) if small_groups else spread_join(left, right, keys, same_keys=not focus)
+    met = spread_join(left, as_side(rows, 2, keys), keys, same_keys=not focus)
     ascending = F.col(ITEM_1) < F.col(ITEM_2)
     return canonical_pairs(met.where(ascending | ~F.col(f"{focus}_2"))) if focus else met.where(ascending)
 

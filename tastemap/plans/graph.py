@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators import components, graph, jaccard
+from tastemap.operators import components, graph
 from tastemap.operators.matrix import rated_cells, winning_ratings
 from tastemap.plans import common_sql as sql
 from tastemap.sources.tables import read_table
-from tastemap.workspace import checkpoint
 
 # The smallest business that each business can reach over a table of links in both directions.
 _SMALLEST_REACHED = """reached(business_id, source_id) AS (
@@ -21,9 +20,7 @@ smallest AS (SELECT business_id, min(source_id) AS smallest_id FROM reached GROU
 
 def similar_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses linked by chains of similar pairs, such as repeated listings or stalls with one audience."""
-    links = checkpoint(jaccard.similar_pairs(rated_cells(read_table(spark, data_dir, "ratings"))))
-    clusters = components.connected_components(links)
-    return clusters.withColumnsRenamed({"component_id": "cluster_id", "n_items": "cluster_size"})
+    return components.similar_item_clusters(rated_cells(read_table(spark, data_dir, "ratings")))
 
 
 SIMILAR_ITEM_CLUSTERS_SQL = f"""

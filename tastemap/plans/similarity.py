@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.jobs.similar import find_similar_items
 from tastemap.names import ITEM, NEIGHBOR, PAIR
-from tastemap.operators import jaccard, lsh, minhash, pairs
+from tastemap.operators import jaccard, lsh, minhash, pairs, thresholds
 from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells
 from tastemap.operators.nearest import nearest_items
@@ -145,7 +145,7 @@ FROM ({TOP_SIMILAR_ITEMS_SQL}) GROUP BY ALL
 
 def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and businesses each threshold from 10% to 100% would keep."""
-    return jaccard.threshold_sweep(_cells(spark, data_dir))
+    return thresholds.threshold_sweep(_cells(spark, data_dir))
 
 
 SIMILARITY_THRESHOLD_SWEEP_SQL = f"""
@@ -225,7 +225,7 @@ FROM counts
 
 def approx_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar pairs estimated from their signatures alone, without comparing rater sets."""
-    return LshIndex.hashed(_cells(spark, data_dir)).estimated_pairs()
+    return LshIndex.hashed(_cells(spark, data_dir)).search().estimated_pairs()
 
 
 def approx_top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def keep_user_means(feed: DataFrame, ratings: DataFrame, output: str, interval:
     def with_history(users: DataFrame) -> DataFrame:
         n_ratings = F.col("n_new") + or_zero("n_rows")
         mean_rating = (F.col("total") + or_zero("total_stars")) / n_ratings
-        return users.join(history, USER, "left").select(
+        return users.join(history.join(users, USER, "left_semi"), USER, "left").select(
             USER, "n_new", n_ratings.alias("n_ratings"), mean_rating.alias("mean_rating")
         )
 

@@ -9,7 +9,7 @@ from tastemap.functions.columns import has_ids, utc_date
 from tastemap.models.store import RatingModel
 from tastemap.names import CELL
 from tastemap.operators.features import FeatureTables, n_missing_features
-from tastemap.operators.item_cf import COLD_BRANCHES, CfSettings, ItemCf
+from tastemap.operators.item_cf import COLD_BRANCHES, CfSettings, ServingItemCf
 from tastemap.operators.matrix import usable_events
 from tastemap.sources import tables
 from tastemap.sources.keyed_table import KeyedTable
@@ -29,7 +29,7 @@ def answer_by_item_cf(
     settings: CfSettings = CfSettings(),
 ) -> LiveTable:
     """Append one collaborative ``prediction`` and its ``branch`` per ``request_id``, from fixed ratings."""
-    cf = ItemCf(ratings)
+    cf = ServingItemCf(ratings)
     answers = VersionedFolder(requests.sparkSession, f"{output}/table")
 
     def answer(label: str, batch: DataFrame) -> None:
@@ -87,7 +87,7 @@ def keep_daily_error(
 ) -> LiveTable:
     """Keep, per UTC day, how well collaborative filtering over fixed ratings predicts the arriving ones."""
     spark = feed.sparkSession
-    cf = ItemCf(ratings)
+    cf = ServingItemCf(ratings)
     days = KeyedTable(spark, f"{output}/table", ["rated_on"])
     days.create(lambda: tables.from_rows(spark, [], _DAILY_ERRORS))
 

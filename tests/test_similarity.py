@@ -31,7 +31,7 @@ def test_too_few_bands_miss_pairs_that_the_exact_search_finds(spark):
     cells = rated_cells(ratings_by_item(spark, RATERS))
     audiences = Audiences.of(cells)
     index = LshIndex(audiences, minhash.indexed_signatures(audiences.cells, COEFFICIENTS, modulus=7))
-    assert_rows(index.similar_pairs(), [("p", "q", 1.0), ("r", "s", 2 / 3)])
+    assert_rows(index.search().verified_pairs(), [("p", "q", 1.0), ("r", "s", 2 / 3)])
     expected = [("p", "q", 4, 1.0), ("p", "r", 2, 0.5), ("q", "r", 2, 0.5), ("r", "s", 2, 2 / 3)]
     assert_rows(jaccard.similar_pairs(cells), expected)
 
