@@ -38,7 +38,7 @@ def merge_delivery_and_score(
 
     def score(version: Version) -> None:
         cf = ItemCf(history.read_all(f"{tables.RATINGS}, part_no int"), order=F.struct("part_no", "line_no"))
-        store_predictions(version, cf.predict(requests.records, settings))
+        version.write_json({"n_predictions": store_predictions(version, cf.predict(requests.records, settings))})
 
     label = files.digest(history.latest().label, requests.id, settings)
     return VersionedFolder(spark, f"{output}/predictions").make_current(label, score)
@@ -68,7 +68,8 @@ def score_delivery(
         model = RatingModel.load(saved)
         stored = FeatureTables.of(data.load_users(spark), data.load_businesses(spark), model.as_of_year)
         features = stored.updated_by(FeatureTables.of(users.records, businesses.records, model.as_of_year))
-        store_predictions(version, model.trees.score(features.attach(requests.records)), model=saved.path)
+        n_predictions = store_predictions(version, model.trees.score(features.attach(requests.records)))
+        version.write_json({"n_predictions": n_predictions, "model": saved.path})
 
     profiles = files.fingerprint(spark, [data.users, data.businesses])
     label = files.digest(saved.path, data, profiles, requests.id, users.id, businesses.id)

@@ -6,9 +6,11 @@ as ``csv`` in request order. Ratings that can't be used are kept under ``set_asi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.jobs.common import set_aside, store_predictions
+from tastemap.jobs.common import report, set_aside, store_predictions
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.settings import BoostingSettings
@@ -17,22 +19,18 @@ from tastemap.operators.features import AS_OF_YEAR
 from tastemap.operators.item_cf import CfSettings, ItemCf
 from tastemap.operators.quality import rating_fault
 from tastemap.sources.inputs import DataFolder, load_ratings, load_requests
-from tastemap.sources.versions import Version, publish
+from tastemap.sources.versions import Version, Writer, publish
 
 
 def predict_item_cf(
-    spark: SparkSession,
-    ratings_path: str,
-    requests_path: str,
-    output: str,
-    settings: CfSettings = CfSettings(),
+    spark: SparkSession, ratings_path: str, requests_path: str, output: str, settings: CfSettings = CfSettings()
 ) -> Version:
     """Predict every request by item-based collaborative filtering."""
 
-    def write(version: Version) -> None:
-        ratings = load_ratings(spark, ratings_path)
-        _store(version, ItemCf(ratings).predict(load_requests(spark, requests_path), settings), ratings)
+    def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+        return ItemCf(ratings).predict(requests, settings)
 
+    write = _answers(ratings_path, requests_path, predict)
     return publish(spark, output, [ratings_path, requests_path], settings, write)
 
 
@@ -47,12 +45,12 @@ def predict_model(
     """Train boosted trees on the folder's ratings and profiles, and predict every request with them."""
     data = DataFolder.of(spark, data_folder)
 
-    def write(version: Version) -> None:
-        ratings, requests = load_ratings(spark, data.ratings), load_requests(spark, requests_path)
+    def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
         model = BoostedTrees.fit(TrainingSet.of(features.training_rows(ratings), settings.max_bins), settings)
-        _store(version, model.score(features.attach(requests)).select(*requests.columns, "prediction"), ratings)
+        return model.score(features.attach(requests)).select(*requests.columns, "prediction")
 
+    write = _answers(data.ratings, requests_path, predict)
     return publish(spark, output, [*data.paths, requests_path], (data, settings, as_of_year), write)
 
 
@@ -69,15 +67,24 @@ def predict_hybrid(
     """Predict every request as ``alpha`` times collaborative filtering plus the rest from boosted trees."""
     data = DataFolder.of(spark, data_folder)
 
-    def write(version: Version) -> None:
-        ratings, requests = load_ratings(spark, data.ratings), load_requests(spark, requests_path)
+    def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
-        both = with_both_predictions(requests, ratings, features, settings, cf_settings)
-        _store(version, blend_predictions(both, alpha), ratings)
+        return blend_predictions(with_both_predictions(requests, ratings, features, settings, cf_settings), alpha)
 
-    all_settings = (data, settings, as_of_year, cf_settings, alpha)
-    return publish(spark, output, [*data.paths, requests_path], all_settings, write)
+    write = _answers(data.ratings, requests_path, predict)
+    return publish(spark, output, [*data.paths, requests_path], (data, settings, as_of_year, cf_settings, alpha), write)
 
 
-def _store(version: Version, predictions: DataFrame, ratings: DataFrame) -> None:
-    store_predictions(version, predictions, set_aside=set_aside(version, ratings, rating_fault()))
+def _answers(ratings_path: str, requests_path: str, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> Writer:
+    """What fills a version with the predictions, the ratings set aside and the report."""
+
+    def write(version: Version) -> None:
+        spark = version.spark
+        ratings, requests = load_ratings(spark, ratings_path), load_requests(spark, requests_path)
+        report(
+            version,
+            n_predictions=lambda: store_predictions(version, predict(ratings, requests)),
+            set_aside=lambda: set_aside(version, ratings, rating_fault()),
+        )
+
+    return write

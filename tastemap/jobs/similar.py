@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import has_ids
-from tastemap.jobs.common import set_aside
+from tastemap.jobs.common import report, set_aside
 from tastemap.operators import jaccard, lsh, minhash
 from tastemap.operators.matrix import rated_cells
 from tastemap.sources.inputs import load_ratings
@@ -36,15 +36,19 @@ def find_similar_items(
     def write(version: Version) -> None:
         ratings = load_ratings(spark, ratings_path)
         search = lsh.LshIndex.hashed(rated_cells(ratings), num_hashes, rows_per_band, seed).search(threshold)
-        pairs = version.write_table(search.verified_pairs())
-        write_similar_pairs(pairs, f"{version.path}/csv")
-        report = {
-            "n_candidates": search.n_candidates(),
-            "n_pairs": pairs.count(),
-            "set_aside": set_aside(version, ratings, F.when(~has_ids(), "null_id")),
-        }
-        version.write_json(report)
-        log.info("similar businesses: %s", report)
+        figures = report(
+            version,
+            n_candidates=search.n_candidates,
+            n_pairs=lambda: _store_pairs(version, search.verified_pairs()),
+            set_aside=lambda: set_aside(version, ratings, F.when(~has_ids(), "null_id")),
+        )
+        log.info("similar businesses: %s", figures)
 
     settings = ("similar_items", threshold, num_hashes, rows_per_band, seed)
     return publish(spark, output, [ratings_path], settings, write)
+
+
+def _store_pairs(version: Version, pairs: DataFrame) -> int:
+    stored = version.write_table(pairs)
+    write_similar_pairs(stored, f"{version.path}/csv")
+    return stored.count()

@@ -29,7 +29,7 @@ from tastemap.models.settings import BoostingSettings
 from tastemap.models.trees import grow_tree
 from tastemap.names import DEFAULT_STARS
 from tastemap.operators.features import FEATURES
-from tastemap.workspace import checkpoint
+from tastemap.workspace import cached, checkpoint
 
 # Settings are refused if a stage's histogram could have more cells than this (32,768 * 10 by default).
 MAX_HISTOGRAM_CELLS = 2**23
@@ -99,11 +99,12 @@ class BoostedTrees:
         tables = {features: np.zeros(binning.grid(features)) for features in draws}
         fitted = {features: binning.look_up(spark, features, table) for features, table in tables.items()}
         stages = []
-        for first_tree, features in zip(first_trees, draws):
-            residual = reduce(sub, fitted.values(), F.col("label") - training.mean_label)
-            stages.append(_fit_stage(training, residual, features, first_tree, settings))
-            tables[features] += stages[-1].values
-            fitted[features] = binning.look_up(spark, features, tables[features])
+        with cached(training.rows):
+            for first_tree, features in zip(first_trees, draws):
+                residual = reduce(sub, fitted.values(), F.col("label") - training.mean_label)
+                stages.append(_fit_stage(training, residual, features, first_tree, settings))
+                tables[features] += stages[-1].values
+                fitted[features] = binning.look_up(spark, features, tables[features])
         return cls(settings, binning, training.mean_label, tuple(stages))
 
     @property

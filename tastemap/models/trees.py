@@ -26,52 +26,92 @@ class Tree:
     depth: int
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """Per node of a level: its best split's gain, axis, last bin on the left, and side for missing values."""
+
+    gain: np.ndarray
+    axis: np.ndarray
+    last_left: np.ndarray
+    missing_right: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes at one depth, and the grid cells in them.
+
+    Per cell: its position in ``cells``, its ``node``, its count and sum in ``stats``, and its ``bins``. Each node
+    numbers its bins anew, missing values at 0, and ``widths`` says how many it has on every axis. Deep nodes
+    span few bins, so a level costs no more than its cells however many nodes it has.
+    """
+
+    cells: np.ndarray
+    node: np.ndarray
+    stats: np.ndarray
+    bins: np.ndarray
+    widths: np.ndarray
+
+
 def grow_tree(counts: np.ndarray, sums: np.ndarray, settings: BoostingSettings) -> Tree:
     """Grow a tree level by level. Both arrays have one axis per feature, with the missing values at 0."""
-    grid, n_bins = counts.shape, max(counts.shape)
-    leaf, value = np.empty(counts.size, dtype=np.int64), np.empty(counts.size)
-    # The cells that haven't reached a leaf: their position, bins, count and sum, and node on this level.
-    cells = np.arange(counts.size)
-    bins = np.indices(grid).reshape(len(grid), -1)
-    stats = np.stack([counts.ravel(), sums.ravel()])
-    node = np.zeros_like(cells)
-    n_nodes, n_numbered = 1, 0
-
+    grid, cells = counts.shape, np.arange(counts.size)
+    stats, bins = np.stack([counts.ravel(), sums.ravel()]), np.indices(grid).reshape(len(grid), -1)
+    level = _Level(cells, np.zeros_like(cells), stats, bins, np.array([grid]))
+    leaf, value, n_numbered = np.empty_like(cells), np.empty(counts.size), 0
     for depth in range(settings.max_depth + 1):
-        slots = node * n_bins + bins
-        histogram = np.array([[np.bincount(slot, stat, n_nodes * n_bins) for slot in slots] for stat in stats])
-        histogram = histogram.reshape(2, len(grid), n_nodes, n_bins).transpose(0, 2, 1, 3)
-        count, total = histogram[:, :, 0].sum(axis=-1)
-        gain, missing_right, axis, last_left = _best_splits(histogram, count, total, settings)
-        splits = (gain > MIN_GAIN) & (depth < settings.max_depth)
-
-        if not splits.all():
-            ending, going_on = np.flatnonzero(~splits[node]), np.flatnonzero(splits[node])
-            leaf[cells[ending]] = n_numbered + node[ending]
-            value[cells[ending]] = _leaf_value(count, total, settings)[node[ending]]
-            if not splits.any():
-                break
-            cells, bins, stats, node = (part.take(going_on, axis=-1) for part in (cells, bins, stats, node))
-        tested = bins.take(axis[node] * len(cells) + np.arange(len(cells)))
-        child = 2 * (np.cumsum(splits) - 1)[:, None] + (np.arange(n_bins) > last_left[:, None])
-        child[:, 0] += missing_right
-        node = child.take(node * n_bins + tested)
-        n_nodes, n_numbered = 2 * np.count_nonzero(splits), n_numbered + n_nodes
+        totals = np.array([np.bincount(level.node, stat) for stat in level.stats])
+        leaf[level.cells] = n_numbered + level.node
+        value[level.cells] = _leaf_value(*totals, settings)[level.node]
+        n_numbered += len(level.widths)
+        splits = _best_splits(level, totals, settings)
+        if depth == settings.max_depth or not (splits.gain > MIN_GAIN).any():
+            break
+        level = _children(level, splits)
     return Tree(leaf.reshape(grid), value.reshape(grid), depth)
 
 
-def _best_splits(
-    histogram: np.ndarray, count: np.ndarray, total: np.ndarray, settings: BoostingSettings
-) -> tuple[np.ndarray, ...]:
-    """Per node: the best gain, whether missing values go right, the axis, and the last bin on the left."""
-    up_to = histogram.cumsum(axis=-1)
-    left = np.stack([up_to, up_to - histogram[..., :1]], axis=2)
-    left_count, left_total = left.reshape(2, len(count), -1)
-    right_count, right_total = count[:, None] - left_count, total[:, None] - left_total
-    benefit = _benefit(left_count, left_total, settings) + _benefit(right_count, right_total, settings)
-    benefit *= np.minimum(left_count, right_count) >= settings.min_leaf_rows
-    gain = benefit.max(axis=1) - _benefit(count, total, settings)
-    return gain, *np.unravel_index(benefit.argmax(axis=1), left.shape[2:])
+def _best_splits(level: _Level, totals: np.ndarray, settings: BoostingSettings) -> _Splits:
+    """Try a split after every bin. The bins of all nodes and axes lie end to end, one run of slots for each."""
+    n_axes, lengths = level.widths.shape[1], level.widths.ravel()
+    starts = np.cumsum(lengths) - lengths
+    run = np.repeat(np.arange(len(lengths)), lengths)
+    node, first, node_starts = run // n_axes, starts[run], starts[::n_axes]
+
+    slots = starts.reshape(-1, n_axes).T.take(level.node, axis=1) + level.bins
+    histogram = np.array([np.bincount(slots.ravel(), np.tile(stat, n_axes), len(run)) for stat in level.stats])
+    running = histogram.cumsum(axis=1)
+    without_missing = running - running.take(first, axis=1)
+    left = np.stack([without_missing + histogram.take(first, axis=1), without_missing], axis=1)
+    right = totals.take(node, axis=1)[:, None] - left
+    by_side = _benefit(*left, settings) + _benefit(*right, settings)
+    by_side *= np.minimum(left[0], right[0]) >= settings.min_leaf_rows
+
+    benefit = np.maximum(*by_side)
+    most = np.maximum.reduceat(benefit, node_starts)
+    winners = np.flatnonzero(benefit == most[node])
+    best = winners[np.searchsorted(winners, node_starts)]
+    gain = most - _benefit(*totals, settings)
+    return _Splits(gain, run[best] % n_axes, best - first[best], by_side[1, best] > by_side[0, best])
+
+
+def _children(level: _Level, splits: _Splits) -> _Level:
+    """The next level: a left and a right node for each split that gains enough."""
+    taken = splits.gain > MIN_GAIN
+    staying = np.flatnonzero(taken[level.node])
+    per_cell = (level.cells, level.node, level.stats, level.bins)
+    cells, node, stats, bins = (array.take(staying, axis=-1) for array in per_cell)
+
+    on_split_axis = splits.axis[node] * len(cells) + np.arange(len(cells))
+    tested, last_left = bins.take(on_split_axis), splits.last_left[node]
+    above = tested > last_left
+    bins.put(on_split_axis, tested - above * last_left)
+    child = 2 * (np.cumsum(taken) - 1)[node] + (above | ((tested == 0) & splits.missing_right[node]))
+
+    widths = np.repeat(level.widths[taken], 2, axis=0)
+    lefts = np.arange(0, len(widths), 2)
+    widths[lefts, splits.axis[taken]] = splits.last_left[taken] + 1
+    widths[lefts + 1, splits.axis[taken]] -= splits.last_left[taken]
+    return _Level(cells, child, stats, bins, widths)
 
 
 def _leaf_value(count: np.ndarray, total: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -1,10 +1,9 @@
-"""The few neighbours that can matter to the request of a busy user.
+"""The few neighbours that can matter where busy users connect a great many businesses.
 
-A user with many requests and a long history would pair every one with every other. But businesses to which
-the same busy users gave the same stars are of one *kind*: unless a casual user links one of them to the
-requested business, they have the same weight and the same number of common raters, and the smaller id wins
-the tie. The top ``k`` neighbours, and a thin one if there is any, are therefore among the linked businesses
-and the first ``k`` others of each kind. Leaving out the rest changes no prediction.
+Businesses to which the same busy users gave the same stars are of one *kind*. Unless a casual user *links* one of
+them to a given business, they have the same weight for it and the same number of common raters, and the smaller
+id wins the tie. The top ``k`` neighbours, and a thin one if there is any, are therefore among the linked businesses
+and the first ``k`` others of each kind. Leaving out the rest changes no result.
 """
 
 from __future__ import annotations
@@ -13,29 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero
-from tastemap.names import ITEM, NEIGHBOR, PAIR, USER
+from tastemap.names import ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
 from tastemap.operators.audiences import fingerprint
 from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.ordering import with_position
 from tastemap.operators.overlap import RatersByActivity
-from tastemap.operators.pairs import both_directions
+from tastemap.operators.pairs import as_side, both_directions, canonical_pairs
 from tastemap.workspace import checkpoint
 
 
 def shortlist_neighbors(pairs: DataFrame, raters: RatersByActivity, k: int) -> DataFrame:
     """Expand the ``pairs`` of busy users to their shortlisted ratings, as ``neighbor_id`` and its columns."""
     busy = raters.busy.withColumnRenamed(ITEM, NEIGHBOR)
-    rating = [name for name in busy.columns if name != NEIGHBOR]
-    kinds = busy.groupBy(NEIGHBOR).agg(F.struct(*fingerprint(F.to_json(F.struct(*rating)))).alias("kind"))
-    kinds = checkpoint(with_position(kinds, [NEIGHBOR], "place", groups=["kind"]))
+    kinds = _kinds(raters.busy).withColumnRenamed(ITEM, NEIGHBOR)
     histories = checkpoint(lookup(busy.select(USER, NEIGHBOR).distinct(), kinds, [NEIGHBOR]))
 
-    # Places count from 0. The extra one stands in for the requested business, which is not its own neighbour.
+    # One extra place stands in for the requested business, which is not its own neighbour.
     shortlist = spread_join(pairs, histories.where(F.col("place") <= k).select(USER, NEIGHBOR), [USER])
     shortlist = shortlist.unionByName(_later_places(pairs, histories, kinds, raters, k))
     return checkpoint(lookup(shortlist, busy, [USER, NEIGHBOR]))
 
 
+def shortlist_pairs(busy: DataFrame, links: DataFrame, k: int, min_common: int) -> DataFrame:
+    """Canonical pairs that hold each business's top ``k`` among those it shares ``min_common`` busy raters with.
+
+    ``links`` are the distinct pairs that have a casual rater in common; they are the caller's to add.
+    """
+    kinds = _kinds(busy).where(F.col("kind.n_raters") >= min_common)
+    firsts = kinds.groupBy("kind").agg(F.min(ITEM).alias(ITEM), F.max("place").alias("last_place"))
+    cells = checkpoint(lookup(busy.select(USER, ITEM), firsts, [ITEM]).drop(ITEM))
+    met = spread_join(as_side(cells, 1, [USER]), as_side(cells, 2, [USER]), [USER], same_keys=True)
+    related = checkpoint(met.groupBy("kind_1", "kind_2", "last_place_2").count().where(F.col("count") >= min_common))
+
+    linked = lookup(both_directions(links), as_side(kinds, 2), [ITEM_2])
+    n_linked = linked.groupBy(ITEM_1, "kind_2").agg(F.count("*").alias("n_linked"))
+    wanted = spread_join(as_side(kinds, 1), related, ["kind_1"]).join(n_linked, [ITEM_1, "kind_2"], "left")
+    places = F.sequence(F.lit(0), F.least(k + or_zero("n_linked"), "last_place_2"))
+    pairs = lookup(wanted.withColumn("place_2", F.explode(places)), as_side(kinds, 2), ["kind_2", "place_2"])
+    return canonical_pairs(pairs.where(F.col(ITEM_1) != F.col(ITEM_2)).select(*PAIR))
+
+
+def _kinds(busy: DataFrame) -> DataFrame:
+    """Per business with a busy rater, its ``kind`` and its ``place`` in that kind, from 0 in id order."""
+    rating = F.to_json(F.struct(*busy.drop(ITEM).columns))
+    kinds = busy.groupBy(ITEM).agg(F.struct(*fingerprint(rating)).alias("kind"))
+    return checkpoint(with_position(kinds, [ITEM], "place", groups=["kind"]))
+
+
 def _later_places(
     pairs: DataFrame, histories: DataFrame, kinds: DataFrame, raters: RatersByActivity, k: int
 ) -> DataFrame:

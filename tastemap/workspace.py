@@ -39,6 +39,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the passes made in the block, unless a caller already does."""
+    if df.is_cached:
+        yield df
+        return
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/tastemap/{purpose}-{uuid.uuid4().hex}"

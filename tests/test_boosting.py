@@ -76,6 +76,11 @@ def test_each_tree_samples_its_share_of_the_rows(spark):
         assert (np.ptp(BoostedTrees.fit(training, settings).stages[0].values) > 0) == can_split
 
 
+@pytest.mark.parametrize(("row_fraction", "n_folds"), [(0.7, 10), (1, 10), (0.75, 12), (0.35, 20), (0.333, 100)])
+def test_the_sampled_share_is_a_whole_number_of_folds(row_fraction, n_folds):
+    assert BoostingSettings(row_fraction=row_fraction).n_folds == n_folds
+
+
 def test_as_accurate_as_mllib(rows, validation, model):
     learner = GBTRegressor(maxIter=15, maxDepth=4, minInstancesPerNode=100, seed=1)
     scored = learner.fit(feature_vectors(rows)).transform(feature_vectors(validation))
@@ -97,6 +102,12 @@ def test_bins_hold_missing_and_unseen_values(spark):
     assert [row.x_bin for row in binning.apply(from_rows(spark, values, "x double")).collect()] == [0, 0, 0, 1, 1, 2, 4]
 
 
+def test_few_values_get_a_bin_each_however_far_apart_they_lie(spark):
+    values = [-1e300, -2.0, 0.0, 4.01, 4.02, 1e300]
+    binning = Binning.fit(from_rows(spark, [(x, None) for x in values], "x double, y double"), ["x", "y"], max_bins=8)
+    assert binning.edges == {"x": values[1:], "y": [0.0]}
+
+
 def test_oversized_histograms_are_refused(training):
     with pytest.raises(ValueError, match="too large"):
         BoostedTrees.fit(training, BoostingSettings(feature_fraction=1))

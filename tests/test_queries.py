@@ -13,7 +13,10 @@ QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 SIZE_DEPENDENT = [
     "similarity_threshold_sweep",
     "refresh_similar_items",
+    "similar_item_clusters",
     "lsh_candidates",
+    "recommend_unrated_items",
+    "stream_predict_item_cf",
     "pearson_similarity",
     "top_similar_items",
     "open_alternatives",

@@ -48,6 +48,15 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert joins.lookup(facts, spark.range(2, 9), ["id"]).count() == 2
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_keys_are_broadcast_only_if_they_measure_small(skewed, configure, monkeypatch, capsys, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = joins.restrict(skewed, skewed.where("id < 10").select("text"))
+    assert rows.count() == 10
+    assert ("BroadcastHashJoin" in plan_of(rows, capsys)) == is_broadcast
+
+
 def test_the_output_of_a_hot_key_is_spread_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 10)
     side = spark.range(300).select(F.greatest(F.col("id"), F.lit(199)).alias("key"), "id")
