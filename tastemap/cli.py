@@ -40,7 +40,10 @@ _PATHS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.interval and not all_queries()[args.name].takes("interval"):
+        parser.error(f"--interval is for streaming queries, and {args.name} is none")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28} {query.purpose}")
@@ -80,8 +83,8 @@ def _rmse(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run a ready-made query. Its result goes to OUTPUT/result, and what it keeps to OUTPUT/state."""
     query = all_queries()[args.name]
-    state = {"output": f"{args.output}/state"} if query.stores_output else {}
-    result = query.run(spark, args.data_dir, **state)
+    options = {"output": f"{args.output}/state", "interval": args.interval}
+    result = query.run(spark, args.data_dir, **{name: value for name, value in options.items() if query.takes(name)})
     version = VersionedFolder(spark, f"{args.output}/result").add(args.name, lambda new: new.write_table(result))
     return {"path": version.path, "n_rows": version.read_table().count()}
 
@@ -132,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--on-no-overlap", choices=[item_cf.USER_MEAN, item_cf.SKIP], default=item_cf.USER_MEAN)
         command.add_argument("--clamp", action="store_true", help="keep collaborative predictions between 1 and 5")
     add_command("rmse", _rmse, ["predictions", "labels"])
-    add_command("query", _query, ["data_dir", "output"])
+    query = add_command("query", _query, ["data_dir", "output"])
+    query.add_argument("--interval", help='keep a streaming query running, with a batch every "1 minute", say')
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]], parallelism: int = 3) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], parallelism: int = 3) -> list[Any]:
     """Run the steps in threads and return their results in order.
 
     One step's tasks fill the cluster while another plans its next pass. The threads inherit the caller's job

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.concurrency import side_by_side
 from tastemap.jobs.common import store_predictions
 from tastemap.jobs.delivery import load_delivery
 from tastemap.models.store import ModelRegistry, RatingModel
@@ -29,11 +30,13 @@ def merge_delivery_and_score(
     The history starts from ``ratings_path`` on the first night. A delivery is appended once, even if it
     comes again under another file name, and its lines count as later than everything before it.
     """
-    ratings = load_delivery(spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings")
-    requests = load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests")
-
     history = VersionedFolder(spark, f"{output}/history")
-    history.add_once("stored", lambda part: _append(part, load_ratings(spark, ratings_path)))
+    ratings, requests, _ = side_by_side(
+        spark,
+        lambda: load_delivery(spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings"),
+        lambda: load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests"),
+        lambda: history.add_once("stored", lambda part: _append(part, load_ratings(spark, ratings_path))),
+    )
     history.add_once(ratings.id, lambda part: _append(part, ratings.records))
 
     def score(version: Version) -> None:
@@ -50,7 +53,7 @@ def score_delivery(
     data_folder: DataFolder | str,
     delivered_requests_path: str,
     delivered_users_path: str,
-    delivered_businesses_path: str,
+    delivered_items_path: str,
     output: str,
 ) -> Version:
     """Answer delivered requests with the model in service; delivered profiles replace the stored ones."""
@@ -58,10 +61,11 @@ def score_delivery(
     saved = ModelRegistry(spark, registry_path).in_service()
     if saved is None:
         raise FileNotFoundError(f"no model of {registry_path} is in service")
-    requests = load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests")
-    users = load_delivery(spark, delivered_users_path, data.user_format, f"{output}/delivered_users")
-    businesses = load_delivery(
-        spark, delivered_businesses_path, formats.ITEM_PROFILES, f"{output}/delivered_businesses"
+    requests, users, businesses = side_by_side(
+        spark,
+        lambda: load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests"),
+        lambda: load_delivery(spark, delivered_users_path, data.user_format, f"{output}/delivered_users"),
+        lambda: load_delivery(spark, delivered_items_path, formats.ITEM_PROFILES, f"{output}/delivered_businesses"),
     )
 
     def score(version: Version) -> None:

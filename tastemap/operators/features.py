@@ -13,7 +13,7 @@ from tastemap.names import CELL, ITEM, USER
 from tastemap.operators.joins import lookup
 from tastemap.operators.matrix import star_totals, usable_events, usable_ratings
 from tastemap.operators.ordering import latest_per_key, totals_before
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint, checkpoint_all
 
 FEATURES = (
     "user_review_count",
@@ -76,7 +76,7 @@ class FeatureTables:
 
     def checkpointed(self) -> FeatureTables:
         """The same tables computed once, for callers that attach them again and again."""
-        return FeatureTables(checkpoint(self.users), checkpoint(self.items), self.as_of_year)
+        return FeatureTables(*checkpoint_all(self.users, self.items), self.as_of_year)
 
     def updated_by(self, newer: FeatureTables) -> FeatureTables:
         """These features, except that an id which ``newer`` knows takes all of its features from there."""

@@ -8,7 +8,7 @@ and the first ``k`` others of each kind. Leaving out the rest changes no result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero
@@ -53,16 +53,23 @@ def shortlist_pairs(busy: DataFrame, links: DataFrame, k: int, min_common: int)
 
 
 def _kinds(busy: DataFrame) -> DataFrame:
-    """Per business with a busy rater, its ``kind`` and its ``place`` in that kind, from 0 in id order."""
-    rating = F.to_json(F.struct(*busy.drop(ITEM).columns))
-    kinds = busy.groupBy(ITEM).agg(F.struct(*fingerprint(rating)).alias("kind"))
-    return checkpoint(with_position(kinds, [ITEM], "place", groups=["kind"]))
+    """Per business with a busy rater, its ``kind`` and its ``place`` in that kind, from 0 in id order.
+
+    One common rater gives the weight 0 whatever the stars, so stars tell kinds apart only from two busy raters on.
+    """
+
+    def kind_by(columns: list[str]) -> Column:
+        return F.struct(*fingerprint(F.to_json(F.struct(*columns))))
+
+    with_stars, without_stars = kind_by(busy.drop(ITEM).columns), kind_by(busy.drop(ITEM, "stars").columns)
+    kind = F.when(F.min(USER) < F.max(USER), with_stars).otherwise(without_stars)
+    return checkpoint(with_position(busy.groupBy(ITEM).agg(kind.alias("kind")), [ITEM], "place", groups=["kind"]))
 
 
 def _later_places(
     pairs: DataFrame, histories: DataFrame, kinds: DataFrame, raters: RatersByActivity, k: int
 ) -> DataFrame:
-    """The linked neighbours beyond place ``k``, and one more place of a kind for each linked one in it.
+    """The linked neighbours beyond place ``k``, and one more place of a kind for each linked one in the way.
 
     A request whose business has more links than its user has such places simply takes all those places.
     """
@@ -73,9 +80,10 @@ def _later_places(
     pairs = checkpoint(lookup(pairs, links.groupBy(ITEM).agg(F.count("*").alias("n_links")), [ITEM], "left"))
     takes_all = or_zero("n_links") >= F.col("n_later")
 
-    linked = spread_join(pairs.where(~takes_all).select(request), links, [ITEM])
-    linked = with_position(lookup(linked, histories, [USER, NEIGHBOR]), [NEIGHBOR], "nth", [*request, "kind"])
-    further = linked.select(*request, "kind", (F.col("nth") + k + 1).alias("place"))
+    linked = spread_join(pairs.where(~takes_all).drop("n_later"), links, [ITEM])
+    linked = checkpoint(lookup(linked, histories, [USER, NEIGHBOR]))
+    in_the_way = linked.where(F.col("place") <= k + F.col("n_links")).groupBy(*request, "kind").count()
+    further = in_the_way.withColumn("place", F.explode(F.sequence(F.lit(k + 1), k + F.col("count"))))
     chosen = linked.where(F.col("place") > k).select(*request, NEIGHBOR)
     chosen = chosen.union(lookup(further, kinds, ["kind", "place"]).select(*request, NEIGHBOR)).distinct()
     return chosen.unionByName(spread_join(pairs.where(takes_all).select(request), later, [USER]))

@@ -36,10 +36,9 @@ class Query:
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0].replace(":func:", "")
 
-    @property
-    def stores_output(self) -> bool:
-        """Whether the query takes an ``output`` folder."""
-        return "output" in inspect.signature(self.run).parameters
+    def takes(self, parameter: str) -> bool:
+        """Whether the query has that parameter, such as ``output`` or ``interval``."""
+        return parameter in inspect.signature(self.run).parameters
 
 
 def all_queries() -> dict[str, Query]:

@@ -1,6 +1,7 @@
 """The streaming jobs, each run over what its feed holds now. They return the table as it stands at the end.
 
-Given the same ``output`` again, a job resumes and takes in only the files that have arrived since.
+Given the same ``output`` again, a job resumes and takes in only the files that have arrived since. Given an
+``interval`` such as ``"1 minute"``, it keeps running and looks for new files that often.
 """
 
 from __future__ import annotations
@@ -18,20 +19,24 @@ from tastemap.streaming.runtime import read_feed
 from tastemap.workspace import new_folder
 
 
-def stream_land_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_land_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Land the rating feed in a table by day, once per event, with unusable events quarantined."""
     output = output or new_folder(spark, "stream_land_ratings")
-    return live.land_ratings(_feed(spark, data_dir), output).wait()
+    return live.land_ratings(_feed(spark, data_dir), output, interval).wait()
 
 
 STREAM_LAND_RATINGS_SQL = f"WITH {sql.EVENTS} SELECT * FROM usable_events"
 
 
-def stream_rating_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_rating_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the stored matrix current from the feed, the latest rating of each pair winning."""
     output = output or new_folder(spark, "stream_rating_matrix")
     ratings = read_table(spark, data_dir, "ratings")
-    return live.keep_rating_matrix(_feed(spark, data_dir), ratings, output).wait()
+    return live.keep_rating_matrix(_feed(spark, data_dir), ratings, output, interval).wait()
 
 
 STREAM_RATING_MATRIX_SQL = f"""
@@ -42,11 +47,13 @@ QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY rated_at D
 """
 
 
-def stream_user_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_user_means(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the fallback mean of every active user current as ratings arrive."""
     output = output or new_folder(spark, "stream_user_means")
     ratings = read_table(spark, data_dir, "ratings")
-    return live.keep_user_means(_feed(spark, data_dir), ratings, output).wait()
+    return live.keep_user_means(_feed(spark, data_dir), ratings, output, interval).wait()
 
 
 STREAM_USER_MEANS_SQL = f"""
@@ -57,10 +64,12 @@ GROUP BY user_id HAVING n_new > 0
 """
 
 
-def stream_item_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_item_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each business's number of ratings and mean stars over a sliding week."""
     output = output or new_folder(spark, "stream_item_activity")
-    return live.keep_item_activity(_feed(spark, data_dir), output).wait()
+    return live.keep_item_activity(_feed(spark, data_dir), output, interval).wait()
 
 
 STREAM_ITEM_ACTIVITY_SQL = f"""
@@ -70,11 +79,13 @@ FROM usable_events, range(7) ages(age) GROUP BY ALL
 """
 
 
-def stream_similar_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_similar_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the table of similar business pairs current as ratings arrive, adding and retracting pairs."""
     output = output or new_folder(spark, "stream_similar_items")
     ratings = read_table(spark, data_dir, "ratings")
-    return live.keep_similar_items(_feed(spark, data_dir), ratings, output).wait()
+    return live.keep_similar_items(_feed(spark, data_dir), ratings, output, interval).wait()
 
 
 STREAM_SIMILAR_ITEMS_SQL = f"""
@@ -86,11 +97,13 @@ FROM overlap WHERE business_id_1 < business_id_2 AND similarity >= 0.5
 """
 
 
-def stream_predict_item_cf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_predict_item_cf(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Answer the live requests by collaborative filtering over the stored ratings."""
     output = output or new_folder(spark, "stream_predict_item_cf")
     ratings = read_table(spark, data_dir, "ratings")
-    return serving.answer_by_item_cf(_feed(spark, data_dir, "request_feed"), ratings, output).wait()
+    return serving.answer_by_item_cf(_feed(spark, data_dir, "request_feed"), ratings, output, interval).wait()
 
 
 STREAM_PREDICT_ITEM_CF_SQL = f"""
@@ -99,19 +112,24 @@ SELECT request_id, user_id, business_id, prediction, branch FROM predicted
 """
 
 
-def stream_predict_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_predict_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Train and save a model, then load it and score the requests as a stream."""
     output = output or new_folder(spark, "stream_predict_model")
     model = RatingModel.load(train_model(spark, data_dir, f"{output}/registry", settings=QUICK_SETTINGS))
     requests = _feed(spark, data_dir, "score_requests").drop("stars")
     profiles = [read_table(spark, data_dir, name) for name in ("user_profiles", "business_profiles")]
-    return serving.answer_by_model(requests, model, *profiles, output).wait()
+    return serving.answer_by_model(requests, model, *profiles, output, interval).wait()
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Join live requests with the ratings that follow within a week, to label served predictions."""
     output = output or new_folder(spark, "stream_request_outcomes")
-    return serving.match_outcomes(_feed(spark, data_dir, "request_feed"), _feed(spark, data_dir), output).wait()
+    requests = _feed(spark, data_dir, "request_feed")
+    return serving.match_outcomes(requests, _feed(spark, data_dir), output, interval).wait()
 
 
 STREAM_REQUEST_OUTCOMES_SQL = f"""
@@ -123,11 +141,13 @@ WHERE epoch_us(rated_at) - epoch_us(requested_at) BETWEEN 0 AND 168 * 3600000000
 """
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_error(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Monitor, day by day, how well collaborative filtering predicts the ratings that arrive."""
     output = output or new_folder(spark, "stream_daily_error")
     ratings = read_table(spark, data_dir, "ratings")
-    return serving.keep_daily_error(_feed(spark, data_dir), ratings, output).wait()
+    return serving.keep_daily_error(_feed(spark, data_dir), ratings, output, interval).wait()
 
 
 STREAM_DAILY_ERROR_SQL = f"""
