@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import constant_array, finite_or_null, is_finite, or_zero
 from tastemap.operators.feature_stats import feature_values
 
+log = logging.getLogger(__name__)
+
 # Values are counted in classes that are 0.1% wide, or 0.001 near zero. All doubles fit into 1.5 million classes.
 CLASS_WIDTH = 0.001
 
@@ -36,6 +39,8 @@ class Binning:
         values = feature_values(rows, features).where(is_finite("value"))
         classes = values.groupBy("feature", value_class).agg(F.min("value").alias("start"), F.count("*").alias("n"))
         classes = classes.toArrow().to_pandas().sort_values("start")
+        if absent := sorted(set(features) - set(classes["feature"])):
+            log.warning("no training row has a value for %s; are the profiles' keys as expected?", ", ".join(absent))
         return cls({name: _edges(classes[classes["feature"] == name], max_bins) for name in features})
 
     @property

@@ -13,6 +13,7 @@ code. Histograms and tables have at most ``max_bins ** features`` cells, however
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -37,6 +38,9 @@ MAX_HISTOGRAM_CELLS = 2**23
 # Residuals are summed as multiples of this step. Such sums are exact, so row order can't change a model.
 RESIDUAL_STEP = 2.0**-16
 
+# Models that train side by side choose their splits in turn, which is faster than contending for the interpreter.
+_choosing_splits = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -168,11 +172,12 @@ def _fit_stage(
     counts, sums = _histogram(training, residual, features, f"{settings.seed}/{first_tree}", settings.n_folds)
     random = np.random.default_rng([settings.seed, first_tree])
     values = np.zeros(training.binning.grid(features))
-    for _ in range(n_trees):
-        folds = random.choice(settings.n_folds, round(settings.row_fraction * settings.n_folds), replace=False)
-        n_sampled = counts[folds].sum(axis=0)
-        unexplained = sums[folds].sum(axis=0) - n_sampled * values
-        values += settings.learning_rate * grow_tree(n_sampled, unexplained, settings).value
+    with _choosing_splits:
+        for _ in range(n_trees):
+            folds = random.choice(settings.n_folds, round(settings.row_fraction * settings.n_folds), replace=False)
+            n_sampled = counts[folds].sum(axis=0)
+            unexplained = sums[folds].sum(axis=0) - n_sampled * values
+            values += settings.learning_rate * grow_tree(n_sampled, unexplained, settings).value
     return Stage(features, n_trees, values, counts.sum(axis=0))
 
 

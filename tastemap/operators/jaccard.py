@@ -25,6 +25,12 @@ def jaccard(n_common: Column) -> Column:
     return n_common / (F.col("n_users_1") + F.col("n_users_2") - n_common)
 
 
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that every pair would reach, or that none could."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
+
+
 def among_copies() -> dict[str, Column]:
     """``n_common`` and ``similarity`` of two businesses with the same raters."""
     return {"n_common": F.col("n_users"), "similarity": F.lit(1.0)}
@@ -66,8 +72,7 @@ def prefix_candidates(audiences: Audiences, threshold: float, focus: DataFrame |
     order, so only the early part of each set is joined (Bayardo, Ma and Srikant, WWW 2007), and busy users
     rarely pair anything up. What a pair shares there bounds its whole overlap, which leaves few to verify.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie in (0, 1], not {threshold}")
+    check_threshold(threshold)
     prefixes = _prefixes(audiences, threshold)
     size_1, size_2 = map(F.col, SIZES)
     wanted = (size_1 < size_2) | ((size_1 == size_2) & (F.col(ITEM_1) < F.col(ITEM_2)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import as_rows, or_zero
 from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators.audiences import FINGERPRINT, fingerprint
-from tastemap.operators.jaccard import jaccard
+from tastemap.operators.jaccard import check_threshold, jaccard
 from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.matrix import with_audience_size
 from tastemap.operators.overlap import count_shared, shared_raters, split_by_activity
@@ -26,13 +26,15 @@ _KIND = (*FINGERPRINT, "n_users")
 
 
 def threshold_sweep(cells: DataFrame, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
-    """Per positive ``threshold_pct``: ``n_pairs`` at or above it, and ``n_items``, the businesses in them."""
+    """Per ``threshold_pct``: ``n_pairs`` at or above it, and ``n_items``, the businesses in them."""
+    lowest = min(percents) / 100
+    check_threshold(lowest)
     raters = split_by_activity(checkpoint(with_audience_size(cells)))
     linked = count_shared(raters.casual_pairs())
     if raters.busy is None:
         partners = _ends(linked, F.col("n_common"), 1)
     else:
-        partners = _with_busy_users(checkpoint(linked), raters.busy, min(percents) / 100)
+        partners = _with_busy_users(checkpoint(linked), raters.busy, lowest)
     passing = {pct: F.when(F.col("similarity") >= pct / 100, F.col("n_partners")) for pct in percents}
     items = partners.groupBy(ITEM).agg(*[F.sum(n).alias(f"at_{pct}") for pct, n in passing.items()])
     return items.agg(

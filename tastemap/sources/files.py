@@ -67,5 +67,6 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     Only the listing is read, not the files' content.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sorted(set(paths)))
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
     summary = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return digest(*paths, *summary.first())

@@ -102,10 +102,11 @@ def test_bins_hold_missing_and_unseen_values(spark):
     assert [row.x_bin for row in binning.apply(from_rows(spark, values, "x double")).collect()] == [0, 0, 0, 1, 1, 2, 4]
 
 
-def test_few_values_get_a_bin_each_however_far_apart_they_lie(spark):
+def test_few_values_get_a_bin_each_however_far_apart_they_lie(spark, caplog):
     values = [-1e300, -2.0, 0.0, 4.01, 4.02, 1e300]
     binning = Binning.fit(from_rows(spark, [(x, None) for x in values], "x double, y double"), ["x", "y"], max_bins=8)
     assert binning.edges == {"x": values[1:], "y": [0.0]}
+    assert "no training row has a value for y" in caplog.text
 
 
 def test_oversized_histograms_are_refused(training):

@@ -48,6 +48,12 @@ def test_prefix_filtering_loses_no_pair(spark, threshold):
     assert_rows(jaccard.similar_pairs(rated_cells(ratings_by_item(spark, raters)), threshold), expected)
 
 
+@pytest.mark.parametrize(("num_hashes", "rows_per_band"), [(1, 2), (100, 0)])
+def test_bands_that_do_not_fit_the_signature_are_refused(spark, num_hashes, rows_per_band):
+    with pytest.raises(ValueError, match="rows_per_band"):
+        LshIndex.hashed(rated_cells(ratings_by_item(spark, RATERS)), num_hashes, rows_per_band)
+
+
 def test_banding_finds_the_similar_pairs_with_their_exact_values(spark, sample_dir, exact):
     found = tuples(similarity.similar_items(spark, sample_dir))
     wanted = {(*pair, value) for pair, value in exact.items() if value >= 0.5}
