@@ -1,52 +1,21 @@
-"""Connected components by repeated contraction.
-
-Every task merges the nodes that its own edges connect, every node joins the merged node with the lowest
-random priority among those it was put in, and the edges are renamed to match. Each iteration removes a
-constant share of the nodes in expectation, so even a long chain needs only logarithmically many (Bögeholz,
-Brand and Todor, *In-database connected component analysis*, ICDE 2020).
-"""
+"""Groups of businesses that chains of links connect."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import count, islice
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators import jaccard
 from tastemap.operators.audiences import Audiences
+from tastemap.operators.connectivity import components_of
 from tastemap.operators.joins import lookup
-from tastemap.operators.pairs import canonical_pairs, with_both_sides
-from tastemap.workspace import checkpoint, scratch_tables
-
-# A task merges this many Arrow batches at a time (a million edges by default), whatever its partition holds.
-BATCHES_PER_MERGE = 100
+from tastemap.workspace import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Per business in the pairs ``links``: its component's smallest id, ``component_id``, and ``n_items``.
-
-    ``links`` is read twice and should be cheap to read.
-    """
-    with scratch_tables(links.sparkSession) as store:
-        edges, merges = links.select(*PAIR), []
-        for iteration in count():
-            merges.append(store(_merge_neighbors(edges, iteration)))
-            renamed = with_both_sides(edges, merges[-1]).select("merged_1", "merged_2").toDF(*PAIR)
-            edges = store(canonical_pairs(renamed).where(F.col(ITEM_1) != F.col(ITEM_2)).distinct())
-            if edges.isEmpty():
-                break
-        members = merges.pop()
-        for earlier in reversed(merges):
-            followed = lookup(earlier, members.toDF("merged", "final"), ["merged"], "left")
-            members = followed.select(ITEM, F.coalesce("final", "merged").alias("merged"))
-        members = checkpoint(members)
-    components = members.groupBy("merged").agg(F.min(ITEM).alias("component_id"), F.count("*").alias("n_items"))
-    return lookup(members, components, ["merged"]).drop("merged")
+    """Per business in the pairs ``links``: its component's smallest id, ``component_id``, and ``n_items``."""
+    return components_of(links.select(*PAIR)).toDF(ITEM, "component_id", "n_items")
 
 
 def similar_item_clusters(cells: DataFrame, threshold: float = jaccard.THRESHOLD) -> DataFrame:
@@ -56,7 +25,7 @@ def similar_item_clusters(cells: DataFrame, threshold: float = jaccard.THRESHOLD
     """
     audiences = Audiences.of(cells)
     links = jaccard.similar_audiences(audiences, threshold).select(*PAIR).union(audiences.self_pairs({}))
-    clusters = connected_components(checkpoint(links)).select(ITEM, F.col("component_id").alias("cluster_id"))
+    clusters = connected_components(links).select(ITEM, F.col("component_id").alias("cluster_id"))
     members = lookup(audiences.members, clusters, [ITEM]).select(F.col("member_id").alias(ITEM), "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return lookup(members, sizes, ["cluster_id"]).select(ITEM, "cluster_id", "cluster_size")
@@ -77,39 +46,3 @@ def rating_graph_components(cells: DataFrame) -> DataFrame:
     )
     islands = connected_components(links).join(items, ITEM).groupBy("component_id", "n_items")
     return islands.agg(F.sum("n_users").alias("n_users"), F.sum("n_cells").alias("n_cells"))
-
-
-def _merge_neighbors(edges: DataFrame, iteration: int) -> DataFrame:
-    """For every node of ``edges``, the node of the same component that it is ``merged`` into."""
-    priorities = [F.xxhash64(F.lit(iteration), end).alias(f"priority_{end}") for end in PAIR]
-    offers = (
-        edges.hint("rebalance")
-        .select(*PAIR, *priorities)
-        .mapInPandas(_merger(BATCHES_PER_MERGE), f"{ITEM} string, merged string, priority long")
-    )
-    return offers.groupBy(ITEM).agg(F.min_by("merged", "priority").alias("merged"))
-
-
-def _merger(n_batches: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The function that tasks run. As a closure it is shipped whole, so executors needn't import it."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while chunk := list(islice(batches, n_batches)):
-            edges = pd.concat(chunk)
-            ids = np.concatenate([edges[end] for end in PAIR])
-            priorities = np.concatenate([edges[f"priority_{end}"] for end in PAIR])
-            # Nodes are numbered in order of priority, so that the lowest number of a component names it.
-            order = np.argsort(priorities)
-            numbers = np.empty(len(ids), dtype=np.int64)
-            numbers[order], nodes = pd.factorize(ids[order])
-            priority = np.empty(len(nodes), dtype=np.int64)
-            priority[numbers] = priorities
-            ends, root = numbers.reshape(2, -1), np.arange(len(nodes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pd.DataFrame({ITEM: nodes, "merged": nodes[root], "priority": priority[root]})
-
-    return merge

@@ -83,6 +83,12 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_key
     return left_tiles.hint("merge").join(right_tiles, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tiles(n_rows: str) -> Column:
     return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
 
@@ -96,9 +102,4 @@ def _to_tiles(side: DataFrame, grids: DataFrame, keys: Sequence[str], hashed: st
         F.explode(F.sequence(F.lit(0), n_copied - 1)).alias(copied),
     )
     # A stated number of partitions stops adaptive execution from merging tiles for being small in bytes.
-    return tiles.repartition(_shuffle_partitions(side.sparkSession), *keys, "_row", "_column")
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(shuffle_partitions(side.sparkSession), *keys, "_row", "_column")

@@ -67,6 +67,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tastemap/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a new table in the shared folder, which is removed when the application ends.
+
+    Unlike a checkpoint, the table is compressed and can be read by column, which suits wide rows.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    file_system, location = files.locate(df.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that writes a DataFrame as a table and reads it back in ``spark``.

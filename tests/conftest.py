@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tastemap.operators import audiences, components, jaccard, joins, lsh, overlap
+from tastemap.operators import audiences, connectivity, jaccard, joins, lsh, overlap
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -89,5 +89,5 @@ def tiny_limits(spark):
         patched.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         patched.setattr(jaccard, "MAX_FOCUS_SHARE", 1)
         patched.setattr(lsh, "MAX_BUCKET_SIZE", 2)
-        patched.setattr(components, "BATCHES_PER_MERGE", 1)
+        patched.setattr(connectivity, "EDGES_PER_MERGE", 8)
         yield
