@@ -13,11 +13,12 @@ PROSE, FURNITURE, UNMARKED = "p", "f", "u"
 # HTML elements by the part they play.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
-_FURNITURE = set("aside button dialog footer form header label menu nav select textarea".split())
+_CONTROLS = set("button label select textarea".split())
+_FURNITURE = _CONTROLS | set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _CONTAINERS = "address article body center details div dl fieldset figure hr main ol section summary table tr ul"
-_BLOCKS = _PROSE | _FURNITURE | set(_CONTAINERS.split())
+_BLOCKS = _PROSE | (_FURNITURE - _CONTROLS) | set(_CONTAINERS.split())
 # The open elements that a start tag closes, as their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
@@ -112,9 +113,10 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             self.pieces.append(" ")
             self.follows_break = True
-        elif tag in _BLOCKS and not self.open[-1].is_unseen:
-            self.end_block()
+        elif tag in _BLOCKS:
             self._close_implied(tag)
+            if not self.open[-1].is_unseen:
+                self.end_block()
         if tag not in _VOID:
             self.open.append(self.open[-1].entering(tag, {name: value or "" for name, value in attrs}))
             self.n_open[tag] += 1
@@ -145,7 +147,8 @@ class _BlockReader(HTMLParser):
         self.pieces, self.block_context, self.is_all_links = [], None, True
 
     def _close_implied(self, tag: str) -> None:
-        self.handle_endtag("p")
+        if self.n_open["p"] and not any(map(self.n_open.get, _UNSEEN)):
+            self.handle_endtag("p")
         while self.open[-1].tag in _CLOSES.get(tag, ()):
             self._close_innermost()
 

@@ -171,7 +171,8 @@ def _extract(page: _Page, around: list[_Page], n_partners: int) -> dict[str, obj
         return np.array([numbers[line] for line in lines if line in numbers], dtype=np.int64)
 
     own = numbered(page.lines)
-    alignments = [common_subsequence(own, numbered(partner.lines)) for partner in partners]
+    # A template repeats some lines more often in a longer page, so an aligned line counts wherever it occurs.
+    alignments = [np.isin(own, own[common_subsequence(own, numbered(partner.lines))]) for partner in partners]
     is_shared = np.all(alignments, axis=0) if alignments else np.zeros(len(own), dtype=bool)
     kept = [
         line
