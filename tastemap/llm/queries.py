@@ -10,6 +10,7 @@ from tastemap.llm import (
     language_id,
     packing,
     page_differencing,
+    piece_lattice,
     pivot_index,
     pseudonyms,
     settings,
@@ -17,6 +18,7 @@ from tastemap.llm import (
     simhash,
     substring_dedup,
 )
+from tastemap.llm.piece_table import PieceTable
 from tastemap.llm.tables import read_table
 from tastemap.llm.tokens import tokenizer_path
 
@@ -52,8 +54,8 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS weights FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS weights FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT q.vec_id AS query_id, d.vec_id, list_dot_product(q.weights, d.weights)::BIGINT AS score
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % 20 = 0
@@ -118,6 +120,14 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's SentencePiece ids, and whether decoding them gives the text back."""
+    table = PieceTable.load(tokenizer_path(settings.PIECE_MODEL))
+    encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), table)
+    round_trips = piece_lattice.decode(F.col("ids"), table).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trips.alias("round_trips"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     documents, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(settings.PACKING_TOKENIZER)
