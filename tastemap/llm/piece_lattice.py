@@ -148,11 +148,11 @@ class _Cutter:
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A partition's words, with repeats removed as far as a bounded memory allows."""
+    """A partition's words, with repeats removed as far as a bounded memory allows. In order, they compress well."""
     cutter, seen = _Cutter(pairs), []
 
     def request(words: pa.Array, part: pa.Scalar) -> pa.RecordBatch:
-        return pa.record_batch({"part": pa.repeat(part, len(words)), "word": words})
+        return pa.record_batch({"part": pa.repeat(part, len(words)), "word": words.sort()})
 
     for batch in batches:
         for rows in slices_of(batch["text"], _SLICE_BYTES):
@@ -166,10 +166,10 @@ def _list_words(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterato
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the documents as single values, at half the size that the shuffle's fast compression leaves."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    """Slices of the documents as single values, at little over half the size that the shuffle's fast compression leaves."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6), use_threads=False)
     for batch in batches:
-        for rows in slices_of(batch["text"], _SLICE_BYTES // 4):
+        for rows in slices_of(batch["text"], _SLICE_BYTES // 2):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch[rows])
