@@ -128,7 +128,9 @@ def _routed_passages(documents: DataFrame, shape: _Shape) -> DataFrame:
 
     # With all columns passed on, this join and the final one share a single shuffle of the documents.
     routed = with_lookup(documents, routes, "doc_id")
-    return routed.mapInArrow(partial(_cut_passages, routes_column=holder, shape=shape), _RUNS)
+    names = {"doc_id": "doc_id", "text": "text", holder: "routes"}
+    routed = routed.toDF(*[names.get(name, f"other_{number}") for number, name in enumerate(routed.columns)])
+    return routed.mapInArrow(partial(_cut_passages, shape=shape), _RUNS)
 
 
 def _searched(passages: DataFrame, window_words: int) -> DataFrame:
@@ -149,13 +151,13 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[
             yield from held.group_by(["doc_id", "anchor"], use_threads=False).aggregate([]).to_batches()
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], routes_column: str, shape: _Shape) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_of(batch["text"], SHARD_BYTES):
-            rows = batch[part].select(["doc_id", "text", routes_column]).drop_null()
+            rows = batch[part].select(["doc_id", "text", "routes"]).drop_null()
             if not len(rows):
                 continue
-            windows, routes = _Windows(rows["text"], shape.window_words), rows[routes_column].flatten()
+            windows, routes = _Windows(rows["text"], shape.window_words), rows["routes"].flatten()
             entry = pc.index_in(windows.anchors(shape.anchor_words), routes.field("anchor")).fill_null(-1).to_numpy()
             chosen = np.flatnonzero(entry >= 0)
             route, is_salted = (np.asarray(routes.field(name))[entry[chosen]] for name in ("route", "is_salted"))
