@@ -24,6 +24,7 @@ from tastemap.session import build_session
 from tastemap.sources.inputs import DataFolder, load_ratings
 from tastemap.sources.sinks import read_predictions
 from tastemap.sources.versions import Version, VersionedFolder
+from tastemap.workspace import working_files
 
 Command = Callable[[SparkSession, argparse.Namespace], dict]
 
@@ -50,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tastemap").setLevel(logging.INFO)
-    print(json.dumps(args.run(build_session(f"tastemap {args.command}"), args)))
+    spark = build_session(f"tastemap {args.command}")
+    with working_files(spark):
+        print(json.dumps(args.run(spark, args)))
 
 
 def _similar_items(spark: SparkSession, args: argparse.Namespace) -> dict:

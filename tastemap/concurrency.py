@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any], parallelism: in
     """Run the steps in threads and return their results in order.
 
     One step's tasks fill the cluster while another plans its next pass. The threads inherit the caller's job
-    group, so cancelling the job cancels all of them.
+    group and context, so cancelling the job cancels all of them, and their working files are the job's.
     """
     with ThreadPoolExecutor(parallelism) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -49,6 +49,6 @@ def find_similar_items(
 
 
 def _store_pairs(version: Version, pairs: DataFrame) -> int:
-    stored = version.write_table(pairs)
+    stored, n_pairs = version.write_counted(pairs)
     write_similar_pairs(stored, f"{version.path}/csv")
-    return stored.count()
+    return n_pairs

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint_measuring
 
 # A table that grows with the data is broadcast only after it has been measured to be smaller than this.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -21,6 +21,9 @@ MAX_TILES_PER_SIDE = 4096
 # The most keys that are tiled. This bounds a broadcast; each other key has under 1/10,000 of the work.
 MAX_TILED_KEYS = 10_000
 
+# From rows with some key columns, to at least those rows of a table that have one of their keys.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, where a key may be hot, to ``dimension``, which has a bounded number of rows per key.
@@ -37,8 +40,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of ids and a few numbers measures less than ``MAX_BROADCAST_BYTES``."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return table.agg(or_zero(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))))).first()[0] < MAX_BROADCAST_BYTES
+    return table.agg(_n_bytes(table)).first()[0] < MAX_BROADCAST_BYTES
 
 
 def measured(dimension: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def measured(dimension: DataFrame) -> DataFrame:
     Adaptive execution learns that a derived table is small only while it is already shuffling the other side.
     Measuring first lets a few keys be looked up in a large stored table with nothing but a scan.
     """
-    dimension = checkpoint(dimension)
-    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+    dimension, n_bytes = checkpoint_measuring(dimension, _n_bytes(dimension))
+    return F.broadcast(dimension) if n_bytes < MAX_BROADCAST_BYTES else dimension
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_key
     n_output = F.greatest("n_left", F.lit(1.0)) * F.greatest("n_right", F.lit(1.0))
     oversized = sizes.where(n_output > TILE_ROWS**2).orderBy(n_output.desc()).limit(MAX_TILED_KEYS)
     shape = [_tiles("n_left").alias("_rows"), _tiles("n_right").alias("_columns")]
-    grids = checkpoint(oversized.select(*keys, *shape))
-    if grids.isEmpty():
+    grids, n_tiled = checkpoint_measuring(oversized.select(*keys, *shape), F.count("*"))
+    if not n_tiled:
         return left.hint("merge").join(right, list(keys))
     left_tiles = _to_tiles(left, F.broadcast(grids), keys, hashed="_row", copied="_column")
     right_tiles = _to_tiles(right, F.broadcast(grids), keys, hashed="_column", copied="_row")
@@ -89,6 +91,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _n_bytes(table: DataFrame) -> Column:
+    sized = [name for name, kind in table.dtypes if kind == "string" or "<" in kind]
+    texts = [or_zero(F.octet_length(F.col(name).cast("string"))) for name in sized]
+    return or_zero(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))))
+
+
 def _tiles(n_rows: str) -> Column:
     return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
 

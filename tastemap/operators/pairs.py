@@ -22,9 +22,14 @@ def with_both_sides(pairs: DataFrame, items: DataFrame, how: str = "inner") -> D
     return lookup(lookup(pairs, as_side(items, 2), [ITEM_2], how), as_side(items, 1), [ITEM_1], how)
 
 
+def items_of_pairs(pairs: DataFrame) -> DataFrame:
+    """The business at each end of each pair."""
+    return pairs.select(F.explode(F.array(*PAIR)).alias(ITEM))
+
+
 def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows whose business is one end of some pair."""
-    return restrict(rows, pairs.select(F.explode(F.array(*PAIR)).alias(ITEM)))
+    return restrict(rows, items_of_pairs(pairs))
 
 
 def swap_sides(pairs: DataFrame, where: Column) -> DataFrame:

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.sources import files
+from tastemap.workspace import working_files
 
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]+"
@@ -30,16 +33,26 @@ class Version:
     number: int
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of the version's folder."""
+        return f"v{self.number:06d}-{self.label}"
+
     @property
     def path(self) -> str:
         """The version's folder."""
-        return f"{self.root}/v{self.number:06d}-{self.label}"
+        return f"{self.root}/{self.name}"
 
     def write_table(self, df: DataFrame, name: str = "table") -> DataFrame:
         """Store ``df`` and return the stored rows."""
         df.write.parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
+    def write_counted(self, df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+        """Like :meth:`write_table`, and count the rows in the same pass."""
+        observation = Observation()
+        return self.write_table(df.observe(observation, F.count("*").alias("n")), name), observation.get["n"]
+
     def read_table(self, name: str = "table") -> DataFrame:
         """A table stored with :meth:`write_table`."""
         return self.spark.read.parquet(f"{self.path}/{name}")
@@ -80,12 +93,13 @@ class VersionedFolder:
         return next(filter(self._is_committed, (found for found in self._listed() if found.label == label)), None)
 
     def add(self, label: str, write: Writer) -> Version:
-        """Let ``write`` fill a new version, then commit it."""
+        """Let ``write`` fill a new version, then commit it. The working files that it made are removed."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        number = max((version.number for version in self._listed()), default=0) + 1
-        version = Version(self.spark, self.root, number, label)
-        write(version)
+        newest = next(iter(self._listed()), None)
+        version = self._begin(newest.number + 1 if newest else 1, label)
+        with working_files(self.spark):
+            write(version)
         files.write_text(self.spark, f"{version.path}/{_MARKER}", "")
         return version
 
@@ -105,7 +119,10 @@ class VersionedFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _listed(self) -> list[Version]:
+    def _begin(self, number: int, label: str) -> Version:
+        return Version(self.spark, self.root, number, label)
+
+    def _listed(self) -> Iterable[Version]:
         """Every version folder, complete or not, newest first."""
         found = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.root)))
         versions = [Version(self.spark, self.root, int(match[1]), match[2]) for match in found]
@@ -115,6 +132,35 @@ class VersionedFolder:
         return files.exists(self.spark, f"{version.path}/{_MARKER}")
 
 
+class Journal(VersionedFolder):
+    """A folder that gains a version with every batch, and is therefore never listed.
+
+    Empty files under ``_labels`` and ``_numbers`` lead from a label to its numbers and back. Numbers have no gaps, so
+    the newest is found by bisection.
+    """
+
+    def find(self, label: str) -> Version | None:
+        """The newest complete version with that label, if there is one."""
+        numbers = sorted(map(int, files.list_names(self.spark, f"{self.root}/_labels/is-{label}")), reverse=True)
+        return next(filter(self._is_committed, (Version(self.spark, self.root, number, label) for number in numbers)), None)
+
+    def _begin(self, number: int, label: str) -> Version:
+        files.write_text(self.spark, f"{self.root}/_numbers/{number}/is-{label}", "")
+        files.write_text(self.spark, f"{self.root}/_labels/is-{label}/{number}", "")
+        return super()._begin(number, label)
+
+    def _listed(self) -> Iterable[Version]:
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.root}/_numbers/{number}")
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        for number in reversed(range(1, bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused))):
+            for name in files.list_names(self.spark, f"{self.root}/_numbers/{number}"):
+                yield Version(self.spark, self.root, number, name.removeprefix("is-"))
+
+
 def publish(
     spark: SparkSession, output: str, inputs: Sequence[str], settings: object, write: Writer
 ) -> Version:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastemap.sources import files, tables
-from tastemap.workspace import scratch_tables
+from tastemap.workspace import scratch_tables, working_files
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 8 * 2**30
@@ -77,7 +77,7 @@ def for_each_batch(
     spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with scratch_tables(spark) as store:
+        with working_files(spark), scratch_tables(spark) as store:
             handle(f"batch-{batch_id}", store(batch))
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run), output, interval)

@@ -1,4 +1,8 @@
-"""The shared folder in which jobs cut lineage and keep working files."""
+"""The shared folder in which jobs cut lineage and keep working files.
+
+Within :func:`working_files`, what a job puts there is removed when the job is done. Outside it, a lazy result may
+still need its files, so they stay until the application ends.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,18 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tastemap.concurrency import side_by_side
 from tastemap.sources import files
 
 _choosing_folder = threading.Lock()
+_made_in_job: ContextVar[list[str] | None] = ContextVar("made_in_job", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -39,10 +47,37 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def working_files(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints and working tables that the block makes when it ends; its results must be written."""
+    made: list[str] = []
+    token = _made_in_job.set(made)
+    try:
+        yield
+    finally:
+        _made_in_job.reset(token)
+        for path in made:
+            _remove(spark, path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _remove_later(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
+
+
+def checkpoint_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`checkpoint` a table, and take an aggregate of it in the same pass."""
+    observation = Observation()
+    return checkpoint(df.observe(observation, measure.alias("measure"))), observation.get["measure"]
+
+
+def remove_checkpoint(spark: SparkSession, rdd: JavaObject) -> None:
+    """Remove the files of an RDD that the caller has checkpointed and no longer needs."""
+    if rdd.getCheckpointFile().isDefined():
+        _remove(spark, rdd.getCheckpointFile().get())
 
 
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
@@ -67,15 +102,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tastemap/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a :func:`new_folder` that is removed like a checkpoint."""
+    path = new_folder(spark, purpose)
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    _remove_later(spark, path)
+    return path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into a new table in the shared folder, which is removed when the application ends.
+    """Compute ``df`` once into a new table in the shared folder.
 
     Unlike a checkpoint, the table is compressed and can be read by column, which suits wide rows.
     """
-    path = new_folder(df.sparkSession, purpose)
+    path = f"{working_folder(df.sparkSession, purpose)}/table"
     df.write.parquet(path, compression="zstd")
-    file_system, location = files.locate(df.sparkSession, path)
-    file_system.deleteOnExit(location)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -96,5 +138,18 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     try:
         yield store
     finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
+    made = _made_in_job.get()
+    if made is None:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    file_system.delete(location, True)
