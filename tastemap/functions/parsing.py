@@ -21,16 +21,17 @@ def json_documents(line: Column, keys: Sequence[str]) -> Column:
     """Parse a line for :func:`only_object`, keeping the given top-level keys with their JSON types.
 
     Spark's parser stops after the first value and overlooks what follows it. The line is therefore parsed
-    as the first element of an array, followed by a marker that is reached only if nothing stands between.
+    as the first element of an array, followed by a marker that is reached only if nothing stands between. The
+    marker holds the line's own SHA-256, so no line can forge it.
     """
     fields = ", ".join(f"`{key}`: variant" for key in (*keys, "_end_of_line"))
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end_of_line":true}]'))
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end_of_line":"'), F.sha2(line, 256), F.lit('"}]'))
     return F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT_JSON)
 
 
-def only_object(documents: Column) -> Column:
+def only_object(documents: Column, line: Column) -> Column:
     """The struct of variants of a line that is exactly one JSON object, else null."""
-    complete = (F.size(documents) == 2) & F.get(documents, 1)["_end_of_line"].isNotNull()
+    complete = (F.size(documents) == 2) & (F.get(documents, 1)["_end_of_line"].try_cast("string") == F.sha2(line, 256))
     return F.when(complete, F.get(documents, 0))
 
 

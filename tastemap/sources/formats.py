@@ -74,7 +74,7 @@ class JsonFormat:
         record = F.col("_record")
         typed = (
             lines.withColumn("_documents", documents)
-            .withColumn("_record", parsing.only_object(F.col("_documents")))
+            .withColumn("_record", parsing.only_object(F.col("_documents"), F.col("raw_line")))
             .withColumns(
                 {name: _JSON_READERS[kind](record[json_keys[name]]) for name, kind in self.schema.items()}
             )

@@ -45,6 +45,7 @@ def test_a_file_without_a_header_keeps_its_first_line(spark):
 def test_a_line_must_be_exactly_one_json_object(spark):
     whole = '{"user_id": "u"}'
     broken = [f"{whole}]", f"{whole}{whole}", f"{whole},{whole}] x", "{'user_id': 'u'}", '{"user_id": "u",}']
+    broken += [f'{whole},{{"_end_of_line":{forged}}}] junk' for forged in ("1", "true", '""')]
     rows = parse(spark, formats.USER_PROFILES, [*broken, '{"USER_ID": "u"}', '{"user_id": 1, "user_id": "u"}'])
     assert [row.reason for row in rows] == ["not_a_json_object"] * len(broken) + ["bad_user_id", None]
 
