@@ -24,16 +24,17 @@ def merge_delivery_and_score(
     delivered_requests_path: str,
     output: str,
     settings: CfSettings = CfSettings(),
+    delivery_id: str | None = None,
 ) -> Version:
     """Append delivered ratings to the history, then answer the delivered requests by collaborative filtering.
 
-    The history starts from ``ratings_path`` on the first night. A delivery is appended once, even if it
-    comes again under another file name, and its lines count as later than everything before it.
+    The history starts from ``ratings_path`` on the first night. A delivery is appended once, as
+    :mod:`~tastemap.jobs.delivery` describes, and its lines count as later than everything before it.
     """
     history = VersionedFolder(spark, f"{output}/history")
     ratings, requests, _ = side_by_side(
         spark,
-        lambda: load_delivery(spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings"),
+        lambda: load_delivery(spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings", delivery_id),
         lambda: load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests"),
         lambda: history.add_once("stored", lambda part: _append(part, load_ratings(spark, ratings_path))),
     )

@@ -18,7 +18,7 @@ from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators import joins
 from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.pairs import as_side, canonical_pairs, with_both_sides
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint, checkpoint_measuring
 
 FINGERPRINT = ("n_raters", "digest_a", "digest_b")
 
@@ -38,10 +38,12 @@ class Audiences:
 
     ``members`` has ``member_id``, the ``business_id`` of its audience, ``n_users`` and ``n_members``.
     ``blocks`` holds each audience's ``users`` as lists, a large audience hashed into as many as it needs.
+    ``most_members`` is the size of the largest group of copies.
     """
 
     members: DataFrame
     blocks: DataFrame
+    most_members: int
 
     @classmethod
     def of(cls, cells: DataFrame) -> Audiences:
@@ -50,11 +52,12 @@ class Audiences:
         items = cells.groupBy(F.col(ITEM).alias("member_id")).agg(*fingerprint())
         groups = items.groupBy(*FINGERPRINT).agg(F.min("member_id").alias(ITEM), F.count("*").alias("n_members"))
         members = lookup(items, groups, FINGERPRINT).withColumnRenamed("n_raters", "n_users")
-        members = checkpoint(members.select("member_id", ITEM, "n_users", "n_members"))
+        members = members.select("member_id", ITEM, "n_users", "n_members")
+        members, most_members = checkpoint_measuring(members, or_zero(F.max("n_members")))
         sizes = members.where(F.col("member_id") == F.col(ITEM)).select(ITEM, "n_users")
         block = F.pmod(F.xxhash64(USER), _n_blocks("n_users")).alias("block")
         blocks = lookup(cells, sizes, [ITEM]).groupBy(ITEM, "n_users", block)
-        return cls(members, checkpoint(blocks.agg(F.collect_list(USER).alias("users"))))
+        return cls(members, checkpoint(blocks.agg(F.collect_list(USER).alias("users"))), most_members)
 
     @property
     def groups(self) -> DataFrame:
@@ -66,14 +69,6 @@ class Audiences:
         """The cells of one business per audience, each with the audience's ``n_users``."""
         return self.blocks.select(ITEM, "n_users", F.explode("users").alias(USER))
 
-    def among(self, audiences: DataFrame) -> Audiences:
-        """Only those audiences whose ``business_id`` is listed, once each, in ``audiences``."""
-        return Audiences(*(lookup(table, audiences, [ITEM], "left_semi") for table in (self.members, self.blocks)))
-
-    def with_sizes(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of audiences with ``n_users_1`` and ``n_users_2``."""
-        return with_both_sides(pairs, self.groups.select(ITEM, "n_users"))
-
     def count_common(self, sized_pairs: DataFrame) -> DataFrame:
         """Distinct pairs of audiences with their sizes and ``n_common``, intersected block by block.
 
@@ -107,9 +102,8 @@ class Audiences:
         """
         pairs = pairs.select(*PAIR, *among_copies).unionByName(self.self_pairs(among_copies))
         members = self.members.select(ITEM, "member_id")
-        few_copies = self.members.where(F.col("n_members") > joins.TILE_ROWS).isEmpty()
         for side, key in enumerate(PAIR, start=1):
-            if few_copies:
+            if self.most_members <= joins.TILE_ROWS:
                 pairs = lookup(pairs, as_side(members, side), [key])
             else:
                 pairs = spread_join(checkpoint(pairs), as_side(members, side), [key])
@@ -127,11 +121,6 @@ class Audiences:
         n_pairs = F.when(with_itself, F.shiftright(n_1 * (n_1 - 1), 1)).otherwise(n_1 * n_2)
         return sized.select(*pairs.columns, n_pairs.alias("n_pairs"))
 
-    def count_pairs(self, pairs: DataFrame, name: str) -> DataFrame:
-        """One row with the number of rows that :meth:`expand` would give, without forming them."""
-        counted = self.with_pair_counts(pairs.select(*PAIR).unionByName(self.self_pairs({})))
-        return counted.agg(or_zero(F.sum("n_pairs")).alias(name))
-
 
 def _n_blocks(n_users: str) -> Column:
     return size_class(F.ceil(F.col(n_users) / BLOCK_USERS))

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import clamp, or_zero
 from tastemap.names import CELL, DEFAULT_STARS, ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
-from tastemap.operators.joins import lookup, restrict, spread_join
+from tastemap.operators.joins import lookup, spread_join
 from tastemap.operators.matrix import rated_cells, rating_matrix, usable_ratings, user_mean_rating
 from tastemap.operators.ordering import top_k
 from tastemap.operators.overlap import RatersByActivity, mark_items, split_by_activity
-from tastemap.operators.pearson import co_ratings_for, moments_of, stored_weights_for, weights_of
+from tastemap.operators.pearson import co_ratings_for, weights_of
 from tastemap.operators.shortlist import shortlist_neighbors
 from tastemap.workspace import checkpoint
 
@@ -57,7 +57,7 @@ class CfSettings:
 
 
 class ItemCf:
-    """A rating history that answers batches of requests, computing just the weights of the requested businesses.
+    """A rating history that answers batches of requests, computing just the weights that they need.
 
     Of several ratings of one cell the last in ``order`` counts, while a user's mean counts them all.
     """
@@ -84,7 +84,7 @@ class ItemCf:
 
     def with_fallbacks(self, requests: DataFrame) -> DataFrame:
         """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
-        return _with_fallbacks(requests, _user_means(self.matrix), self.matrix)
+        return with_fallbacks(requests, user_means(self.matrix), self.matrix)
 
     def top_neighbors(self, requests: DataFrame, k: int = CfSettings.k) -> DataFrame:
         """Per distinct pair, the ``k`` neighbours with a common rater that have the highest signed weights."""
@@ -111,25 +111,6 @@ class ItemCf:
         return weights_of(co_ratings_for(candidates, requests, self._raters))
 
 
-class ServingItemCf(ItemCf):
-    """The same answers for many small batches, such as a stream's.
-
-    The history is paired up and summed once. A batch then only scans what is stored for its own keys.
-    """
-
-    def __init__(self, ratings: DataFrame, order: Column | str = "line_no") -> None:
-        super().__init__(ratings, order)
-        self._casual_moments = checkpoint(moments_of(self._raters.casual_pairs()))
-
-    def with_fallbacks(self, requests: DataFrame) -> DataFrame:
-        """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
-        of_users, of_items = (restrict(self.matrix, requests.select(key)) for key in CELL)
-        return _with_fallbacks(requests, _user_means(of_users), of_items)
-
-    def _weights(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
-        return stored_weights_for(candidates, self._casual_moments, self._raters.busy)
-
-
 def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | None = None) -> DataFrame:
     """Expand each pair to the user's other rated businesses, as ``neighbor_id`` with the rating's columns.
 
@@ -186,17 +167,19 @@ def decide(evidence: DataFrame, settings: CfSettings = CfSettings()) -> DataFram
 def with_cold_start(requests: DataFrame, ratings: DataFrame, default: float = DEFAULT_STARS) -> DataFrame:
     """Add ``prediction`` and ``branch`` where the user or the business has no usable rating, else nulls."""
     means = user_mean_rating(ratings).select(USER, "mean_rating")
-    branched = _with_fallbacks(requests, means, usable_ratings(ratings)).withColumn("branch", _cold_branch())
+    branched = with_fallbacks(requests, means, usable_ratings(ratings)).withColumn("branch", _cold_branch())
     prediction = F.when(F.col("branch").isNotNull(), _fallback(default))
     return branched.select(*requests.columns, prediction.alias("prediction"), "branch")
 
 
-def _user_means(matrix: DataFrame) -> DataFrame:
+def user_means(matrix: DataFrame) -> DataFrame:
+    """Each user's ``mean_rating`` over all rows behind a rating matrix, repeats included."""
     return matrix.groupBy(USER).agg((F.sum("total_stars") / F.sum("n_rows")).alias("mean_rating"))
 
 
-def _with_fallbacks(requests: DataFrame, user_means: DataFrame, rated_items: DataFrame) -> DataFrame:
-    return mark_items(lookup(requests, user_means, [USER], "left"), rated_items, "item_known")
+def with_fallbacks(requests: DataFrame, means: DataFrame, rated_items: DataFrame) -> DataFrame:
+    """Add ``mean_rating``, null for a user without one, and ``item_known``, whether the business is a rated one."""
+    return mark_items(lookup(requests, means, [USER], "left"), rated_items, "item_known")
 
 
 def _cold_branch() -> Column:

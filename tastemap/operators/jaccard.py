@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import size_class
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, SIZES, USER
 from tastemap.operators.audiences import Audiences
-from tastemap.operators.joins import lookup, measured, restrict, spread_join
-from tastemap.operators.matrix import audience_sizes, starred_cells, with_audience_size
+from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.matrix import starred_cells, with_audience_size
 from tastemap.operators.overlap import count_shared, mark_items, shared_raters
 from tastemap.operators.pairs import as_side, canonical_pairs, meeting_pairs, rows_of_pairs, with_both_sides
 from tastemap.workspace import checkpoint
 
 THRESHOLD = 0.5
 
-# A search around more than this share of all businesses reaches nearly all of them, and isn't narrowed first.
-MAX_FOCUS_SHARE = 0.1
-
 
 def jaccard(n_common: Column) -> Column:
     """The similarity of a pair that has ``n_users_1`` and ``n_users_2`` raters and shares ``n_common``."""
@@ -99,10 +96,9 @@ def prefix_candidates(audiences: Audiences, threshold: float, focus: DataFrame |
 def similar_pairs(cells: DataFrame, threshold: float = THRESHOLD, focus: DataFrame | None = None) -> DataFrame:
     """Every pair of businesses at or above ``threshold``, with ``n_common`` and ``similarity``.
 
-    With ``focus``, a table of business ids, only the pairs that hold one of them are searched for. ``cells`` is
-    then scanned a few times, and all further work is confined to the surroundings of those businesses.
+    With ``focus``, a table of business ids, only the pairs that hold one of them are searched for.
     """
-    audiences = Audiences.of(cells if focus is None else _within_reach(cells, focus, threshold))
+    audiences = Audiences.of(cells)
     pairs = audiences.expand(similar_audiences(audiences, threshold, focus), among_copies())
     return pairs if focus is None else pairs_touching(pairs, focus)
 
@@ -120,19 +116,6 @@ def co_raters(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     return shared_raters(pairs, cells).select(*PAIR, USER, "stars_1", "stars_2")
 
 
-def _within_reach(cells: DataFrame, focus: DataFrame, threshold: float) -> DataFrame:
-    """The cells of at least the businesses that share a rater with a business in ``focus`` of a compatible size."""
-    sizes = checkpoint(mark_items(audience_sizes(cells), focus, "in_focus"))
-    n_in_focus, n_items = sizes.agg(F.count_if("in_focus"), F.count("*")).first()
-    if n_in_focus > MAX_FOCUS_SHARE * n_items:
-        return cells
-    of_focus = lookup(cells, measured(sizes.where(F.col("in_focus"))), [ITEM])
-    raters = of_focus.groupBy(USER).agg(F.min("n_users").alias("smallest"), F.max("n_users").alias("largest"))
-    reached = lookup(lookup(cells, measured(raters), [USER]), sizes, [ITEM])
-    size_ratio = F.least(F.col("n_users") / F.col("smallest"), F.col("largest") / F.col("n_users"))
-    return restrict(cells, reached.where(size_ratio >= threshold).select(ITEM))
-
-
 def _prefixes(audiences: Audiences, threshold: float) -> DataFrame:
     """The least active raters of each audience: enough that the others alone can't reach ``threshold``.
 

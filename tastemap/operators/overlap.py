@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, SIZES, USER
-from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.joins import lookup, measured, restrict, spread_join
 from tastemap.operators.pairs import as_side, canonical_pairs, pairs_in_small_groups, swap_sides, with_both_sides
 from tastemap.workspace import checkpoint
 
@@ -29,11 +29,19 @@ class RatersByActivity:
     busy: DataFrame | None
 
     def casual_pairs(self, focus: DataFrame | None = None) -> DataFrame:
-        """Every two businesses of each casual user, or just the pairs with a business listed in ``focus``."""
+        """Every two businesses of each casual user, or just the pairs with a business listed in ``focus``.
+
+        With ``focus``, only the ratings of those businesses are joined, and only to their raters' other ratings.
+        """
         if focus is None:
             return pairs_in_small_groups(self.casual, [USER])
-        pairs = pairs_in_small_groups(mark_items(self.casual, focus, "in_focus"), [USER])
-        return pairs.where(F.col("in_focus_1") | F.col("in_focus_2")).drop("in_focus_1", "in_focus_2")
+        items = measured(focus.select(ITEM).distinct())
+        of_focus = lookup(self.casual, items, [ITEM], "left_semi")
+        of_raters = restrict(self.casual, of_focus.select(USER))
+        marked = lookup(of_raters, items.withColumn("in_focus", F.lit(True)), [ITEM], "left")
+        met = as_side(of_focus, 1, [USER]).hint("merge").join(as_side(marked, 2, [USER]), USER)
+        once = (F.col(ITEM_1) < F.col(ITEM_2)) | F.col("in_focus_2").isNull()
+        return canonical_pairs(met.where(once).drop("in_focus_2"))
 
 
 def split_by_activity(ratings: DataFrame) -> RatersByActivity:

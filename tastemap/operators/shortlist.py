@@ -8,47 +8,110 @@ and the first ``k`` others of each kind. Leaving out the rest changes no result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero
+from tastemap.functions.metrics import moments, pearson_weight
 from tastemap.names import ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
 from tastemap.operators.audiences import fingerprint
-from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.joins import Fetch, lookup, spread_join
 from tastemap.operators.ordering import with_position
 from tastemap.operators.overlap import RatersByActivity
 from tastemap.operators.pairs import as_side, both_directions, canonical_pairs
 from tastemap.workspace import checkpoint
 
 
+class Shortlists:
+    """The ratings of busy users, sorted into kinds once for any number of requests.
+
+    ``links`` fetches by business the ``neighbor_id`` of every business linked to it. ``index`` may store a table by
+    some keys, so that a few requests needn't scan it.
+    """
+
+    def __init__(
+        self,
+        busy: DataFrame,
+        k: int,
+        links: Fetch,
+        index: Callable[[DataFrame, Sequence[str]], Fetch] = lambda table, _: lambda _: table,
+    ) -> None:
+        kinds = _kinds(busy).withColumnRenamed(ITEM, NEIGHBOR)
+        histories = checkpoint(lookup(busy.select(USER, F.col(ITEM).alias(NEIGHBOR)).distinct(), kinds, [NEIGHBOR]))
+        # One extra place stands in for the requested business, which is not its own neighbour.
+        is_early = F.col("place") <= k
+        later = histories.where(~is_early).select(USER, NEIGHBOR)
+        self.k, self._links, self.ratings_of = k, links, index(busy, [ITEM])
+        self._early = index(histories.where(is_early).select(USER, NEIGHBOR), [USER])
+        self._later = index(later, [USER])
+        self._n_later = index(later.groupBy(USER).agg(F.count("*").alias("n_later")), [USER])
+        self._places = index(histories, [NEIGHBOR])
+        self._at_place = index(kinds, ["kind", "place"])
+
+    def neighbors(self, pairs: DataFrame) -> DataFrame:
+        """Expand the ``pairs`` of busy users to their shortlisted ratings, as ``neighbor_id`` and its columns."""
+        shortlist = checkpoint(spread_join(pairs, self._early(pairs), [USER]).unionByName(self._later_places(pairs)))
+        ratings = self.ratings_of(shortlist.select(F.col(NEIGHBOR).alias(ITEM)))
+        return checkpoint(lookup(shortlist, ratings.withColumnRenamed(ITEM, NEIGHBOR), [USER, NEIGHBOR]))
+
+    def _later_places(self, pairs: DataFrame) -> DataFrame:
+        """The linked neighbours beyond place ``k``, and one more place of a kind for each linked one in the way.
+
+        A request whose business has more links than its user has such places simply takes all those places.
+        """
+        request, k = pairs.columns, self.k
+        pairs = lookup(pairs, self._n_later(pairs), [USER])
+        links = checkpoint(self._links(pairs))
+        pairs = checkpoint(lookup(pairs, links.groupBy(ITEM).agg(F.count("*").alias("n_links")), [ITEM], "left"))
+        takes_all = or_zero("n_links") >= F.col("n_later")
+
+        linked = spread_join(pairs.where(~takes_all).drop("n_later"), links, [ITEM])
+        linked = checkpoint(lookup(linked, self._places(linked), [USER, NEIGHBOR]))
+        in_the_way = linked.where(F.col("place") <= k + F.col("n_links")).groupBy(*request, "kind").count()
+        further = in_the_way.withColumn("place", F.explode(F.sequence(F.lit(k + 1), k + F.col("count"))))
+        further = lookup(further, self._at_place(further), ["kind", "place"]).select(*request, NEIGHBOR)
+        chosen = linked.where(F.col("place") > k).select(*request, NEIGHBOR).union(further).distinct()
+        taking_all = pairs.where(takes_all).select(request)
+        return chosen.unionByName(spread_join(taking_all, self._later(taking_all), [USER]))
+
+
 def shortlist_neighbors(pairs: DataFrame, raters: RatersByActivity, k: int) -> DataFrame:
-    """Expand the ``pairs`` of busy users to their shortlisted ratings, as ``neighbor_id`` and its columns."""
-    busy = raters.busy.withColumnRenamed(ITEM, NEIGHBOR)
-    kinds = _kinds(raters.busy).withColumnRenamed(ITEM, NEIGHBOR)
-    histories = checkpoint(lookup(busy.select(USER, NEIGHBOR).distinct(), kinds, [NEIGHBOR]))
+    """:meth:`Shortlists.neighbors` for a single batch, with just the links of its businesses."""
 
-    # One extra place stands in for the requested business, which is not its own neighbour.
-    shortlist = spread_join(pairs, histories.where(F.col("place") <= k).select(USER, NEIGHBOR), [USER])
-    shortlist = shortlist.unionByName(_later_places(pairs, histories, kinds, raters, k))
-    return checkpoint(lookup(shortlist, busy, [USER, NEIGHBOR]))
+    def links(requests: DataFrame) -> DataFrame:
+        return both_directions(raters.casual_pairs(requests).select(*PAIR).distinct()).toDF(ITEM, NEIGHBOR)
+
+    return Shortlists(raters.busy, k, links).neighbors(pairs)
 
 
 def shortlist_pairs(busy: DataFrame, links: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Canonical pairs that hold each business's top ``k`` among those it shares ``min_common`` busy raters with.
+    """Canonical pairs that hold each business's ``k`` best positive weights over at least ``min_common`` busy raters.
 
-    ``links`` are the distinct pairs that have a casual rater in common; they are the caller's to add.
+    ``links`` are the distinct pairs that have a casual rater in common; they are the caller's to add. Each pair of kinds
+    is weighed once, and a kind ranks the others by weight and smallest id. The first business of a kind beats all of
+    every later kind, unless it is linked or the business itself, so few kinds need to be expanded.
     """
     kinds = _kinds(busy).where(F.col("kind.n_raters") >= min_common)
-    firsts = kinds.groupBy("kind").agg(F.min(ITEM).alias(ITEM), F.max("place").alias("last_place"))
-    cells = checkpoint(lookup(busy.select(USER, ITEM), firsts, [ITEM]).drop(ITEM))
+    firsts = kinds.groupBy("kind").agg(F.min(ITEM).alias("first_id"), F.max("place").alias("last_place"))
+    kinds = checkpoint(lookup(kinds, firsts, ["kind"]).drop("kind"))
+    cells = checkpoint(lookup(busy, kinds.where(F.col("place") == 0), [ITEM]).select(USER, "first_id", "last_place", "stars"))
     met = spread_join(as_side(cells, 1, [USER]), as_side(cells, 2, [USER]), [USER], same_keys=True)
-    related = checkpoint(met.groupBy("kind_1", "kind_2", "last_place_2").count().where(F.col("count") >= min_common))
+    weighed = met.groupBy("first_id_1", "first_id_2", "last_place_2").agg(*moments(F.col("stars_1"), F.col("stars_2")))
+    related = weighed.withColumn("weight", pearson_weight()).where((F.col("n_common") >= min_common) & (F.col("weight") > 0))
+    turn = F.row_number().over(Window.partitionBy("first_id_1").orderBy(F.desc("weight"), "first_id_2"))
+    ranked = related.select("first_id_1", turn.alias("turn"), "first_id_2", "last_place_2")
 
     linked = lookup(both_directions(links), as_side(kinds, 2), [ITEM_2])
-    n_linked = linked.groupBy(ITEM_1, "kind_2").agg(F.count("*").alias("n_linked"))
-    wanted = spread_join(as_side(kinds, 1), related, ["kind_1"]).join(n_linked, [ITEM_1, "kind_2"], "left")
+    n_linked = checkpoint(linked.groupBy(ITEM_1, "first_id_2").agg(F.count("*").alias("n_linked")))
+    n_touched = n_linked.groupBy(ITEM_1).agg(F.count("*").alias("n_touched"))
+    turns = F.explode(F.sequence(F.lit(1), k + 1 + or_zero("n_touched"))).alias("turn")
+    wanted = as_side(kinds, 1).join(n_touched, ITEM_1, "left").select(ITEM_1, "first_id_1", turns)
+    wanted = lookup(wanted, ranked, ["first_id_1", "turn"]).join(n_linked, [ITEM_1, "first_id_2"], "left")
     places = F.sequence(F.lit(0), F.least(k + or_zero("n_linked"), "last_place_2"))
-    pairs = lookup(wanted.withColumn("place_2", F.explode(places)), as_side(kinds, 2), ["kind_2", "place_2"])
+    members = as_side(kinds.drop("last_place"), 2)
+    pairs = lookup(wanted.withColumn("place_2", F.explode(places)), members, ["first_id_2", "place_2"])
     return canonical_pairs(pairs.where(F.col(ITEM_1) != F.col(ITEM_2)).select(*PAIR))
 
 
@@ -64,26 +127,3 @@ def _kinds(busy: DataFrame) -> DataFrame:
     with_stars, without_stars = kind_by(busy.drop(ITEM).columns), kind_by(busy.drop(ITEM, "stars").columns)
     kind = F.when(F.min(USER) < F.max(USER), with_stars).otherwise(without_stars)
     return checkpoint(with_position(busy.groupBy(ITEM).agg(kind.alias("kind")), [ITEM], "place", groups=["kind"]))
-
-
-def _later_places(
-    pairs: DataFrame, histories: DataFrame, kinds: DataFrame, raters: RatersByActivity, k: int
-) -> DataFrame:
-    """The linked neighbours beyond place ``k``, and one more place of a kind for each linked one in the way.
-
-    A request whose business has more links than its user has such places simply takes all those places.
-    """
-    request = pairs.columns
-    later = histories.where(F.col("place") > k).select(USER, NEIGHBOR)
-    pairs = lookup(pairs, later.groupBy(USER).agg(F.count("*").alias("n_later")), [USER])
-    links = checkpoint(both_directions(raters.casual_pairs(pairs).select(*PAIR).distinct()).toDF(ITEM, NEIGHBOR))
-    pairs = checkpoint(lookup(pairs, links.groupBy(ITEM).agg(F.count("*").alias("n_links")), [ITEM], "left"))
-    takes_all = or_zero("n_links") >= F.col("n_later")
-
-    linked = spread_join(pairs.where(~takes_all).drop("n_later"), links, [ITEM])
-    linked = checkpoint(lookup(linked, histories, [USER, NEIGHBOR]))
-    in_the_way = linked.where(F.col("place") <= k + F.col("n_links")).groupBy(*request, "kind").count()
-    further = in_the_way.withColumn("place", F.explode(F.sequence(F.lit(k + 1), k + F.col("count"))))
-    chosen = linked.where(F.col("place") > k).select(*request, NEIGHBOR)
-    chosen = chosen.union(lookup(further, kinds, ["kind", "place"]).select(*request, NEIGHBOR)).distinct()
-    return chosen.unionByName(spread_join(pairs.where(takes_all).select(request), later, [USER]))

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero, utc_date
-from tastemap.jobs.refresh import SimilarPairStore
+from tastemap.jobs.pair_store import SimilarPairStore
 from tastemap.names import CELL, ITEM, USER
 from tastemap.operators.matrix import star_totals, usable_events, usable_ratings, winning_ratings
 from tastemap.operators.quality import rating_fault
 from tastemap.sources import tables
-from tastemap.sources.keyed_table import KeyedTable
+from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.streaming.runtime import LiveTable, append_to_table, for_each_batch
-from tastemap.workspace import checkpoint
 
 
 def land_ratings(feed: DataFrame, output: str, interval: str | None = None) -> LiveTable:
@@ -51,13 +50,13 @@ def keep_rating_matrix(
 
 def keep_user_means(feed: DataFrame, ratings: DataFrame, output: str, interval: str | None = None) -> LiveTable:
     """Keep ``n_new``, ``n_ratings`` and ``mean_rating`` of each user in the feed, stored ratings included."""
-    history = checkpoint(star_totals(ratings, USER))
+    history = stored_index(star_totals(ratings, USER), [USER])
     arrived = usable_events(feed).groupBy(USER).agg(F.count("*").alias("n_new"), F.sum("stars").alias("total"))
 
     def with_history(users: DataFrame) -> DataFrame:
         n_ratings = F.col("n_new") + or_zero("n_rows")
         mean_rating = (F.col("total") + or_zero("total_stars")) / n_ratings
-        return users.join(history.join(users, USER, "left_semi"), USER, "left").select(
+        return users.join(history(users), USER, "left").select(
             USER, "n_new", n_ratings.alias("n_ratings"), mean_rating.alias("mean_rating")
         )
 

@@ -9,12 +9,13 @@ from tastemap.functions.columns import has_ids, utc_date
 from tastemap.models.store import RatingModel
 from tastemap.names import CELL
 from tastemap.operators.features import FeatureTables, n_missing_features
-from tastemap.operators.item_cf import COLD_BRANCHES, CfSettings, ServingItemCf
+from tastemap.operators.item_cf import COLD_BRANCHES, CfSettings
 from tastemap.operators.matrix import usable_events
 from tastemap.sources import tables
 from tastemap.sources.keyed_table import KeyedTable
-from tastemap.sources.versions import VersionedFolder
+from tastemap.sources.versions import Journal
 from tastemap.streaming.runtime import LiveTable, append_to_table, for_each_batch
+from tastemap.streaming.stored_cf import StoredItemCf
 
 MICROS_PER_SECOND = 1_000_000
 _ANSWERS = "request_id bigint, user_id string, business_id string, prediction double, branch string"
@@ -29,8 +30,8 @@ def answer_by_item_cf(
     settings: CfSettings = CfSettings(),
 ) -> LiveTable:
     """Append one collaborative ``prediction`` and its ``branch`` per ``request_id``, from fixed ratings."""
-    cf = ServingItemCf(ratings)
-    answers = VersionedFolder(requests.sparkSession, f"{output}/table")
+    cf = StoredItemCf(ratings, settings.k)
+    answers = Journal(requests.sparkSession, f"{output}/table")
 
     def answer(label: str, batch: DataFrame) -> None:
         answers.add_once(label, lambda version: version.write_table(cf.predict(batch, settings)))
@@ -87,7 +88,7 @@ def keep_daily_error(
 ) -> LiveTable:
     """Keep, per UTC day, how well collaborative filtering over fixed ratings predicts the arriving ones."""
     spark = feed.sparkSession
-    cf = ServingItemCf(ratings)
+    cf = StoredItemCf(ratings, settings.k)
     days = KeyedTable(spark, f"{output}/table", ["rated_on"])
     days.create(lambda: tables.from_rows(spark, [], _DAILY_ERRORS))
 

@@ -4,13 +4,15 @@ import random
 import statistics
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.operators import components, lsh, overlap, pearson, thresholds
+from tastemap.operators import components, joins, minhash, overlap, pearson, shortlist, thresholds
 from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells, winning_ratings
-from tests.support import assert_rows, ratings_of, tuples
+from tastemap.sources.tables import from_rows
+from tests.support import assert_rows, ratings_by_item, ratings_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,7 @@ def similarities(stars):
 @pytest.fixture
 def ratings(spark, stars, monkeypatch):
     monkeypatch.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
-    monkeypatch.setattr(lsh, "MAX_BUCKET_SIZE", 3)
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
     rows = [(user, item, value) for item, users in stars.items() for user, value in users.items()]
     return ratings_of(spark, [*rows, *rows[:9], (None, "b001", 3.0), ("busy0", None, 3.0)])
 
@@ -59,25 +61,44 @@ def test_crowded_buckets_lose_no_strong_neighbor(ratings, stars, similarities):
     assert_rows(lists.where("similarity >= 0.5").select("business_id", "rank", "neighbor_id"), expected)
 
 
-def test_neighbor_lists_are_exact(ratings, stars):
+def neighbor_lists(stars, k):
     def weight(a, b):
         x, y = ([stars[item][user] for user in sorted(stars[a].keys() & stars[b].keys())] for item in (a, b))
         is_defined = len(x) >= 3 and len(set(x)) > 1 and len(set(y)) > 1
         return round(statistics.correlation(x, y), 9) if is_defined else 0
 
-    expected = []
+    lists = []
     for item in stars:
         others = sorted((-weight(item, other), other) for other in stars if other != item)
-        expected += [(item, rank, other, -value) for rank, (value, other) in enumerate(others[:2], 1) if value < 0]
-    assert_rows(pearson.neighbor_table(winning_ratings(ratings), k=2).drop("n_common"), expected)
+        lists += [(item, rank, other, -value) for rank, (value, other) in enumerate(others[:k], 1) if value < 0]
+    return lists
+
+
+def test_neighbor_lists_are_exact(ratings, stars):
+    assert_rows(pearson.neighbor_table(winning_ratings(ratings), k=2).drop("n_common"), neighbor_lists(stars, 2))
 
 
-def test_a_user_who_has_rated_everything_does_not_make_all_pairs_candidates(spark):
-    users = F.explode(F.array(F.lit("everywhere"), F.col("id").cast("string")))
-    cells = spark.range(5_000).select(users.alias("user_id"), F.col("id").cast("string").alias("business_id"))
-    n_pairs_sharing_a_bucket, n_bands = 5_000 * 4_999 // 2, 50
-    n_candidates = LshIndex.hashed(cells).search().n_candidates()
-    assert n_candidates <= n_bands * lsh.MAX_BUCKET_SIZE**2 / 2 < n_pairs_sharing_a_bucket / 40
+def test_six_busy_users_with_random_stars_shortlist_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
+    draw, n_items, k = random.Random(6), 300, 5
+    stars = {f"b{n:03}": {f"busy{user}": float(draw.randint(1, 5)) for user in range(6)} for n in range(n_items)}
+    matrix = winning_ratings(ratings_of(spark, [(user, item, x) for item in stars for user, x in stars[item].items()]))
+    assert_rows(pearson.neighbor_table(matrix, k).drop("n_common"), neighbor_lists(stars, k))
+    no_links = from_rows(spark, [], "business_id_1 string, business_id_2 string")
+    assert shortlist.shortlist_pairs(matrix, no_links, k, min_common=3).count() <= 2 * k * n_items
+
+
+def test_a_crowded_bucket_is_counted_and_estimated_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 64)
+    cells = rated_cells(ratings_by_item(spark, {f"b{n:03}": ["x", "y", "z", f"a{n}", f"b{n}"] for n in range(400)}))
+    items, signatures = zip(*sorted(minhash.hashed_signatures(cells).collect()))
+    agrees = np.array(signatures)[:, None] == np.array(signatures)
+    are_mates, estimates = np.triu(agrees.reshape(400, 400, 50, 2).all(axis=3).any(axis=2), 1), agrees.mean(axis=2)
+
+    search = LshIndex.hashed(cells).search()
+    assert search.n_candidates() == are_mates.sum() > 70_000
+    expected = [(items[a], items[b], estimates[a, b]) for a, b in zip(*np.nonzero(are_mates & (estimates >= 0.5)))]
+    assert_rows(search.estimated_pairs(), expected)
 
 
 def test_billions_of_pairs_of_copies_are_counted_and_clustered_without_being_formed(spark):

@@ -3,9 +3,10 @@
 import pytest
 
 from tastemap.operators import overlap, pearson
-from tastemap.operators.item_cf import CfSettings, ItemCf
+from tastemap.operators.item_cf import CfSettings, ItemCf, with_business_pair
 from tastemap.operators.matrix import winning_ratings
 from tastemap.sources.tables import from_rows
+from tastemap.streaming.stored_cf import StoredItemCf
 from tests.support import assert_rows, ratings_of
 
 PAIRS = "user_id string, business_id string"
@@ -25,10 +26,14 @@ HISTORY = {
 }
 
 
+def history(spark):
+    ratings = [(user, *rating.split("=")) for user, text in HISTORY.items() for rating in text.split()]
+    return ratings_of(spark, [(user, item, float(stars)) for user, item, stars in ratings])
+
+
 @pytest.fixture(scope="module")
 def cf(spark):
-    ratings = [(user, *rating.split("=")) for user, text in HISTORY.items() for rating in text.split()]
-    return ItemCf(ratings_of(spark, [(user, item, float(stars)) for user, item, stars in ratings]))
+    return ItemCf(history(spark))
 
 
 def check(cf, expected, settings=CfSettings()):
@@ -62,6 +67,22 @@ def test_skipping_and_clamping(cf):
     check(cf, expected, CfSettings(on_no_overlap="skip", clamp=(1.0, 5.0)))
 
 
+def test_one_request_pairs_up_only_the_raters_of_its_business(spark, cf):
+    request, raters = from_rows(spark, [("signed", "T")], PAIRS), overlap.split_by_activity(cf.matrix)
+    paired = raters.casual_pairs(request).collect()
+    assert len(paired) == 3 * 7 and {row.user_id for row in paired} == {"r1", "r2", "r3"}
+    summed = pearson.co_ratings_for(with_business_pair(cf.candidates(request)), request, raters)
+    assert_rows(summed.groupBy("business_id_1", "business_id_2").count(), [(item, "T", 3) for item in "ABCD"])
+
+
+def test_a_stored_history_answers_batches_without_pairing_it_up_again(spark, cf, monkeypatch):
+    stored = StoredItemCf(history(spark))
+    monkeypatch.delattr(overlap.RatersByActivity, "casual_pairs")
+    monkeypatch.delattr(stored, "matrix")
+    expected = [("signed", "T", 2.75, "neighbors"), ("disjoint", "T", 3.0, "no_overlap"), (None, "T", 3.5, "cold_user")]
+    assert_rows(stored.predict(from_rows(spark, [row[:2] for row in expected], PAIRS)), expected)
+
+
 def test_a_constant_side_has_no_weight_even_if_its_sums_are_inexact(spark):
     rows = [(f"u{n}", item, stars) for n in range(7) for item, stars in (("a", 3.7), ("b", 1.1 * n))]
     assert_rows(pearson.weight_table(winning_ratings(ratings_of(spark, rows))), [("a", "b", 7, 0.0)])
