@@ -2,11 +2,13 @@
 
 Each job publishes a version with one row per request, repeats included: as ``table`` with all columns, and
 as ``csv`` in request order. Ratings that can't be used are kept under ``set_aside`` and counted in the report.
+Jobs that train a model also report, per feature, how many training rows lack it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.settings import BoostingSettings
 from tastemap.operators.blend import ALPHA, blend_predictions
-from tastemap.operators.features import AS_OF_YEAR
+from tastemap.operators.features import AS_OF_YEAR, FeatureTables
 from tastemap.operators.item_cf import CfSettings, ItemCf
 from tastemap.operators.quality import rating_fault
 from tastemap.sources.inputs import DataFolder, load_ratings, load_requests
@@ -30,7 +32,7 @@ def predict_item_cf(
     def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         return ItemCf(ratings).predict(requests, settings)
 
-    write = _answers(ratings_path, requests_path, predict)
+    write = _answers(ratings_path, requests_path, predict, {})
     return publish(spark, output, [ratings_path, requests_path], settings, write)
 
 
@@ -43,14 +45,14 @@ def predict_model(
     as_of_year: int = AS_OF_YEAR,
 ) -> Version:
     """Train boosted trees on the folder's ratings and profiles, and predict every request with them."""
-    data = DataFolder.of(spark, data_folder)
+    data, figures = DataFolder.of(spark, data_folder), {}
 
     def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
-        model = BoostedTrees.fit(TrainingSet.of(features.training_rows(ratings), settings.max_bins), settings)
+        model = _train(features, ratings, settings, figures)
         return model.score(features.attach(requests)).select(*requests.columns, "prediction")
 
-    write = _answers(data.ratings, requests_path, predict)
+    write = _answers(data.ratings, requests_path, predict, figures)
     return publish(spark, output, [*data.paths, requests_path], (data, settings, as_of_year), write)
 
 
@@ -65,24 +67,35 @@ def predict_hybrid(
     alpha: float = ALPHA,
 ) -> Version:
     """Predict every request as ``alpha`` times collaborative filtering plus the rest from boosted trees."""
-    data = DataFolder.of(spark, data_folder)
+    data, figures = DataFolder.of(spark, data_folder), {}
 
     def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
-        return blend_predictions(with_both_predictions(requests, ratings, features, settings, cf_settings), alpha)
+        train = partial(_train, features, ratings, settings, figures)
+        return blend_predictions(with_both_predictions(requests, ratings, features, train, cf_settings), alpha)
 
-    write = _answers(data.ratings, requests_path, predict)
+    write = _answers(data.ratings, requests_path, predict, figures)
     return publish(spark, output, [*data.paths, requests_path], (data, settings, as_of_year, cf_settings, alpha), write)
 
 
-def _answers(ratings_path: str, requests_path: str, predict: Callable[[DataFrame, DataFrame], DataFrame]) -> Writer:
-    """What fills a version with the predictions, the ratings set aside and the report."""
+def _train(features: FeatureTables, ratings: DataFrame, settings: BoostingSettings, figures: dict) -> BoostedTrees:
+    """Fit the trees, and note in ``figures`` what they were fitted to."""
+    training = TrainingSet.of(features.training_rows(ratings), settings.max_bins)
+    figures.update(n_train=training.n_rows, n_missing=training.n_missing)
+    return BoostedTrees.fit(training, settings)
+
+
+def _answers(
+    ratings_path: str, requests_path: str, predict: Callable[[DataFrame, DataFrame], DataFrame], figures: Mapping
+) -> Writer:
+    """What fills a version with the predictions, the ratings set aside and the report, ``figures`` included."""
 
     def write(version: Version) -> None:
         spark = version.spark
         ratings, requests = load_ratings(spark, ratings_path), load_requests(spark, requests_path)
         report(
             version,
+            figures,
             n_predictions=lambda: store_predictions(version, predict(ratings, requests)),
             set_aside=lambda: set_aside(version, ratings, rating_fault()),
         )

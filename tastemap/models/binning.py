@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import constant_array, finite_or_null, is_finite, or_zero
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # Values are counted in classes that are 0.1% wide, or 0.001 near zero. All doubles fit into 1.5 million classes.
 CLASS_WIDTH = 0.001
 
+# For some sets of features, a value in each cell of the grid that their bins span.
+Tables = Mapping[tuple[str, ...], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -66,18 +69,27 @@ class Binning:
         """The shape of the grid that the bins of some features span."""
         return tuple(len(self.edges[name]) + 2 for name in features)
 
-    def strides(self, features: Sequence[str]) -> list[int]:
-        """Per bin column, how far one bin moves a row in the flattened :meth:`grid` of ``features``."""
+    def upper_bounds(self, feature: str) -> np.ndarray:
+        """The largest value in each of a feature's bins; for the missing values, the lowest of all numbers."""
+        return np.concatenate([[np.finfo(float).min], np.nextafter([*self.edges[feature], np.inf], -np.inf)])
+
+    def cell(self, features: Sequence[str]) -> str:
+        """SQL for a binned row's position in the flattened :meth:`grid` of ``features``."""
         grid = self.grid(features)
-        steps = {name: math.prod(grid[axis + 1 :]) for axis, name in enumerate(features)}
-        return [steps.get(name, 0) for name in self.features]
-
-    def look_up(self, spark: SparkSession, features: Sequence[str], table: np.ndarray) -> Column:
-        """A binned row's entry in a table over the :meth:`grid` of ``features``."""
-        strides = self.strides(features)
-        cell = " + ".join(f"`{column}` * {step}" for column, step in zip(self.columns, strides) if step)
-        # The unused tail keeps Spark from merging equal tables of different grids, which would change its code.
-        return F.get(constant_array(spark, np.append(table, strides)), F.expr(cell))
+        return " + ".join(f"`{name}_bin` * {math.prod(grid[axis + 1 :])}" for axis, name in enumerate(features))
+
+    def with_sums(self, binned: DataFrame, sums: Mapping[str, Tables]) -> DataFrame:
+        """Add to binned rows, under each name, the sum of their entries in its tables. All tables travel as one array."""
+        entries, n_entries, columns = [np.zeros(0)], 0, {}
+        for name, tables in sums.items():
+            terms = ["0D"]
+            for features, table in tables.items():
+                terms.append(f"get(_entries, {n_entries} + {self.cell(features)})")
+                entries.append(table.ravel())
+                n_entries += table.size
+            columns[name] = F.expr(" + ".join(terms))
+        all_entries = constant_array(binned.sparkSession, np.concatenate(entries))
+        return binned.withColumn("_entries", all_entries).withColumns(columns).drop("_entries")
 
 
 def _edges(classes: pd.DataFrame, max_bins: int) -> list[float]:

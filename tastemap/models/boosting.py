@@ -1,55 +1,42 @@
-"""Gradient-boosted regression trees, trained and scored with Spark SQL.
+"""Gradient-boosted regression trees, trained and scored on Spark.
 
-Training goes in stages. A stage draws its features and deals the rows into folds at random; each of its trees
-samples its own choice of those folds. A single ``groupBy`` then yields all that the trees need, at every depth:
-the count and residual sum of each fold in each cell of the grid of the features' bins. The trees are still fitted
-one after another, because a tree's effect on the residuals is constant within a cell. 350 trees of depth 18 thus
-take 14 passes over the rows, where aggregating once per tree and level, as MLlib does, takes up to 6,300.
+Every tree draws its own rows and features. One pass over the rows then yields all that the tree needs at every
+depth: the count and residual sum in each cell of the grid of its features' bins. 350 trees of depth 18 thus take
+350 passes, where aggregating once per tree and level, as MLlib does, takes up to 6,300. Trees over the same features
+add up to one table over their grid, and scoring is a sum of table lookups inside generated code.
 
-A stage's trees add up to one table over its grid, and scoring is a sum of table lookups inside generated
-code. Histograms and tables have at most ``max_bins ** features`` cells, however many rows there are.
+Many features or bins make that grid too large. Such trees take one pass per level instead, and are scored by walking
+them. Either way the trees are the same, and what leaves the executors has a bounded size however many rows there are.
 """
 
 from __future__ import annotations
 
-import math
-import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import accumulate, islice
-from operator import sub
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import constant_array
-from tastemap.models.binning import Binning
+from tastemap.models.binning import Binning, Tables
+from tastemap.models.residuals import RESIDUAL_STEP, Residuals
 from tastemap.models.settings import BoostingSettings
-from tastemap.models.trees import grow_tree
+from tastemap.models.trees import Tree, grow_tree
 from tastemap.names import DEFAULT_STARS
 from tastemap.operators.features import FEATURES
-from tastemap.workspace import cached, checkpoint
-
-# Settings are refused if a stage's histogram could have more cells than this (32,768 * 10 by default).
-MAX_HISTOGRAM_CELLS = 2**23
-
-# Residuals are summed as multiples of this step. Such sums are exact, so row order can't change a model.
-RESIDUAL_STEP = 2.0**-16
-
-# Models that train side by side choose their splits in turn, which is faster than contending for the interpreter.
-_choosing_splits = threading.Lock()
+from tastemap.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Binned training rows, stored once for any number of passes and models."""
+    """Binned training rows, stored once for any number of models. ``n_missing`` counts the rows that lack a feature."""
 
     rows: DataFrame
     binning: Binning
     n_rows: int
     mean_label: float
+    n_missing: Mapping[str, int]
 
     @classmethod
     def of(
@@ -63,143 +50,70 @@ class TrainingSet:
 
         Row samples are drawn from a hash of ``row_key``, so a task that is run again draws the same rows.
         """
-        rows = labelled.select(*features, "label", F.xxhash64(*row_key).alias("row_hash"))
-        rows = checkpoint(rows.hint("rebalance", "row_hash"))
+        rows = checkpoint(labelled.select(*features, "label", F.xxhash64(*row_key).alias("row_hash")))
         binning = Binning.fit(rows, features, max_bins)
-        binned = checkpoint(binning.apply(rows).drop(*features))
-        n_rows, mean_label = binned.agg(F.count("*"), F.avg(_in_steps(F.col("label")))).first()
-        return cls(binned, binning, n_rows, mean_label if n_rows else DEFAULT_STARS)
-
-
-@dataclass(frozen=True, eq=False)
-class Stage:
-    """Consecutive trees over the same features: per grid cell, their summed value and the training rows."""
-
-    features: tuple[str, ...]
-    n_trees: int
-    values: np.ndarray
-    n_rows: np.ndarray
+        binned = binning.apply(rows).drop(*features)
+        mean_label = F.avg(F.rint(F.col("label") / RESIDUAL_STEP)) * RESIDUAL_STEP
+        missing = [F.count_if(F.col(column) == 0) for column in binning.columns]
+        n_rows, mean_label, *n_missing = binned.agg(F.count("*"), mean_label, *missing).first()
+        return cls(binned, binning, n_rows, mean_label if n_rows else DEFAULT_STARS, dict(zip(features, n_missing)))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: a row's prediction is ``base`` plus the value of its cell in every stage."""
+    """A fitted model: a row's prediction is ``base`` plus the value of the leaf that it reaches in every tree."""
 
     settings: BoostingSettings
     binning: Binning
     base: float
-    stages: tuple[Stage, ...] = ()
+    trees: tuple[Tree, ...] = ()
 
     @classmethod
     def fit(cls, training: TrainingSet, settings: BoostingSettings = BoostingSettings()) -> BoostedTrees:
-        """Fit the trees to squared error, starting from the mean label.
-
-        Every pass looks up one table per set of features that any stage will draw, all zeros at first. Only
-        the tables' content changes from pass to pass, so the executors compile the query once.
-        """
-        spark, binning = training.rows.sparkSession, training.binning
-        first_trees = range(0, settings.n_trees, settings.trees_per_stage)
-        draws = list(islice(_feature_draws(binning, settings), len(first_trees)))
-        tables = {features: np.zeros(binning.grid(features)) for features in draws}
-        fitted = {features: binning.look_up(spark, features, table) for features, table in tables.items()}
-        stages = []
-        with cached(training.rows):
-            for first_tree, features in zip(first_trees, draws):
-                residual = reduce(sub, fitted.values(), F.col("label") - training.mean_label)
-                stages.append(_fit_stage(training, residual, features, first_tree, settings))
-                tables[features] += stages[-1].values
-                fitted[features] = binning.look_up(spark, features, tables[features])
-        return cls(settings, binning, training.mean_label, tuple(stages))
+        """Fit the trees to squared error, starting from the mean label."""
+        binning, random, trees = training.binning, np.random.default_rng(settings.seed), []
+        n_drawn = max(1, int(settings.feature_fraction * len(binning.features)))
+        with Residuals(training.rows, binning, training.n_rows, training.mean_label) as residuals:
+            for _ in range(settings.n_trees):
+                drawn = np.sort(random.choice(len(binning.features), n_drawn, replace=False))
+                features = tuple(binning.features[index] for index in drawn)
+                sample = residuals.sample(features, settings.row_fraction, salt=int(random.integers(2**63)))
+                trees.append(grow_tree(features, binning.grid(features), sample, settings))
+                residuals.subtract(trees[-1])
+        return cls(settings, binning, training.mean_label, tuple(trees))
 
     @property
     def n_trees(self) -> int:
         """The number of trees."""
-        return sum(stage.n_trees for stage in self.stages)
-
-    @property
-    def cuts(self) -> list[int]:
-        """The numbers of trees after which a stage ends."""
-        return list(accumulate(stage.n_trees for stage in self.stages))
+        return len(self.trees)
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, not clamped, to batch or streaming rows that have the model's features."""
-        prediction = self.predictions(rows.sparkSession, [self.n_trees])[self.n_trees]
-        return self.binning.apply(rows).select(*rows.columns, prediction.alias(name))
-
-    def predictions(self, spark: SparkSession, cuts: Sequence[int]) -> dict[int, Column]:
-        """For binned rows, the prediction of the model cut to each of the given numbers of trees."""
-        if not set(cuts) <= set(self.cuts):
-            raise ValueError(f"the model can be cut only between stages, after {self.cuts} trees")
-        prediction, n_stages_added, by_cut = F.lit(self.base), 0, {}
-        for cut in sorted(cuts):
-            n_stages = self.cuts.index(cut) + 1
-            for stage in merge_stages(self.stages[n_stages_added:n_stages]):
-                prediction += self.binning.look_up(spark, stage.features, stage.values)
-            by_cut[cut], n_stages_added = prediction, n_stages
-        return by_cut
-
-
-def merge_stages(stages: Sequence[Stage]) -> list[Stage]:
-    """Add up the stages that share their features, so that a row needs one lookup per set of features."""
-    merged: dict[tuple[str, ...], Stage] = {}
-    for stage in stages:
-        if earlier := merged.get(stage.features):
-            stage = replace(stage, n_trees=earlier.n_trees + stage.n_trees, values=earlier.values + stage.values)
-        merged[stage.features] = stage
-    return list(merged.values())
-
-
-def _feature_draws(binning: Binning, settings: BoostingSettings) -> Iterator[tuple[str, ...]]:
-    """Random subsets of the features, preferring the least used so that none misses out in a few stages."""
-    features = binning.features
-    n_drawn = max(1, int(settings.feature_fraction * len(features)))
-    largest_grid = math.prod(sorted(binning.grid(features))[-n_drawn:])
-    if largest_grid * settings.n_folds > MAX_HISTOGRAM_CELLS:
-        raise ValueError("histograms would be too large: lower max_bins or feature_fraction")
-    random = np.random.default_rng(settings.seed)
-    uses = np.zeros(len(features))
-    while True:
-        drawn = np.sort(np.argsort(uses + random.random(len(features)))[:n_drawn])
-        uses[drawn] += 1
-        yield tuple(features[index] for index in drawn)
-
-
-def _fit_stage(
-    training: TrainingSet, residual: Column, features: tuple[str, ...], first_tree: int, settings: BoostingSettings
-) -> Stage:
-    """Aggregate once, then grow each tree on what the stage's earlier trees leave of its folds' histogram."""
-    n_trees = min(settings.trees_per_stage, settings.n_trees - first_tree)
-    counts, sums = _histogram(training, residual, features, f"{settings.seed}/{first_tree}", settings.n_folds)
-    random = np.random.default_rng([settings.seed, first_tree])
-    values = np.zeros(training.binning.grid(features))
-    with _choosing_splits:
-        for _ in range(n_trees):
-            folds = random.choice(settings.n_folds, round(settings.row_fraction * settings.n_folds), replace=False)
-            n_sampled = counts[folds].sum(axis=0)
-            unexplained = sums[folds].sum(axis=0) - n_sampled * values
-            values += settings.learning_rate * grow_tree(n_sampled, unexplained, settings).value
-    return Stage(features, n_trees, values, counts.sum(axis=0))
-
-
-def _histogram(
-    training: TrainingSet, residual: Column, features: tuple[str, ...], salt: str, n_folds: int
-) -> np.ndarray:
-    """The row counts and the residual sums, each with an axis for the folds and one per feature."""
-    binning = training.binning
-    strides = constant_array(training.rows.sparkSession, np.array(binning.strides(features)))
-    cell = " + ".join(f"`{column}` * get(strides, {axis})" for axis, column in enumerate(binning.columns))
-    fold = F.pmod(F.xxhash64("row_hash", F.lit(salt)), F.lit(n_folds))
-    filled = (
-        training.rows.withColumn("strides", strides)
-        .groupBy(fold.alias("fold"), F.expr(cell).alias("cell"))
-        .agg(F.count("*").alias("count"), F.sum(_in_steps(residual)).alias("sum"))
-        .toArrow()
-    )
-    grid = binning.grid(features)
-    histogram = np.zeros((2, n_folds, math.prod(grid)))
-    histogram[:, filled["fold"].to_numpy(), filled["cell"].to_numpy()] = filled["count"], filled["sum"]
-    return histogram.reshape(2, n_folds, *grid)
-
-
-def _in_steps(value: Column) -> Column:
-    return F.rint(value / RESIDUAL_STEP) * RESIDUAL_STEP
+        return self.with_predictions(self.binning.apply(rows), {name: self.n_trees}).select(*rows.columns, name)
+
+    def with_predictions(self, binned: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
+        """Add to binned rows, under each name, the prediction of the model cut to that many trees."""
+        looked_up = self.binning.with_sums(binned, {name: summed_tables(self.trees[:n]) for name, n in cuts.items()})
+        return looked_up.withColumns(
+            {name: self.base + F.col(name) + self._walked(self.trees[:n]) for name, n in cuts.items()}
+        )
+
+    def _walked(self, trees: Sequence[Tree]) -> Column:
+        """The summed values of those of the trees that have no table."""
+        axis_of = self.binning.features.index
+        walks = [(list(map(axis_of, tree.features)), replace(tree)) for tree in trees if not tree.has_table]
+
+        def walk(*columns: pa.Array) -> pa.Array:
+            bins = np.array([column.to_numpy() for column in columns])
+            return pa.array(sum(tree.predict(bins[axes]) for axes, tree in walks))
+
+        return F.arrow_udf(walk, "double")(*self.binning.columns) if walks else F.lit(0.0)
+
+
+def summed_tables(trees: Sequence[Tree]) -> Tables:
+    """The tables of those trees that have one, added up so that a row needs one lookup per set of features."""
+    tables = {}
+    for tree in trees:
+        if tree.has_table:
+            tables[tree.features] = tables.get(tree.features, 0.0) + tree.table
+    return tables

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows
 from tastemap.functions.metrics import rmse
-from tastemap.models.boosting import BoostedTrees, Stage, TrainingSet, merge_stages
+from tastemap.models.binning import Tables
+from tastemap.models.boosting import BoostedTrees, TrainingSet, summed_tables
 from tastemap.operators.ordering import with_position
 from tastemap.workspace import checkpoint
 
@@ -21,11 +22,11 @@ def learning_curve(
     model: BoostedTrees, training: TrainingSet, validation: DataFrame, cuts: Sequence[int]
 ) -> DataFrame:
     """Row counts and errors on both sets of the model cut to its first ``n_trees`` trees, in one pass."""
-    staged = model.predictions(validation.sparkSession, cuts)
     columns = [*model.binning.columns, "label"]
     rows = training.rows.select(*columns, F.lit(True).alias("is_training"))
     rows = rows.union(model.binning.apply(validation).select(*columns, F.lit(False)))
-    errors = rows.select("is_training", *[(staged[n] - F.col("label")).alias(f"error_{n}") for n in cuts])
+    rows = model.with_predictions(rows, {f"after_{n}": n for n in cuts})
+    errors = rows.select("is_training", *[(F.col(f"after_{n}") - F.col("label")).alias(f"error_{n}") for n in cuts])
     is_training = F.col("is_training")
     return errors.agg(
         as_rows(
@@ -92,38 +93,47 @@ def permutation_importance(model: BoostedTrees, validation: DataFrame, seed: int
     )
 
 
-def explain(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+def explain(model: BoostedTrees, rows: DataFrame, background: TrainingSet) -> DataFrame:
     """Add ``base_value``, one ``<feature>_contribution`` each, and ``prediction``, which is their sum.
 
-    The base value is the mean prediction over the training rows. Contributions are exact Shapley values
-    with those rows as the background. They add up over stages, and within a stage they are again a table.
+    The base value is the mean prediction over the ``background`` rows, and the contributions are exact Shapley values
+    against them. They add up over trees, and for trees over the same features they are again a table. So this needs
+    a model whose trees all have one.
     """
-    spark = rows.sparkSession
-    contributions = dict.fromkeys(model.binning.features, F.lit(0.0))
-    base_value = model.base
-    for stage in merge_stages(model.stages):
-        base_value += _expected(stage, known=()).item()
-        for axis, name in enumerate(stage.features):
-            contributions[name] += model.binning.look_up(spark, stage.features, _shapley(stage, axis))
-    parts = {"base_value": F.lit(base_value)}
-    parts |= {f"{name}_contribution": value for name, value in contributions.items()}
-    explained = model.binning.apply(rows).withColumns(parts)
+    if not all(tree.has_table for tree in model.trees):
+        raise ValueError("only trees with few enough features and bins for a table can be explained")
+    tables, base_value = summed_tables(model.trees), model.base
+    contributions = {f"{name}_contribution": {} for name in model.binning.features}
+    for features, shares in _shares(background, list(tables)).items():
+        base_value += _expected(tables[features], shares, known=()).item()
+        for axis, name in enumerate(features):
+            contributions[f"{name}_contribution"][features] = _shapley(tables[features], shares, axis)
+    explained = model.binning.with_sums(model.binning.apply(rows), contributions).withColumn("base_value", F.lit(base_value))
+    parts = ["base_value", *contributions]
     return explained.select(*rows.columns, *parts, sum(map(F.col, parts)).alias("prediction"))
 
 
-def _expected(stage: Stage, known: tuple[int, ...]) -> np.ndarray:
-    """A stage's mean value when the ``known`` axes are fixed and the others vary as in training."""
-    unknown = tuple(axis for axis in range(stage.values.ndim) if axis not in known)
-    shares = stage.n_rows.sum(axis=known, keepdims=True) / max(stage.n_rows.sum(), 1)
-    return (stage.values * shares).sum(axis=unknown, keepdims=True)
+def _shares(training: TrainingSet, feature_sets: Sequence[tuple[str, ...]]) -> Tables:
+    """The share of the rows in each cell of each grid, counted in one pass."""
+    cells = F.posexplode(F.array(*[F.expr(training.binning.cell(features)) for features in feature_sets]))
+    counts = training.rows.select(cells.alias("grid", "cell")).groupBy("grid", "cell").count().toArrow().to_pandas()
+    shares = [np.zeros(training.binning.grid(features)) for features in feature_sets]
+    for grid, filled in counts.groupby("grid"):
+        shares[grid].put(filled["cell"], filled["count"] / training.n_rows)
+    return dict(zip(feature_sets, shares))
 
 
-def _shapley(stage: Stage, axis: int) -> np.ndarray:
-    n_axes = stage.values.ndim
-    others = [other for other in range(n_axes) if other != axis]
-    table = np.zeros(stage.values.shape)
-    for size in range(n_axes):
+def _expected(values: np.ndarray, shares: np.ndarray, known: tuple[int, ...]) -> np.ndarray:
+    """A table's mean value when the ``known`` axes are fixed and the others vary as in the background."""
+    unknown = tuple(axis for axis in range(values.ndim) if axis not in known)
+    return (values * shares.sum(axis=known, keepdims=True)).sum(axis=unknown, keepdims=True)
+
+
+def _shapley(values: np.ndarray, shares: np.ndarray, axis: int) -> np.ndarray:
+    others = [other for other in range(values.ndim) if other != axis]
+    table = np.zeros(values.shape)
+    for size in range(values.ndim):
         for known in combinations(others, size):
-            gained = _expected(stage, (*known, axis)) - _expected(stage, known)
-            table += gained / (n_axes * math.comb(n_axes - 1, size))
+            gained = _expected(values, shares, (*known, axis)) - _expected(values, shares, known)
+            table += gained / (values.ndim * math.comb(values.ndim - 1, size))
     return table

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-# Rows are sampled by folds, of which there are at least ten so that the trees of a stage see different samples.
-_FOLD_COUNTS = range(10, 101)
+# Node numbers must fit in 64 bits, and bins in 16.
+_MOST_LEVELS, _MOST_BINS = 62, 2**16
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How the trees are grown. The defaults are the production model's.
 
-    ``l1`` and ``l2`` penalize leaf values. Each tree sees a random ``row_fraction`` of the rows, to the nearest
-    percent. Features are cut into at most ``max_bins`` bins, one of them for missing values. A ``feature_fraction``
-    of them is drawn for each stage of ``trees_per_stage`` trees, and a stage costs one pass over the training rows.
+    ``l1`` and ``l2`` penalize leaf values. Each tree draws its own ``row_fraction`` of the rows and its own
+    ``feature_fraction`` of the features. Features are cut into at most ``max_bins`` bins, one of them for missing values.
     """
 
     n_trees: int = 350
@@ -28,22 +26,15 @@ class BoostingSettings:
     l2: float = 7.5738
     seed: int = 1234
     max_bins: int = 32
-    trees_per_stage: int = 25
 
     def __post_init__(self) -> None:
-        if min(self.n_trees, self.max_depth, self.min_leaf_rows, self.trees_per_stage) < 1:
-            raise ValueError("n_trees, max_depth, min_leaf_rows and trees_per_stage must be at least 1")
+        if min(self.n_trees, self.min_leaf_rows) < 1 or not 1 <= self.max_depth <= _MOST_LEVELS:
+            raise ValueError(f"n_trees and min_leaf_rows must be at least 1, and max_depth from 1 to {_MOST_LEVELS}")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise ValueError("learning_rate, row_fraction and feature_fraction must lie in (0, 1]")
-        if min(self.l1, self.l2) < 0 or self.max_bins < 3:
-            raise ValueError("penalties can't be negative, and max_bins must be at least 3")
-
-    @property
-    def n_folds(self) -> int:
-        """The fewest folds of which ``row_fraction`` is a whole number."""
-        whole = (n for n in _FOLD_COUNTS if math.isclose(n * self.row_fraction, round(n * self.row_fraction)))
-        return next(whole, _FOLD_COUNTS[-1])
+        if min(self.l1, self.l2) < 0 or not 3 <= self.max_bins <= _MOST_BINS:
+            raise ValueError(f"penalties can't be negative, and max_bins must be from 3 to {_MOST_BINS}")
 
 
 # A smaller model with larger steps, for jobs that train several models or train one along the way.
-QUICK_SETTINGS = BoostingSettings(n_trees=60, max_depth=6, learning_rate=0.1, trees_per_stage=10)
+QUICK_SETTINGS = BoostingSettings(n_trees=60, max_depth=6, learning_rate=0.1)

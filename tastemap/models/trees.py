@@ -1,121 +1,179 @@
-"""Choosing the splits of one regression tree from a histogram that Spark has aggregated.
+"""Regression trees over binned features, grown level by level from histograms.
 
-Under squared error a tree depends on its rows only through their number and their residual sum in each cell
-of the grid of feature bins. Leaves are penalized, and missing values take the better side of every split,
-as in Chen and Guestrin (KDD 2016).
+Under squared error a split depends on a node's rows only through their number and their residual sum in each bin
+of each feature. Leaves are penalized, and missing values take the better side of every split, as in Chen and
+Guestrin (KDD 2016).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
 from tastemap.models.settings import BoostingSettings
+from tastemap.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A split must lower the penalized squared error by more than this.
 MIN_GAIN = 1e-6
 
+# No histogram or lookup table has more cells. Beyond it a tree takes more passes, and comes out the same.
+MAX_CELLS = 2**18
 
-@dataclass(frozen=True)
-class Tree:
-    """A tree laid out over its grid: per cell, the number of its ``leaf`` and that leaf's ``value``."""
-
-    leaf: np.ndarray
-    value: np.ndarray
-    depth: int
-
-
-@dataclass(frozen=True)
-class _Splits:
-    """Per node of a level: its best split's gain, axis, last bin on the left, and side for missing values."""
+LEAF = -1
+NODE = np.dtype(
+    [("axis", "i1"), ("last_left", "i4"), ("missing_right", "?"), ("left", "i4"), ("n_rows", "i8"), ("value", "f8")]
+)
 
-    gain: np.ndarray
-    axis: np.ndarray
-    last_left: np.ndarray
-    missing_right: np.ndarray
+# The filled slots in ascending order, and under each its row count and its residual sum.
+Histogram = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The nodes at one depth, and the grid cells in them.
+@dataclass(frozen=True, eq=False)
+class Tree:
+    """A tree over some ``features``, whose bins span ``grid``. Bin 0 holds the missing values.
 
-    Per cell: its position in ``cells``, its ``node``, its count and sum in ``stats``, and its ``bins``. Each node
-    numbers its bins anew, missing values at 0, and ``widths`` says how many it has on every axis. Deep nodes
-    span few bins, so a level costs no more than its cells however many nodes it has.
+    ``nodes`` lie in level order. An inner node sends the bins up to ``last_left`` of the feature ``axis`` to the node
+    ``left``, and the others to the node after that. ``n_rows`` counts the sampled rows that reached a node.
     """
 
-    cells: np.ndarray
-    node: np.ndarray
-    stats: np.ndarray
-    bins: np.ndarray
-    widths: np.ndarray
-
-
-def grow_tree(counts: np.ndarray, sums: np.ndarray, settings: BoostingSettings) -> Tree:
-    """Grow a tree level by level. Both arrays have one axis per feature, with the missing values at 0."""
-    grid, cells = counts.shape, np.arange(counts.size)
-    stats, bins = np.stack([counts.ravel(), sums.ravel()]), np.indices(grid).reshape(len(grid), -1)
-    level = _Level(cells, np.zeros_like(cells), stats, bins, np.array([grid]))
-    leaf, value, n_numbered = np.empty_like(cells), np.empty(counts.size), 0
-    for depth in range(settings.max_depth + 1):
-        totals = np.array([np.bincount(level.node, stat) for stat in level.stats])
-        leaf[level.cells] = n_numbered + level.node
-        value[level.cells] = _leaf_value(*totals, settings)[level.node]
-        n_numbered += len(level.widths)
-        splits = _best_splits(level, totals, settings)
-        if depth == settings.max_depth or not (splits.gain > MIN_GAIN).any():
-            break
-        level = _children(level, splits)
-    return Tree(leaf.reshape(grid), value.reshape(grid), depth)
-
-
-def _best_splits(level: _Level, totals: np.ndarray, settings: BoostingSettings) -> _Splits:
-    """Try a split after every bin. The bins of all nodes and axes lie end to end, one run of slots for each."""
-    n_axes, lengths = level.widths.shape[1], level.widths.ravel()
-    starts = np.cumsum(lengths) - lengths
-    run = np.repeat(np.arange(len(lengths)), lengths)
-    node, first, node_starts = run // n_axes, starts[run], starts[::n_axes]
-
-    slots = starts.reshape(-1, n_axes).T.take(level.node, axis=1) + level.bins
-    histogram = np.array([np.bincount(slots.ravel(), np.tile(stat, n_axes), len(run)) for stat in level.stats])
-    running = histogram.cumsum(axis=1)
-    without_missing = running - running.take(first, axis=1)
-    left = np.stack([without_missing + histogram.take(first, axis=1), without_missing], axis=1)
-    right = totals.take(node, axis=1)[:, None] - left
+    features: tuple[str, ...]
+    grid: tuple[int, ...]
+    nodes: np.ndarray
+
+    @property
+    def has_table(self) -> bool:
+        """Whether the grid is small enough for :attr:`table`."""
+        return fits_in_table(self.grid)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The tree's value in every cell of its grid."""
+        return self.predict(np.indices(self.grid).reshape(len(self.grid), -1)).reshape(self.grid)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The value for each column of ``bins``, which has one row per feature of the tree."""
+        return self.nodes["value"].take(self.leaves(bins))
+
+    def leaves(self, bins: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each column of ``bins`` reaches, from the root or from its node in ``start``."""
+        axis, last_left, missing_right, left = (np.ascontiguousarray(self.nodes[name]) for name in NODE.names[:4])
+        reached = np.zeros(bins.shape[1], dtype=np.intp) if start is None else start.copy()
+        is_inner, first_bin = axis != LEAF, axis.astype(np.intp) * bins.shape[1]
+        moving = np.flatnonzero(is_inner.take(reached))
+        while len(moving):
+            node = reached.take(moving)
+            tested = bins.take(first_bin.take(node) + moving)
+            child = left.take(node) + ((tested > last_left.take(node)) | ((tested == 0) & missing_right.take(node)))
+            reached[moving] = child
+            moving = moving.compress(is_inner.take(child))
+        return reached
+
+
+# Given the tree so far and some of its leaves in ascending order, their :func:`node_histogram`.
+Summarizer = Callable[[Tree, np.ndarray], Histogram]
+
+
+def fits_in_table(grid: tuple[int, ...]) -> bool:
+    """Whether a histogram or table may have a cell for every combination of these bins."""
+    return math.prod(grid) <= MAX_CELLS
+
+
+def grow_tree(
+    features: tuple[str, ...], grid: tuple[int, ...], summarize: Summarizer, settings: BoostingSettings
+) -> Tree:
+    """Split leaves for as long as that gains. The values are scaled by the learning rate."""
+    tree = Tree(features, grid, _leaves(np.zeros((2, 1)), settings))
+    splittable, nodes_per_pass = np.array([0]), max(MAX_CELLS // (len(grid) * max(grid)), 1)
+    for _ in range(settings.max_depth):
+        n_earlier = len(tree.nodes)
+        for first in range(0, len(splittable), nodes_per_pass):
+            leaves = splittable[first : first + nodes_per_pass]
+            tree = _with_splits(tree, leaves, summarize(tree, leaves), settings)
+        splittable = n_earlier + np.flatnonzero(tree.nodes["n_rows"][n_earlier:] >= 2 * settings.min_leaf_rows)
+    return tree
+
+
+def histogram_of(slots: np.ndarray, counts: np.ndarray | None, sums: np.ndarray) -> Histogram:
+    """Add up entries by slot. Without ``counts``, each entry is one row."""
+    n_rows = np.bincount(slots, counts)
+    filled = np.flatnonzero(n_rows > 0)
+    return filled, np.stack([n_rows.take(filled), np.bincount(slots, sums).take(filled)]).astype(np.float64)
+
+
+def merged(one: Histogram, other: Histogram) -> Histogram:
+    """The histogram of the rows of both."""
+    return histogram_of(np.concatenate([one[0], other[0]]), *np.concatenate([one[1], other[1]], axis=1))
+
+
+def node_histogram(
+    tree: Tree, leaves: np.ndarray, reached: np.ndarray, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray
+) -> Histogram:
+    """The histogram with a slot for each of ``leaves``, feature and bin, of entries that have ``reached`` a leaf."""
+    n_axes, width = len(tree.grid), max(tree.grid)
+    place = np.full(len(tree.nodes), -1)
+    place[leaves] = np.arange(len(leaves)) * n_axes * width
+    inside = np.flatnonzero(place.take(reached) >= 0)
+    slots = bins.take(inside, axis=1) + (place.take(reached.take(inside)) + np.arange(n_axes)[:, None] * width)
+    return histogram_of(slots.ravel(), np.tile(counts.take(inside), n_axes), np.tile(sums.take(inside), n_axes))
+
+
+class GridSummarizer:
+    """Answers for every level of a tree from one histogram whose slots are the cells of the tree's grid."""
+
+    def __init__(self, grid: tuple[int, ...], histogram: Histogram) -> None:
+        cells, self.stats = histogram
+        self.bins, self.reached = np.array(np.unravel_index(cells, grid)), np.zeros_like(cells)
+
+    def __call__(self, tree: Tree, leaves: np.ndarray) -> Histogram:
+        self.reached = tree.leaves(self.bins, self.reached)
+        return node_histogram(tree, leaves, self.reached, self.bins, *self.stats)
+
+
+def _with_splits(tree: Tree, leaves: np.ndarray, histogram: Histogram, settings: BoostingSettings) -> Tree:
+    """Try a split after every filled bin, with the missing values on either side, and take each leaf's best."""
+    slots, stats = histogram
+    if not len(slots):
+        return tree
+    n_axes = len(tree.grid)
+    run, last_left = np.divmod(slots, max(tree.grid))
+    run_starts = np.flatnonzero(np.diff(run, prepend=-1))
+    running = stats.cumsum(axis=1)
+    totals = np.add.reduceat(stats, run_starts, axis=1)
+    with_missing = running - (running - stats).take(run_starts, axis=1).take(run, axis=1)
+    missing = (stats.take(run_starts, axis=1) * (last_left[run_starts] == 0)).take(run, axis=1)
+    left = np.stack([with_missing, with_missing - missing], axis=1)
+    right = totals.take(run, axis=1)[:, None] - left
     by_side = _benefit(*left, settings) + _benefit(*right, settings)
     by_side *= np.minimum(left[0], right[0]) >= settings.min_leaf_rows
 
-    benefit = np.maximum(*by_side)
-    most = np.maximum.reduceat(benefit, node_starts)
-    winners = np.flatnonzero(benefit == most[node])
-    best = winners[np.searchsorted(winners, node_starts)]
-    gain = most - _benefit(*totals, settings)
-    return _Splits(gain, run[best] % n_axes, best - first[best], by_side[1, best] > by_side[0, best])
-
-
-def _children(level: _Level, splits: _Splits) -> _Level:
-    """The next level: a left and a right node for each split that gains enough."""
-    taken = splits.gain > MIN_GAIN
-    staying = np.flatnonzero(taken[level.node])
-    per_cell = (level.cells, level.node, level.stats, level.bins)
-    cells, node, stats, bins = (array.take(staying, axis=-1) for array in per_cell)
-
-    on_split_axis = splits.axis[node] * len(cells) + np.arange(len(cells))
-    tested, last_left = bins.take(on_split_axis), splits.last_left[node]
-    above = tested > last_left
-    bins.put(on_split_axis, tested - above * last_left)
-    child = 2 * (np.cumsum(taken) - 1)[node] + (above | ((tested == 0) & splits.missing_right[node]))
-
-    widths = np.repeat(level.widths[taken], 2, axis=0)
-    lefts = np.arange(0, len(widths), 2)
-    widths[lefts, splits.axis[taken]] = splits.last_left[taken] + 1
-    widths[lefts + 1, splits.axis[taken]] -= splits.last_left[taken]
-    return _Level(cells, child, stats, bins, widths)
-
-
-def _leaf_value(count: np.ndarray, total: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    return np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0) / np.maximum(count + settings.l2, 1)
+    benefit, leaf_starts, totals = np.maximum(*by_side), run_starts[::n_axes], totals[:, ::n_axes]
+    most = np.maximum.reduceat(benefit, leaf_starts)
+    winners = np.flatnonzero(benefit == most.take(run // n_axes))
+    gains = most - _benefit(*totals, settings) > MIN_GAIN
+    best = winners[np.searchsorted(winners, leaf_starts)][gains]
+    side = (by_side[1, best] > by_side[0, best]).astype(np.intp)
+
+    children = np.stack([left[:, side, best], right[:, side, best]], axis=2).reshape(2, -1)
+    nodes = np.concatenate([tree.nodes, _leaves(children, settings)])
+    nodes[leaves] = _leaves(totals, settings)
+    first_children = len(tree.nodes) + 2 * np.arange(len(best))
+    for name, values in zip(NODE.names, (run[best] % n_axes, last_left[best], side, first_children)):
+        nodes[name][leaves[gains]] = values
+    return replace(tree, nodes=nodes)
+
+
+def _leaves(stats: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    count, total = stats
+    best_value = np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0) / np.maximum(count + settings.l2, 1)
+    leaves = np.zeros(len(count), dtype=NODE)
+    leaves["axis"], leaves["n_rows"], leaves["value"] = LEAF, count, settings.learning_rate * best_value
+    return leaves
 
 
 def _benefit(count: np.ndarray, total: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tastemap.jobs import delivery, nightly, refresh
 from tastemap.operators import quality
+from tastemap.operators.features import item_features, user_features
+from tastemap.operators.profile_keys import key_report
 from tastemap.plans import common_sql as sql
 from tastemap.plans import delivery_sql
 from tastemap.sources import formats
 from tastemap.sources.tables import read_table, table_path
+from tastemap.sources.versions import Version, publish
 from tastemap.workspace import checkpoint, new_folder
 
 _FORMATS = {
@@ -82,6 +85,37 @@ GROUP BY table_name, outcome
 """
 
 
+def profile_key_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The keys in the delivered profiles, with a report of how often each model feature would be missing."""
+    features_of = {"user_lines": user_features, "business_lines": item_features}
+
+    def keys_in(table: str) -> DataFrame:
+        keys = key_report(read_table(spark, data_dir, table), _FORMATS[table], features_of[table])
+        return keys.select(F.lit(table).alias("table_name"), "*")
+
+    def write(version: Version) -> None:
+        keys = version.write_table(reduce(DataFrame.union, map(keys_in, features_of)))
+        version.write_json({"n_missing": dict(keys.select("feature", "n_missing").dropna().collect())})
+
+    output, inputs = output or new_folder(spark, "profile_key_report"), [table_path(data_dir, name) for name in features_of]
+    return publish(spark, output, inputs, "profile_key_report", write).read_table().drop("feature")
+
+
+PROFILE_KEY_REPORT_SQL = f"""
+WITH {delivery_sql.USERS}, {delivery_sql.BUSINESSES}, {delivery_sql.MISSING_FEATURES},
+held AS (
+    SELECT table_name, key_name, count(*) AS n_present
+    FROM (SELECT table_name, unnest(list_distinct(json_keys(doc))) AS key_name FROM accepted) GROUP BY ALL
+)
+SELECT table_name, key_name, (SELECT count(*) FROM accepted a WHERE a.table_name = k.table_name) AS n_lines,
+    coalesce(n_present, 0) AS n_present, n_missing, CASE
+        WHEN n_missing IS NULL AND key_name <> replace(table_name, 'lines', 'id') THEN 'ignored'
+        WHEN n_missing = (SELECT count(*) FROM accepted a WHERE a.table_name = k.table_name) THEN 'all_missing'
+        ELSE 'read' END AS status
+FROM (SELECT * FROM held FULL JOIN missing USING (table_name, key_name)) k
+"""
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in the four stored inputs before a run."""
     names = ("ratings", "score_requests", "user_profiles", "business_profiles")

@@ -95,6 +95,24 @@ delivered_businesses AS (
     FROM classified_business_lines WHERE outcome = 'loaded'
 )"""
 
+_FEATURE_VALUES = [
+    *[("user_lines", key, _double(key)) for key in ("review_count", "average_stars")],
+    ("user_lines", "member_since", f"if(regexp_matches({_string('member_since')}, '^[0-9]{{4}}'), 1, NULL)"),
+    *[("business_lines", key, _double(key)) for key in ("stars", "review_count")],
+    ("business_lines", "is_open", _integer("is_open")),
+]
+_N_MISSING = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{key}' AS key_name, count(*) - count(*) FILTER (isfinite(x)) AS n_missing
+    FROM (SELECT {value} FROM accepted WHERE table_name = '{table}') lines(x)"""
+    for table, key, value in _FEATURE_VALUES
+)
+MISSING_FEATURES = f"""accepted AS (
+    SELECT 'user_lines' AS table_name, doc FROM classified_user_lines WHERE outcome IN ('loaded', 'superseded')
+    UNION ALL SELECT 'business_lines', doc FROM classified_business_lines WHERE outcome IN ('loaded', 'superseded')
+),
+missing AS ({_N_MISSING})"""
+
 MERGED_RATINGS = f"""{sql.MATRIX}, {RATINGS},
 last_delivered AS (
     SELECT * FROM delivered_ratings

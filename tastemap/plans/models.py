@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.jobs import nightly, predict, training
@@ -10,7 +12,7 @@ from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.factorization import FactorModel
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.offsets import Offsets
-from tastemap.models.settings import QUICK_SETTINGS
+from tastemap.models.settings import QUICK_SETTINGS, BoostingSettings
 from tastemap.operators import blend
 from tastemap.operators.evaluation import compare_predictors, labelled
 from tastemap.operators.features import FEATURES, FeatureTables
@@ -73,22 +75,32 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model's validation error grows when each feature in turn is shuffled."""
-    features, model = _quick_model(spark, data_dir)
+    features, rows = _training_set(spark, data_dir)
     validation = features.with_label(labelled(read_table(spark, data_dir, "score_requests")))
-    return diagnostics.permutation_importance(model, validation)
+    return diagnostics.permutation_importance(BoostedTrees.fit(rows, QUICK_SETTINGS), validation)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's boosted-tree prediction split into a base value and six Shapley contributions."""
-    features, model = _quick_model(spark, data_dir)
-    return diagnostics.explain(model, features.attach(_requests(spark, data_dir))).drop(*FEATURES)
+    """Each prediction of :func:`predict_model` split into a base value and six Shapley contributions."""
+    features, rows = _training_set(spark, data_dir)
+    requests = features.attach(_requests(spark, data_dir))
+    return diagnostics.explain(BoostedTrees.fit(rows), requests, rows).drop(*FEATURES)
+
+
+def export_model_trees(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
+    """Train the trees of :func:`predict_model`, or others, and write them as a table of nodes."""
+    output = output or new_folder(spark, "export_model_trees")
+    return training.export_trees(spark, data_dir, output, settings).read_table()
 
 
 def blend_weight_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the hybrid for each share of collaborative filtering, in steps of 5%."""
     requests = labelled(read_table(spark, data_dir, "score_requests"))
-    ratings, features = read_table(spark, data_dir, "ratings"), feature_tables(spark, data_dir).checkpointed()
-    return blend.tune_blend(with_both_predictions(requests, ratings, features, QUICK_SETTINGS))
+    ratings, (features, rows) = read_table(spark, data_dir, "ratings"), _training_set(spark, data_dir)
+    train = partial(BoostedTrees.fit, rows, QUICK_SETTINGS)
+    return blend.tune_blend(with_both_predictions(requests, ratings, features, train))
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +150,9 @@ def predict_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     return FactorModel.fit(read_table(spark, data_dir, "ratings")).predict(_requests(spark, data_dir))
 
 
-def _quick_model(spark: SparkSession, data_dir: str) -> tuple[FeatureTables, BoostedTrees]:
+def _training_set(spark: SparkSession, data_dir: str) -> tuple[FeatureTables, TrainingSet]:
     features = feature_tables(spark, data_dir).checkpointed()
-    rows = features.training_rows(read_table(spark, data_dir, "ratings"))
-    return features, BoostedTrees.fit(TrainingSet.of(rows), QUICK_SETTINGS)
+    return features, TrainingSet.of(features.training_rows(read_table(spark, data_dir, "ratings")))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

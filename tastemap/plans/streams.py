@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.jobs.training import train_model
 from tastemap.models.settings import QUICK_SETTINGS
 from tastemap.models.store import RatingModel
+from tastemap.operators.features import FeatureTables
 from tastemap.plans import common_sql as sql
 from tastemap.sources.tables import read_table, table_path
 from tastemap.streaming import ratings as live
 from tastemap.streaming import serving
+from tastemap.streaming.live_hybrid import keep_hybrid_predictions
 from tastemap.streaming.runtime import read_feed
 from tastemap.workspace import new_folder
 
@@ -123,6 +125,18 @@ def stream_predict_model(
     return serving.answer_by_model(requests, model, *profiles, output, interval).wait()
 
 
+def stream_live_hybrid(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep a hybrid prediction for every requested pair, and revise it as ratings arrive."""
+    output = output or new_folder(spark, "stream_live_hybrid")
+    model = RatingModel.load(train_model(spark, data_dir, f"{output}/registry", settings=QUICK_SETTINGS))
+    ratings, *profiles = (read_table(spark, data_dir, name) for name in ("ratings", "user_profiles", "business_profiles"))
+    feeds = _feed(spark, data_dir, "request_feed"), _feed(spark, data_dir)
+    features = FeatureTables.of(*profiles, model.as_of_year)
+    return keep_hybrid_predictions(*feeds, ratings, model, features, output, interval).wait()
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:

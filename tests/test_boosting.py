@@ -1,6 +1,7 @@
 """Training, scoring, saving and explaining boosted trees."""
 
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tastemap.functions.metrics import rmse
-from tastemap.models import diagnostics
+from tastemap.models import diagnostics, residuals, trees
 from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.settings import QUICK_SETTINGS, BoostingSettings
@@ -19,7 +20,7 @@ from tastemap.plans.features import feature_tables
 from tastemap.sources.tables import from_rows, read_table
 from tastemap.sources.versions import VersionedFolder
 from tastemap.workspace import checkpoint
-from tests.support import tuples
+from tests.support import assert_rows, tuples
 
 # Every tree sees all rows and features, and nothing is penalized.
 PLAIN = BoostingSettings(row_fraction=1, feature_fraction=1, min_leaf_rows=1, l1=0, l2=0)
@@ -59,26 +60,23 @@ def product_model(product_rows):
     return BoostedTrees.fit(training, replace(PLAIN, n_trees=1, learning_rate=1))
 
 
-@pytest.mark.parametrize("trees_per_stage", [1, 3, 7])
-def test_each_tree_fits_what_the_earlier_ones_left(product_rows, trees_per_stage):
-    settings = replace(PLAIN, n_trees=7, learning_rate=0.2, trees_per_stage=trees_per_stage)
-    model = BoostedTrees.fit(TrainingSet.of(product_rows, features=["x", "y"]), settings)
+def assert_same_trees(one, other):
+    assert (one.base, one.binning) == (other.base, other.binning)
+    assert all(np.array_equal(a.nodes, b.nodes) for a, b in zip(one.trees, other.trees))
+
+
+def test_each_tree_fits_what_the_earlier_ones_left(product_rows, monkeypatch):
+    monkeypatch.setattr(residuals, "TREES_PER_CHECKPOINT", 3)
+    model = BoostedTrees.fit(TrainingSet.of(product_rows, features=["x", "y"]), replace(PLAIN, n_trees=7, learning_rate=0.2))
     assert model.n_trees == 7
     for row in model.score(product_rows).limit(4).collect():
         assert row.label - row.prediction == pytest.approx((row.label - 1) * 0.8**7, abs=1e-4)
 
 
-def test_each_tree_samples_its_share_of_the_rows(spark):
-    rows = spark.range(20_000).selectExpr("id AS line_no", "id % 2 AS x", "double(id % 2) AS label")
-    training = TrainingSet.of(rows, features=["x"])
-    for min_leaf_rows, can_split in ((6_800, True), (7_200, False)):
-        settings = replace(PLAIN, n_trees=1, learning_rate=1, row_fraction=0.7, min_leaf_rows=min_leaf_rows)
-        assert (np.ptp(BoostedTrees.fit(training, settings).stages[0].values) > 0) == can_split
-
-
-@pytest.mark.parametrize(("row_fraction", "n_folds"), [(0.7, 10), (1, 10), (0.75, 12), (0.35, 20), (0.333, 100)])
-def test_the_sampled_share_is_a_whole_number_of_folds(row_fraction, n_folds):
-    assert BoostingSettings(row_fraction=row_fraction).n_folds == n_folds
+def test_each_tree_draws_its_own_rows_and_features(training, model):
+    n_sampled = [tree.nodes["n_rows"][0] for tree in model.trees]
+    assert n_sampled == pytest.approx([0.7 * training.n_rows] * 60, rel=0.02) and len(set(n_sampled)) > 40
+    assert sum(one.features != other.features for one, other in pairwise(model.trees)) > 50
 
 
 def test_as_accurate_as_mllib(rows, validation, model):
@@ -88,11 +86,10 @@ def test_as_accurate_as_mllib(rows, validation, model):
     assert diagnostics.validation_error(model, validation)["validation_rmse"] <= mllib_error
 
 
-def test_partitioning_does_not_change_the_model(rows, model, configure):
+def test_partitioning_does_not_change_the_model(rows, model, configure, monkeypatch):
+    monkeypatch.setattr(residuals, "_MAX_TASK_ROWS", 1_000)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
-    again = BoostedTrees.fit(TrainingSet.of(rows.repartition(5)), QUICK_SETTINGS)
-    assert (again.base, again.binning) == (model.base, model.binning)
-    assert all(np.array_equal(a.values, b.values) for a, b in zip(again.stages, model.stages, strict=True))
+    assert_same_trees(BoostedTrees.fit(TrainingSet.of(rows.repartition(5)), replace(QUICK_SETTINGS, n_trees=3)), model)
 
 
 def test_bins_hold_missing_and_unseen_values(spark):
@@ -109,9 +106,21 @@ def test_few_values_get_a_bin_each_however_far_apart_they_lie(spark, caplog):
     assert "no training row has a value for y" in caplog.text
 
 
-def test_oversized_histograms_are_refused(training):
-    with pytest.raises(ValueError, match="too large"):
-        BoostedTrees.fit(training, BoostingSettings(feature_fraction=1))
+def test_growing_level_by_level_gives_the_same_trees_and_scores(training, model, validation, monkeypatch):
+    expected = replace(model, trees=model.trees[:3]).score(validation).toArrow()
+    monkeypatch.setattr(trees, "MAX_CELLS", 1_000)
+    by_level = BoostedTrees.fit(training, replace(QUICK_SETTINGS, n_trees=3))
+    assert not all(tree.has_table for tree in by_level.trees)
+    assert_same_trees(by_level, model)
+    assert_rows(by_level.score(validation), expected)
+
+
+def test_all_features_with_fine_bins(rows, validation):
+    settings = BoostingSettings(n_trees=6, max_depth=5, learning_rate=0.5, feature_fraction=1, max_bins=256)
+    model = BoostedTrees.fit(TrainingSet.of(rows, settings.max_bins), settings)
+    assert all(tree.features == FEATURES and max(tree.grid) > 100 for tree in model.trees)
+    error_of_mean = validation.agg(rmse(F.col("label") - model.base)).first()[0]
+    assert diagnostics.validation_error(model, validation)["validation_rmse"] < 0.9 * error_of_mean
 
 
 def test_a_reloaded_model_predicts_the_same(spark, model, validation, tmp_path):
@@ -128,14 +137,15 @@ def test_a_model_with_another_feature_order_is_refused(spark, model, tmp_path):
 
 
 def test_shapley_values_by_hand(product_model, product_rows):
-    explained = diagnostics.explain(product_model, product_rows.where("line_no < 4")).orderBy("line_no")
+    background = TrainingSet.of(product_rows, features=["x", "y", "flat"])
+    explained = diagnostics.explain(product_model, product_rows.where("line_no < 4"), background).orderBy("line_no")
     parts = explained.select("base_value", "x_contribution", "y_contribution", "flat_contribution").collect()
     expected = [(1, -0.5, -0.5, 0), (1, 0.5, -1.5, 0), (1, -1.5, 0.5, 0), (1, 1.5, 1.5, 0)]
     assert np.array(parts) == pytest.approx(np.array(expected))
 
 
-def test_contributions_add_up_to_the_prediction(model, validation):
-    explained = diagnostics.explain(model, model.score(validation, "scored"))
+def test_contributions_add_up_to_the_prediction(model, training, validation):
+    explained = diagnostics.explain(model, model.score(validation, "scored"), training)
     assert explained.agg(F.max(F.abs(F.col("prediction") - F.col("scored")))).first()[0] < 1e-9
 
 

@@ -26,15 +26,60 @@ def error_of(predictions, labels, column="prediction"):
     return np.sqrt(np.mean([(predicted[line_no] - stars) ** 2 for line_no, stars in labels.items()]))
 
 
-def test_the_hybrid_blends_collaborative_filtering_with_the_full_model(spark, small_dir, labels, error_of_mean):
-    hybrid = models.predict_hybrid(spark, small_dir)
+@pytest.fixture(scope="module")
+def full_predictions(spark, small_dir):
+    return models.predict_model(spark, small_dir)
+
+
+def test_the_hybrid_blends_collaborative_filtering_with_the_full_model(
+    spark, small_dir, tmp_path, labels, error_of_mean, full_predictions
+):
+    hybrid = models.predict_hybrid(spark, small_dir, str(tmp_path))
     cf_sql = f"SELECT line_no, prediction AS cf_prediction FROM ({collaborative.PREDICT_ITEM_CF_SQL})"
     assert_matches_sql(hybrid.select("line_no", "cf_prediction"), small_dir, cf_sql)
-    assert_rows(hybrid.drop("cf_prediction", "prediction"), models.predict_model(spark, small_dir))
+    assert_rows(hybrid.drop("cf_prediction", "prediction"), full_predictions)
     assert hybrid.where("abs(prediction - 0.1 * cf_prediction - 0.9 * model_prediction) > 1e-12").isEmpty()
     for column in ("model_prediction", "prediction"):
         assert error_of(hybrid, labels, column) < 0.9 * error_of_mean
 
+    columns = {"item_cf": "cf_prediction", "model": "model_prediction", "hybrid": "prediction"}
+    expected = [(name, len(labels), error_of(hybrid, labels, column)) for name, column in columns.items()]
+    assert_rows(models.hybrid_rmse(spark, small_dir, str(tmp_path)).drop("mae"), expected)
+
+
+def test_explanations_add_up_to_the_full_model(spark, small_dir, full_predictions):
+    total = " + ".join(["base_value", *[f"{name}_contribution" for name in FEATURES]])
+    explained = models.explain_predictions(spark, small_dir)
+    assert_rows(explained.selectExpr("line_no", "user_id", "business_id", total), full_predictions)
+
+
+def test_exported_nodes_are_the_full_model(spark, small_dir, full_predictions):
+    nodes = {(node.tree_no, node.node_id): node for node in models.export_model_trees(spark, small_dir).collect()}
+
+    def value(row, tree_no, node_id=1):
+        node = nodes[tree_no, node_id]
+        if node.feature is None:
+            return node.leaf_value
+        goes_left = node.missing_left if row[node.feature] is None else row[node.feature] <= node.threshold
+        return value(row, tree_no, 2 * node_id + (not goes_left))
+
+    rows = run_sql(small_dir, features.SCORING_FEATURES_SQL).to_pylist()
+    walked = [(row["line_no"], nodes[1, 1].base_value + sum(value(row, n) for n in range(1, 351))) for row in rows]
+    assert_rows(full_predictions.select("line_no", "prediction"), walked)
+    n_train = run_sql(small_dir, features.TRAINING_FEATURES_SQL).num_rows
+    for (tree_no, node_id), node in nodes.items():
+        assert node.n_rows >= 100 and (node_id > 1 or 0.65 < node.n_rows / n_train < 0.75)
+        assert not node.feature or node.n_rows == sum(nodes[tree_no, 2 * node_id + side].n_rows for side in (0, 1))
+
+
+def test_the_feature_closest_to_the_label_matters_most(spark, small_dir, labels, error_of_mean):
+    rows = models.model_feature_importance(spark, small_dir).orderBy("rank").toPandas()
+    assert sorted(rows.feature) == sorted(FEATURES) and rows["rank"].tolist() == [1, 2, 3, 4, 5, 6]
+    assert (rows.n == len(labels)).all() and rows.base_rmse.nunique() == 1 and rows.base_rmse[0] < 0.95 * error_of_mean
+    assert rows.importance.equals(rows.shuffled_rmse - rows.base_rmse) and rows.importance.is_monotonic_decreasing
+    summary = run_sql(small_dir, features.FEATURE_SUMMARY_SQL).to_pandas()
+    assert summary.feature[summary.label_correlation.abs().idxmax()] in set(rows.feature[:2]) and rows.importance[1] > 0
+
 
 def test_the_learning_curve_describes_the_saved_model(spark, small_dir, tmp_path, labels, error_of_mean):
     curve = models.fit_rating_model(spark, small_dir, str(tmp_path)).orderBy("n_trees").toPandas()
@@ -47,15 +92,15 @@ def test_the_learning_curve_describes_the_saved_model(spark, small_dir, tmp_path
     assert error == pytest.approx(curve.validation_rmse.iloc[-1]) and error < 0.9 * error_of_mean
 
 
-def test_tuning_keeps_the_model_that_validates_best(spark, small_dir, tmp_path):
+def test_tuning_keeps_the_model_that_validates_best(spark, small_dir, tmp_path, error_of_mean):
     trials = models.model_tuning(spark, small_dir, str(tmp_path)).collect()
     best = min(trials, key=lambda trial: (trial.validation_rmse, trial.max_depth, -trial.min_leaf_rows))
     assert len(trials) == 6 and [trial for trial in trials if trial.chosen] == [best]
     saved = ModelRegistry(spark, str(tmp_path)).load().trees.settings
-    assert (saved.max_depth, saved.min_leaf_rows) == best[:2]
+    assert (saved.max_depth, saved.min_leaf_rows) == best[:2] and best.validation_rmse < 0.9 * error_of_mean
 
 
-def test_a_stop_during_retraining_leaves_the_old_model_in_service(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stop_during_retraining_leaves_the_old_model_in_service(spark, small_dir, tmp_path, monkeypatch, error_of_mean):
     promote = ModelRegistry.promote
 
     def promote_and_stop(registry, version):
@@ -74,6 +119,7 @@ def test_a_stop_during_retraining_leaves_the_old_model_in_service(spark, small_d
     assert (registry.in_service() == first) == current.in_service
     saved_errors = [version.read_json()["validation_rmse"] for version in registry.models.committed()]
     assert saved_errors == pytest.approx([current.validation_rmse, retrained.validation_rmse])
+    assert max(saved_errors) < 0.95 * error_of_mean
 
 
 def test_blend_errors_run_from_the_model_to_collaborative_filtering(spark, small_dir, error_of_mean):
@@ -87,16 +133,28 @@ def test_blend_errors_run_from_the_model_to_collaborative_filtering(spark, small
 def test_a_delivery_is_scored_with_the_delivered_profiles(spark, odd_dir):
     scored = models.score_rating_model(spark, odd_dir)
     sql = f"""
-        SELECT line_no, if(isfinite(u.review_count), u.review_count, NULL) AS user_review_count, is_open AS item_is_open
+        SELECT line_no, if(isfinite(u.review_count), u.review_count, NULL) AS user_review_count,
+            2025 - try_cast(regexp_extract(member_since, '^[0-9]{{4}}') AS INTEGER) AS user_tenure_years,
+            if(isfinite(average_stars), average_stars, NULL) AS user_average_stars,
+            if(isfinite(stars), stars, NULL) AS item_stars,
+            if(isfinite(b.review_count), b.review_count, NULL) AS item_review_count, is_open AS item_is_open
         FROM ({deliveries.READ_PAIRS_SQL})
         LEFT JOIN ({deliveries.UPSERT_USER_PROFILES_SQL}) u USING (user_id)
-        LEFT JOIN ({deliveries.UPSERT_ITEM_PROFILES_SQL}) USING (business_id)
+        LEFT JOIN ({deliveries.UPSERT_ITEM_PROFILES_SQL}) b USING (business_id)
     """
-    assert_matches_sql(scored.select("line_no", "user_review_count", "item_is_open"), odd_dir, sql)
+    assert_matches_sql(scored.select("line_no", *FEATURES), odd_dir, sql)
     assert np.isfinite(scored.toPandas().prediction).all()
 
 
-def test_a_stream_is_scored_like_a_batch(spark, small_dir, tmp_path):
+def test_a_scored_delivery_beats_the_mean(spark, small_dir):
+    scored = models.score_rating_model(spark, small_dir)
+    third_field = "try_cast(split_part(raw_line, ',', 3) AS DOUBLE)"
+    sql = f"SELECT line_no, {third_field} FROM request_lines SEMI JOIN ({deliveries.READ_PAIRS_SQL}) USING (line_no)"
+    delivered = dict(tuples(run_sql(small_dir, f"{sql} WHERE isfinite({third_field})")))
+    assert error_of(scored, delivered) < 0.95 * np.std(list(delivered.values()))
+
+
+def test_a_stream_is_scored_like_a_batch(spark, small_dir, tmp_path, labels, error_of_mean):
     for _ in range(2):
         answers = streams.stream_predict_model(spark, small_dir, str(tmp_path))
     trees = ModelRegistry(spark, f"{tmp_path}/registry").load().trees
@@ -105,6 +163,7 @@ def test_a_stream_is_scored_like_a_batch(spark, small_dir, tmp_path):
         for row in trees.score(features.scoring_features(spark, small_dir)).collect()
     ]
     assert_rows(answers, expected)
+    assert error_of(answers, labels) < 0.9 * error_of_mean
 
 
 def test_hybrid_lists_reorder_the_same_suggestions(spark, small_dir):

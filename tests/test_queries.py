@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tastemap.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
@@ -73,6 +73,12 @@ class TestOddTables:
         assert_matches_sql(results[name].result(), data_dir, QUERIES[name].sql)
 
 
+def test_sorted_pairs_come_in_order(spark, sample_dir):
+    query, ids = QUERIES["sort_pairs"], ["business_id_1", "business_id_2"]
+    expected = run_sql(sample_dir, query.sql).select(ids).to_pylist()
+    assert len(expected) > 20 and query.run(spark, sample_dir).toArrow().select(ids).to_pylist() == expected
+
+
 @pytest.mark.usefixtures("tiny_limits")
 class TestSmallGroupsCountingAsHot:
     tables = "odd_dir"

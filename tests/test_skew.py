@@ -79,7 +79,7 @@ def test_top_k_is_cut_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan_of(top_k(skewed, ["key"], ["text"], 3), capsys)
 
 
-@pytest.mark.parametrize("name", ["predict_item_cf_skip", "similar_items_exact", "explain_predictions"])
+@pytest.mark.parametrize("name", ["predict_item_cf_skip", "similar_items_exact", "model_feature_importance"])
 def test_plans_have_no_cross_join_and_no_python(spark, small_dir, capsys, name):
     plan = plan_of(all_queries()[name].run(spark, small_dir), capsys)
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))

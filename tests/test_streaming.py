@@ -2,11 +2,14 @@
 
 import pytest
 
+from tastemap.models.store import ModelRegistry
 from tastemap.plans.catalog import all_queries
+from tastemap.plans.collaborative import PREDICT_ITEM_CF_SQL
+from tastemap.plans.features import feature_tables
 from tastemap.streaming import ratings as live
 from tastemap.streaming.runtime import read_feed
 from tests import odd_tables
-from tests.support import assert_matches_sql, write_rows
+from tests.support import assert_matches_sql, assert_rows, write_rows
 
 FEEDS = ("rating_feed", "request_feed")
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_") and query.sql}
@@ -26,9 +29,8 @@ def deliver(tmp_path):
     return add_part
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_resuming_neither_loses_nor_doubles(spark, tmp_path, deliver, name):
-    query, data_dir, output = STREAMS[name], str(tmp_path), tmp_path / "out"
+def run_with_restart(spark, query, tmp_path, deliver):
+    data_dir, output = str(tmp_path), tmp_path / "out"
     deliver(0, 2)
     query.run(spark, data_dir, str(output))
 
@@ -39,7 +41,36 @@ def test_resuming_neither_loses_nor_doubles(spark, tmp_path, deliver, name):
         record.unlink()
 
     deliver(1, 2)
-    assert_matches_sql(query.run(spark, data_dir, str(output)), data_dir, query.sql)
+    return query.run(spark, data_dir, str(output))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_resuming_neither_loses_nor_doubles(spark, tmp_path, deliver, name):
+    assert_matches_sql(run_with_restart(spark, STREAMS[name], tmp_path, deliver), str(tmp_path), STREAMS[name].sql)
+
+
+def test_served_hybrid_predictions_end_like_a_batch_over_the_final_history(spark, tmp_path, deliver):
+    served = run_with_restart(spark, all_queries()["stream_live_hybrid"], tmp_path, deliver)
+    sql = f"""
+        WITH history AS (
+            SELECT line_no::HUGEINT AS line_no, user_id, business_id, stars FROM ratings
+            UNION ALL SELECT (1::HUGEINT << 64) + row_number() OVER (ORDER BY rated_at, event_id), user_id, business_id, stars
+            FROM (SELECT DISTINCT * FROM rating_feed WHERE rated_at IS NOT NULL)
+        ), asked AS (
+            SELECT min(request_id) AS line_no, user_id, business_id, 0 AS stars, count(DISTINCT request_id) AS n_requests
+            FROM request_feed WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id
+        ), answers AS (
+            WITH ratings AS (FROM history), score_requests AS (SELECT * EXCLUDE (n_requests) FROM asked)
+            FROM ({PREDICT_ITEM_CF_SQL})
+        )
+        SELECT user_id, business_id, n_requests, branch, prediction AS cf_prediction
+        FROM asked JOIN answers USING (user_id, business_id)
+    """
+    assert_matches_sql(served.drop("model_prediction", "prediction"), str(tmp_path), sql)
+    trees = ModelRegistry(spark, f"{tmp_path}/out/registry").load().trees
+    scored = trees.score(feature_tables(spark, str(tmp_path)).attach(served), "again")
+    expected = scored.selectExpr("user_id", "business_id", "again", "0.1 * cf_prediction + 0.9 * again AS blend")
+    assert_rows(served.drop("n_requests", "branch", "cf_prediction"), expected)
 
 
 def test_a_running_job_lands_by_day_and_quarantines_each_fault_once(spark, tmp_path, deliver):

@@ -1,5 +1,6 @@
 """Single trees against a plain recursive search over the rows."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -8,11 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemap.models.settings import BoostingSettings
-from tastemap.models.trees import MIN_GAIN, grow_tree
+from tastemap.models.trees import LEAF, MIN_GAIN, GridSummarizer, grow_tree, histogram_of
 
 GRID = (5, 3, 6)
 
 
+def grow(grid, bins, labels, limits):
+    histogram = histogram_of(np.ravel_multi_index(bins.T, grid), None, labels)
+    return grow_tree(tuple("xyz"[: len(grid)]), grid, GridSummarizer(grid, histogram), replace(limits, learning_rate=1))
+
+
 def fit_rows(bins, labels, limits, depth=0):
     """The fitted value of each row, by trying every split on the rows themselves."""
 
@@ -49,20 +55,19 @@ def test_a_histogram_gives_the_same_tree_as_the_rows(seed, max_depth, min_leaf_r
     random = np.random.default_rng(seed)
     bins = random.integers(0, GRID, size=(120, len(GRID)))
     labels = random.normal(size=120) + np.sin(bins[:, 0]) * bins[:, 1]
-    cells, counts, sums = tuple(bins.T), np.zeros(GRID), np.zeros(GRID)
-    np.add.at(counts, cells, 1)
-    np.add.at(sums, cells, labels)
 
-    tree = grow_tree(counts, sums, limits)
-    assert tree.value[cells] == pytest.approx(fit_rows(bins, labels, limits))
-    assert tree.depth <= max_depth
-    assert all(counts[tree.leaf == leaf].sum() >= min_leaf_rows for leaf in np.unique(tree.leaf))
+    tree = grow(GRID, bins, labels, limits)
+    assert tree.predict(bins.T) == pytest.approx(fit_rows(bins, labels, limits))
+    assert np.array_equal(tree.table[tuple(bins.T)], tree.predict(bins.T))
+    is_leaf = tree.nodes["axis"] == LEAF
+    n_reaching = np.bincount(tree.leaves(bins.T), minlength=len(tree.nodes))[is_leaf]
+    assert np.array_equal(n_reaching, tree.nodes["n_rows"][is_leaf]) and n_reaching.min() >= min_leaf_rows
 
 
 def test_missing_values_join_the_side_that_they_resemble():
     limits = BoostingSettings(max_depth=1, min_leaf_rows=1, l1=0, l2=0)
-    assert grow_tree(np.ones(4), np.array([5.0, 1.0, 1.0, 5.0]), limits).value.tolist() == [5, 1, 1, 5]
+    assert grow((4,), np.arange(4)[:, None], np.array([5.0, 1.0, 1.0, 5.0]), limits).table.tolist() == [5, 1, 1, 5]
 
 
 def test_a_tree_without_rows_predicts_nothing():
-    assert not grow_tree(np.zeros(GRID), np.zeros(GRID), BoostingSettings(l2=0)).value.any()
+    assert not grow(GRID, np.zeros((0, 3), dtype=int), np.zeros(0), BoostingSettings(l2=0)).table.any()
