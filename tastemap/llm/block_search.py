@@ -36,7 +36,9 @@ def integer_weights(vectors: DataFrame, scale: float) -> DataFrame:
     return vectors.where(is_finite_vector("embedding")).select("vec_id", weights.alias("weights"))
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True, block_size: int = 32) -> DataFrame:
+def search(
+    documents: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True, block_size: int = 32
+) -> DataFrame:
     """Each query's ``k`` best documents, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables hold ``vec_id`` and an integer array ``weights``, and are read twice; other columns are ignored.
@@ -102,7 +104,9 @@ class BlockIndex:
             _merge_best(best_scores, best_ids, active, scores.reshape(flat), ids.reshape(flat))
 
         rows, places = np.nonzero(best_scores > _LOWEST)
-        return pa.table({"query_id": query_ids[rows], "vec_id": best_ids[rows, places], "score": best_scores[rows, places]})
+        return pa.table(
+            {"query_id": query_ids[rows], "vec_id": best_ids[rows, places], "score": best_scores[rows, places]}
+        )
 
     def _score(self, forward: np.ndarray, queries: np.ndarray, wave: np.ndarray, is_open: np.ndarray) -> np.ndarray:
         """Score each open block of the wave once, for all the queries that visit it."""

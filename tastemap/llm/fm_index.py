@@ -98,7 +98,7 @@ class FmIndex:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The suffixes of a text whose last symbol is unique, in order. Each pass doubles the depth for those still tied."""
+    """The suffixes of a text whose last symbol is unique, in order. Each pass sorts the ties twice as deep."""
     suffixes, ranks = np.arange(len(text)), np.zeros(len(text), dtype=np.int64)
     tied, keys, depth = np.arange(len(text)), text, 1
     while len(tied):

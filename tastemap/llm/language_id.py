@@ -128,7 +128,8 @@ def _behind_best(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, pe
     """Per label and word, how far the best path that ends there is behind the best of all. Texts advance together."""
     longest_first = np.argsort(-lengths, kind="stable")
     n_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    by_step = begins[longest_first][ranges(np.zeros_like(n_going), n_going)] + np.repeat(np.arange(len(n_going)), n_going)
+    steps, texts = np.repeat(np.arange(len(n_going)), n_going), ranges(np.zeros_like(n_going), n_going)
+    by_step = begins[longest_first][texts] + steps
     totals = scores.T.take(by_step, axis=1)
     previous = np.zeros((len(totals), len(lengths)), dtype=scores.dtype)
     for begin, end in pairwise(offsets_of(n_going).tolist()):

@@ -58,7 +58,7 @@ def pack_along_curve(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, their number ``n_tokens``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, ``n_tokens``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
     return sequences.select(

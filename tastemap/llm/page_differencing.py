@@ -87,7 +87,7 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which of the numbers ``own`` lie in a longest subsequence that ``other`` has too, in linear space (Hirschberg)."""
+    """Which of ``own`` lie in a longest subsequence that ``other`` has too, in linear space (Hirschberg)."""
     is_common = np.isin(own, other)
     if not is_common.all():
         is_common[is_common] = common_subsequence(own[is_common], other)
@@ -135,7 +135,8 @@ def _parse(batches: Iterator[pa.RecordBatch], edges: list[list[_Key]]) -> Iterat
 
 
 def _difference(batches: Iterator[pa.RecordBatch], n_partners: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for part in slices_of(batch["lines"], _SLICE_BYTES) for row in batch[part].to_pylist())
+    parts = (batch[part] for batch in batches for part in slices_of(batch["lines"], _SLICE_BYTES))
+    rows = (row for part in parts for row in part.to_pylist())
     extracted = (
         _extract(page, around if host else [], n_partners)
         for (_, host), hosted in groupby(rows, lambda row: (row["range"], row["host"]))

@@ -68,7 +68,8 @@ def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
     ends = words.sortWithinPartitions("word").withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
     starts = F.sequence(F.greatest(F.col("end") - table.max_length, F.lit(0)), F.col("end") - 1)
     length = F.col("end") - F.col("start")
-    substrings = ends.withColumn("start", F.explode(starts)).withColumn("piece", F.substring("word", F.col("start") + 1, length))
+    piece = F.substring("word", F.col("start") + 1, length)
+    substrings = ends.withColumn("start", F.explode(starts)).withColumn("piece", piece)
     edges = substrings.join(F.broadcast(table.rows(words.sparkSession)), "piece", "left")
     edges = edges.where(F.col("id").isNotNull() | (length == 1))
 
@@ -81,6 +82,7 @@ def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
 def _viterbi(word: Column, edges: Column, table: PieceTable) -> Column:
     """Fold the edges, ordered by their end and the longest first, into the best last step to each position."""
+    byte_ids = literal_array(table.byte_ids, "int")
 
     def step(total: Column, edge: Column) -> Column:
         return F.struct(total.alias("total"), *[edge[name].alias(name) for name in ("start", "id", "last_until")])
@@ -103,7 +105,7 @@ def _viterbi(word: Column, edges: Column, table: PieceTable) -> Column:
     def trace_back(best: Column) -> Column:
         def visit(path: Column, position: Column) -> Column:
             digits = F.regexp_extract_all(F.hex(F.substring(word, position, F.lit(1))), F.lit(".."), 0)
-            as_bytes = F.transform(digits, lambda byte: literal_array(table.byte_ids, "int")[F.conv(byte, 16, 10).cast("int")])
+            as_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
             ids = F.when(best[position]["id"].isNull(), as_bytes).otherwise(F.array(best[position]["id"]))
             longer = F.struct(best[position]["start"].alias("start"), F.concat(ids, path["ids"]).alias("ids"))
             return F.when(path["start"] == position, longer).otherwise(path)
@@ -166,7 +168,7 @@ def _list_words(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterato
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the documents as single values, at little over half the size that the shuffle's fast compression leaves."""
+    """Slices of the documents as single values, which compress far better than the shuffle's own way does."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6), use_threads=False)
     for batch in batches:
         for rows in slices_of(batch["text"], _SLICE_BYTES // 2):

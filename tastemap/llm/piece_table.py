@@ -89,7 +89,8 @@ def _history(piece: str, ranks: Mapping[str, int]) -> tuple[int | None, list[int
     symbols, n_left, latest = list(piece), None, _NEVER
     first_until, last_until = ([_NEVER] * (len(piece) - 1) + [_FOREVER] for _ in range(2))
     while len(symbols) > 1:
-        merges = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(symbols)) if left + right in ranks]
+        joined = map("".join, pairwise(symbols))
+        merges = [(ranks[both], at) for at, both in enumerate(joined) if both in ranks]
         if not merges or min(merges)[0] < latest:
             raise ValueError(f"the piece {piece!r} isn't made by merges in order of rank, as BPE training makes them")
         latest, at = min(merges)

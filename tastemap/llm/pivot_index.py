@@ -57,7 +57,9 @@ class PivotSettings:
             raise ValueError("n_listed and min_shared must be from 1 to n_described, and that at most n_pivots")
 
 
-def link_near_copies(vectors: DataFrame, min_cosine: float = 0.9, settings: PivotSettings = PivotSettings()) -> DataFrame:
+def link_near_copies(
+    vectors: DataFrame, min_cosine: float = 0.9, settings: PivotSettings = PivotSettings()
+) -> DataFrame:
     """``vectors`` with ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other vectors found at ``min_cosine`` or above. ``component_id`` is the smallest id

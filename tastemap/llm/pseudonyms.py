@@ -53,7 +53,7 @@ class CardNumber(Format):
     """13 to 19 digits, plain or in the usual groups, that pass the Luhn check. The first digit stays."""
 
     domain = "card"
-    pattern = "|".join([r"\d{13,19}", *[rf"\d{{4}}(?:(?:{gap}\d{{4}}){{3}}|{gap}\d{{6}}{gap}\d{{4,5}})" for gap in " -"]])
+    pattern = r"\d{13,19}|\d{4}(?:(?: \d{4}){3}| \d{6} \d{4,5})|\d{4}(?:(?:-\d{4}){3}|-\d{6}-\d{4,5})"
 
     def is_valid(self, value: Column) -> Column:
         return _luhn_sum(_digits(value)) % 10 == 0
@@ -90,7 +90,8 @@ class BankAccount(Format):
 
         country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
         symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
-        remainder = F.aggregate(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int")), F.lit(0), append)
+        numbers = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
+        remainder = F.aggregate(numbers, F.lit(0), append)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
 

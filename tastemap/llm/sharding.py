@@ -17,6 +17,9 @@ from tastemap.llm.hilbert import hilbert_key
 from tastemap.operators.ordering import totals_before
 from tastemap.workspace import stored
 
+# The first value of every cell becomes part of the query plan, so a dimension has at most 2^16 cells.
+MAX_BITS = 16
+
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33
 
@@ -38,8 +41,8 @@ def shard_along_curve(
     cut anywhere, so a hot value spans shards and tasks. Repeated rows get neighbouring slots. With fewer rows
     than shards, some shards stay empty, and an empty table stays empty.
     """
-    if n_shards < 1:
-        raise ValueError("n_shards must be at least 1")
+    if n_shards < 1 or n_bits > MAX_BITS:
+        raise ValueError(f"n_shards must be at least 1, and n_bits at most {MAX_BITS}")
     key = hilbert_key(_cells(rows, dimensions, n_bits), n_bits)
     keyed = rows.select(
         F.struct("*").alias("row"),
@@ -56,7 +59,8 @@ def shard_along_curve(
     run = F.array_max(F.filter("runs", lambda run: run["first_number"] <= F.col("number")))
     slot = run["first_slot"] + F.col("number") - run["first_number"]
     holder = unused_name(rows, "place")
-    placed = located.select("row.*", F.struct("curve_key", run["shard"].alias("shard"), slot.alias("slot")).alias(holder))
+    place = F.struct("curve_key", run["shard"].alias("shard"), slot.alias("slot"))
+    placed = located.select("row.*", place.alias(holder))
     return placed.withColumns({name: F.col(holder)[name] for name in ("curve_key", "shard", "slot")}).drop(holder)
 
 
@@ -84,8 +88,8 @@ def _cells(rows: DataFrame, dimensions: Sequence[str], n_bits: int) -> list[Colu
     counts = rows.select(F.inline(F.array(*map(entry, range(len(values)))))).groupBy("axis", "double", "string").count()
     ranked = totals_before(counts, ["double", "string"], {"n_smaller": F.col("count")}, ["axis"])
     cell = _share(F.col("n_smaller"), rows.count(), 1 << n_bits)
-    firsts = ranked.groupBy("axis", cell.alias("cell")).agg(F.min("double").alias("double"), F.min("string").alias("string"))
-    firsts = sorted(firsts.where(F.col("cell") > 0).collect())
+    smallest = [F.min(kind).alias(kind) for kind in ("double", "string")]
+    firsts = sorted(ranked.groupBy("axis", cell.alias("cell")).agg(*smallest).where(F.col("cell") > 0).collect())
     return [
         _step_function(value, [(first[kind], first["cell"]) for first in firsts if first["axis"] == axis], kind)
         for axis, (value, kind) in enumerate(zip(values, kinds))

@@ -46,7 +46,8 @@ def near_copy_groups(
     named = prints.where(F.col("doc_id").isNotNull())
     nodes = named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     components = components_of(hamming_links(nodes, max_distance, n_segments))
-    labels = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("label"))
+    label = F.coalesce("component_id", "node").alias("label")
+    labels = nodes.join(components, "node", "left").select("fingerprint", label)
     component_id = F.when(F.col("doc_id").isNotNull(), F.col("label")).alias("component_id")
     return lookup(prints, labels, ["fingerprint"], "left").select("doc_id", "fingerprint", component_id)
 
@@ -69,7 +70,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        prints = [_simhash(one, shingle_words) for part in slices_of(texts, _SLICE_BYTES) for one in as_bytes(texts[part])]
+        contents = (content for part in slices_of(texts, _SLICE_BYTES) for content in as_bytes(texts[part]))
+        prints = [_simhash(content, shingle_words) for content in contents]
         return pa.array(np.frombuffer(b"".join(prints), dtype=np.int64))
 
     return simhash(text)
@@ -82,6 +84,7 @@ def hamming_links(nodes: DataFrame, max_distance: int, n_segments: int = 2) -> D
     """
     if max_distance < 0 or not 1 <= n_segments <= 64:
         raise ValueError("max_distance must be at least 0, and n_segments from 1 to 64")
+    nodes = nodes.select("node", "fingerprint")
     segments = [range(*ends) for ends in pairwise(64 * index // n_segments for index in range(n_segments + 1))]
     # Were every segment further apart than its radius here, the distances would add up to max_distance + 1.
     radii = [(max_distance - index) // n_segments for index in range(n_segments)]
@@ -121,7 +124,7 @@ def _keys(nodes: DataFrame, balls: list[tuple[range, int]]) -> DataFrame:
         for n_flipped in range(radius + 1)
         for flipped in combinations(bits, n_flipped)
     ]
-    probing = nodes.select("node", "fingerprint", F.inline(literal_array(probes, "struct<segment:int,mask:long,flip:long>")))
+    probing = nodes.select("*", F.inline(literal_array(probes, "struct<segment:int,mask:long,flip:long>")))
     key = F.col("fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
     return probing.select("node", "fingerprint", "segment", key.alias("key"))
 

@@ -14,7 +14,9 @@ from tests.support import assert_rows
 def brute_force(documents, queries, k):
     rows = []
     for query_id, query in queries.items():
-        scored = sorted((-sum(a * b for a, b in zip(query, other)), n) for n, other in documents.items() if n != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, other)), n) for n, other in documents.items() if n != query_id
+        )
         rows += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scored[:k], start=1)]
     return rows
 
@@ -33,7 +35,9 @@ def test_ties_negative_weights_and_a_large_group_of_copies(spark, monkeypatch, k
 def test_odd_vectors(spark):
     usable = {1: [0.5, -0.26], 2: [], 3: [1.0], 4: [0.0, 0.0, 9.0], 5: [2.0**28 + 0.25, 1.0], 6: [2.0**28 + 0.25, 0.25]}
     unusable = [(7, None), (8, [1.0, None]), (9, [float("nan")]), (10, [float("-inf"), 1.0]), (None, [9.0, 9.0])]
-    weights = with_clashing_columns(integer_weights(vectors_of(spark, [*usable.items(), (1, usable[1]), *unusable]), scale=4))
+    weights = with_clashing_columns(
+        integer_weights(vectors_of(spark, [*usable.items(), (1, usable[1]), *unusable]), scale=4)
+    )
     floored = {n: [int(4 * x // 1) for x in vector] for n, vector in usable.items()}
     assert_rows(search(weights, weights, k=9), brute_force(floored, floored, 9))
     assert search(weights.limit(0), weights, k=3).collect() == search(weights, weights.limit(0), k=3).collect() == []

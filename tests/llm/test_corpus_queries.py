@@ -24,7 +24,10 @@ def documents(small_dir):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.top_inner_products, queries.TOP_INNER_PRODUCTS_SQL), (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL)],
+    [
+        (queries.top_inner_products, queries.TOP_INNER_PRODUCTS_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
     ids=["top_inner_products", "repeated_passages"],
 )
 def test_against_sql(spark, sample_dir, query, sql):
@@ -36,7 +39,9 @@ def test_against_sql(spark, sample_dir, query, sql):
 def test_shards(spark, small_dir, documents):
     rows = queries.hilbert_shards(spark, small_dir).collect()
     contents = {doc_id: row["text"].encode() for doc_id, row in documents.items()}
-    assert sorted(row[:3] for row in rows) == sorted((n, len(text) + 16, zlib.crc32(text)) for n, text in contents.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (n, len(text) + 16, zlib.crc32(text)) for n, text in contents.items()
+    )
     assert Counter(row.shard for row in rows) == dict.fromkeys(range(40), len(documents) // 40)
 
 
@@ -51,7 +56,9 @@ def test_pseudonyms(spark, small_dir, documents):
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    truth = {row["doc_id"]: row["lang"] for row in run_sql(sample_dir, "SELECT doc_id, lang FROM documents").to_pylist()}
+    truth = {
+        row["doc_id"]: row["lang"] for row in run_sql(sample_dir, "SELECT doc_id, lang FROM documents").to_pylist()
+    }
     held_out = [row for row in queries.document_languages(spark, sample_dir).collect() if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(str(n).encode()) % 4 == 2}
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
@@ -81,7 +88,10 @@ def test_piece_ids(spark, small_dir, documents):
 
 def test_packed_pieces(spark, small_dir, documents):
     tokenizer = Tokenizer.from_file(tokenizer_path(settings.PACKING_TOKENIZER))
-    ids = {n: np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1], "<u4") for n, row in documents.items()}
+    ids = {
+        n: np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1], "<u4")
+        for n, row in documents.items()
+    }
     pieces = queries.packed_pieces(spark, small_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

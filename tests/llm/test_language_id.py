@@ -32,7 +32,8 @@ def model(spark):
 @settings(deadline=None)
 def test_decoding_finds_the_best_path(texts, penalty):
     def total(words, labels):
-        return sum(word[label] for word, label in zip(words, labels)) - penalty * sum(a != b for a, b in pairwise(labels))
+        n_switches = sum(a != b for a, b in pairwise(labels))
+        return sum(word[label] for word, label in zip(words, labels)) - penalty * n_switches
 
     scores = np.array([word for words in texts for word in words], dtype=np.float32).reshape(-1, 3)
     firsts, labels = viterbi_spans(scores, np.array(list(map(len, texts))), penalty)

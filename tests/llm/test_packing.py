@@ -36,7 +36,9 @@ def in_order(pieces):
     return sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
 
-@given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=5))
+@given(
+    texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=5)
+)
 @settings(deadline=None, max_examples=300)
 def test_remembering_words_changes_no_id(encoder, texts):
     expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -61,7 +63,8 @@ def test_odd_rows_fill_every_sequence_but_the_last(spark, configure):
         documents[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
         position += piece.length
     expected = [(*tokenizer.encode(text or "", add_special_tokens=False).ids, 1) for text in texts]
-    assert Counter((n, size, tuple(held)) for n, size, held in documents) == Counter(zip(ids, map(len, expected), expected))
+    actual = Counter((doc_id, size, tuple(held)) for doc_id, size, held in documents)
+    assert actual == Counter(zip(ids, map(len, expected), expected))
 
     sequences = sorted(assemble_sequences(result).collect())
     assert b"".join(sequence.ids for sequence in sequences) == b"".join(piece.ids for piece in pieces)
@@ -71,7 +74,9 @@ def test_odd_rows_fill_every_sequence_but_the_last(spark, configure):
 def test_neighbours_mostly_share_their_topic(spark):
     draw, topics = random.Random(2), ["ka lo mi", "ren tu sha", "po vin de", "bö sch ei", "or ux ia"]
     texts = [prose(draw, 200, topics[n % 5]) for n in range(200)]
-    order = [doc_id % 5 for doc_id, _ in groupby(piece.doc_id for piece in in_order(packed(documents_of(spark, texts), 512)))]
+    order = [
+        doc_id % 5 for doc_id, _ in groupby(piece.doc_id for piece in in_order(packed(documents_of(spark, texts), 512)))
+    ]
     assert sum(one != other for one, other in pairwise(order)) < 20
 
 

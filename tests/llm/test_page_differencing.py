@@ -46,10 +46,16 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     [
         ("<p>a &amp; b&nbsp;&#233;\n c<br>d</p><p><b>e<br><p>f<i>g</i>", ["a & b é c d", "e", "fg"]),
         ('<title>t</title><script>x = "</p>"</script><style>p{}</style><!-- <p>c --><p hidden>h<p>a', ["a"]),
-        ("<div>top</div><article><header><h1>t</h1>by x</header><p>a<aside>s</aside><p><a href=/>b</a></article>", ["t", "a", "b"]),
+        (
+            "<div>top</div><article><header><h1>t</h1>by x</header><p>a<aside>s</aside><p><a href=/>b</a></article>",
+            ["t", "a", "b"],
+        ),
         ('<main><p>a</p><section id="comments"><article><p>c</article></section><form>f</form></main>', ["a"]),
         ('<form><div class="has-sidebar"><article>a</article><div class="cookie-notice">n</div></div></form>', ["a"]),
-        ('<ul><li class="ad">x<li>a</ul><div><a href="/">Home</a> | <a href="/n">News</a></div>b<br><br>c', ["a", "b", "c"]),
+        (
+            '<ul><li class="ad">x<li>a</ul><div><a href="/">Home</a> | <a href="/n">News</a></div>b<br><br>c',
+            ["a", "b", "c"],
+        ),
         ("<p>a <button>x</button> b</p></div></p><![odd]><p>1 < 2", ["a b", "1 < 2"]),
     ],
 )
@@ -57,7 +63,9 @@ def test_markup(html, expected):
     assert [line for kind, line in text_lines(html) if kind != FURNITURE] == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p", "</p>", "<li>", "<![", "<script>", "<br>", "&#x"]), max_size=30))
+@given(
+    st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p", "</p>", "<li>", "<![", "<script>", "<br>", "&#x"]), max_size=30),
+)
 @settings(deadline=None, max_examples=500)
 def test_broken_markup_never_raises(fragments):
     assert all(line == " ".join(line.split()) != "" for _, line in text_lines("".join(fragments)))
@@ -75,10 +83,20 @@ def test_unmarked_templates_are_deleted_wherever_the_ranges_are_cut(spark, confi
 
 
 def test_copies_and_quotations_keep_their_text(spark):
-    stories = [["The story"], ["The story"], ["Quoted words", "Other story"], ["Quoted words", "Third story"], ["Last one"]]
+    stories = [
+        ["The story"],
+        ["The story"],
+        ["Quoted words", "Other story"],
+        ["Quoted words", "Third story"],
+        ["Last one"],
+    ]
     pages = [(n, f"http://a.example/{n}", unmarked_page("news", *story)) for n, story in enumerate(stories)]
-    pages += [(n, f"http://b.example/{n}", f"<article><p>Licence<p>Text {n}</p><div>Like us</div></article>") for n in (7, 8, 9)]
-    expected = {n: "\n\n".join(story) for n, story in enumerate(stories)} | {n: f"Licence\n\nText {n}" for n in (7, 8, 9)}
+    pages += [
+        (n, f"http://b.example/{n}", f"<article><p>Licence<p>Text {n}</p><div>Like us</div></article>")
+        for n in (7, 8, 9)
+    ]
+    expected = {n: "\n\n".join(story) for n, story in enumerate(stories)}
+    expected |= {n: f"Licence\n\nText {n}" for n in (7, 8, 9)}
     assert extracted(spark, pages) == expected
 
 

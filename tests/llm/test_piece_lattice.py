@@ -43,7 +43,8 @@ def test_a_unigram_table_gets_the_best_path(spark):
 
     @cache
     def best(text):
-        return max(scores[piece] + best(text[len(piece) :]) for piece in pieces if text.startswith(piece)) if text else 0
+        firsts = [piece for piece in pieces if text.startswith(piece)]
+        return max((scores[piece] + best(text[len(piece) :]) for piece in firsts), default=0)
 
     for row in round_trip(documents_of(spark, ["".join(draw.choices("abc ", k=40)) for _ in range(40)]), unigram):
         assert sum(scores[pieces[number - 256]] for number in row.ids) == pytest.approx(best(f" {row.text}"))

@@ -21,7 +21,14 @@ CARD = "4111 1111 1111 1111"
 def corpus():
     draw = random.Random(1)
     clean, passage = [prose(draw, 300) for _ in range(5)], prose(draw, 60)
-    texts = [f"{clean[0]}\n{passage}", clean[1], clean[1].upper(), f"{passage}\n{clean[2]}", f"{clean[3]} {CARD}", clean[4]]
+    texts = [
+        f"{clean[0]}\n{passage}",
+        clean[1],
+        clean[1].upper(),
+        f"{passage}\n{clean[2]}",
+        f"{clean[3]} {CARD}",
+        clean[4],
+    ]
     return clean, [*texts, passage, None, "", "12 34", "αβγ δεζ"]
 
 
@@ -40,11 +47,14 @@ def test_from_documents_to_sequences(spark, tmp_path):
     packed = {doc_id: tokenizer.decode(held[:-1]) for doc_id, held in ids.items()}
     with_pseudonym = packed.pop(4)
     assert packed == {0: texts[0], 1: clean[1], 3: clean[2], 5: clean[4]}
-    assert with_pseudonym.startswith(f"{clean[3]} 4") and len(with_pseudonym) == len(texts[4]) and CARD not in with_pseudonym
+    assert with_pseudonym.startswith(f"{clean[3]} 4") and len(with_pseudonym) == len(texts[4])
+    assert CARD not in with_pseudonym
 
 
 def test_stages_keep_their_columns_and_repeated_rows(spark):
-    docs = with_clashing_columns(as_documents(spark, corpus()[1])).withColumns({"score": F.lit("x"), "n_removed": F.lit("x")})
+    docs = with_clashing_columns(as_documents(spark, corpus()[1])).withColumns(
+        {"score": F.lit("x"), "n_removed": F.lit("x")}
+    )
     docs = docs.union(docs.where("doc_id = 3"))
     given = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -45,7 +45,14 @@ def test_a_third_of_all_vectors_in_one_group_and_a_chain(spark, monkeypatch):
 
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]]
-    rows = [*enumerate(alone), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (None, [1.0, 1.0])]
+    rows = [
+        *enumerate(alone),
+        (20, [1.0, 1.0]),
+        (20, [1.0, 1.0]),
+        (21, [1e300, 1e300]),
+        (22, [1e-300, 1e-300]),
+        (None, [1.0, 1.0]),
+    ]
     result = link_near_copies(with_clashing_columns(vectors_of(spark, rows))).collect()
     expected = [(n, 0, n, True) for n in [*range(len(alone)), None]] + [(n, 2, 20, n == 20) for n in (20, 20, 21, 22)]
     actual = [(row.vec_id, row.n_links, row.component_id, row.kept) for row in result]

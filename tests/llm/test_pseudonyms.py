@@ -18,7 +18,10 @@ PHONES = ["+1 (202) 555-0143", "202-555-0143", "(202) 555-0143", "+12025550143",
 DAYS = {"1984-02-29": "%Y-%m-%d", "1984/02/29": "%Y/%m/%d", "29.02.1984": "%d.%m.%Y", "02/29/1984": "%m/%d/%Y"}
 MAILS = ["Jo.Doe7@mail.example.com", "jo.doe7@mail.example.com", "éva.51@example.org"]
 VALUES = [*CARDS, *ACCOUNTS, *PHONES, *DAYS, *MAILS, "078-05-1120", "667-01-0001", "192.0.2.41"]
-INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 300.1.2.3 1.2.3.4.5 1983-02-29 1850-01-01 x4111111111111111 3.14"
+INVALID = (
+    "4111111111111112 x4111111111111111 DE88370400440532013000 666-05-1120 "
+    "300.1.2.3 1.2.3.4.5 3.14 1983-02-29 1850-01-01"
+)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +78,9 @@ def test_the_network_is_a_permutation(spark):
 def test_odd_rows_and_invalid_values_are_left_alone(spark, pseudonyms):
     long_text = "word " * 100_000 + "a" * 100_000 + " " + "1" * 100_000 + " "
     texts = [None, "", INVALID, INVALID, long_text + CARDS[0]]
-    given = with_clashing_columns(documents_of(spark, texts, ids=[None, 1, 2, 2, 3])).withColumn("n_pseudonyms", F.lit("x"))
+    given = with_clashing_columns(
+        documents_of(spark, texts, ids=[None, 1, 2, 2, 3])
+    ).withColumn("n_pseudonyms", F.lit("x"))
     result = pseudonymize(given, KEY)
     assert not re.search("Python|Pandas|InArrow", plan_of(result))
     rows = sorted(result.collect(), key=lambda row: row.doc_id or 0)

@@ -19,7 +19,10 @@ SCHEMA = "doc_id long, source string, score double, text string, shard string"
 def odd_rows():
     draw = random.Random(1)
     scores = [None, float("nan"), float("inf"), -1.5, 0.0, 2.0]
-    rows = [(n, draw.choice(["hot", "hot", "é", "", None]), draw.choice(scores), "x" * draw.randrange(90)) for n in range(150)]
+    rows = [
+        (n, draw.choice(["hot", "hot", "é", "", None]), draw.choice(scores), "x" * draw.randrange(90))
+        for n in range(150)
+    ]
     rows += [*rows[:5], (None, None, None, None), (900, "long", 1.0, "x" * 300_000), (901, "hot", 2.0, "")]
     return [(*row, "stale") for row in rows]
 
@@ -59,7 +62,8 @@ def test_shards_are_compact_in_every_dimension_and_written_in_order(spark, confi
     grid = spark.range(4096).selectExpr("id AS doc_id", "pow(2, id % 64) AS x", "format_string('%02d', id div 64) AS y")
     write_shards(shard_along_curve(grid, ["x", "y"], n_shards=16), str(tmp_path / "shards"))
     ranges = shard_ranges(spark.read.parquet(str(tmp_path / "shards")), ["x", "y"]).collect()
-    assert [(row.n_rows, row.max_x / row.min_x, int(row.max_y) - int(row.min_y)) for row in ranges] == [(256, 2**15, 15)] * 16
+    extents = [(row.n_rows, row.max_x / row.min_x, int(row.max_y) - int(row.min_y)) for row in ranges]
+    assert extents == [(256, 2**15, 15)] * 16
     slots = spark.read.parquet(str(tmp_path / "shards" / "shard=3")).collect()
     assert sorted(row.slot for row in slots) == list(range(256))
 

@@ -24,15 +24,21 @@ def near_pairs(prints, distance):
     return {(a, b) for a, b in combinations(range(len(prints)), 2) if (prints[a] ^ prints[b]).bit_count() <= distance}
 
 
-@pytest.mark.parametrize("distance, n_segments, max_fetched", [(0, 2, 256), (2, 2, 256), (2, 2, 2), (3, 3, 3), (5, 4, 256)])
+@pytest.mark.parametrize(
+    "distance, n_segments, max_fetched", [(0, 2, 256), (2, 2, 256), (2, 2, 2), (3, 3, 3), (5, 4, 256)]
+)
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, n_segments, max_fetched):
     monkeypatch.setattr(simhash, "MAX_FETCHED", max_fetched)
     draw = random.Random(distance)
     prints = [0, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(8))]
     for _ in range(200):
-        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, distance + 2))))
+        prints.append(
+            draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, distance + 2)))
+        )
     prints = list(set(prints))
-    nodes = from_rows(spark, [(n, value - (value >> 63 << 64)) for n, value in enumerate(prints)], "node long, fingerprint long")
+    nodes = from_rows(
+        spark, [(n, value - (value >> 63 << 64)) for n, value in enumerate(prints)], "node long, fingerprint long"
+    )
     links = {tuple(sorted(link)) for link in hamming_links(nodes, distance, n_segments).collect()}
     expected = near_pairs(prints, distance)
     assert links <= expected and components(range(len(prints)), links) == components(range(len(prints)), expected)
@@ -46,7 +52,8 @@ def test_groups_of_texts(spark):
     prints = list(map(fingerprint, texts))
     first = components(range(len(texts)), near_pairs(prints, 2))
     rows = sorted(near_copy_groups(documents_of(spark, texts)).collect())
-    assert [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows] == [(n, prints[n], first[n]) for n in first]
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows]
+    assert unsigned == [(n, prints[n], first[n]) for n in first]
     assert len(set(first.values())) < len(set(prints))
 
 

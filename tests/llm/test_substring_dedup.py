@@ -42,7 +42,8 @@ def assert_like_brute_force(rows, texts, width):
 
 
 def as_arrays(passages):
-    columns = [symbol for _, symbols in passages for symbol in symbols], [len(s) for _, s in passages], [d for d, _ in passages]
+    documents, texts = [document for document, _ in passages], [symbols for _, symbols in passages]
+    columns = sum(texts, []), list(map(len, texts)), documents
     return [np.array(column, dtype=np.int64) for column in columns]
 
 
