@@ -34,7 +34,9 @@ def merge_delivery_and_score(
     history = VersionedFolder(spark, f"{output}/history")
     ratings, requests, _ = side_by_side(
         spark,
-        lambda: load_delivery(spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings", delivery_id),
+        lambda: load_delivery(
+            spark, delivered_ratings_path, formats.RATINGS, f"{output}/delivered_ratings", delivery_id
+        ),
         lambda: load_delivery(spark, delivered_requests_path, formats.REQUESTS, f"{output}/delivered_requests"),
         lambda: history.add_once("stored", lambda part: _append(part, load_ratings(spark, ratings_path))),
     )

@@ -97,7 +97,8 @@ class SimilarPairStore:
     def _surroundings(self, added: DataFrame, sought: DataFrame) -> DataFrame:
         """``sought`` and at least the businesses of a compatible size that share a rater with one of them."""
         of_sought = lookup(self._cells_of(sought, added), sought, [ITEM])
-        raters = checkpoint(of_sought.groupBy(USER).agg(F.min("n_users").alias("least"), F.max("n_users").alias("most")))
+        sizes = F.min("n_users").alias("least"), F.max("n_users").alias("most")
+        raters = checkpoint(of_sought.groupBy(USER).agg(*sizes))
         reached = lookup(self.cells.matching(raters), raters, [USER]).groupBy(ITEM)
         reached = checkpoint(reached.agg(F.min("least").alias("least"), F.max("most").alias("most")))
         size_ratio = F.least(F.col("n_users") / F.col("least"), F.col("most") / F.col("n_users"))

@@ -79,7 +79,7 @@ class Binning:
         return " + ".join(f"`{name}_bin` * {math.prod(grid[axis + 1 :])}" for axis, name in enumerate(features))
 
     def with_sums(self, binned: DataFrame, sums: Mapping[str, Tables]) -> DataFrame:
-        """Add to binned rows, under each name, the sum of their entries in its tables. All tables travel as one array."""
+        """Add to binned rows, under each name, the sum of their entries in its tables."""
         entries, n_entries, columns = [np.zeros(0)], 0, {}
         for name, tables in sums.items():
             terms = ["0D"]

@@ -108,7 +108,8 @@ def explain(model: BoostedTrees, rows: DataFrame, background: TrainingSet) -> Da
         base_value += _expected(tables[features], shares, known=()).item()
         for axis, name in enumerate(features):
             contributions[f"{name}_contribution"][features] = _shapley(tables[features], shares, axis)
-    explained = model.binning.with_sums(model.binning.apply(rows), contributions).withColumn("base_value", F.lit(base_value))
+    explained = model.binning.with_sums(model.binning.apply(rows), contributions)
+    explained = explained.withColumn("base_value", F.lit(base_value))
     parts = ["base_value", *contributions]
     return explained.select(*rows.columns, *parts, sum(map(F.col, parts)).alias("prediction"))
 

@@ -59,7 +59,8 @@ class Residuals:
         self._depth = max(math.ceil(math.log(n_tasks, _HISTOGRAMS_PER_MERGE)), 1)
         residual = (F.col("label") - base).alias("residual")
         spread = rows.repartition(n_tasks, "row_hash").select("row_hash", residual, *binning.columns)
-        self._blocks = spread.mapInArrow(_pack, "bins binary, hashes binary, residuals binary").rdd.map(_unpack).persist()
+        packed = spread.mapInArrow(_pack, "bins binary, hashes binary, residuals binary")
+        self._blocks = packed.rdd.map(_unpack).persist()
         self._outdated: RDD | None = None
         self._steps: list[_Step] = []
 

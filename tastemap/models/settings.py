@@ -13,7 +13,8 @@ class BoostingSettings:
     """How the trees are grown. The defaults are the production model's.
 
     ``l1`` and ``l2`` penalize leaf values. Each tree draws its own ``row_fraction`` of the rows and its own
-    ``feature_fraction`` of the features. Features are cut into at most ``max_bins`` bins, one of them for missing values.
+    ``feature_fraction`` of the features. Features are cut into at most ``max_bins`` bins, one of them for
+    missing values.
     """
 
     n_trees: int = 350

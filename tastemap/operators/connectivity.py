@@ -28,7 +28,7 @@ EDGES_PER_MERGE = 1_000_000
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """Per ``node`` in the two columns of ``links``: its component's smallest node, ``component_id``, and ``n_nodes``."""
+    """Per ``node`` in the two columns of ``links``: ``component_id``, the smallest it reaches, and ``n_nodes``."""
     with scratch_tables(links.sparkSession) as store:
         edges, merges = store(links.toDF("node_1", "node_2")), []
         for iteration in count():

@@ -16,8 +16,8 @@ from tastemap.workspace import checkpoint
 def key_report(lines: DataFrame, file_format: JsonFormat, features_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per top-level ``key_name`` in the accepted lines, superseded ones included, and per key of a ``feature``.
 
-    ``n_present`` of the ``n_lines`` hold the key, and ``n_missing`` leave its feature null. The ``status`` is ``ignored``
-    for a key that isn't read, ``all_missing`` if no line supplies the feature, and otherwise ``read``.
+    ``n_present`` of the ``n_lines`` hold the key, and ``n_missing`` leave its feature null. The ``status`` is
+    ``ignored`` for a key that isn't read, ``all_missing`` if no line supplies the feature, and otherwise ``read``.
     ``features_of`` turns profiles into one feature per column of the format, in the same order.
     """
     accepted = checkpoint(file_format.parse(lines).where(F.col("outcome") == ACCEPTED))
@@ -30,13 +30,14 @@ def key_report(lines: DataFrame, file_format: JsonFormat, features_of: Callable[
     expected = from_rows(lines.sparkSession, expected, "key_name string, feature string, n_missing bigint")
 
     keys = lines.select("line_no", F.array_distinct(F.json_object_keys("raw_line")).alias("keys"))
-    held = keys.join(accepted, "line_no", "left_semi").select(F.explode("keys").alias("key_name")).groupBy("key_name").count()
+    held = keys.join(accepted, "line_no", "left_semi").select(F.explode("keys").alias("key_name"))
     is_ignored = F.col("feature").isNull() & (F.col("key_name") != id_key)
-    return held.join(expected, "key_name", "full").select(
+    status = F.when(is_ignored, "ignored").when(F.col("n_missing") == n_lines, "all_missing").otherwise("read")
+    return held.groupBy("key_name").count().join(expected, "key_name", "full").select(
         "key_name",
         "feature",
         F.lit(n_lines).cast("long").alias("n_lines"),
         or_zero("count").alias("n_present"),
         "n_missing",
-        F.when(is_ignored, "ignored").when(F.col("n_missing") == n_lines, "all_missing").otherwise("read").alias("status"),
+        status.alias("status"),
     )

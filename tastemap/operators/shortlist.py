@@ -89,17 +89,20 @@ def shortlist_neighbors(pairs: DataFrame, raters: RatersByActivity, k: int) -> D
 def shortlist_pairs(busy: DataFrame, links: DataFrame, k: int, min_common: int) -> DataFrame:
     """Canonical pairs that hold each business's ``k`` best positive weights over at least ``min_common`` busy raters.
 
-    ``links`` are the distinct pairs that have a casual rater in common; they are the caller's to add. Each pair of kinds
-    is weighed once, and a kind ranks the others by weight and smallest id. The first business of a kind beats all of
-    every later kind, unless it is linked or the business itself, so few kinds need to be expanded.
+    ``links`` are the distinct pairs that have a casual rater in common; they are the caller's to add.
+
+    Each pair of kinds is weighed once, and a kind ranks the others by weight and smallest id. The first business of a
+    kind beats all of every later kind, unless it is linked or the business itself, so few kinds need to be expanded.
     """
     kinds = _kinds(busy).where(F.col("kind.n_raters") >= min_common)
     firsts = kinds.groupBy("kind").agg(F.min(ITEM).alias("first_id"), F.max("place").alias("last_place"))
     kinds = checkpoint(lookup(kinds, firsts, ["kind"]).drop("kind"))
-    cells = checkpoint(lookup(busy, kinds.where(F.col("place") == 0), [ITEM]).select(USER, "first_id", "last_place", "stars"))
+    of_firsts = lookup(busy, kinds.where(F.col("place") == 0), [ITEM])
+    cells = checkpoint(of_firsts.select(USER, "first_id", "last_place", "stars"))
     met = spread_join(as_side(cells, 1, [USER]), as_side(cells, 2, [USER]), [USER], same_keys=True)
     weighed = met.groupBy("first_id_1", "first_id_2", "last_place_2").agg(*moments(F.col("stars_1"), F.col("stars_2")))
-    related = weighed.withColumn("weight", pearson_weight()).where((F.col("n_common") >= min_common) & (F.col("weight") > 0))
+    is_trusted = (F.col("n_common") >= min_common) & (F.col("weight") > 0)
+    related = weighed.withColumn("weight", pearson_weight()).where(is_trusted)
     turn = F.row_number().over(Window.partitionBy("first_id_1").orderBy(F.desc("weight"), "first_id_2"))
     ranked = related.select("first_id_1", turn.alias("turn"), "first_id_2", "last_place_2")
 

@@ -97,7 +97,8 @@ def profile_key_report(spark: SparkSession, data_dir: str, output: str | None =
         keys = version.write_table(reduce(DataFrame.union, map(keys_in, features_of)))
         version.write_json({"n_missing": dict(keys.select("feature", "n_missing").dropna().collect())})
 
-    output, inputs = output or new_folder(spark, "profile_key_report"), [table_path(data_dir, name) for name in features_of]
+    output = output or new_folder(spark, "profile_key_report")
+    inputs = [table_path(data_dir, name) for name in features_of]
     return publish(spark, output, inputs, "profile_key_report", write).read_table().drop("feature")
 
 

@@ -142,7 +142,8 @@ class Journal(VersionedFolder):
     def find(self, label: str) -> Version | None:
         """The newest complete version with that label, if there is one."""
         numbers = sorted(map(int, files.list_names(self.spark, f"{self.root}/_labels/is-{label}")), reverse=True)
-        return next(filter(self._is_committed, (Version(self.spark, self.root, number, label) for number in numbers)), None)
+        begun = (Version(self.spark, self.root, number, label) for number in numbers)
+        return next(filter(self._is_committed, begun), None)
 
     def _begin(self, number: int, label: str) -> Version:
         files.write_text(self.spark, f"{self.root}/_numbers/{number}/is-{label}", "")

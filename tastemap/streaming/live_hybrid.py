@@ -75,8 +75,8 @@ class _ServedPairs:
             partial(self.requesters.upsert, label, asked.select(*CELL)),
         )
         # A rating moves its user's predictions, and the weights between the businesses that this user has rated.
-        affected = self.requesters.matching(self.history.matching(rated)).union(self.served.matching(rated).select(*CELL))
-        pairs = checkpoint(affected.union(asked.select(*CELL)).distinct())
+        of_users, of_items = self.served.matching(rated), self.requesters.matching(self.history.matching(rated))
+        pairs = checkpoint(of_items.union(of_users.select(*CELL)).union(asked.select(*CELL)).distinct())
         earlier = self.served.matching(pairs).join(pairs, list(CELL), "left_semi").select(asked.columns)
         counted = earlier.union(asked).groupBy(*CELL).agg(F.sum("n_requests").alias("n_requests"))
         self.served.upsert(label, self._predicted(checkpoint(counted)))

@@ -67,7 +67,9 @@ def assert_same_trees(one, other):
 
 def test_each_tree_fits_what_the_earlier_ones_left(product_rows, monkeypatch):
     monkeypatch.setattr(residuals, "TREES_PER_CHECKPOINT", 3)
-    model = BoostedTrees.fit(TrainingSet.of(product_rows, features=["x", "y"]), replace(PLAIN, n_trees=7, learning_rate=0.2))
+    model = BoostedTrees.fit(
+        TrainingSet.of(product_rows, features=["x", "y"]), replace(PLAIN, n_trees=7, learning_rate=0.2)
+    )
     assert model.n_trees == 7
     for row in model.score(product_rows).limit(4).collect():
         assert row.label - row.prediction == pytest.approx((row.label - 1) * 0.8**7, abs=1e-4)

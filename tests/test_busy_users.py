@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tastemap.operators import components, joins, minhash, overlap, pearson, shortlist, thresholds
 from tastemap.operators.lsh import LshIndex

@@ -100,7 +100,9 @@ def test_tuning_keeps_the_model_that_validates_best(spark, small_dir, tmp_path,
     assert (saved.max_depth, saved.min_leaf_rows) == best[:2] and best.validation_rmse < 0.9 * error_of_mean
 
 
-def test_a_stop_during_retraining_leaves_the_old_model_in_service(spark, small_dir, tmp_path, monkeypatch, error_of_mean):
+def test_a_stop_during_retraining_leaves_the_old_model_in_service(
+    spark, small_dir, tmp_path, monkeypatch, error_of_mean
+):
     promote = ModelRegistry.promote
 
     def promote_and_stop(registry, version):

@@ -14,7 +14,12 @@ LISTS = "user_id string, rank long, business_id string"
 
 def predictions(spark):
     """The misses are 0.5, -1.5, 0 and -6 stars."""
-    rows = [("a", "neighbors", 4.5, 4.0), ("a", "neighbors", 2.5, 4.0), ("new", "cold_user", 3.5, 3.5), ("b", "neighbors", -1.0, 5.0)]
+    rows = [
+        ("a", "neighbors", 4.5, 4.0),
+        ("a", "neighbors", 2.5, 4.0),
+        ("new", "cold_user", 3.5, 3.5),
+        ("b", "neighbors", -1.0, 5.0),
+    ]
     return from_rows(spark, rows, "user_id string, branch string, prediction double, stars double")
 
 
@@ -37,8 +42,16 @@ def test_predictors_side_by_side(spark):
 def test_ranking_quality(spark):
     """One user finds one of two liked businesses in second place, and the other finds nothing."""
     lists = from_rows(spark, [("a", 1, "disliked"), ("a", 2, "liked"), ("indifferent", 1, "liked")], LISTS)
-    later = [("a", "liked", 4.0), ("a", "missed", 5.0), ("a", "disliked", 3.5), ("a", "known", 5.0), ("b", "liked", 5.0)]
-    quality = recommend.ranking_quality(lists, ratings_of(spark, later), ratings_by_item(spark, {"known": "a"}), ks=(1, 2))
+    later = [
+        ("a", "liked", 4.0),
+        ("a", "missed", 5.0),
+        ("a", "disliked", 3.5),
+        ("a", "known", 5.0),
+        ("b", "liked", 5.0),
+    ]
+    quality = recommend.ranking_quality(
+        lists, ratings_of(spark, later), ratings_by_item(spark, {"known": "a"}), ks=(1, 2)
+    )
     ndcg = (1 / log2(3)) / (1 + 1 / log2(3))
     assert_rows(quality, [(1, 2, 0.0, 0.0, 0.0, 0.0), (2, 2, 0.25, 0.25, 0.5, ndcg / 2)])
 

@@ -54,10 +54,12 @@ def test_served_hybrid_predictions_end_like_a_batch_over_the_final_history(spark
     sql = f"""
         WITH history AS (
             SELECT line_no::HUGEINT AS line_no, user_id, business_id, stars FROM ratings
-            UNION ALL SELECT (1::HUGEINT << 64) + row_number() OVER (ORDER BY rated_at, event_id), user_id, business_id, stars
+            UNION ALL SELECT (1::HUGEINT << 64) + row_number() OVER (ORDER BY rated_at, event_id),
+                user_id, business_id, stars
             FROM (SELECT DISTINCT * FROM rating_feed WHERE rated_at IS NOT NULL)
         ), asked AS (
-            SELECT min(request_id) AS line_no, user_id, business_id, 0 AS stars, count(DISTINCT request_id) AS n_requests
+            SELECT min(request_id) AS line_no, user_id, business_id, 0 AS stars,
+                count(DISTINCT request_id) AS n_requests
             FROM request_feed WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id
         ), answers AS (
             WITH ratings AS (FROM history), score_requests AS (SELECT * EXCLUDE (n_requests) FROM asked)
