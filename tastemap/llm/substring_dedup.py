@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tastemap.llm.batches import as_bytes, lists_of, offsets_of, ranges, runs, slices_of, split_words, structs_of
 from tastemap.llm.fm_index import FmIndex
 from tastemap.llm.frames import unused_name, with_fields, with_lookup
-from tastemap.operators.joins import lookup, shuffle_partitions
+from tastemap.operators.joins import shuffle_partitions
 
 # An anchor is salted so that a route gets at most about this many of its documents. This changes no result.
 DOCUMENTS_PER_ROUTE = 128
@@ -124,7 +124,10 @@ def _routed_passages(documents: DataFrame, shape: _Shape) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc_id"), F.pow(F.lit(2), "n_bits").cast("long"))
     route = F.struct("anchor", F.xxhash64("first_id", salt).alias("route"), (F.col("n_bits") > 0).alias("is_salted"))
     holder = unused_name(documents, "routes")
-    routes = lookup(anchors, shared, ["anchor"]).groupBy("doc_id").agg(F.collect_list(route).alias(holder))
+    # Joining on a derived key gives the join a shuffle of its own, in which a hot anchor's partition can be split.
+    is_same = F.bitwise_not("anchor") == F.bitwise_not("shared_anchor")
+    held = anchors.join(shared.withColumnRenamed("anchor", "shared_anchor"), is_same)
+    routes = held.groupBy("doc_id").agg(F.collect_list(route).alias(holder))
 
     # With all columns passed on, this join and the final one share a single shuffle of the documents.
     routed = with_lookup(documents, routes, "doc_id")
