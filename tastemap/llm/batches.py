@@ -20,7 +20,7 @@ def slices_of(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; none for null."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,12 @@ from tastemap.llm.batches import as_strings, lists_of, offsets_of
 
 # The memory for remembered words and their ids. Once it is full, remembering starts anew.
 _CACHE_BYTES = 2**25
-_WORDS_PER_CALL = 2**12
-# In UTF-8, white space begins with a byte up to the space's, or with one of these.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WORDS_PER_CALL, _WORDS_PER_TEXT = 2**13, 2**7
+
+_BYTES = np.arange(256)
+# In UTF-8, white space begins with a byte up to the space's, or with one of these four.
+_BEGINS_NO_SPACE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -26,22 +31,27 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 class CachingEncoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens; their names in a text are ordinary text.
 
-    A byte-level tokenizer never merges across the space that begins a word, so texts can be cut there. With any other
-    kind of tokenizer, each text is one word.
+    A byte-level tokenizer never merges across the space that begins a word, nor a letter with the punctuation after it,
+    so texts can be cut there. With any other kind of tokenizer, each text is one word.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         splitter = self.tokenizer.pre_tokenizer
-        self.cuts_at_spaces = (
+        self.is_byte_level = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
+            and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
             and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
         )
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +69,17 @@ class CachingEncoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts' bytes as words, and the number of words before each text and after the last."""
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, content = texts.buffers()
-        begins = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(content or b"", np.uint8)[begins[0] : begins[-1]]
+        begins, data = _end_to_end(texts.cast(pa.large_binary()).fill_null(b""))
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        if self.cuts_at_spaces:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            begins_word = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
-            is_cut[spaces] = begins_word[data[spaces + 1]]
-        is_cut[begins - begins[0]] = True
+        if self.is_byte_level:
+            signs = np.flatnonzero(data[1:-1] < ord("A")) + 1
+            begins_word = (data[signs] == ord(" ")) & _BEGINS_NO_SPACE[data[signs + 1]]
+            is_cut[signs] = begins_word | _IS_LETTER[data[signs - 1]]
+            # What follows the last byte of a text belongs to the next text, and begins no word with it.
+            is_cut[np.maximum(begins - 1, 0)] = False
+        is_cut[begins] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return words, np.searchsorted(cuts, begins - begins[0])
+        return _cut_at(cuts, data), np.searchsorted(cuts, begins)
 
     def _entries_of(self, distinct: pa.Array) -> np.ndarray:
         """Where the cache holds each of these words, after adding those that it lacks."""
@@ -86,13 +94,30 @@ class CachingEncoder:
         return entries[:-1]
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encoding = self.tokenizer.encode(as_strings(words), is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, dtype=np.int64)
-        return lists_of(np.array(encoding.ids, dtype=np.uint32), np.bincount(owners, minlength=len(words)))
+        """The ids of each word. Words that begin with a cutting space are joined, as fewer texts tokenize faster."""
+        begins, data = _end_to_end(words)
+        first, second = data[begins[:-1]], data[np.minimum(begins[:-1] + 1, begins[1:] - 1)]
+        is_joined = self.is_byte_level & (first == ord(" ")) & _BEGINS_NO_SPACE[second]
+        is_joined[::_WORDS_PER_TEXT] = False
+        texts = as_strings(_cut_at(begins[np.append(~is_joined, True)], data))
+        of_texts = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(of_texts), np.uint32)
+        if not self.is_byte_level:
+            return lists_of(ids, list(map(len, of_texts)))
+        return lists_of(ids, np.diff(np.searchsorted(offsets_of(self.n_bytes[ids]), begins)))
 
 
 def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Runs of ids as binary values: little-endian unsigned 32-bit integers, as data loaders map them."""
-    offsets = pa.py_buffer(4 * offsets_of(lengths))
-    values = pa.py_buffer(np.ascontiguousarray(ids, dtype="<u4"))
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, offsets, values]).cast(pa.binary())
+    return _cut_at(4 * offsets_of(lengths), np.ascontiguousarray(ids, dtype="<u4")).cast(pa.binary())
+
+
+def _end_to_end(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value begins and the last one ends, and the bytes of all."""
+    _, offsets, content = values.buffers()
+    begins = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return begins - begins[0], np.frombuffer(content or b"", np.uint8)[begins[0] : begins[-1]]
+
+
+def _cut_at(cuts: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
