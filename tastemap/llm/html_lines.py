@@ -10,6 +10,10 @@ from typing import NamedTuple
 # What a line is by its markup: prose of the declared article, page furniture, or neither.
 PROSE, FURNITURE, UNMARKED = "p", "f", "u"
 
+# How narrowly the markup declares a place to be the page's content.
+_UNDECLARED, _MAIN, _ARTICLE = range(3)
+_CONTENT_ROLES = {"main": _MAIN, "article": _ARTICLE, "articleBody": _ARTICLE}
+
 # HTML elements by the part they play.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
@@ -38,19 +42,19 @@ def text_lines(html: str) -> list[tuple[str, str]]:
     """The kind and the text of every visible block, in page order. Broken markup never raises.
 
     References are decoded and white space becomes single spaces. If the page declares an article, or else a main
-    part, all outside it is furniture. So is a block of nothing but links, unless it is prose of that part.
+    part, all outside it is furniture. So is a block of nothing but links, unless it is prose of the article.
     """
     reader = _BlockReader()
     # The standard parser raises on marked sections that it doesn't know; browsers read them as comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    content = max((context.content for context, _, _ in reader.blocks if not context.furniture), default=0)
+    content = max((context.content for context, _, _ in reader.blocks if not context.furniture), default=_UNDECLARED)
 
     def kind(context: _Context, is_all_links: bool) -> str:
         if context.furniture or context.content < content:
             return FURNITURE
-        if content and context.is_prose:
+        if content == _ARTICLE and context.is_prose:
             return PROSE
         return FURNITURE if is_all_links else UNMARKED
 
@@ -58,20 +62,20 @@ def text_lines(html: str) -> list[tuple[str, str]]:
 
 
 class _Context(NamedTuple):
-    """What the open elements say. ``content`` is 2 in an article and 1 in a main part; ``furniture`` names its sort."""
+    """What the open elements say. ``furniture`` names the sort of furniture, if any."""
 
     tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
     is_prose: bool = False
-    content: int = 0
+    content: int = _UNDECLARED
     furniture: str = ""
 
     def entering(self, tag: str, attributes: dict[str, str]) -> _Context:
-        role = attributes.get("role", tag)
-        content = 2 if role == "article" or attributes.get("itemprop") == "articleBody" else int(role == "main")
+        roles = tag, attributes.get("role"), attributes.get("itemprop")
+        content = max(_CONTENT_ROLES.get(role, _UNDECLARED) for role in roles)
         # Layouts wrap whole pages in a form, and an article's own header holds its title.
-        is_wrapped = content == 1 or (content and self.furniture == "form")
+        is_wrapped = content == _MAIN or (content and self.furniture == "form")
         is_title = tag in _HEADINGS and self.content and self.furniture == "header"
         inherited = "" if is_wrapped or is_title else self.furniture
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

@@ -100,6 +100,11 @@ def test_copies_and_quotations_keep_their_text(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_paragraphs_of_the_template_go_from_a_main_part(spark):
+    pages = [(n, f"http://a.example/{n}", f"<main><p>We use biscuits<p>Text {n}</main>") for n in range(3)]
+    assert extracted(spark, pages) == {n: f"Text {n}" for n in range(3)}
+
+
 def test_odd_rows(spark):
     long_lines = [f"Line {n}" for n in range(30_000)]
     pages = [
