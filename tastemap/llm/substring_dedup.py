@@ -103,7 +103,7 @@ class _Windows:
         return self.symbols[ranges(self.begins[rows], self.lengths[rows])], self.lengths[rows]
 
     def stretches(self, chosen: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join ``chosen`` windows that are neighbours with equal labels: where in ``chosen`` each begins, and its words."""
+        """Join neighbours in ``chosen`` with equal labels: where each stretch begins there, and its words."""
         begins, n_windows = runs(self.row[chosen], chosen - np.arange(len(chosen)), *labels)
         return begins, n_windows + self.window_words - 1
 
@@ -120,7 +120,8 @@ def _routed_passages(documents: DataFrame, shape: _Shape) -> DataFrame:
     holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_documents"))
     n_salts = F.ceil(F.col("n_documents") / DOCUMENTS_PER_ROUTE)
     # Powers of two let the anchors of one passage agree on the salt even if their counts differ a little.
-    shared = holders.where(F.col("n_documents") > 1).select("anchor", "first_id", F.ceil(F.log2(n_salts)).alias("n_bits"))
+    n_bits = F.ceil(F.log2(n_salts)).alias("n_bits")
+    shared = holders.where(F.col("n_documents") > 1).select("anchor", "first_id", n_bits)
     salt = F.pmod(F.xxhash64("doc_id"), F.pow(F.lit(2), "n_bits").cast("long"))
     route = F.struct("anchor", F.xxhash64("first_id", salt).alias("route"), (F.col("n_bits") > 0).alias("is_salted"))
     holder = unused_name(documents, "routes")
@@ -244,10 +245,10 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for part in slices_of(texts, SHARD_BYTES):
         is_cut = spans[part].is_valid()
         merged = [_merged(found or []) for found in spans[part].to_pylist()]
-        kept = map(_without, as_bytes(texts[part].filter(is_cut)), filter(None, merged))
+        kept = pa.array(map(_without, as_bytes(texts[part].filter(is_cut)), filter(None, merged)), pa.binary())
         results.append(
             structs_of(
-                text=pc.replace_with_mask(texts[part], is_cut, pa.array(kept, pa.binary()).cast(texts.type, safe=False)),
+                text=pc.replace_with_mask(texts[part], is_cut, kept.cast(texts.type, safe=False)),
                 removed_spans=pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "n_words": pa.int64()}))),
                 n_removed=pa.array([sum(n_words for _, n_words in found) for found in merged], pa.int64()),
             )
