@@ -38,12 +38,13 @@ class Audiences:
 
     ``members`` has ``member_id``, the ``business_id`` of its audience, ``n_users`` and ``n_members``.
     ``blocks`` holds each audience's ``users`` as lists, a large audience hashed into as many as it needs.
-    ``most_members`` is the size of the largest group of copies.
+    ``most_members`` is the size of the largest group of copies, and ``n_copy_pairs`` counts the pairs in all.
     """
 
     members: DataFrame
     blocks: DataFrame
     most_members: int
+    n_copy_pairs: int
 
     @classmethod
     def of(cls, cells: DataFrame) -> Audiences:
@@ -53,11 +54,12 @@ class Audiences:
         groups = items.groupBy(*FINGERPRINT).agg(F.min("member_id").alias(ITEM), F.count("*").alias("n_members"))
         members = lookup(items, groups, FINGERPRINT).withColumnRenamed("n_raters", "n_users")
         members = members.select("member_id", ITEM, "n_users", "n_members")
-        members, most_members = checkpoint_measuring(members, or_zero(F.max("n_members")))
+        n_copy_pairs = F.shiftright(F.sum(F.col("n_members") - 1), 1)
+        members, *figures = checkpoint_measuring(members, or_zero(F.max("n_members")), or_zero(n_copy_pairs))
         sizes = members.where(F.col("member_id") == F.col(ITEM)).select(ITEM, "n_users")
         block = F.pmod(F.xxhash64(USER), _n_blocks("n_users")).alias("block")
         blocks = lookup(cells, sizes, [ITEM]).groupBy(ITEM, "n_users", block)
-        return cls(members, checkpoint(blocks.agg(F.collect_list(USER).alias("users"))), most_members)
+        return cls(members, checkpoint(blocks.agg(F.collect_list(USER).alias("users"))), *figures)
 
     @property
     def groups(self) -> DataFrame:

@@ -16,7 +16,7 @@ from tastemap.operators.nearest import nearest_items
 from tastemap.plans import common_sql as sql
 from tastemap.plans.storing import stored
 from tastemap.sources import sinks
-from tastemap.sources.tables import read_table, table_path
+from tastemap.sources.tables import from_rows, read_table, table_path
 from tastemap.sources.versions import Version, publish
 from tastemap.workspace import checkpoint, new_folder
 
@@ -185,7 +185,7 @@ FROM bands WHERE rows_per_band = 2
 def lsh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that share a bucket and so need an exact comparison. Their number is logged."""
     index = LshIndex.indexed(_cells(spark, data_dir))
-    log.info("%d candidate pairs", index.candidate_count().first().n_candidates)
+    log.info("%d candidate pairs", index.n_candidates())
     return index.candidates()
 
 
@@ -196,7 +196,7 @@ WITH {sql.CELLS}, {_BANDS} SELECT business_id_1, business_id_2, n_bands FROM can
 
 def candidate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of :func:`lsh_candidates`, which is what verifying them will cost."""
-    return LshIndex.indexed(_cells(spark, data_dir)).candidate_count()
+    return from_rows(spark, [[LshIndex.indexed(_cells(spark, data_dir)).n_candidates()]], "n_candidates bigint")
 
 
 CANDIDATE_COUNT_SQL = f"SELECT count(*) AS n_candidates FROM ({LSH_CANDIDATES_SQL})"

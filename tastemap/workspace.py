@@ -33,7 +33,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it is then given a temporary folder.
+    Only a local session may leave the setting out; it is then given a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -42,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_local(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tastemap-")
+            _remove_at_exit(spark, folder)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -68,10 +69,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return saved
 
 
-def checkpoint_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """:func:`checkpoint` a table, and take an aggregate of it in the same pass."""
-    observation = Observation()
-    return checkpoint(df.observe(observation, measure.alias("measure"))), observation.get["measure"]
+def checkpoint_measuring(df: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`checkpoint` a table, and return it with some aggregates of it that are taken in the same pass."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    saved = checkpoint(df.observe(observation, *[measure.alias(name) for measure, name in zip(measures, names)]))
+    return saved, *map(observation.get.get, names)
 
 
 def remove_checkpoint(spark: SparkSession, rdd: JavaObject) -> None:
@@ -144,12 +146,16 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 def _remove_later(spark: SparkSession, path: str) -> None:
     made = _made_in_job.get()
     if made is None:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
+        _remove_at_exit(spark, path)
     else:
         made.append(path)
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     file_system, location = files.locate(spark, path)
     file_system.delete(location, True)

@@ -1,8 +1,11 @@
 """The jobs that train or use boosted trees, measured on held-out ratings."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from tastemap.concurrency import side_by_side
 from tastemap.models.settings import BoostingSettings
 from tastemap.models.store import ModelRegistry
 from tastemap.operators.features import FEATURES
@@ -27,14 +30,33 @@ def error_of(predictions, labels, column="prediction"):
 
 
 @pytest.fixture(scope="module")
-def full_predictions(spark, small_dir):
-    return models.predict_model(spark, small_dir)
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def full_jobs(spark, small_dir, outputs):
+    """The results of the jobs that train all 350 trees. On so few rows they mostly wait, so they run side by side."""
+    jobs = {
+        "predict": models.predict_model,
+        "hybrid": partial(models.predict_hybrid, output=f"{outputs}/hybrid"),
+        "fit": partial(models.fit_rating_model, output=f"{outputs}/registry"),
+        "explain": models.explain_predictions,
+        "export": models.export_model_trees,
+    }
+    steps = [partial(job, spark, small_dir) for job in jobs.values()]
+    return dict(zip(jobs, side_by_side(spark, *steps, parallelism=len(jobs))))
+
+
+@pytest.fixture(scope="module")
+def full_predictions(full_jobs):
+    return full_jobs["predict"]
 
 
 def test_the_hybrid_blends_collaborative_filtering_with_the_full_model(
-    spark, small_dir, tmp_path, labels, error_of_mean, full_predictions
+    spark, small_dir, outputs, labels, error_of_mean, full_jobs, full_predictions
 ):
-    hybrid = models.predict_hybrid(spark, small_dir, str(tmp_path))
+    hybrid = full_jobs["hybrid"]
     cf_sql = f"SELECT line_no, prediction AS cf_prediction FROM ({collaborative.PREDICT_ITEM_CF_SQL})"
     assert_matches_sql(hybrid.select("line_no", "cf_prediction"), small_dir, cf_sql)
     assert_rows(hybrid.drop("cf_prediction", "prediction"), full_predictions)
@@ -44,17 +66,16 @@ def test_the_hybrid_blends_collaborative_filtering_with_the_full_model(
 
     columns = {"item_cf": "cf_prediction", "model": "model_prediction", "hybrid": "prediction"}
     expected = [(name, len(labels), error_of(hybrid, labels, column)) for name, column in columns.items()]
-    assert_rows(models.hybrid_rmse(spark, small_dir, str(tmp_path)).drop("mae"), expected)
+    assert_rows(models.hybrid_rmse(spark, small_dir, f"{outputs}/hybrid").drop("mae"), expected)
 
 
-def test_explanations_add_up_to_the_full_model(spark, small_dir, full_predictions):
+def test_explanations_add_up_to_the_full_model(full_jobs, full_predictions):
     total = " + ".join(["base_value", *[f"{name}_contribution" for name in FEATURES]])
-    explained = models.explain_predictions(spark, small_dir)
-    assert_rows(explained.selectExpr("line_no", "user_id", "business_id", total), full_predictions)
+    assert_rows(full_jobs["explain"].selectExpr("line_no", "user_id", "business_id", total), full_predictions)
 
 
-def test_exported_nodes_are_the_full_model(spark, small_dir, full_predictions):
-    nodes = {(node.tree_no, node.node_id): node for node in models.export_model_trees(spark, small_dir).collect()}
+def test_exported_nodes_are_the_full_model(small_dir, full_jobs, full_predictions):
+    nodes = {(node.tree_no, node.node_id): node for node in full_jobs["export"].collect()}
 
     def value(row, tree_no, node_id=1):
         node = nodes[tree_no, node_id]
@@ -81,12 +102,12 @@ def test_the_feature_closest_to_the_label_matters_most(spark, small_dir, labels,
     assert summary.feature[summary.label_correlation.abs().idxmax()] in set(rows.feature[:2]) and rows.importance[1] > 0
 
 
-def test_the_learning_curve_describes_the_saved_model(spark, small_dir, tmp_path, labels, error_of_mean):
-    curve = models.fit_rating_model(spark, small_dir, str(tmp_path)).orderBy("n_trees").toPandas()
+def test_the_learning_curve_describes_the_saved_model(spark, small_dir, outputs, full_jobs, labels, error_of_mean):
+    curve = full_jobs["fit"].orderBy("n_trees").toPandas()
     assert curve.n_trees.tolist() == list(range(50, 351, 50))
     assert curve.train_rmse.is_monotonic_decreasing and (curve.n_validation == len(labels)).all()
 
-    trees = ModelRegistry(spark, str(tmp_path)).load().trees
+    trees = ModelRegistry(spark, f"{outputs}/registry").load().trees
     assert trees.settings == BoostingSettings()
     error = error_of(trees.score(features.scoring_features(spark, small_dir)), labels)
     assert error == pytest.approx(curve.validation_rmse.iloc[-1]) and error < 0.9 * error_of_mean

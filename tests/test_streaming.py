@@ -1,5 +1,7 @@
 """The streaming jobs with shuffled arrivals, several batches, a restart and a batch that is run twice."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemap.models.store import ModelRegistry
@@ -15,8 +17,7 @@ FEEDS = ("rating_feed", "request_feed")
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_") and query.sql}
 
 
-@pytest.fixture
-def deliver(tmp_path):
+def deliveries_to(tmp_path):
     """Write the stored tables, and return a function that adds one of ``n`` parts to each feed."""
     rows = odd_tables.build()
     for table in rows.keys() - set(FEEDS):
@@ -29,8 +30,8 @@ def deliver(tmp_path):
     return add_part
 
 
-def run_with_restart(spark, query, tmp_path, deliver):
-    data_dir, output = str(tmp_path), tmp_path / "out"
+def run_with_restart(spark, query, tmp_path):
+    data_dir, output, deliver = str(tmp_path), tmp_path / "out", deliveries_to(tmp_path)
     deliver(0, 2)
     query.run(spark, data_dir, str(output))
 
@@ -44,13 +45,25 @@ def run_with_restart(spark, query, tmp_path, deliver):
     return query.run(spark, data_dir, str(output))
 
 
+@pytest.fixture(scope="module")
+def restarted(request, spark, tmp_path_factory):
+    """The folder and the result of each selected stream. Tiny streams mostly wait, so several run at a time."""
+    names = [item.callspec.params["name"] for item in request.session.items if "restarted" in item.fixturenames]
+    folders = {name: tmp_path_factory.mktemp(name) for name in names}
+    with ThreadPoolExecutor(4) as threads:
+        return {
+            name: (path, threads.submit(run_with_restart, spark, STREAMS[name], path)) for name, path in folders.items()
+        }
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_resuming_neither_loses_nor_doubles(spark, tmp_path, deliver, name):
-    assert_matches_sql(run_with_restart(spark, STREAMS[name], tmp_path, deliver), str(tmp_path), STREAMS[name].sql)
+def test_resuming_neither_loses_nor_doubles(restarted, name):
+    folder, running = restarted[name]
+    assert_matches_sql(running.result(), str(folder), STREAMS[name].sql)
 
 
-def test_served_hybrid_predictions_end_like_a_batch_over_the_final_history(spark, tmp_path, deliver):
-    served = run_with_restart(spark, all_queries()["stream_live_hybrid"], tmp_path, deliver)
+def test_served_hybrid_predictions_end_like_a_batch_over_the_final_history(spark, tmp_path):
+    served = run_with_restart(spark, all_queries()["stream_live_hybrid"], tmp_path)
     sql = f"""
         WITH history AS (
             SELECT line_no::HUGEINT AS line_no, user_id, business_id, stars FROM ratings
@@ -75,7 +88,8 @@ def test_served_hybrid_predictions_end_like_a_batch_over_the_final_history(spark
     assert_rows(served.drop("n_requests", "branch", "cf_prediction"), expected)
 
 
-def test_a_running_job_lands_by_day_and_quarantines_each_fault_once(spark, tmp_path, deliver):
+def test_a_running_job_lands_by_day_and_quarantines_each_fault_once(spark, tmp_path):
+    deliver = deliveries_to(tmp_path)
     deliver(0, 3)
     feed = read_feed(spark, str(tmp_path / "rating_feed.parquet"), "rating_feed", files_per_batch=1)
     deliver(1, 3)
