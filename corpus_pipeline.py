@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: identify, deduplicate twice, pseudonymize, pack.
 
-Every stage takes all that the one before it kept. All but the last return the columns they were given, with
-``n_chars`` brought up to date where the text changes. Null and odd rows are treated as each operator describes;
-null texts go in the first stage, and an empty table passes through to an empty result.
+Every stage takes all that the one before it kept. All but the last return the columns they were given, whatever their
+names, with ``n_chars`` brought up to date where the text changes. In every stage, texts are processed whole however
+long they are, repeated rows stay or go together, nulls in other columns are carried along, and an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tastemap.workspace import stored
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the labelled ones teach.
 
-    Without a single label there is nothing to judge by, and only the texts without a letter go.
+    Null and empty texts go, like all without a letter. Without a single label there is nothing else to judge by.
     """
     model = language_id.LanguageModel.fit(docs)
     if not model.languages:
@@ -28,23 +29,32 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and empty texts form one group, and rows with a null id stay.
+    """
     return simhash.drop_near_copies(docs, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each passage only in the first document that has it, and drop the documents that lose every word."""
+    """Keep each passage only in the first document that has it, and drop the documents that lose every word.
+
+    Null and empty texts stay, and rows with a null id stay whole.
+    """
     cleaned = substring_dedup.remove_repeats(_wrapped(docs), settings.WINDOW_WORDS)
     return _with_new_text(cleaned.where((F.col("n_removed") == 0) | (F.col("text") != "")), docs.columns)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal numbers, addresses and dates with keyed pseudonyms."""
+    """Replace personal numbers, addresses and dates with keyed pseudonyms. Null and empty texts stay as they are."""
     return _with_new_text(pseudonyms.pseudonymize(_wrapped(docs), settings.pseudonym_key(spark)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into the pieces of full sequences, similar documents together."""
+    """Tokenize the documents and cut them into the pieces of full sequences, similar documents together.
+
+    A null or empty text is the end id alone, and equal texts are ordered by id.
+    """
     tokenizer = tokenizer_path(settings.PACKING_TOKENIZER)
     return packing.pack_along_curve(docs, tokenizer, settings.END_ID, settings.SEQUENCE_LENGTH)
 

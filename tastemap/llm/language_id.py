@@ -83,8 +83,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     clearly its words favour its language. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0 and no span, as is every text if the model knows no
-    language. A text in scripts that no language is written in scores 0. Only the text is read, so repeated rows get
-    the same result, and an empty table stays empty.
+    language. A text in scripts that no language is written in scores 0. A long text is decoded whole. Only the text
+    is read, so repeated rows get the same result. Other columns are kept, and an empty table stays empty.
     """
     fields = documents.sparkSession.sparkContext.broadcast(vars(model))
     part_bytes = _CELLS_PER_PART // max(len(model.languages), 4)

@@ -68,9 +68,10 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
 
     Blocks are joined by a blank line. ``n_shared_lines`` counts those that all of the page's partners have too.
 
-    Null html gives an empty text. A page without a partner, because its URL is null or its host has no other
-    page but copies, is judged by its markup alone. Equal URLs are ordered by id, and each repeated row gets a row
-    of the result. Other columns are ignored, and an empty table gives an empty result.
+    Null or empty html gives an empty text, and a long page is read whole. A page without a partner, because its URL is
+    null or its host has no other page but copies, is judged by its markup alone. Equal URLs are ordered by id, a null
+    id like 0, and each repeated row gets a row of the result. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
     located = pages.select(

@@ -241,8 +241,9 @@ FORMATS = (
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """``documents`` with a pseudonym for every valid value in ``text``, and their number in ``n_pseudonyms``.
 
-    Everything else in the text stays, invalid values included, and so does its length. A null text stays null
-    and counts 0. Rows are independent, so repeated rows get the same result and an empty table stays empty.
+    Everything else in the text stays, invalid values included, and so does its length. A null or empty text stays
+    and counts 0, and a long one is searched whole. Where formats tie, the first that validates wins. Rows are
+    independent, so repeated rows get the same result and an empty table stays empty. Other columns are kept.
 
     A digest of ``key`` is part of the query plan, so plans and event logs are as secret as the key.
     """

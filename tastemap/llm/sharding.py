@@ -39,7 +39,8 @@ def shard_along_curve(
 
     A null in a dimension sorts before all values. Ties on the curve are ordered by ``id_column`` and may be
     cut anywhere, so a hot value spans shards and tasks. Repeated rows get neighbouring slots. With fewer rows
-    than shards, some shards stay empty, and an empty table stays empty.
+    than shards, some shards stay empty, and an empty table stays empty. All other columns are carried along unread,
+    so null, empty and very long texts are rows like any other.
     """
     if n_shards < 1 or n_bits > MAX_BITS:
         raise ValueError(f"n_shards must be at least 1, and n_bits at most {MAX_BITS}")

@@ -50,10 +50,12 @@ def remove_repeats(documents: DataFrame, window_words: int = 13, anchor_words: i
     ``text`` keeps the spacing between the remaining words. ``removed_spans`` lists the ``start`` and ``n_words``
     of what went, counted in words of the input, and ``n_removed`` is their total.
 
-    Null, empty and short texts stay as they are, and so do repeats within one document. Repeated rows don't
-    count against each other and get the same result. Rows with a null id take no part. An empty table stays
-    empty. ``anchor_words``, half a window by default, changes no result: longer anchors are more often unique,
-    but there are more of them.
+    Null, empty and short texts stay as they are, and so do repeats within one document; a long text is searched whole.
+    Repeated rows don't count against each other and get the same result. Rows with a null id take no part. Other
+    columns are kept, and an empty table stays empty.
+
+    ``anchor_words``, half a window by default, changes no result: longer anchors are more often unique, but there are
+    more of them.
     """
     shape = _Shape(window_words, anchor_words or max(window_words // 2, 1))
     if not 1 <= shape.anchor_words <= shape.window_words:

@@ -64,7 +64,9 @@ def test_markup(html, expected):
 
 
 @given(
-    st.lists(st.sampled_from([*"<>/!-[]&#;=\"' x", "<p", "</p>", "<li>", "<![", "<script>", "<br>", "&#x"]), max_size=30),
+    st.lists(
+        st.sampled_from([*"<>/!-[]&#;=\"' x", "<p", "</p>", "<li>", "<![", "<script>", "<br>", "&#x"]), max_size=30
+    ),
 )
 @settings(deadline=None, max_examples=500)
 def test_broken_markup_never_raises(fragments):

@@ -20,7 +20,7 @@ CARD = "4111 1111 1111 1111"
 
 def corpus():
     draw = random.Random(1)
-    clean, passage = [prose(draw, 300) for _ in range(5)], prose(draw, 60)
+    clean, passage = [prose(draw, n_words) for n_words in (300, 300, 300, 300, 40_000)], prose(draw, 60)
     texts = [
         f"{clean[0]}\n{passage}",
         clean[1],
@@ -66,6 +66,15 @@ def test_stages_keep_their_columns_and_repeated_rows(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_later_stages_accept_null_and_empty_rows(spark):
+    rows = [(None, "no id", None, None, None), (1, None, None, None, None), (2, "", None, None, 0)]
+    docs = from_rows(spark, rows, SCHEMAS["documents"])
+    kept = {
+        name: {row.doc_id for row in stage(spark, docs, "").collect()} for name, stage in corpus_pipeline.STAGES[1:]
+    }
+    assert kept.pop("simhash_near_dedup") == {None, 1} and all(ids == {None, 1, 2} for ids in kept.values())
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = as_documents(spark, ["kalo", None, "12"]).withColumn("lang", F.lit(None).cast("string"))
     assert [row.doc_id for row in corpus_pipeline.identify_language(spark, docs, "").collect()] == [0]
