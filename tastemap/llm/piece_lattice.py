@@ -27,6 +27,8 @@ MAX_WORD_CHARACTERS = 1024
 
 _SLICE_BYTES = 2**21
 _WORDS_PER_REQUEST = 2**20
+# A word turns into dozens of edges, so the words are dealt to this many times the session's partitions.
+_LATTICE_SPREAD = 3
 
 
 def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
@@ -42,9 +44,10 @@ def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
     texts = documents.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text")
     pairs, n_partitions = np.array(table.inner_pairs()).reshape(-1, 2), shuffle_partitions(documents.sparkSession)
     requests = texts.mapInArrow(partial(_list_words, pairs=pairs), "part int, word string")
-    # A word is far more work than its bytes suggest; a stated number of partitions keeps them from being merged.
-    words = requests.repartition(n_partitions, "word").groupBy("word").agg(F.collect_set("part").alias("parts"))
-    answers = segment_words(words, table).select(F.explode("parts").alias("part"), "word", "ids")
+    spread = requests.repartition(_LATTICE_SPREAD * n_partitions, "word")
+    segmented = segment_words(spread.groupBy("word").agg(F.collect_set("part").alias("parts")), table)
+    narrow_ids = F.col("ids").cast("array<short>" if len(table.contents()) <= 2**15 else "array<int>")
+    answers = segmented.select(F.explode("parts").alias("part"), "word", narrow_ids)
 
     both = answers.unionByName(texts.mapInArrow(_bundle, "part int, bundle binary"), allowMissingColumns=True)
     answers_first = both.repartitionById(n_partitions, "part").sortWithinPartitions("part", F.col("word").isNull())
@@ -75,8 +78,10 @@ def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
 
     seam = (F.col("start") + F.col("n_left")).alias("seam")
     edge = F.struct("end", "start", "id", "score", "rank", seam, "first_until", "last_until")
-    others = [F.first(name).alias(name) for name in words.columns if name != "word"]
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"), *others)
+    others = [name for name in words.columns if name != "word"]
+    edges = edges.withColumns({name: F.when(F.col("end") == 1, F.col(name)) for name in others})
+    carried = [F.first(name, ignorenulls=True).alias(name) for name in others]
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"), *carried)
     return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), table).alias("ids"))
 
 
@@ -203,7 +208,7 @@ def _spelled_out(documents: pa.RecordBatch, answers: pa.RecordBatch, cutter: _Cu
     entries[pc.index_in(answers["word"].cast(pa.string()), words.dictionary).fill_null(-1)] = np.arange(len(answers))
     if (entries[:-1] < 0).any():
         raise RuntimeError("the documents moved between partitions from one reading to the next; store them first")
-    spelled = answers["ids"].take(entries[:-1]).take(words.indices)
+    spelled = answers["ids"].take(entries[:-1]).cast(pa.list_(pa.int32())).take(words.indices)
     ids = lists_of(spelled.flatten(), np.diff(spelled.offsets.to_numpy()[first_words]))
     ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=documents["text"].is_null())
     return pa.record_batch({"doc_id": documents["doc_id"], "text": documents["text"], "ids": ids})
