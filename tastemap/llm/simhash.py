@@ -98,9 +98,14 @@ def hamming_links(nodes: DataFrame, max_distance: int, n_segments: int = 2) -> D
 
     def is_near(entry: Column) -> Column:
         distance = F.bit_count(entry["fingerprint"].bitwiseXOR(F.col("fingerprint")))
-        return (entry["node"] < F.col("node")) & (distance <= max_distance)
-
-    fetched = lookup(_keys(nodes, searched), buckets, ["segment", "key"])
+        return (~F.col("is_own") | (entry["node"] < F.col("node"))) & (distance <= max_distance)
+
+    # Of two neighbouring buckets, only the members of the higher look into the lower.
+    probes = _keys(nodes, searched).where(F.col("key") <= F.col("own_key"))
+    probes = probes.withColumn("is_own", F.col("key") == F.col("own_key"))
+    # Joining on a derived key gives the join a shuffle of its own, in which a hot bucket's probes can be split.
+    probes, buckets = (side.withColumn("key", F.bitwise_not("key")) for side in (probes, buckets))
+    fetched = probes.join(buckets, ["key", "segment"])
     fetched = fetched.select("node", "fingerprint", "is_crowded", F.filter("entries", is_near)["node"].alias("near"))
     fetched = checkpoint(fetched.where(F.col("is_crowded") | (F.size("near") > 0)))
     links = fetched.select("node", F.explode("near"))
@@ -117,7 +122,7 @@ def _links_in_crowd(nodes: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _keys(nodes: DataFrame, balls: list[tuple[range, int]]) -> DataFrame:
-    """For each node and ``segment``, given as its bits and a radius, every ``key`` in the ball around its value."""
+    """Per node and ``segment``, given as its bits and a radius: every ``key`` in the ball around its ``own_key``."""
     probes = [
         {"segment": segment, "mask": _long_with(bits), "flip": _long_with(flipped)}
         for segment, (bits, radius) in enumerate(balls)
@@ -125,8 +130,8 @@ def _keys(nodes: DataFrame, balls: list[tuple[range, int]]) -> DataFrame:
         for flipped in combinations(bits, n_flipped)
     ]
     probing = nodes.select("*", F.inline(literal_array(probes, "struct<segment:int,mask:long,flip:long>")))
-    key = F.col("fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
-    return probing.select("node", "fingerprint", "segment", key.alias("key"))
+    own_key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    return probing.withColumns({"own_key": own_key, "key": own_key.bitwiseXOR(F.col("flip"))}).drop("mask", "flip")
 
 
 def _long_with(bits: range | tuple[int, ...]) -> int:
