@@ -6,14 +6,17 @@ exact cosine, so no link is false (Téllez, Chávez and Navarro, *Succinct neare
 
 The pivots are random directions. Whether a pair is found then depends on its angle alone, not on what else the
 table holds; pivots drawn from the data would crowd into large groups of near copies and tear them apart.
+
+Such a group is not compared pair by pair either. The vectors within half the linking angle of its centre form a
+*bunch*: by the triangle inequality they all link with each other, so they need only be counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from math import isqrt
+from itertools import groupby
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,18 @@ from tastemap.llm.batches import lists_of
 from tastemap.llm.frames import with_lookup
 from tastemap.llm.vectors import is_finite_vector
 from tastemap.operators.connectivity import components_of, lowest_connected
-from tastemap.operators.joins import lookup, shuffle_partitions
+from tastemap.operators.joins import lookup, measured, shuffle_partitions
 from tastemap.workspace import checkpoint
 
 # A longer list is cut into blocks of about this size, and each pair of blocks is a unit of work.
 BLOCK_VECTORS = 512
 MIN_PIVOTS, MAX_PIVOTS = 256, 65_536
+# Centres are sought under this many of the fullest pivots. Any further groups are compared pair by pair.
+MAX_BUNCHES = 1024
 
-_TILE = ["n_components", "pivot", "block_1", "block_2"]
+_LIST = ["n_components", "pivot"]
+_TILE = [*_LIST, "block_1", "block_2"]
+_NO_BUNCH = -1
 _CELLS_PER_PRODUCT = 2**21
 
 
@@ -67,8 +74,8 @@ def link_near_copies(
 
     Vectors that are null, empty, zero or not all finite link with nothing, nor do vectors of different lengths.
     Repeated rows count once and get the same result. A row with a null id has no links and a null component,
-    and is kept. An empty table stays empty. Equal vectors are indexed as one, and linked pairs are only ever
-    counted, but comparing a group of unequal near copies takes time quadratic in its size.
+    and is kept. An empty table stays empty, and other columns are kept. Equal vectors are indexed as one, and
+    linked pairs are counted without being listed.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -82,7 +89,8 @@ def link_near_copies(
     nodes = nodes.join(copies, ["digest_1", "digest_2"]).select("node", "n_copies", "embedding")
 
     n_pivots = settings.n_pivots or min(max(16 * isqrt(copies.count()), MIN_PIVOTS), MAX_PIVOTS)
-    found = checkpoint(_verified(_tiles(_described(nodes, n_pivots, settings), settings), min_cosine, settings))
+    indexed = _bunched(_described(nodes, n_pivots, settings), min_cosine)
+    found = checkpoint(_verified(_tiles(indexed, settings), min_cosine, settings).union(_within_bunches(indexed)))
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     components = components_of(found.where(F.col("node") != F.col("root")).select("node", "root"))
     linked = degrees.join(components, "node")
@@ -125,34 +133,88 @@ def nearest_pivots(vectors: np.ndarray, n_pivots: int, settings: PivotSettings)
     return np.concatenate(nearest).astype(np.int32)
 
 
-def _tiles(described: DataFrame, settings: PivotSettings) -> DataFrame:
-    """The inverted lists. Each entry is hashed to a block of its list and copied to every pair that block is in."""
+def _bunched(described: DataFrame, min_cosine: float) -> DataFrame:
+    """``described`` with its ``bunch``: the number of the first centre within half the linking angle, if any."""
+    centres = _centres(described)
+    if not centres:
+        return described.withColumn("bunch", F.lit(_NO_BUNCH))
+    # The margin keeps rounding from admitting two vectors that are just too far apart.
+    bunch_cosine = sqrt((1 + min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("int")
+    def bunch_of(embeddings: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(embeddings).to_numpy()
+        bunches = np.full(len(embeddings), _NO_BUNCH, dtype=np.int32)
+        for length in np.intersect1d(lengths, list(map(len, centres))):
+            rows = np.flatnonzero(lengths == length)
+            vectors = _rescaled(_matrix(embeddings.take(rows)))
+            needed = bunch_cosine * np.linalg.norm(vectors, axis=1)
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == length:
+                    bunches[rows[vectors @ centre > needed * np.linalg.norm(centre)]] = number
+        return pa.array(bunches)
+
+    return checkpoint(described.withColumn("bunch", bunch_of("embedding")))
+
+
+def _centres(described: DataFrame) -> list[np.ndarray]:
+    """The mean direction of the vectors that have the same nearest pivot, for the fullest pivots in order."""
+    cells = described.withColumns({"n_components": F.size("embedding"), "pivot": F.col("pivots")[0]})
+    full = cells.groupBy(_LIST).count().where(F.col("count") > BLOCK_VECTORS // 2)
+    members = cells.join(F.broadcast(full.orderBy(F.desc("count"), *_LIST).limit(MAX_BUNCHES)), _LIST)
+    members = members.withColumn("scale", F.greatest(F.array_max("embedding"), -F.array_min("embedding")))
+    components = members.select(*_LIST, "count", "scale", F.posexplode("embedding").alias("axis", "value"))
+    means = components.groupBy(-F.col("count"), *_LIST, "axis").agg(F.avg(F.col("value") / F.col("scale")))
+    return [np.array([row[-1] for row in rows]) for _, rows in groupby(sorted(means.collect()), lambda row: row[:3])]
+
+
+def _within_bunches(indexed: DataFrame) -> DataFrame:
+    """The links inside the bunches, in the form of :func:`_verified`."""
+    members = indexed.where(F.col("bunch") != _NO_BUNCH)
+    totals = members.groupBy("bunch").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n_vectors"))
+    n_linked = F.col("n_vectors") - F.col("n_copies")
+    return members.join(F.broadcast(totals), "bunch").where(n_linked > 0).select("node", "root", n_linked)
+
+
+def _tiles(indexed: DataFrame, settings: PivotSettings) -> DataFrame:
+    """The inverted lists. Each entry is hashed to a block of its list and copied to every pair that block is in.
+
+    The largest bunch in a long list has blocks of its own, which are paired only with the other blocks.
+    """
     listed = F.explode(F.slice("pivots", 1, settings.n_listed))
-    entries = described.select("*", F.size("embedding").alias("n_components"), listed.alias("pivot"))
-    n_blocks = F.ceil(F.count("*") / BLOCK_VECTORS).cast("int")
-    sizes = entries.groupBy("n_components", "pivot").agg(n_blocks.alias("n_blocks"))
-    blocks = lookup(entries, sizes, ["n_components", "pivot"]).select(
-        *entries.columns,
-        F.pmod(F.hash("node"), "n_blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
+    entries = indexed.select("*", F.size("embedding").alias("n_components"), listed.alias("pivot"))
+    largest = F.max(F.when(F.col("bunch") != _NO_BUNCH, F.struct("count", "bunch"))).alias("largest")
+    sizes = entries.groupBy(*_LIST, "bunch").count().groupBy(_LIST).agg(F.sum("count").alias("n_entries"), largest)
+    long_lists = measured(sizes.where(F.col("n_entries") > BLOCK_VECTORS))
+
+    n_bunched = or_zero("largest.count")
+    n_mixed_blocks = F.greatest(F.ceil((F.col("n_entries") - n_bunched) / BLOCK_VECTORS), F.lit(1)).cast("int")
+    n_bunch_blocks = F.ceil(n_bunched / BLOCK_VECTORS).cast("int")
+    is_bunched, draw = F.col("bunch") == F.col("largest.bunch"), F.hash("node")
+    block = F.when(is_bunched, n_mixed_blocks + F.pmod(draw, n_bunch_blocks)).otherwise(F.pmod(draw, n_mixed_blocks))
+    n_partners = F.when(is_bunched, n_mixed_blocks).otherwise(n_mixed_blocks + n_bunch_blocks)
+    blocks = lookup(entries, long_lists, _LIST, "left").select(
+        *entries.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
     return blocks.withColumns({"block_1": F.least("block", "partner"), "block_2": F.greatest("block", "partner")})
 
 
 def _verified(tiles: DataFrame, min_cosine: float, settings: PivotSettings) -> DataFrame:
     """Per tile and linked ``node``: how many vectors it links with there, and the ``root`` that they lead to."""
-    verify = partial(_verify_tile, min_cosine=min_cosine, settings=settings)
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(lambda tile: verify(tile), "node long, root long, n_linked long")
+    return spread.groupBy(*_TILE).applyInArrow(
+        lambda tile: _verify_tile(tile, min_cosine, settings), "node long, root long, n_linked long"
+    )
 
 
 def _verify_tile(tile: pa.Table, min_cosine: float, settings: PivotSettings) -> pa.Table:
-    nodes, n_copies, blocks = (tile[name].to_numpy() for name in ("node", "n_copies", "block"))
+    nodes, n_copies, blocks, bunches = (tile[name].to_numpy() for name in ("node", "n_copies", "block", "bunch"))
     pivot, block_1, block_2 = (tile[name][0].as_py() for name in ("pivot", "block_1", "block_2"))
     left, right = np.flatnonzero(blocks == block_1), np.flatnonzero(blocks == block_2)
     pivots = _matrix(tile["pivots"])
 
     is_link = _n_shared(pivots[left], pivots[right]) >= settings.min_shared
+    is_link &= (bunches[left, None] != bunches[right]) | (bunches[right] == _NO_BUNCH)
     if block_1 == block_2:
         is_link = np.triu(is_link, 1)
     rows, columns = is_link.any(axis=1), is_link.any(axis=0)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.llm import pivot_index
 from tastemap.llm.pivot_index import PivotSettings, link_near_copies
@@ -30,19 +31,36 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, n_pivots)
     assert all(row.n_links == 0 and row.kept for row in copies[400:])
 
 
-def test_a_third_of_all_vectors_in_one_group_and_a_chain(spark, monkeypatch):
+@pytest.mark.parametrize("max_bunches", [0, 1024])
+def test_a_third_of_all_vectors_in_one_group_and_a_chain(spark, monkeypatch, max_bunches):
+    monkeypatch.setattr(pivot_index, "MAX_BUNCHES", max_bunches)
     monkeypatch.setattr(pivot_index, "BLOCK_VECTORS", 16)
     draw = np.random.default_rng(2)
     others, angles = draw.standard_normal((150, 32)), np.arange(12) * 0.25
     group = at_cosine(draw, np.repeat(others[:1], 60, axis=0), 0.995)
+    fringe = at_cosine(draw, np.repeat(others[:1], 3, axis=0), 0.97)
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 30)])
-    vectors = draw.permutation(np.vstack([others, group, np.repeat(group[:2], 15, axis=0), chain]))
+    vectors = draw.permutation(np.vstack([others, group, fringe, np.repeat(group[:2], 15, axis=0), chain]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_link = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     first = components(range(len(units)), zip(*np.nonzero(is_link)))
     assert list(map(tuple, linked(spark, vectors))) == [(n, is_link[n].sum(), first[n], first[n] == n) for n in first]
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def tiles_with_both_sides(tiles, *settings):
+        sides = tiles.groupBy("pivot", "block_1", "block_2").agg(F.count_distinct("block").alias("n_sides"))
+        n_compared.append(sides.where("n_sides = 2 OR block_1 = block_2").count())
+        return verified(tiles, *settings)
+
+    verified, n_compared = pivot_index._verified, []
+    monkeypatch.setattr(pivot_index, "_verified", tiles_with_both_sides)
+    draw = np.random.default_rng(3)
+    rows = linked(spark, at_cosine(draw, np.repeat(draw.standard_normal((1, 16)), 10_000, axis=0), 0.9999))
+    assert {(row.n_links, row.component_id) for row in rows} == {(9_999, 0)}
+    assert n_compared[0] < 20
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0, 1.0, 0.0]]
     rows = [
