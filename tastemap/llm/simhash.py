@@ -39,8 +39,9 @@ def near_copy_groups(
     """Per row: ``doc_id``, the ``fingerprint`` and the ``component_id``, the smallest id that links reach.
 
     Fingerprints link at ``max_distance`` or fewer differing bits. Null texts and texts without a word have the
-    fingerprint 0 and link like any other. Repeated rows get the same result. A row with a null id takes no
-    part and has a null component. Other columns are ignored, and an empty table gives an empty result.
+    fingerprint 0 and link like any other, and a long text is hashed whole. Repeated rows get the same result. A row
+    with a null id takes no part and has a null component. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     prints = checkpoint(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     named = prints.where(F.col("doc_id").isNotNull())
