@@ -38,8 +38,9 @@ DOCUMENTS_PER_ROUTE = 128
 # The text that a task cuts or indexes at a time.
 SHARD_BYTES = 2**22
 
-# A run of ``n_words`` words of a document. It is a repeat once it has no ``passage`` left to search for.
-_RUNS = "route long, doc_id long, start long, n_words long, is_salted boolean, passage binary"
+# The same ``n_words`` words at some ``starts`` in a document. They are a repeat once no ``passage`` is left to search.
+_RUNS = "route long, doc_id long, starts array<long>, n_words long, is_salted boolean, passage binary"
+_WINDOWS_PER_BATCH = 2**16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,6 +65,7 @@ def remove_repeats(documents: DataFrame, window_words: int = 13, anchor_words: i
     repeats = _searched(_searched(passages, window_words), window_words)
 
     spans = unused_name(documents, "spans")
+    repeats = repeats.withColumn("start", F.explode("starts"))
     found = repeats.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias(spans))
     cut = F.arrow_udf(_cut_spans, "text string, removed_spans array<struct<start:long,n_words:long>>, n_removed long")
     return with_fields(with_lookup(documents, found, "doc_id"), cut("text", spans)).drop(spans)
@@ -143,7 +145,7 @@ def _searched(passages: DataFrame, window_words: int) -> DataFrame:
     """The repeats among ``passages``, and the windows that a salted route couldn't settle."""
     # Searching is more work than the bytes suggest; a stated number of partitions keeps them from being merged.
     routes = passages.repartition(shuffle_partitions(passages.sparkSession), "route")
-    ordered = routes.sortWithinPartitions("route", "doc_id", "start")
+    ordered = routes.sortWithinPartitions("route", "doc_id", "starts")
     return ordered.mapInArrow(partial(_search_shards, window_words=window_words), _RUNS)
 
 
@@ -170,8 +172,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[
             begins, n_words = windows.stretches(chosen, route, is_salted)
             first = chosen[begins]
             doc_id = rows["doc_id"].cast(pa.int64()).to_numpy()[windows.row[first]]
-            passages = windows.text(first, n_words)
-            yield _as_runs(route[begins], doc_id, windows.start[first], n_words, is_salted[begins], passages)
+            starts, passages = lists_of(windows.start[first], np.ones_like(first)), windows.text(first, n_words)
+            yield _as_runs(route[begins], doc_id, starts, n_words, is_salted[begins], passages)
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window_words: int) -> Iter
 
 
 def _search_shard(shard: pa.RecordBatch, n_carried: int, window_words: int) -> Iterator[pa.RecordBatch]:
-    route, doc_id, start, is_salted = (np.asarray(shard[name]) for name in ("route", "doc_id", "start", "is_salted"))
+    route, doc_id, is_salted = (np.asarray(shard[name]) for name in ("route", "doc_id", "is_salted"))
     windows = _Windows(shard["passage"].cast(pa.string(), safe=False), window_words)
     ids, rank = np.unique(doc_id, return_inverse=True)
 
@@ -211,18 +213,37 @@ def _search_shard(shard: pa.RecordBatch, n_carried: int, window_words: int) -> I
     is_repeat = is_streamed[windows.row]
     is_repeat[is_repeat] = statistics >= window_words
 
-    repeats = np.flatnonzero(is_repeat)
-    begins, n_words = windows.stretches(repeats)
-    row, offset = windows.row[repeats[begins]], windows.start[repeats[begins]]
-    yield _as_runs(doc_id[row], doc_id[row], start[row] + offset, n_words, False, pa.nulls(len(row), pa.binary()))
-
-    unsettled = np.flatnonzero(~is_repeat & is_salted[windows.row] & (windows.row >= n_carried))
-    contents = windows.anchors(window_words) if len(unsettled) else None
-    for begin in range(0, len(unsettled), 2**16):
-        chosen = unsettled[begin : begin + 2**16]
-        row, n_words = windows.row[chosen], np.full(len(chosen), window_words)
+    yield _repeats(shard, windows, np.flatnonzero(is_repeat))
+    is_unsettled = ~is_repeat & is_salted[windows.row] & (windows.row >= n_carried)
+    yield from _unsettled(shard, windows, np.flatnonzero(is_unsettled))
+
+
+def _repeats(shard: pa.RecordBatch, windows: _Windows, matched: np.ndarray) -> pa.RecordBatch:
+    """The intervals that the ``matched`` windows of a shard cover in their documents."""
+    begins, n_words = windows.stretches(matched)
+    rows, offsets = windows.row[matched[begins]], windows.start[matched[begins]]
+    doc_id, starts = np.asarray(shard["doc_id"])[rows], shard["starts"].take(rows)
+    n_starts = np.asarray(starts.value_lengths())
+    starts = lists_of(np.asarray(starts.flatten()) + np.repeat(offsets, n_starts), n_starts)
+    return _as_runs(doc_id, doc_id, starts, n_words, False, pa.nulls(len(rows), pa.binary()))
+
+
+def _unsettled(shard: pa.RecordBatch, windows: _Windows, unmatched: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows of salted passages, routed by content. One that a document repeats travels once, with all its starts."""
+    if not len(unmatched):
+        return
+    contents = windows.anchors(windows.window_words)
+    doc_id, start = np.asarray(shard["doc_id"]), np.asarray(pc.list_element(shard["starts"], 0))
+    for chosen in np.array_split(unmatched, len(unmatched) // _WINDOWS_PER_BATCH + 1):
+        rows, n_words = windows.row[chosen], np.full(len(chosen), windows.window_words)
         passages = windows.text(chosen, n_words)
-        yield _as_runs(contents[chosen], doc_id[row], start[row] + windows.start[chosen], n_words, False, passages)
+        numbers = passages.dictionary_encode().indices.to_numpy()
+        order = np.lexsort((numbers, doc_id[rows]))
+        begins, n_starts = runs(doc_id[rows][order], numbers[order])
+        first, starts = order[begins], lists_of((start[rows] + windows.start[chosen])[order], n_starts)
+        yield _as_runs(
+            contents[chosen[first]], doc_id[rows[first]], starts, n_words[first], False, passages.take(first)
+        )
 
 
 def _first_of_each(passages: pa.Array) -> np.ndarray:
@@ -233,12 +254,12 @@ def _first_of_each(passages: pa.Array) -> np.ndarray:
 def _as_runs(
     route: np.ndarray,
     doc_id: np.ndarray,
-    start: np.ndarray,
+    starts: pa.ListArray,
     n_words: np.ndarray,
     is_salted: np.ndarray | bool,
     passage: pa.Array,
 ) -> pa.RecordBatch:
-    columns = [route, doc_id, start, n_words, np.full(len(route), is_salted), passage]
+    columns = [route, doc_id, starts, n_words, np.full(len(route), is_salted), passage]
     return pa.record_batch(columns, [field.split()[0] for field in _RUNS.split(",")])
 
 

@@ -78,7 +78,7 @@ def test_copies_near_copies_and_a_passage_in_a_third_of_all_documents(spark, mon
     passage, line, original = prose(draw, 55), prose(draw, 12), prose(draw, 150).split()
     texts = [f"{prose(draw, 20)}\n{draw.choice([passage, line, ''])}\t{prose(draw, 9)}" for _ in range(60)]
     texts += [" ".join(word if draw.random() > 0.03 else "changed" for word in original) for _ in range(20)]
-    texts += [texts[0]] * 9
+    texts += [texts[0]] * 9 + [f"{prose(draw, n)} {'to and fro ' * 40}" for n in range(7)]
     draw.shuffle(texts)
     assert_like_brute_force(remove_repeats(documents_of(spark, texts)).collect(), texts, 13)
 
