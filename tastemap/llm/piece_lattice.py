@@ -8,7 +8,7 @@ the corpus is never broadcast, and the texts are shuffled once, compressed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,14 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.batches import as_strings, lists_of, offsets_of, ranges, runs, slices_of
+from tastemap.llm.batches import lists_of, runs, slices_of
 from tastemap.llm.frames import literal_array
-from tastemap.llm.piece_table import SPACE_MARK, PieceTable
+from tastemap.llm.piece_table import PieceTable
+from tastemap.llm.piece_words import WordCutter
 from tastemap.operators.joins import shuffle_partitions
 
-# The fold takes time quadratic in a word's length, so a longer stretch without a boundary is encoded in parts.
-MAX_WORD_CHARACTERS = 1024
-
 _SLICE_BYTES = 2**21
 _WORDS_PER_REQUEST = 2**20
 # A word turns into dozens of edges, so the words are dealt to this many times the session's partitions.
@@ -34,16 +32,18 @@ _LATTICE_SPREAD = 3
 def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
     """Per row: ``doc_id``, ``text`` and the ``ids`` that SentencePiece gives the text.
 
-    A null text has null ids, and an empty one none. Unknown characters become bytes. Only where over
-    ``MAX_WORD_CHARACTERS`` characters go by without a boundary may the ids differ from SentencePiece's; they still
-    decode to the text. Of paths with equal scores, the one with the longer last piece wins. Every row is encoded,
+    A null text has null ids, and an empty one none. Unknown characters become bytes. Texts and words of any length
+    are encoded exactly. Of paths with equal scores, the one with the longer last piece wins. Every row is encoded,
     repeated or not and whatever its id. Other columns are ignored, and an empty table gives an empty result.
 
     ``documents`` is read twice, and must put each row into the same partition both times, as a stored table does.
     """
     texts = documents.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text")
-    pairs, n_partitions = np.array(table.inner_pairs()).reshape(-1, 2), shuffle_partitions(documents.sparkSession)
-    requests = texts.mapInArrow(partial(_list_words, pairs=pairs), "part int, word string")
+    pairs = np.array(table.inner_pairs(), dtype=np.int32).reshape(-1, 2)
+    scores = documents.sparkSession.sparkContext.broadcast(dict(table.scores))
+    new_cutter = partial(WordCutter, pairs, scores, table.max_length, table.is_bpe)
+    n_partitions = shuffle_partitions(documents.sparkSession)
+    requests = texts.mapInArrow(partial(_list_words, new_cutter=new_cutter), "part int, word string")
     spread = requests.repartition(_LATTICE_SPREAD * n_partitions, "word")
     segmented = segment_words(spread.groupBy("word").agg(F.collect_set("part").alias("parts")), table)
     narrow_ids = F.col("ids").cast("array<short>" if len(table.contents()) <= 2**15 else "array<int>")
@@ -51,7 +51,8 @@ def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
 
     both = answers.unionByName(texts.mapInArrow(_bundle, "part int, bundle binary"), allowMissingColumns=True)
     answers_first = both.repartitionById(n_partitions, "part").sortWithinPartitions("part", F.col("word").isNull())
-    return answers_first.mapInArrow(partial(_assemble, pairs=pairs), "doc_id long, text string, ids array<int>")
+    assemble = partial(_assemble, new_cutter=new_cutter)
+    return answers_first.mapInArrow(assemble, "doc_id long, text string, ids array<int>")
 
 
 def decode(ids: Column, table: PieceTable) -> Column:
@@ -122,41 +123,9 @@ def _viterbi(word: Column, edges: Column, table: PieceTable) -> Column:
     return F.aggregate(edges, F.array(origin), relax, trace_back)
 
 
-class _Cutter:
-    """Cuts texts between any two code points that follow each other in no piece."""
-
-    def __init__(self, pairs: np.ndarray) -> None:
-        alphabet = np.unique(pairs)
-        self.width = len(alphabet) + 1
-        self.letter = np.zeros(0x110000, dtype=np.int32)
-        self.letter[alphabet] = np.arange(1, self.width)
-        self.is_inner = np.zeros(self.width**2, dtype=bool)
-        self.is_inner[self.letter[pairs[:, 0]] * self.width + self.letter[pairs[:, 1]]] = True
-
-    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, each text after a space, and the number of words before each text and in all."""
-        spaced = [text and f" {text}" for text in as_strings(texts)]
-        joined, begins = "".join(spaced).replace(SPACE_MARK, " "), offsets_of(list(map(len, spaced)))
-        letters = self.letter.take(np.frombuffer(joined.encode("utf-32-le"), dtype="<u4"))
-        is_cut = np.ones(len(letters) + 1, dtype=bool)
-        is_cut[1:-1] = ~self.is_inner.take(letters[:-1] * self.width + letters[1:])
-        is_cut[begins] = True
-        cuts = np.flatnonzero(is_cut)
-        overlong = np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARACTERS)
-        if len(overlong):
-            n_more = (cuts[overlong + 1] - cuts[overlong] - 1) // MAX_WORD_CHARACTERS
-            more = np.repeat(cuts[overlong], n_more) + ranges(np.ones_like(n_more), n_more) * MAX_WORD_CHARACTERS
-            cuts = np.union1d(cuts, more)
-
-        data = np.frombuffer(f"{joined} ".encode(), dtype=np.uint8)
-        offsets = np.flatnonzero(data & 0xC0 != 0x80)[cuts].astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return words, np.searchsorted(cuts, begins)
-
-
-def _list_words(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _list_words(batches: Iterator[pa.RecordBatch], new_cutter: Callable[[], WordCutter]) -> Iterator[pa.RecordBatch]:
     """A partition's words, with repeats removed as far as a bounded memory allows. In order, they compress well."""
-    cutter, seen = _Cutter(pairs), []
+    cutter, seen = new_cutter(), []
 
     def request(words: pa.Array, part: pa.Scalar) -> pa.RecordBatch:
         return pa.record_batch({"part": pa.repeat(part, len(words)), "word": words.sort()})
@@ -183,9 +152,9 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"part": batch["part"][:1], "bundle": [sink.getvalue().to_pybytes()]})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], new_cutter: Callable[[], WordCutter]) -> Iterator[pa.RecordBatch]:
     """Gather the ids of one input partition's words, then spell out its documents with them."""
-    cutter, current, answers = _Cutter(pairs), None, []
+    cutter, current, answers = new_cutter(), None, []
     for batch in batches:
         parts, is_answer = np.asarray(batch["part"]), np.asarray(batch["word"].is_valid())
         for begin, length in zip(*runs(parts, is_answer)):
@@ -201,7 +170,7 @@ def _assemble(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> Iterator[
                 yield _spelled_out(pa.concat_batches(bundled), answers[0], cutter)
 
 
-def _spelled_out(documents: pa.RecordBatch, answers: pa.RecordBatch, cutter: _Cutter) -> pa.RecordBatch:
+def _spelled_out(documents: pa.RecordBatch, answers: pa.RecordBatch, cutter: WordCutter) -> pa.RecordBatch:
     words, first_words = cutter.words(documents["text"])
     words = words.dictionary_encode()
     entries = np.full(len(words.dictionary) + 1, -1)

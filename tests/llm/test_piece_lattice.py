@@ -1,7 +1,6 @@
 """The lattice gives SentencePiece's own ids, and decoding gives the text back."""
 
 import random
-from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,18 +34,32 @@ def test_ids_equal_those_of_sentencepiece(spark, table):
     assert [row.text for row in rows if row.ids != model.encode(row.text) or row.decoded != texts[row.doc_id]] == []
 
 
+def test_long_stretches_without_a_boundary_get_the_ids_of_sentencepiece(spark, table):
+    draw = random.Random(3)
+    texts = [lead + sign * n for sign in " a=-" for n in (127, 128, 129, 1025, 5003) for lead in ("", "x")]
+    texts += ["".join(draw.choices(letters, k=20_000)) for letters in ("ACGT", "aeinrst", "ab")]
+    texts += ["the" * 3000, "ab" * 50_000]
+    rows = encode(documents_of(spark, texts), table).collect()
+    model = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    assert len(rows) == len(texts)
+    assert [row.doc_id for row in rows if row.ids != model.encode(texts[row.doc_id])] == []
+
+
 def test_a_unigram_table_gets_the_best_path(spark):
     draw = random.Random(2)
     pieces = sorted({*"abc ", *("".join(draw.choices("abc ", k=draw.randint(2, 4))) for _ in range(40))})
     scores = {piece: -draw.uniform(1, 9) for piece in pieces}
     unigram = PieceTable({piece: 256 + n for n, piece in enumerate(pieces)}, scores, tuple(range(256)), is_bpe=False)
 
-    @cache
     def best(text):
-        firsts = [piece for piece in pieces if text.startswith(piece)]
-        return max((scores[piece] + best(text[len(piece) :]) for piece in firsts), default=0)
+        totals = [0.0]
+        for end in range(1, len(text) + 1):
+            lasts = [piece for piece in pieces if text.endswith(piece, 0, end)]
+            totals.append(max(totals[end - len(piece)] + scores[piece] for piece in lasts))
+        return totals[-1]
 
-    for row in round_trip(documents_of(spark, ["".join(draw.choices("abc ", k=40)) for _ in range(40)]), unigram):
+    texts = ["".join(draw.choices("abc ", k=length)) for length in [40] * 40 + [3000] * 3]
+    for row in round_trip(documents_of(spark, texts + [piece * 700 for piece in pieces[:10]]), unigram):
         assert sum(scores[pieces[number - 256]] for number in row.ids) == pytest.approx(best(f" {row.text}"))
         assert row.decoded == row.text
 
