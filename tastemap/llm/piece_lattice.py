@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.batches import lists_of, runs, slices_of
-from tastemap.llm.frames import literal_array
+from tastemap.llm.frames import let, literal_array
 from tastemap.llm.piece_table import PieceTable
 from tastemap.llm.piece_words import WordCutter
 from tastemap.operators.joins import shuffle_partitions
@@ -45,7 +45,7 @@ def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
     n_partitions = shuffle_partitions(documents.sparkSession)
     requests = texts.mapInArrow(partial(_list_words, new_cutter=new_cutter), "part int, word string")
     spread = requests.repartition(_LATTICE_SPREAD * n_partitions, "word")
-    segmented = segment_words(spread.groupBy("word").agg(F.collect_set("part").alias("parts")), table)
+    segmented = segment_words(spread.groupBy("word").agg(F.collect_list("part").alias("parts")), table)
     narrow_ids = F.col("ids").cast("array<short>" if len(table.contents()) <= 2**15 else "array<int>")
     answers = segmented.select(F.explode("parts").alias("part"), "word", narrow_ids)
 
@@ -62,65 +62,93 @@ def decode(ids: Column, table: PieceTable) -> Column:
     U+2581 of the original comes back as a space.
     """
     contents = literal_array([content.hex() for content in table.contents()], "string")
-    spelled = F.array_join(F.transform(ids, lambda number: F.get(contents, number)), "")
-    return F.make_valid_utf8(F.unhex(F.regexp_replace(spelled, "^20", "")).cast("string"))
+    spelled = F.unhex(F.array_join(F.transform(ids, lambda number: F.get(contents, number)), ""))
+    unspaced = let(spelled, lambda content: F.substr(content, F.startswith(content, F.lit(b" ")).cast("int") + 1))
+    return F.make_valid_utf8(unspaced.cast("string"))
 
 
 def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """``words``, which has one row per ``word``, with the ``ids`` on the best path through each word's lattice."""
     # Grouping sorts the edges by word, which costs little if the words already come in order.
     ends = words.sortWithinPartitions("word").withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    starts = F.sequence(F.greatest(F.col("end") - table.max_length, F.lit(0)), F.col("end") - 1)
+    # BPE allows exactly one step to each position. Where that is no longer piece it is a character, without an edge.
+    shortest = 2 if table.is_bpe else 1
+    starts = F.sequence(*[F.greatest(F.col("end") - n, F.lit(0)) for n in (table.max_length, shortest)])
     length = F.col("end") - F.col("start")
     piece = F.substring("word", F.col("start") + 1, length)
     substrings = ends.withColumn("start", F.explode(starts)).withColumn("piece", piece)
     edges = substrings.join(F.broadcast(table.rows(words.sparkSession)), "piece", "left")
     edges = edges.where(F.col("id").isNotNull() | (length == 1))
 
-    seam = (F.col("start") + F.col("n_left")).alias("seam")
-    edge = F.struct("end", "start", "id", "score", "rank", seam, "first_until", "last_until")
+    merge = [
+        (F.col("start") + F.col("n_left")).alias("seam"),
+        (F.col("n_left") - 1).alias("left_index"),
+        (length - F.col("n_left") - 1).alias("right_index"),
+    ]
+    facts = ["rank", "first_until", "last_until", *merge] if table.is_bpe else ["score"]
+    # Passing through a generator, the struct is built by generated code and not interpreted by the aggregate.
+    edge = F.explode(F.array(F.struct("end", "start", "id", *facts))).alias("edge")
     others = [name for name in words.columns if name != "word"]
-    edges = edges.withColumns({name: F.when(F.col("end") == 1, F.col(name)) for name in others})
+    edges = edges.select("word", edge, *[F.when(F.col("end") == 1, F.col(name)).alias(name) for name in others])
     carried = [F.first(name, ignorenulls=True).alias(name) for name in others]
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"), *carried)
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *carried)
     return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), table).alias("ids"))
 
 
 def _viterbi(word: Column, edges: Column, table: PieceTable) -> Column:
     """Fold the edges, ordered by their end and the longest first, into the best last step to each position."""
+    often_read = ("start", "end", "seam") if table.is_bpe else ("start", "end")
+
+    def as_step(edge: Column) -> Column:
+        return F.struct(F.lit(0.0).alias("total"), *[edge[name].alias(name) for name in often_read], edge.alias("edge"))
+
+    def fold(steps: Column) -> Column:
+        def relax(best: Column, step: Column) -> Column:
+            previous, is_first = F.get(best, step["start"]), F.size(best) <= step["end"]
+            if table.is_bpe:
+                # Every allowed path totals 0, so the first allowed step to a position is its best.
+                taken = F.array_insert(best, step["end"] + 1, step)
+                return F.when(is_first & _may_follow(previous, step, steps), taken).otherwise(best)
+            total = previous["total"] + F.coalesce(step["edge"]["score"], F.lit(0.0))
+            taken = F.array_append(F.slice(best, 1, step["end"]), step.withField("total", total))
+            return F.when(is_first | (total > F.get(best, step["end"])["total"]), taken).otherwise(best)
+
+        # Only the total of the step to position 0 is ever read, and all steps begin with a total of 0.
+        return F.aggregate(steps, F.array(F.get(steps, 0)), relax, lambda best: _trace_back(word, best, table))
+
+    return let(F.transform(edges, as_step), fold)
+
+
+def _may_follow(previous: Column, step: Column, steps: Column) -> Column:
+    """Whether none of the merges in ``steps`` joins across two pieces. A null ``previous`` is a single character."""
+
+    def joins_across(other: Column) -> Column:
+        merge = other["edge"]
+        is_still_there = merge["rank"] < F.get(previous["edge"]["last_until"], merge["left_index"])
+        is_left_there = F.when(previous.isNull(), merge["left_index"] == 0).otherwise(is_still_there)
+        is_right_there = merge["rank"] <= F.get(step["edge"]["first_until"], merge["right_index"])
+        return other["seam"].eqNullSafe(step["start"]) & (is_left_there & is_right_there).eqNullSafe(True)
+
+    return (step["start"] == 0) | ~F.exists(steps, joins_across)
+
+
+def _trace_back(word: Column, best: Column, table: PieceTable) -> Column:
+    """The ids along the ``best`` steps that lead to the word's end. An unknown character gives those of its bytes."""
+    alphabet = sorted(piece for piece in table.ids if len(piece) == 1)
+    character_ids = literal_array([None, *[table.ids[character] for character in alphabet]], "int")
     byte_ids = literal_array(table.byte_ids, "int")
 
-    def step(total: Column, edge: Column) -> Column:
-        return F.struct(total.alias("total"), *[edge[name].alias(name) for name in ("start", "id", "last_until")])
-
-    def relax(best: Column, edge: Column) -> Column:
-        previous = best[edge["start"]]
-        total = previous["total"] + F.coalesce(edge["score"], F.lit(0.0))
-
-        def joins_across(merge: Column) -> Column:
-            is_left_there = merge["rank"] < F.get(previous["last_until"], merge["seam"] - merge["start"] - 1)
-            is_right_there = merge["rank"] <= F.get(edge["first_until"], merge["end"] - merge["seam"] - 1)
-            return merge["seam"].eqNullSafe(edge["start"]) & (is_left_there & is_right_there).eqNullSafe(True)
-
-        # BPE allows exactly one step to each position. A single character comes last, so it needs no check.
-        is_allowed = (edge["start"] == 0) | (edge["start"] == edge["end"] - 1) | ~F.exists(edges, joins_across)
-        is_better = (F.size(best) == edge["end"]) | (total > F.get(best, edge["end"])["total"])
-        taken = F.concat(F.slice(best, 1, edge["end"]), F.array(step(total, edge)))
-        return F.when(is_better & is_allowed, taken).otherwise(best)
-
-    def trace_back(best: Column) -> Column:
-        def visit(path: Column, position: Column) -> Column:
-            digits = F.regexp_extract_all(F.hex(F.substring(word, position, F.lit(1))), F.lit(".."), 0)
-            as_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-            ids = F.when(best[position]["id"].isNull(), as_bytes).otherwise(F.array(best[position]["id"]))
-            longer = F.struct(best[position]["start"].alias("start"), F.concat(ids, path["ids"]).alias("ids"))
-            return F.when(path["start"] == position, longer).otherwise(path)
-
-        empty = F.struct((F.size(best) - 1).alias("start"), F.array().cast("array<int>").alias("ids"))
-        return F.aggregate(F.sequence(F.size(best) - 1, F.lit(1)), empty, visit)["ids"]
-
-    origin = step(F.lit(0.0), F.lit(None).cast("struct<start:int,id:int,last_until:array<int>>"))
-    return F.aggregate(edges, F.array(origin), relax, trace_back)
+    def visit(path: Column, position: Column) -> Column:
+        step, character = F.get(best, position), F.substring(word, position, F.lit(1))
+        number = F.coalesce(step["edge"]["id"], character_ids[F.instr(F.lit("".join(alphabet)), character)])
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        as_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+        ids = F.when(number.isNull(), F.concat(as_bytes, path["ids"])).otherwise(F.array_prepend(path["ids"], number))
+        longer = F.struct(F.coalesce(step["start"], position - 1).alias("start"), ids.alias("ids"))
+        return F.when(path["start"] == position, longer).otherwise(path)
+
+    empty = F.struct(F.length(word).alias("start"), F.array().cast("array<int>").alias("ids"))
+    return F.aggregate(F.sequence(F.length(word), F.lit(1)), empty, visit)["ids"]
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], new_cutter: Callable[[], WordCutter]) -> Iterator[pa.RecordBatch]:
