@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.jobs import delivery, nightly, refresh
+from tastemap.jobs import delivery, erasure, nightly, refresh
 from tastemap.operators import quality
 from tastemap.operators.features import item_features, user_features
 from tastemap.operators.profile_keys import key_report
@@ -231,6 +231,32 @@ GROUP BY x.business_id, y.business_id HAVING bool_or(x.change_type <> 'kept' OR
 """
 
 
+def erase_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Erase the raters without a profile from the stored tables, and show which weights and similar pairs change."""
+    output = output or new_folder(spark, "erase_users")
+    return erasure.erase_users(spark, *_paths(data_dir, "ratings", "user_profiles"), output).read_table()
+
+
+_PAIR_TABLES = f"""WITH {sql.MATRIX}, {sql.CELLS}, {sql.overlap()}
+SELECT 'pearson_similarity' AS table_name, x.business_id AS business_id_1, y.business_id AS business_id_2,
+    count(*) AS n_common, {sql.WEIGHT} AS value
+FROM matrix x JOIN matrix y ON x.user_id = y.user_id AND x.business_id < y.business_id
+GROUP BY x.business_id, y.business_id
+UNION ALL SELECT 'similar_items_exact', business_id_1, business_id_2, n_common, similarity
+FROM overlap WHERE business_id_1 < business_id_2 AND similarity >= 0.5"""
+ERASE_USERS_SQL = f"""
+WITH of_members AS (SELECT * FROM ratings SEMI JOIN user_profiles USING (user_id)),
+earlier AS ({_PAIR_TABLES}), later AS (WITH ratings AS (FROM of_members) FROM ({_PAIR_TABLES}))
+SELECT table_name, business_id_1, business_id_2,
+    CASE WHEN later.value IS NULL THEN 'deleted' WHEN earlier.value IS NULL THEN 'inserted'
+        ELSE 'updated' END AS change_type,
+    earlier.n_common AS old_n_common, later.n_common AS new_n_common,
+    earlier.value AS old_value, later.value AS new_value
+FROM earlier FULL JOIN later USING (table_name, business_id_1, business_id_2)
+WHERE old_n_common IS DISTINCT FROM new_n_common OR old_value <> new_value
+"""
+
+
 def _load(spark: SparkSession, data_dir: str, table: str, output: str | None) -> DataFrame:
     output = output or new_folder(spark, table)
     return delivery.load_delivery(spark, table_path(data_dir, table), _FORMATS[table], output).records

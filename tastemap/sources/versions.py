@@ -84,6 +84,10 @@ class VersionedFolder:
         """The complete versions, oldest first."""
         return list(self.newest_first())[::-1]
 
+    def begun(self) -> list[Version]:
+        """Every version, complete or left over from a stop, newest first."""
+        return list(self._listed())
+
     def latest(self) -> Version | None:
         """The current version, if there is one."""
         return next(self.newest_first(), None)
