@@ -56,12 +56,13 @@ def answer_by_model(
 
 
 def match_outcomes(
-    requests: DataFrame, feed: DataFrame, output: str, interval: str | None = None, hours: int = 168
+    requests: DataFrame, feed: DataFrame, output: str, interval: str | None = None, hours: int = 168, n_salts: int = 4
 ) -> LiveTable:
     """Append each pair of a request and a rating of the same user and business up to ``hours`` after it.
 
     Time is cut into periods as long as that wait, and the period is part of the join key. A request then
-    meets only the ratings of its own period and the next, however long its pair's history is.
+    meets only the ratings of its own period and the next, however long its pair's history is. The ratings of a pair are
+    dealt to ``n_salts`` tasks, and its requests wait in each. Keep both settings for as long as ``output`` is used.
     """
     wait = hours * 3600 * MICROS_PER_SECOND
 
@@ -72,8 +73,10 @@ def match_outcomes(
     periods = F.explode(F.array(period("requested_at"), period("requested_at") + 1))
     asked = asked.select("request_id", *CELL, "requested_at", periods.alias("period"))
     rated = usable_events(feed).select("event_id", *CELL, "stars", "rated_at", period("rated_at").alias("period"))
+    asked = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    rated = rated.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(n_salts)))
     delay = F.unix_micros("rated_at") - F.unix_micros("requested_at")
-    matches = asked.join(rated, [*CELL, "period"]).where(delay.between(0, wait))
+    matches = asked.join(rated, [*CELL, "period", "salt"]).where(delay.between(0, wait))
     delay_seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
     outcomes = matches.select("request_id", "event_id", *CELL, "stars", delay_seconds)
     return append_to_table(outcomes, output, interval)
