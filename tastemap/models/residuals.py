@@ -7,9 +7,11 @@ tree-shaped reduction, and planning and compiling it as a query would cost sever
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,8 @@ TREES_PER_CHECKPOINT = 12
 
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 2**16, 2**22
 _HISTOGRAMS_PER_MERGE = 16
+# Every block yields a histogram of the whole grid, so a block should have more rows than a grid has cells.
+_BATCHES_PER_BLOCK = 12
 
 # Per feature and row a bin, and per row its hash and its residual.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -84,7 +88,7 @@ class Residuals:
 
     def subtract(self, tree: Tree) -> None:
         """Take a tree's values off the residuals."""
-        predict = partial(_look_up, tree.table) if tree.has_table else replace(tree).predict
+        predict = _Lookup(tree) if tree.has_table else replace(tree).predict
         self._steps.append((self._axes(tree.features), predict))
         if len(self._steps) == TREES_PER_CHECKPOINT:
             updated = self._blocks.map(partial(_after, steps=tuple(self._steps))).persist()
@@ -107,8 +111,26 @@ class Residuals:
             remove_checkpoint(self._spark, blocks._jrdd.rdd())
 
 
+class _Lookup:
+    """A tree's value for each column of some bins. It travels with many passes, so its table does so compressed."""
+
+    def __init__(self, tree: Tree) -> None:
+        self.grid, self.values, self.leaf_type = tree.grid, tree.nodes["value"].copy(), tree.leaf_table.dtype
+        self.leaves = zlib.compress(tree.leaf_table, level=1)
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return self.values.take(np.frombuffer(zlib.decompress(self.leaves), self.leaf_type))
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        cells = bins[0]
+        for width, of_feature in zip(self.grid[1:], bins[1:]):
+            cells = cells * width + of_feature
+        return self.table.take(cells)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for batch in map(pa.concat_batches, batched(filter(len, batches), _BATCHES_PER_BLOCK)):
         hashes, residuals, *bins = (column.to_numpy() for column in batch.columns)
         arrays = {"bins": np.array(bins, dtype=np.uint16), "hashes": hashes, "residuals": residuals}
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
@@ -121,7 +143,7 @@ def _unpack(row: Row) -> _Block:
 
 def _after(block: _Block, steps: Sequence[_Step]) -> _Block:
     bins, hashes, residuals = block
-    wide = bins.astype(np.intp)
+    wide = bins.astype(np.int32)
     for axes, predict in steps:
         residuals = residuals - predict(wide[axes])
     return bins, hashes, residuals
@@ -140,10 +162,6 @@ def _draw(
     return bins[axes], np.rint(residuals / RESIDUAL_STEP) * RESIDUAL_STEP
 
 
-def _look_up(table: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    return table[tuple(bins)]
-
-
 def _by_cell(grid: tuple[int, ...], bins: np.ndarray, residuals: np.ndarray) -> Histogram:
     return histogram_of(np.ravel_multi_index(bins, grid), None, residuals)
 

@@ -51,10 +51,16 @@ class Tree:
         """Whether the grid is small enough for :attr:`table`."""
         return fits_in_table(self.grid)
 
-    @cached_property
+    @property
     def table(self) -> np.ndarray:
         """The tree's value in every cell of its grid."""
-        return self.predict(np.indices(self.grid).reshape(len(self.grid), -1)).reshape(self.grid)
+        return self.nodes["value"].take(self.leaf_table)
+
+    @cached_property
+    def leaf_table(self) -> np.ndarray:
+        """The leaf of every cell of the grid, in the narrowest type that holds it."""
+        leaves = self.leaves(np.indices(self.grid).reshape(len(self.grid), -1))
+        return leaves.astype(np.min_scalar_type(len(self.nodes))).reshape(self.grid)
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value for each column of ``bins``, which has one row per feature of the tree."""
