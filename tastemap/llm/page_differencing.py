@@ -5,62 +5,84 @@ subsequence, and a line that a page shares with both of its nearest pages is del
 furniture that changes with every page, such as adverts and reader comments, and would delete a paragraph that
 neighbouring articles quote. So where the markup says what a line is, the markup has the last word.
 
-The URLs alone are sorted to cut them into even ranges, which splits a large host over many tasks. The pages are
-parsed once and shuffled once, and those at the edge of a range are also lent to the next.
+Versions of a page don't show its template. The page with the most text stands for its URL, and URLs that each hold a
+version of the one before form a run, for which the first stands: its head. A page's partners are the heads of the
+nearest runs that aren't versions of it, however many pages lie between.
+
+The URLs alone are sorted to cut them into even ranges, which splits a large host or run over many tasks. Runs are found
+on outlines, the hashes and lengths of a page's lines. The text is parsed again rather than stored, and shuffled once,
+together with the heads that each range needs.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import deque
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain, groupby, islice
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby, islice, zip_longest
+from operator import attrgetter, itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
 from tastemap.llm.batches import as_strings, slices_of
 from tastemap.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from tastemap.operators.joins import shuffle_partitions
-from tastemap.operators.ordering import with_position
+from tastemap.operators.ordering import top_k, with_position
+from tastemap.workspace import stored
 
-# A page's partners are chosen among this many pages on either side of it in URL order.
+# So many runs on either side of a page are at hand in its task. If they hold too few partners, the host is searched.
 REACH = 3
 # Two pages that share this much of their text are versions of one page, and don't show what its template is.
 COPY_SHARE = 0.9
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _SLICE_BYTES = 2**21
-_PARSED = pa.schema(
+# A line of an outline. Furniture has the length 0.
+_LINE = np.dtype([("hash", "<u8"), ("length", "<u4")])
+_OUTLINED = pa.schema({"host": pa.string(), "path": pa.string(), "size": pa.int64(), "content": pa.binary()})
+# What a row is to its range: an outline to compare with, or a page to decide on.
+_LENT, _OWN = range(2)
+# ``content`` is an outline or deflated lines. A head must reach its task before the pages at the path ``due``.
+_DEALT = pa.schema(
     {
         "range": pa.int32(),
-        "is_lent": pa.bool_(),
+        "role": pa.int32(),
         "host": pa.string(),
         "path": pa.string(),
+        "due": pa.string(),
         "page_id": pa.int64(),
         "url": pa.string(),
-        "lines": pa.binary(),
+        "content": pa.binary(),
     }
 )
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared_lines": pa.int64()})
 
 _Key = tuple[str, str, int]
+_Place = tuple[str, str]
+_Rows = Iterator[dict]
 
 
-class _Page(NamedTuple):
-    is_lent: bool
+class _Outline(NamedTuple):
+    """The hashes of all of a page's lines in order, and by hash the lengths of those that aren't furniture."""
+
     path: str
-    page_id: int | None
-    url: str | None
-    kinds: list[str]
-    lines: list[str]
+    hashes: list[int]
+    lengths: dict[int, int]
+
+
+class _Page(NamedTuple):
+    row: dict
+    lines: list[tuple[str, str]]
+    outline: _Outline
 
 
 def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
@@ -81,10 +103,23 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         "html",
     )
-    n_ranges = shuffle_partitions(pages.sparkSession)
-    parsed = located.mapInArrow(partial(_parse, edges=_range_edges(located, n_ranges)), from_arrow_schema(_PARSED))
-    ordered = parsed.repartitionById(n_ranges, "range").sortWithinPartitions("range", "host", "path", "page_id")
-    return ordered.mapInArrow(partial(_difference, n_partners=n_partners), from_arrow_schema(_EXTRACTED))
+    n_ranges, reach = shuffle_partitions(pages.sparkSession), max(REACH, n_partners)
+    cuts = _range_cuts(located, n_ranges)
+    places = [cut[:2] for cut in cuts]
+
+    outlines = _parsed(located.where(F.col("host") != ""), _outlined, _OUTLINED)
+    fullest = outlines.groupBy("host", "path").agg(F.max(F.struct("size", "content"))["content"].alias("content"))
+    by_url = _in_ranges(n_ranges, _mapped(fullest, partial(_deal_urls, cuts=places)))
+    heads = stored(_mapped(by_url, partial(_run_heads, reach=reach)), "heads")
+
+    ordered = _in_ranges(
+        n_ranges,
+        _mapped(heads, partial(_lend_heads, edges=_range_edges(heads, places, reach))),
+        _parsed(located, partial(_deflated, cuts=cuts), _DEALT),
+    )
+    settled = _mapped(ordered, partial(_difference, reach=reach, n_partners=n_partners), _EXTRACTED)
+    stranded = _mapped(ordered, partial(_stranded, reach=reach, n_partners=n_partners))
+    return settled.union(_difference_at_any_distance(stranded, heads, n_partners))
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -109,82 +144,192 @@ def _lengths_by_prefix(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _range_edges(located: DataFrame, n_ranges: int) -> list[list[_Key]]:
-    """For each cut between ranges: the keys ``REACH`` pages before it, at it and ``REACH`` pages on, as three lists."""
+def _parsed(located: DataFrame, describe: Callable[[dict, list], dict], schema: pa.Schema) -> DataFrame:
+    """A row per page, which ``describe`` makes of its other columns and its text lines."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_of(batch["html"], _SLICE_BYTES):
+                pages, htmls = batch[part].drop_columns("html").to_pylist(), as_strings(batch["html"][part])
+                yield pa.RecordBatch.from_pylist(list(map(describe, pages, map(text_lines, htmls))), schema)
+
+    return located.mapInArrow(parse, from_arrow_schema(schema))
+
+
+def _mapped(table: DataFrame, change: Callable[[_Rows], _Rows], schema: pa.Schema = _DEALT) -> DataFrame:
+    """Stream each task's rows through ``change``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices_of(batch["content"], _SLICE_BYTES))
+        changed = change(row for part in parts for row in part.to_pylist())
+        while rows := list(islice(changed, 256)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return table.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _in_ranges(n_ranges: int, *tables: DataFrame) -> DataFrame:
+    dealt = reduce(DataFrame.union, tables).repartitionById(n_ranges, "range")
+    return dealt.sortWithinPartitions("range", "host", F.coalesce("due", "path"), "role")
+
+
+def _range_cuts(located: DataFrame, n_ranges: int) -> list[_Key]:
+    """The first key of every range but the first."""
     keys = located.select("host", "path", F.coalesce("page_id", F.lit(0)).alias("page_id"))
     keys = with_position(keys, keys.columns, "position")
-    n_pages = located.count()
-    size = max(-(-n_pages // n_ranges), 2 * REACH + 1)
-    cut = F.call_function("div", F.col("position") + REACH, F.lit(size)) * size
-    near = keys.withColumn("offset", F.col("position") - cut).where((cut > 0) & (cut + REACH < n_pages))
-    rows = near.where(F.col("offset").isin(-REACH, 0, REACH)).collect()
-    return [sorted(tuple(row[:3]) for row in rows if row.offset == offset) for offset in (-REACH, 0, REACH)]
-
-
-def _parse(batches: Iterator[pa.RecordBatch], edges: list[list[_Key]]) -> Iterator[pa.RecordBatch]:
-    before, cuts, after = edges
-    for batch in batches:
-        for part in slices_of(batch["html"], _SLICE_BYTES):
-            rows = []
-            for page, html in zip(batch[part].drop_columns("html").to_pylist(), as_strings(batch["html"][part])):
-                key = page["host"], page["path"], page["page_id"] or 0
-                # Prose deflates to two thirds of what the shuffle's own fast compression leaves.
-                lines = zlib.compress("\n".join(map("".join, text_lines(html))).encode(), level=3)
-                for number in range(bisect_left(after, key), bisect_right(before, key) + 1):
-                    rows.append({**page, "range": number, "is_lent": number != bisect_right(cuts, key), "lines": lines})
-            yield pa.RecordBatch.from_pylist(rows, _PARSED)
-
-
-def _difference(batches: Iterator[pa.RecordBatch], n_partners: int) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in slices_of(batch["lines"], _SLICE_BYTES))
-    rows = (row for part in parts for row in part.to_pylist())
-    extracted = (
-        _extract(page, around if host else [], n_partners)
-        for (_, host), hosted in groupby(rows, lambda row: (row["range"], row["host"]))
-        for page, around in _with_surroundings(map(_unpacked, hosted))
-        if not page.is_lent
+    size = max(-(-located.count() // n_ranges), 1)
+    firsts = keys.where((F.col("position") > 0) & (F.col("position") % size == 0))
+    return sorted(tuple(row[:3]) for row in firsts.collect())
+
+
+def _range_edges(heads: DataFrame, cuts: list[_Place], reach: int) -> tuple[list[_Place], list[_Place]]:
+    """For each cut: the first head that the pages after it need, and the last that those before it need."""
+    keys = heads.select("host", "path", "range")
+    first, last = (top_k(keys, ["range"], [way("host"), way("path")], reach + 1) for way in (F.asc, F.desc))
+    near = sorted({(row.host, row.path) for row in first.union(last).collect()})
+    ends = [bisect_right(near, cut) for cut in cuts] if near else []
+    return [near[max(end - reach - 1, 0)] for end in ends], [near[min(end + reach, len(near)) - 1] for end in ends]
+
+
+def _outlined(page: dict, lines: list[tuple[str, str]]) -> dict:
+    return {**page, "size": sum(len(line) for kind, line in lines if kind != FURNITURE), "content": _hashed(lines)}
+
+
+def _hashed(lines: list[tuple[str, str]]) -> bytes:
+    outline = [(xxh3_64_intdigest(line.encode()), 0 if kind == FURNITURE else len(line)) for kind, line in lines]
+    return np.array(outline, dtype=_LINE).tobytes()
+
+
+def _outline(path: str, hashed: bytes) -> _Outline:
+    lines = np.frombuffer(hashed, dtype=_LINE).tolist()
+    return _Outline(path, [line for line, _ in lines], {line: length for line, length in lines if length})
+
+
+def _deflated(page: dict, lines: list[tuple[str, str]], cuts: list[_Key]) -> dict:
+    number = bisect_right(cuts, (page["host"], page["path"], page["page_id"] or 0))
+    # Prose deflates to two thirds of what the shuffle's own fast compression leaves.
+    content = zlib.compress("\n".join(map("".join, lines)).encode(), level=3)
+    return {**page, "range": number, "role": _OWN, "content": content}
+
+
+def _inflated(content: bytes) -> list[tuple[str, str]]:
+    return [(line[0], line[1:]) for line in zlib.decompress(content).decode().splitlines()]
+
+
+def _deal_urls(rows: _Rows, cuts: list[_Place]) -> _Rows:
+    """A URL at a cut is the last of its range, and is lent to the range that holds the next URL."""
+    for row in rows:
+        own, following = (bisect(cuts, (row["host"], row["path"])) for bisect in (bisect_left, bisect_right))
+        yield {**row, "range": own, "role": _OWN}
+        if following != own:
+            yield {**row, "range": following, "role": _LENT}
+
+
+def _run_heads(rows: _Rows, reach: int) -> _Rows:
+    """The first URL of each run. It is due ``reach`` runs earlier, or at once if those begin in another range."""
+    for _, hosted in groupby(rows, itemgetter("range", "host")):
+        previous, paths = None, deque([""] * reach, maxlen=reach)
+        for row in hosted:
+            page = _outline(row["path"], row["content"])
+            if row["role"] == _OWN and not (previous and _are_versions(page, previous)):
+                yield {**row, "due": paths[0]}
+                paths.append(page.path)
+            previous = page
+
+
+def _lend_heads(heads: _Rows, edges: tuple[list[_Place], list[_Place]]) -> _Rows:
+    before, after = edges
+    for head in heads:
+        place = head["host"], head["path"]
+        for number in range(bisect_left(after, place), bisect_right(before, place) + 1):
+            yield {**head, "range": number, "role": _LENT}
+
+
+def _with_partners(rows: _Rows, reach: int, n_partners: int) -> Iterator[tuple[_Page, list[_Outline] | None]]:
+    """Each page with its partners, or with None if it has too few and the host may have runs beyond reach."""
+    path_of = attrgetter("path")
+    for _, hosted in groupby(rows, itemgetter("range", "host")):
+        heads = []
+        for row in hosted:
+            if row["role"] == _LENT:
+                insort(heads, _outline(row["path"], row["content"]), key=path_of)
+                continue
+            del heads[: max(bisect_right(heads, row["path"], key=path_of) - reach - 1, 0)]
+            end = bisect_right(heads, row["path"], key=path_of)
+            earlier, later = heads[:end][::-1], heads[end : end + reach]
+            page = _unpacked(row)
+            # The head of the page's own run comes last. It differs from a page that doesn't stand for its URL.
+            partners = _partners(page, _nearest_first(page, earlier[1:], later) + earlier[:1], n_partners)
+            is_stranded = len(partners) < n_partners and reach in (len(earlier) - 1, len(later))
+            yield page, None if is_stranded else partners
+
+
+def _difference(rows: _Rows, reach: int, n_partners: int) -> _Rows:
+    paired = _with_partners(rows, reach, n_partners)
+    return (_extract(page, partners) for page, partners in paired if partners is not None)
+
+
+def _stranded(rows: _Rows, reach: int, n_partners: int) -> _Rows:
+    return (page.row for page, partners in _with_partners(rows, reach, n_partners) if partners is None)
+
+
+def _difference_at_any_distance(pages: DataFrame, heads: DataFrame, n_partners: int) -> DataFrame:
+    """Compare pages with every head of their host. Heads that differ from each other can all be versions of a page."""
+
+    @F.udf(returnType="boolean", useArrow=False)
+    def is_version(page: Row, head: Row) -> bool:
+        return not _partners(_unpacked(page.asDict()), [_outline(*head)], 1)
+
+    def extract(rows: _Rows) -> _Rows:
+        for row in rows:
+            page, found = _unpacked(row), sorted(_outline(head["path"], head["content"]) for head in row["heads"])
+            end = bisect_right(found, row["path"], key=attrgetter("path"))
+            yield _extract(page, _partners(page, _nearest_first(page, found[:end][::-1], found[end:]), n_partners))
+
+    numbered = pages.select("host", F.struct("*").alias("page"), F.monotonically_increasing_id().alias("number"))
+    pairs = numbered.join(heads.select("host", F.struct("path", "content").alias("head")), "host")
+    pairs = pairs.withColumns(
+        {"is_version": is_version("page", "head"), "is_earlier": F.col("head.path") <= F.col("page.path")}
     )
-    while results := list(islice(extracted, 256)):
-        yield pa.RecordBatch.from_pylist(results, _EXTRACTED)
+    order = ["is_version", F.when(F.col("is_earlier"), F.col("head.path")).desc(), "head.path"]
+    nearest = top_k(pairs, ["number", "is_earlier"], order, n_partners).groupBy("number")
+    gathered = nearest.agg(F.first("page").alias("page"), F.collect_list("head").alias("heads"))
+    return _mapped(gathered.select("page.*", "heads"), extract, _EXTRACTED)
 
 
 def _unpacked(row: dict) -> _Page:
-    marked = zlib.decompress(row["lines"]).decode().splitlines()
-    kinds, lines = [line[0] for line in marked], [line[1:] for line in marked]
-    return _Page(row["is_lent"], row["path"], row["page_id"], row["url"], kinds, lines)
+    lines = _inflated(row["content"])
+    return _Page(row, lines, _outline(row["path"], _hashed(lines)))
+
+
+def _nearest_first(page: _Page, earlier: list[_Outline], later: list[_Outline]) -> list[_Outline]:
+    """Merge two lists that lead away from the page: the longer common path first, then the closer in the order."""
+    around = filter(None, chain.from_iterable(zip_longest(earlier, later)))
+    return sorted(around, key=lambda other: -len(commonprefix([page.outline.path, other.path])))
 
 
-def _with_surroundings(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page with the pages within reach, the closer in the order first."""
-    window = deque([None] * (2 * REACH + 1), maxlen=2 * REACH + 1)
-    for page in chain(pages, [None] * REACH):
-        window.append(page)
-        if window[REACH]:
-            around = [window[REACH + side * distance] for distance in range(1, REACH + 1) for side in (-1, 1)]
-            yield window[REACH], list(filter(None, around))
+def _partners(page: _Page, candidates: Iterable[_Outline], n_partners: int) -> list[_Outline]:
+    return list(islice((other for other in candidates if not _are_versions(page.outline, other)), n_partners))
 
 
-def _extract(page: _Page, around: list[_Page], n_partners: int) -> dict[str, object]:
-    nearest_first = sorted(around, key=lambda other: -len(commonprefix([page.path, other.path])))
-    partners = islice((other for other in nearest_first if not _are_versions(page, other)), n_partners)
-    numbers = {line: number for number, line in enumerate(page.lines)}
+def _extract(page: _Page, partners: list[_Outline]) -> dict[str, object]:
+    numbers = {line: number for number, line in enumerate(page.outline.hashes)}
 
-    def numbered(lines: list[str]) -> np.ndarray:
+    def numbered(lines: list[int]) -> np.ndarray:
         return np.array([numbers[line] for line in lines if line in numbers], dtype=np.int64)
 
-    own = numbered(page.lines)
+    own = numbered(page.outline.hashes)
     # A template repeats some lines more often in a longer page, so an aligned line counts wherever it occurs.
-    alignments = [np.isin(own, own[common_subsequence(own, numbered(partner.lines))]) for partner in partners]
+    alignments = [np.isin(own, own[common_subsequence(own, numbered(partner.hashes))]) for partner in partners]
     is_shared = np.all(alignments, axis=0) if alignments else np.zeros(len(own), dtype=bool)
     kept = [
         line
-        for line, kind, shared in zip(page.lines, page.kinds, is_shared)
+        for (kind, line), shared in zip(page.lines, is_shared)
         if kind == PROSE or (kind == UNMARKED and not shared)
     ]
-    return {"page_id": page.page_id, "url": page.url, "text": "\n\n".join(kept), "n_shared_lines": int(is_shared.sum())}
+    return {**page.row, "text": "\n\n".join(kept), "n_shared_lines": int(is_shared.sum())}
 
 
-def _are_versions(page: _Page, other: _Page) -> bool:
-    own, others = ({line for line, kind in zip(one.lines, one.kinds) if kind != FURNITURE} for one in (page, other))
-    n_shared = sum(map(len, own & others))
-    return page.path == other.path or all(n_shared >= COPY_SHARE * sum(map(len, lines)) for lines in (own, others))
+def _are_versions(page: _Outline, other: _Outline) -> bool:
+    n_shared = sum(length for line, length in page.lengths.items() if line in other.lengths)
+    return page.path == other.path or all(n_shared >= COPY_SHARE * sum(one.lengths.values()) for one in (page, other))

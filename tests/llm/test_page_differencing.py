@@ -102,6 +102,31 @@ def test_copies_and_quotations_keep_their_text(spark):
     assert extracted(spark, pages) == expected
 
 
+@pytest.mark.parametrize("n_partitions", [1, 19])
+def test_every_page_of_a_long_run_of_copies_is_differenced(spark, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    story = " ".join(["The story goes on."] * 20)
+    runs = {
+        "variants": [(f"m?utm_source={n}", ["The story"]) for n in range(50)],
+        "recrawls": [("m", [f"News of day {n}"]) for n in range(50)],
+        "stamped": [(f"m/{n}", [story, f"Seen {n} times"]) for n in range(50)],
+    }
+    hosts = {host: [("a", ["First one"]), *run, ("z", ["Last one"])] for host, run in runs.items()}
+    hosts |= {"begins": hosts["variants"][1:], "ends": hosts["variants"][:-1]}
+    stories = [(f"http://{host}.example/{path}", lines) for host, hosted in hosts.items() for path, lines in hosted]
+    pages = [(n, url, unmarked_page("news", *lines)) for n, (url, lines) in enumerate(stories)]
+    assert extracted(spark, pages) == {n: "\n\n".join(lines) for n, (_, lines) in enumerate(stories)}
+
+
+def test_partners_are_found_beyond_versions_that_differ_from_each_other(spark):
+    paragraphs = [" ".join([f"Paragraph {letter}."] * 9) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    edits = [[*paragraphs[:n], *map(str.upper, paragraphs[n : n + 2]), *paragraphs[n + 2 :]] for n in range(0, 24, 2)]
+    others = [[f"Story {letter}"] for letter in "abcdefghijklmnop"]
+    stories = [*others[:8], *edits[:6], paragraphs, *edits[6:], *others[8:]]
+    pages = [(n, f"http://a.example/{n:02}", unmarked_page("news", *story)) for n, story in enumerate(stories)]
+    assert extracted(spark, [*pages, pages[14]])[14] == "\n\n".join(paragraphs)
+
+
 def test_paragraphs_of_the_template_go_from_a_main_part(spark):
     pages = [(n, f"http://a.example/{n}", f"<main><p>We use biscuits<p>Text {n}</main>") for n in range(3)]
     assert extracted(spark, pages) == {n: f"Text {n}" for n in range(3)}
