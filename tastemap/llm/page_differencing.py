@@ -7,7 +7,8 @@ neighbouring articles quote. So where the markup says what a line is, the markup
 
 Versions of a page don't show its template. The page with the most text stands for its URL, and URLs that each hold a
 version of the one before form a run, for which the first stands: its head. A page's partners are the heads of the
-nearest runs that aren't versions of it, however many pages lie between.
+nearest runs that aren't versions of it, however many pages lie between. A large template makes short posts look alike,
+so versions must also agree without the lines that most of the host's distinct pages have.
 
 The URLs alone are sorted to cut them into even ranges, which splits a large host or run over many tasks. Runs are found
 on outlines, the hashes and lengths of a page's lines. The text is parsed again rather than stored, and shuffled once,
@@ -16,6 +17,8 @@ together with the heads that each range needs.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import deque
@@ -43,15 +46,30 @@ from tastemap.workspace import stored
 REACH = 3
 # Two pages that share this much of their text are versions of one page, and don't show what its template is.
 COPY_SHARE = 0.9
+# What fewer distinct pages share isn't common to their host: two may as well be edits of one article.
+MIN_COMMON_PAGES = 3
+# In a line of at most this length, numbers are taken for time stamps and counters, which don't make a page distinct.
+MAX_STAMP_CHARS = 80
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
+_TRACKING = re.compile(r"[?&](?:utm\w*|fbclid|gclid|msclkid|ref|phpsessid|session_?id)=[^&]*", re.IGNORECASE)
+_NUMBER = re.compile(r"\b\w*\d\w*")
 _SLICE_BYTES = 2**21
-# A line of an outline. Furniture has the length 0.
-_LINE = np.dtype([("hash", "<u8"), ("length", "<u4")])
-_OUTLINED = pa.schema({"host": pa.string(), "path": pa.string(), "size": pa.int64(), "content": pa.binary()})
-# What a row is to its range: an outline to compare with, or a page to decide on.
-_LENT, _OWN = range(2)
-# ``content`` is an outline or deflated lines. A head must reach its task before the pages at the path ``due``.
+# A line of an outline. Its ``gist`` is its hash without time stamps and counters. Furniture has the length 0.
+_LINE = np.dtype([("hash", "<u8"), ("gist", "<u8"), ("length", "<u4")])
+_OUTLINED = pa.schema(
+    {
+        "host": pa.string(),
+        "path": pa.string(),
+        "size": pa.int64(),
+        "content": pa.binary(),
+        "address": pa.string(),
+        "gists": pa.list_(pa.int64()),
+    }
+)
+# What a row is to its range: a host's common lines, an outline to compare with, or a page to decide on.
+_COMMON, _LENT, _OWN = range(3)
+# ``content`` is gists as JSON, an outline or deflated lines. A row must arrive before the pages at the path ``due``.
 _DEALT = pa.schema(
     {
         "range": pa.int32(),
@@ -72,17 +90,19 @@ _Rows = Iterator[dict]
 
 
 class _Outline(NamedTuple):
-    """The hashes of all of a page's lines in order, and by hash the lengths of those that aren't furniture."""
+    """The hashes of all of a page's lines in order, and the lengths of all but furniture by hash and by gist."""
 
     path: str
     hashes: list[int]
     lengths: dict[int, int]
+    gists: dict[int, int]
 
 
 class _Page(NamedTuple):
     row: dict
     lines: list[tuple[str, str]]
     outline: _Outline
+    common: frozenset[int]
 
 
 def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
@@ -108,18 +128,23 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
     places = [cut[:2] for cut in cuts]
 
     outlines = _parsed(located.where(F.col("host") != ""), _outlined, _OUTLINED)
-    fullest = outlines.groupBy("host", "path").agg(F.max(F.struct("size", "content"))["content"].alias("content"))
-    by_url = _in_ranges(n_ranges, _mapped(fullest, partial(_deal_urls, cuts=places)))
+    fullest = outlines.groupBy("host", "path").agg(F.max(F.struct("size", "content", "address", "gists")).alias("page"))
+    fullest = stored(fullest.select("host", "path", "page.*"), "outlines")
+    common = stored(_common_lines(fullest), "common-lines")
+    lent_common = _mapped(common, partial(_lend_common_lines, cuts=[host for host, _ in places]))
+    urls = _mapped(fullest.select("host", "path", "content"), partial(_deal_urls, cuts=places))
+    by_url = _in_ranges(n_ranges, lent_common, urls)
     heads = stored(_mapped(by_url, partial(_run_heads, reach=reach)), "heads")
 
     ordered = _in_ranges(
         n_ranges,
+        lent_common,
         _mapped(heads, partial(_lend_heads, edges=_range_edges(heads, places, reach))),
         _parsed(located, partial(_deflated, cuts=cuts), _DEALT),
     )
     settled = _mapped(ordered, partial(_difference, reach=reach, n_partners=n_partners), _EXTRACTED)
     stranded = _mapped(ordered, partial(_stranded, reach=reach, n_partners=n_partners))
-    return settled.union(_difference_at_any_distance(stranded, heads, n_partners))
+    return settled.union(_difference_at_any_distance(stranded, heads, common, n_partners))
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -191,18 +216,50 @@ def _range_edges(heads: DataFrame, cuts: list[_Place], reach: int) -> tuple[list
     return [near[max(end - reach - 1, 0)] for end in ends], [near[min(end + reach, len(near)) - 1] for end in ends]
 
 
+def _common_lines(outlines: DataFrame) -> DataFrame:
+    """Per host, the gists that most of its distinct pages have. Pages with one address or equal gists count once."""
+    addressed = outlines.groupBy("host", "address").agg(F.max(F.struct("size", "gists"))["gists"].alias("gists"))
+    distinct = addressed.where(F.size("gists") > 0).select("host", "gists").distinct()
+    counts = distinct.select("host", F.explode("gists").alias("gist")).groupBy("host", "gist").count()
+    totals = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
+    common = counts.where(F.col("count") >= MIN_COMMON_PAGES).join(totals, "host").where("2 * count > n_pages")
+    return common.groupBy("host").agg(F.to_json(F.collect_list("gist")).cast("binary").alias("content"))
+
+
+def _lend_common_lines(rows: _Rows, cuts: list[str]) -> _Rows:
+    for row in rows:
+        for number in range(bisect_left(cuts, row["host"]), bisect_right(cuts, row["host"]) + 1):
+            yield {**row, "range": number, "role": _COMMON, "due": ""}
+
+
 def _outlined(page: dict, lines: list[tuple[str, str]]) -> dict:
-    return {**page, "size": sum(len(line) for kind, line in lines if kind != FURNITURE), "content": _hashed(lines)}
+    size, content = sum(len(line) for kind, line in lines if kind != FURNITURE), _hashed(lines)
+    gists = sorted(_outline(page["path"], content).gists)
+    return {**page, "size": size, "content": content, "address": _address(page["path"]), "gists": gists}
+
+
+def _address(path: str) -> str:
+    """A path without the parameters that only track the visitor, wherever they stand."""
+    return _TRACKING.sub("", path).replace("?", "&")
 
 
 def _hashed(lines: list[tuple[str, str]]) -> bytes:
-    outline = [(xxh3_64_intdigest(line.encode()), 0 if kind == FURNITURE else len(line)) for kind, line in lines]
-    return np.array(outline, dtype=_LINE).tobytes()
+    def described(kind: str, line: str) -> tuple[int, int, int]:
+        exact = xxh3_64_intdigest(line.encode())
+        if kind == FURNITURE:
+            return exact, 0, 0
+        gist = exact if len(line) > MAX_STAMP_CHARS else xxh3_64_intdigest(_NUMBER.sub("0", line).encode())
+        # Spark counts the gists, and its integers are signed.
+        return exact, gist >> 1, len(line)
+
+    return np.array([described(*line) for line in lines], dtype=_LINE).tobytes()
 
 
 def _outline(path: str, hashed: bytes) -> _Outline:
     lines = np.frombuffer(hashed, dtype=_LINE).tolist()
-    return _Outline(path, [line for line, _ in lines], {line: length for line, length in lines if length})
+    lengths = {line: length for line, _, length in lines if length}
+    gists = {gist: length for _, gist, length in lines if length}
+    return _Outline(path, [line for line, _, _ in lines], lengths, gists)
 
 
 def _deflated(page: dict, lines: list[tuple[str, str]], cuts: list[_Key]) -> dict:
@@ -225,13 +282,23 @@ def _deal_urls(rows: _Rows, cuts: list[_Place]) -> _Rows:
             yield {**row, "range": following, "role": _LENT}
 
 
+def _by_host(rows: _Rows) -> Iterator[tuple[frozenset[int], _Rows]]:
+    """For each host of a range: its common lines, which come first if it has any, and its other rows."""
+    for _, hosted in groupby(rows, itemgetter("range", "host")):
+        first = next(hosted)
+        if first["role"] == _COMMON:
+            yield frozenset(json.loads(first["content"])), hosted
+        else:
+            yield frozenset(), chain([first], hosted)
+
+
 def _run_heads(rows: _Rows, reach: int) -> _Rows:
     """The first URL of each run. It is due ``reach`` runs earlier, or at once if those begin in another range."""
-    for _, hosted in groupby(rows, itemgetter("range", "host")):
+    for common, hosted in _by_host(rows):
         previous, paths = None, deque([""] * reach, maxlen=reach)
         for row in hosted:
             page = _outline(row["path"], row["content"])
-            if row["role"] == _OWN and not (previous and _are_versions(page, previous)):
+            if row["role"] == _OWN and not (previous and _are_versions(page, previous, common)):
                 yield {**row, "due": paths[0]}
                 paths.append(page.path)
             previous = page
@@ -248,7 +315,7 @@ def _lend_heads(heads: _Rows, edges: tuple[list[_Place], list[_Place]]) -> _Rows
 def _with_partners(rows: _Rows, reach: int, n_partners: int) -> Iterator[tuple[_Page, list[_Outline] | None]]:
     """Each page with its partners, or with None if it has too few and the host may have runs beyond reach."""
     path_of = attrgetter("path")
-    for _, hosted in groupby(rows, itemgetter("range", "host")):
+    for common, hosted in _by_host(rows):
         heads = []
         for row in hosted:
             if row["role"] == _LENT:
@@ -257,7 +324,7 @@ def _with_partners(rows: _Rows, reach: int, n_partners: int) -> Iterator[tuple[_
             del heads[: max(bisect_right(heads, row["path"], key=path_of) - reach - 1, 0)]
             end = bisect_right(heads, row["path"], key=path_of)
             earlier, later = heads[:end][::-1], heads[end : end + reach]
-            page = _unpacked(row)
+            page = _unpacked(row, common)
             # The head of the page's own run comes last. It differs from a page that doesn't stand for its URL.
             partners = _partners(page, _nearest_first(page, earlier[1:], later) + earlier[:1], n_partners)
             is_stranded = len(partners) < n_partners and reach in (len(earlier) - 1, len(later))
@@ -273,19 +340,23 @@ def _stranded(rows: _Rows, reach: int, n_partners: int) -> _Rows:
     return (page.row for page, partners in _with_partners(rows, reach, n_partners) if partners is None)
 
 
-def _difference_at_any_distance(pages: DataFrame, heads: DataFrame, n_partners: int) -> DataFrame:
+def _difference_at_any_distance(pages: DataFrame, heads: DataFrame, common: DataFrame, n_partners: int) -> DataFrame:
     """Compare pages with every head of their host. Heads that differ from each other can all be versions of a page."""
 
+    def unpacked(row: dict) -> _Page:
+        return _unpacked(row, frozenset(json.loads(row["common"] or "[]")))
+
     @F.udf(returnType="boolean", useArrow=False)
     def is_version(page: Row, head: Row) -> bool:
-        return not _partners(_unpacked(page.asDict()), [_outline(*head)], 1)
+        return not _partners(unpacked(page.asDict()), [_outline(*head)], 1)
 
     def extract(rows: _Rows) -> _Rows:
         for row in rows:
-            page, found = _unpacked(row), sorted(_outline(head["path"], head["content"]) for head in row["heads"])
+            page, found = unpacked(row), sorted(_outline(head["path"], head["content"]) for head in row["heads"])
             end = bisect_right(found, row["path"], key=attrgetter("path"))
             yield _extract(page, _partners(page, _nearest_first(page, found[:end][::-1], found[end:]), n_partners))
 
+    pages = pages.join(common.withColumnRenamed("content", "common"), "host", "left")
     numbered = pages.select("host", F.struct("*").alias("page"), F.monotonically_increasing_id().alias("number"))
     pairs = numbered.join(heads.select("host", F.struct("path", "content").alias("head")), "host")
     pairs = pairs.withColumns(
@@ -297,9 +368,9 @@ def _difference_at_any_distance(pages: DataFrame, heads: DataFrame, n_partners:
     return _mapped(gathered.select("page.*", "heads"), extract, _EXTRACTED)
 
 
-def _unpacked(row: dict) -> _Page:
+def _unpacked(row: dict, common: frozenset[int]) -> _Page:
     lines = _inflated(row["content"])
-    return _Page(row, lines, _outline(row["path"], _hashed(lines)))
+    return _Page(row, lines, _outline(row["path"], _hashed(lines)), common)
 
 
 def _nearest_first(page: _Page, earlier: list[_Outline], later: list[_Outline]) -> list[_Outline]:
@@ -309,7 +380,8 @@ def _nearest_first(page: _Page, earlier: list[_Outline], later: list[_Outline])
 
 
 def _partners(page: _Page, candidates: Iterable[_Outline], n_partners: int) -> list[_Outline]:
-    return list(islice((other for other in candidates if not _are_versions(page.outline, other)), n_partners))
+    different = (other for other in candidates if not _are_versions(page.outline, other, page.common))
+    return list(islice(different, n_partners))
 
 
 def _extract(page: _Page, partners: list[_Outline]) -> dict[str, object]:
@@ -330,6 +402,15 @@ def _extract(page: _Page, partners: list[_Outline]) -> dict[str, object]:
     return {**page.row, "text": "\n\n".join(kept), "n_shared_lines": int(is_shared.sum())}
 
 
-def _are_versions(page: _Outline, other: _Outline) -> bool:
-    n_shared = sum(length for line, length in page.lengths.items() if line in other.lengths)
-    return page.path == other.path or all(n_shared >= COPY_SHARE * sum(one.lengths.values()) for one in (page, other))
+def _are_versions(page: _Outline, other: _Outline, common: frozenset[int]) -> bool:
+    if page.path == other.path:
+        return True
+    if not _agree(page.lengths, other.lengths):
+        return False
+    rests = ({gist: length for gist, length in one.gists.items() if gist not in common} for one in (page, other))
+    return _address(page.path) == _address(other.path) or _agree(*rests)
+
+
+def _agree(own: dict[int, int], other: dict[int, int]) -> bool:
+    shared = own.keys() & other.keys()
+    return all(sum(map(lengths.get, shared)) >= COPY_SHARE * sum(lengths.values()) for lengths in (own, other))

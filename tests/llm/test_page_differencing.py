@@ -127,6 +127,17 @@ def test_partners_are_found_beyond_versions_that_differ_from_each_other(spark):
     assert extracted(spark, [*pages, pages[14]])[14] == "\n\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 9])
+def test_short_posts_lose_a_template_ten_times_their_size(spark, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    template = "".join(f"<div>{f'Small print {letter}. ' * 15}</div>" for letter in "abcdefghij")
+    posts = {letter: [" ".join([f"Post {letter}."] * 20)] for letter in "abcde"}
+    posts |= {f"c/{n}": [*posts["c"], f"This page has been seen {n} times"] for n in range(30)}
+    posts |= {f"d?utm_source={name}": [*posts["d"], f"Hello to the readers of {name}"] for name in "abcdefghijkl"}
+    pages = [(n, f"http://a.example/{at}", template + unmarked_page("news", *posts[at])) for n, at in enumerate(posts)]
+    assert extracted(spark, pages) == {n: "\n\n".join(lines) for n, lines in enumerate(posts.values())}
+
+
 def test_paragraphs_of_the_template_go_from_a_main_part(spark):
     pages = [(n, f"http://a.example/{n}", f"<main><p>We use biscuits<p>Text {n}</main>") for n in range(3)]
     assert extracted(spark, pages) == {n: f"Text {n}" for n in range(3)}
