@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm import (
     block_search,
+    exact_dedup,
     language_id,
     packing,
     page_differencing,
@@ -141,3 +142,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     groups = simhash.near_copy_groups(documents, settings.SHINGLE_WORDS, settings.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the last one with the same text but for the case of A to Z, and the size of their group."""
+    groups = exact_dedup.copy_groups(read_table(spark, data_dir, "documents"), fold_case=True)
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", digest, "in_history")
+
+
+EXACT_COPY_GROUPS_SQL = """
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    sha256(content) AS text_sha256, 2 * keep_id > (SELECT min(doc_id) + max(doc_id) FROM texts) AS in_history
+FROM texts WINDOW equal AS (PARTITION BY content)
+"""

@@ -27,8 +27,9 @@ def documents(small_dir):
     [
         (queries.top_inner_products, queries.TOP_INNER_PRODUCTS_SQL),
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.exact_copy_groups, queries.EXACT_COPY_GROUPS_SQL),
     ],
-    ids=["top_inner_products", "repeated_passages"],
+    ids=["top_inner_products", "repeated_passages", "exact_copy_groups"],
 )
 def test_against_sql(spark, sample_dir, query, sql):
     result, expected = query(spark, sample_dir), run_sql(sample_dir, sql)
