@@ -38,7 +38,7 @@ def find_similar_items(
         search = lsh.LshIndex.hashed(rated_cells(ratings), num_hashes, rows_per_band, seed).search(threshold)
         figures = report(
             version,
-            n_candidates=search.n_candidates,
+            {"n_candidates": search.n_candidates()},
             n_pairs=lambda: _store_pairs(version, search.verified_pairs()),
             set_aside=lambda: set_aside(version, ratings, F.when(~has_ids(), "null_id")),
         )

@@ -25,6 +25,9 @@ FINGERPRINT = ("n_raters", "digest_a", "digest_b")
 # The raters of a large audience are kept in blocks of one to two times this many, on average.
 BLOCK_USERS = 512
 
+# The 64-bit words of an audience's parity bitmap.
+_PARITY_WORDS = 4
+
 
 def fingerprint(element: Column | str = USER) -> list[Column]:
     """Aggregates that identify a set of distinct elements: its size and 128 hash bits."""
@@ -32,11 +35,22 @@ def fingerprint(element: Column | str = USER) -> list[Column]:
     return [F.count("*").alias(FINGERPRINT[0]), *digests]
 
 
+def most_in_common() -> Column:
+    """An upper bound on the shared raters of a pair of audiences, from the ``n_users`` and ``parity`` of both.
+
+    Every rater flips one bit of the parity bitmap. Shared raters cancel out, so each bit in which two bitmaps differ
+    proves a rater that only one side has (Sandes, Teodoro and Melo, *Bitmap filter*, Information Systems 2020).
+    """
+    words = [f"word_{number}" for number in range(_PARITY_WORDS)]
+    n_differing = sum(F.bit_count(F.col("parity_1")[word].bitwiseXOR(F.col("parity_2")[word])) for word in words)
+    return F.least("n_users_1", "n_users_2", F.shiftright(F.col("n_users_1") + F.col("n_users_2") - n_differing, 1))
+
+
 @dataclass(frozen=True)
 class Audiences:
     """The distinct rater sets of a matrix, each named after the smallest business that has it.
 
-    ``members`` has ``member_id``, the ``business_id`` of its audience, ``n_users`` and ``n_members``.
+    ``members`` has ``member_id``, the ``business_id`` of its audience, ``n_users``, ``n_members`` and ``parity``.
     ``blocks`` holds each audience's ``users`` as lists, a large audience hashed into as many as it needs.
     ``most_members`` is the size of the largest group of copies, and ``n_copy_pairs`` counts the pairs in all.
     """
@@ -50,10 +64,10 @@ class Audiences:
     def of(cls, cells: DataFrame) -> Audiences:
         """Group the businesses of distinct ``cells`` by their raters."""
         cells = checkpoint(cells.select(USER, ITEM))
-        items = cells.groupBy(F.col(ITEM).alias("member_id")).agg(*fingerprint())
+        items = cells.groupBy(F.col(ITEM).alias("member_id")).agg(*fingerprint(), _parity())
         groups = items.groupBy(*FINGERPRINT).agg(F.min("member_id").alias(ITEM), F.count("*").alias("n_members"))
         members = lookup(items, groups, FINGERPRINT).withColumnRenamed("n_raters", "n_users")
-        members = members.select("member_id", ITEM, "n_users", "n_members")
+        members = members.select("member_id", ITEM, "n_users", "n_members", "parity")
         n_copy_pairs = F.shiftright(F.sum(F.col("n_members") - 1), 1)
         members, *figures = checkpoint_measuring(members, or_zero(F.max("n_members")), or_zero(n_copy_pairs))
         sizes = members.where(F.col("member_id") == F.col(ITEM)).select(ITEM, "n_users")
@@ -63,7 +77,7 @@ class Audiences:
 
     @property
     def groups(self) -> DataFrame:
-        """One row per audience: ``business_id``, ``n_users`` and ``n_members``."""
+        """One row per audience: ``business_id``, ``n_users``, ``n_members`` and ``parity``."""
         return self.members.where(F.col("member_id") == F.col(ITEM)).drop("member_id")
 
     @property
@@ -124,5 +138,12 @@ class Audiences:
         return sized.select(*pairs.columns, n_pairs.alias("n_pairs"))
 
 
+def _parity() -> Column:
+    place = F.pmod(F.hash(USER), 64 * _PARITY_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    flips = [F.when(F.shiftright(place, 6) == number, bit).otherwise(0) for number in range(_PARITY_WORDS)]
+    return F.struct(*[F.bit_xor(flip).alias(f"word_{number}") for number, flip in enumerate(flips)]).alias("parity")
+
+
 def _n_blocks(n_users: str) -> Column:
     return size_class(F.ceil(F.col(n_users) / BLOCK_USERS))

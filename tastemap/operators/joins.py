@@ -76,7 +76,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_key
         )
     n_output = F.greatest("n_left", F.lit(1.0)) * F.greatest("n_right", F.lit(1.0))
     oversized = sizes.where(n_output > TILE_ROWS**2).orderBy(n_output.desc()).limit(MAX_TILED_KEYS)
-    shape = [_tiles("n_left").alias("_rows"), _tiles("n_right").alias("_columns")]
+    shape = [tiles_per_side("n_left").alias("_rows"), tiles_per_side("n_right").alias("_columns")]
     grids, n_tiled = checkpoint_measuring(oversized.select(*keys, *shape), F.count("*"))
     if not n_tiled:
         return left.hint("merge").join(right, list(keys))
@@ -85,6 +85,11 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_key
     return left_tiles.hint("merge").join(right_tiles, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def tiles_per_side(n_rows: str) -> Column:
+    """Into how many parts a key's rows are cut, given the column with their number."""
+    return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -97,10 +102,6 @@ def _n_bytes(table: DataFrame) -> Column:
     return or_zero(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))))
 
 
-def _tiles(n_rows: str) -> Column:
-    return F.least(F.ceil(F.col(n_rows) / TILE_ROWS), F.lit(MAX_TILES_PER_SIDE)).cast("int")
-
-
 def _to_tiles(side: DataFrame, grids: DataFrame, keys: Sequence[str], hashed: str, copied: str) -> DataFrame:
     columns = side.columns
     n_hashed, n_copied = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, copied))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.columns import as_rows
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR
-from tastemap.operators.joins import lookup, restrict, spread_join
+from tastemap.operators.joins import lookup, restrict, shuffle_partitions, spread_join, tiles_per_side
 
 
 def as_side(df: DataFrame, side: int, shared: Sequence[str] = ()) -> DataFrame:
@@ -66,6 +66,22 @@ def pairs_in_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return met.where(F.col(ITEM_1) < F.col(ITEM_2))
 
 
+def pairs_in_tiles(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Like :func:`pairs_in_small_groups` for groups of any size, if each row has its group's in the column ``size``.
+
+    A large group is hashed into parts, and every two parts meet in a tile of their own, as does each with itself.
+    """
+    n_parts = tiles_per_side(size)
+    parted = rows.withColumn("_part", F.pmod(F.hash(ITEM), n_parts))
+    copies = parted.withColumn("_other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    corners = {"_row": F.least("_part", "_other"), "_column": F.greatest("_part", "_other")}
+    tiles, tile_keys = copies.withColumns(corners).drop("_other"), [*keys, *corners]
+    # A stated number of partitions stops adaptive execution from merging tiles for being small in bytes.
+    met = pairs_in_small_groups(tiles.repartition(shuffle_partitions(rows.sparkSession), *tile_keys), tile_keys)
+    belongs_here = (F.col("_part_1") != F.col("_part_2")) | (F.col("_row") == F.col("_column"))
+    return met.where(belongs_here).drop("_part_1", "_part_2", *corners)
+
+
 def meeting_pairs(rows: DataFrame, keys: Sequence[str], focus: str | None = None) -> DataFrame:
     """Like :func:`pairs_in_small_groups` for groups of any size, for results that must list every such pair.
 

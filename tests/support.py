@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -92,6 +94,29 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     assert_rows(result, expected)
 
 
+@contextmanager
+def spark_jobs(spark):
+    """Yield a list that afterwards holds the ids of the Spark jobs that the block ran."""
+    context, group, job_ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield job_ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    job_ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Yield a list that afterwards holds, per stage that the block ran, the rows that it wrote to a shuffle."""
+    context, per_stage = spark.sparkContext, []
+    with spark_jobs(spark) as job_ids:
+        yield per_stage
+    stage_ids = {stage for job in job_ids for stage in context.statusTracker().getJobInfo(job).stageIds}
+    per_stage += [context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stage_ids]
+
+
 def read_csv_parts(folder: str) -> tuple[set[str], list[list[str]]]:
     """The header lines, and the rows of all part files in name order."""
     headers, rows = set(), []
