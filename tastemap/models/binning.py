@@ -10,16 +10,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import constant_array, finite_or_null, is_finite, or_zero
 from tastemap.operators.feature_stats import feature_values
+from tastemap.operators.ordering import totals_before
+from tastemap.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 # Values are counted in classes that are 0.1% wide, or 0.001 near zero. All doubles fit into 1.5 million classes.
 CLASS_WIDTH = 0.001
+# More bins than this could be narrower than a class, so they are cut from the values themselves.
+MOST_CLASSED_BINS = 256
 
 # For some sets of features, a value in each cell of the grid that their bins span.
 Tables = Mapping[tuple[str, ...], np.ndarray]
@@ -36,15 +40,17 @@ class Binning:
         """Bins of about equal numbers of rows, or one per value where a feature has few values.
 
         One pass counts the rows in fixed classes. Unlike a quantile sketch, that doesn't depend on how the rows
-        are ordered or partitioned.
+        are ordered or partitioned. Beyond ``MOST_CLASSED_BINS``, the distinct values are ranked instead.
         """
-        value_class = F.signum("value") * F.ceil(F.log1p(F.abs("value")) / CLASS_WIDTH)
         values = feature_values(rows, features).where(is_finite("value"))
-        classes = values.groupBy("feature", value_class).agg(F.min("value").alias("start"), F.count("*").alias("n"))
-        classes = classes.toArrow().to_pandas().sort_values("start")
-        if absent := sorted(set(features) - set(classes["feature"])):
+        summary, cut = _classes(values), _class_starts
+        if max_bins > MOST_CLASSED_BINS:
+            summary, cut = _landmarks(values, max_bins - 1), _landmark_starts
+        summary = summary.toArrow().to_pandas().sort_values("start")
+        if absent := sorted(set(features) - set(summary["feature"])):
             log.warning("no training row has a value for %s; are the profiles' keys as expected?", ", ".join(absent))
-        return cls({name: _edges(classes[classes["feature"] == name], max_bins) for name in features})
+        # A constant feature needs no edge, but the bucketizer asks for one.
+        return cls({name: cut(summary[summary["feature"] == name], max_bins - 1)[1:] or [0.0] for name in features})
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -58,7 +64,8 @@ class Binning:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the bin of each feature."""
-        values = {f"{name}_value": finite_or_null(name).cast("double") for name in self.edges}
+        # Adding zero turns -0.0, which the bucketizer would put below an edge at 0.0, into 0.0.
+        values = {f"{name}_value": finite_or_null(name).cast("double") + 0.0 for name in self.edges}
         splits = [[float("-inf"), *edges, float("inf")] for edges in self.edges.values()]
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(values), outputCols=self.columns)
         bucketed = bucketizer.transform(rows.withColumns(values))
@@ -92,11 +99,36 @@ class Binning:
         return binned.withColumn("_entries", all_entries).withColumns(columns).drop("_entries")
 
 
-def _edges(classes: pd.DataFrame, max_bins: int) -> list[float]:
-    """Where each bin but the first begins, given the ``start`` and the ``n`` rows of ascending classes."""
+def _classes(values: DataFrame) -> DataFrame:
+    """Per feature and class, its lowest value as ``start`` and its ``n`` rows."""
+    value_class = F.signum("value") * F.ceil(F.log1p(F.abs("value")) / CLASS_WIDTH)
+    return values.groupBy("feature", value_class).agg(F.min("value").alias("start"), F.count("*").alias("n"))
+
+
+def _class_starts(classes: pd.DataFrame, n_bins: int) -> list[float]:
     starts = classes["start"]
-    if len(classes) >= max_bins:
+    if len(classes) > n_bins:
         middle_share = (classes["n"].cumsum() - classes["n"] / 2) / classes["n"].sum()
-        starts = starts.groupby(np.floor(middle_share * (max_bins - 1))).min()
-    # A constant feature needs no edge, but the bucketizer asks for one.
-    return starts.tolist()[1:] or [0.0]
+        starts = starts.groupby(np.floor(middle_share * n_bins)).min()
+    return starts.tolist()
+
+
+def _landmarks(values: DataFrame, n_bins: int) -> DataFrame:
+    """Per feature, the values that ``start`` one of ``n_bins`` equal shares of its rows or of its distinct values."""
+    counted = checkpoint(values.groupBy("feature", "value").agg(F.count("*").alias("n")))
+    ranked = totals_before(counted, ["value"], {"rows_below": F.col("n"), "values_below": F.lit(1)}, ["feature"])
+    per_feature = counted.groupBy("feature").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_values"))
+
+    def starts_share(below: str, own: str, total: str) -> Column:
+        return F.expr(f"pmod(-{below} * {n_bins}, {total}) < {own} * {n_bins}")
+
+    by_rows, by_values = starts_share("rows_below", "n", "n_rows"), starts_share("values_below", "1", "n_values")
+    chosen = ranked.join(F.broadcast(per_feature), "feature").where(by_rows | by_values)
+    return chosen.select("feature", F.col("value").alias("start"), by_rows.alias("by_rows"))
+
+
+def _landmark_starts(landmarks: pd.DataFrame, n_bins: int) -> list[float]:
+    """Equal shares of the rows. A frequent value spans several, and the bins that this saves go to the rare ones."""
+    taken, spare = (landmarks["start"][landmarks["by_rows"] == by_rows].tolist() for by_rows in (True, False))
+    n_added = min(n_bins - len(taken), len(spare))
+    return sorted(taken + [spare[number * len(spare) // n_added] for number in range(n_added)])

@@ -5,24 +5,26 @@ depth: the count and residual sum in each cell of the grid of its features' bins
 350 passes, where aggregating once per tree and level, as MLlib does, takes up to 6,300. Trees over the same features
 add up to one table over their grid, and scoring is a sum of table lookups inside generated code.
 
-Many features or bins make that grid too large. Such trees take one pass per level instead, and are scored by walking
-them. Either way the trees are the same, and what leaves the executors has a bounded size however many rows there are.
+Many features or bins make that grid too large. Such trees take one pass per level instead, in which every row moves one
+node down from where it is cached, and they are scored by Spark expressions that walk them. Either way the trees are
+the same, and what leaves the executors has a bounded size however many rows there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from contextlib import closing
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.models.binning import Binning, Tables
 from tastemap.models.residuals import RESIDUAL_STEP, Residuals
 from tastemap.models.settings import BoostingSettings
 from tastemap.models.trees import Tree, grow_tree
+from tastemap.models.walking import with_walked_sums
 from tastemap.names import DEFAULT_STARS
 from tastemap.operators.features import FEATURES
 from tastemap.workspace import checkpoint
@@ -73,12 +75,12 @@ class BoostedTrees:
         """Fit the trees to squared error, starting from the mean label."""
         binning, random, trees = training.binning, np.random.default_rng(settings.seed), []
         n_drawn = max(1, int(settings.feature_fraction * len(binning.features)))
-        with Residuals(training.rows, binning, training.n_rows, training.mean_label) as residuals:
+        with closing(Residuals(training.rows, binning, training.n_rows, training.mean_label)) as residuals:
             for _ in range(settings.n_trees):
                 drawn = np.sort(random.choice(len(binning.features), n_drawn, replace=False))
                 features = tuple(binning.features[index] for index in drawn)
-                sample = residuals.sample(features, settings.row_fraction, salt=int(random.integers(2**63)))
-                trees.append(grow_tree(features, binning.grid(features), sample, settings))
+                with residuals.sample(features, settings.row_fraction, salt=int(random.integers(2**63))) as sample:
+                    trees.append(grow_tree(features, binning.grid(features), sample, settings))
                 residuals.subtract(trees[-1])
         return cls(settings, binning, training.mean_label, tuple(trees))
 
@@ -93,21 +95,12 @@ class BoostedTrees:
 
     def with_predictions(self, binned: DataFrame, cuts: Mapping[str, int]) -> DataFrame:
         """Add to binned rows, under each name, the prediction of the model cut to that many trees."""
-        looked_up = self.binning.with_sums(binned, {name: summed_tables(self.trees[:n]) for name, n in cuts.items()})
-        return looked_up.withColumns(
-            {name: self.base + F.col(name) + self._walked(self.trees[:n]) for name, n in cuts.items()}
-        )
-
-    def _walked(self, trees: Sequence[Tree]) -> Column:
-        """The summed values of those of the trees that have no table."""
-        axis_of = self.binning.features.index
-        walks = [(list(map(axis_of, tree.features)), replace(tree)) for tree in trees if not tree.has_table]
-
-        def walk(*columns: pa.Array) -> pa.Array:
-            bins = np.array([column.to_numpy() for column in columns])
-            return pa.array(sum(tree.predict(bins[axes]) for axes, tree in walks))
-
-        return F.arrow_udf(walk, "double")(*self.binning.columns) if walks else F.lit(0.0)
+        wide = [tree for tree in self.trees if not tree.has_table]
+        n_wide = {f"_walked_{n}": sum(not tree.has_table for tree in self.trees[:n]) for n in cuts.values()}
+        rows = with_walked_sums(binned, self.binning, wide, n_wide)
+        rows = self.binning.with_sums(rows, {name: summed_tables(self.trees[:n]) for name, n in cuts.items()})
+        predictions = {name: self.base + F.col(name) + F.col(f"_walked_{n}") for name, n in cuts.items()}
+        return rows.withColumns(predictions).drop(*n_wide)
 
 
 def summed_tables(trees: Sequence[Tree]) -> Tables:

@@ -1,7 +1,7 @@
 """The training rows with what the trees so far leave unexplained, kept on the executors for hundreds of passes.
 
-This is the library's one use of an RDD, for MLlib's reason: a pass is a little arithmetic on cached blocks and a
-tree-shaped reduction, and planning and compiling it as a query would cost several times as much as running it.
+Bins and row hashes are stored once. What changes is one residual per row and, while a tree is grown level by level,
+one node number per sampled row.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -20,34 +21,38 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemap.models.binning import Binning
+from tastemap.models.row_state import RowState
 from tastemap.models.trees import (
     GridSummarizer,
     Histogram,
     Summarizer,
     Tree,
-    fits_in_table,
+    fits_in_histogram,
     histogram_of,
     merged,
     node_histogram,
 )
-from tastemap.shipping import ship_with_tasks
-from tastemap.workspace import remove_checkpoint, shared_folder
+from tastemap.shipping import PickledOnce, ship_with_tasks
+from tastemap.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
 # Residuals are summed as multiples of this step. Such sums are exact, so row order can't change a model.
 RESIDUAL_STEP = 2.0**-16
 
-# The latest trees travel with each pass. After this many, the residuals are brought up to date and checkpointed.
-TREES_PER_CHECKPOINT = 12
-
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 2**16, 2**22
 _HISTOGRAMS_PER_MERGE = 16
 # Every block yields a histogram of the whole grid, so a block should have more rows than a grid has cells.
 _BATCHES_PER_BLOCK = 12
 
-# Per feature and row a bin, and per row its hash and its residual.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Storing new residuals has a fixed cost of about this many table lookups. Large tasks therefore apply each tree once,
+# while small ones let up to a few trees wait and apply them in passing. Walking a tree counts as several lookups.
+_LOOKUPS_PER_STORE, _MOST_WAITING, _LOOKUPS_PER_WALK = 2**19, 8, 8
+
+# Per feature and row a bin, and per row its hash.
+_Block = tuple[np.ndarray, np.ndarray]
+# The same for a tree's own rows and features, with rounded residuals in place of the hashes.
+_Sample = tuple[np.ndarray, np.ndarray]
 # A tree's features as rows of a block's bins, and its value for those bins.
 _Step = tuple[list[int], Callable[[np.ndarray], np.ndarray]]
 
@@ -56,77 +61,78 @@ class Residuals:
     """Binned rows with a ``row_hash`` and a ``label``, less ``base`` and less every tree that is subtracted."""
 
     def __init__(self, rows: DataFrame, binning: Binning, n_rows: int, base: float) -> None:
-        self._spark, self._binning = rows.sparkSession, binning
-        shared_folder(self._spark)
+        self._spark, self._binning, self._n_rows = rows.sparkSession, binning, n_rows
         n_cores = self._spark.sparkContext.defaultParallelism
-        n_tasks = max(min(n_rows // _MIN_TASK_ROWS, n_cores), n_rows // _MAX_TASK_ROWS + 1)
-        self._depth = max(math.ceil(math.log(n_tasks, _HISTOGRAMS_PER_MERGE)), 1)
+        self._n_tasks = max(min(n_rows // _MIN_TASK_ROWS, n_cores), n_rows // _MAX_TASK_ROWS + 1)
         residual = (F.col("label") - base).alias("residual")
-        spread = rows.repartition(n_tasks, "row_hash").select("row_hash", residual, *binning.columns)
-        packed = spread.mapInArrow(_pack, "bins binary, hashes binary, residuals binary")
-        self._blocks = packed.rdd.map(_unpack).persist()
-        self._outdated: RDD | None = None
-        self._steps: list[_Step] = []
-
-    def __enter__(self) -> Residuals:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._release(self._outdated)
-        self._release(self._blocks)
-
-    def sample(self, features: tuple[str, ...], fraction: float, salt: int) -> Summarizer:
+        spread = rows.select("row_hash", residual, *binning.columns).repartition(self._n_tasks)
+        packed = checkpoint(spread.mapInArrow(_pack, "bins binary, hashes binary, residuals binary"))
+        residuals = packed.select("residuals").rdd.map(lambda row: np.frombuffer(row.residuals))
+        self._state = RowState(self._spark, packed.drop("residuals").rdd.map(_unpack), residuals)
+        self._draw, self._by_cell = PickledOnce(_draw), PickledOnce(_by_cell)
+        self._waiting: list[_Step] = []
+        self._n_lookups = 0
+
+    def close(self) -> None:
+        """Release the cached rows and their checkpoints."""
+        self._state.close()
+
+    @contextmanager
+    def sample(self, features: tuple[str, ...], fraction: float, salt: int) -> Iterator[Summarizer]:
         """The histograms for one tree, over a ``fraction`` of the rows that is drawn by ``salt``.
 
-        If the features' grid is small, one pass serves the whole tree. Otherwise every level takes a pass.
+        If the rows can fill only a bounded number of cells of the features' grid, one pass serves the whole tree.
+        Otherwise the sample is drawn once and cached, and each level takes a pass that moves every row one node down.
         """
         grid = self._binning.grid(features)
-        draw = partial(_draw, steps=tuple(self._steps), axes=self._axes(features), fraction=fraction, salt=salt)
-        if fits_in_table(grid):
-            return GridSummarizer(grid, self._add_up(lambda block: _by_cell(grid, *draw(block))))
-        return lambda tree, leaves: self._add_up(lambda block: _by_node(tree, leaves, *draw(block)))
+        draw, by_cell, choice = self._draw, self._by_cell, (tuple(self._waiting), self._axes(features), fraction, salt)
+        samples = self._state.paired.map(lambda pair: draw(*pair, *choice))
+        if fits_in_histogram(grid, self._n_rows):
+            yield GridSummarizer(grid, self._add_up(samples.map(lambda sample: by_cell(grid, *sample))))
+            return
+        with closing(RowState(self._spark, samples, lambda sample: np.zeros(len(sample[1]), np.int32))) as nodes:
+            yield partial(self._by_level, nodes)
 
     def subtract(self, tree: Tree) -> None:
         """Take a tree's values off the residuals."""
-        predict = _Lookup(tree) if tree.has_table else replace(tree).predict
-        self._steps.append((self._axes(tree.features), predict))
-        if len(self._steps) == TREES_PER_CHECKPOINT:
-            updated = self._blocks.map(partial(_after, steps=tuple(self._steps))).persist()
-            updated.checkpoint()
-            self._outdated, self._blocks, self._steps = self._blocks, updated, []
-
-    def _add_up(self, summarize: Callable[[_Block], Histogram]) -> Histogram:
+        predict = _lookup(tree) if tree.has_table else replace(tree).predict
+        self._waiting.append((self._axes(tree.features), PickledOnce(predict)))
+        self._n_lookups += self._n_rows // self._n_tasks * (1 if tree.has_table else _LOOKUPS_PER_WALK)
+        if self._n_lookups >= _LOOKUPS_PER_STORE or len(self._waiting) >= _MOST_WAITING:
+            steps, self._waiting, self._n_lookups = self._waiting, [], 0
+            self._state.advance(lambda block, residuals: _after(steps, block[0], residuals), len(steps))
+
+    def _by_level(self, nodes: RowState, tree: Tree, leaves: np.ndarray) -> Histogram:
+        if len(tree.nodes) > 1:
+            nodes.advance(lambda sample, reached: tree.step(sample[0], reached))
+        histogram = self._add_up(nodes.paired.map(lambda pair: _by_node(tree, leaves, *pair)))
+        nodes.tidy()
+        return histogram
+
+    def _add_up(self, histograms: RDD) -> Histogram:
         nothing = np.zeros(0, dtype=np.intp), np.zeros((2, 0))
-        total = self._blocks.map(summarize).treeAggregate(nothing, merged, merged, self._depth)
-        self._release(self._outdated)
-        self._outdated = None
+        depth = max(math.ceil(math.log(self._n_tasks, _HISTOGRAMS_PER_MERGE)), 1)
+        total = histograms.treeAggregate(nothing, merged, merged, depth)
+        self._state.tidy()
         return total
 
     def _axes(self, features: Sequence[str]) -> list[int]:
         return [self._binning.features.index(name) for name in features]
 
-    def _release(self, blocks: RDD | None) -> None:
-        if blocks is not None:
-            blocks.unpersist()
-            remove_checkpoint(self._spark, blocks._jrdd.rdd())
-
-
-class _Lookup:
-    """A tree's value for each column of some bins. It travels with many passes, so its table does so compressed."""
 
-    def __init__(self, tree: Tree) -> None:
-        self.grid, self.values, self.leaf_type = tree.grid, tree.nodes["value"].copy(), tree.leaf_table.dtype
-        self.leaves = zlib.compress(tree.leaf_table, level=1)
+def _lookup(tree: Tree) -> Callable[[np.ndarray], np.ndarray]:
+    """A tree's value for each column of some bins. It may travel with several passes, so its table is compressed."""
+    grid, values, leaf_type = tree.grid, tree.nodes["value"].copy(), tree.leaf_table.dtype
+    leaves = zlib.compress(tree.leaf_table, level=1)
+    return lambda bins: values.take(np.frombuffer(zlib.decompress(leaves), leaf_type)).take(_cells(grid, bins))
 
-    @cached_property
-    def table(self) -> np.ndarray:
-        return self.values.take(np.frombuffer(zlib.decompress(self.leaves), self.leaf_type))
 
-    def __call__(self, bins: np.ndarray) -> np.ndarray:
-        cells = bins[0]
-        for width, of_feature in zip(self.grid[1:], bins[1:]):
-            cells = cells * width + of_feature
-        return self.table.take(cells)
+def _cells(grid: tuple[int, ...], bins: np.ndarray) -> np.ndarray:
+    cells = bins[0].astype(np.intp)
+    for width, of_feature in zip(grid[1:], bins[1:]):
+        cells *= width
+        cells += of_feature
+    return cells
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,33 +144,33 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(row: Row) -> _Block:
     hashes = np.frombuffer(row.hashes, np.uint64)
-    return np.frombuffer(row.bins, np.uint16).reshape(-1, len(hashes)), hashes, np.frombuffer(row.residuals)
+    bins = np.frombuffer(row.bins, np.uint16).reshape(-1, len(hashes))
+    return bins.astype(np.min_scalar_type(bins.max())), hashes
 
 
-def _after(block: _Block, steps: Sequence[_Step]) -> _Block:
-    bins, hashes, residuals = block
-    wide = bins.astype(np.int32)
+def _after(steps: Sequence[_Step], bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     for axes, predict in steps:
-        residuals = residuals - predict(wide[axes])
-    return bins, hashes, residuals
+        residuals = residuals - predict(bins[axes])
+    return residuals
 
 
 def _draw(
-    block: _Block, steps: Sequence[_Step], axes: list[int], fraction: float, salt: int
-) -> tuple[np.ndarray, np.ndarray]:
+    block: _Block, residuals: np.ndarray, steps: Sequence[_Step], axes: list[int], fraction: float, salt: int
+) -> _Sample:
     """The bins and residuals of the sampled rows. The draw is a hash (SplitMix64), so a repeated task repeats it."""
-    bins, hashes, residuals = block
+    bins, hashes = block
     mixed = hashes + np.uint64(salt)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
     drawn = np.flatnonzero(mixed >> np.uint64(32) < round(fraction * 2**32))
-    bins, _, residuals = _after((bins.take(drawn, axis=1), hashes[drawn], residuals[drawn]), steps)
-    return bins[axes], np.rint(residuals / RESIDUAL_STEP) * RESIDUAL_STEP
+    bins = bins.take(drawn, axis=1)
+    return bins[axes], np.rint(_after(steps, bins, residuals.take(drawn)) / RESIDUAL_STEP) * RESIDUAL_STEP
 
 
 def _by_cell(grid: tuple[int, ...], bins: np.ndarray, residuals: np.ndarray) -> Histogram:
-    return histogram_of(np.ravel_multi_index(bins, grid), None, residuals)
+    return histogram_of(_cells(grid, bins), None, residuals)
 
 
-def _by_node(tree: Tree, leaves: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> Histogram:
-    return node_histogram(tree, leaves, tree.leaves(bins), bins, np.ones_like(residuals), residuals)
+def _by_node(tree: Tree, leaves: np.ndarray, sample: _Sample, reached: np.ndarray) -> Histogram:
+    return node_histogram(tree, leaves, reached, sample[0], None, sample[1])

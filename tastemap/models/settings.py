@@ -14,7 +14,7 @@ class BoostingSettings:
 
     ``l1`` and ``l2`` penalize leaf values. Each tree draws its own ``row_fraction`` of the rows and its own
     ``feature_fraction`` of the features. Features are cut into at most ``max_bins`` bins, one of them for
-    missing values.
+    missing values. From 257 bins on they are all used, and a feature with fewer values has one for each.
     """
 
     n_trees: int = 350
@@ -39,3 +39,6 @@ class BoostingSettings:
 
 # A smaller model with larger steps, for jobs that train several models or train one along the way.
 QUICK_SETTINGS = BoostingSettings(n_trees=60, max_depth=6, learning_rate=0.1)
+
+# The production model with fine splits: between any two of up to 256 values of a feature, and at 255 places beyond.
+FINE_SETTINGS = BoostingSettings(max_bins=257)

@@ -3,14 +3,18 @@
 Under squared error a split depends on a node's rows only through their number and their residual sum in each bin
 of each feature. Leaves are penalized, and missing values take the better side of every split, as in Chen and
 Guestrin (KDD 2016).
+
+Of two siblings only the one with fewer rows is measured; the other's histogram is their parent's less that one (Ke and
+others, NeurIPS 2017). The sums are exact, so this changes no split.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,9 +26,12 @@ ship_with_tasks(__name__)
 # A split must lower the penalized squared error by more than this.
 MIN_GAIN = 1e-6
 
-# No histogram or lookup table has more cells. Beyond it a tree takes more passes, and comes out the same.
+# No lookup table or result of a pass has many more cells. Beyond it a tree takes more passes, and comes out the same.
 MAX_CELLS = 2**18
 
+# Entries that are scattered over more slots than this each are added up by sorting.
+_DENSE_SLOTS_PER_ENTRY = 24
+
 LEAF = -1
 NODE = np.dtype(
     [("axis", "i1"), ("last_left", "i4"), ("missing_right", "?"), ("left", "i4"), ("n_rows", "i8"), ("value", "f8")]
@@ -66,67 +73,112 @@ class Tree:
         """The value for each column of ``bins``, which has one row per feature of the tree."""
         return self.nodes["value"].take(self.leaves(bins))
 
-    def leaves(self, bins: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each column of ``bins`` reaches, from the root or from its node in ``start``."""
-        axis, last_left, missing_right, left = (np.ascontiguousarray(self.nodes[name]) for name in NODE.names[:4])
-        reached = np.zeros(bins.shape[1], dtype=np.intp) if start is None else start.copy()
-        is_inner, first_bin = axis != LEAF, axis.astype(np.intp) * bins.shape[1]
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf that each column of ``bins`` reaches."""
+        reached, is_inner = np.zeros(bins.shape[1], dtype=np.intp), self.nodes["axis"] != LEAF
         moving = np.flatnonzero(is_inner.take(reached))
         while len(moving):
-            node = reached.take(moving)
-            tested = bins.take(first_bin.take(node) + moving)
-            child = left.take(node) + ((tested > last_left.take(node)) | ((tested == 0) & missing_right.take(node)))
-            reached[moving] = child
-            moving = moving.compress(is_inner.take(child))
+            reached[moving] = children = self._children(reached.take(moving), bins, moving)
+            moving = moving.compress(is_inner.take(children))
         return reached
 
-
-# Given the tree so far and some of its leaves in ascending order, their :func:`node_histogram`.
+    def step(self, bins: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """For each column of ``bins``, the next node after the one that it has ``reached``; a leaf is its own next."""
+        moving, stepped = np.flatnonzero((self.nodes["axis"] != LEAF).take(reached)), reached.copy()
+        stepped[moving] = self._children(reached.take(moving), bins, moving)
+        return stepped
+
+    def reachable(self, bins: np.ndarray, is_free: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Columns of ``bins``, each with a leaf that it reaches for some values of the features marked ``is_free``."""
+        columns, reached = np.arange(bins.shape[1]), np.zeros(bins.shape[1], dtype=np.intp)
+        while len(columns):
+            axis = self.nodes["axis"][reached]
+            is_inner = axis != LEAF
+            yield columns[~is_inner], reached[~is_inner]
+            columns, parents, forks = columns[is_inner], reached[is_inner], is_free[axis[is_inner]]
+            children = self._children(parents, bins, columns)
+            siblings = 2 * self.nodes["left"][parents[forks]] + 1 - children[forks]
+            columns, reached = np.concatenate([columns, columns[forks]]), np.concatenate([children, siblings])
+
+    def levels(self) -> Iterator[np.ndarray]:
+        """The nodes of each level from left to right, beginning with the root."""
+        level = np.array([0])
+        while len(level):
+            yield level
+            inner = level[self.nodes["axis"][level] != LEAF]
+            level = (self.nodes["left"][inner, None] + np.arange(2)).ravel()
+
+    def _children(self, parents: np.ndarray, bins: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        axis, last_left, missing_right, left = (self.nodes[name] for name in NODE.names[:4])
+        tested = bins.take((axis.astype(np.intp) * bins.shape[1]).take(parents) + columns)
+        goes_right = (tested > last_left.take(parents)) | ((tested == 0) & missing_right.take(parents))
+        return left.astype(np.intp).take(parents) + goes_right
+
+
+# Given the tree so far and some of its leaves in ascending order, their :func:`node_histogram`. From one call to the
+# next, no path through the tree grows by more than one node.
 Summarizer = Callable[[Tree, np.ndarray], Histogram]
 
 
 def fits_in_table(grid: tuple[int, ...]) -> bool:
-    """Whether a histogram or table may have a cell for every combination of these bins."""
+    """Whether a table may have a cell for every combination of these bins."""
     return math.prod(grid) <= MAX_CELLS
 
 
+def fits_in_histogram(grid: tuple[int, ...], n_rows: int) -> bool:
+    """Whether a histogram is sure to hold all cells of the grid that so many rows can fill."""
+    return fits_in_table(grid) or (n_rows <= MAX_CELLS and math.prod(grid) < 2**63)
+
+
 def grow_tree(
     features: tuple[str, ...], grid: tuple[int, ...], summarize: Summarizer, settings: BoostingSettings
 ) -> Tree:
-    """Split leaves for as long as that gains. The values are scaled by the learning rate."""
+    """Split leaves for as long as that gains. The values are scaled by the learning rate.
+
+    A level whose histogram is too large is cut into parts, and each part is grown to its end before the next. So
+    however wide the tree becomes, only a few histograms per level are held.
+    """
     tree = Tree(features, grid, _leaves(np.zeros((2, 1)), settings))
-    splittable, nodes_per_pass = np.array([0]), max(MAX_CELLS // (len(grid) * max(grid)), 1)
-    for _ in range(settings.max_depth):
-        n_earlier = len(tree.nodes)
-        for first in range(0, len(splittable), nodes_per_pass):
-            leaves = splittable[first : first + nodes_per_pass]
-            tree = _with_splits(tree, leaves, summarize(tree, leaves), settings)
-        splittable = n_earlier + np.flatnonzero(tree.nodes["n_rows"][n_earlier:] >= 2 * settings.min_leaf_rows)
-    return tree
+    waiting = [(1, part) for part in _parts(tree, summarize(tree, np.array([0])))]
+    while waiting:
+        depth, histogram = waiting.pop()
+        tree = _with_splits(tree, histogram, settings)
+        if depth < settings.max_depth:
+            children = _of_children(tree, histogram, summarize, 2 * settings.min_leaf_rows)
+            waiting += [(depth + 1, part) for part in _parts(tree, children)]
+    return _in_level_order(tree)
 
 
 def histogram_of(slots: np.ndarray, counts: np.ndarray | None, sums: np.ndarray) -> Histogram:
     """Add up entries by slot. Without ``counts``, each entry is one row."""
+    if slots.max(initial=0) > _DENSE_SLOTS_PER_ENTRY * len(slots):
+        filled, places = np.unique(slots, return_inverse=True)
+        return filled, np.stack([np.bincount(places, counts), np.bincount(places, sums)])
     n_rows = np.bincount(slots, counts)
     filled = np.flatnonzero(n_rows > 0)
-    return filled, np.stack([n_rows.take(filled), np.bincount(slots, sums).take(filled)]).astype(np.float64)
+    return filled, np.stack([n_rows.take(filled), np.bincount(slots, sums).take(filled)], dtype=np.float64)
 
 
 def merged(one: Histogram, other: Histogram) -> Histogram:
     """The histogram of the rows of both."""
+    if not len(one[0]):
+        return other
     return histogram_of(np.concatenate([one[0], other[0]]), *np.concatenate([one[1], other[1]], axis=1))
 
 
 def node_histogram(
-    tree: Tree, leaves: np.ndarray, reached: np.ndarray, bins: np.ndarray, counts: np.ndarray, sums: np.ndarray
+    tree: Tree, leaves: np.ndarray, reached: np.ndarray, bins: np.ndarray, counts: np.ndarray | None, sums: np.ndarray
 ) -> Histogram:
-    """The histogram with a slot for each of ``leaves``, feature and bin, of entries that have ``reached`` a leaf."""
-    n_axes, width = len(tree.grid), max(tree.grid)
-    place = np.full(len(tree.nodes), -1)
-    place[leaves] = np.arange(len(leaves)) * n_axes * width
-    inside = np.flatnonzero(place.take(reached) >= 0)
-    slots = bins.take(inside, axis=1) + (place.take(reached.take(inside)) + np.arange(n_axes)[:, None] * width)
-    return histogram_of(slots.ravel(), np.tile(counts.take(inside), n_axes), np.tile(sums.take(inside), n_axes))
+    """The histogram of the entries that have ``reached`` one of ``leaves``. Slots count by node, feature and bin."""
+    n_axes, node_slots = len(tree.grid), _slots_per_node(tree)
+    first_slot = np.full(len(tree.nodes), -1)
+    first_slot[leaves] = np.arange(len(leaves)) * node_slots
+    first_slots = first_slot.take(reached)
+    inside = np.flatnonzero(first_slots >= 0)
+    slots = bins.take(inside, axis=1) + (first_slots.take(inside) + np.arange(n_axes)[:, None] * max(tree.grid))
+    counts = None if counts is None else np.tile(counts.take(inside), n_axes)
+    filled, stats = histogram_of(slots.ravel(), counts, np.tile(sums.take(inside), n_axes))
+    return filled + ((leaves - np.arange(len(leaves))) * node_slots).take(filled // node_slots), stats
 
 
 class GridSummarizer:
@@ -134,21 +186,55 @@ class GridSummarizer:
 
     def __init__(self, grid: tuple[int, ...], histogram: Histogram) -> None:
         cells, self.stats = histogram
-        self.bins, self.reached = np.array(np.unravel_index(cells, grid)), np.zeros_like(cells)
+        self.bins, self.reached = np.array(np.unravel_index(cells, grid), dtype=np.uint16), np.zeros_like(cells)
 
     def __call__(self, tree: Tree, leaves: np.ndarray) -> Histogram:
-        self.reached = tree.leaves(self.bins, self.reached)
+        self.reached = tree.step(self.bins, self.reached)
         return node_histogram(tree, leaves, self.reached, self.bins, *self.stats)
 
 
-def _with_splits(tree: Tree, leaves: np.ndarray, histogram: Histogram, settings: BoostingSettings) -> Tree:
-    """Try a split after every filled bin, with the missing values on either side, and take each leaf's best."""
+def _slots_per_node(tree: Tree) -> int:
+    return len(tree.grid) * max(tree.grid)
+
+
+def _parts(tree: Tree, histogram: Histogram) -> list[Histogram]:
+    """A histogram cut between nodes into parts of about ``MAX_CELLS`` slots; none if it is empty."""
     slots, stats = histogram
+    begins = np.searchsorted(slots, slots[::MAX_CELLS] - slots[::MAX_CELLS] % _slots_per_node(tree))
+    return [(slots[begin:end], stats[:, begin:end]) for begin, end in pairwise([*begins, len(slots)]) if begin < end]
+
+
+def _of_children(tree: Tree, parents: Histogram, summarize: Summarizer, min_rows: int) -> Histogram:
+    """Given the histogram of nodes that were just split, that of their children with at least ``min_rows`` rows."""
+    node_slots, left, n_rows = _slots_per_node(tree), tree.nodes["left"].astype(np.intp), tree.nodes["n_rows"]
+    is_inner = tree.nodes["axis"] != LEAF
+    smaller = left + (n_rows[left + is_inner] < n_rows[left])
+    larger = 2 * left + is_inner - smaller
+
+    wanted = np.flatnonzero((is_inner & (n_rows[larger] >= min_rows)).take(parents[0] // node_slots))
+    slots, stats = parents[0].take(wanted), parents[1].take(wanted, axis=1)
     if not len(slots):
-        return tree
+        return slots, stats
+    parent = slots // node_slots
+    children = np.concatenate([smaller.take(parent), larger.take(parent)])
+    child_slots = children * node_slots + np.tile(slots - parent * node_slots, 2)
+
+    filled, filled_stats = summarize(tree, smaller.take(parent[np.diff(parent, prepend=-1) > 0]))
+    measured = np.zeros_like(stats)
+    measured[:, np.searchsorted(child_slots[: len(slots)], filled)] = filled_stats
+    child_stats = np.concatenate([measured, stats - measured], axis=1)
+    kept = np.flatnonzero((child_stats[0] > 0) & (n_rows >= min_rows).take(children))
+    kept = kept.take(np.argsort(child_slots.take(kept), kind="stable"))
+    return child_slots.take(kept), child_stats.take(kept, axis=1)
+
+
+def _with_splits(tree: Tree, histogram: Histogram, settings: BoostingSettings) -> Tree:
+    """Try a split after every filled bin, with the missing values on either side, and take each leaf's best."""
+    slots, stats = histogram
     n_axes = len(tree.grid)
-    run, last_left = np.divmod(slots, max(tree.grid))
-    run_starts = np.flatnonzero(np.diff(run, prepend=-1))
+    node_and_axis, last_left = np.divmod(slots, max(tree.grid))
+    starts_run = np.diff(node_and_axis, prepend=-1) > 0
+    run, run_starts = starts_run.cumsum() - 1, np.flatnonzero(starts_run)
     running = stats.cumsum(axis=1)
     totals = np.add.reduceat(stats, run_starts, axis=1)
     with_missing = running - (running - stats).take(run_starts, axis=1).take(run, axis=1)
@@ -167,6 +253,7 @@ def _with_splits(tree: Tree, leaves: np.ndarray, histogram: Histogram, settings:
 
     children = np.stack([left[:, side, best], right[:, side, best]], axis=2).reshape(2, -1)
     nodes = np.concatenate([tree.nodes, _leaves(children, settings)])
+    leaves = slots.take(leaf_starts) // _slots_per_node(tree)
     nodes[leaves] = _leaves(totals, settings)
     first_children = len(tree.nodes) + 2 * np.arange(len(best))
     for name, values in zip(NODE.names, (run[best] % n_axes, last_left[best], side, first_children)):
@@ -174,6 +261,13 @@ def _with_splits(tree: Tree, leaves: np.ndarray, histogram: Histogram, settings:
     return replace(tree, nodes=nodes)
 
 
+def _in_level_order(tree: Tree) -> Tree:
+    nodes = tree.nodes.take(np.concatenate(list(tree.levels())))
+    inner = np.flatnonzero(nodes["axis"] != LEAF)
+    nodes["left"][inner] = 2 * np.arange(len(inner)) + 1
+    return replace(tree, nodes=nodes)
+
+
 def _leaves(stats: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     count, total = stats
     best_value = np.sign(total) * np.maximum(np.abs(total) - settings.l1, 0) / np.maximum(count + settings.l2, 1)

@@ -1,6 +1,8 @@
 """Getting the library's Python code to the executors."""
 
+import pickle
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 
@@ -11,3 +13,13 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need NumPy, pandas and PyArrow, but not this library.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class PickledOnce:
+    """Stands for a function that hundreds of jobs send along. It arrives in their tasks as that function."""
+
+    def __init__(self, function: Callable) -> None:
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple[Callable, tuple[bytes]]:
+        return pickle.loads, (self._pickled,)

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tastemap.functions.metrics import rmse
-from tastemap.models import diagnostics, residuals, trees
+from tastemap.models import diagnostics, residuals, row_state, trees
 from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.settings import QUICK_SETTINGS, BoostingSettings
@@ -19,8 +21,9 @@ from tastemap.operators.features import FEATURES, feature_vectors
 from tastemap.plans.features import feature_tables
 from tastemap.sources.tables import from_rows, read_table
 from tastemap.sources.versions import VersionedFolder
-from tastemap.workspace import checkpoint
-from tests.support import assert_rows, tuples
+from tastemap.streaming.runtime import append_to_table
+from tastemap.workspace import checkpoint, working_files
+from tests.support import assert_rows, spark_jobs, tuples
 
 # Every tree sees all rows and features, and nothing is penalized.
 PLAIN = BoostingSettings(row_fraction=1, feature_fraction=1, min_leaf_rows=1, l1=0, l2=0)
@@ -66,7 +69,8 @@ def assert_same_trees(one, other):
 
 
 def test_each_tree_fits_what_the_earlier_ones_left(product_rows, monkeypatch):
-    monkeypatch.setattr(residuals, "TREES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(residuals, "_MOST_WAITING", 2)
+    monkeypatch.setattr(row_state, "STEPS_PER_CHECKPOINT", 3)
     model = BoostedTrees.fit(
         TrainingSet.of(product_rows, features=["x", "y"]), replace(PLAIN, n_trees=7, learning_rate=0.2)
     )
@@ -117,12 +121,78 @@ def test_growing_level_by_level_gives_the_same_trees_and_scores(training, model,
     assert_rows(by_level.score(validation), expected)
 
 
-def test_all_features_with_fine_bins(rows, validation):
+def test_a_level_takes_one_pass_and_no_row_starts_from_the_root_again(training, model, monkeypatch):
+    monkeypatch.setattr(residuals, "fits_in_histogram", lambda grid, n_rows: False)
+    monkeypatch.setattr(residuals.Residuals, "subtract", lambda self, tree: None)
+    monkeypatch.delattr(trees.Tree, "leaves")
+    n_jobs = []
+    for depth in (2, 6):
+        with spark_jobs(training.rows.sparkSession) as job_ids:
+            grown = BoostedTrees.fit(training, replace(QUICK_SETTINGS, n_trees=1, max_depth=depth))
+        n_jobs.append(len(job_ids))
+    assert n_jobs[1] - n_jobs[0] == 4
+    assert_same_trees(grown, model)
+
+
+def test_training_survives_the_loss_of_every_cached_block(spark, training, model, monkeypatch):
+    def lose_blocks(state):
+        tidy(state)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+
+    def working_state():
+        files = set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("**/part-*"))
+        return files | set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    tidy, before = row_state.RowState.tidy, working_state()
+    monkeypatch.setattr(row_state.RowState, "tidy", lose_blocks)
+    monkeypatch.setattr(row_state, "STEPS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(residuals, "fits_in_histogram", lambda grid, n_rows: False)
+    monkeypatch.setattr(residuals, "_MAX_TASK_ROWS", 15_000)
+    monkeypatch.setattr(residuals, "_LOOKUPS_PER_STORE", 1)
+    with working_files(spark):
+        assert_same_trees(BoostedTrees.fit(training, replace(QUICK_SETTINGS, n_trees=4)), model)
+    assert working_state() <= before
+
+
+@pytest.mark.parametrize("n_values", [1, 200, 256, 257, 5_000])
+def test_fine_bins_are_all_used_however_close_and_uneven_the_values(spark, n_values):
+    values = spark.range(15_000).selectExpr(f"1e6 + if(id < {n_values}, id, 0) / 8 AS x", "double(null) AS y")
+    edges = Binning.fit(values, ["x", "y"], max_bins=257).edges
+    assert len(set(edges["x"])) == len(edges["x"]) == max(min(n_values, 256) - 1, 1) and edges["y"] == [0.0]
+    assert n_values == 1 or set(edges["x"]) <= {1e6 + n / 8 for n in range(1, n_values)}
+
+
+@pytest.fixture(scope="module")
+def wide_model(rows):
     settings = BoostingSettings(n_trees=6, max_depth=5, learning_rate=0.5, feature_fraction=1, max_bins=256)
-    model = BoostedTrees.fit(TrainingSet.of(rows, settings.max_bins), settings)
-    assert all(tree.features == FEATURES and max(tree.grid) > 100 for tree in model.trees)
-    error_of_mean = validation.agg(rmse(F.col("label") - model.base)).first()[0]
-    assert diagnostics.validation_error(model, validation)["validation_rmse"] < 0.9 * error_of_mean
+    return BoostedTrees.fit(TrainingSet.of(rows, settings.max_bins), settings)
+
+
+@pytest.mark.parametrize("whole_stage", ["true", "false"])
+def test_wide_trees_are_walked_without_python(wide_model, validation, configure, capsys, whole_stage):
+    configure({"spark.sql.codegen.wholeStage": whole_stage})
+    scored = wide_model.with_predictions(wide_model.binning.apply(validation), {"none": 0, "two": 2, "all": 6})
+    scored.explain()
+    assert "Python" not in capsys.readouterr().out
+    table = scored.toArrow()
+    bins = np.array([table[name] for name in wide_model.binning.columns])
+    assert len(table) == validation.count() and (bins == 0).any(axis=1).all()
+    for name, n in {"none": 0, "two": 2, "all": 6}.items():
+        expected = wide_model.base + sum(tree.predict(bins) for tree in wide_model.trees[:n])
+        assert np.abs(table[name].to_numpy() - expected).max() < 1e-12
+
+
+def test_wide_trees_score_a_stream_like_a_batch(spark, wide_model, validation, tmp_path):
+    validation.write.parquet(f"{tmp_path}/rows")
+    stream = wide_model.score(spark.readStream.schema(validation.schema).parquet(f"{tmp_path}/rows"))
+    assert_rows(append_to_table(stream, f"{tmp_path}/out", interval=None).wait(), wide_model.score(validation))
+
+
+def test_all_features_with_fine_bins(wide_model, validation):
+    assert all(tree.features == FEATURES and max(tree.grid) > 100 for tree in wide_model.trees)
+    error_of_mean = validation.agg(rmse(F.col("label") - wide_model.base)).first()[0]
+    assert diagnostics.validation_error(wide_model, validation)["validation_rmse"] < 0.9 * error_of_mean
 
 
 def test_a_reloaded_model_predicts_the_same(spark, model, validation, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemap.models import trees
 from tastemap.models.settings import BoostingSettings
 from tastemap.models.trees import LEAF, MIN_GAIN, GridSummarizer, grow_tree, histogram_of
 
@@ -64,6 +65,30 @@ def test_a_histogram_gives_the_same_tree_as_the_rows(seed, max_depth, min_leaf_r
     assert np.array_equal(n_reaching, tree.nodes["n_rows"][is_leaf]) and n_reaching.min() >= min_leaf_rows
 
 
+def test_only_the_smaller_sibling_is_measured():
+    random, measured = np.random.default_rng(1), []
+    grid, labels = (40, 40), random.normal(size=5_000)
+    rows = GridSummarizer(grid, histogram_of(random.integers(1_600, size=5_000), None, labels))
+
+    def summarize(tree, leaves):
+        measured.append(leaves)
+        return rows(tree, leaves)
+
+    n_rows = grow_tree(("x", "y"), grid, summarize, BoostingSettings(max_depth=7, min_leaf_rows=5)).nodes["n_rows"]
+    children = np.concatenate(measured[1:])
+    siblings = children + np.where(children % 2, 1, -1)
+    assert len(measured) == 7 and (n_rows[children] <= n_rows[siblings]).all() and not set(children) & set(siblings)
+
+
+def test_a_level_that_is_cut_into_parts_gives_the_same_tree(monkeypatch):
+    random, grid, limits = np.random.default_rng(2), (30, 9, 20), BoostingSettings(max_depth=9, min_leaf_rows=4, l2=0)
+    bins = random.integers(0, grid, size=(3_000, 3))
+    labels = np.rint(8 * random.normal(size=3_000)) + bins.sum(axis=1)
+    whole = grow(grid, bins, labels, limits)
+    monkeypatch.setattr(trees, "MAX_CELLS", 100)
+    assert len(whole.nodes) > 300 and np.array_equal(grow(grid, bins, labels, limits).nodes, whole.nodes)
+
+
 def test_missing_values_join_the_side_that_they_resemble():
     limits = BoostingSettings(max_depth=1, min_leaf_rows=1, l1=0, l2=0)
     assert grow((4,), np.arange(4)[:, None], np.array([5.0, 1.0, 1.0, 5.0]), limits).table.tolist() == [5, 1, 1, 5]
