@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.jobs import delivery, erasure, nightly, refresh
+from tastemap.jobs import delivery, erasure, nightly, preparation, refresh
 from tastemap.operators import quality
 from tastemap.operators.features import item_features, user_features
 from tastemap.operators.profile_keys import key_report
@@ -181,6 +181,28 @@ UPSERT_ITEM_PROFILES_SQL = f"WITH {sql.LAST_BUSINESSES}, {delivery_sql.BUSINESSE
 )
 
 
+def prepare_data_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the prediction jobs' input files from stored and live ratings, holding out each user's latest fifth."""
+    output = output or new_folder(spark, "prepare_data_folder")
+    return preparation.prepare_data_folder(spark, data_dir, table_path(data_dir, "rating_feed"), output).read_table()
+
+
+PREPARE_DATA_FOLDER_SQL = f"""
+WITH {sql.USABLE}, {sql.EVENTS},
+history AS (
+    SELECT user_id, business_id, stars, 0 AS source, line_no AS place FROM usable
+    UNION ALL SELECT user_id, business_id, stars, 1, row_number() OVER (ORDER BY rated_at, event_id) FROM usable_events
+),
+winners AS (
+    FROM history QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY source DESC, place DESC) = 1
+)
+SELECT user_id, business_id, stars, count(*) OVER (PARTITION BY user_id) AS n_items,
+    row_number() OVER (PARTITION BY user_id ORDER BY source DESC, place DESC) AS recency,
+    CASE WHEN 100 * recency <= 20 * n_items THEN 'validation' ELSE 'train' END AS split_name
+FROM winners
+"""
+
+
 def merge_delivery_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The nightly run: add the delivered ratings to the history, then score the delivered requests."""
     output = output or new_folder(spark, "merge_delivery_and_score")

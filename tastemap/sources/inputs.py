@@ -7,8 +7,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.names import CELL
 from tastemap.operators.features import AS_OF_YEAR, FeatureTables
-from tastemap.sources import files, formats, tables
+from tastemap.operators.ordering import with_position
+from tastemap.sources import files, formats, sinks, tables
 from tastemap.sources.lines import read_lines
 from tastemap.workspace import checkpoint
 
@@ -18,6 +20,8 @@ def load_rows(spark: SparkSession, path: str, file_format: formats.FileFormat) -
     if tables.is_parquet(path):
         columns = ", ".join(f"{name} {kind}" for name, kind in file_format.schema.items())
         return spark.read.schema(f"line_no bigint, {columns}").parquet(path)
+    if sinks.holds_ratings(spark, path):
+        return with_position(sinks.read_ratings(spark, path), CELL, "line_no").select("line_no", *file_format.schema)
     parsed = checkpoint(file_format.parse(read_lines(spark, path)))
     holds_data = F.col("outcome").isin(formats.ACCEPTED, formats.REJECTED)
     return parsed.where(holds_data).select("line_no", *file_format.schema)
@@ -33,6 +37,14 @@ def load_requests(spark: SparkSession, path: str) -> DataFrame:
     return load_rows(spark, path, formats.REQUESTS)
 
 
+def load_features(
+    spark: SparkSession, users_path: str, businesses_path: str, member_since_key: str, as_of_year: int
+) -> FeatureTables:
+    """The model's features from the last profile of each id, computed once."""
+    users = load_rows(spark, users_path, _user_format(member_since_key))
+    return FeatureTables.of(users, load_rows(spark, businesses_path, formats.ITEM_PROFILES), as_of_year).checkpointed()
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """Where the training ratings and the profiles lie.
@@ -78,7 +90,7 @@ class DataFolder:
     @property
     def user_format(self) -> formats.JsonFormat:
         """The format of user profiles, with this folder's key for the day of joining."""
-        return replace(formats.USER_PROFILES, renamed={"member_since": self.member_since_key})
+        return _user_format(self.member_since_key)
 
     def load_users(self, spark: SparkSession) -> DataFrame:
         """Every user profile with its ``line_no``, repeated ids included."""
@@ -90,4 +102,8 @@ class DataFolder:
 
     def load_features(self, spark: SparkSession, as_of_year: int = AS_OF_YEAR) -> FeatureTables:
         """The model's features from the last profile of each id, computed once."""
-        return FeatureTables.of(self.load_users(spark), self.load_businesses(spark), as_of_year).checkpointed()
+        return load_features(spark, self.users, self.businesses, self.member_since_key, as_of_year)
+
+
+def _user_format(member_since_key: str) -> formats.JsonFormat:
+    return replace(formats.USER_PROFILES, renamed={"member_since": member_since_key})

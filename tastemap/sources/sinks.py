@@ -1,4 +1,4 @@
-"""The two CSV outputs.
+"""The CSV outputs.
 
 Rows are sorted across part files: read in name order, the parts give the rows in order, and each part starts
 with the header. Ids are written as they are, quoted only if they hold a comma, a quote or a line break.
@@ -7,12 +7,17 @@ with the header. Ids are written as they are, quoted only if they hold a comma,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.names import CELL, PAIR
 from tastemap.operators.pairs import sort_pairs
+from tastemap.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# In delivered files quotes are plain data. This empty file marks a folder of ratings in which they are quotes.
+_QUOTED = "_QUOTED"
+
 
 def write_similar_pairs(pairs: DataFrame, path: str) -> None:
     """Write ``business_id_1, business_id_2, similarity``, sorted by both ids, to a new folder."""
@@ -25,6 +30,26 @@ def write_predictions(predictions: DataFrame, path: str, order: str | None = "li
     _write_csv(ordered.select(*CELL, "prediction"), path)
 
 
+def write_ratings(ratings: DataFrame, path: str) -> None:
+    """Write ``user_id,business_id,stars`` of distinct pairs, sorted by both ids, to a new folder that jobs can read."""
+    shortest = F.col("stars").cast("string")
+    # Readers of ratings take no exponents. No double has a digit that matters beyond the 340th decimal.
+    spelled_out = F.regexp_replace(F.format_string("%.340f", "stars"), r"(?<!\.)0+$", "")
+    stars = F.when(shortest.contains("E"), spelled_out).otherwise(shortest).alias("stars")
+    ratings.orderBy(*CELL).select(*CELL, stars).write.csv(path, **_DIALECT)
+    files.write_text(ratings.sparkSession, f"{path}/{_QUOTED}", "")
+
+
+def holds_ratings(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`write_ratings` wrote that path."""
+    return files.exists(spark, f"{path}/{_QUOTED}")
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read what :func:`write_ratings` wrote."""
+    return _read_csv(spark, path, "user_id string, business_id string, stars double")
+
+
 def read_similar_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`write_similar_pairs` wrote."""
     return _read_csv(spark, path, "business_id_1 string, business_id_2 string, similarity double")

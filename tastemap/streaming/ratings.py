@@ -11,7 +11,7 @@ from tastemap.functions.columns import or_zero, utc_date
 from tastemap.jobs.pair_store import SimilarPairStore
 from tastemap.names import CELL, ITEM, USER
 from tastemap.operators.matrix import star_totals, usable_events, usable_ratings, winning_ratings
-from tastemap.operators.quality import rating_fault
+from tastemap.operators.quality import event_fault
 from tastemap.sources import tables
 from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.streaming.runtime import LiveTable, append_to_table, for_each_batch
@@ -24,8 +24,7 @@ def land_ratings(feed: DataFrame, output: str, interval: str | None = None) -> L
     writers_per_day = max(2, feed.sparkSession.sparkContext.defaultParallelism // 4)
     events = events.repartition("rated_on", F.pmod(F.xxhash64("event_id"), F.lit(writers_per_day)))
 
-    reason = rating_fault().when(F.col("rated_at").isNull(), "null_rated_at")
-    faulty = feed.withColumn("reason", reason).where(F.col("reason").isNotNull()).dropDuplicates(["event_id"])
+    faulty = feed.withColumn("reason", event_fault()).where(F.col("reason").isNotNull()).dropDuplicates(["event_id"])
 
     landed = append_to_table(events, f"{output}/landed", interval, partition_by=["rated_on"])
     quarantine = append_to_table(faulty, f"{output}/quarantine", interval)
