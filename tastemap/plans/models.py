@@ -12,7 +12,8 @@ from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.factorization import FactorModel
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.offsets import Offsets
-from tastemap.models.settings import QUICK_SETTINGS, BoostingSettings
+from tastemap.models.responses import response_curves
+from tastemap.models.settings import FINE_SETTINGS, QUICK_SETTINGS, BoostingSettings
 from tastemap.operators import blend
 from tastemap.operators.evaluation import compare_predictors, labelled
 from tastemap.operators.features import FEATURES, FeatureTables
@@ -22,7 +23,7 @@ from tastemap.plans import common_sql as sql
 from tastemap.plans.collaborative import PREDICT_ITEM_CF_SQL
 from tastemap.plans.features import feature_tables
 from tastemap.sources.tables import read_table, table_path
-from tastemap.workspace import new_folder
+from tastemap.workspace import checkpoint, new_folder
 
 
 def predict_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,6 +67,11 @@ def model_tuning(spark: SparkSession, data_dir: str, output: str | None = None)
     return training.tune_model(spark, data_dir, table_path(data_dir, "score_requests"), output).read_table()
 
 
+def cross_validate_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Predict every rating with trees that never saw it, then refit and save features and learner as one pipeline."""
+    return training.cross_validate(spark, data_dir, output or new_folder(spark, "cross_validate_model")).read_table()
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Retrain with the newly arrived ratings, and put the new model in service only if it validates better."""
     feed, validation = table_path(data_dir, "rating_feed"), table_path(data_dir, "score_requests")
@@ -87,6 +93,14 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.explain(BoostedTrees.fit(rows), requests, rows).drop(*FEATURES)
 
 
+def feature_response_curves(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FINE_SETTINGS
+) -> DataFrame:
+    """How finely split trees respond to every value of each feature, beside the stars really given."""
+    rows = checkpoint(feature_tables(spark, data_dir).training_rows(read_table(spark, data_dir, "ratings")))
+    return response_curves(BoostedTrees.fit(TrainingSet.of(rows, settings.max_bins), settings), rows)
+
+
 def export_model_trees(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
