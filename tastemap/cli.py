@@ -14,10 +14,10 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from tastemap.jobs import predict, similar
+from tastemap.jobs import predict, preparation, similar, training
 from tastemap.models.settings import BoostingSettings
 from tastemap.names import STAR_SCALE
-from tastemap.operators import blend, evaluation, features, item_cf, jaccard, lsh, minhash
+from tastemap.operators import blend, evaluation, features, item_cf, jaccard, lsh, minhash, recency
 from tastemap.operators.item_cf import CfSettings
 from tastemap.plans.catalog import all_queries
 from tastemap.session import build_session
@@ -32,6 +32,7 @@ _PATHS = {
     "ratings": "CSV of user, business and stars, with a header; or a .parquet table",
     "requests": "CSV of the users and businesses to score, with a header; or a .parquet table",
     "folder": "folder with the ratings CSV, user.json and business.json; or with their .parquet tables",
+    "feed": "Parquet file or folder of live rating events",
     "predictions": "the csv folder of a prediction job",
     "labels": "the requests with their true stars",
     "data_dir": "folder of .parquet tables",
@@ -56,6 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         print(json.dumps(args.run(spark, args)))
 
 
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Build a data folder from stored and live ratings, with each user's latest ones held out for validation."""
+    data = DataFolder.of(spark, args.folder, args.ratings_file, args.member_since_key)
+    return _report(preparation.prepare_data_folder(spark, data, args.feed, args.output, args.holdout_pct))
+
+
 def _similar_items(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Find the pairs of businesses with similar raters."""
     search = (args.threshold, args.num_hashes, args.rows_per_band, args.seed)
@@ -77,6 +84,13 @@ def _hybrid(spark: SparkSession, args: argparse.Namespace) -> dict:
     return _report(predict.predict_hybrid(spark, *_model_arguments(spark, args), _cf_settings(args), args.alpha))
 
 
+def _cross_validate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Estimate the error of boosted trees from the ratings alone, then save them as an MLlib pipeline."""
+    data = DataFolder.of(spark, args.folder, args.ratings_file, args.member_since_key)
+    options = _boosting_settings(args), args.as_of_year, args.n_folds
+    return _report(training.cross_validate(spark, data, args.output, *options))
+
+
 def _rmse(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Measure written predictions against the true stars."""
     predictions, labels = read_predictions(spark, args.predictions), load_ratings(spark, args.labels)
@@ -100,10 +114,13 @@ def _cf_settings(args: argparse.Namespace) -> CfSettings:
     return CfSettings(args.k, args.min_common, args.on_no_overlap, clamp=STAR_SCALE if args.clamp else None)
 
 
+def _boosting_settings(args: argparse.Namespace) -> BoostingSettings:
+    return BoostingSettings(**{name: getattr(args, name) for name in asdict(BoostingSettings())})
+
+
 def _model_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple:
     data = DataFolder.of(spark, args.folder, args.ratings_file, args.member_since_key)
-    settings = BoostingSettings(**{name: getattr(args, name) for name in asdict(BoostingSettings())})
-    return data, args.requests, args.output, settings, args.as_of_year
+    return data, args.requests, args.output, _boosting_settings(args), args.as_of_year
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,12 +141,9 @@ def _parser() -> argparse.ArgumentParser:
 
     search = {"threshold": jaccard.THRESHOLD, "num_hashes": minhash.NUM_HASHES, "rows_per_band": lsh.ROWS_PER_BAND}
     neighbors = {"k": CfSettings.k, "min_common": CfSettings.min_common}
-    trees = {
-        "ratings_file": "ratings.csv",
-        "member_since_key": DataFolder.member_since_key,
-        "as_of_year": features.AS_OF_YEAR,
-        **asdict(BoostingSettings()),
-    }
+    names = {"ratings_file": "ratings.csv", "member_since_key": DataFolder.member_since_key}
+    trees = {**names, "as_of_year": features.AS_OF_YEAR, **asdict(BoostingSettings())}
+    add_command("prepare", _prepare, ["folder", "feed", "output"], **names, holdout_pct=recency.HOLDOUT_PCT)
     add_command("similar-items", _similar_items, ["ratings", "output"], **search, seed=minhash.SEED)
     cf = add_command("item-cf", _item_cf, ["ratings", "requests", "output"], **neighbors)
     add_command("model", _model, ["folder", "requests", "output"], **trees)
@@ -137,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (cf, hybrid):
         command.add_argument("--on-no-overlap", choices=[item_cf.USER_MEAN, item_cf.SKIP], default=item_cf.USER_MEAN)
         command.add_argument("--clamp", action="store_true", help="keep collaborative predictions between 1 and 5")
+    add_command("cross-validate", _cross_validate, ["folder", "output"], **trees, n_folds=5)
     add_command("rmse", _rmse, ["predictions", "labels"])
     query = add_command("query", _query, ["data_dir", "output"])
     query.add_argument("--interval", help='keep a streaming query running, with a batch every "1 minute", say')

@@ -43,6 +43,7 @@ def full_jobs(spark, small_dir, outputs):
         "fit": partial(models.fit_rating_model, output=f"{outputs}/registry"),
         "explain": models.explain_predictions,
         "export": models.export_model_trees,
+        "curves": models.feature_response_curves,
     }
     steps = [partial(job, spark, small_dir) for job in jobs.values()]
     return dict(zip(jobs, side_by_side(spark, *steps, parallelism=len(jobs))))
@@ -93,6 +94,15 @@ def test_exported_nodes_are_the_full_model(small_dir, full_jobs, full_prediction
         assert not node.feature or node.n_rows == sum(nodes[tree_no, 2 * node_id + side].n_rows for side in (0, 1))
 
 
+def test_finely_split_trees_respond_to_the_stars_in_the_profiles(full_jobs):
+    curves = dict(list(full_jobs["curves"].toPandas().groupby("feature")))
+    assert set(curves) == set(FEATURES)
+    for points in curves.values():
+        assert abs(np.average(points["response"] - points["mean_label"], weights=points["n_rows"])) < 0.1
+    for name in ("user_average_stars", "item_stars"):
+        assert curves[name]["feature_value"].corr(curves[name]["response"]) > 0.8
+
+
 def test_the_feature_closest_to_the_label_matters_most(spark, small_dir, labels, error_of_mean):
     rows = models.model_feature_importance(spark, small_dir).orderBy("rank").toPandas()
     assert sorted(rows.feature) == sorted(FEATURES) and rows["rank"].tolist() == [1, 2, 3, 4, 5, 6]
