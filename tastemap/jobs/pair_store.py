@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 from functools import partial
 
@@ -11,23 +10,22 @@ from pyspark.sql import functions as F
 
 from tastemap.concurrency import side_by_side
 from tastemap.functions.columns import or_zero, size_class
-from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
+from tastemap.names import CELL, ITEM, ITEM_1, PAIR, USER
 from tastemap.operators import jaccard
-from tastemap.operators.joins import lookup
+from tastemap.operators.joins import lookup, restrict
 from tastemap.operators.matrix import audience_sizes, rated_cells
 from tastemap.operators.overlap import shared_raters
-from tastemap.operators.pairs import as_side, items_of_pairs, with_both_sides
-from tastemap.sources.keyed_table import KeyedTable
-from tastemap.sources.versions import Journal, Version
+from tastemap.operators.pairs import items_of_pairs, with_both_sides
+from tastemap.sources.keyed_table import FIRST_VERSION, KeyedTable
+from tastemap.sources.versions import Version, VersionedFolder
 from tastemap.workspace import checkpoint
 
 
 class SimilarPairStore:
-    """The stored ``cells`` of a rating history and the stored ``pairs`` of similar businesses.
+    """The stored ``cells`` of a rating history, the ``sizes`` of its businesses and the ``pairs`` of similar ones.
 
-    Both are kept in buckets by each of their two ids, beside every business's number of raters, so an update opens
-    only the surroundings of the businesses that gained a rater. It is first committed to a journal and then copied into
-    the tables. If a job stops in between, the next one to open the store finishes the copying.
+    An update searches only the surroundings of the businesses that gained a rater. All three tables lie in the same
+    versions of ``root``, so a stop never leaves one ahead of another.
     """
 
     def __init__(
@@ -38,56 +36,49 @@ class SimilarPairStore:
         threshold: float = jaccard.THRESHOLD,
     ) -> None:
         self.spark, self.threshold = spark, threshold
-        self.cells = KeyedTable(spark, f"{root}/cells", CELL, [USER]).create(lambda: rated_cells(first_ratings()))
-        self.pairs = KeyedTable(spark, f"{root}/pairs", PAIR, [ITEM_1])
-        self._raters = KeyedTable(spark, f"{root}/cells_by_business", CELL, [ITEM])
-        self._sizes = KeyedTable(spark, f"{root}/sizes", [ITEM])
-        side_by_side(
-            spark,
-            partial(self.pairs.create, lambda: jaccard.similar_pairs(self.cells.read(), threshold).drop("n_common")),
-            partial(self._raters.create, self.cells.read),
-            partial(self._sizes.create, lambda: audience_sizes(self.cells.read())),
-        )
-        self._pairs_by_second = KeyedTable(spark, f"{root}/pairs_by_second", PAIR, [ITEM_2]).create(self.pairs.read)
-        self._journal = Journal(spark, f"{root}/journal")
-        if entry := self._journal.latest():
-            self._copy(entry)
+        self.cells = KeyedTable(spark, root, CELL, [USER], name="cells")
+        self.sizes = KeyedTable(spark, root, [ITEM], name="sizes")
+        self.pairs = KeyedTable(spark, root, PAIR, [ITEM_1], name="pairs")
+        self._versions = VersionedFolder(spark, root)
+
+        def build(version: Version) -> None:
+            self.cells.write(version, rated_cells(first_ratings()))
+            cells = self.cells.read(version)
+            self.sizes.write(version, audience_sizes(cells))
+            self.pairs.write(version, jaccard.similar_pairs(cells, threshold).drop("n_common"))
+
+        self._versions.add_once(FIRST_VERSION, build)
 
-    def add_ratings(self, change_id: str, ratings: DataFrame) -> DataFrame:
-        """Take in new ratings, once per ``change_id``, and return the pairs that they changed.
+    def add_ratings(self, batch_id: str, ratings: DataFrame) -> DataFrame:
+        """Take in new ratings, once per ``batch_id``, and return the pairs that they changed.
 
         Each has its ``old_similarity``, its ``new_similarity`` and the ``change_type`` added, removed or changed.
         Ratings that were taken in before others change nothing now, and return no pair.
         """
 
-        def write(entry: Version) -> None:
+        def update(version: Version) -> None:
             offered = rated_cells(ratings)
-            added = entry.write_table(offered.join(self.cells.matching(offered), list(CELL), "left_anti"), "cells")
-            earlier = self._sizes.matching(added).withColumnRenamed("n_users", "n_earlier")
-            grown = audience_sizes(added).join(earlier, ITEM, "left")
-            grown = entry.write_table(grown.withColumn("n_users", F.col("n_users") + or_zero("n_earlier")), "sizes")
-            n_by_size = self._size_classes_after(grown)
-            entry.write_json({"size_classes": sorted(n_by_size.items())})
-            sought = grown.where(size_class("n_users").isin(self._with_company(n_by_size)))
-            entry.write_table(self._changed_pairs(added, grown, sought))
-
-        entry = self._journal.add_once(change_id, write)
-        self._copy(entry)
-        return entry.read_table().where(F.lit(entry == self._journal.latest()))
-
-    def _size_classes_after(self, grown: DataFrame) -> Counter:
-        """The number of businesses per power of two of raters, once these have grown."""
-        if latest := self._journal.latest():
-            counts = Counter(dict(latest.read_json()["size_classes"]))
-        else:
-            counts = Counter(dict(self._sizes.read().groupBy(size_class("n_users")).count().collect()))
-        for earlier, now, n_items in grown.groupBy(size_class("n_earlier"), size_class("n_users")).count().collect():
-            counts[earlier] -= n_items
-            counts[now] += n_items
-        return +counts
-
-    def _with_company(self, n_by_size: Counter) -> list[int]:
-        """The size classes whose businesses can have a partner. The hottest ones mostly can't, and aren't read."""
+            added = checkpoint(offered.join(self.cells.matching(offered), list(CELL), "left_anti"))
+            sizes = audience_sizes(added).unionByName(self.sizes.matching(added))
+            grown = checkpoint(sizes.groupBy(ITEM).agg(F.sum("n_users").alias("n_users")))
+            sought = grown.where(size_class("n_users").isin(self._sizes_with_company(grown)))
+            changes = version.write_table(self._changed_pairs(added, grown, sought))
+
+            is_removed = F.col("change_type") == "removed"
+            similar = changes.where(~is_removed).select(*PAIR, F.col("new_similarity").alias("similarity"))
+            side_by_side(
+                self.spark,
+                partial(self.pairs.rewrite, version, similar, changes.where(is_removed)),
+                partial(self.sizes.rewrite, version, grown),
+                partial(self.cells.rewrite, version, added),
+            )
+
+        return self._versions.table_if_current(self._versions.add_once(batch_id, update))
+
+    def _sizes_with_company(self, grown: DataFrame) -> list[int]:
+        """The size classes whose businesses can have a partner. The hottest ones mostly can't, and aren't searched."""
+        sizes = self.sizes.read().join(grown, ITEM, "left_anti").unionByName(grown)
+        n_by_size = dict(sizes.groupBy(size_class("n_users")).count().collect())
 
         def n_compatible(size: int) -> int:
             return sum(n for other, n in n_by_size.items() if 2 * min(size, other) > self.threshold * max(size, other))
@@ -102,26 +93,18 @@ class SimilarPairStore:
         reached = lookup(self.cells.matching(raters), raters, [USER]).groupBy(ITEM)
         reached = checkpoint(reached.agg(F.min("least").alias("least"), F.max("most").alias("most")))
         size_ratio = F.least(F.col("n_users") / F.col("least"), F.col("most") / F.col("n_users"))
-        fitting = reached.join(self._sizes.matching(reached), ITEM).where(size_ratio >= self.threshold)
+        fitting = reached.join(self.sizes.matching(reached), ITEM).where(size_ratio >= self.threshold)
         return fitting.select(ITEM).union(sought.select(ITEM))
 
     def _cells_of(self, items: DataFrame, added: DataFrame) -> DataFrame:
         """The stored and the added cells of some businesses, told apart by ``is_old``."""
-        new = added.join(items.select(ITEM), ITEM, "left_semi").withColumn("is_old", F.lit(False))
-        return self._raters.matching(items).withColumn("is_old", F.lit(True)).unionByName(new)
+        old, new = self.cells.read().withColumn("is_old", F.lit(True)), added.withColumn("is_old", F.lit(False))
+        return restrict(old.unionByName(new), items.select(ITEM))
 
     def _changed_pairs(self, added: DataFrame, grown: DataFrame, sought: DataFrame) -> DataFrame:
-        def search() -> DataFrame:
-            cells = self._cells_of(self._surroundings(added, sought), added)
-            return jaccard.similar_pairs(cells, self.threshold, focus=sought).drop("n_common")
-
-        after, *before = side_by_side(
-            self.spark,
-            search,
-            partial(self.pairs.matching, as_side(grown, 1)),
-            partial(self._pairs_by_second.matching, as_side(grown, 2)),
-        )
-        pairs = checkpoint(after.union(before[0]).union(before[1]).select(*PAIR).distinct())
+        surroundings = self._cells_of(self._surroundings(added, sought), added)
+        after = jaccard.similar_pairs(surroundings, self.threshold, focus=sought).select(*PAIR)
+        pairs = checkpoint(after.union(jaccard.pairs_touching(self.pairs.read(), grown).select(*PAIR)).distinct())
         cells = checkpoint(self._cells_of(items_of_pairs(pairs), added))
         overlaps = (
             shared_raters(pairs, cells)

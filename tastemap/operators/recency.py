@@ -20,9 +20,9 @@ _ORDER = ("is_event", "rated_micros", "number")
 def split_by_recency(ratings: DataFrame, feed: DataFrame, holdout_pct: int = HOLDOUT_PCT) -> DataFrame:
     """Per user and business: the latest usable ``stars``, the user's ``n_items``, ``recency`` and ``split_name``.
 
-    Events follow the stored ratings, in the order of ``rated_at`` and then id. ``recency`` counts a user's pairs from 1,
-    latest first. The latest ``holdout_pct`` percent, rounded down, are for validation, so every user keeps a rating to
-    train on. A user's ratings are numbered over ranges, never in one task.
+    Events follow the stored ratings, in the order of ``rated_at`` and then id. ``recency`` counts a user's pairs from
+    1, latest first. The latest ``holdout_pct`` percent, rounded down, are for validation, so every user keeps a rating
+    to train on. A user's ratings are numbered over ranges, never in one task.
     """
     if not 0 <= holdout_pct < 100:
         raise ValueError(f"holdout_pct must lie in [0, 100), not {holdout_pct}")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -116,6 +115,10 @@ class VersionedFolder:
         current = self.latest()
         return current if current and current.label == label else self.add(label, write)
 
+    def table_if_current(self, version: Version) -> DataFrame:
+        """The ``table`` in which a version reports what it changed; without rows once another version has followed."""
+        return version.read_table().where(F.lit(version == self.latest()))
+
     def read_all(self, schema: str) -> DataFrame:
         """The tables of all versions together, for outputs to which each version appends."""
         paths = [f"{version.path}/table" for version in self.committed()]
@@ -136,36 +139,6 @@ class VersionedFolder:
         return files.exists(self.spark, f"{version.path}/{_MARKER}")
 
 
-class Journal(VersionedFolder):
-    """A folder that gains a version with every batch, and is therefore never listed.
-
-    Empty files under ``_labels`` and ``_numbers`` lead from a label to its numbers and back. Numbers have no gaps, so
-    the newest is found by bisection.
-    """
-
-    def find(self, label: str) -> Version | None:
-        """The newest complete version with that label, if there is one."""
-        numbers = sorted(map(int, files.list_names(self.spark, f"{self.root}/_labels/is-{label}")), reverse=True)
-        begun = (Version(self.spark, self.root, number, label) for number in numbers)
-        return next(filter(self._is_committed, begun), None)
-
-    def _begin(self, number: int, label: str) -> Version:
-        files.write_text(self.spark, f"{self.root}/_numbers/{number}/is-{label}", "")
-        files.write_text(self.spark, f"{self.root}/_labels/is-{label}/{number}", "")
-        return super()._begin(number, label)
-
-    def _listed(self) -> Iterable[Version]:
-        def is_unused(number: int) -> bool:
-            return not files.exists(self.spark, f"{self.root}/_numbers/{number}")
-
-        limit = 1
-        while not is_unused(limit):
-            limit *= 2
-        for number in reversed(range(1, bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused))):
-            for name in files.list_names(self.spark, f"{self.root}/_numbers/{number}"):
-                yield Version(self.spark, self.root, number, name.removeprefix("is-"))
-
-
 def publish(
     spark: SparkSession, output: str, inputs: Sequence[str], settings: object, write: Writer
 ) -> Version:

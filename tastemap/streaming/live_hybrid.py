@@ -14,7 +14,8 @@ from tastemap.names import CELL, ITEM, USER
 from tastemap.operators.blend import blend_predictions
 from tastemap.operators.features import FeatureTables
 from tastemap.operators.item_cf import ItemCf
-from tastemap.operators.matrix import rated_cells, usable_events, usable_ratings
+from tastemap.operators.joins import restrict
+from tastemap.operators.matrix import usable_events, usable_ratings
 from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.sources.tables import from_rows
 from tastemap.streaming.runtime import LiveTable, for_each_batch
@@ -47,48 +48,42 @@ def keep_hybrid_predictions(
 
 
 class _ServedPairs:
-    """The history and the served pairs, each in buckets by user and by business."""
+    """The history and the served pairs, each in buckets by user."""
 
     def __init__(self, ratings: DataFrame, model: RatingModel, features: FeatureTables, output: str) -> None:
         self.spark, self.model = ratings.sparkSession, model
         stored = usable_ratings(ratings).select(*CELL, "stars", F.lit(False), F.lit(0).cast("long"), "line_no")
         nothing = from_rows(self.spark, [], _SERVED)
-        self.history, self.raters, self.served, self.requesters, self.users, self.items = side_by_side(
+        self.history, self.served, self.users, self.items = side_by_side(
             self.spark,
-            partial(self._table, f"{output}/history", [*CELL, *_ORDER], USER, stored.toDF(*CELL, "stars", *_ORDER)),
-            partial(self._table, f"{output}/raters", CELL, ITEM, rated_cells(stored)),
-            partial(self._table, f"{output}/table", CELL, USER, nothing),
-            partial(self._table, f"{output}/requesters", CELL, ITEM, nothing.select(*CELL)),
+            partial(self._table, f"{output}/history", [*CELL, *_ORDER], stored.toDF(*CELL, "stars", *_ORDER)),
+            partial(self._table, f"{output}/table", CELL, nothing),
             partial(stored_index, features.users, [USER]),
             partial(stored_index, features.items, [ITEM]),
         )
 
     def take_in(self, label: str, batch: DataFrame) -> None:
-        """Store a batch's ratings and requests, then predict the pairs that are new or that the ratings can affect."""
+        """Store a batch's ratings, then predict the pairs that it requests or that its ratings can affect."""
         is_event = F.col("event_id").isNotNull()
         rated = batch.where(is_event).select(*CELL, "stars", is_event, F.unix_micros("rated_at"), "event_id")
         asked = batch.where(~is_event).groupBy(*CELL).agg(F.count("*").alias("n_requests"))
-        side_by_side(
-            self.spark,
-            partial(self.history.upsert, label, rated.toDF(*CELL, "stars", *_ORDER)),
-            partial(self.raters.upsert, label, rated_cells(rated)),
-            partial(self.requesters.upsert, label, asked.select(*CELL)),
-        )
+        self.history.upsert(label, rated.toDF(*CELL, "stars", *_ORDER))
         # A rating moves its user's predictions, and the weights between the businesses that this user has rated.
-        of_users, of_items = self.served.matching(rated), self.requesters.matching(self.history.matching(rated))
-        pairs = checkpoint(of_items.union(of_users.select(*CELL)).union(asked.select(*CELL)).distinct())
+        of_items = restrict(self.served.read(), self.history.matching(rated).select(ITEM))
+        affected = of_items.unionByName(self.served.matching(rated)).select(*CELL)
+        pairs = checkpoint(affected.union(asked.select(*CELL)).distinct())
         earlier = self.served.matching(pairs).join(pairs, list(CELL), "left_semi").select(asked.columns)
         counted = earlier.union(asked).groupBy(*CELL).agg(F.sum("n_requests").alias("n_requests"))
         self.served.upsert(label, self._predicted(checkpoint(counted)))
 
     def _predicted(self, pairs: DataFrame) -> DataFrame:
         """Predict from just the histories that matter: those of the pairs' users and of their businesses' raters."""
-        users = self.raters.matching(pairs).select(USER).union(pairs.select(USER))
+        users = restrict(self.history.read(), pairs.select(ITEM)).select(USER).union(pairs.select(USER))
         rows = ItemCf(self.history.matching(users), order=F.struct(*_ORDER)).predict(pairs)
         features = FeatureTables(self.users(pairs), self.items(pairs), self.model.as_of_year)
         rows = features.attach(rows.withColumnRenamed("prediction", "cf_prediction"))
         scored = self.model.trees.score(rows, "model_prediction")
         return blend_predictions(scored.select(*pairs.columns, "branch", "cf_prediction", "model_prediction"))
 
-    def _table(self, root: str, keys: list[str], bucket_by: str, rows: DataFrame) -> KeyedTable:
-        return KeyedTable(self.spark, root, keys, [bucket_by]).create(lambda: rows)
+    def _table(self, root: str, keys: list[str], rows: DataFrame) -> KeyedTable:
+        return KeyedTable(self.spark, root, keys, [USER]).create(lambda: rows)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tastemap.operators import audiences, connectivity, joins, overlap
-from tastemap.sources import keyed_table
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -88,6 +87,5 @@ def tiny_limits(spark):
         patched.setattr(joins, "MAX_TILED_KEYS", 5)
         patched.setattr(audiences, "BLOCK_USERS", 2)
         patched.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-        patched.setattr(keyed_table, "MIN_REWRITE_ROWS", 1)
         patched.setattr(connectivity, "EDGES_PER_MERGE", 8)
         yield

@@ -33,7 +33,8 @@ def test_responses_are_mean_predictions_with_one_feature_replaced(rows, training
     replaced = {name: F.expr(f"if(feature = '{name}', feature_value, {name})") for name in FEATURES}
     chosen = curves.where("point_no < 4 OR point_no % 9 = 0")
     scored = model.score(rows.crossJoin(chosen).withColumns(replaced))
-    assert_rows(chosen.select("feature", "point_no", "response"), scored.groupBy("feature", "point_no").avg("prediction"))
+    expected = scored.groupBy("feature", "point_no").avg("prediction")
+    assert_rows(chosen.select("feature", "point_no", "response"), expected)
     assert len(np.unique(curves.toArrow()["response"])) > 20
 
     long_form = " UNION ALL ".join(f"SELECT '{name}', {name}::DOUBLE, label FROM training" for name in FEATURES)
