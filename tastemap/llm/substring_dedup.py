@@ -4,8 +4,8 @@ Streaming every document against every shard would take quadratic time, so shard
 
 1. A window's *anchor* is the shorter word sequence in it with the lowest hash. Equal windows have equal anchors,
    so a window whose anchor occurs in no other document can't be a repeat.
-2. The other windows are routed to the first document that holds their anchor. Neighbouring windows mostly agree
-   on it, and travel together as one passage.
+2. The other windows are routed to the first section of a document that holds their anchor. Neighbouring windows
+   mostly agree on it, and travel together as one passage. A long source that many quote is thus many routes.
 3. A task indexes a bounded shard of routes at a time and streams the passages through the index. Wherever the
    matching statistics against earlier documents reach the window's length, it reports an interval.
 4. An anchor that many documents hold is salted over several routes. The few windows that come first in such a
@@ -16,7 +16,6 @@ Hashes only decide where windows meet. Matches are found on the words themselves
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,10 +30,13 @@ from pyspark.sql import functions as F
 from tastemap.llm.batches import as_bytes, lists_of, offsets_of, ranges, runs, slices_of, split_words, structs_of
 from tastemap.llm.fm_index import FmIndex
 from tastemap.llm.frames import unused_name, with_fields, with_lookup
+from tastemap.llm.spans import merged, without
 from tastemap.operators.joins import shuffle_partitions
 
 # An anchor is salted so that a route gets at most about this many of its documents. This changes no result.
 DOCUMENTS_PER_ROUTE = 128
+# The windows in a section, which bounds the anchors of a route.
+SECTION_WINDOWS = 512
 # The text that a task cuts or indexes at a time.
 SHARD_BYTES = 2**22
 
@@ -120,14 +122,14 @@ class _Windows:
 def _routed_passages(documents: DataFrame, shape: _Shape) -> DataFrame:
     """The runs of windows that may be repeats or their sources, each with the route on which they meet."""
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    anchors = texts.mapInArrow(partial(_list_anchors, shape=shape), "doc_id long, anchor long")
-    holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_documents"))
+    anchors = texts.mapInArrow(partial(_list_anchors, shape=shape), "doc_id long, anchor long, section long")
+    holders = anchors.groupBy("anchor").agg(F.min("section").alias("source"), F.count("*").alias("n_documents"))
     n_salts = F.ceil(F.col("n_documents") / DOCUMENTS_PER_ROUTE)
     # Powers of two let the anchors of one passage agree on the salt even if their counts differ a little.
     n_bits = F.ceil(F.log2(n_salts)).alias("n_bits")
-    shared = holders.where(F.col("n_documents") > 1).select("anchor", "first_id", n_bits)
+    shared = holders.where(F.col("n_documents") > 1).select("anchor", "source", n_bits)
     salt = F.pmod(F.xxhash64("doc_id"), F.pow(F.lit(2), "n_bits").cast("long"))
-    route = F.struct("anchor", F.xxhash64("first_id", salt).alias("route"), (F.col("n_bits") > 0).alias("is_salted"))
+    route = F.struct("anchor", F.xxhash64("source", salt).alias("route"), (F.col("n_bits") > 0).alias("is_salted"))
     holder = unused_name(documents, "routes")
     # Joining on a derived key gives the join a shuffle of its own, in which a hot anchor's partition can be split.
     is_same = F.bitwise_not("anchor") == F.bitwise_not("shared_anchor")
@@ -155,8 +157,12 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[
             windows = _Windows(batch["text"][part], shape.window_words)
             anchors = windows.anchors(shape.anchor_words)
             changes, _ = runs(windows.row, anchors)
-            held = pa.table({"doc_id": batch["doc_id"][part].take(windows.row[changes]), "anchor": anchors[changes]})
-            yield from held.group_by(["doc_id", "anchor"], use_threads=False).aggregate([]).to_batches()
+            doc_id = batch["doc_id"][part].to_numpy()[windows.row[changes]]
+            # Sections only name routes, so it does no harm if a huge id wraps around.
+            section = (doc_id << 24) + windows.start[changes] // SECTION_WINDOWS
+            held = pa.table({"doc_id": doc_id, "anchor": anchors[changes], "section": section})
+            firsts = held.group_by(["doc_id", "anchor"], use_threads=False).aggregate([("section", "min")])
+            yield from firsts.rename_columns(held.column_names).to_batches()
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
@@ -267,35 +273,13 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for part in slices_of(texts, SHARD_BYTES):
         is_cut = spans[part].is_valid()
-        merged = [_merged(found or []) for found in spans[part].to_pylist()]
-        kept = pa.array(map(_without, as_bytes(texts[part].filter(is_cut)), filter(None, merged)), pa.binary())
+        cuts = [merged(tuple(span.values()) for span in found or []) for found in spans[part].to_pylist()]
+        kept = pa.array(map(without, as_bytes(texts[part].filter(is_cut)), filter(None, cuts)), pa.binary())
         results.append(
             structs_of(
                 text=pc.replace_with_mask(texts[part], is_cut, kept.cast(texts.type, safe=False)),
-                removed_spans=pa.array(merged, pa.list_(pa.struct({"start": pa.int64(), "n_words": pa.int64()}))),
-                n_removed=pa.array([sum(n_words for _, n_words in found) for found in merged], pa.int64()),
+                removed_spans=pa.array(cuts, pa.list_(pa.struct({"start": pa.int64(), "n_words": pa.int64()}))),
+                n_removed=pa.array([sum(n_words for _, n_words in found) for found in cuts], pa.int64()),
             )
         )
     return pa.concat_arrays(results)
-
-
-def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    """The union of spans, as starts and lengths in order."""
-    merged = []
-    for start, end in sorted((span["start"], span["start"] + span["n_words"]) for span in spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return [(start, end - start) for start, end in merged]
-
-
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """The text without these words. Of the two gaps around a span, the one with more line breaks stays."""
-    gaps_and_words = re.split(rb"(\S+)", text)
-    for start, n_words in reversed(spans):
-        around = slice(2 * start, 2 * (start + n_words) + 1)
-        gaps = gaps_and_words[around][:: 2 * n_words]
-        is_inside = start > 0 and around.stop < len(gaps_and_words)
-        gaps_and_words[around] = [max(gaps, key=lambda gap: gap.count(b"\n")) if is_inside else b""]
-    return b"".join(gaps_and_words)

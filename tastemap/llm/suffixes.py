@@ -43,7 +43,7 @@ def common_prefixes(symbols: np.ndarray, suffixes: np.ndarray, min_common: int)
 
 
 def _break_ties(rank: np.ndarray, tied: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Raise the ``rank`` of each tied position by the number of its peers with a smaller key; return what still ties."""
+    """Raise each tied position's ``rank`` by the number of its peers with a smaller key; return what still ties."""
     combined = rank[tied] * len(rank) + key
     order = np.argsort(combined)
     tied = tied[order]

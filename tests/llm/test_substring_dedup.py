@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tastemap.llm import substring_dedup
 from tastemap.llm.fm_index import FmIndex, suffix_array
@@ -92,6 +93,17 @@ def test_texts_that_overlap_everywhere(spark, monkeypatch, width, anchor_words):
     assert_like_brute_force(remove_repeats(documents_of(spark, texts), width, anchor_words).collect(), texts, width)
 
 
+def test_a_source_that_many_quote_in_different_places_is_spread_over_routes(spark):
+    draw = random.Random(5)
+    source = prose(draw, 50_000).split()
+    texts = [" ".join(source), *(" ".join(source[at : at + 40]) for at in draw.choices(range(49_900), k=3_000))]
+    documents = documents_of(spark, texts)
+    passages = substring_dedup._routed_passages(documents, substring_dedup._Shape(13, 6))
+    route_bytes = [row[1] for row in passages.groupBy("route").agg(F.sum(F.length("passage"))).collect()]
+    assert max(route_bytes) < sum(route_bytes) / 50
+    assert_like_brute_force(remove_repeats(documents).collect(), texts, 13)
+
+
 def test_a_very_long_text(spark):
     long_text = prose(random.Random(2), 60_000)
     texts = [long_text[-900:], long_text, "same " * 30_000, long_text[:200_000] + " same" * 13]
