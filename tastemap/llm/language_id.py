@@ -3,11 +3,14 @@
 A word's script narrows its candidates to the languages that are written in it. Naive Bayes over character n-grams
 scores the word for each of them, and Viterbi decoding picks the labels with the best total, less a penalty for every
 switch. A document's language is the one whose spans hold the most letters.
+
+Words are scored and decoded in slices of a bounded size, and the decoder's state is carried from one to the next. So a
+long text needs a few numbers per word, however many languages there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,11 +23,13 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.batches import as_strings, lists_of, offsets_of, ranges, slices_of, structs_of
 from tastemap.llm.frames import with_fields
-from tastemap.llm.scripts import MAX_NGRAM, N_FEATURES, N_SCRIPTS, Words
+from tastemap.llm.scripts import MAX_NGRAM, N_SCRIPTS, Words
 
 UNDETERMINED = "und"
-# The model has a fixed size per language, so this bounds what is collected and broadcast at 128 MB.
-MAX_LANGUAGES = 256
+# N-grams are hashed to this many bits, or to fewer where a model for all languages would outgrow the bytes that may be
+# collected and broadcast. That begins at 257 languages, and costs a bit for each doubling.
+FEATURE_BITS = 17
+MAX_MODEL_BYTES = 2**27
 # A language is written in the scripts that hold at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
 
@@ -32,8 +37,10 @@ MIN_SCRIPT_SHARE = 0.01
 _MAX_WORD_EVIDENCE = 8.0
 _RULED_OUT = -1000.0
 _SMOOTHING = 0.5
-# A task scores about this many pairs of a code point and a language at a time, and decodes 16 such parts together.
-_CELLS_PER_PART = 2**21
+# A task holds about this many scores at a time, each of a code point or a word in a language.
+_CELLS_PER_SLICE = 2**21
+# It cuts so much text into words at a time, and decodes 16 such parts together.
+_PART_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -46,33 +53,55 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> LanguageModel:
-        """Learn from all rows that have a ``lang`` and a letter in their ``text``; without any, no language."""
+        """Learn from all rows that have a ``lang`` and a letter in their ``text``; without any, no language.
+
+        Any number of languages can be learned; see ``FEATURE_BITS``.
+        """
         labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull())
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-        counted = labelled.mapInArrow(partial(_count_features, languages=languages), "cell long, n long")
-        totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros((N_SCRIPTS + N_FEATURES, len(languages)))
-        counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-
-        seen = np.flatnonzero(counts.any(axis=0))
-        scripts, ngrams = counts[:N_SCRIPTS, seen], counts[N_SCRIPTS:, seen]
-        is_known = ngrams.any(axis=1, keepdims=True)
-        weights = np.log((ngrams + _SMOOTHING) / (ngrams.sum(axis=0) + _SMOOTHING * is_known.sum())) * is_known
-        return cls(
-            languages=tuple(languages[index] for index in seen),
-            weights=np.ascontiguousarray(np.pad(weights / MAX_NGRAM, [(0, 1), (0, 0)]), dtype=np.float32),
-            is_written_in=scripts >= MIN_SCRIPT_SHARE * scripts.sum(axis=0),
-        )
-
-    def word_scores(self, words: Words) -> np.ndarray:
-        """Per word and language, how far its log likelihood is below the best candidate's; 0 for an unknown script."""
-        scores = np.add.reduceat(sum(self.weights.take(ngrams, axis=0) for ngrams in words.features()), words.begin)
-        is_candidate = self.is_written_in.take(words.script, axis=0)
-        best = _row_max(np.where(is_candidate, scores, -np.inf))
-        scores = np.where(is_candidate, np.maximum(scores - best[:, None], -_MAX_WORD_EVIDENCE), _RULED_OUT)
-        return scores * np.isfinite(best)[:, None]
+        languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+        n_bits = int(np.clip((MAX_MODEL_BYTES // (4 * len(languages) or 1)).bit_length() - 1, 1, FEATURE_BITS))
+        count = partial(_count_features, languages=languages, n_bits=n_bits)
+        counted = labelled.mapInArrow(count, "language int, feature int, n long")
+        totals = counted.groupBy("language", "feature").sum("n").toArrow()
+        language, feature, n = (column.to_numpy() for column in totals.columns)
+
+        seen, language = np.unique(language, return_inverse=True)
+        scripts, is_script = np.zeros((N_SCRIPTS, len(seen))), feature < N_SCRIPTS
+        scripts[feature[is_script], language[is_script]] = n[is_script]
+        language, ngram, n = language[~is_script], feature[~is_script] - N_SCRIPTS, n[~is_script]
+        known = np.unique(ngram)
+        divisors = np.bincount(language, n, len(seen)) + _SMOOTHING * len(known)
+        weights = np.zeros((2**n_bits + 1, len(seen)), dtype=np.float32)
+        weights[known] = np.log(_SMOOTHING / divisors) / MAX_NGRAM
+        weights[ngram, language] = np.log((n + _SMOOTHING) / divisors[language]) / MAX_NGRAM
+        is_written_in = scripts >= MIN_SCRIPT_SHARE * scripts.sum(axis=0)
+        return cls(tuple(languages[index] for index in seen), weights, is_written_in)
+
+    def word_scores(self, words: Words) -> Iterator[np.ndarray]:
+        """Per word and language, how far its log likelihood is below the best candidate's; 0 for an unknown script.
+
+        The words come in order, a slice at a time.
+        """
+        n_scored = 0
+        for scores in filter(len, self._likelihoods(words)):
+            is_candidate = self.is_written_in.take(words.script[n_scored : n_scored + len(scores)], axis=0)
+            best = _row_max(np.where(is_candidate, scores, -np.inf))
+            scores = np.where(is_candidate, np.maximum(scores - best[:, None], -_MAX_WORD_EVIDENCE), _RULED_OUT)
+            n_scored += len(scores)
+            yield scores * np.isfinite(best)[:, None]
+
+    def _likelihoods(self, words: Words) -> Iterator[np.ndarray]:
+        """Slices go by code points, so the last word of each, which may go on, is held back for the next."""
+        features = list(words.features(len(self.weights).bit_length() - 1))
+        step, last_word = _CELLS_PER_SLICE // max(len(self.languages), 1) + 1, self.weights[:0]
+        for begin in range(0, len(words.letters), step):
+            points = sum(self.weights.take(ngrams[begin : begin + step], axis=0) for ngrams in features)
+            starts = words.begin[slice(*np.searchsorted(words.begin, [begin, begin + step]))] - begin
+            last_word = last_word + points[: starts[0] if len(starts) else None].sum(axis=0)
+            sums = np.concatenate([last_word, np.add.reduceat(points, starts)])
+            yield sums[:-1]
+            last_word = sums[-1:]
+        yield last_word
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
@@ -87,41 +116,67 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     is read, so repeated rows get the same result. Other columns are kept, and an empty table stays empty.
     """
     fields = documents.sparkSession.sparkContext.broadcast(vars(model))
-    part_bytes = _CELLS_PER_PART // max(len(model.languages), 4)
+    batch_bytes = min(16 * _PART_BYTES, 16 * _CELLS_PER_SLICE // max(len(model.languages), 1) + 1)
 
     @F.arrow_udf("lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>")
     def label(texts: pa.Array) -> pa.Array:
         received = LanguageModel(**fields.value)
-        batches = (texts[part] for part in slices_of(texts, 16 * part_bytes))
-        return pa.concat_arrays([_label(batch, received, switch_penalty, part_bytes) for batch in batches])
+        batches = (texts[part] for part in slices_of(texts, batch_bytes))
+        return pa.concat_arrays([_label(batch, received, switch_penalty) for batch in batches])
 
     return with_fields(documents, label("text"))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """Those of :func:`identify_languages` that have a language, with at least ``min_score``."""
+    """Those of :func:`identify_languages` that have a language, with at least ``min_score``.
+
+    A text in unknown scripts goes, and so does an even mix of three known languages. One of two stays.
+    """
     return identify_languages(documents, model).where((F.size("spans") > 0) & (F.col("score") >= min_score))
 
 
-def viterbi_spans(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The best labelling of texts whose words lie end to end: the first word and the label of each span, in order."""
-    begins = offsets_of(lengths)[:-1][lengths > 0]
-    lengths = lengths[lengths > 0]
-    behind = _behind_best(scores, begins, lengths, penalty)
-    # A path switches into a label wherever staying in it had fallen further behind than the penalty.
-    is_entered = np.roll(behind < -penalty, 1, axis=1)
-    is_entered[:, begins] = True
-    entries = np.flatnonzero(is_entered)
+def viterbi_spans(slices: Iterable[np.ndarray], lengths: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The best labelling of texts whose words lie end to end: the first word and the label of each span, in order.
 
-    n_words, last = len(scores), begins + lengths - 1
-    found = [np.zeros(0, dtype=np.int64)]
+    The words' scores come in ``slices`` that may be cut anywhere.
+    """
+    begins, last = offsets_of(lengths)[:-1][lengths > 0], offsets_of(lengths)[1:][lengths > 0] - 1
+    label, span_first = _best_endings(slices, begins, lengths.sum(), penalty)
+    ends = [last]
     while len(last):
-        ends = behind[:, last].argmax(axis=0) * n_words + last
-        found.append(entries[np.searchsorted(entries, ends, side="right") - 1])
-        first = found[-1] % n_words
-        begins, last = begins[first > begins], first[first > begins] - 1
-    labels, firsts = np.divmod(np.concatenate(found), max(n_words, 1))
-    return np.sort(firsts), labels[np.argsort(firsts)]
+        goes_on = span_first[last] > begins
+        begins, last = begins[goes_on], span_first[last][goes_on] - 1
+        ends.append(last)
+    ends = np.sort(np.concatenate(ends))
+    return span_first[ends], label[ends]
+
+
+def _best_endings(
+    slices: Iterable[np.ndarray], begins: np.ndarray, n_words: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, the last span of the best path that ends there: its label and its first word."""
+    label, span_first = np.zeros((2, n_words), dtype=np.int64)
+    first, carried, carried_firsts = 0, 0.0, np.zeros(1, dtype=np.int64)
+    for scores in filter(len, slices):
+        (n, n_labels), scores = scores.shape, scores.T.copy()
+        starts = begins[slice(*np.searchsorted(begins, [first, first + n]))] - first
+        if 0 in starts[:1]:
+            carried_firsts = np.full(n_labels, first)
+        else:
+            scores[:, 0] += np.maximum(carried, -penalty)
+            starts, carried_firsts = np.insert(starts, 0, 0), np.where(carried < -penalty, first, carried_firsts)
+        behind = _behind_best(scores, starts, np.diff(starts, append=n), penalty)
+
+        # A path switches into a label wherever staying in it had fallen further behind than the penalty.
+        is_entered = np.roll(behind < -penalty, 1, axis=1)
+        is_entered[:, starts] = True
+        firsts = is_entered * np.arange(first, first + n)
+        firsts[:, 0] = carried_firsts
+        np.maximum.accumulate(firsts, axis=1, out=firsts)
+        label[first : first + n] = best = behind.argmax(axis=0)
+        span_first[first : first + n] = firsts[best, np.arange(n)]
+        first, carried, carried_firsts = first + n, behind[:, -1].copy(), firsts[:, -1].copy()
+    return label, span_first
 
 
 def _behind_best(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
@@ -130,7 +185,7 @@ def _behind_best(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, pe
     n_going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     steps, texts = np.repeat(np.arange(len(n_going)), n_going), ranges(np.zeros_like(n_going), n_going)
     by_step = begins[longest_first][texts] + steps
-    totals = scores.T.take(by_step, axis=1)
+    totals = scores.take(by_step, axis=1)
     previous = np.zeros((len(totals), len(lengths)), dtype=scores.dtype)
     for begin, end in pairwise(offsets_of(n_going).tolist()):
         previous = np.maximum(previous[:, : end - begin], -penalty) + totals[:, begin:end]
@@ -141,20 +196,21 @@ def _behind_best(scores: np.ndarray, begins: np.ndarray, lengths: np.ndarray, pe
     return behind
 
 
-def _label(texts: pa.Array, model: LanguageModel, penalty: float, part_bytes: int) -> pa.Array:
-    parts = []
-    for part in slices_of(texts, part_bytes):
-        words = Words(as_strings(texts[part]) if model.languages else [""] * len(texts[part]))
-        starts = (words.begin - words.text_begins[words.row]).astype(np.int32)
-        parts.append((model.word_scores(words), starts, words.length.astype(np.int32), words.script, words.n_words))
-    scores, starts, n_letters, scripts, n_words = map(np.concatenate, zip(*parts))
-    del parts
+def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+    texts = texts if model.languages else pa.nulls(len(texts), texts.type)
+    parts = [Words(as_strings(texts[part])) for part in slices_of(texts, _PART_BYTES)]
+    described = ((part.begin - part.text_begins[part.row], part.length, part.script, part.n_words) for part in parts)
+    starts, n_letters, scripts, n_words = map(np.concatenate, zip(*described))
+
+    def scored() -> Iterator[np.ndarray]:
+        return _joined_slices(scores for words in parts for scores in model.word_scores(words))
 
-    firsts, labels = viterbi_spans(scores, n_words, penalty)
-    sizes = np.diff(firsts, append=len(scores))
+    # The scores are needed twice. A few slices of them are kept, and more are computed again.
+    kept = list(scored()) if len(starts) * len(model.languages) <= 4 * _CELLS_PER_SLICE else None
+    firsts, labels = viterbi_spans(kept or scored(), n_words, penalty)
+    clarity = _clarity(kept or scored(), firsts, labels)
+    sizes = np.diff(firsts, append=len(starts))
     rows, lasts = np.searchsorted(offsets_of(n_words), firsts, side="right") - 1, firsts + sizes - 1
-    evidence = np.add.reduceat(scores, firsts, dtype=np.float64)
-    clarity = np.exp(evidence[np.arange(len(labels)), labels] - np.logaddexp.reduce(evidence, axis=1))
     n_fitting = np.add.reduceat(n_letters * model.is_written_in[scripts, np.repeat(labels, sizes)], firsts)
 
     # The last column stands for no language, and wins only where a text has no span.
@@ -175,20 +231,46 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float, part_bytes: in
     )
 
 
-def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
-    """A partition's letters per script and its n-grams, per language, as the nonzero cells of one matrix."""
-    counts = np.zeros((N_SCRIPTS + N_FEATURES, len(languages)), dtype=np.int64)
+def _joined_slices(slices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small slices joined, so that many texts advance through the decoder together."""
+    waiting, n_cells = [], 0
+    for scores in slices:
+        waiting.append(scores)
+        n_cells += scores.size
+        if n_cells >= _CELLS_PER_SLICE:
+            yield np.concatenate(waiting)
+            waiting, n_cells = [], 0
+    if waiting:
+        yield np.concatenate(waiting)
+
+
+def _clarity(slices: Iterable[np.ndarray], firsts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per span, the probability of its label given all its words."""
+    clarity, first, carried = np.zeros(len(firsts)), 0, 0.0
+    for scores in slices:
+        spans = np.arange(np.searchsorted(firsts, first + 1) - 1, np.searchsorted(firsts, first + len(scores)))
+        evidence = np.add.reduceat(scores, np.maximum(firsts[spans] - first, 0), dtype=np.float64)
+        evidence[0] += carried * (firsts[spans[0]] < first)
+        clarity[spans] = np.exp(evidence[np.arange(len(spans)), labels[spans]] - np.logaddexp.reduce(evidence, axis=1))
+        first, carried = first + len(scores), evidence[-1]
+    return clarity
+
+
+def _count_features(batches: Iterator[pa.RecordBatch], languages: list[str], n_bits: int) -> Iterator[pa.RecordBatch]:
+    """Per batch and language, its letters per script and its n-grams, which are numbered after the scripts."""
+    numbers = {language: number for number, language in enumerate(languages)}
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            column = counts[:, languages.index(language.as_py())]
-            for part in slices_of(texts, _CELLS_PER_PART // 4):
+            counts = np.zeros(N_SCRIPTS + 2**n_bits, dtype=np.int64)
+            for part in slices_of(texts, _PART_BYTES):
                 words = Words(as_strings(texts[part]))
-                np.add.at(column, words.script, words.length)
-                for ngrams in words.features():
-                    column[N_SCRIPTS:] += np.bincount(ngrams, minlength=N_FEATURES)[:N_FEATURES]
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
+                np.add.at(counts, words.script, words.length)
+                for ngrams in words.features(n_bits):
+                    counts[N_SCRIPTS:] += np.bincount(ngrams, minlength=2**n_bits)[: 2**n_bits]
+            found = np.flatnonzero(counts).astype(np.int32)
+            number = np.full_like(found, numbers[language.as_py()])
+            yield pa.record_batch({"language": number, "feature": found, "n": counts[found]})
 
 
 def _row_max(matrix: np.ndarray) -> np.ndarray:

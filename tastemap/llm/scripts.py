@@ -42,8 +42,6 @@ NO_LETTER, OTHER_SCRIPT = 0, len(SCRIPT_RANGES) + 1
 N_SCRIPTS = OTHER_SCRIPT + 1
 
 MAX_NGRAM = 4
-_FEATURE_BITS = 17
-N_FEATURES = 1 << _FEATURE_BITS
 
 _COMBINING = 255
 _MIXER = np.uint32(0x9E3779B1)
@@ -74,8 +72,8 @@ class Words:
         self.n_words = np.diff(np.searchsorted(self.begin, self.text_begins))
         self.row = np.repeat(np.arange(len(texts)), self.n_words)
 
-    def features(self) -> Iterator[np.ndarray]:
-        """For each n, the lower-cased n-gram that ends at each code point, or ``N_FEATURES`` outside words.
+    def features(self, n_bits: int) -> Iterator[np.ndarray]:
+        """For each n, a hash of the lower-cased n-gram that ends at each code point, or ``2 ** n_bits`` outside words.
 
         N-grams stop at the beginning of a word, and include its end as a sign of its own.
         """
@@ -84,8 +82,8 @@ class Words:
         hashes = np.zeros_like(self.letters)
         for n in range(1, MAX_NGRAM + 1):
             hashes = (np.roll(hashes, 1) * follows_letter + self.letters + np.uint32(n << 24)) * _MIXER
-            features = (hashes >> (32 - _FEATURE_BITS)).astype(np.intp)
-            features[outside] = N_FEATURES
+            features = (hashes >> (32 - n_bits)).view(np.int32)
+            features[outside] = 1 << n_bits
             yield features
 
 

@@ -1,14 +1,19 @@
 """Decoding against brute force, and labels on made-up languages."""
 
+import math
 import random
+import tracemalloc
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tastemap.llm import language_id
 from tastemap.llm.language_id import LanguageModel, identify_languages, keep_identified, viterbi_spans
 from tastemap.llm.scripts import Words
 from tastemap.sources.tables import from_rows
@@ -36,7 +41,10 @@ def test_decoding_finds_the_best_path(texts, penalty):
         return sum(word[label] for word, label in zip(words, labels)) - penalty * n_switches
 
     scores = np.array([word for words in texts for word in words], dtype=np.float32).reshape(-1, 3)
-    firsts, labels = viterbi_spans(scores, np.array(list(map(len, texts))), penalty)
+    lengths = np.array(list(map(len, texts)))
+    firsts, labels = viterbi_spans([scores], lengths, penalty)
+    for n_slices in (2, 5, 20):
+        assert np.array_equal(viterbi_spans(np.array_split(scores, n_slices), lengths, penalty), (firsts, labels))
     path = iter(np.repeat(labels, np.diff(firsts, append=len(scores))))
     for words in texts:
         best = max(total(words, labels) for labels in product(range(3), repeat=len(words)))
@@ -59,6 +67,57 @@ def test_spans_of_mixed_text(spark, model):
     assert [span.lang for span in with_loan_word.spans] == ["ka"]
 
 
+def test_word_scores_are_naive_bayes_over_character_ngrams(spark):
+    def ngrams(text):
+        padded = [f"^^^{word}$" for word in text.lower().split()]
+        return [word[end - n : end].lstrip("^") + str(n) for word in padded for end in ends(word) for n in range(1, 5)]
+
+    def ends(word):
+        return range(4, len(word) + 1)
+
+    taught = {"a": "kalo miren kami", "b": "lomi renka tulo tu"}
+    counts = [Counter(ngrams(text)) for text in taught.values()]
+    known, text, expected = set().union(*counts), "Kalo ren mitu xyz lo", []
+    for word in text.split():
+        grams = [gram for gram in ngrams(word) if gram in known]
+        logs = [sum(math.log((n[gram] + 0.5) / (n.total() + 0.5 * len(known))) for gram in grams) / 4 for n in counts]
+        expected.append([max(log - max(logs), -8) for log in logs])
+    model = LanguageModel.fit(from_rows(spark, [(text, name) for name, text in taught.items()], LABELLED))
+    assert np.concatenate(list(model.word_scores(Words([text])))) == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_slices_change_no_result(spark, model, monkeypatch):
+    draw = random.Random(1)
+    texts = [" ".join(text_in(draw.choice([*SYLLABLES]), draw.randrange(30), n) for n in range(9)) for _ in range(9)]
+    documents = documents_of(spark, [*texts, "." * 500 + "kalo" * 500 + " " * 500 + "душа"])
+    whole = sorted(identify_languages(documents, model).collect())
+    monkeypatch.setattr(language_id, "_CELLS_PER_SLICE", 50)
+    sliced = sorted(identify_languages(documents, model).collect())
+    assert [(row.lang_pred, row.spans) for row in sliced] == [(row.lang_pred, row.spans) for row in whole]
+    assert [row.score for row in sliced] == pytest.approx([row.score for row in whole], abs=1e-5)
+
+
+def test_three_hundred_languages_and_a_long_text_in_little_memory(spark):
+    draw, letters = random.Random(2), " ".join("abcdefghiklmnoprstu")
+    syllables = {f"l{n:03}": " ".join(prose(draw, 1, letters) for _ in range(6)) for n in range(300)}
+    taught = [(prose(draw, 300, own), name) for name, own in syllables.items()]
+    model = LanguageModel.fit(from_rows(spark, taught, LABELLED))
+    assert len(model.languages) == 300 and model.weights.nbytes <= language_id.MAX_MODEL_BYTES
+
+    texts = pa.array([*(prose(draw, 30, own) for own in syllables.values()), prose(draw, 50_000, syllables["l007"])])
+    tracemalloc.start()
+    labelled = language_id._label(texts, model, penalty=12.0)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert labelled.field("lang_pred").to_pylist() == [*syllables, "l007"] and peak_bytes < 150e6
+
+
+def test_an_even_mix_of_three_languages_is_not_kept(spark, model):
+    parts = [text_in(language, 200)[:600] for language in ("ka", "bö", "ду")]
+    documents = documents_of(spark, [" ".join(parts[:2]), " ".join(parts)])
+    assert [row.doc_id for row in keep_identified(documents, model).collect()] == [0]
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 3 ²", "αβγ δε", text_in("bö", 50_000).upper(), "kalo", "kalo"]
     given = with_clashing_columns(documents_of(spark, texts, [None, 1, 2, 3, 4, 5, 5])).withColumn("score", F.lit("x"))
