@@ -5,25 +5,63 @@ Feistel network permutes that vector, and the result is written back between the
 check digits. Equal values get equal pseudonyms in every document and however they are punctuated; different
 values get different ones; and whoever holds the key can undo it. All of it is one Spark expression: there is no
 lookup table, no shuffle and no Python on the executors.
+
+Every place where a value may begin is tried, so a look-alike that fails its validation hides no value that it overlaps.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import date
-from math import prod
+from datetime import date, timedelta
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.frames import let, with_fields
+from tastemap.llm.frames import let, literal_array, with_fields
 
 N_FEISTEL_STEPS = 12
 
-# A value stands alone: it neither continues a word nor is part of a longer dotted, dashed or slashed number.
-_ALONE = r"(?<![\p{{L}}\p{{N}}_])(?<![0-9][-./])(?:{})(?![\p{{L}}\p{{N}}_]|[-./][0-9])"
+_LEAP_DAY = 229
+
+# A value doesn't continue a number, or a word of a script with case; many others set no spaces. A time may follow.
+_VALUE_AHEAD = r"(?<![\p{{LC}}\p{{N}}_])(?=({})(?!(?!T\d\d)[\p{{LC}}\p{{N}}_]))"
+
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _unbroken(pattern: str, separators: str) -> str:
+    """``pattern``, unless it is part of a longer number with one of its own separators."""
+    return rf"(?<!\d[{separators}])(?:{pattern})(?![{separators}]\d)"
+
+
+def _spaced_iban(length: int, countries: str) -> str:
+    n_groups, n_more = divmod(length - 4, 4)
+    last_group = f" [A-Z0-9]{{{n_more}}}" if n_more else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{n_groups}}}{last_group}"
 
 
 class Format(ABC):
@@ -50,29 +88,49 @@ class Format(ABC):
 
 
 class CardNumber(Format):
-    """13 to 19 digits, plain or in the usual groups, that pass the Luhn check. The first digit stays."""
+    """13 to 19 digits, plain or in the usual groups, that pass the Luhn check.
+
+    The first digit stays, and so does the Luhn sum of every four digits. In a longer row of groups, the same four then
+    pass the check before and after, which is what lets the key undo it.
+    """
 
     domain = "card"
-    pattern = r"\d{13,19}|\d{4}(?:(?: \d{4}){3}| \d{6} \d{4,5})|\d{4}(?:(?:-\d{4}){3}|-\d{6}-\d{4,5})"
+    pattern = "|".join(
+        [
+            _unbroken(r"\d{13,19}", "."),
+            r"\d{4}(?:(?: \d{4}){3}| \d{6} \d{4,5})(?!-\d\d?-\d)",
+            _unbroken(r"\d{4}(?:(?:-\d{4}){3}|-\d{6}-\d{4,5})", "-"),
+        ]
+    )
 
     def is_valid(self, value: Column) -> Column:
-        return _luhn_sum(_digits(value)) % 10 == 0
+        return _luhn_sum(F.reverse(_digits(value))) % 10 == 0
 
     def read(self, value: Column) -> Column:
-        return let(_digits(value), lambda digits: F.slice(digits, 2, F.size(digits) - 2))
+        return F.zip_with(F.reverse(_digits(value)), self.radices(value), lambda digit, radix: digit % radix)
+
+    def radices(self, value: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(_digits(value)) - 2)
+        return F.array_append(F.transform(places, lambda place: F.when(place % 4 == 0, 1).otherwise(10)), 1)
 
     def write(self, value: Column, digits: Column) -> Column:
-        def checked(body: Column) -> Column:
-            return F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), F.lit(10)))
+        def checked(old: Column) -> Column:
+            body = F.array_append(F.slice(digits, 1, F.size(old) - 1), F.element_at(old, -1))
+
+            def restored(digit: Column, place: Column) -> Column:
+                lacking = _luhn_sum(F.slice(old, place + 1, 4)) - _luhn_sum(F.slice(body, place + 1, 4))
+                return F.when(place % 4 == 0, F.pmod(digit + lacking, 10)).otherwise(digit)
+
+            return F.reverse(F.transform(body, restored))
 
-        return _with_last_digits(value, let(F.array_prepend(digits, _digits(value)[0]), checked))
+        return _with_last_digits(value, let(F.reverse(_digits(value)), checked))
 
 
 class BankAccount(Format):
-    """An IBAN whose check digits are right. The country and any letters stay."""
+    """An IBAN whose check digits are right. The country and any letters stay. In groups, its country gives its end."""
 
     domain = "iban"
-    pattern = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)"
+    pattern = r"(?=[A-Z]{2}\d\d)(?:[A-Z0-9]{15,34}|" + "|".join(starmap(_spaced_iban, _IBAN_COUNTRIES.items())) + ")"
 
     def is_valid(self, value: Column) -> Column:
         return self._checked(value) == value
@@ -99,14 +157,18 @@ class PhoneNumber(Format):
     """8 to 15 digits after a plus sign, or ten in the North American layout. The country code stays.
 
     Where a code ends can't be told from an unspaced number, so what stays is the one digit of zones 1 and 7, and
-    two digits elsewhere.
+    two digits elsewhere. Once a number has eleven digits, or ten where that is the rule, a space ends it.
     """
 
     domain = "phone"
-    pattern = (
-        r"(?:\+1[-. ]?|1[-.])?(?:\(\d{3}\) ?\d{3}[-. ]|\d{3}[-.]\d{3}[-.])\d{4}"
-        r"|\+1[-. ]?\d{3}[-. ]?\d{3}[-. ]?\d{4}"
-        r"|\+[2-9](?:(?:[-. ]| ?\(|\) ?)?\d){7,14}"
+    pattern = "|".join(
+        [
+            _unbroken(r"(?:\+1[-. ]?|1[-.])?(?:\(\d{3}\) ?\d{3}[-. ]|\d{3}[-. ]\d{3}[-.])\d{4}", "-."),
+            r"\+1[-. ]?\d{3}[-. ]?\d{3}[-. ]?\d{4}",
+            r"\d{3} \d{3} \d{4}(?!(?: \d{4}){3}|-\d)",
+            r"\+(?:45|47|53|65)(?:[-. ]?\d){8}",
+            r"\+[2-9](?:(?:[-. ]| ?\(|\) ?)?\d){7,10}(?:[-.]?\d){0,4}",
+        ]
     )
 
     def read(self, value: Column) -> Column:
@@ -120,7 +182,7 @@ class SocialSecurityNumber(Format):
     """A US number that can have been issued: no part is zero, and the area is neither 666 nor 900 or above."""
 
     domain = "ssn"
-    pattern = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
+    pattern = _unbroken(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", "-")
 
     def read(self, value: Column) -> Column:
         area, group, serial = (F.split_part(value, F.lit("-"), F.lit(part)).cast("int") for part in (1, 2, 3))
@@ -138,7 +200,7 @@ class IpAddress(Format):
     """Four octets from 0 to 255. Each keeps its number of digits."""
 
     domain = "ipv4"
-    pattern = r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})"
+    pattern = _unbroken(r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", ".")
 
     def is_valid(self, value: Column) -> Column:
         return F.array_max(self._octets(value)) <= 255
@@ -166,7 +228,7 @@ class EmailAddress(Format):
     """The ASCII letters and digits of the mailbox are permuted. Their case, other signs and the host stay."""
 
     domain = "email"
-    pattern = r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
+    pattern = r"[\p{LC}\p{N}_][\p{LC}\p{N}_.%+-]{0,63}+\p{Lo}{0,16}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 
     def read(self, value: Column) -> Column:
         def digit(sign: Column) -> Column:
@@ -195,36 +257,61 @@ class EmailAddress(Format):
         return F.when(sign.between("0", "9"), digit).when(sign.rlike("[A-Za-z]"), letter).otherwise(other)
 
 
+def _alike_days() -> list[list[int]]:
+    """The days of the year as 100 * month + day, in classes that look alike in every layout; leap days apart."""
+    classes = {}
+    for day in (date(2000, 1, 1) + timedelta(n) for n in range(366)):
+        number = 100 * day.month + day.day
+        classes.setdefault((day.month > 9, day.day > 9, day.day > 12, number == _LEAP_DAY), []).append(number)
+    return list(classes.values())
+
+
 class CalendarDate(Format):
-    """A day of the calendar from 1900 to 2099, which becomes another such day in the same layout."""
+    """A day of the calendar from 1900 to 2099, with or without leading zeros, which becomes another in that layout.
+
+    Month and day keep their number of digits, a day that can't be taken for a month stays one, and so does a leap day.
+    A pseudonym therefore has its date's length and is read in the same order.
+    """
 
     domain = "date"
-    _FIRST_DAY = date(1900, 1, 1)
-    # The factors of the 73,049 days of these two centuries.
-    _RADICES = (17, 4297)
 
     def __init__(self, layout: str) -> None:
-        self.layout = layout
-        self.pattern = "".join(r"\d" if sign.isalpha() else f"[{sign}]" for sign in layout)
+        self.fields, self.separator = re.split(r"\W", layout), re.search(r"\W", layout)[0]
+        numbers = (r"\d{4}" if field == "yyyy" else r"\d\d?" for field in self.fields)
+        self.pattern = _unbroken(f"[{self.separator}]".join(numbers), self.separator)
 
     def is_valid(self, value: Column) -> Column:
-        return self._day(value).between(0, prod(self._RADICES) - 1)
+        day = F.concat_ws("-", *[self._field(value, field) for field in ("yyyy", "MM", "dd")]).try_cast("date")
+        return F.year(day).between(1900, 2099)
 
     def read(self, value: Column) -> Column:
-        return let(self._day(value), lambda day: F.array(day % self._RADICES[0], (day / self._RADICES[0]).cast("int")))
+        year = self._field(value, "yyyy").cast("int")
+        number, radix = self._if_leap_day(value, F.shiftright(year - 1904, 2), year - 1900), self.radices(value)[0]
+        place = F.array_position(self._alike(value), self._day(value)) - 1
+        return F.array(number % radix, F.floor(number / radix), place).cast("array<int>")
 
     def radices(self, value: Column) -> Column:
-        return F.lit(list(self._RADICES))
+        return self._if_leap_day(value, F.lit([7, 7, 1]), F.array(F.lit(5), F.lit(40), F.size(self._alike(value))))
 
     def write(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY.isoformat()).cast("date"), digits[0] + digits[1] * self._RADICES[0])
-        # Formatting the parts keeps the session's time zone out of it; some zones have skipped a whole day.
-        template = self.layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-        return F.format_string(template, F.year(day), F.month(day), F.day(day))
+        number, day = digits[0] + digits[1] * self.radices(value)[0], self._alike(value)[digits[2]]
+        year = self._if_leap_day(value, 1904 + 4 * number, 1900 + number)
+        new = {"yyyy": year, "MM": F.floor(day / 100), "dd": day % 100}
+        padded = [F.lpad(new[field].cast("string"), F.length(self._field(value, field)), "0") for field in self.fields]
+        return F.concat_ws(self.separator, *padded)
+
+    def _field(self, value: Column, field: str) -> Column:
+        return F.split_part(value, F.lit(self.separator), F.lit(self.fields.index(field) + 1))
 
     def _day(self, value: Column) -> Column:
-        parts = [F.substring(value, self.layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
-        return F.datediff(F.concat_ws("-", *parts).try_cast("date"), F.lit(self._FIRST_DAY.isoformat()).cast("date"))
+        return 100 * self._field(value, "MM").cast("int") + self._field(value, "dd").cast("int")
+
+    def _alike(self, value: Column) -> Column:
+        classes = literal_array(_alike_days(), "array<int>")
+        return F.filter(classes, lambda days: F.array_contains(days, self._day(value)))[0]
+
+    def _if_leap_day(self, value: Column, then: Column, otherwise: Column) -> Column:
+        return F.when(self._day(value) == _LEAP_DAY, then).otherwise(otherwise)
 
 
 FORMATS = (
@@ -234,7 +321,7 @@ FORMATS = (
     PhoneNumber(),
     SocialSecurityNumber(),
     IpAddress(),
-    *map(CalendarDate, ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy"]),
+    *map(CalendarDate, ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]),
 )
 
 
@@ -242,8 +329,9 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     """``documents`` with a pseudonym for every valid value in ``text``, and their number in ``n_pseudonyms``.
 
     Everything else in the text stays, invalid values included, and so does its length. A null or empty text stays
-    and counts 0, and a long one is searched whole. Where formats tie, the first that validates wins. Rows are
-    independent, so repeated rows get the same result and an empty table stays empty. Other columns are kept.
+    and counts 0, and a long one is searched whole. Of values that overlap, the one that begins first wins, and where
+    formats tie, the first that validates. Rows are independent, so repeated rows get the same result and an empty
+    table stays empty. Other columns are kept.
 
     A digest of ``key`` is part of the query plan, so plans and event logs are as secret as the key.
     """
@@ -281,17 +369,17 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], direction: int
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = _ALONE.format("|".join(form.pattern for form in formats))
+    pattern = _VALUE_AHEAD.format("|".join(form.pattern for form in formats))
 
     def by_format(number: Column, choose: Callable[[Format], Column]) -> Column:
         return F.coalesce(*[F.when(number == index, choose(form)) for index, form in enumerate(formats)])
 
-    def recognized(value: Column) -> Column:
+    def recognized(value: Column, stretch: Column) -> Column:
         fitting = [
             F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), index))
             for index, form in enumerate(formats)
         ]
-        return F.struct(value.alias("value"), F.coalesce(*fitting).alias("format"))
+        return F.struct(value.alias("value"), F.coalesce(*fitting).alias("format"), stretch.alias("stretch"))
 
     def replacement(match: Column) -> Column:
         value, number = match["value"], match["format"]
@@ -299,17 +387,40 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], direction: int
         domain_key = F.lit([f"{secret}:{form.domain}" for form in formats])[number]
         radices = by_format(number, lambda form: form.radices(value))
         permuted = let(radices, lambda bound: feistel(digits, bound, domain_key, direction))
-        written = let(permuted, lambda new: by_format(number, lambda form: form.write(value, new)))
-        return F.when(number.isNull(), value).otherwise(written)
+        return let(permuted, lambda new: by_format(number, lambda form: form.write(value, new)))
+
+    def rewritten(match: Column, n_covered: Column) -> Column:
+        is_taken = (n_covered == 0) & match["format"].isNotNull()
+        rest = F.substr(match["stretch"], F.when(is_taken, F.length(match["value"])).otherwise(n_covered) + 1)
+        return F.struct(_joined(F.when(is_taken, replacement(match)), rest).alias("text"), is_taken.alias("is_taken"))
+
+    def result(stretches: Column) -> Column:
+        def assembled(parts: Column) -> Column:
+            n_taken = F.size(F.array_remove(parts["is_taken"], False)).cast("long")
+            whole = F.concat(F.substr(stretches[0], F.lit(2)), F.array_join(parts["text"], ""))
+            return F.struct(F.when(n_taken > 0, whole).otherwise(text).alias("text"), n_taken.alias("n_pseudonyms"))
+
+        values = F.regexp_extract_all(padded, F.lit(pattern), 1)
+        matches = F.zip_with(values, F.slice(stretches, 2, F.size(stretches)), recognized)
+        return let(let(matches, lambda found: F.zip_with(found, _covered(found), rewritten)), assembled)
+
+    # The text is cut wherever a value may begin. A cut at its very start would be lost without the space.
+    padded = _joined(F.lit(" "), text)
+    return let(F.split(padded, pattern), result)
+
+
+def _covered(matches: Column) -> Column:
+    """Taking valid matches from the left: for each match, how many of its signs belong to one taken before it."""
 
-    def result(matches: Column) -> Column:
-        parts = F.zip_with(F.split(text, pattern), F.transform(matches, replacement), _joined)
-        return F.struct(
-            F.when(F.size(matches) > 0, F.array_join(parts, "")).otherwise(text).alias("text"),
-            F.size(F.filter(matches, lambda match: match["format"].isNotNull())).cast("long").alias("n_pseudonyms"),
-        )
+    def step(state: Column, match: Column) -> Column:
+        own = F.when(match["format"].isNotNull(), F.length(match["value"])).otherwise(0)
+        beyond = F.when(state["n"] > 0, state["n"]).otherwise(own) - F.length(match["stretch"])
+        # The numbers so far are kept as text, which is far cheaper to extend than an array.
+        so_far = F.concat_ws(" ", state["all"], state["n"])
+        return F.struct(F.greatest(beyond, F.lit(0)).alias("n"), so_far.alias("all"))
 
-    return let(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0), recognized), result)
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast("string").alias("all"))
+    return F.coalesce(F.split(F.aggregate(matches, start, step)["all"], " "), F.array()).cast("array<int>")
 
 
 def _joined(left: Column, right: Column) -> Column:
@@ -326,8 +437,8 @@ def _with_last_digits(value: Column, digits: Column) -> Column:
     return F.array_join(F.zip_with(F.split(value, r"\d"), F.concat(leading, digits), _joined), "")
 
 
-def _luhn_sum(digits: Column) -> Column:
+def _luhn_sum(backwards: Column) -> Column:
     def weighted(digit: Column, position: Column) -> Column:
         return F.when(position % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    return F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0), lambda total, term: total + term)
+    return F.aggregate(F.transform(backwards, weighted), F.lit(0), lambda total, term: total + term)

@@ -1,5 +1,6 @@
 """Pseudonyms keep their format, stay valid and linked, and can be undone with the key."""
 
+import random
 import re
 from datetime import date, datetime
 from ipaddress import ip_address
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.llm.pseudonyms import feistel, pseudonymize, restore
+from tests.llm import plain_pseudonyms
 from tests.llm.corpus import assert_clashing_columns_kept, documents_of, plan_of, with_clashing_columns
 
 # The key and all personal data below are made up for the tests.
@@ -68,6 +70,26 @@ def test_only_the_key_undoes_it(spark):
     assert restore(hidden, KEY).first().text == text != restore(hidden, "another key").first().text
 
 
+def test_generated_texts_against_a_plain_version(spark):
+    surroundings = [
+        *[("", ""), ("卡号", "请保密"), ("電話は", "です"), ("(", ")"), ("pin 1234 ", "."), ("a\n", " 100 EUR")],
+        *[("to ", " BANK"), ("call ", " 24 hours"), ("😀", ", and")],
+    ]
+    draw, cases = random.Random(1), []
+    for make in plain_pseudonyms.MAKERS * 60:
+        (old, new), (second_old, second_new) = make(draw, KEY), make(draw, KEY)
+        cases += [(before + old + after, before + new + after, 1) for before, after in surroundings]
+        between = draw.choice(" ," if "/" in old + second_old else " /")
+        cases.append((old + between + second_old, new + between + second_new, 2))
+        endings = {plain_pseudonyms.card: "/12/27", plain_pseudonyms.day: "T10:00:00Z", plain_pseudonyms.address: "/24"}
+        cases.append((old + endings.get(make, "!"), new + endings.get(make, "!"), 1))
+
+    texts, expected, counts = zip(*cases)
+    hidden = sorted(pseudonymize(documents_of(spark, texts), KEY).collect())
+    assert [(row.text, row.n_pseudonyms) for row in hidden] == list(zip(expected, counts))
+    assert [row.text for row in sorted(restore(documents_of(spark, expected), KEY).collect())] == list(texts)
+
+
 def test_the_network_is_a_permutation(spark):
     vector = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70))
     rows = spark.range(210).select(vector, feistel(vector, F.lit([7, 10, 3]), F.lit(KEY))).collect()
