@@ -1,14 +1,20 @@
-"""A page as a list of text lines, one per block, each with what its markup says about it."""
+"""A page as a list of text lines, one per block, each with what its markup says about it.
+
+Tags and roles that mean furniture are believed. A form or a telling word in a class name is only a hint, as layouts
+wrap whole articles in such elements: the hints around the page's main text don't count.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What a line is by its markup: prose of the declared article, page furniture, or neither.
-PROSE, FURNITURE, UNMARKED = "p", "f", "u"
+# What a line is by its markup: prose or other text of an article, text of the main part or beside the page's title,
+# furniture, or none of these.
+PROSE, IN_ARTICLE, IN_MAIN, FURNITURE, UNMARKED = "p", "a", "m", "f", "u"
 
 # How narrowly the markup declares a place to be the page's content.
 _UNDECLARED, _MAIN, _ARTICLE = range(3)
@@ -29,11 +35,13 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 
 # ARIA roles, and words in class names and ids, that sites commonly give to their furniture.
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share
-    sidebar social sponsor sponsored subscribe""".split()
+_LAYOUT_WORDS = set("banner footer header masthead menu modal nav navbar navigation share sidebar social".split())
+_FURNITURE_WORDS = _LAYOUT_WORDS | set(
+    """ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies newsletter
+    notice pagination popup promo related sponsor sponsored subscribe""".split()
 )
+# In finding the main text, declared content counts this many times, and every hint around a text divides it by this.
+_MARKUP_WEIGHT = 4
 _DESCRIBES_LAYOUT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -41,71 +49,126 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 def text_lines(html: str) -> list[tuple[str, str]]:
     """The kind and the text of every visible block, in page order. Broken markup never raises.
 
-    References are decoded and white space becomes single spaces. If the page declares an article, or else a main
-    part, all outside it is furniture. So is a block of nothing but links, unless it is prose of the article.
+    References are decoded and white space becomes single spaces. If the page's title lies in an article, all outside
+    the articles is furniture, as is all outside the articles and a declared main part. So is a block of nothing but
+    links, unless it is prose of an article.
     """
     reader = _BlockReader()
     # The standard parser raises on marked sections that it doesn't know; browsers read them as comments.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    content = max((context.content for context, _, _ in reader.blocks if not context.furniture), default=_UNDECLARED)
+    _overrule(next((title.around_content for title in reader.titles if not title.furniture), None))
+    _overrule(_hint_around_main_text(reader.blocks))
+
+    titled = {context.content for context in reader.titles if not context.is_furniture}
+    declared = {context.content for context, _, _ in reader.blocks if not context.is_furniture}
+    least = _ARTICLE if titled == {_ARTICLE} else _MAIN if reader.has_main and declared - {_UNDECLARED} else _UNDECLARED
 
     def kind(context: _Context, is_all_links: bool) -> str:
-        if context.furniture or context.content < content:
+        if context.is_furniture or context.content < least:
             return FURNITURE
-        if content == _ARTICLE and context.is_prose:
+        if context.content == _ARTICLE and context.is_prose:
             return PROSE
-        return FURNITURE if is_all_links else UNMARKED
+        if is_all_links:
+            return FURNITURE
+        return IN_ARTICLE if context.content == _ARTICLE else IN_MAIN if context.content or titled else UNMARKED
 
     return [(kind(context, is_all_links), text) for context, is_all_links, text in reader.blocks]
 
 
+@dataclass(eq=False)
+class _Hint:
+    """An element that looks like furniture, inside the ``outer`` one. Text in it counts ``weight`` times."""
+
+    word: str
+    outer: _Hint | None
+    weight: float
+    is_overruled: bool = False
+
+
 class _Context(NamedTuple):
-    """What the open elements say. ``furniture`` names the sort of furniture, if any."""
+    """What the open elements say. ``furniture`` names the sort of furniture, if any, and ``hint`` is the innermost."""
 
     tag: str = ""
     is_unseen: bool = False
     is_link: bool = False
     is_prose: bool = False
+    is_code: bool = False
     content: int = _UNDECLARED
     furniture: str = ""
+    hint: _Hint | None = None
+    around_content: _Hint | None = None
+
+    @property
+    def is_furniture(self) -> bool:
+        return bool(self.furniture or (self.hint and not self.hint.is_overruled))
 
     def entering(self, tag: str, attributes: dict[str, str]) -> _Context:
         roles = tag, attributes.get("role"), attributes.get("itemprop")
         content = max(_CONTENT_ROLES.get(role, _UNDECLARED) for role in roles)
-        # Layouts wrap whole pages in a form, and an article's own header holds its title.
-        is_wrapped = content == _MAIN or (content and self.furniture == "form")
-        is_title = tag in _HEADINGS and self.content and self.furniture == "header"
-        inherited = "" if is_wrapped or is_title else self.furniture
+        furniture, hint = ("", None) if content == _MAIN else (self.furniture, self.hint)
+        word, is_whole_name = _telling_word(tag, attributes)
+        if tag == "form" or (word and tag in _BLOCKS and (is_whole_name or tag not in _HEADINGS)):
+            may_wrap = not word or word in _LAYOUT_WORDS or (content and not is_whole_name)
+            hint = _Hint(word, hint, (hint.weight if hint else 1) * bool(may_wrap) / _MARKUP_WEIGHT)
+        elif is_whole_name and not self.is_code:
+            furniture = furniture or word
+        furniture = furniture or _furniture_sort(tag, attributes)
+        # An article's own header holds its title.
+        if tag in _HEADINGS and self.content:
+            furniture = "" if furniture == "header" else furniture
+            hint = hint.outer if hint and hint.word == "header" and hint is not self.around_content else hint
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         return _Context(
             tag,
             self.is_unseen or tag in _UNSEEN or is_hidden,
             self.is_link or (tag == "a" and "href" in attributes),
             self.is_prose or tag in _PROSE,
+            self.is_code or tag in ("code", "pre"),
             max(self.content, content),
-            inherited or _furniture_sort(tag, attributes),
+            furniture,
+            hint,
+            hint if content > self.content else self.around_content,
         )
 
 
 def _furniture_sort(tag: str, attributes: dict[str, str]) -> str:
-    if tag in _FURNITURE:
+    if tag in _FURNITURE and tag != "form":
         return tag
-    if attributes.get("role") in _FURNITURE_ROLES:
-        return attributes["role"]
+    return attributes["role"] if attributes.get("role") in _FURNITURE_ROLES else ""
+
+
+def _telling_word(tag: str, attributes: dict[str, str]) -> tuple[str, bool]:
+    """A furniture word in the element's class names or id, if there is one, and whether it is a whole name."""
     if tag in ("html", "body", "main") or not ("class" in attributes or "id" in attributes):
-        return ""
+        return "", False
     # A heading's id is made from its text, and says nothing about its part.
-    names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}"
-    words = re.findall("[a-z]+", _DESCRIBES_LAYOUT.sub("", names.lower()))
-    return min(_FURNITURE_WORDS.intersection(words), default="")
+    names = f"{attributes.get('class', '')} {'' if tag in _HEADINGS else attributes.get('id', '')}".lower()
+    whole = _FURNITURE_WORDS.intersection(names.split())
+    words = whole or _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _DESCRIBES_LAYOUT.sub("", names)))
+    return min(words - _LAYOUT_WORDS or words, default=""), bool(whole)
+
+
+def _hint_around_main_text(blocks: list[tuple[_Context, bool, str]]) -> _Hint | None:
+    sizes = Counter({None: 0})
+    for context, is_all_links, text in blocks:
+        if not (context.furniture or is_all_links):
+            sizes[context.hint] += len(text) * (_MARKUP_WEIGHT if context.content else 1)
+    return max(sizes, key=lambda hint: sizes[hint] * (hint.weight if hint else 1))
+
+
+def _overrule(hint: _Hint | None) -> None:
+    while hint and not hint.is_overruled:
+        hint.is_overruled, hint = True, hint.outer
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[_Context, bool, str]] = []
+        self.titles: list[_Context] = []
+        self.has_main = False
         self.open, self.n_open = [_Context()], Counter()
         self.pieces: list[str] = []
         self.block_context: _Context | None = None
@@ -124,6 +187,9 @@ class _BlockReader(HTMLParser):
         if tag not in _VOID:
             self.open.append(self.open[-1].entering(tag, {name: value or "" for name, value in attrs}))
             self.n_open[tag] += 1
+            self.has_main |= self.open[-1].content == _MAIN
+            if tag == "h1" and not self.open[-1].is_unseen:
+                self.titles.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if self.n_open[tag]:

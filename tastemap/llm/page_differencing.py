@@ -1,14 +1,16 @@
 """The main text of web pages, found by taking away what each shares with the pages at its nearest URLs.
 
 Pages of a host whose paths are close are cut from one template. Their text lines are aligned by longest common
-subsequence, and a line that a page shares with both of its nearest pages is deleted. Differencing can't see
-furniture that changes with every page, such as adverts and reader comments, and would delete a paragraph that
-neighbouring articles quote. So where the markup says what a line is, the markup has the last word.
+subsequence, and a line that a page shares with both of its nearest pages is deleted. What is left also shows whether
+an ``<article>`` is the page's story or a teaser beside it. Furniture that changes with every page, such as adverts and
+reader comments, can only go by its markup. Neighbouring articles may quote the same paragraph, so an article's prose is
+deleted only if most of the host's pages have it too.
 
-Versions of a page don't show its template. The page with the most text stands for its URL, and URLs that each hold a
-version of the one before form a run, for which the first stands: its head. A page's partners are the heads of the
-nearest runs that aren't versions of it, however many pages lie between. A large template makes short posts look alike,
-so versions must also agree without the lines that most of the host's distinct pages have.
+Versions of a page don't show its template, and nor does a page that holds another. The page with the most text stands
+for its URL, and URLs that each hold a version of the one before form a run, for which the first stands: its head. A
+page's partners are the heads of the nearest runs that aren't versions of it, however many pages lie between. A large
+template makes short posts look alike, so versions must also agree without the host's most widespread lines. A story's
+own lines are never among those while the template also frames another page.
 
 The URLs alone are sorted to cut them into even ranges, which splits a large host or run over many tasks. Runs are found
 on outlines, the hashes and lengths of a page's lines. The text is parsed again rather than stored, and shuffled once,
@@ -21,41 +23,41 @@ import json
 import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby, islice, zip_longest
+from itertools import accumulate, chain, groupby, islice, repeat, zip_longest
 from operator import attrgetter, itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from tastemap.llm.batches import as_strings, slices_of
-from tastemap.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
-from tastemap.operators.joins import shuffle_partitions
+from tastemap.llm.frames import literal_array
+from tastemap.llm.html_lines import FURNITURE, IN_ARTICLE, IN_MAIN, PROSE, UNMARKED, text_lines
+from tastemap.operators.joins import lookup, shuffle_partitions
 from tastemap.operators.ordering import top_k, with_position
 from tastemap.workspace import stored
 
-# So many runs on either side of a page are at hand in its task. If they hold too few partners, the host is searched.
-REACH = 3
+# So many runs on either side of a page are at hand in its task. While they hold too few partners, the search
+# widens by this factor.
+REACH, WIDENING = 3, 8
 # Two pages that share this much of their text are versions of one page, and don't show what its template is.
 COPY_SHARE = 0.9
 # What fewer distinct pages share isn't common to their host: two may as well be edits of one article.
 MIN_COMMON_PAGES = 3
-# In a line of at most this length, numbers are taken for time stamps and counters, which don't make a page distinct.
-MAX_STAMP_CHARS = 80
 
 _URL = r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _TRACKING = re.compile(r"[?&](?:utm\w*|fbclid|gclid|msclkid|ref|phpsessid|session_?id)=[^&]*", re.IGNORECASE)
 _NUMBER = re.compile(r"\b\w*\d\w*")
 _SLICE_BYTES = 2**21
-# A line of an outline. Its ``gist`` is its hash without time stamps and counters. Furniture has the length 0.
+# A line of an outline. Its ``gist`` is its hash without numbers, such as counters. Furniture has the length 0.
 _LINE = np.dtype([("hash", "<u8"), ("gist", "<u8"), ("length", "<u4")])
 _OUTLINED = pa.schema(
     {
@@ -69,7 +71,7 @@ _OUTLINED = pa.schema(
 )
 # What a row is to its range: a host's common lines, an outline to compare with, or a page to decide on.
 _COMMON, _LENT, _OWN = range(3)
-# ``content`` is gists as JSON, an outline or deflated lines. A row must arrive before the pages at the path ``due``.
+# ``content`` is JSON, an outline or deflated lines. A row must arrive before the pages at the path ``due``.
 _DEALT = pa.schema(
     {
         "range": pa.int32(),
@@ -77,11 +79,13 @@ _DEALT = pa.schema(
         "host": pa.string(),
         "path": pa.string(),
         "due": pa.string(),
+        "run": pa.int64(),
         "page_id": pa.int64(),
         "url": pa.string(),
         "content": pa.binary(),
     }
 )
+_STRANDED = _DEALT.append(pa.field("outline", pa.binary())).append(pa.field("common", pa.string()))
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared_lines": pa.int64()})
 
 _Key = tuple[str, str, int]
@@ -90,19 +94,33 @@ _Rows = Iterator[dict]
 
 
 class _Outline(NamedTuple):
-    """The hashes of all of a page's lines in order, and the lengths of all but furniture by hash and by gist."""
+    """The hashes of all of a page's lines in order, and by hash the length and the gist of all but furniture."""
 
     path: str
     hashes: list[int]
     lengths: dict[int, int]
     gists: dict[int, int]
+    run: int | None
+
+
+class _Common(NamedTuple):
+    """The gists that most of a host's distinct pages have, and those among them that the most pages have."""
+
+    usual: frozenset[int]
+    template: frozenset[int]
+
+    @classmethod
+    def of(cls, counted: str | bytes) -> _Common:
+        counts = {line["gist"]: line["count"] for line in json.loads(counted)}
+        most = max(counts.values(), default=0)
+        return cls(frozenset(counts), frozenset(gist for gist, count in counts.items() if count == most))
 
 
 class _Page(NamedTuple):
     row: dict
     lines: list[tuple[str, str]]
     outline: _Outline
-    common: frozenset[int]
+    common: _Common
 
 
 def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
@@ -134,7 +152,7 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
     lent_common = _mapped(common, partial(_lend_common_lines, cuts=[host for host, _ in places]))
     urls = _mapped(fullest.select("host", "path", "content"), partial(_deal_urls, cuts=places))
     by_url = _in_ranges(n_ranges, lent_common, urls)
-    heads = stored(_mapped(by_url, partial(_run_heads, reach=reach)), "heads")
+    heads, n_runs = _numbered(stored(_mapped(by_url, partial(_run_heads, reach=reach)), "heads"), n_ranges)
 
     ordered = _in_ranges(
         n_ranges,
@@ -143,8 +161,8 @@ def extract_main_text(pages: DataFrame, n_partners: int = 2) -> DataFrame:
         _parsed(located, partial(_deflated, cuts=cuts), _DEALT),
     )
     settled = _mapped(ordered, partial(_difference, reach=reach, n_partners=n_partners), _EXTRACTED)
-    stranded = _mapped(ordered, partial(_stranded, reach=reach, n_partners=n_partners))
-    return settled.union(_difference_at_any_distance(stranded, heads, common, n_partners))
+    stranded = _mapped(ordered, partial(_stranded, reach=reach, n_partners=n_partners), _STRANDED)
+    return settled.union(_difference_at_any_distance(stranded, heads, n_runs, reach, n_partners))
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -207,6 +225,13 @@ def _range_cuts(located: DataFrame, n_ranges: int) -> list[_Key]:
     return sorted(tuple(row[:3]) for row in firsts.collect())
 
 
+def _numbered(heads: DataFrame, n_ranges: int) -> tuple[DataFrame, int]:
+    """The heads with ``run`` counted through all ranges rather than within each, and their number."""
+    counts = dict(heads.groupBy("range").count().collect())
+    firsts = [0, *accumulate(counts.get(number, 0) for number in range(n_ranges))]
+    return heads.withColumn("run", F.col("run") + literal_array(firsts, "long")[F.col("range")]), firsts[-1]
+
+
 def _range_edges(heads: DataFrame, cuts: list[_Place], reach: int) -> tuple[list[_Place], list[_Place]]:
     """For each cut: the first head that the pages after it need, and the last that those before it need."""
     keys = heads.select("host", "path", "range")
@@ -217,13 +242,14 @@ def _range_edges(heads: DataFrame, cuts: list[_Place], reach: int) -> tuple[list
 
 
 def _common_lines(outlines: DataFrame) -> DataFrame:
-    """Per host, the gists that most of its distinct pages have. Pages with one address or equal gists count once."""
+    """Per host, how many pages have each gist that most have. Pages with one address or equal gists count once."""
     addressed = outlines.groupBy("host", "address").agg(F.max(F.struct("size", "gists"))["gists"].alias("gists"))
     distinct = addressed.where(F.size("gists") > 0).select("host", "gists").distinct()
     counts = distinct.select("host", F.explode("gists").alias("gist")).groupBy("host", "gist").count()
     totals = distinct.groupBy("host").agg(F.count("*").alias("n_pages"))
     common = counts.where(F.col("count") >= MIN_COMMON_PAGES).join(totals, "host").where("2 * count > n_pages")
-    return common.groupBy("host").agg(F.to_json(F.collect_list("gist")).cast("binary").alias("content"))
+    counted = F.to_json(F.sort_array(F.collect_list(F.struct("gist", "count"))))
+    return common.groupBy("host").agg(counted.cast("binary").alias("content"))
 
 
 def _lend_common_lines(rows: _Rows, cuts: list[str]) -> _Rows:
@@ -234,7 +260,7 @@ def _lend_common_lines(rows: _Rows, cuts: list[str]) -> _Rows:
 
 def _outlined(page: dict, lines: list[tuple[str, str]]) -> dict:
     size, content = sum(len(line) for kind, line in lines if kind != FURNITURE), _hashed(lines)
-    gists = sorted(_outline(page["path"], content).gists)
+    gists = sorted(set(_outline(page["path"], content).gists.values()))
     return {**page, "size": size, "content": content, "address": _address(page["path"]), "gists": gists}
 
 
@@ -245,21 +271,23 @@ def _address(path: str) -> str:
 
 def _hashed(lines: list[tuple[str, str]]) -> bytes:
     def described(kind: str, line: str) -> tuple[int, int, int]:
-        exact = xxh3_64_intdigest(line.encode())
+        encoded = line.encode()
+        exact = xxh3_64_intdigest(encoded)
         if kind == FURNITURE:
             return exact, 0, 0
-        gist = exact if len(line) > MAX_STAMP_CHARS else xxh3_64_intdigest(_NUMBER.sub("0", line).encode())
+        has_digit = len(encoded.translate(None, b"0123456789")) < len(encoded)
+        gist = xxh3_64_intdigest(_NUMBER.sub("0", line).encode()) if has_digit else exact
         # Spark counts the gists, and its integers are signed.
         return exact, gist >> 1, len(line)
 
     return np.array([described(*line) for line in lines], dtype=_LINE).tobytes()
 
 
-def _outline(path: str, hashed: bytes) -> _Outline:
+def _outline(path: str, hashed: bytes, run: int | None = None) -> _Outline:
     lines = np.frombuffer(hashed, dtype=_LINE).tolist()
     lengths = {line: length for line, _, length in lines if length}
-    gists = {gist: length for _, gist, length in lines if length}
-    return _Outline(path, [line for line, _, _ in lines], lengths, gists)
+    gists = {line: gist for line, gist, length in lines if length}
+    return _Outline(path, [line for line, _, _ in lines], lengths, gists, run)
 
 
 def _deflated(page: dict, lines: list[tuple[str, str]], cuts: list[_Key]) -> dict:
@@ -282,25 +310,24 @@ def _deal_urls(rows: _Rows, cuts: list[_Place]) -> _Rows:
             yield {**row, "range": following, "role": _LENT}
 
 
-def _by_host(rows: _Rows) -> Iterator[tuple[frozenset[int], _Rows]]:
+def _by_host(rows: _Rows) -> Iterator[tuple[bytes, _Rows]]:
     """For each host of a range: its common lines, which come first if it has any, and its other rows."""
     for _, hosted in groupby(rows, itemgetter("range", "host")):
         first = next(hosted)
-        if first["role"] == _COMMON:
-            yield frozenset(json.loads(first["content"])), hosted
-        else:
-            yield frozenset(), chain([first], hosted)
+        yield (first["content"], hosted) if first["role"] == _COMMON else (b"[]", chain([first], hosted))
 
 
 def _run_heads(rows: _Rows, reach: int) -> _Rows:
     """The first URL of each run. It is due ``reach`` runs earlier, or at once if those begin in another range."""
-    for common, hosted in _by_host(rows):
-        previous, paths = None, deque([""] * reach, maxlen=reach)
+    n_runs = Counter()
+    for counted, hosted in _by_host(rows):
+        common, previous, paths = _Common.of(counted), None, deque([""] * reach, maxlen=reach)
         for row in hosted:
             page = _outline(row["path"], row["content"])
             if row["role"] == _OWN and not (previous and _are_versions(page, previous, common)):
-                yield {**row, "due": paths[0]}
+                yield {**row, "due": paths[0], "run": n_runs[row["range"]]}
                 paths.append(page.path)
+                n_runs[row["range"]] += 1
             previous = page
 
 
@@ -315,11 +342,11 @@ def _lend_heads(heads: _Rows, edges: tuple[list[_Place], list[_Place]]) -> _Rows
 def _with_partners(rows: _Rows, reach: int, n_partners: int) -> Iterator[tuple[_Page, list[_Outline] | None]]:
     """Each page with its partners, or with None if it has too few and the host may have runs beyond reach."""
     path_of = attrgetter("path")
-    for common, hosted in _by_host(rows):
-        heads = []
+    for counted, hosted in _by_host(rows):
+        common, heads = _Common.of(counted), []
         for row in hosted:
             if row["role"] == _LENT:
-                insort(heads, _outline(row["path"], row["content"]), key=path_of)
+                insort(heads, _outline(row["path"], row["content"], row["run"]), key=path_of)
                 continue
             del heads[: max(bisect_right(heads, row["path"], key=path_of) - reach - 1, 0)]
             end = bisect_right(heads, row["path"], key=path_of)
@@ -327,8 +354,10 @@ def _with_partners(rows: _Rows, reach: int, n_partners: int) -> Iterator[tuple[_
             page = _unpacked(row, common)
             # The head of the page's own run comes last. It differs from a page that doesn't stand for its URL.
             partners = _partners(page, _nearest_first(page, earlier[1:], later) + earlier[:1], n_partners)
-            is_stranded = len(partners) < n_partners and reach in (len(earlier) - 1, len(later))
-            yield page, None if is_stranded else partners
+            if len(partners) < n_partners and reach in (len(earlier) - 1, len(later)):
+                row.update(run=earlier[0].run, outline=_hashed(page.lines), common=counted)
+                partners = None
+            yield page, partners
 
 
 def _difference(rows: _Rows, reach: int, n_partners: int) -> _Rows:
@@ -340,35 +369,67 @@ def _stranded(rows: _Rows, reach: int, n_partners: int) -> _Rows:
     return (page.row for page, partners in _with_partners(rows, reach, n_partners) if partners is None)
 
 
-def _difference_at_any_distance(pages: DataFrame, heads: DataFrame, common: DataFrame, n_partners: int) -> DataFrame:
-    """Compare pages with every head of their host. Heads that differ from each other can all be versions of a page."""
-
-    def unpacked(row: dict) -> _Page:
-        return _unpacked(row, frozenset(json.loads(row["common"] or "[]")))
-
-    @F.udf(returnType="boolean", useArrow=False)
-    def is_version(page: Row, head: Row) -> bool:
-        return not _partners(unpacked(page.asDict()), [_outline(*head)], 1)
+def _difference_at_any_distance(
+    pages: DataFrame, heads: DataFrame, n_runs: int, reach: int, n_partners: int
+) -> DataFrame:
+    """Search outward from each page's run, in ever wider rings, until it has its partners or its host ends."""
 
     def extract(rows: _Rows) -> _Rows:
         for row in rows:
-            page, found = unpacked(row), sorted(_outline(head["path"], head["content"]) for head in row["heads"])
+            page = _unpacked(row, _Common.of(row["common"]))
+            found = sorted((_outline(head["path"], head["content"]) for head in row["found"]), key=attrgetter("path"))
             end = bisect_right(found, row["path"], key=attrgetter("path"))
-            yield _extract(page, _partners(page, _nearest_first(page, found[:end][::-1], found[end:]), n_partners))
+            partners = _nearest_first(page, found[:end][::-1], found[end:])[:n_partners]
+            yield from repeat(_extract(page, partners), row["count"])
+
+    searching = pages.groupBy("host", "path", "run", "page_id", "url", "content", "outline", "common").count()
+    searching = searching.select(
+        F.sha2(F.to_json(F.struct("page_id", "url", "content")), 256).alias("key"),
+        F.struct("host", "run", "path", "outline", "common").alias("probe"),
+        F.struct("page_id", "url", "content", "count").alias("page"),
+        F.array().cast("array<struct<path: string, content: binary>>").alias("found"),
+        F.lit(True).alias("is_open"),
+    )
+    heads = heads.select("host", "run", F.struct("path", "content").alias("head"))
+    near, far = 0, reach * WIDENING
+    while near < n_runs:
+        searching, near, far = _searched_ring(searching, heads, near, far, n_partners), far, far * WIDENING
+    return _mapped(searching.select("probe.path", "probe.common", "page.*", "found"), extract, _EXTRACTED)
+
+
+def _searched_ring(searching: DataFrame, heads: DataFrame, near: int, far: int, n_partners: int) -> DataFrame:
+    """Add to each open search the nearest partners on either side that lie over ``near`` and up to ``far`` runs away.
 
-    pages = pages.join(common.withColumnRenamed("content", "common"), "host", "left")
-    numbered = pages.select("host", F.struct("*").alias("page"), F.monotonically_increasing_id().alias("number"))
-    pairs = numbered.join(heads.select("host", F.struct("path", "content").alias("head")), "host")
-    pairs = pairs.withColumns(
-        {"is_version": is_version("page", "head"), "is_earlier": F.col("head.path") <= F.col("page.path")}
+    Only outlines go to those runs. The page's text and its partners so far wait in one row, at its own run.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_partner(probes: pa.Array, others: pa.Array) -> pa.Array:
+        def compare(probe: dict, head: dict | None) -> bool:
+            page, common = _outline(probe["path"], probe["outline"]), _Common.of(probe["common"])
+            return head is not None and _shows_template(page, _outline(head["path"], head["content"]), common)
+
+        return pa.array([compare(probe.as_py(), head.as_py()) for probe, head in zip(probes, others)], pa.bool_())
+
+    own = F.col("probe.run")
+    ring = F.concat(F.sequence(own - far, own - near - 1), F.array(own), F.sequence(own + near + 1, own + far))
+    runs = F.explode(F.when(F.col("is_open"), ring).otherwise(F.array(own)))
+    asking = searching.select("*", "probe.host", runs.alias("run")).withColumn("side", F.signum(F.col("run") - own))
+    asking = asking.withColumns({name: F.when(F.col("side") == 0, F.col(name)) for name in ("page", "found")})
+
+    met = lookup(asking, heads, ["host", "run"], "left")
+    met = met.withColumn("head", F.when((F.col("side") != 0) | F.lit(near == 0), F.col("head")))
+    met = met.withColumn("is_partner", is_partner("probe", "head"))
+    nearest = top_k(met, ["key", "side"], [F.desc("is_partner"), F.abs(F.col("run") - own)], n_partners)
+    found = F.concat(F.first("found", ignorenulls=True), F.collect_list(F.when(F.col("is_partner"), F.col("head"))))
+    return nearest.groupBy("key").agg(
+        *[F.first(name, ignorenulls=True).alias(name) for name in ("probe", "page")],
+        found.alias("found"),
+        ((F.size(found) < n_partners) & (F.count("head") > 0)).alias("is_open"),
     )
-    order = ["is_version", F.when(F.col("is_earlier"), F.col("head.path")).desc(), "head.path"]
-    nearest = top_k(pairs, ["number", "is_earlier"], order, n_partners).groupBy("number")
-    gathered = nearest.agg(F.first("page").alias("page"), F.collect_list("head").alias("heads"))
-    return _mapped(gathered.select("page.*", "heads"), extract, _EXTRACTED)
 
 
-def _unpacked(row: dict, common: frozenset[int]) -> _Page:
+def _unpacked(row: dict, common: _Common) -> _Page:
     lines = _inflated(row["content"])
     return _Page(row, lines, _outline(row["path"], _hashed(lines)), common)
 
@@ -380,7 +441,7 @@ def _nearest_first(page: _Page, earlier: list[_Outline], later: list[_Outline])
 
 
 def _partners(page: _Page, candidates: Iterable[_Outline], n_partners: int) -> list[_Outline]:
-    different = (other for other in candidates if not _are_versions(page.outline, other, page.common))
+    different = (other for other in candidates if _shows_template(page.outline, other, page.common))
     return list(islice(different, n_partners))
 
 
@@ -394,23 +455,62 @@ def _extract(page: _Page, partners: list[_Outline]) -> dict[str, object]:
     # A template repeats some lines more often in a longer page, so an aligned line counts wherever it occurs.
     alignments = [np.isin(own, own[common_subsequence(own, numbered(partner.hashes))]) for partner in partners]
     is_shared = np.all(alignments, axis=0) if alignments else np.zeros(len(own), dtype=bool)
-    kept = [
-        line
-        for (kind, line), shared in zip(page.lines, is_shared)
-        if kind == PROSE or (kind == UNMARKED and not shared)
-    ]
+    kept = _story(_unshared(page, is_shared))
     return {**page.row, "text": "\n\n".join(kept), "n_shared_lines": int(is_shared.sum())}
 
 
-def _are_versions(page: _Outline, other: _Outline, common: frozenset[int]) -> bool:
+def _unshared(page: _Page, is_shared: np.ndarray) -> list[tuple[str, str]]:
+    """The page without furniture and shared lines. Shared prose goes only if it is usual, and the lesser part."""
+    outline, lines = page.outline, list(zip(page.lines, page.outline.hashes, is_shared))
+    prose = {line_hash: shared for (kind, _), line_hash, shared in lines if kind == PROSE}
+    stock = {line_hash for line_hash in filter(prose.get, prose) if outline.gists[line_hash] in page.common.usual}
+    if 2 * sum(map(outline.lengths.get, stock)) >= sum(map(outline.lengths.get, prose)):
+        stock = set()
+    return [
+        (kind, line)
+        for (kind, line), line_hash, shared in lines
+        if kind != FURNITURE and not (line_hash in stock if kind == PROSE else shared)
+    ]
+
+
+def _story(lines: list[tuple[str, str]]) -> list[str]:
+    """The articles if they hold most of what is left; failing that the main part, and failing that everything."""
+    sizes = Counter()
+    for kind, line in lines:
+        sizes[kind] += len(line)
+    if 2 * (sizes[PROSE] + sizes[IN_ARTICLE]) >= sizes.total():
+        kinds = {PROSE, IN_ARTICLE}
+    else:
+        kinds = {IN_MAIN} if sizes[IN_MAIN] else {PROSE, IN_ARTICLE, UNMARKED}
+    return [line for kind, line in lines if kind in kinds]
+
+
+def _shows_template(page: _Outline, other: _Outline, common: _Common) -> bool:
+    """Whether what two pages share is their template: they aren't versions, and neither holds the other's own text."""
+    if _are_versions(page, other, common):
+        return False
+    if page.lengths.keys().isdisjoint(other.lengths):
+        return True
+    own, others = (_own_lines(one, common) for one in (page, other))
+    return not (own and _is_within(own, others)) and not (others and _is_within(others, own))
+
+
+def _are_versions(page: _Outline, other: _Outline, common: _Common) -> bool:
     if page.path == other.path:
         return True
     if not _agree(page.lengths, other.lengths):
         return False
-    rests = ({gist: length for gist, length in one.gists.items() if gist not in common} for one in (page, other))
+    rests = ({one.gists[line]: length for line, length in _own_lines(one, common).items()} for one in (page, other))
     return _address(page.path) == _address(other.path) or _agree(*rests)
 
 
-def _agree(own: dict[int, int], other: dict[int, int]) -> bool:
-    shared = own.keys() & other.keys()
-    return all(sum(map(lengths.get, shared)) >= COPY_SHARE * sum(lengths.values()) for lengths in (own, other))
+def _own_lines(page: _Outline, common: _Common) -> dict[int, int]:
+    return {line: length for line, length in page.lengths.items() if page.gists[line] not in common.template}
+
+
+def _agree(one: dict[int, int], other: dict[int, int]) -> bool:
+    return _is_within(one, other) and _is_within(other, one)
+
+
+def _is_within(lengths: dict[int, int], other: dict[int, int]) -> bool:
+    return sum(map(lengths.get, lengths.keys() & other.keys())) >= COPY_SHARE * sum(lengths.values())

@@ -1,6 +1,8 @@
 """Templates go by differencing and by markup; articles stay whole. The pages are made up for the tests."""
 
+import random
 from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -11,7 +13,8 @@ from tastemap.llm.html_lines import FURNITURE, text_lines
 from tastemap.llm.page_differencing import common_subsequence, extract_main_text
 from tastemap.llm.tables import SCHEMAS
 from tastemap.sources.tables import from_rows
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import plan_of, prose, with_clashing_columns
+from tests.support import shuffled_rows
 
 NUMBERS = st.lists(st.integers(0, 5), max_size=14)
 
@@ -143,6 +146,80 @@ def test_paragraphs_of_the_template_go_from_a_main_part(spark):
     assert extracted(spark, pages) == {n: f"Text {n}" for n in range(3)}
 
 
+def test_articles_survive_whatever_they_are_wrapped_in(spark):
+    teaser = "<article><h2>Also new</h2><p>{teaser}</p></article>"
+    layouts = [
+        '<div class="layout sidebar-right"><article>{story}</article><div class="sidebar">{teaser}</div></div>',
+        '<div class="content-sidebar-wrap">{story}</div><div class="ad">{teaser}</div>',
+        '<article class="post comments-open">{story}<div class="user-comments">{teaser}{story}{story}</div></article>',
+        '<div class="header-fixed"><article>{story}</article></div>',
+        '<form><div id="content">{story}</div><button>Send</button></form>',
+        "<main>{story}</main>" + teaser,
+        "<article>{story}<p>Advertisement</p></article>",
+    ]
+    draw, pages, expected = random.Random(1), [], []
+    for number, layout in enumerate(layouts):
+        for n in range(6):
+            title, text, heading = prose(draw, 4), prose(draw, 40), f"h{1 + n % 2}"
+            body = layout.format(story=f"<{heading}>{title}</{heading}><p>{text}</p>", teaser=prose(draw, 9))
+            pages.append((len(pages), f"http://{number}.example/{n}", f"<div>Welcome</div>{body}<div>Imprint</div>"))
+            expected.append(f"{title}\n\n{text}")
+    pages += [
+        (len(pages), None, "<div><h1>Title</h1><p>A story in a plain box</p></div>" + teaser.format(teaser="More")),
+        (len(pages) + 1, None, '<article><h2 class="section-header">Use</h2><pre>x <i class="hljs-comment"># y</i>'),
+    ]
+    assert extracted(spark, pages) == dict(enumerate([*expected, "Title\n\nA story in a plain box", "Use\n\nx # y"]))
+
+
+def test_a_story_is_not_taken_for_the_template_by_its_own_versions(spark):
+    draw = random.Random(2)
+    story = [prose(draw, 90) for _ in range(4)]
+    hosts = {f"counted{n}": [[*story, f"Seen {k} times".ljust(n, ".")] for k in range(5)] for n in (80, 81, 200)}
+    hosts |= {"reworded": [[*story, prose(draw, 9)] for _ in range(9)]}
+    hosts |= {"discussed": [story, [*story, prose(draw, 200)], [*story, prose(draw, 300)]]}
+    stories = [
+        (f"http://{host}.example/{path}", lines)
+        for host, versions in hosts.items()
+        for path, lines in [("a", ["First one"]), *((f"story/{k}", v) for k, v in enumerate(versions)), ("z", ["Last"])]
+    ]
+    pages = [(n, url, unmarked_page("news", *lines)) for n, (url, lines) in enumerate(stories)]
+    assert extracted(spark, pages) == {n: "\n\n".join(lines) for n, (_, lines) in enumerate(stories)}
+
+
+def test_against_differencing_each_host_by_hand(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 7})
+    draw, pages, expected = random.Random(3), [], {}
+    for host in range(4):
+        menus = {folder: prose(draw, 3) for folder in ["", *"abc", *(a + b for a in "abc" for b in "abc")]}
+        paths = sorted({"".join(draw.choices("abc", k=4)) for _ in range(2 + 9 * host)})
+        lines = [[menus[""], menus[path[:1]], prose(draw, 30), menus[path[:2]]] for path in paths]
+        for place, path in enumerate(paths):
+            others = [n for n in range(len(paths)) if n != place]
+            nearest = sorted(others, key=lambda n: (-len(commonprefix([path, paths[n]])), abs(n - place), n))[:2]
+            kept = [line for line in lines[place] if not all(line in lines[n] for n in nearest)]
+            expected[len(pages)] = "\n\n".join(kept)
+            pages.append((len(pages), f"http://{host}.example/{path}", "".join(map("<p>{}</p>".format, lines[place]))))
+    assert extracted(spark, pages) == expected and {text.count("\n\n") for text in expected.values()} == {0, 1, 2}
+
+
+def test_the_search_for_far_partners_grows_with_the_host_and_not_with_its_square(spark):
+    draw, most_shuffled = random.Random(4), []
+    for n_stories in (20, 40):
+        stories = []
+        for n_threads in [60, *[8] * n_stories]:
+            story = prose(draw, 20)
+            threads = [[story, prose(draw, 20)] for _ in range(n_threads)]
+            stories += [*threads[::2], [story], *threads[1::2]]
+        pages = [(n, f"http://a.example/{n:04}", unmarked_page("news", *lines)) for n, lines in enumerate(stories)]
+        result = extract_main_text(from_rows(spark, pages, SCHEMAS["pages"]))
+        assert "BatchEvalPython" not in plan_of(result)
+        with shuffled_rows(spark) as per_stage:
+            texts = {row.page_id: row.text for row in result.collect()}
+        assert all(texts[n] == lines[0] for n, lines in enumerate(stories) if len(lines) == 1)
+        most_shuffled.append(max(per_stage))
+    assert most_shuffled[1] < 2.2 * most_shuffled[0]
+
+
 def test_odd_rows(spark):
     long_lines = [f"Line {n}" for n in range(30_000)]
     pages = [
