@@ -4,17 +4,14 @@ A vector is described by its nearest pivots, in order. It is listed under the fi
 that meet in a list are candidates if their descriptions share enough pivots. Candidates are verified by their
 exact cosine, so no link is false (Téllez, Chávez and Navarro, *Succinct nearest neighbor search*, 2011).
 
-The pivots are random directions. Whether a pair is found then depends on its angle alone, not on what else the
-table holds; pivots drawn from the data would crowd into large groups of near copies and tear them apart.
-
-Such a group is not compared pair by pair either. The vectors within half the linking angle of its centre form a
+A large group of near copies is not compared pair by pair. The vectors within half the linking angle of its centre are a
 *bunch*: by the triangle inequality they all link with each other, so they need only be counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import replace
 from itertools import groupby
 from math import isqrt, sqrt
 
@@ -27,6 +24,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import or_zero
 from tastemap.llm.batches import lists_of
 from tastemap.llm.frames import with_lookup
+from tastemap.llm.pivots import PivotSettings, calibrated, n_shared, nearest_pivots, rescaled
 from tastemap.llm.vectors import is_finite_vector
 from tastemap.operators.connectivity import components_of, lowest_connected
 from tastemap.operators.joins import lookup, measured, shuffle_partitions
@@ -41,27 +39,6 @@ MAX_BUNCHES = 1024
 _LIST = ["n_components", "pivot"]
 _TILE = [*_LIST, "block_1", "block_2"]
 _NO_BUNCH = -1
-_CELLS_PER_PRODUCT = 2**21
-
-
-@dataclass(frozen=True)
-class PivotSettings:
-    """The shape of the index. The defaults find about 99 % of the pairs at a cosine of 0.9, and more above.
-
-    ``n_pivots`` defaults to 16 times the square root of the number of distinct vectors. A description has
-    ``n_described`` pivots, the first ``n_listed`` of which list the vector; candidates share ``min_shared``.
-    """
-
-    n_pivots: int | None = None
-    n_described: int = 24
-    n_listed: int = 8
-    min_shared: int = 4
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        within = all(1 <= number <= self.n_described for number in (self.n_listed, self.min_shared))
-        if not within or self.n_described > (self.n_pivots or MIN_PIVOTS):
-            raise ValueError("n_listed and min_shared must be from 1 to n_described, and that at most n_pivots")
 
 
 def link_near_copies(
@@ -88,8 +65,8 @@ def link_near_copies(
     nodes = usable.groupBy("digest_1", "digest_2").agg(F.first("embedding").alias("embedding"))
     nodes = nodes.join(copies, ["digest_1", "digest_2"]).select("node", "n_copies", "embedding")
 
-    n_pivots = settings.n_pivots or min(max(16 * isqrt(copies.count()), MIN_PIVOTS), MAX_PIVOTS)
-    indexed = _bunched(_described(nodes, n_pivots, settings), min_cosine)
+    settings = _fitted(settings, usable, copies.count(), min_cosine)
+    indexed = _bunched(_described(nodes, settings), min_cosine)
     found = checkpoint(_verified(_tiles(indexed, settings), min_cosine, settings).union(_within_bunches(indexed)))
     degrees = found.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     components = components_of(found.where(F.col("node") != F.col("root")).select("node", "root"))
@@ -105,7 +82,18 @@ def link_near_copies(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _described(nodes: DataFrame, n_pivots: int, settings: PivotSettings) -> DataFrame:
+def _fitted(settings: PivotSettings, usable: DataFrame, n_distinct: int, min_cosine: float) -> PivotSettings:
+    """``settings`` with what they leave open filled in. The sample is of the commonest length; all rows are indexed."""
+    n_pivots = max(min(16 * isqrt(n_distinct), MAX_PIVOTS), MIN_PIVOTS, settings.n_described)
+    settings = replace(settings, n_pivots=settings.n_pivots or n_pivots)
+    if settings.centre or not 0 < settings.n_sampled <= n_distinct:
+        return settings
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(settings.n_sampled).toArrow()["embedding"]
+    lengths = pc.list_value_length(sample).to_numpy()
+    return calibrated(_matrix(sample.filter(lengths == np.bincount(lengths).argmax())), min_cosine, settings)
+
+
+def _described(nodes: DataFrame, settings: PivotSettings) -> DataFrame:
     """``nodes`` with their nearest ``pivots``, the nearest first."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,26 +101,13 @@ def _described(nodes: DataFrame, n_pivots: int, settings: PivotSettings) -> Data
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                nearest = nearest_pivots(_matrix(alike["embedding"]), n_pivots, settings)
+                nearest = nearest_pivots(_matrix(alike["embedding"]), settings)
                 yield alike.append_column("pivots", lists_of(nearest.ravel(), np.full(len(alike), nearest.shape[1])))
 
     spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
     return checkpoint(spread.mapInArrow(describe, f"{nodes.schema.toNullable().toDDL()}, pivots array<int>"))
 
 
-def nearest_pivots(vectors: np.ndarray, n_pivots: int, settings: PivotSettings) -> np.ndarray:
-    """For each vector, the numbers of the pivots at the smallest angles from it, the nearest first."""
-    pivots = np.random.default_rng(settings.seed).standard_normal((vectors.shape[1], n_pivots), dtype=np.float32)
-    pivots /= np.linalg.norm(pivots, axis=0)
-    nearest = []
-    for part in np.array_split(_rescaled(vectors), len(vectors) * n_pivots // _CELLS_PER_PRODUCT + 1):
-        remoteness = -part.astype(np.float32) @ pivots
-        chosen = np.argpartition(remoteness, settings.n_described - 1, axis=1)[:, : settings.n_described]
-        order = np.argsort(np.take_along_axis(remoteness, chosen, axis=1), axis=1, kind="stable")
-        nearest.append(np.take_along_axis(chosen, order, axis=1))
-    return np.concatenate(nearest).astype(np.int32)
-
-
 def _bunched(described: DataFrame, min_cosine: float) -> DataFrame:
     """``described`` with its ``bunch``: the number of the first centre within half the linking angle, if any."""
     centres = _centres(described)
@@ -147,7 +122,7 @@ def _bunched(described: DataFrame, min_cosine: float) -> DataFrame:
         bunches = np.full(len(embeddings), _NO_BUNCH, dtype=np.int32)
         for length in np.intersect1d(lengths, list(map(len, centres))):
             rows = np.flatnonzero(lengths == length)
-            vectors = _rescaled(_matrix(embeddings.take(rows)))
+            vectors = rescaled(_matrix(embeddings.take(rows)))
             needed = bunch_cosine * np.linalg.norm(vectors, axis=1)
             for number, centre in reversed(list(enumerate(centres))):
                 if len(centre) == length:
@@ -213,7 +188,7 @@ def _verify_tile(tile: pa.Table, min_cosine: float, settings: PivotSettings) ->
     left, right = np.flatnonzero(blocks == block_1), np.flatnonzero(blocks == block_2)
     pivots = _matrix(tile["pivots"])
 
-    is_link = _n_shared(pivots[left], pivots[right]) >= settings.min_shared
+    is_link = n_shared(pivots[left], pivots[right]) >= settings.min_shared
     is_link &= (bunches[left, None] != bunches[right]) | (bunches[right] == _NO_BUNCH)
     if block_1 == block_2:
         is_link = np.triu(is_link, 1)
@@ -221,9 +196,9 @@ def _verify_tile(tile: pa.Table, min_cosine: float, settings: PivotSettings) ->
     left, right, is_link = left[rows], right[columns], is_link[rows][:, columns]
     # A pair that meets in several lists belongs to the one with the lowest number.
     listed = pivots[:, : settings.n_listed]
-    is_link &= _n_shared(np.where(listed < pivot, listed, -1)[left], listed[right]) == 0
+    is_link &= n_shared(np.where(listed < pivot, listed, -1)[left], listed[right]) == 0
 
-    vectors = _rescaled(_matrix(tile["embedding"]))
+    vectors = rescaled(_matrix(tile["embedding"]))
     norms = np.linalg.norm(vectors, axis=1)
     is_link &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
 
@@ -235,24 +210,5 @@ def _verify_tile(tile: pa.Table, min_cosine: float, settings: PivotSettings) ->
     return pa.table({"node": nodes, "root": roots, "n_linked": n_linked}).filter(n_linked > 0)
 
 
-def _n_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of ``left`` and each row of ``right``, the number of pivots that both hold."""
-    common = np.intersect1d(left, right)
-
-    def incidence(pivots: np.ndarray) -> np.ndarray:
-        rows, places = np.nonzero(np.isin(pivots, common))
-        matrix = np.zeros((len(pivots), len(common)), dtype=np.float32)
-        matrix[rows, np.searchsorted(common, pivots[rows, places])] = 1
-        return matrix
-
-    return incidence(left) @ incidence(right).T
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Doubles scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
-    vectors = vectors.astype(np.float64)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -7,11 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tastemap.llm import queries, settings
+from tastemap.llm.tables import read_table
 from tastemap.llm.tokens import tokenizer_path
+from tastemap.sources.tables import table_path
 from tests.llm.corpus import components, run_sql
 from tests.llm.test_simhash import fingerprint, near_pairs
 from tests.support import assert_rows
@@ -76,9 +79,14 @@ def test_page_texts(spark, sample_dir):
     assert actual == {page_id: (text, len(text)) for page_id, text in expected.items()}
 
 
-def test_unrelated_embeddings_are_all_kept(spark, small_dir):
-    expected = run_sql(small_dir, "SELECT vec_id, 0::BIGINT, vec_id AS component_id, true FROM embeddings")
-    assert_rows(queries.embedding_near_copies(spark, small_dir), expected)
+def test_copies_of_embeddings_are_linked_and_the_unrelated_ones_kept(spark, small_dir, tmp_path):
+    given = read_table(spark, small_dir, "embeddings")
+    nudged = F.transform("embedding", lambda x, place: (x + (place % 2) / 50).cast("float"))
+    copies = given.where("vec_id < 9").withColumns({"vec_id": F.col("vec_id") + 1_000, "embedding": nudged})
+    given.union(copies).write.parquet(table_path(str(tmp_path), "embeddings"))
+    ids = [row.vec_id for row in given.union(copies).collect()]
+    expected = [(n, int(n % 1_000 < 9), n % 1_000, n < 1_000) for n in ids]
+    assert_rows(queries.embedding_near_copies(spark, str(tmp_path)), expected)
 
 
 def test_piece_ids(spark, small_dir, documents):

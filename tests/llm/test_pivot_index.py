@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.llm import pivot_index
-from tastemap.llm.pivot_index import PivotSettings, link_near_copies
+from tastemap.llm.pivot_index import link_near_copies
+from tastemap.llm.pivots import PivotSettings, calibrated, nearest_pivots
 from tests.llm.corpus import assert_clashing_columns_kept, components, vectors_of, with_clashing_columns
 
 
@@ -31,6 +32,28 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, n_pivots)
     assert all(row.n_links == 0 and row.kept for row in copies[400:])
 
 
+def leaning(vectors):
+    """Unit vectors with one more, common dimension that gives unrelated ones a cosine of 0.5."""
+    return np.pad(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), [(0, 0), (0, 1)], constant_values=1)
+
+
+def test_recall_among_vectors_that_share_a_direction(spark):
+    draw = np.random.default_rng(4)
+    originals = draw.standard_normal((1_000, 64))
+    copies = linked(spark, leaning(np.vstack([originals, at_cosine(draw, originals, 0.8002)])))[1_000:]
+    assert sum(row.component_id == row.vec_id - 1_000 for row in copies) >= 0.97 * 1_000
+
+
+def test_the_share_of_pairs_compared_falls_even_if_vectors_share_a_direction():
+    shares = []
+    for n in (2_500, 10_000, 40_000):
+        vectors = leaning(np.random.default_rng(n).standard_normal((n, 64)))
+        settings = calibrated(vectors[:1024], 0.9, PivotSettings(n_pivots=16 * int(n**0.5)))
+        sizes = np.bincount(nearest_pivots(vectors, settings)[:, : settings.n_listed].ravel())
+        shares.append((sizes * (sizes - 1)).sum() / (n * (n - 1)))
+    assert shares[0] < 0.4 and shares[2] < min(shares[1], shares[0] / 2)
+
+
 @pytest.mark.parametrize("max_bunches", [0, 1024])
 def test_a_third_of_all_vectors_in_one_group_and_a_chain(spark, monkeypatch, max_bunches):
     monkeypatch.setattr(pivot_index, "MAX_BUNCHES", max_bunches)
