@@ -5,12 +5,15 @@ documents, so each query visits the blocks in falling order of that bound, score
 index, and stops once the bound falls below its k-th best score (Mallia, Suel and Tonellotto, *Faster learned
 sparse retrieval with block-max pruning*, SIGIR 2024). For a negative query weight the smallest weight bounds.
 
-Spark deals the documents into shards and the queries into groups, both of bounded size. A task searches one
-shard for one group, and the shards' best are merged.
+The same is done once more between tasks. Ranges of ids form shards, each with bounds of its own. A query first visits
+its most promising shard, which gives it a k-th score, and then only the shards whose bound reaches that. A shard is
+copied once for each group of the queries that visit it, and not at all if none does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -19,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.batches import runs
+from tastemap.llm.batches import lists_of, runs
 from tastemap.llm.vectors import is_finite_vector
-from tastemap.operators.joins import shuffle_partitions
-from tastemap.operators.ordering import top_k
+from tastemap.operators.joins import lookup, measured, shuffle_partitions
+from tastemap.operators.ordering import top_k, with_position
+from tastemap.workspace import checkpoint, checkpoint_measuring, stored
 
-SHARD_DOCUMENTS = 8192
-GROUP_QUERIES = 2048
+# A shard, and a group of queries, has about this many bytes of weights.
+SIDE_BYTES = 2**24
+# So many queries are worked on at a time, and held against the bounds of as many shards.
+SLICE_ROWS = 2048
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -41,7 +47,7 @@ def search(
 ) -> DataFrame:
     """Each query's ``k`` best documents, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables hold ``vec_id`` and an integer array ``weights``, and are read twice; other columns are ignored.
+    Both tables hold ``vec_id`` and an integer array ``weights``, and should be stored; other columns are ignored.
     Ties go to the smaller id. Rows with a null id, vector or weight take no part, repeated rows count once, and
     a short or empty vector has zeros for the terms it lacks. Scores are exact, and saturate at the range of a
     long. Without documents or queries the result is empty.
@@ -49,22 +55,29 @@ def search(
     if k < 1 or block_size < 1:
         raise ValueError("k and block_size must be at least 1")
     documents, queries = _usable(documents), _usable(queries)
-    n_shards = max(ceil(documents.count() / SHARD_DOCUMENTS), 1)
-    n_groups = max(ceil(queries.count() / GROUP_QUERIES), 1)
-    id_range = F.call_function("div", F.col("vec_id"), F.lit(block_size))
-    documents = documents.select("*", _one_of(n_shards, id_range).alias("shard"), _all_of(n_groups).alias("group"))
-    queries = queries.select("*", _all_of(n_shards).alias("shard"), _one_of(n_groups, F.col("vec_id")).alias("group"))
-
-    def search_tile(shard: pa.Table, group: pa.Table) -> pa.Table:
-        width = max(_longest(shard), _longest(group), 1)
-        return BlockIndex(*_matrix(shard, width), block_size).search(*_matrix(group, width), k, skip_own_id)
-
-    # A tile is far more work than its bytes suggest; a stated number of partitions keeps tiles from being merged.
-    n_partitions = shuffle_partitions(documents.sparkSession)
-    shards, groups = (
-        side.repartition(n_partitions, "shard", "group").groupBy("shard", "group") for side in (documents, queries)
-    )
-    found = shards.cogroup(groups).applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    figures = F.count("*"), F.max(F.size("weights"))
+    n_documents, document_width = documents.agg(*figures).first()
+    n_queries, query_width = queries.agg(*figures).first()
+    queries = queries.dropDuplicates(["vec_id"])
+    width = max(document_width or 1, query_width or 1)
+    side_rows = max(SIDE_BYTES // (8 * width), 1)
+    search_tile = partial(_search_tile, width=width, k=k, skip_own_id=skip_own_id, block_size=block_size)
+
+    unseeded = queries.withColumn("floor", F.lit(_LOWEST))
+    if n_documents <= side_rows:
+        everywhere = unseeded.withColumn("shards", F.array(F.lit(0)))
+        found = _visited(documents.withColumn("shard", F.lit(0)), everywhere, side_rows, search_tile)
+    else:
+        shard = F.expr(f"int(position div {side_rows})").alias("shard")
+        ranges = with_position(documents.select("vec_id").distinct(), ["vec_id"], "position").select("vec_id", shard)
+        sharded = stored(documents.dropDuplicates(["vec_id"]).join(ranges, "vec_id"), "shards")
+        bounds = sharded.groupBy("shard").applyInArrow(lambda rows: _bounds(rows, width), documents.schema)
+        route = partial(_routed, *checkpoint_measuring(bounds, F.count("*")), n_queries, width)
+        seeds = checkpoint(_visited(sharded, route(unseeded, is_seeded=False), side_rows, search_tile))
+        kth = top_k(seeds, ["query_id"], [F.desc("score")], k).where(F.col("rank") == k)
+        seeded = queries.join(kth.select(F.col("query_id").alias("vec_id"), "score"), "vec_id", "left")
+        seeded = seeded.select("vec_id", "weights", F.coalesce("score", F.lit(_LOWEST)).alias("floor"))
+        found = seeds.union(_visited(sharded, route(seeded, is_seeded=True), side_rows, search_tile))
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
@@ -80,13 +93,14 @@ class BlockIndex:
         self.bounds = np.concatenate([self.forward.max(axis=1), self.forward.min(axis=1)], axis=1)
         self.n_blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own_id: bool) -> pa.Table:
-        """The best ``k`` of this shard for each query. All queries advance together, in growing waves of blocks."""
-        n_blocks, block_size = self.ids.shape
-        number_type = self._exact_type(weights)
+    def search(
+        self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own_id: bool, floors: np.ndarray | int = _LOWEST
+    ) -> pa.Table:
+        """For each query, the best ``k`` of this shard that reach its floor. All advance together, in growing waves."""
+        (n_blocks, block_size), floors = self.ids.shape, np.broadcast_to(floors, len(query_ids))[:, None]
+        number_type = _exact_type(weights, self.forward)
         queries, forward = weights.astype(number_type), self.forward.astype(number_type)
-        signed = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
-        bounds = _as_long(signed @ self.bounds.astype(number_type).T)
+        bounds = _highest_scores(weights, self.bounds)
         order = np.argsort(-bounds, axis=1, kind="stable")
 
         best_scores = np.full((len(queries), k), _LOWEST)
@@ -96,14 +110,14 @@ class BlockIndex:
             wave = order[active, n_visited : n_visited + min(n_visited + 1, max(512 // block_size, 1))]
             n_visited += wave.shape[1]
             # A bound equal to the k-th score may still hide a tie with a smaller id.
-            is_open = bounds[active[:, None], wave] >= best_scores[active, -1:]
+            is_open = bounds[active[:, None], wave] >= np.maximum(best_scores[active, -1:], floors[active])
             active, wave, is_open = active[is_open[:, 0]], wave[is_open[:, 0]], is_open[is_open[:, 0]]
             scores, ids = self._score(forward, queries[active], wave, is_open), self.ids[wave]
             scores[self.is_padding[wave] | (skip_own_id & (ids == query_ids[active, None, None]))] = _LOWEST
             flat = len(active), wave.shape[1] * block_size
             _merge_best(best_scores, best_ids, active, scores.reshape(flat), ids.reshape(flat))
 
-        rows, places = np.nonzero(best_scores > _LOWEST)
+        rows, places = np.nonzero((best_scores > _LOWEST) & (best_scores >= floors))
         return pa.table(
             {"query_id": query_ids[rows], "vec_id": best_ids[rows, places], "score": best_scores[rows, places]}
         )
@@ -121,10 +135,68 @@ class BlockIndex:
         self.n_blocks_scored += len(blocks)
         return scores
 
-    def _exact_type(self, queries: np.ndarray) -> type:
-        """Doubles where no sum can outgrow their 53 bits, and otherwise Python's unbounded integers."""
-        largest = [np.abs(side.astype(np.float64)).max(initial=1) for side in (queries, self.forward)]
-        return np.float64 if largest[0] * largest[1] * queries.shape[1] < 2**52 else object
+
+def _routed(
+    bounds: DataFrame, n_shards: int, n_queries: int, width: int, queries: DataFrame, is_seeded: bool
+) -> DataFrame:
+    """Queries with the ``shards`` to visit: the best of each slice, or once seeded, the others that reach the floor."""
+
+    def choose(shards: pa.Table, group: pa.Table) -> pa.Table:
+        group = group.select(["vec_id", "weights", "floor"]).sort_by("vec_id")
+        numbers, limits = _matrix(shards, 2 * width)
+        highest = _highest_scores(_matrix(group, width)[1], limits)
+        is_chosen = np.arange(len(numbers)) == highest.argmax(axis=1)[:, None]
+        if is_seeded:
+            is_chosen = ~is_chosen & (highest >= group["floor"].to_numpy()[:, None])
+        chosen = numbers[np.nonzero(is_chosen)[1]].astype(np.int32)
+        return group.append_column("shards", lists_of(chosen, is_chosen.sum(axis=1)))
+
+    n_slices, n_groups = ceil(n_shards / SLICE_ROWS), max(ceil(n_queries / SLICE_ROWS), 1)
+    sliced = bounds.withColumns({"shard": F.expr(f"int(vec_id div {SLICE_ROWS})"), "group": _all_of(n_groups)})
+    grouped = queries.withColumns({"shard": _all_of(n_slices), "group": _one_of(n_groups)})
+    routed = _met(sliced, grouped, choose, "vec_id long, weights array<long>, floor long, shards array<int>")
+    return stored(routed, "routes")
+
+
+def _visited(sharded: DataFrame, routed: DataFrame, group_rows: int, search_tile: Callable) -> DataFrame:
+    visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
+    demand = measured(visits.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("n_groups")))
+    shards = lookup(sharded, demand, ["shard"]).withColumn("group", _all_of(F.col("n_groups")))
+    groups = lookup(visits, demand, ["shard"]).withColumn("group", _one_of(F.col("n_groups")))
+    return _met(shards.drop("n_groups"), groups, search_tile, "query_id long, vec_id long, score long")
+
+
+def _met(shards: DataFrame, groups: DataFrame, work: Callable, schema: str) -> DataFrame:
+    # A tile is far more work than its bytes suggest; a stated number of partitions keeps tiles from being merged.
+    n_partitions, keys = shuffle_partitions(shards.sparkSession), ["shard", "group"]
+    left, right = (side.repartition(n_partitions, *keys).groupBy(keys) for side in (shards, groups))
+    return left.cogroup(right).applyInArrow(lambda shard, group: work(shard, group), schema)
+
+
+def _search_tile(shard: pa.Table, group: pa.Table, width: int, k: int, skip_own_id: bool, block_size: int) -> pa.Table:
+    index = BlockIndex(*_matrix(shard, width), block_size)
+    slices = group.sort_by("vec_id").to_batches(SLICE_ROWS)
+    return pa.concat_tables(index.search(*_matrix(part, width), k, skip_own_id, part["floor"]) for part in slices)
+
+
+def _bounds(shard: pa.Table, width: int) -> pa.Table:
+    """A shard's largest and then its smallest weight per term, as a vector whose id is the shard's number."""
+    _, weights = _matrix(shard, width)
+    limits = np.concatenate([weights.max(axis=0), weights.min(axis=0)])
+    return pa.table({"vec_id": shard["shard"][:1].cast(pa.int64()), "weights": [limits]})
+
+
+def _highest_scores(queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each query and each row of largest and smallest weights, what no document within them can exceed."""
+    number_type = _exact_type(queries, bounds)
+    signed = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
+    return _as_long(signed.astype(number_type) @ bounds.astype(number_type).T)
+
+
+def _exact_type(queries: np.ndarray, documents: np.ndarray) -> type:
+    """Doubles where no sum can outgrow their 53 bits, and otherwise Python's unbounded integers."""
+    largest = [np.abs(side.astype(np.float64)).max(initial=1) for side in (queries, documents)]
+    return np.float64 if largest[0] * largest[1] * queries.shape[1] < 2**52 else object
 
 
 def _merge_best(
@@ -145,10 +217,6 @@ def _as_long(scores: np.ndarray) -> np.ndarray:
     return (np.clip(scores, _LOWEST + 1, _HIGHEST) if scores.dtype == object else scores).astype(np.int64)
 
 
-def _longest(vectors: pa.Table) -> int:
-    return pc.max(pc.list_value_length(vectors["weights"])).as_py() or 0
-
-
 def _matrix(vectors: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and their weights padded to ``width``."""
     ids, rows = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
@@ -163,9 +231,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("weights", lambda weight: weight.isNotNull()))
 
 
-def _one_of(n_parts: int, key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("int")
+def _one_of(n_parts: Column | int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int")
 
 
-def _all_of(n_parts: int) -> Column:
+def _all_of(n_parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))

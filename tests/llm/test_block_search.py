@@ -23,8 +23,8 @@ def brute_force(documents, queries, k):
 
 @pytest.mark.parametrize("k", [5, 500])
 def test_ties_negative_weights_and_a_large_group_of_copies(spark, monkeypatch, k):
-    monkeypatch.setattr(block_search, "SHARD_DOCUMENTS", 70)
-    monkeypatch.setattr(block_search, "GROUP_QUERIES", 8)
+    monkeypatch.setattr(block_search, "SIDE_BYTES", 20 * 4 * 8)
+    monkeypatch.setattr(block_search, "SLICE_ROWS", 8)
     draw = random.Random(k)
     vectors = {n: [1, -1, 2, 0] if n % 3 == 0 else [draw.randint(-2, 2) for _ in range(4)] for n in range(-40, 200)}
     weights = integer_weights(vectors_of(spark, [(n, list(map(float, v))) for n, v in vectors.items()]), scale=1)
@@ -32,6 +32,23 @@ def test_ties_negative_weights_and_a_large_group_of_copies(spark, monkeypatch, k
     assert_rows(search(weights, weights.where("vec_id % 10 = 0"), k, block_size=4), brute_force(vectors, queries, k))
 
 
+def test_shards_that_cannot_reach_the_top_are_not_visited(spark, monkeypatch):
+    def counting(sharded, routed, *settings):
+        n_visits.append(sum(len(row.shards) for row in routed.collect()))
+        return visited(sharded, routed, *settings)
+
+    visited, n_visits = block_search._visited, []
+    monkeypatch.setattr(block_search, "_visited", counting)
+    monkeypatch.setattr(block_search, "SIDE_BYTES", 32 * 10 * 8)
+    topics = np.repeat(np.eye(10, dtype=np.int64) * 50, 64, axis=0)
+    vectors = dict(enumerate((topics + np.random.default_rng(4).integers(0, 4, topics.shape)).tolist()))
+    weights = vectors_of(spark, list(vectors.items()), "long").withColumnRenamed("embedding", "weights")
+    queries = {n: vector for n, vector in vectors.items() if n % 20 == 0}
+    assert_rows(search(weights, weights.where("vec_id % 20 = 0"), k=5), brute_force(vectors, queries, 5))
+    # Each topic fills two of the twenty shards.
+    assert n_visits == [len(queries), len(queries)]
+
+
 def test_odd_vectors(spark):
     usable = {1: [0.5, -0.26], 2: [], 3: [1.0], 4: [0.0, 0.0, 9.0], 5: [2.0**28 + 0.25, 1.0], 6: [2.0**28 + 0.25, 0.25]}
     unusable = [(7, None), (8, [1.0, None]), (9, [float("nan")]), (10, [float("-inf"), 1.0]), (None, [9.0, 9.0])]
