@@ -8,19 +8,25 @@ an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import language_id, packing, pseudonyms, settings, simhash, substring_dedup
 from tastemap.llm.tables import read_table
 from tastemap.llm.tokens import tokenizer_path
-from tastemap.workspace import stored
+from tastemap.workspace import scratch_tables, working_files, working_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the labelled ones teach.
+    """Drop the documents of which less than 0.4 is in any one of the languages that the labelled ones teach.
 
-    Null and empty texts go, like all without a letter. Without a single label there is nothing else to judge by.
+    An even mix of three known languages thus goes, and one of two stays. Null and empty texts go, like all without a
+    letter. Without a single label there is nothing else to judge by.
     """
     model = language_id.LanguageModel.fit(docs)
     if not model.languages:
@@ -45,9 +51,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return _with_new_text(cleaned.where((F.col("n_removed") == 0) | (F.col("text") != "")), docs.columns)
 
 
-def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str | None = None) -> DataFrame:
     """Replace personal numbers, addresses and dates with keyed pseudonyms. Null and empty texts stay as they are."""
-    return _with_new_text(pseudonyms.pseudonymize(_wrapped(docs), settings.pseudonym_key(spark)), docs.columns)
+    return _with_new_text(pseudonyms.pseudonymize(_wrapped(docs), key or settings.pseudonym_key(spark)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +74,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. The ``key`` for the pseudonyms is the session's unless one is given.
+
+    Each result is written to the shared folder and read back. It is removed once the next one has been written.
+    """
+    path = f"{working_folder(spark, 'packed')}/table"
+
+    def keep(pieces: DataFrame) -> DataFrame:
+        pieces.write.parquet(path)
+        return spark.read.schema(pieces.schema).parquet(path)
+
+    stages = [partial(stage, key=key) if stage is pseudonymize else stage for _, stage in STAGES]
+    return _after(spark, sf_dir, stages, keep)
+
+
+def _after(
+    spark: SparkSession, sf_dir: str, stages: Sequence[Stage], store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The documents after some stages, as written by ``store``."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    with scratch_tables(spark) as store_input, working_files(spark):
+        return store(stages[-1](spark, _after(spark, sf_dir, stages[:-1], store_input), sf_dir))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
