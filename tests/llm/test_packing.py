@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemap.llm.hilbert import hilbert_key
 from tastemap.llm.packing import assemble_sequences, pack_along_curve
 from tastemap.llm.settings import PACKING_TOKENIZER
 from tastemap.llm.tokens import CachingEncoder, tokenizer_path
+from tastemap.sources.tables import from_rows
 from tests.llm.corpus import documents_of, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  　'.1éa梦🦜", "  ", "'s", "'ll", "the", "<|endoftext|>"]
@@ -46,6 +48,22 @@ def test_remembering_words_changes_no_id(encoder, texts):
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_against_projecting_sorting_and_cutting_by_hand(spark):
+    draw, tokenizer = random.Random(3), encoder_of(PACKING_TOKENIZER).tokenizer
+    texts = [prose(draw, draw.randrange(40)) for _ in range(80)] * 2
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    steps = np.random.default_rng(0).integers(-127, 128, (4, tokenizer.get_vocab_size()), dtype=np.int8)
+    points = [steps[:, own].sum(axis=1) for own in ids]
+    cells = [[round((x / np.linalg.norm(point) + 1) / 2 * (2**15 - 1)) for x in point] for point in points]
+    grid = from_rows(spark, cells, "a long, b long, c long, d long")
+    keys = [row[0] for row in grid.select(hilbert_key([grid[axis] for axis in "abcd"], 15)).collect()]
+    stream = [token for n in sorted(range(len(texts)), key=keys.__getitem__) for token in ids[n]]
+
+    sequences = sorted(assemble_sequences(packed(documents_of(spark, texts), 64)).collect())
+    expected = [stream[begin : begin + 64] for begin in range(0, len(stream), 64)]
+    assert [np.frombuffer(sequence.ids, "<u4").tolist() for sequence in sequences] == expected
+
+
 def test_odd_rows_fill_every_sequence_but_the_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw, tokenizer = random.Random(1), encoder_of(PACKING_TOKENIZER).tokenizer

@@ -2,6 +2,7 @@
 
 import random
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -35,6 +36,28 @@ def test_the_curve_visits_every_cell_once_by_single_steps(spark, n_axes, n_bits)
     assert all(sum(abs(a - b) for a, b in zip(one[1:], other[1:])) == 1 for one, other in pairwise(path))
 
 
+def test_against_quantising_sorting_and_cutting_by_hand(spark):
+    def position(x, y, side=16):
+        """The textbook recursion over quadrants."""
+        if side == 1:
+            return 0
+        half = side // 2
+        quadrant = [[0, 1], [3, 2]][x // half][y // half]
+        x, y = x % half, y % half
+        turned = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+        return quadrant * half * half + position(*turned, half)
+
+    def cell(row, column):
+        return 16 * bisect_left(sorted(other[column] for other in rows), row[column]) // len(rows)
+
+    draw = random.Random(2)
+    rows = [(n, draw.choice("aaaabcdefghij"), draw.expovariate(1)) for n in range(400)]
+    ordered = sorted(rows, key=lambda row: (position(cell(row, 1), cell(row, 2)), row[0]))
+    given = from_rows(spark, rows, "doc_id long, source string, score double")
+    sharded = shard_along_curve(given, ["source", "score"], n_shards=8, n_bits=4).select("shard", "slot", "doc_id")
+    assert sorted(sharded.collect()) == [(*divmod(place, 50), row[0]) for place, row in enumerate(ordered)]
+
+
 def test_odd_rows_are_cut_into_even_gapless_runs_of_the_curve(spark):
     given = with_clashing_columns(from_rows(spark, odd_rows(), SCHEMA))
     sharded = shard_along_curve(given, ["source", "score"], n_shards=7)
