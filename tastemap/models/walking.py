@@ -23,6 +23,9 @@ from tastemap.models.binning import Binning
 from tastemap.models.trees import LEAF, Tree
 from tastemap.operators.joins import lookup, shuffle_partitions
 
+# More steps would make a generated method so long that the JVM declines to compile it.
+STEPS_PER_METHOD = 18
+
 _TEST_BITS, _BIN_BITS = 12, 17
 _ABOVE_ALL_BINS = 2**_BIN_BITS - 1
 
@@ -53,8 +56,11 @@ class _Forest:
         cells = binned.select(self.columns).distinct().repartition(shuffle_partitions(spark), *self.columns)
         roots = F.posexplode(F.lit(self.roots.tolist()).cast("array<long>")).alias("tree", "node")
         walks = cells.withColumn("tests", self._tests()).select("*", roots)
-        walks = walks.withColumn("_nodes", constant_array(spark, self.nodes))
-        for _ in range(self.depth):
+        for n_steps in range(self.depth):
+            if n_steps % STEPS_PER_METHOD == 0:
+                # Coalescing merges nothing here, but begins a new method.
+                walks = walks.drop("_nodes").coalesce(shuffle_partitions(spark)) if n_steps else walks
+                walks = walks.withColumn("_nodes", constant_array(spark, self.nodes))
             walks = walks.withColumn("node", _step(F.col("node"), F.col("tests")))
         walks = walks.withColumn("value", F.get(constant_array(spark, self.values), _left_child(F.col("node"))))
         sums = [or_zero(F.sum(F.when(F.col("tree") < n, F.col("value")))).alias(name) for name, n in cuts.items()]

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tastemap.functions.metrics import rmse
-from tastemap.models import diagnostics, residuals, row_state, trees
+from tastemap.models import diagnostics, residuals, row_state, trees, walking
 from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.settings import QUICK_SETTINGS, BoostingSettings
@@ -170,7 +170,8 @@ def wide_model(rows):
 
 
 @pytest.mark.parametrize("whole_stage", ["true", "false"])
-def test_wide_trees_are_walked_without_python(wide_model, validation, configure, capsys, whole_stage):
+def test_wide_trees_are_walked_without_python(wide_model, validation, configure, capsys, monkeypatch, whole_stage):
+    monkeypatch.setattr(walking, "STEPS_PER_METHOD", 3)
     configure({"spark.sql.codegen.wholeStage": whole_stage})
     scored = wide_model.with_predictions(wide_model.binning.apply(validation), {"none": 0, "two": 2, "all": 6})
     scored.explain()
