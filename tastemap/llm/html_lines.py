@@ -44,6 +44,12 @@ _FURNITURE_WORDS = _LAYOUT_WORDS | set(
 _MARKUP_WEIGHT = 4
 _DESCRIBES_LAYOUT = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TELLING_ATTRIBUTES = {"class", "hidden", "id", "itemprop", "role", "style"}
+
+# Most tags are as simple as these, and are spared the standard parser's search for attributes.
+_PLAIN_START_TAG = re.compile(r'<(a|b|br|div|em|h[1-6]|i|li|p|span|strong|td|tr|ul)( href="[^"<>]*")?>')
+_PLAIN_END_TAG = re.compile(r"</([a-z][a-z1-6]*)>")
+_MOST_KNOWN_STEPS = 4096
 
 
 def text_lines(html: str) -> list[tuple[str, str]]:
@@ -164,6 +170,9 @@ def _overrule(hint: _Hint | None) -> None:
 
 
 class _BlockReader(HTMLParser):
+    # Without hints and telling attributes, pages take the same few steps from context to context.
+    known_steps: dict[tuple[_Context, str, bool], _Context] = {}
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[_Context, bool, str]] = []
@@ -174,6 +183,22 @@ class _BlockReader(HTMLParser):
         self.block_context: _Context | None = None
         self.is_all_links, self.follows_break = True, False
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed."""
+        return j
+
+    def parse_starttag(self, i: int) -> int:
+        if not (plain := _PLAIN_START_TAG.match(self.rawdata, i)):
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], [("href", "")] if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        if self.cdata_elem or not (plain := _PLAIN_END_TAG.match(self.rawdata, i)):
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             if self.follows_break:
@@ -185,7 +210,7 @@ class _BlockReader(HTMLParser):
             if not self.open[-1].is_unseen:
                 self.end_block()
         if tag not in _VOID:
-            self.open.append(self.open[-1].entering(tag, {name: value or "" for name, value in attrs}))
+            self.open.append(self._entered(tag, {name: value or "" for name, value in attrs}))
             self.n_open[tag] += 1
             self.has_main |= self.open[-1].content == _MAIN
             if tag == "h1" and not self.open[-1].is_unseen:
@@ -216,8 +241,19 @@ class _BlockReader(HTMLParser):
             self.blocks.append((self.block_context, self.is_all_links, " ".join("".join(self.pieces).split())))
         self.pieces, self.block_context, self.is_all_links = [], None, True
 
+    def _entered(self, tag: str, attributes: dict[str, str]) -> _Context:
+        outer = self.open[-1]
+        if outer.hint or outer.around_content or tag == "form" or not _TELLING_ATTRIBUTES.isdisjoint(attributes):
+            return outer.entering(tag, attributes)
+        step = outer, tag, "href" in attributes
+        if not (inner := self.known_steps.get(step)):
+            inner = outer.entering(tag, attributes)
+            if len(self.known_steps) < _MOST_KNOWN_STEPS:
+                self.known_steps[step] = inner
+        return inner
+
     def _close_implied(self, tag: str) -> None:
-        if self.n_open["p"] and not any(map(self.n_open.get, _UNSEEN)):
+        if self.n_open["p"] and not (self.open[-1].is_unseen and any(map(self.n_open.get, _UNSEEN))):
             self.handle_endtag("p")
         while self.open[-1].tag in _CLOSES.get(tag, ()):
             self._close_innermost()
