@@ -14,6 +14,8 @@ from tastemap.functions.columns import as_rows
 from tastemap.functions.metrics import rmse
 from tastemap.models.binning import Tables
 from tastemap.models.boosting import BoostedTrees, TrainingSet, summed_tables
+from tastemap.models.leaf_shapley import wide_contributions
+from tastemap.operators.joins import lookup
 from tastemap.operators.ordering import with_position
 from tastemap.workspace import checkpoint
 
@@ -97,11 +99,11 @@ def explain(model: BoostedTrees, rows: DataFrame, background: TrainingSet) -> Da
     """Add ``base_value``, one ``<feature>_contribution`` each, and ``prediction``, which is their sum.
 
     The base value is the mean prediction over the ``background`` rows, and the contributions are exact Shapley values
-    against them. They add up over trees, and for trees over the same features they are again a table. So this needs
-    a model whose trees all have one.
+    against them. They add up over trees, and for trees over the same features they are again a table. Trees that
+    are too wide for one give the same values leaf by leaf, which takes passes over batch ``rows``.
     """
-    if not all(tree.has_table for tree in model.trees):
-        raise ValueError("only trees with few enough features and bins for a table can be explained")
+    if background.binning != model.binning:
+        raise ValueError("the background must be binned like the model's training rows")
     tables, base_value = summed_tables(model.trees), model.base
     contributions = {f"{name}_contribution": {} for name in model.binning.features}
     for features, shares in _shares(background, list(tables)).items():
@@ -109,6 +111,11 @@ def explain(model: BoostedTrees, rows: DataFrame, background: TrainingSet) -> Da
         for axis, name in enumerate(features):
             contributions[f"{name}_contribution"][features] = _shapley(tables[features], shares, axis)
     explained = model.binning.with_sums(model.binning.apply(rows), contributions)
+    if wide := [tree for tree in model.trees if not tree.has_table]:
+        mean, by_cell = wide_contributions(wide, model.binning, explained, background)
+        totals = {name: F.col(name) + F.col(f"_{own}_part") for name, own in zip(contributions, model.binning.features)}
+        explained = lookup(explained, by_cell, model.binning.columns, "left").withColumns(totals)
+        base_value += mean
     explained = explained.withColumn("base_value", F.lit(base_value))
     parts = ["base_value", *contributions]
     return explained.select(*rows.columns, *parts, sum(map(F.col, parts)).alias("prediction"))
@@ -116,6 +123,8 @@ def explain(model: BoostedTrees, rows: DataFrame, background: TrainingSet) -> Da
 
 def _shares(training: TrainingSet, feature_sets: Sequence[tuple[str, ...]]) -> Tables:
     """The share of the rows in each cell of each grid, counted in one pass."""
+    if not feature_sets:
+        return {}
     cells = F.posexplode(F.array(*[F.expr(training.binning.cell(features)) for features in feature_sets]))
     counts = training.rows.select(cells.alias("grid", "cell")).groupBy("grid", "cell").count().toArrow().to_pandas()
     shares = [np.zeros(training.binning.grid(features)) for features in feature_sets]
