@@ -16,7 +16,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from itertools import starmap
+from itertools import groupby, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +65,14 @@ def _spaced_iban(length: int, countries: str) -> str:
 
 
 class Format(ABC):
-    """A way of writing a value. Formats of one ``domain`` share their permutation."""
+    """A way of writing a value. Formats of one ``domain`` share their permutation.
+
+    ``pattern`` is only tried where the short pattern ``opening`` matches, which by default is at a number.
+    """
 
     domain: str
     pattern: str
+    opening: str = r"[\d+(]"
 
     def is_valid(self, value: Column) -> Column:
         """Whether a match of ``pattern`` is a real value of its kind."""
@@ -130,7 +134,8 @@ class BankAccount(Format):
     """An IBAN whose check digits are right. The country and any letters stay. In groups, its country gives its end."""
 
     domain = "iban"
-    pattern = r"(?=[A-Z]{2}\d\d)(?:[A-Z0-9]{15,34}|" + "|".join(starmap(_spaced_iban, _IBAN_COUNTRIES.items())) + ")"
+    opening = r"[A-Z]{2}\d\d"
+    pattern = "|".join([opening + "[A-Z0-9]{11,30}", *starmap(_spaced_iban, _IBAN_COUNTRIES.items())])
 
     def is_valid(self, value: Column) -> Column:
         return self._checked(value) == value
@@ -228,6 +233,7 @@ class EmailAddress(Format):
     """The ASCII letters and digits of the mailbox are permuted. Their case, other signs and the host stay."""
 
     domain = "email"
+    opening = r"[\p{LC}\p{N}_][^ @]{0,79}+@"
     pattern = r"[\p{LC}\p{N}_][\p{LC}\p{N}_.%+-]{0,63}+\p{Lo}{0,16}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 
     def read(self, value: Column) -> Column:
@@ -369,7 +375,7 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], direction: int
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = _VALUE_AHEAD.format("|".join(form.pattern for form in formats))
+    pattern = _VALUE_AHEAD.format(_any_of(formats))
 
     def by_format(number: Column, choose: Callable[[Format], Column]) -> Column:
         return F.coalesce(*[F.when(number == index, choose(form)) for index, form in enumerate(formats)])
@@ -394,19 +400,29 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], direction: int
         rest = F.substr(match["stretch"], F.when(is_taken, F.length(match["value"])).otherwise(n_covered) + 1)
         return F.struct(_joined(F.when(is_taken, replacement(match)), rest).alias("text"), is_taken.alias("is_taken"))
 
-    def result(stretches: Column) -> Column:
+    def result(values: Column, stretches: Column) -> Column:
         def assembled(parts: Column) -> Column:
             n_taken = F.size(F.array_remove(parts["is_taken"], False)).cast("long")
             whole = F.concat(F.substr(stretches[0], F.lit(2)), F.array_join(parts["text"], ""))
             return F.struct(F.when(n_taken > 0, whole).otherwise(text).alias("text"), n_taken.alias("n_pseudonyms"))
 
-        values = F.regexp_extract_all(padded, F.lit(pattern), 1)
         matches = F.zip_with(values, F.slice(stretches, 2, F.size(stretches)), recognized)
         return let(let(matches, lambda found: F.zip_with(found, _covered(found), rewritten)), assembled)
 
+    def searched(values: Column) -> Column:
+        untouched = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_pseudonyms"))
+        changed = let(F.split(padded, pattern), lambda stretches: result(values, stretches))
+        return F.when(F.size(values) == 0, untouched).otherwise(changed)
+
     # The text is cut wherever a value may begin. A cut at its very start would be lost without the space.
     padded = _joined(F.lit(" "), text)
-    return let(F.split(padded, pattern), result)
+    return let(F.regexp_extract_all(padded, F.lit(pattern), 1), searched)
+
+
+def _any_of(formats: Sequence[Format]) -> str:
+    """The formats' patterns as alternatives in their order, with neighbours behind one test of their opening."""
+    groups = groupby(formats, lambda form: form.opening)
+    return "|".join(f"(?={opening})(?:{'|'.join(form.pattern for form in alike)})" for opening, alike in groups)
 
 
 def _covered(matches: Column) -> Column:
