@@ -27,7 +27,7 @@ from tastemap.llm.tokens import tokenizer_path
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of equal row counts that cluster language, source and length."""
     documents = read_table(spark, data_dir, "documents")
-    sharded = sharding.shard_along_curve(documents, ["lang", "source", "n_chars"], n_shards=40)
+    sharded = sharding.shard_along_curve(documents, ["lang", "source", "n_chars"], n_shards=40, size=F.col("n_chars"))
     content = F.coalesce("text", F.lit("")).cast("binary")
     return sharded.select(
         "doc_id",

@@ -6,11 +6,12 @@ on the curve, and the order is cut into runs. The full rows are shuffled once. N
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import ArrayType, NumericType, TimestampType
 
 from tastemap.llm.frames import let, literal_array, unused_name
 from tastemap.llm.hilbert import hilbert_key
@@ -20,6 +21,14 @@ from tastemap.workspace import stored
 # The first value of every cell becomes part of the query plan, so a dimension has at most 2^16 cells.
 MAX_BITS = 16
 
+# Rows of known size are sorted in ranges of about this many bytes. Where each range begins becomes part of the query
+# plan, so beyond the most ranges they grow instead.
+RANGE_BYTES, MAX_RANGES = 2**25, 2**15
+
+# The ranges are cut from a sample of about this many rows each, and 2^20 at most. It affects no result.
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 400, 2**20
+_ROW_OVERHEAD_BYTES = 64
+
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33
 
@@ -31,12 +40,16 @@ def shard_along_curve(
     weight: Column | None = None,
     id_column: str = "doc_id",
     n_bits: int = 8,
+    size: Column | None = None,
 ) -> DataFrame:
     """``rows`` with their ``curve_key``, their ``shard`` from 0 and their gapless ``slot`` in it from 0.
 
     Without ``weight``, the shards' row counts are at most one apart. With it, each shard's total is within one
     row's weight of the mean; a weight that is null or below 1 counts as 1.
 
+    ``size`` estimates a row's bytes; null or negative counts as 0. It changes no result, but gives the sorting tasks
+    equal bytes rather than equal rows. Pass it where a dimension is the length, as the curve then gathers long rows.
+
     A null in a dimension sorts before all values. Ties on the curve are ordered by ``id_column`` and may be
     cut anywhere, so a hot value spans shards and tasks. Repeated rows get neighbouring slots. With fewer rows
     than shards, some shards stay empty, and an empty table stays empty. All other columns are carried along unread,
@@ -49,9 +62,11 @@ def shard_along_curve(
         F.struct("*").alias("row"),
         F.col(id_column).alias("id"),
         F.greatest(F.lit(weight).cast("long"), F.lit(1)).alias("weight"),
+        (F.greatest(F.lit(size).cast("double"), F.lit(0)) + _ROW_OVERHEAD_BYTES).alias("size"),
         key.alias("curve_key"),
     )
-    ordered = keyed.repartitionByRange("curve_key", "id").sortWithinPartitions("curve_key", "id")
+    ranged = keyed.drop("size").repartitionByRange("curve_key", "id") if size is None else _in_even_ranges(keyed)
+    ordered = ranged.sortWithinPartitions("curve_key", "id")
     numbered = stored(ordered.withColumn("number", F.monotonically_increasing_id()), "curve-order")
     numbered = numbered.withColumn("part", F.shiftright("number", _ROW_BITS))
 
@@ -98,20 +113,45 @@ def _cells(rows: DataFrame, dimensions: Sequence[str], n_bits: int) -> list[Colu
 
 
 def _step_function(value: Column, steps: Sequence[tuple[object, int]], kind: str) -> Column:
-    """The cell of the last step that begins at or below ``value``, by binary search; 0 if there is none."""
+    """The cell of the last step that begins at or below ``value``; 0 if there is none."""
     begins = literal_array([begin for begin, _ in steps], kind)
     cells = literal_array([0, *[cell for _, cell in steps]], "int")
-    strides = literal_array([1 << power for power in reversed(range(len(steps).bit_length()))], "int")
+    return cells[_n_reached(value, begins, len(steps))]
+
+
+def _n_reached(value: Column, begins: Column, n_begins: int) -> Column:
+    """How many of the ascending ``begins`` are at or below ``value``, by binary search."""
+    strides = literal_array([1 << power for power in reversed(range(n_begins.bit_length()))], "int")
 
     def search(sought: Column) -> Column:
         def advance(n_passed: Column, stride: Column) -> Column:
             return F.when(F.get(begins, n_passed + stride - 1) <= sought, n_passed + stride).otherwise(n_passed)
 
-        return cells[F.aggregate(strides, F.lit(0), advance)]
+        return F.aggregate(strides, F.lit(0), advance)
 
     return let(value, search)
 
 
+def _in_even_ranges(keyed: DataFrame) -> DataFrame:
+    """Partition by ranges of ``curve_key`` and ``id`` of about equal ``size``, cut from a sample drawn by size."""
+    total = keyed.agg(F.sum("size")).first()[0] or 1.0
+    n_ranges = math.ceil(min(MAX_RANGES, max(total / RANGE_BYTES, keyed.sparkSession.sparkContext.defaultParallelism)))
+    chance = F.col("size") * (min(n_ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES) / total)
+    place = F.struct("curve_key", "id")
+    sample = keyed.select(place.alias("place"), chance.alias("chance")).where(F.rand(0) < F.col("chance"))
+
+    # A row that is sure to be drawn stands for its own bytes, and any other for the mean bytes between two draws.
+    stands_for = F.greatest("chance", F.lit(1.0))
+    in_order = Window.partitionBy(F.lit(0)).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.sum(stands_for).over(in_order) - stands_for) / F.sum(stands_for).over(Window.partitionBy(F.lit(0)))
+    numbered = sample.withColumn("range", F.floor(before * n_ranges)).where(F.col("range") > 0)
+    firsts = numbered.groupBy("range").agg(F.min("place").alias("place"))
+    listed, n_begins = firsts.agg(F.to_json(F.sort_array(F.collect_list("place"))), F.count("*")).first()
+
+    begins = F.from_json(F.lit(listed), ArrayType(sample.schema["place"].dataType))
+    return keyed.drop("size").repartitionById(n_begins + 1, _n_reached(place, begins, n_begins))
+
+
 def _runs(numbered: DataFrame, n_shards: int) -> DataFrame:
     """Per sorted partition, the ``runs`` of its rows that go to one shard."""
     weights = numbered.select("part", "number", "weight")

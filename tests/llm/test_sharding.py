@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.llm import sharding
 from tastemap.llm.hilbert import hilbert_key
 from tastemap.llm.sharding import shard_along_curve, shard_ranges, write_shards
 from tastemap.sources.tables import from_rows
@@ -91,7 +92,33 @@ def test_shards_are_compact_in_every_dimension_and_written_in_order(spark, confi
     assert sorted(row.slot for row in slots) == list(range(256))
 
 
-@pytest.mark.parametrize("n_rows", [0, 3])
-def test_fewer_rows_than_shards(spark, n_rows):
-    rows = shard_along_curve(from_rows(spark, odd_rows()[:n_rows], SCHEMA), ["source", "score"], n_shards=40).collect()
+@pytest.mark.parametrize("id_column", ["doc_id", "text"])
+def test_sizes_change_no_result(spark, monkeypatch, id_column):
+    def places(size):
+        sharded = shard_along_curve(given, ["source", "score"], n_shards=7, id_column=id_column, size=size)
+        return sorted(sharded.select("shard", "slot", "curve_key", id_column).collect())
+
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 2_000)
+    given = from_rows(spark, odd_rows(), SCHEMA)
+    assert places(F.length("text") - 5) == places(None)
+
+
+def test_sorting_tasks_get_equal_bytes_although_long_rows_are_neighbours(spark, monkeypatch):
+    def measuring(ordered, purpose):
+        assert not re.search("Python|Pandas|InArrow", plan_of(ordered))
+        n_bytes.extend(row[1] for row in ordered.groupBy(F.spark_partition_id()).agg(F.sum("row.length")).collect())
+        return stored(ordered, purpose)
+
+    n_bytes, stored = [], sharding.stored
+    monkeypatch.setattr(sharding, "stored", measuring)
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 10**7)
+    given = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 20 = 0, 100000, 100 + id % 500) AS length")
+    shard_along_curve(given, ["length"], n_shards=4, size=F.col("length"))
+    assert len(n_bytes) == 11 and max(n_bytes) < 1.1 * 10**7
+
+
+@pytest.mark.parametrize("n_rows, is_sized", [(0, False), (3, False), (0, True), (3, True)])
+def test_fewer_rows_than_shards(spark, n_rows, is_sized):
+    given, size = from_rows(spark, odd_rows()[:n_rows], SCHEMA), F.length("text") if is_sized else None
+    rows = shard_along_curve(given, ["source", "score"], n_shards=40, size=size).collect()
     assert len({row.shard for row in rows}) == n_rows and all(row.slot == 0 for row in rows)
