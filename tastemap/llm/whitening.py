@@ -4,10 +4,13 @@ The covariance is found by polarisation. Since Var(a + b) = Var(a) + Var(b) + 2
 every dimension and of every sum of two dimensions yield all cross-covariances. That difference would lose its digits in
 floating point, so vectors are integers and every sum is exact, whatever their number, offset or partitioning. Each
 covariance is rounded once, before the eigendecomposition. Only those d(d + 1) / 2 sums ever leave the executors.
+
+Being exact, the moments of batches can be added and subtracted, so a refit reads only the vectors that came or went.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
@@ -15,12 +18,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.batches import offsets_of, structs_of
 from tastemap.llm.frames import with_fields
 from tastemap.llm.vectors import is_finite_vector
+from tastemap.sources import files
 
 # A component with a smaller share of the first one's variance is rounding noise, which can't be scaled to variance 1.
 MIN_RELATIVE_VARIANCE = 1e-11
@@ -74,11 +78,43 @@ class Moments:
         np.fill_diagonal(products, singles)
         return cls(n, sums, products)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Moments:
+        """Read what :meth:`save` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        sums, products = (np.array(saved[name], dtype=object) for name in ("sums", "products"))
+        return cls(saved["n"], sums, products.reshape(len(sums), len(sums)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the moments to a new JSON file, digit for digit."""
+        files.write_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist))
+
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of the vectors of both, which must have the same length unless one has none."""
+        return self._combined(other, 1)
+
+    def __sub__(self, other: Moments) -> Moments:
+        """The moments without the vectors of ``other``, which must be among them."""
+        return self._combined(other, -1)
+
     @property
     def covariance(self) -> np.ndarray:
         """The covariance with divisor n, each entry rounded once."""
         return (self.products / max(self.n, 1) ** 3).astype(float)
 
+    def _combined(self, other: Moments, sign: int) -> Moments:
+        n, parts = self.n + sign * other.n, [(factor, part) for factor, part in ((1, self), (sign, other)) if part.n]
+        if n < 0 or len({len(part.sums) for _, part in parts}) > 1:
+            raise ValueError("the vectors must have one length, and no more can be taken away than there are")
+        if not n:
+            return Moments(0, np.zeros(0, dtype=object), np.zeros((0, 0), dtype=object))
+        sums = sum(factor * part.sums for factor, part in parts)
+        around_origin = sum(factor * part._around_origin() for factor, part in parts)
+        return Moments(n, sums, n * n * around_origin - n * np.outer(sums, sums))
+
+    def _around_origin(self) -> np.ndarray:
+        return (self.products + self.n * np.outer(self.sums, self.sums)) // self.n**2
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -103,7 +139,11 @@ class Whitening:
         give no component, so one vector or an empty table gives none. Among components of equal variance, any
         orthonormal choice is made, but the same one however the rows are partitioned.
         """
-        moments = Moments.of(vectors, column)
+        return cls.of(Moments.of(vectors, column), n_components)
+
+    @classmethod
+    def of(cls, moments: Moments, n_components: int | None = None) -> Whitening:
+        """What :meth:`fit` gives for the vectors with these moments."""
         covariance = moments.covariance
         variances, directions = np.linalg.eigh(covariance)
         varying = np.flatnonzero(variances > MIN_RELATIVE_VARIANCE * variances.max(initial=0))[::-1][:n_components]
@@ -112,6 +152,18 @@ class Whitening:
             component *= np.sign(component[np.abs(component).argmax()])
         return cls(moments.n, moments.sums, components, variances[varying], float(covariance.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Read what :meth:`save` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        sums, variances = np.array(saved["sums"], dtype=object), np.array(saved["variances"])
+        components = np.array(saved["components"]).reshape(len(variances), len(sums))
+        return cls(saved["n"], sums, components, variances, saved["total_variance"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the transform to a new JSON file, so that later vectors can be put into the same space."""
+        files.write_text(spark, path, json.dumps(vars(self), default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

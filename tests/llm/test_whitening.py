@@ -55,6 +55,34 @@ def test_partitioning_changes_no_bit_of_the_model(spark):
     assert np.array_equal(one.components, other.components) and one.explained == pytest.approx([1 / 3] * 3)
 
 
+def fields_of(fitted) -> dict:
+    return {name: (np.shape(value), np.asarray(value).tolist()) for name, value in vars(fitted).items()}
+
+
+def test_batches_add_up_to_the_whole_and_can_be_taken_away(spark):
+    old, new = correlated(50, 4, offset=2**61), correlated(7, 4, spread=2**40, offset=-(2**61))
+    first, second, both = (Moments.of(table_of(spark, part)) for part in (old, new, np.concatenate([old, new])))
+    nothing = both - both
+    assert fields_of(first + second) == fields_of(nothing + both - nothing) == fields_of(both)
+    assert fields_of(both - second) == fields_of(first) and not len(Whitening.of(nothing).components)
+    assert fields_of(Whitening.of(both - second, 2)) == fields_of(Whitening.fit(table_of(spark, old), 2))
+    with pytest.raises(ValueError, match="taken away"):
+        second - first
+    with pytest.raises(ValueError, match="one length"):
+        first + Moments.of(table_of(spark, [[1]]))
+
+
+@pytest.mark.parametrize("n", [0, 1, 30])
+def test_saved_moments_and_transforms_come_back_bit_for_bit(spark, tmp_path, n):
+    vectors = table_of(spark, correlated(n, 3, offset=2**62))
+    moments = Moments.of(vectors)
+    for name, fitted in {"moments": moments, "transform": Whitening.of(moments, 2)}.items():
+        fitted.save(spark, f"{tmp_path}/{name}.json")
+        loaded = type(fitted).load(spark, f"{tmp_path}/{name}.json")
+        assert fields_of(loaded) == fields_of(fitted)
+    assert sorted(loaded.apply(vectors).collect()) == sorted(fitted.apply(vectors).collect())
+
+
 def test_the_identity_error_shows_vectors_that_have_drifted(spark):
     vectors = correlated(200, 4)
     drifted = Whitening.fit(table_of(spark, vectors)).apply(table_of(spark, 2 * vectors + 1000))
