@@ -349,6 +349,18 @@ def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     return with_fields(documents, _rewritten(F.col("text"), key, formats, direction=-1))
 
 
+def key_from_texts(documents: DataFrame) -> str:
+    """A key for a corpus whose owner has none: a digest of all its texts, personal values included.
+
+    The same texts give the same key in any order and partitioning. To derive it from the pseudonymized corpus, one
+    must guess all replaced values at once, which is feasible only if there are a mere handful. Repeated texts each
+    count and null ones don't; an empty table has a key too.
+    """
+    digests = documents.select(F.sha2("text", 256).alias("digest"))
+    words = [F.conv(F.substring("digest", first, 16), 16, 10).cast("decimal(28, 0)") for first in range(1, 64, 16)]
+    return ":".join(str(total or 0) for total in digests.agg(*map(F.sum, words)).first())
+
+
 def feistel(digits: Column, radices: Column, key: Column, direction: int = 1) -> Column:
     """A keyed permutation of all digit vectors with these radices, or with ``direction`` -1 its inverse.
 

@@ -44,7 +44,8 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal numbers, addresses and dates."""
     documents = read_table(spark, data_dir, "documents")
-    return pseudonyms.pseudonymize(documents, settings.pseudonym_key(spark)).select("doc_id", "text", "n_pseudonyms")
+    key = settings.pseudonym_key(documents)
+    return pseudonyms.pseudonymize(documents, key).select("doc_id", "text", "n_pseudonyms")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

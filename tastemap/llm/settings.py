@@ -2,7 +2,9 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+
+from tastemap.llm.pseudonyms import key_from_texts
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 WINDOW_WORDS = 13
@@ -11,12 +13,11 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 # Spark redacts the values of settings with "secret" in their name.
 PSEUDONYM_KEY_SETTING = "spark.tastemap.pseudonyms.secret"
-_TRIAL_KEY = "a public key for trial runs"
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a public key is used and a warning is logged."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+def pseudonym_key(documents: DataFrame) -> str:
+    """The session's key for pseudonyms. Without one, a key is derived from the texts and a warning is logged."""
+    key = documents.sparkSession.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
-        logging.getLogger(__name__).warning("%s isn't set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    return key or _TRIAL_KEY
+        logging.getLogger(__name__).warning("%s isn't set, so pseudonyms differ by corpus", PSEUDONYM_KEY_SETTING)
+    return key or key_from_texts(documents)

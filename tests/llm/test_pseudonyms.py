@@ -8,7 +8,8 @@ from ipaddress import ip_address
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.llm.pseudonyms import feistel, pseudonymize, restore
+from tastemap.llm import settings
+from tastemap.llm.pseudonyms import feistel, key_from_texts, pseudonymize, restore
 from tests.llm import plain_pseudonyms
 from tests.llm.corpus import assert_clashing_columns_kept, documents_of, plan_of, with_clashing_columns
 
@@ -110,3 +111,25 @@ def test_odd_rows_and_invalid_values_are_left_alone(spark, pseudonyms):
     assert [(row.text, row.n_pseudonyms) for row in rows] == expected
     assert_clashing_columns_kept(rows)
     assert pseudonymize(documents_of(spark, []), KEY).collect() == []
+
+
+def test_a_derived_key_depends_on_all_texts_and_nothing_else(spark):
+    texts = [*VALUES, "", "long " * 100_000]
+    key = key_from_texts(documents_of(spark, texts))
+    assert key == key_from_texts(with_clashing_columns(documents_of(spark, [None, *texts[::-1]])).coalesce(1))
+    changed = [[], texts[1:], [*texts, CARDS[0], CARDS[0]], [*texts[:-1], f"{texts[-1]}!"]]
+    assert len({key, *[key_from_texts(documents_of(spark, others)) for others in changed]}) == len(changed) + 1
+
+
+def test_a_derived_key_cannot_be_derived_from_the_result(spark):
+    documents = documents_of(spark, CARDS)
+    key = settings.pseudonym_key(documents)
+    hidden = documents_of(spark, [row.text for row in pseudonymize(documents, key).collect()])
+    assert {row.text for row in restore(hidden, key).collect()} == set(CARDS)
+    assert not {row.text for row in restore(hidden, settings.pseudonym_key(hidden)).collect()} & set(CARDS)
+
+
+def test_the_key_of_the_session_comes_first(spark):
+    session = spark.newSession()
+    session.conf.set(settings.PSEUDONYM_KEY_SETTING, KEY)
+    assert settings.pseudonym_key(documents_of(session, CARDS)) == KEY
