@@ -53,7 +53,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str | None = None) -> DataFrame:
     """Replace personal numbers, addresses and dates with keyed pseudonyms. Null and empty texts stay as they are."""
-    return _with_new_text(pseudonyms.pseudonymize(_wrapped(docs), key or settings.pseudonym_key(spark)), docs.columns)
+    return _with_new_text(pseudonyms.pseudonymize(_wrapped(docs), key or settings.pseudonym_key(docs)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +75,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. The ``key`` for the pseudonyms is the session's unless one is given.
+    """Apply the stages to the folder's documents.
 
+    Without a ``key``, the pseudonyms take the session's, or else one derived from the texts that reach their stage.
     Each result is written to the shared folder and read back. It is removed once the next one has been written.
     """
     path = f"{working_folder(spark, 'packed')}/table"
