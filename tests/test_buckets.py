@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.names import PAIR
-from tastemap.operators import joins, minhash
+from tastemap.operators import buckets, joins, minhash
 from tastemap.operators.audiences import Audiences, most_in_common
 from tastemap.operators.buckets import bucket_mates, shared_buckets
 from tastemap.operators.lsh import LshIndex
@@ -38,13 +38,24 @@ def cells(spark, raters):
 
 
 @pytest.fixture(scope="module")
-def n_candidates(cells):
-    bands = np.array([row.signature for row in minhash.hashed_signatures(cells).collect()]).reshape(-1, 50, 2)
-    return sum((bands[:n] == bands[n]).all(axis=2).any(axis=1).sum() for n in range(len(bands)))
+def candidates(cells):
+    """Per business, the others with which it agrees in some band."""
+    items, signatures = map(np.array, zip(*minhash.hashed_signatures(cells).collect()))
+    bands = signatures.reshape(-1, 50, 2)
+    agreeing = [set(items[(bands == own).all(axis=2).any(axis=1)].tolist()) for own in bands]
+    return {item: others - {item} for item, others in zip(items.tolist(), agreeing)}
 
 
-@pytest.mark.parametrize(("tile_rows", "most_tiles"), [(256, 4096), (4, 4096), (1, 3)])
-def test_every_pair_meets_once_and_knows_its_bands(spark, monkeypatch, tile_rows, most_tiles):
+@pytest.fixture(scope="module")
+def n_candidates(candidates):
+    return sum(map(len, candidates.values())) // 2
+
+
+@pytest.mark.parametrize(
+    ("tile_rows", "most_tiles", "n_flags"), [(256, 4096, 63), (4, 4096, 63), (4, 4096, 3), (4, 4096, 0), (1, 3, 63)]
+)
+def test_every_pair_meets_once_and_knows_its_bands(spark, monkeypatch, tile_rows, most_tiles, n_flags):
+    monkeypatch.setattr(buckets, "N_FLAGS", n_flags)
     monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(joins, "MAX_TILES_PER_SIDE", most_tiles)
     draw = random.Random(8)
@@ -55,6 +66,14 @@ def test_every_pair_meets_once_and_knows_its_bands(spark, monkeypatch, tile_rows
     assert_rows(mates, [pair for pair in agreeing if pair[2]])
 
 
+def test_more_crowded_buckets_than_flags(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 2)
+    rows = [(item, 0, band) for item in "abc" for band in range(70)] + [("d", 0, 69)]
+    businesses = shared_buckets(from_rows(spark, rows, "business_id string, hash_1 long, band int"))
+    assert businesses.agg(F.max("flags")).first()[0] == 2**63 - 1
+    assert_rows(bucket_mates(businesses), [(a, b, 1 if b == "d" else 70) for a, b in combinations("abcd", 2)])
+
+
 def test_the_tiles_of_one_group_are_spread_over_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 10)
     rows = spark.range(200).selectExpr("string(id) AS business_id", "id div 200 AS key", "200 AS size")
@@ -87,6 +106,18 @@ def test_a_search_keeps_only_what_can_be_similar(spark, raters, cells, n_candida
     assert max(per_stage) < n_candidates / 6 and search.shortlist().count() < n_candidates / 50
 
 
+@pytest.mark.parametrize("k", [1, 10])
+def test_nearest_lists_verify_few_candidates_and_lose_none(raters, cells, candidates, n_candidates, k):
+    expected = []
+    for item, others in candidates.items():
+        own = raters[item]
+        ranked = sorted((-len(own & raters[other]) / len(own | raters[other]), other) for other in others)
+        expected += [(item, rank, other, -value) for rank, (value, other) in enumerate(ranked[:k], start=1)]
+    index = LshIndex.hashed(cells)
+    assert_rows(index.nearest_items(k).drop("n_common"), expected)
+    assert index.contenders(k).count() < n_candidates / 4
+
+
 @pytest.mark.parametrize(("users", "n_pairs"), [({}, 0), ({"a": "1", "b": "2"}, 0), ({"a": "1", "b": "1"}, 1)])
 def test_without_a_shared_bucket_only_copies_are_candidates(spark, users, n_pairs):
     index = LshIndex.hashed(rated_cells(ratings_by_item(spark, users)))
