@@ -22,6 +22,7 @@ from tastemap.llm.frames import let, literal_array
 from tastemap.llm.piece_table import PieceTable
 from tastemap.llm.piece_words import WordCutter
 from tastemap.operators.joins import shuffle_partitions
+from tastemap.workspace import stored
 
 _SLICE_BYTES = 2**21
 _WORDS_PER_REQUEST = 2**20
@@ -29,16 +30,18 @@ _WORDS_PER_REQUEST = 2**20
 _LATTICE_SPREAD = 3
 
 
-def encode(documents: DataFrame, table: PieceTable) -> DataFrame:
+def encode(documents: DataFrame, table: PieceTable, is_stored: bool = False) -> DataFrame:
     """Per row: ``doc_id``, ``text`` and the ``ids`` that SentencePiece gives the text.
 
     A null text has null ids, and an empty one none. Unknown characters become bytes. Texts and words of any length
     are encoded exactly. Of paths with equal scores, the one with the longer last piece wins. Every row is encoded,
     repeated or not and whatever its id. Other columns are ignored, and an empty table gives an empty result.
 
-    ``documents`` is read twice, and must put each row into the same partition both times, as a stored table does.
+    The texts are read twice and must fall into the same partitions both times, so they are stored first. Pass
+    ``is_stored`` to save that copy where ``documents`` comes straight from files.
     """
-    texts = documents.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = (texts if is_stored else stored(texts, "texts")).select(F.spark_partition_id().alias("part"), "*")
     pairs = np.array(table.inner_pairs(), dtype=np.int32).reshape(-1, 2)
     scores = documents.sparkSession.sparkContext.broadcast(dict(table.scores))
     new_cutter = partial(WordCutter, pairs, scores, table.max_length, table.is_bpe)
@@ -204,7 +207,7 @@ def _spelled_out(documents: pa.RecordBatch, answers: pa.RecordBatch, cutter: Wor
     entries = np.full(len(words.dictionary) + 1, -1)
     entries[pc.index_in(answers["word"].cast(pa.string()), words.dictionary).fill_null(-1)] = np.arange(len(answers))
     if (entries[:-1] < 0).any():
-        raise RuntimeError("the documents moved between partitions from one reading to the next; store them first")
+        raise RuntimeError("the documents moved between partitions from one reading to the next; unset is_stored")
     spelled = answers["ids"].take(entries[:-1]).cast(pa.list_(pa.int32())).take(words.indices)
     ids = lists_of(spelled.flatten(), np.diff(spelled.offsets.to_numpy()[first_words]))
     ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=documents["text"].is_null())

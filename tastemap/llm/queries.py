@@ -125,7 +125,7 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's SentencePiece ids, and whether decoding them gives the text back."""
     table = PieceTable.load(tokenizer_path(settings.PIECE_MODEL))
-    encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), table)
+    encoded = piece_lattice.encode(read_table(spark, data_dir, "documents"), table, is_stored=True)
     round_trips = piece_lattice.decode(F.col("ids"), table).eqNullSafe(F.col("text"))
     return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trips.alias("round_trips"))
 

@@ -64,6 +64,14 @@ def test_a_unigram_table_gets_the_best_path(spark):
         assert row.decoded == row.text
 
 
+def test_rows_that_move_between_partitions_with_every_reading(spark, table):
+    draw = random.Random(4)
+    texts = [prose(draw, 10) for _ in range(40)]
+    moving = documents_of(spark, texts).repartition(3, F.expr("reflect('java.lang.Math', 'random')"))
+    model = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    assert [row.ids for row in sorted(encode(moving, table).collect())] == model.encode(texts)
+
+
 def test_odd_rows(spark, table):
     texts = [None, "twice", "twice", "ab" * 20_000, "a▁b"]
     rows = round_trip(with_clashing_columns(documents_of(spark, texts, [None, 1, 1, 2, 3])), table)
