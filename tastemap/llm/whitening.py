@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm.batches import offsets_of, structs_of
+from tastemap.llm.batches import lists_of, offsets_of, structs_of
 from tastemap.llm.frames import with_fields
 from tastemap.llm.vectors import is_finite_vector
 from tastemap.sources import files
@@ -33,6 +34,7 @@ _BLOCK_VALUES = 2**17
 # Exact sums travel as digits of this many bits, which Spark can add up over billions of tasks without overflow.
 _DIGIT_BITS = 30
 _MOST_DECIMAL_DIGITS = 38
+_NO_LENGTH = -1
 
 
 def quantized(name: str, scale: float = 2.0**16) -> Column:
@@ -54,14 +56,12 @@ class Moments:
     @classmethod
     def of(cls, vectors: DataFrame, column: str = "embedding") -> Moments:
         """Two passes: one for the mean, and one for the squares around it."""
-        if vectors.schema[column].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
-            raise TypeError(f"{column} must hold integer vectors; see quantized()")
-        n, sums = _commonest_sums(vectors.where(is_finite_vector(column)).select(F.col(column).alias("x")))
+        lists = vectors.select(_integers(vectors, column))
+        n, sums = _commonest_sums(lists)
         if not n:
             return cls(0, sums, np.zeros((0, 0), dtype=object))
         centre, rest = sums // n, sums % n
-        fitting = vectors.where(_fits(column, len(sums))).select(F.col(column).cast("array<long>"))
-        digits = fitting.mapInArrow(partial(_sum_squares, centre=centre), "cell long, place long, digit long")
+        digits = lists.mapInArrow(partial(_sum_squares, centre=centre), "cell long, place long, digit long")
         totals = digits.groupBy("cell", "place").agg(F.sum("digit")).toArrow()
 
         rows, columns = np.triu_indices(len(sums))
@@ -180,14 +180,12 @@ class Whitening:
         def whiten(lists: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._whitened(block) for block in _blocks(lists, len(self.sums))])
 
-        fitting = F.when(_fits(column, len(self.sums)), F.col(column).cast("array<long>"))
         result = f"whitened array<double>, deviation decimal({_MOST_DECIMAL_DIGITS}, 0)"
-        return with_fields(vectors, F.arrow_udf(whiten, result)(fitting))
+        return with_fields(vectors, F.arrow_udf(whiten, result)(_integers(vectors, column)))
 
     def _whitened(self, lists: pa.Array) -> pa.StructArray:
-        n, is_null = max(self.n, 1), lists.is_null()
-        is_valid, rest = ~is_null.to_numpy(zero_copy_only=False), self.sums % n
-        offsets = _offsets(lists.drop_null(), self.sums // n, largest_factor=n)
+        n, is_valid = max(self.n, 1), _lengths(lists) == len(self.sums)
+        offsets, rest = _offsets(lists.filter(is_valid), self.sums // n, largest_factor=n), self.sums % n
         projected = (offsets.astype(float) - (rest / n).astype(float)) @ self.components.T / np.sqrt(self.variances)
         ends = pa.array(offsets_of(is_valid * len(self.components)), pa.int32())
 
@@ -196,7 +194,7 @@ class Whitening:
         deviation = np.full(len(lists), None)
         deviation[is_valid] = [Decimal(value) if value < 10**_MOST_DECIMAL_DIGITS else None for value in exact]
         return structs_of(
-            whitened=pa.ListArray.from_arrays(ends, projected.ravel(), mask=is_null),
+            whitened=pa.ListArray.from_arrays(ends, projected.ravel(), mask=pa.array(~is_valid)),
             deviation=pa.array(deviation, pa.decimal128(_MOST_DECIMAL_DIGITS, 0)),
         )
 
@@ -224,15 +222,41 @@ def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     return covariance.agg(F.max(F.abs(covariance[1] - identity))).first()[0]
 
 
-def _fits(column: str, n_dimensions: int) -> Column:
-    return is_finite_vector(column) & (F.size(column) == n_dimensions) & F.lit(n_dimensions > 0)
+def _integers(vectors: DataFrame, column: str) -> Column:
+    if vectors.schema[column].dataType.elementType.typeName() not in ("byte", "short", "integer", "long"):
+        raise TypeError(f"{column} must hold integer vectors; see quantized()")
+    return F.col(column)
 
 
-def _commonest_sums(vectors: DataFrame) -> tuple[int, np.ndarray]:
-    """The number and the exact sum of those vectors ``x`` that have the commonest length."""
-    entries = vectors.select(F.size("x").alias("length"), F.posexplode("x"))
-    total = F.sum(F.col("col").cast(f"decimal({_MOST_DECIMAL_DIGITS}, 0)")).alias("total")
-    totals = entries.groupBy("length", "pos").agg(F.count("*").alias("n"), total)
+def _lengths(lists: pa.Array) -> np.ndarray:
+    """Each vector's length; ``_NO_LENGTH`` if it is null or empty, or holds a null."""
+    lengths, entries = pc.list_value_length(lists).fill_null(0).to_numpy(), lists.flatten()
+    is_whole = lengths > 0
+    if entries.null_count:
+        is_whole[np.repeat(np.arange(len(lists)), lengths)[entries.is_null().to_numpy(zero_copy_only=False)]] = False
+    return np.where(is_whole, lengths, _NO_LENGTH)
+
+
+def _matrix(lists: pa.Array, n_dimensions: int) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.int64, copy=False).reshape(len(lists), n_dimensions)
+
+
+def _sum_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and length, the number of vectors and their sum, added up in halves that can't overflow."""
+    for batch in batches:
+        lengths = _lengths(batch[0])
+        for length in np.setdiff1d(lengths, _NO_LENGTH):
+            vectors = _matrix(batch[0].filter(lengths == length), length)
+            high, low = (half.sum(axis=0).astype(object) for half in (vectors >> 32, vectors & 0xFFFFFFFF))
+            sums = pa.array((high << 32) + low, pa.decimal128(_MOST_DECIMAL_DIGITS, 0))
+            yield pa.record_batch({"n": [len(vectors)], "sums": lists_of(sums, [length])})
+
+
+def _commonest_sums(lists: DataFrame) -> tuple[int, np.ndarray]:
+    """The number and the exact sum of those vectors that have the commonest length."""
+    parts = lists.mapInArrow(_sum_by_length, f"n long, sums array<decimal({_MOST_DECIMAL_DIGITS}, 0)>")
+    entries = parts.select("n", F.size("sums").alias("length"), F.posexplode("sums"))
+    totals = entries.groupBy("length", "pos").agg(F.sum("n").alias("n"), F.sum("col").alias("total"))
     by_length = totals.groupBy("length", "n").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).alias("sums"))
     n, sums = by_length.orderBy(F.desc("n"), F.desc("length")).select("n", "sums.total").first() or (0, [])
     return n, np.array([int(value) for value in sums], dtype=object)
@@ -249,7 +273,7 @@ def _offsets(lists: pa.Array, centre: np.ndarray, largest_factor: int = 1) -> np
     They are 64-bit integers if no sum of their products with each other, or with numbers up to ``largest_factor``, can
     overflow, and Python integers otherwise.
     """
-    vectors = lists.flatten().to_numpy().reshape(len(lists), len(centre))
+    vectors = _matrix(lists, len(centre))
     if not vectors.size:
         return vectors
     reach = max(*(vectors.max(axis=0).astype(object) - centre), *(centre - vectors.min(axis=0).astype(object)))
@@ -261,7 +285,7 @@ def _sum_squares(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Itera
     """A task's sums of squares around ``centre``: of each dimension, followed by its sums with all later ones."""
     totals = np.zeros(len(centre) * (len(centre) + 1) // 2, dtype=object)
     for batch in batches:
-        for block in _blocks(batch[0], len(centre)):
+        for block in _blocks(batch[0].filter(_lengths(batch[0]) == len(centre)), len(centre)):
             dimensions, squares = np.ascontiguousarray(_offsets(block, centre).T), []
             for first, dimension in enumerate(dimensions):
                 paired = dimensions[first:] + dimension

@@ -95,6 +95,21 @@ def test_floats_are_quantized_first(spark):
     assert [row.embedding for row in sorted(integers.collect())] == [[1, -2], None, None, None]
     with pytest.raises(TypeError, match="quantized"):
         Whitening.fit(floats)
+    with pytest.raises(TypeError, match="quantized"):
+        Whitening.fit(integers).apply(floats)
+
+
+@pytest.mark.parametrize(("element", "n_bits"), [("byte", 8), ("int", 32), ("long", 64)])
+def test_the_extremes_of_an_integer_type(spark, element, n_bits):
+    lowest, highest = -(2 ** (n_bits - 1)), 2 ** (n_bits - 1) - 1
+    rows = [[lowest, highest], [lowest, lowest], [highest, 3], [lowest, highest]]
+    vectors = vectors_of(spark, list(enumerate(rows)), element).coalesce(1)
+    moments, exact = Moments.of(vectors), np.array(rows, dtype=object)
+    centred = len(rows) * exact - exact.sum(axis=0)
+    assert moments.sums.tolist() == exact.sum(axis=0).tolist()
+    assert moments.products.tolist() == (centred.T @ centred).tolist()
+    whitened = np.array([row.whitened for row in Whitening.of(moments).apply(vectors).collect()])
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(2))
 
 
 def test_odd_rows(spark):
