@@ -88,10 +88,11 @@ def baseline_comparison(cf: ItemCf, requests: DataFrame, business_profiles: Data
     """Errors of collaborative filtering, of its blend with the profile's stars, and of simple means."""
     mean = F.sum("total_stars") / F.sum("n_rows")
     rows = cf.predict(labelled(requests))
-    rows = lookup(rows, cf.matrix.groupBy(USER).agg(mean.alias("user_mean")), [USER], "left")
-    rows = lookup(rows, cf.matrix.groupBy(ITEM).agg(mean.alias("item_mean")), [ITEM], "left")
+    rows = lookup(rows, cf.histories.cells.groupBy(USER).agg(mean.alias("user_mean")), [USER], "left")
+    item_means = cf.histories.cells.groupBy(ITEM).agg(mean.alias("item_mean"))
+    rows = lookup(rows, cf.histories.items.decode(item_means, ITEM), [ITEM], "left")
     rows = lookup(rows, item_features(business_profiles).select(ITEM, "item_stars"), [ITEM], "left")
-    rows = rows.withColumn("global_mean", cf.matrix.agg(mean).scalar())
+    rows = rows.withColumn("global_mean", cf.histories.cells.agg(mean).scalar())
     rows = rows.fillna(DEFAULT_STARS, ["global_mean", "user_mean", "item_mean", "item_stars"])
     predictors = {
         "constant": F.lit(DEFAULT_STARS),
@@ -117,16 +118,18 @@ def parameter_sweep(
     """
     requests = labelled(requests).select(*CELL, "stars")
     each_min_common = F.explode(F.lit(list(min_commons)))
-    keys = [*CELL, "min_common"]
-    neighbors = cf.neighbors(requests, max(ks)).withColumn("min_common", each_min_common)
-    neighbors = neighbors.withColumn("thin", F.col("n_common") < F.col("min_common"))
-    ranked = top_k(neighbors, [*keys, "thin"], [F.desc("weight"), NEIGHBOR], max(ks))
-    votes = ranked.groupBy(*keys).agg(
-        F.bool_or("thin").alias("any_thin"),
-        *[item_cf.weighted_rating(~F.col("thin") & (F.col("rank") <= k)).alias(f"top_{k}") for k in ks],
-    )
+
+    def cast_votes(neighbors: DataFrame, keys: list[str]) -> DataFrame:
+        neighbors = neighbors.withColumn("min_common", each_min_common)
+        neighbors = neighbors.withColumn("thin", F.col("n_common") < F.col("min_common"))
+        ranked = top_k(neighbors, [*keys, "min_common", "thin"], [F.desc("weight"), NEIGHBOR], max(ks))
+        return ranked.groupBy(*keys, "min_common").agg(
+            F.bool_or("thin").alias("any_thin"),
+            *[item_cf.weighted_rating(~F.col("thin") & (F.col("rank") <= k)).alias(f"top_{k}") for k in ks],
+        )
+
     evidence = cf.with_fallbacks(requests).withColumn("min_common", each_min_common)
-    evidence = lookup(evidence, votes, keys, "left")
+    evidence = lookup(evidence, cf.summarize(requests, max(ks), cast_votes), [*CELL, "min_common"], "left")
 
     choices = [{"k": k, "on_no_overlap": policy} for k in ks for policy in (item_cf.USER_MEAN, item_cf.SKIP)]
     per_choice = as_rows(

@@ -14,25 +14,31 @@ with the requested one. The first matching branch gives the prediction:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import clamp, or_zero
+from tastemap.functions.columns import clamp
 from tastemap.names import CELL, DEFAULT_STARS, ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
-from tastemap.operators.joins import lookup, spread_join
+from tastemap.operators.codes import Codes
+from tastemap.operators.histories import Histories
+from tastemap.operators.joins import lookup, restrict, spread_join
 from tastemap.operators.matrix import rated_cells, rating_matrix, usable_ratings, user_mean_rating
+from tastemap.operators.neighbors import weighed_neighbors
 from tastemap.operators.ordering import top_k
 from tastemap.operators.overlap import RatersByActivity, mark_items, split_by_activity
-from tastemap.operators.pearson import co_ratings_for, weights_of
 from tastemap.operators.shortlist import shortlist_neighbors
 from tastemap.workspace import checkpoint
 
 USER_MEAN, SKIP = "user_mean", "skip"
 COLD_BRANCHES = ("cold_user", "cold_item")
 
+# The code of every requested business that has no rating.
+_UNRATED = -1
+
 
 @dataclass(frozen=True)
 class CfSettings:
@@ -63,37 +69,57 @@ class ItemCf:
     """
 
     def __init__(self, ratings: DataFrame, order: Column | str = "line_no") -> None:
-        self.matrix = checkpoint(rating_matrix(ratings, order))
-        self._raters = split_by_activity(self.matrix.select(*CELL, "stars"))
+        self.ratings, self._to_matrix = usable_ratings(ratings), partial(rating_matrix, order=order)
+        self.histories = Histories.of(self.ratings, self._to_matrix)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """The rating matrix under its real ids. Predictions don't need it, so it is computed on first use."""
+        return checkpoint(self.histories.items.decode(self.histories.cells, ITEM))
 
     def candidates(self, requests: DataFrame, k: int | None = None) -> DataFrame:
         """Per distinct requested pair, the user's other businesses as ``neighbor_id`` and ``stars``.
 
         With ``k``, those that can change neither the top ``k`` nor the fallback may be left out.
         """
-        return neighbor_candidates(rated_cells(requests), self._raters, k)
+        return neighbor_candidates(rated_cells(requests), split_by_activity(self.matrix.select(*CELL, "stars")), k)
 
     def neighbors(self, requests: DataFrame, k: int | None = None) -> DataFrame:
         """The :meth:`candidates` with ``n_common`` and ``weight``, which is null without a common rater.
 
         Each weight is computed once, however many requests need it.
         """
-        candidates = with_business_pair(self.candidates(requests, k))
-        weighed = lookup(candidates, self._weights(candidates, requests), PAIR, "left")
-        return weighed.select(*CELL, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars")
+        return self.summarize(requests, k, lambda neighbors, _: neighbors)
+
+    def summarize(
+        self, requests: DataFrame, k: int | None, summary: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """Reduce the :meth:`neighbors` of each pair where they are weighed, which spares shuffling them.
+
+        ``summary`` gets neighbours and the columns that identify a pair, which it must keep. It sees ``neighbor_id`` as
+        a code that sorts like the id.
+        """
+        pairs = rated_cells(requests).withColumn("requested_id", F.col(ITEM))
+        pairs = self._codes(requests).encode(pairs, ITEM, how="left").fillna({ITEM: _UNRATED})
+        parts = [summary(neighbors, [*CELL, "requested_id"]) for neighbors in self._weighed(pairs, k)]
+        rows = reduce(DataFrame.unionByName, parts).drop(ITEM).withColumnRenamed("requested_id", ITEM)
+        return self.histories.items.decode(rows, NEIGHBOR) if NEIGHBOR in rows.columns else rows
 
     def with_fallbacks(self, requests: DataFrame) -> DataFrame:
         """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
-        return with_fallbacks(requests, user_means(self.matrix), self.matrix)
+        return with_fallbacks(requests, self._means(requests), self._codes(requests).ids(ITEM))
 
     def top_neighbors(self, requests: DataFrame, k: int = CfSettings.k) -> DataFrame:
         """Per distinct pair, the ``k`` neighbours with a common rater that have the highest signed weights."""
-        overlapping = self.neighbors(requests, k).where(F.col("n_common") > 0)
-        return top_k(overlapping, CELL, [F.desc("weight"), NEIGHBOR], k)
+
+        def best(neighbors: DataFrame, keys: list[str]) -> DataFrame:
+            return top_k(neighbors.where(F.col("n_common") > 0), keys, [F.desc("weight"), NEIGHBOR], k)
+
+        return self.summarize(requests, k, best)
 
     def votes(self, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
         """:func:`cast_votes` for each distinct pair that has a neighbour."""
-        return cast_votes(self.neighbors(requests, settings.k), settings)
+        return self.summarize(requests, settings.k, lambda neighbors, keys: cast_votes(neighbors, settings, keys))
 
     def predict(self, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
         """Every row of ``requests`` with its ``prediction`` and ``branch``."""
@@ -102,13 +128,22 @@ class ItemCf:
 
     def overlap_fallbacks(self, requests: DataFrame, min_common: int = CfSettings.min_common) -> DataFrame:
         """The distinct pairs of the ``no_overlap`` branch, with their first thin neighbour and the mean."""
-        thin = self.neighbors(requests, k=1).where(F.col("n_common") < min_common)
-        blamed = thin.groupBy(*CELL).agg(F.min(NEIGHBOR).alias(NEIGHBOR))
-        known = self.with_fallbacks(blamed).where(F.col("item_known"))
+
+        def first_thin(neighbors: DataFrame, keys: list[str]) -> DataFrame:
+            return neighbors.where(F.col("n_common") < min_common).groupBy(keys).agg(F.min(NEIGHBOR).alias(NEIGHBOR))
+
+        known = self.with_fallbacks(self.summarize(requests, 1, first_thin)).where(F.col("item_known"))
         return known.select(*CELL, NEIGHBOR, F.col("mean_rating").alias("prediction"))
 
-    def _weights(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
-        return weights_of(co_ratings_for(candidates, requests, self._raters))
+    def _codes(self, requests: DataFrame) -> Codes:
+        return self.histories.items
+
+    def _means(self, requests: DataFrame) -> DataFrame:
+        return user_means(self.histories.cells)
+
+    def _weighed(self, pairs: DataFrame, k: int | None) -> list[DataFrame]:
+        histories = self.histories.keeping("stars")
+        return weighed_neighbors(pairs, histories, candidates_of_busy_users(pairs, histories.raters, k))
 
 
 def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | None = None) -> DataFrame:
@@ -118,14 +153,20 @@ def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | Non
     """
     candidates = lookup(pairs, raters.casual.withColumnRenamed(ITEM, NEIGHBOR), [USER])
     if raters.busy is not None:
-        if k is None:
-            of_busy_users = spread_join(pairs, raters.busy.withColumnRenamed(ITEM, NEIGHBOR), [USER])
-        else:
-            of_busy_users = shortlist_neighbors(pairs, raters, k)
-        candidates = candidates.unionByName(of_busy_users)
+        candidates = candidates.unionByName(candidates_of_busy_users(pairs, raters, k))
     return candidates.where(F.col(NEIGHBOR) != F.col(ITEM))
 
 
+def candidates_of_busy_users(pairs: DataFrame, raters: RatersByActivity, k: int | None) -> DataFrame | None:
+    """The busy users' part of :func:`neighbor_candidates`, which may still hold the requested business; else None."""
+    if raters.busy is None:
+        return None
+    pairs = checkpoint(restrict(pairs, raters.busy.select(USER)))
+    if k is None:
+        return spread_join(pairs, raters.busy.withColumnRenamed(ITEM, NEIGHBOR), [USER])
+    return shortlist_neighbors(pairs, raters, k)
+
+
 def with_business_pair(neighbors: DataFrame) -> DataFrame:
     """Add the canonical pair of the requested business and the neighbour, under which weights are kept."""
     return neighbors.withColumns({ITEM_1: F.least(ITEM, NEIGHBOR), ITEM_2: F.greatest(ITEM, NEIGHBOR)})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import or_zero
-from tastemap.workspace import checkpoint_measuring
+from tastemap.workspace import checkpoint, checkpoint_measuring
 
 # A table that grows with the data is broadcast only after it has been measured to be smaller than this.
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -30,11 +30,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution broadcasts the dimension if it measures small, and otherwise splits the hot key's
     partition over many tasks. It declines to split when an aggregate before or after the join shares the
-    join's shuffle, as is the rule here. A derived extra key gives the join a shuffle of its own.
+    join's shuffle, as is the rule here. A derived extra key gives the join a shuffle of its own. That key is a length,
+    which hardly varies and so compresses to nothing.
     """
-    as_text = ", ".join(f"string(`{key}`)" for key in keys)
-    route = f"xxhash64({as_text}) AS _route"
-    joined = facts.selectExpr("*", route).join(dimension.selectExpr("*", route), ["_route", *keys], how)
+    route = f"octet_length(string(`{keys[0]}`)) AS _route"
+    joined = facts.selectExpr("*", route).join(dimension.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
@@ -58,6 +58,22 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, measured(keys.distinct()), keys.columns, "left_semi")
 
 
+def split_off_frequent(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Two tables with no ``key`` in common, the first with at most ``limit`` rows of each; the second may be None.
+
+    Keys are counted by a short hash. Those that share one can only end up in the second table needlessly.
+    """
+    hashed = rows.withColumn("_hash", F.hash(key))
+    frequent = hashed.groupBy("_hash").count().where(F.col("count") > limit).select("_hash")
+    frequent, n_bytes = checkpoint_measuring(frequent, _n_bytes(frequent))
+    if not n_bytes:
+        return rows, None
+    if n_bytes < MAX_BROADCAST_BYTES:
+        frequent = F.broadcast(frequent)
+    rare, others = (lookup(hashed, frequent, ["_hash"], how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return rare, checkpoint(others)
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], same_keys: bool = False) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.names import ITEM, ITEM_1, ITEM_2, PAIR, SIZES, USER
-from tastemap.operators.joins import lookup, measured, restrict, spread_join
+from tastemap.operators.joins import lookup, measured, restrict, split_off_frequent, spread_join
 from tastemap.operators.pairs import as_side, canonical_pairs, pairs_in_small_groups, swap_sides, with_both_sides
 from tastemap.workspace import checkpoint
 
@@ -46,13 +46,7 @@ class RatersByActivity:
 
 def split_by_activity(ratings: DataFrame) -> RatersByActivity:
     """Set the ratings of busy users apart. ``ratings`` is read several times and should be cheap to read."""
-    busy_users = checkpoint(ratings.groupBy(USER).count().where(F.col("count") > MAX_CASUAL_RATINGS).select(USER))
-    if busy_users.isEmpty():
-        return RatersByActivity(ratings, None)
-    return RatersByActivity(
-        checkpoint(lookup(ratings, busy_users, [USER], "left_anti")),
-        checkpoint(lookup(ratings, busy_users, [USER], "left_semi")),
-    )
+    return RatersByActivity(*split_off_frequent(ratings, USER, MAX_CASUAL_RATINGS))
 
 
 def mark_items(rows: DataFrame, items: DataFrame, flag: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.concurrency import side_by_side
+from tastemap.functions.columns import or_zero
 from tastemap.names import ITEM, NEIGHBOR, PAIR, USER
-from tastemap.operators.item_cf import CfSettings, ItemCf, user_means, with_fallbacks
+from tastemap.operators.codes import CODE, ID, Codes
+from tastemap.operators.fans import gathered
+from tastemap.operators.item_cf import CfSettings, ItemCf, user_means, with_business_pair
 from tastemap.operators.joins import lookup
-from tastemap.operators.matrix import rated_cells
 from tastemap.operators.pairs import both_directions, items_of_pairs
-from tastemap.operators.pearson import moments_of, stored_weights_for
+from tastemap.operators.pearson import moments_of, stored_weights_for, weights_of
 from tastemap.operators.shortlist import Shortlists
 from tastemap.sources.keyed_table import stored_index
 from tastemap.workspace import checkpoint
@@ -28,33 +30,43 @@ class StoredItemCf(ItemCf):
     def __init__(self, ratings: DataFrame, k: int = CfSettings.k) -> None:
         super().__init__(ratings)
         self._k, self._shortlists = k, None
-        moments = moments_of(self._raters.casual_pairs())
-        if self._raters.busy is not None:
-            moments = checkpoint(moments)
-            links = stored_index(both_directions(moments.select(*PAIR)).toDF(ITEM, NEIGHBOR), [ITEM])
-            self._shortlists = Shortlists(self._raters.busy, k, links, stored_index)
-        self._means, self._known_items, self._histories, self._moments = side_by_side(
+        histories = self.histories.keeping("stars")
+        # Without busy users to add later, the weights are final and much smaller than their sums.
+        summed = weights_of if histories.busy is None else moments_of
+        of_pairs = reduce(DataFrame.union, map(summed, gathered(histories.canonical_fans())))
+        if histories.busy is not None:
+            of_pairs = checkpoint(of_pairs)
+            links = stored_index(both_directions(of_pairs.select(*PAIR)).toDF(ITEM, NEIGHBOR), [ITEM])
+            self._shortlists = Shortlists(histories.busy, k, links, stored_index)
+        self._user_means, self._items, self._lists, self._of_pairs = side_by_side(
             ratings.sparkSession,
-            partial(stored_index, user_means(self.matrix), [USER]),
-            partial(stored_index, self.matrix.select(ITEM).distinct(), [ITEM]),
-            partial(stored_index, self._raters.casual.withColumnRenamed(ITEM, NEIGHBOR), [USER]),
-            partial(stored_index, moments, PAIR),
+            partial(stored_index, user_means(self.histories.cells), [USER]),
+            partial(stored_index, histories.items.table, [ID]),
+            partial(stored_index, histories.lists.drop(CODE).withColumnRenamed(ITEM, NEIGHBOR), [USER]),
+            partial(stored_index, of_pairs, PAIR),
         )
 
     def candidates(self, requests: DataFrame, k: int | None = None) -> DataFrame:
         """Per distinct requested pair, those of the user's other businesses that can matter to the top ``k``."""
+        return self.neighbors(requests, k).drop("n_common", "weight")
+
+    def _codes(self, requests: DataFrame) -> Codes:
+        return Codes(self._items(requests.select(F.col(ITEM).alias(ID))))
+
+    def _means(self, requests: DataFrame) -> DataFrame:
+        return self._user_means(requests)
+
+    def _weighed(self, pairs: DataFrame, k: int | None) -> list[DataFrame]:
         if k is None or k > self._k:
             raise ValueError(f"this history was stored for up to {self._k} neighbours")
-        pairs = rated_cells(requests)
-        candidates = lookup(pairs, self._histories(pairs), [USER])
+        pairs = checkpoint(pairs)
+        candidates = checkpoint(lookup(pairs, self._lists(pairs), [USER]))
+        candidates = candidates.select(*pairs.columns, F.inline(F.arrays_zip(NEIGHBOR, "stars")))
         if self._shortlists:
             candidates = candidates.unionByName(self._shortlists.neighbors(pairs))
-        return candidates.where(F.col(NEIGHBOR) != F.col(ITEM))
-
-    def with_fallbacks(self, requests: DataFrame) -> DataFrame:
-        """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
-        return with_fallbacks(requests, self._means(requests), self._known_items(requests))
-
-    def _weights(self, candidates: DataFrame, requests: DataFrame) -> DataFrame:
-        busy = self._shortlists and self._shortlists.ratings_of(items_of_pairs(candidates))
-        return stored_weights_for(candidates, self._moments(candidates), busy)
+        candidates = with_business_pair(candidates.where(F.col(NEIGHBOR) != F.col(ITEM)))
+        weights = self._of_pairs(candidates)
+        if self._shortlists:
+            weights = stored_weights_for(candidates, weights, self._shortlists.ratings_of(items_of_pairs(candidates)))
+        weighed = lookup(candidates, weights, PAIR, "left")
+        return [weighed.select(*pairs.columns, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars")]

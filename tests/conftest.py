@@ -74,6 +74,12 @@ def configure(spark):
         yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
+@pytest.fixture
+def as_if_large(configure):
+    """Keep Spark from broadcasting tables and merging partitions for being small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="class")
 def tiny_limits(spark):
     """Lower every size limit, so that a few rows take the paths meant for hot keys and large tables."""

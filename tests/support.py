@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import random
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -59,6 +60,14 @@ def ratings_by_item(spark, raters):
     return ratings_of(spark, [(user, item, 4.0) for item, users in raters.items() for user in users])
 
 
+def random_ratings(spark, n_users, n_items, per_user):
+    """Ratings under made-up ids that are as long and as random as real ones."""
+    draw = random.Random(3)
+    users, items = ([draw.randbytes(11).hex() for _ in range(n)] for n in (n_users, n_items))
+    cells = [(user, item) for user in users for item in draw.sample(items, per_user)]
+    return ratings_of(spark, [(*cell, float(draw.randint(1, 5))) for cell in cells])
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
@@ -107,14 +116,25 @@ def spark_jobs(spark):
     job_ids += context.statusTracker().getJobIdsForGroup(group)
 
 
-@contextmanager
 def shuffled_rows(spark):
     """Yield a list that afterwards holds, per stage that the block ran, the rows that it wrote to a shuffle."""
+    return _stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def shuffled_bytes(spark):
+    """Like :func:`shuffled_rows`, in bytes."""
+    return _stage_figures(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def _stage_figures(spark, figure):
     context, per_stage = spark.sparkContext, []
     with spark_jobs(spark) as job_ids:
         yield per_stage
     stage_ids = {stage for job in job_ids for stage in context.statusTracker().getJobInfo(job).stageIds}
-    per_stage += [context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stage_ids]
+    # In a long session Spark forgets skipped stages first. They ran no task, and so wrote nothing.
+    stage_ids = filter(context.statusTracker().getStageInfo, stage_ids)
+    per_stage += [figure(context._jsc.sc().statusStore().lastStageAttempt(stage)) for stage in stage_ids]
 
 
 def read_csv_parts(folder: str) -> tuple[set[str], list[list[str]]]:

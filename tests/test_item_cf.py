@@ -7,7 +7,7 @@ from tastemap.operators.item_cf import CfSettings, ItemCf, with_business_pair
 from tastemap.operators.matrix import winning_ratings
 from tastemap.sources.tables import from_rows
 from tastemap.streaming.stored_cf import StoredItemCf
-from tests.support import assert_rows, ratings_of
+from tests.support import assert_rows, random_ratings, ratings_of, shuffled_rows
 
 PAIRS = "user_id string, business_id string"
 
@@ -99,3 +99,15 @@ def test_a_busy_users_requests_are_not_paired_with_their_whole_history(spark, mo
 def test_bad_settings_are_refused(settings):
     with pytest.raises(ValueError):
         CfSettings(**settings)
+
+
+def test_predicting_shuffles_no_row_per_neighbor(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=50, n_items=500, per_user=40)
+    with shuffled_rows(spark) as per_stage:
+        assert len(ItemCf(ratings).predict(ratings).collect()) == 2_000
+    assert max(per_stage) <= 2 * 2_000
+
+
+def test_a_business_without_ratings_has_neighbors_without_weight(spark, cf):
+    neighbors = cf.neighbors(from_rows(spark, [("contrary", "new"), ("contrary", "newer")], PAIRS))
+    assert_rows(neighbors, [("contrary", item, "C", 0, None, 4.0) for item in ("new", "newer")])
