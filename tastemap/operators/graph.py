@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
 from tastemap.operators.components import connected_components
+from tastemap.operators.histories import Histories, as_histories
 from tastemap.operators.joins import lookup
 from tastemap.operators.pairs import with_both_sides
 from tastemap.operators.propagation import propagate
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint, checkpoint_measuring
 
 # Peeling looks for chains once this many cheaper passes haven't finished it.
 PLAIN_PASSES = 5
@@ -35,20 +36,19 @@ def k_core(matrix: DataFrame, k: int = 5) -> DataFrame:
     return core.select(matrix.columns)
 
 
-def walk_rank(cells: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def walk_rank(cells: DataFrame | Histories, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Per business, ``n_raters`` and the ``score`` of a random walk; the scores add up to 1.
 
     The walker goes from a business to one of its raters and on to one of their businesses. With probability
     ``1 - damping`` it starts afresh at any business.
     """
-    cells = checkpoint(cells)
-    n_items = max(cells.select(ITEM).distinct().count(), 1)
-    n_raters = F.count("*").alias("n_raters")
-    start = cells.groupBy(ITEM).agg(n_raters, F.lit(1 / n_items).alias("score"))
-    received = F.sum(F.col("user_total") / F.col("user_degree"))
-    score = ((1 - damping) / n_items + damping * received).alias("score")
-    sent = F.col("score") / F.col("n_raters")
-    return propagate(cells, start, sent, lambda edges: edges.groupBy(ITEM).agg(n_raters, score), iterations)
+    histories, _ = as_histories(cells).with_coded_users()
+    sizes = histories.cells.groupBy(ITEM).agg(F.count("*").alias("n_raters"))
+    sizes, n_items = checkpoint_measuring(sizes, F.greatest(F.count("*"), F.lit(1)))
+    start = sizes.withColumn("value", F.lit(1 / n_items))
+    score = (1 - damping) / n_items + damping * F.col("received")
+    scores = propagate(histories.raters, start, F.col("value") / F.col("n_raters"), score, iterations)
+    return histories.items.decode(scores.withColumnRenamed("value", "score"), ITEM)
 
 
 def _without_chains(core: DataFrame, k: int) -> DataFrame:
