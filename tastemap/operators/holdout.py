@@ -1,44 +1,37 @@
 """Collaborative filtering on many subsets of one history at once, for cross-validation and backtests.
 
 Each request has a ``view`` (a fold, a week), each rating has a ``tag``, and a rule says which tags a view
-may see. Common ratings are formed once and summed per pair of tags; a view adds up the sums it may see. The
-history is thus never copied, however many views there are.
+may see. A business's raters send it their tagged ratings once, and each view that needs a pair sums those it may see.
+The history is thus never copied, however many views there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.functions.columns import or_zero, utc_week_start
-from tastemap.functions.metrics import merged_moments, moments, pearson_weight
-from tastemap.names import CELL, ITEM, PAIR, USER
+from tastemap.functions.columns import utc_week_start
+from tastemap.names import CELL, ITEM, USER
 from tastemap.operators import item_cf
+from tastemap.operators.histories import Histories
 from tastemap.operators.item_cf import CfSettings
 from tastemap.operators.joins import lookup
-from tastemap.operators.matrix import rating_matrix, usable_events, usable_ratings
-from tastemap.operators.overlap import split_by_activity
-from tastemap.operators.pearson import co_ratings_for
+from tastemap.operators.matrix import usable_events, usable_ratings
+from tastemap.operators.neighbors import Visibility, weighed_neighbors
 from tastemap.workspace import checkpoint
 
-Visibility = Callable[[Column], Column]
-
 
 def predict_out_of_fold(
     ratings: DataFrame, n_folds: int = 5, settings: CfSettings = CfSettings()
 ) -> DataFrame:
     """Predict each cell's latest rating from the other folds alone; its ``fold`` is ``line_no`` modulo n."""
-    cells = usable_ratings(ratings).groupBy(*CELL)
-    history = checkpoint(
-        cells.agg(
-            F.max_by("stars", "line_no").alias("stars"),
-            F.pmod(F.max("line_no"), F.lit(n_folds)).cast("int").alias("tag"),
-        )
-    )
-    totals = history.withColumns({"n_rows": F.lit(1), "total_stars": F.col("stars")})
-    requests = history.withColumnRenamed("tag", "view")
+    fold = F.pmod(F.max("line_no"), F.lit(n_folds)).cast("int")
+    latest = F.max_by("stars", "line_no").alias("stars"), fold.alias("tag")
+    history = Histories.of(usable_ratings(ratings), lambda rows: rows.groupBy(*CELL).agg(*latest))
+    totals = history.cells.withColumns({"n_rows": F.lit(1), "total_stars": F.col("stars")})
+    requests = history.cells.withColumnRenamed("tag", "view")
     predicted = _predict(requests, history, totals, lambda fold: fold != F.col("view"), settings)
     return predicted.withColumnRenamed("view", "fold")
 
@@ -49,59 +42,49 @@ def predict_week_by_week(
     """Predict each usable event from the stored ratings and the events before its ``week_start``."""
     events = usable_events(feed).select("event_id", *CELL, "stars", "rated_at")
     events = checkpoint(events.withColumn("view", utc_week_start("rated_at")))
-    weekly = events.groupBy(*CELL, F.col("view").alias("week")).agg(
-        F.max_by("stars", F.struct("rated_at", "event_id")).alias("stars"),
-        F.count("*").alias("n_rows"),
-        F.sum("stars").alias("total_stars"),
-    )
-    # A cell has one row per week in which it was rated; the stored rating has no week and comes first.
-    editions = rating_matrix(ratings).unionByName(weekly, allowMissingColumns=True)
-    replaced_in = F.lead("week").over(Window.partitionBy(*CELL).orderBy(F.asc_nulls_first("week")))
-    editions = checkpoint(editions.withColumn("replaced_in", replaced_in))
-    history = editions.select(*CELL, "stars", F.struct("week", "replaced_in").alias("tag"))
-    never_replaced = F.struct("week", F.lit(None).cast("date").alias("replaced_in"))
+    rows = usable_ratings(ratings).select("line_no", *CELL, "stars")
+    editions = Histories.of(rows.unionByName(events, allowMissingColumns=True), _editions)
+    never_replaced = F.struct("tag.week", F.lit(None).cast("date").alias("replaced_in"))
 
     def stands(tag: Column) -> Column:
         arrived = tag["week"].isNull() | (tag["week"] < F.col("view"))
         return arrived & (tag["replaced_in"].isNull() | (F.col("view") <= tag["replaced_in"]))
 
-    predicted = _predict(events, history, editions.withColumn("tag", never_replaced), stands, settings)
+    totals = editions.cells.withColumn("tag", never_replaced)
+    predicted = _predict(checkpoint(editions.items.encode(events, ITEM)), editions, totals, stands, settings)
     return predicted.withColumnRenamed("view", "week_start")
 
 
+def _editions(rows: DataFrame) -> DataFrame:
+    """A cell has one row per week in which it was rated; the stored rating has no week and comes first."""
+    editions = rows.groupBy(*CELL, F.col("view").alias("week")).agg(
+        F.max_by("stars", F.struct("line_no", "rated_at", "event_id")).alias("stars"),
+        F.count("*").alias("n_rows"),
+        F.sum("stars").alias("total_stars"),
+    )
+    replaced_in = F.lead("week").over(Window.partitionBy(*CELL).orderBy(F.asc_nulls_first("week")))
+    return editions.withColumn("tag", F.struct("week", replaced_in.alias("replaced_in"))).drop("week")
+
+
 def _predict(
-    requests: DataFrame, history: DataFrame, totals: DataFrame, visible: Visibility, settings: CfSettings
+    requests: DataFrame, history: Histories, totals: DataFrame, visible: Visibility, settings: CfSettings
 ) -> DataFrame:
-    """``history`` shows each view at most one rating per cell; ``totals`` are what means are taken over."""
-    keys = [*CELL, "view"]
-    neighbors = _neighbors(requests.select(*keys).distinct(), history, visible, settings.k)
-    votes = item_cf.cast_votes(neighbors, settings, keys)
+    """``history`` shows each view at most one rating per cell; ``totals`` are what means are taken over.
+
+    Businesses come with the codes of ``history``, and leave with their ids.
+    """
+    keys, history = [*CELL, "view"], history.keeping("stars", "tag")
+    pairs = requests.select(*keys).distinct()
+    of_busy_users = item_cf.candidates_of_busy_users(pairs, history.raters, settings.k)
+    neighbors = weighed_neighbors(pairs, history, of_busy_users, visible)
+    votes = reduce(DataFrame.union, [item_cf.cast_votes(part, settings, keys) for part in neighbors])
     user_means = _visible_means(requests, totals, USER, visible)
     item_means = _visible_means(requests, totals, ITEM, visible).withColumnRenamed("mean_rating", "item_mean")
     evidence = lookup(requests, user_means, [USER, "view"], "left")
     evidence = lookup(evidence, item_means, [ITEM, "view"], "left")
     evidence = lookup(evidence, votes, keys, "left").withColumn("item_known", F.col("item_mean").isNotNull())
-    return item_cf.decide(evidence, settings).select(*requests.columns, "prediction", "branch")
-
-
-def _neighbors(pairs: DataFrame, history: DataFrame, visible: Visibility, k: int) -> DataFrame:
-    raters = split_by_activity(history)
-    candidates = item_cf.neighbor_candidates(pairs, raters, k).where(visible(F.col("tag"))).drop("tag")
-    candidates = item_cf.with_business_pair(candidates)
-    sums = (
-        co_ratings_for(candidates, pairs, raters)
-        .groupBy(*PAIR, "tag_1", "tag_2")
-        .agg(*moments(F.col("stars_1"), F.col("stars_2")))
-    )
-    # Both sides have a bounded number of rows per pair, so one shuffle serves the join and the sums after it.
-    weights = (
-        sums.join(candidates.select(*PAIR, "view").distinct(), list(PAIR))
-        .where(visible(F.col("tag_1")) & visible(F.col("tag_2")))
-        .groupBy(*PAIR, "view")
-        .agg(*merged_moments())
-        .select(*PAIR, "view", "n_common", pearson_weight().alias("weight"))
-    )
-    return lookup(candidates, weights, [*PAIR, "view"], "left").withColumn("n_common", or_zero("n_common"))
+    predicted = item_cf.decide(evidence, settings).select(*requests.columns, "prediction", "branch")
+    return history.items.decode(predicted, ITEM)
 
 
 def _visible_means(requests: DataFrame, totals: DataFrame, key: str, visible: Visibility) -> DataFrame:
