@@ -96,3 +96,7 @@ def test_missing_values_join_the_side_that_they_resemble():
 
 def test_a_tree_without_rows_predicts_nothing():
     assert not grow(GRID, np.zeros((0, 3), dtype=int), np.zeros(0), BoostingSettings(l2=0)).table.any()
+
+
+def test_a_tree_over_two_finely_binned_features_takes_one_pass_however_many_rows_there_are():
+    assert trees.fits_in_histogram((257, 21, 257), 10**9) and not trees.fits_in_histogram((257, 257, 257), 10**9)
