@@ -12,6 +12,7 @@ from tastemap.concurrency import side_by_side
 from tastemap.functions.columns import or_zero, size_class
 from tastemap.names import CELL, ITEM, ITEM_1, PAIR, USER
 from tastemap.operators import jaccard
+from tastemap.operators.histories import Histories, as_histories
 from tastemap.operators.joins import lookup, restrict
 from tastemap.operators.matrix import audience_sizes, rated_cells
 from tastemap.operators.overlap import shared_raters
@@ -45,7 +46,7 @@ class SimilarPairStore:
             self.cells.write(version, rated_cells(first_ratings()))
             cells = self.cells.read(version)
             self.sizes.write(version, audience_sizes(cells))
-            self.pairs.write(version, jaccard.similar_pairs(cells, threshold).drop("n_common"))
+            self.pairs.write(version, jaccard.similar_pairs(Histories.of(cells), threshold).drop("n_common"))
 
         self._versions.add_once(FIRST_VERSION, build)
 
@@ -103,7 +104,7 @@ class SimilarPairStore:
 
     def _changed_pairs(self, added: DataFrame, grown: DataFrame, sought: DataFrame) -> DataFrame:
         surroundings = self._cells_of(self._surroundings(added, sought), added)
-        after = jaccard.similar_pairs(surroundings, self.threshold, focus=sought).select(*PAIR)
+        after = jaccard.similar_pairs(as_histories(surroundings), self.threshold, focus=sought).select(*PAIR)
         pairs = checkpoint(after.union(jaccard.pairs_touching(self.pairs.read(), grown).select(*PAIR)).distinct())
         cells = checkpoint(self._cells_of(items_of_pairs(pairs), added))
         overlaps = (
