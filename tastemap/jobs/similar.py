@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import has_ids
 from tastemap.jobs.common import report, set_aside
 from tastemap.operators import jaccard, lsh, minhash
-from tastemap.operators.matrix import rated_cells
 from tastemap.sources.inputs import load_ratings
 from tastemap.sources.sinks import write_similar_pairs
 from tastemap.sources.versions import Version, publish
@@ -35,7 +34,7 @@ def find_similar_items(
 
     def write(version: Version) -> None:
         ratings = load_ratings(spark, ratings_path)
-        search = lsh.LshIndex.hashed(rated_cells(ratings), num_hashes, rows_per_band, seed).search(threshold)
+        search = lsh.LshIndex.hashed(ratings, num_hashes, rows_per_band, seed).search(threshold)
         figures = report(
             version,
             {"n_candidates": search.n_candidates()},
