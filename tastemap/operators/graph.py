@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, PAIR, USER
+from tastemap.functions.columns import or_zero
+from tastemap.names import CELL, ITEM, ITEM_1, ITEM_2, USER
 from tastemap.operators.components import connected_components
 from tastemap.operators.histories import Histories, as_histories
-from tastemap.operators.joins import lookup
-from tastemap.operators.pairs import with_both_sides
+from tastemap.operators.joins import lookup, measured
+from tastemap.operators.matrix import degrees
 from tastemap.operators.propagation import propagate
 from tastemap.workspace import checkpoint, checkpoint_measuring
 
 # Peeling looks for chains once this many cheaper passes haven't finished it.
 PLAIN_PASSES = 5
 
+_SIDES = {USER: "user", ITEM: "business"}
+
 
 def k_core(matrix: DataFrame, k: int = 5) -> DataFrame:
     """The largest part of ``matrix`` in which every user and every business has at least ``k`` rows.
 
     Dropping a thin user can make a business thin and vice versa, so this peels until nothing goes. What is
     left after a few passes is typically chains that give way one link at a time; these are cut whole.
+
+    Degrees are counted once and then lowered by what each pass drops, so a pass that drops little shuffles little.
     """
     core = checkpoint(matrix)
-    n_before, n_rows, n_passes = None, core.count(), 0
-    while n_rows != n_before:
+    nodes = checkpoint(degrees(core).dropna())
+    for n_passes in count():
+        falling = nodes.where(F.col("degree") < k)
+        if falling.isEmpty():
+            return core.select(matrix.columns)
         if n_passes >= PLAIN_PASSES:
-            core = _without_chains(core, k)
-        for key in CELL:
-            thin = core.groupBy(key).count().where(F.col("count") < k)
-            core = lookup(core, thin, [key], "left_anti")
-        core = checkpoint(core)
-        n_before, n_rows, n_passes = n_rows, core.count(), n_passes + 1
-    return core.select(matrix.columns)
+            falling = _with_chains(falling, core, nodes.where(F.col("degree") <= k))
+        marked = checkpoint(_with_listed_ends(core, falling))
+        core = marked.where(F.col("n_listed") == 0).drop("n_listed")
+        losses = measured(degrees(marked.where(F.col("n_listed") > 0)).withColumnRenamed("degree", "n_lost"))
+        nodes = lookup(nodes, losses, ["id", "side"], "left").withColumn("degree", F.col("degree") - or_zero("n_lost"))
+        nodes = checkpoint(nodes.where(F.col("degree") > 0).drop("n_lost"))
 
 
 def walk_rank(cells: DataFrame | Histories, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -51,20 +60,28 @@ def walk_rank(cells: DataFrame | Histories, iterations: int = 20, damping: float
     return histories.items.decode(scores.withColumnRenamed("value", "score"), ITEM)
 
 
-def _without_chains(core: DataFrame, k: int) -> DataFrame:
-    """Drop every thin node together with all nodes of exactly ``k`` rows that it reaches through such nodes.
+def _with_listed_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``n_listed``: how many of each edge's two ends are among ``nodes``."""
+    edges = edges.withColumn("n_listed", F.lit(0))
+    for key in reversed(CELL):
+        listed = nodes.where(F.col("side") == _SIDES[key]).select(F.col("id").alias(key), F.lit(1).alias("listed"))
+        edges = lookup(edges, measured(listed), [key], "left")
+        edges = edges.withColumn("n_listed", F.col("n_listed") + or_zero("listed")).drop("listed")
+    return edges
+
 
-    A node with no row to spare falls with any neighbour, so a whole connected component of them falls at once.
+def _with_chains(thin: DataFrame, core: DataFrame, fragile: DataFrame) -> DataFrame:
+    """The ``thin`` nodes and all that they reach through ``fragile`` ones, which have no row to spare.
+
+    Such a node falls with any neighbour, so a whole connected component of them falls at once.
     """
-    edges = core.withColumns({ITEM_1: F.concat(F.lit("user "), USER), ITEM_2: F.concat(F.lit("business "), ITEM)})
-    degrees = edges.select(F.explode(F.array(*PAIR)).alias(ITEM)).groupBy(ITEM).count()
-    fragile = checkpoint(degrees.where(F.col("count") <= k))
-    thin = fragile.where(F.col("count") < k)
-    if thin.isEmpty():
-        return core
-    chains = connected_components(checkpoint(with_both_sides(edges.select(*PAIR), fragile)))
-    falling = chains.join(thin, ITEM).select("component_id").distinct()
-    fallen = checkpoint(lookup(chains, falling, ["component_id"]).select(ITEM))
-    for end in PAIR:
-        edges = lookup(edges, fallen.toDF(end), [end], "left_anti")
-    return edges.drop(*PAIR)
+
+    def name(side: Column, node: str) -> Column:
+        return F.concat_ws(" ", side, node)
+
+    links = _with_listed_ends(core.select(*CELL), fragile).where(F.col("n_listed") == 2)
+    links = links.select(*[name(F.lit(side), key) for key, side in _SIDES.items()]).toDF(ITEM_1, ITEM_2)
+    chains = connected_components(checkpoint(links))
+    thin, fragile = (nodes.select("side", "id", name(F.col("side"), "id").alias(ITEM)) for nodes in (thin, fragile))
+    falling = lookup(chains, chains.join(thin, ITEM).select("component_id").distinct(), ["component_id"])
+    return checkpoint(fragile.join(falling.select(ITEM).union(thin.select(ITEM)), ITEM, "left_semi"))

@@ -6,7 +6,7 @@ from tastemap.operators import graph
 from tastemap.operators.components import connected_components
 from tastemap.operators.graph import k_core
 from tastemap.sources.tables import from_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 CELLS = "user_id string, business_id string"
 
@@ -32,3 +32,11 @@ def test_nodes_that_must_lose_two_neighbors_are_peeled_too(spark, monkeypatch):
     rungs = [(rung, rung + step) for rung in range(3) for step in (0, 1)]
     ladder = [(f"l{users}{a}", f"l{items}{b}") for users, items in rungs for a in "ab" for b in "ab"]
     assert_rows(k_core(from_rows(spark, block + ladder, CELLS), k=3), block)
+
+
+def test_passes_that_drop_little_do_not_shuffle_the_core(spark, as_if_large):
+    block = [(f"u{user}", f"b{item}") for user in range(70) for item in range(70)]
+    tail = [("u0", "t0"), ("t0", "t0"), ("t0", "t1")]
+    with shuffled_rows(spark) as per_stage:
+        assert_rows(k_core(from_rows(spark, block + tail, CELLS), k=2), block)
+    assert sum(per_stage) < len(block)
