@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemap.jobs.similar import find_similar_items
 from tastemap.names import ITEM, NEIGHBOR, PAIR
 from tastemap.operators import jaccard, lsh, minhash, pairs, thresholds
+from tastemap.operators.histories import Histories
 from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells
 from tastemap.operators.nearest import nearest_items
@@ -118,7 +119,7 @@ JOIN starred y ON y.business_id = business_id_2 AND y.user_id = x.user_id
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every business, the ten whose raters overlap most with its own."""
-    return nearest_items(_cells(spark, data_dir))
+    return nearest_items(Histories.of(_ratings(spark, data_dir)))
 
 
 TOP_SIMILAR_ITEMS_SQL = f"""
