@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import components, graph
+from tastemap.operators.histories import Histories
 from tastemap.operators.matrix import rated_cells, winning_ratings
 from tastemap.plans import common_sql as sql
 from tastemap.sources.tables import read_table
@@ -68,7 +69,7 @@ SELECT user_id, business_id, stars FROM peeled WHERE stable
 
 def item_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses ranked by their centrality in the graph, a signal of popularity beyond plain counts."""
-    return graph.walk_rank(rated_cells(read_table(spark, data_dir, "ratings")))
+    return graph.walk_rank(Histories.of(read_table(spark, data_dir, "ratings")))
 
 
 ITEM_WALK_RANK_SQL = f"""
