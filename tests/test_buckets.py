@@ -16,7 +16,7 @@ from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells
 from tastemap.operators.pairs import pairs_in_tiles
 from tastemap.sources.tables import from_rows
-from tests.support import assert_rows, ratings_by_item, shuffled_rows
+from tests.support import assert_rows, random_ratings, ratings_by_item, shuffled_bytes, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +123,11 @@ def test_without_a_shared_bucket_only_copies_are_candidates(spark, users, n_pair
     index = LshIndex.hashed(rated_cells(ratings_by_item(spark, users)))
     search = index.search()
     assert index.n_candidates() == search.n_candidates() == search.verified_pairs().count() == n_pairs
+
+
+def test_no_signature_is_copied_into_every_bucket(spark, as_if_large):
+    search = LshIndex.hashed(random_ratings(spark, n_users=100, n_items=300, per_user=12)).search(0.9)
+    with shuffled_bytes(spark) as per_stage:
+        search.estimated_pairs().collect()
+    n_entries = search.index.bucketed.select(F.explode("buckets")).count()
+    assert max(per_stage) < 100 * n_entries
