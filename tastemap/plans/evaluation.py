@@ -31,7 +31,7 @@ UNION ALL SELECT 'all', count(*), {_RMSE}, {_MAE} FROM predicted
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far predictions miss, in whole stars, for users with short and long histories."""
     cf = _history(spark, data_dir)
-    return evaluation.error_distribution(cf.predict(_labelled(spark, data_dir)), cf.matrix)
+    return evaluation.error_distribution(cf.predict(_labelled(spark, data_dir)), cf.histories.cells)
 
 
 ERROR_DISTRIBUTION_SQL = f"""
