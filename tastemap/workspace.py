@@ -62,9 +62,13 @@ def working_files(spark: SparkSession) -> Iterator[None]:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    The shuffles that led to it are released. Spark would keep their files until it happens to collect its garbage.
+    """
     shared_folder(df.sparkSession)
     saved = df.checkpoint()
+    df.rdd.cleanShuffleDependencies()
     _remove_later(df.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return saved
 
