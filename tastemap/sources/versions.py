@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tastemap.sources import files
 from tastemap.workspace import working_files
 
+# Random ids hold no repeats for Snappy to find, but they use few letters, which this codec packs into fewer bits.
+COMPRESSION = "zstd"
+
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]+"
 _FOLDER = re.compile(rf"v(\d+)-({_LABEL})")
@@ -44,7 +47,7 @@ class Version:
 
     def write_table(self, df: DataFrame, name: str = "table") -> DataFrame:
         """Store ``df`` and return the stored rows."""
-        df.write.parquet(f"{self.path}/{name}")
+        df.write.parquet(f"{self.path}/{name}", compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def write_counted(self, df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
