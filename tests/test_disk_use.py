@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tastemap import workspace
-from tastemap.plans import models
+from tastemap.plans import collaborative, models
 from tests.support import assert_rows, random_ratings, shuffled_bytes, write_tables
 
 LAZY_QUERIES = [
     models.blend_weight_tuning,
+    collaborative.top_neighbors,
 ]
 
 
