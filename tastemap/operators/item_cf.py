@@ -38,6 +38,7 @@ COLD_BRANCHES = ("cold_user", "cold_item")
 
 # The code of every requested business that has no rating.
 _UNRATED = -1
+_ITEM_CODE = "_item_code"
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,21 @@ class ItemCf:
         rows = reduce(DataFrame.unionByName, parts).drop(ITEM).withColumnRenamed("requested_id", ITEM)
         return self.histories.items.decode(rows, NEIGHBOR) if NEIGHBOR in rows.columns else rows
 
+    def with_summary(
+        self, requests: DataFrame, k: int | None, summary: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> DataFrame:
+        """Every request :meth:`with_fallbacks`, and with the one row that ``summary`` makes of its pair's neighbours.
+
+        See :meth:`summarize`. A business is looked up once, and only its code travels to the neighbours and back.
+        """
+        rows = self._codes(requests).encode(requests.withColumn(_ITEM_CODE, F.col(ITEM)), _ITEM_CODE, how="left")
+        rows = checkpoint(lookup(rows, self._means(requests), [USER], "left"))
+        pairs = rated_cells(rows.where(F.col("mean_rating").isNotNull()).select(USER, F.col(_ITEM_CODE).alias(ITEM)))
+        parts = [summary(neighbors, list(CELL)) for neighbors in self._weighed(pairs, k)]
+        summaries = reduce(DataFrame.unionByName, parts).withColumnRenamed(ITEM, _ITEM_CODE)
+        rows = lookup(rows, summaries, [USER, _ITEM_CODE], "left")
+        return rows.withColumn("item_known", F.col(_ITEM_CODE).isNotNull()).drop(_ITEM_CODE)
+
     def with_fallbacks(self, requests: DataFrame) -> DataFrame:
         """Add ``mean_rating``, null for an unknown user, and ``item_known``."""
         return with_fallbacks(requests, self._means(requests), self._codes(requests).ids(ITEM))
@@ -123,7 +139,7 @@ class ItemCf:
 
     def predict(self, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
         """Every row of ``requests`` with its ``prediction`` and ``branch``."""
-        evidence = lookup(self.with_fallbacks(requests), self.votes(requests, settings), CELL, "left")
+        evidence = self.with_summary(requests, settings.k, lambda rows, keys: cast_votes(rows, settings, keys))
         return decide(evidence, settings).select(*requests.columns, "prediction", "branch")
 
     def overlap_fallbacks(self, requests: DataFrame, min_common: int = CfSettings.min_common) -> DataFrame:

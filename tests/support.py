@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.sources import tables
 
@@ -68,6 +69,11 @@ def random_ratings(spark, n_users, n_items, per_user):
     return ratings_of(spark, [(*cell, float(draw.randint(1, 5))) for cell in cells])
 
 
+def with_long_ids(rows, column):
+    """The same rows under made-up ids of 1,024 characters, which outweigh all else that a shuffle holds."""
+    return rows.withColumn(column, F.concat(*[F.sha2(F.concat(column, F.lit(str(part))), 512) for part in range(8)]))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()

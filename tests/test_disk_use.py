@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tastemap import workspace
+from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, models
-from tests.support import assert_rows, random_ratings, shuffled_bytes, write_tables
+from tests.support import assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
 
 LAZY_QUERIES = [
     models.blend_weight_tuning,
@@ -47,3 +48,12 @@ def test_a_result_does_not_hold_on_to_the_shuffles_that_prepared_it(spark, as_if
     with shuffled_bytes(spark) as per_stage:
         query(spark, long_history_dir)
     assert bytes_left(spark, earlier) < sum(per_stage) / 5
+
+
+def test_a_requested_business_id_is_shuffled_three_times(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=200, n_items=20, per_user=5)
+    requests = with_long_ids(ratings.withColumn("business_id", ratings.line_no.cast("string")), "business_id")
+    cf = ItemCf(ratings)
+    with shuffled_bytes(spark) as per_stage:
+        assert [row.branch for row in cf.predict(requests).collect()] == ["cold_item"] * 1_000
+    assert sum(per_stage) < 3.5 * 1_000 * 1_024
