@@ -7,12 +7,13 @@ import pytest
 
 from tastemap import workspace
 from tastemap.operators.item_cf import ItemCf
-from tastemap.plans import collaborative, models
+from tastemap.plans import collaborative, evaluation, models
 from tests.support import assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
 
 LAZY_QUERIES = [
     models.blend_weight_tuning,
     collaborative.top_neighbors,
+    evaluation.rmse,
 ]
 
 
