@@ -14,6 +14,7 @@ LAZY_QUERIES = [
     models.blend_weight_tuning,
     collaborative.top_neighbors,
     evaluation.rmse,
+    collaborative.predict_item_cf_skip,
 ]
 
 
