@@ -30,10 +30,11 @@ def predict_out_of_fold(
     fold = F.pmod(F.max("line_no"), F.lit(n_folds)).cast("int")
     latest = F.max_by("stars", "line_no").alias("stars"), fold.alias("tag")
     history = Histories.of(usable_ratings(ratings), lambda rows: rows.groupBy(*CELL).agg(*latest))
+    history, users = history.with_coded_users()
     totals = history.cells.withColumns({"n_rows": F.lit(1), "total_stars": F.col("stars")})
     requests = history.cells.withColumnRenamed("tag", "view")
     predicted = _predict(requests, history, totals, lambda fold: fold != F.col("view"), settings)
-    return predicted.withColumnRenamed("view", "fold")
+    return users.decode(predicted, USER).withColumnRenamed("view", "fold")
 
 
 def predict_week_by_week(

@@ -1,7 +1,7 @@
 """That predicting from many views of one history shuffles its ratings, and not their pairs."""
 
 from tastemap.operators import holdout
-from tests.support import random_ratings, shuffled_rows
+from tests.support import random_ratings, shuffled_bytes, shuffled_rows, with_long_ids
 
 
 def test_a_backtest_shuffles_no_row_per_neighbor(spark, as_if_large):
@@ -17,3 +17,11 @@ def test_cross_validation_shuffles_no_row_per_neighbor(spark, as_if_large):
     with shuffled_rows(spark) as per_stage:
         assert len(holdout.predict_out_of_fold(ratings).collect()) == 2_000
     assert max(per_stage) <= 2 * 2_000
+
+
+def test_cross_validation_moves_user_ids_only_to_code_and_decode_them(spark, as_if_large):
+    ratings = with_long_ids(random_ratings(spark, n_users=1_000, n_items=50, per_user=1), "user_id")
+    with shuffled_bytes(spark) as per_stage:
+        users = {row.user_id for row in holdout.predict_out_of_fold(ratings).collect()}
+    assert users == {row.user_id for row in ratings.collect()}
+    assert sum(per_stage) < 4 * 1_000 * 1_024
