@@ -2,10 +2,12 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tastemap import workspace
+from tastemap.models.factorization import FactorModel, FactorSettings
 from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, evaluation, models
 from tests.support import assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
@@ -59,3 +61,14 @@ def test_a_requested_business_id_is_shuffled_three_times(spark, as_if_large):
     with shuffled_bytes(spark) as per_stage:
         assert [row.branch for row in cf.predict(requests).collect()] == ["cold_item"] * 1_000
     assert sum(per_stage) < 3.5 * 1_000 * 1_024
+
+
+def test_a_further_iteration_of_factors_leaves_no_further_checkpoint(spark):
+    ratings, n_left = random_ratings(spark, n_users=20, n_items=10, per_user=3), []
+    shared = Path(urlparse(workspace.shared_folder(spark)).path)
+    for iterations in (1, 2):
+        earlier = set(shared.glob("*/rdd-*"))
+        model = FactorModel.fit(ratings, FactorSettings(rank=2, iterations=iterations, offset_iterations=1))
+        n_left.append(len(set(shared.glob("*/rdd-*")) - earlier))
+        assert model.users.count() == 20
+    assert n_left[0] == n_left[1] > 0
