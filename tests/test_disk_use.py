@@ -9,7 +9,7 @@ import pytest
 from tastemap import workspace
 from tastemap.models.factorization import FactorModel, FactorSettings
 from tastemap.operators.item_cf import ItemCf
-from tastemap.plans import collaborative, evaluation, models
+from tastemap.plans import collaborative, evaluation, models, suggestions
 from tests.support import assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
 
 LAZY_QUERIES = [
@@ -72,3 +72,11 @@ def test_a_further_iteration_of_factors_leaves_no_further_checkpoint(spark):
         n_left.append(len(set(shared.glob("*/rdd-*")) - earlier))
         assert model.users.count() == 20
     assert n_left[0] == n_left[1] > 0
+
+
+def test_hybrid_candidates_do_not_carry_their_users_id(spark, as_if_large, tmp_path):
+    ratings = with_long_ids(random_ratings(spark, n_users=500, n_items=40, per_user=2), "user_id").collect()
+    with shuffled_bytes(spark) as per_stage:
+        lists = suggestions.recommend_hybrid(spark, write_tables(tmp_path, {"ratings": ratings})).collect()
+    assert {row.user_id for row in lists} == {row.user_id for row in ratings}
+    assert sum(per_stage) < 9 * 1_000 * 1_024
