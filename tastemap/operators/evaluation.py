@@ -123,13 +123,16 @@ def parameter_sweep(
         neighbors = neighbors.withColumn("min_common", each_min_common)
         neighbors = neighbors.withColumn("thin", F.col("n_common") < F.col("min_common"))
         ranked = top_k(neighbors, [*keys, "min_common", "thin"], [F.desc("weight"), NEIGHBOR], max(ks))
-        return ranked.groupBy(*keys, "min_common").agg(
+        votes = F.struct(
             F.bool_or("thin").alias("any_thin"),
             *[item_cf.weighted_rating(~F.col("thin") & (F.col("rank") <= k)).alias(f"top_{k}") for k in ks],
         )
+        voted = ranked.groupBy(*keys, "min_common").agg(votes.alias("votes"))
+        by_min_common = F.map_from_entries(F.collect_list(F.struct("min_common", "votes")))
+        return voted.groupBy(keys).agg(by_min_common.alias("votes"))
 
-    evidence = cf.with_fallbacks(requests).withColumn("min_common", each_min_common)
-    evidence = lookup(evidence, cf.summarize(requests, max(ks), cast_votes), [*CELL, "min_common"], "left")
+    evidence = cf.with_summary(requests, max(ks), cast_votes).withColumn("min_common", each_min_common)
+    evidence = evidence.withColumn("votes", F.try_element_at("votes", "min_common")).select("*", "votes.*")
 
     choices = [{"k": k, "on_no_overlap": policy} for k in ks for policy in (item_cf.USER_MEAN, item_cf.SKIP)]
     per_choice = as_rows(

@@ -8,9 +8,10 @@ import pytest
 
 from tastemap import workspace
 from tastemap.models.factorization import FactorModel, FactorSettings
+from tastemap.operators.evaluation import parameter_sweep
 from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, evaluation, models, suggestions
-from tests.support import assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
+from tests.support import assert_rows, random_ratings, shuffled_bytes, shuffled_rows, with_long_ids, write_tables
 
 LAZY_QUERIES = [
     models.blend_weight_tuning,
@@ -80,3 +81,11 @@ def test_hybrid_candidates_do_not_carry_their_users_id(spark, as_if_large, tmp_p
         lists = suggestions.recommend_hybrid(spark, write_tables(tmp_path, {"ratings": ratings})).collect()
     assert {row.user_id for row in lists} == {row.user_id for row in ratings}
     assert sum(per_stage) < 9 * 1_000 * 1_024
+
+
+def test_a_sweep_shuffles_no_request_once_per_setting(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=20, n_items=10, per_user=3)
+    requests = workspace.checkpoint(ratings.crossJoin(spark.range(20)).drop("id"))
+    with shuffled_rows(spark) as per_stage:
+        assert [row.n for row in parameter_sweep(ItemCf(ratings), requests).collect()] == [1_200] * 30
+    assert max(per_stage) <= 1_200
