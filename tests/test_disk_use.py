@@ -18,6 +18,7 @@ LAZY_QUERIES = [
     collaborative.top_neighbors,
     evaluation.rmse,
     collaborative.predict_item_cf_skip,
+    collaborative.weighted_rating,
 ]
 
 
