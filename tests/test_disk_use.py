@@ -19,6 +19,7 @@ LAZY_QUERIES = [
     evaluation.rmse,
     collaborative.predict_item_cf_skip,
     collaborative.weighted_rating,
+    models.bias_baseline,
 ]
 
 
