@@ -14,7 +14,7 @@ from tastemap.names import CELL, ITEM, USER
 from tastemap.operators.blend import blend_predictions
 from tastemap.operators.features import FeatureTables
 from tastemap.operators.item_cf import ItemCf
-from tastemap.operators.joins import restrict
+from tastemap.operators.joins import measure, restrict
 from tastemap.operators.matrix import usable_events, usable_ratings
 from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.sources.tables import from_rows
@@ -47,6 +47,18 @@ def keep_hybrid_predictions(
     return LiveTable([for_each_batch(arrivals, store.take_in, output, interval)], store.served.read)
 
 
+def histories_for(pairs: DataFrame, history: KeyedTable) -> DataFrame:
+    """At least the histories that matter to ``pairs``: those of their users and of their businesses' raters.
+
+    The others are left out if a scan can do that. Shuffling all ratings to drop some would cost more than it saves.
+    """
+    ratings = history.read()
+    items, are_few = measure(pairs.select(ITEM).distinct())
+    if not are_few:
+        return ratings
+    return history.covering(ratings.join(F.broadcast(items), ITEM, "left_semi").select(USER).union(pairs.select(USER)))
+
+
 class _ServedPairs:
     """The history and the served pairs, each in buckets by user."""
 
@@ -67,7 +79,7 @@ class _ServedPairs:
         is_event = F.col("event_id").isNotNull()
         rated = batch.where(is_event).select(*CELL, "stars", is_event, F.unix_micros("rated_at"), "event_id")
         asked = batch.where(~is_event).groupBy(*CELL).agg(F.count("*").alias("n_requests"))
-        self.history.upsert(label, rated.toDF(*CELL, "stars", *_ORDER))
+        self.history.versions.add_once(label, partial(self.history.extend, rows=rated.toDF(*CELL, "stars", *_ORDER)))
         # A rating moves its user's predictions, and the weights between the businesses that this user has rated.
         of_items = restrict(self.served.read(), self.history.matching(rated).select(ITEM))
         affected = of_items.unionByName(self.served.matching(rated)).select(*CELL)
@@ -77,9 +89,7 @@ class _ServedPairs:
         self.served.upsert(label, self._predicted(checkpoint(counted)))
 
     def _predicted(self, pairs: DataFrame) -> DataFrame:
-        """Predict from just the histories that matter: those of the pairs' users and of their businesses' raters."""
-        users = restrict(self.history.read(), pairs.select(ITEM)).select(USER).union(pairs.select(USER))
-        rows = ItemCf(self.history.matching(users), order=F.struct(*_ORDER)).predict(pairs)
+        rows = ItemCf(histories_for(pairs, self.history), order=F.struct(*_ORDER)).predict(pairs)
         features = FeatureTables(self.users(pairs), self.items(pairs), self.model.as_of_year)
         rows = features.attach(rows.withColumnRenamed("prediction", "cf_prediction"))
         scored = self.model.trees.score(rows, "model_prediction")

@@ -8,9 +8,12 @@ import pytest
 
 from tastemap import workspace
 from tastemap.models.factorization import FactorModel, FactorSettings
+from tastemap.operators import joins
 from tastemap.operators.evaluation import parameter_sweep
 from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, evaluation, models, suggestions
+from tastemap.sources.keyed_table import KeyedTable
+from tastemap.streaming.live_hybrid import histories_for
 from tests.support import assert_rows, random_ratings, shuffled_bytes, shuffled_rows, with_long_ids, write_tables
 
 LAZY_QUERIES = [
@@ -91,3 +94,14 @@ def test_a_sweep_shuffles_no_request_once_per_setting(spark, as_if_large):
     with shuffled_rows(spark) as per_stage:
         assert [row.n for row in parameter_sweep(ItemCf(ratings), requests).collect()] == [1_200] * 30
     assert max(per_stage) <= 1_200
+
+
+def test_live_histories_are_narrowed_down_only_where_a_scan_can_do_it(spark, as_if_large, tmp_path, monkeypatch):
+    ratings = random_ratings(spark, n_users=500, n_items=100, per_user=2)
+    history = KeyedTable(spark, str(tmp_path), ["user_id", "line_no"], ["user_id"]).create(lambda: ratings)
+    pairs = ratings.where("line_no = 0")
+    assert histories_for(pairs, history).count() == 2 * ratings.join(pairs, "business_id", "left_semi").count()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with shuffled_rows(spark) as per_stage:
+        assert_rows(histories_for(pairs, history), ratings)
+    assert sum(per_stage) < 10
