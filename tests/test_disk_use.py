@@ -12,7 +12,7 @@ from tastemap.operators import joins
 from tastemap.operators.evaluation import parameter_sweep
 from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, evaluation, models, suggestions
-from tastemap.sources.keyed_table import KeyedTable
+from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.streaming.live_hybrid import histories_for
 from tests.support import assert_rows, random_ratings, shuffled_bytes, shuffled_rows, with_long_ids, write_tables
 
@@ -105,3 +105,11 @@ def test_live_histories_are_narrowed_down_only_where_a_scan_can_do_it(spark, as_
     with shuffled_rows(spark) as per_stage:
         assert_rows(histories_for(pairs, history), ratings)
     assert sum(per_stage) < 10
+
+
+def test_a_large_batch_shuffles_a_stored_index_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    fetch, batch = stored_index(spark.range(1_000).selectExpr("id", "-id AS value"), ["id"]), spark.range(900)
+    with shuffled_rows(spark) as per_stage:
+        assert_rows(joins.lookup(batch, fetch(batch), ["id"]), [(key, -key) for key in range(900)])
+    assert sum(per_stage) < 3_000
