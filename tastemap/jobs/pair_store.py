@@ -13,7 +13,7 @@ from tastemap.functions.columns import or_zero, size_class
 from tastemap.names import CELL, ITEM, ITEM_1, PAIR, USER
 from tastemap.operators import jaccard
 from tastemap.operators.histories import Histories, as_histories
-from tastemap.operators.joins import lookup, restrict
+from tastemap.operators.joins import fits_broadcast, lookup, restrict
 from tastemap.operators.matrix import audience_sizes, rated_cells
 from tastemap.operators.overlap import shared_raters
 from tastemap.operators.pairs import items_of_pairs, with_both_sides
@@ -25,7 +25,7 @@ from tastemap.workspace import checkpoint
 class SimilarPairStore:
     """The stored ``cells`` of a rating history, the ``sizes`` of its businesses and the ``pairs`` of similar ones.
 
-    An update searches only the surroundings of the businesses that gained a rater. All three tables lie in the same
+    An update searches only for the pairs of the businesses that gained a rater. All three tables lie in the same
     versions of ``root``, so a stop never leaves one ahead of another.
     """
 
@@ -59,7 +59,7 @@ class SimilarPairStore:
 
         def update(version: Version) -> None:
             offered = rated_cells(ratings)
-            added = checkpoint(offered.join(self.cells.matching(offered), list(CELL), "left_anti"))
+            added = checkpoint(offered.join(self.cells.covering(offered), list(CELL), "left_anti"))
             sizes = audience_sizes(added).unionByName(self.sizes.matching(added))
             grown = checkpoint(sizes.groupBy(ITEM).agg(F.sum("n_users").alias("n_users")))
             sought = grown.where(size_class("n_users").isin(self._sizes_with_company(grown)))
@@ -71,7 +71,7 @@ class SimilarPairStore:
                 self.spark,
                 partial(self.pairs.rewrite, version, similar, changes.where(is_removed)),
                 partial(self.sizes.rewrite, version, grown),
-                partial(self.cells.rewrite, version, added),
+                partial(self.cells.extend, version, added),
             )
 
         return self._versions.table_if_current(self._versions.add_once(batch_id, update))
@@ -97,16 +97,29 @@ class SimilarPairStore:
         fitting = reached.join(self.sizes.matching(reached), ITEM).where(size_ratio >= self.threshold)
         return fitting.select(ITEM).union(sought.select(ITEM))
 
+    def _all_cells(self, added: DataFrame) -> DataFrame:
+        """The stored and the added cells, told apart by ``is_old``."""
+        return self.cells.read().withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
+
     def _cells_of(self, items: DataFrame, added: DataFrame) -> DataFrame:
-        """The stored and the added cells of some businesses, told apart by ``is_old``."""
-        old, new = self.cells.read().withColumn("is_old", F.lit(True)), added.withColumn("is_old", F.lit(False))
-        return restrict(old.unionByName(new), items.select(ITEM))
+        return restrict(self._all_cells(added), items.select(ITEM))
 
     def _changed_pairs(self, added: DataFrame, grown: DataFrame, sought: DataFrame) -> DataFrame:
-        surroundings = self._cells_of(self._surroundings(added, sought), added)
-        after = jaccard.similar_pairs(as_histories(surroundings), self.threshold, focus=sought).select(*PAIR)
-        pairs = checkpoint(after.union(jaccard.pairs_touching(self.pairs.read(), grown).select(*PAIR)).distinct())
-        cells = checkpoint(self._cells_of(items_of_pairs(pairs), added))
+        """Scans narrow the cells down for a small batch. A large one would shuffle them, so they are coded once."""
+
+        def contenders(histories: Histories) -> DataFrame:
+            after = jaccard.similar_pairs(histories, self.threshold, focus=sought).select(*PAIR)
+            return after.union(jaccard.pairs_touching(self.pairs.read(), grown).select(*PAIR)).distinct()
+
+        if fits_broadcast(added):
+            surroundings = as_histories(self._cells_of(self._surroundings(added, sought), added))
+            return self._changes(checkpoint(contenders(surroundings)), self._all_cells(added))
+        histories = Histories.of(self._all_cells(added), lambda cells: cells)
+        pairs = checkpoint(histories.items.encode(contenders(histories.keeping()), *PAIR))
+        return histories.items.decode(self._changes(pairs, histories.with_coded_users()[0].cells), *PAIR)
+
+    def _changes(self, pairs: DataFrame, cells: DataFrame) -> DataFrame:
+        cells = checkpoint(restrict(cells, items_of_pairs(pairs)))
         overlaps = (
             shared_raters(pairs, cells)
             .groupBy(*PAIR)

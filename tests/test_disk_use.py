@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemap import workspace
+from tastemap.jobs.pair_store import SimilarPairStore
 from tastemap.models.factorization import FactorModel, FactorSettings
-from tastemap.operators import joins
+from tastemap.names import PAIR
+from tastemap.operators import jaccard, joins
 from tastemap.operators.evaluation import parameter_sweep
 from tastemap.operators.item_cf import ItemCf
 from tastemap.plans import collaborative, evaluation, models, suggestions
@@ -113,3 +115,14 @@ def test_a_large_batch_shuffles_a_stored_index_once(spark, as_if_large, monkeypa
     with shuffled_rows(spark) as per_stage:
         assert_rows(joins.lookup(batch, fetch(batch), ["id"]), [(key, -key) for key in range(900)])
     assert sum(per_stage) < 3_000
+
+
+def test_a_large_batch_of_ratings_is_compared_on_codes(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    ratings = with_long_ids(random_ratings(spark, n_users=500, n_items=500, per_user=2), "user_id")
+    store = SimilarPairStore(spark, str(tmp_path), lambda: ratings.where("line_no % 5 > 0"))
+    with shuffled_bytes(spark) as per_stage:
+        changes = store.add_ratings("batch", ratings.where("line_no % 5 = 0"))
+    assert {row.change_type for row in changes.collect()} == {"added", "removed", "changed"}
+    assert_rows(store.pairs.read(), jaccard.filter_similar(jaccard.overlap_table(ratings)).select(*PAIR, "similarity"))
+    assert sum(per_stage) < 4.5 * 1_000 * 1_024
