@@ -234,6 +234,13 @@ def user_means(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(USER).agg((F.sum("total_stars") / F.sum("n_rows")).alias("mean_rating"))
 
 
+def means_in_place(histories: Histories) -> DataFrame:
+    """The :func:`user_means` of a compact matrix. A casual user's come from their own row, without a shuffle."""
+    stars, n_rows = (F.aggregate(name, F.lit(0.0), lambda total, x: total + x) for name in ("total_stars", "n_rows"))
+    means = histories.lists.select(USER, (stars / n_rows).alias("mean_rating"))
+    return means if histories.busy is None else means.union(user_means(histories.busy))
+
+
 def with_fallbacks(requests: DataFrame, means: DataFrame, rated_items: DataFrame) -> DataFrame:
     """Add ``mean_rating``, null for a user without one, and ``item_known``, whether the business is a rated one."""
     return mark_items(lookup(requests, means, [USER], "left"), rated_items, "item_known")

@@ -12,7 +12,7 @@ from tastemap.functions.columns import or_zero
 from tastemap.names import ITEM, NEIGHBOR, PAIR, USER
 from tastemap.operators.codes import CODE, ID, Codes
 from tastemap.operators.fans import gathered
-from tastemap.operators.item_cf import CfSettings, ItemCf, user_means, with_business_pair
+from tastemap.operators.item_cf import CfSettings, ItemCf, means_in_place, with_business_pair
 from tastemap.operators.joins import lookup
 from tastemap.operators.pairs import both_directions, items_of_pairs
 from tastemap.operators.pearson import moments_of, stored_weights_for, weights_of
@@ -40,7 +40,7 @@ class StoredItemCf(ItemCf):
             self._shortlists = Shortlists(histories.busy, k, links, stored_index)
         self._user_means, self._items, self._lists, self._of_pairs = side_by_side(
             ratings.sparkSession,
-            partial(stored_index, user_means(self.histories.cells), [USER]),
+            partial(stored_index, means_in_place(self.histories), [USER]),
             partial(stored_index, histories.items.table, [ID]),
             partial(stored_index, histories.lists.drop(CODE).withColumnRenamed(ITEM, NEIGHBOR), [USER]),
             partial(stored_index, of_pairs, PAIR),

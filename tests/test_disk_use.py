@@ -12,7 +12,7 @@ from tastemap.models.factorization import FactorModel, FactorSettings
 from tastemap.names import PAIR
 from tastemap.operators import jaccard, joins
 from tastemap.operators.evaluation import parameter_sweep
-from tastemap.operators.item_cf import ItemCf
+from tastemap.operators.item_cf import ItemCf, means_in_place
 from tastemap.plans import collaborative, evaluation, models, suggestions
 from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.streaming.live_hybrid import histories_for
@@ -126,3 +126,13 @@ def test_a_large_batch_of_ratings_is_compared_on_codes(spark, as_if_large, tmp_p
     assert {row.change_type for row in changes.collect()} == {"added", "removed", "changed"}
     assert_rows(store.pairs.read(), jaccard.filter_similar(jaccard.overlap_table(ratings)).select(*PAIR, "similarity"))
     assert sum(per_stage) < 4.5 * 1_000 * 1_024
+
+
+def test_the_means_of_casual_users_take_no_shuffle(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=50, n_items=10, per_user=3)
+    ratings = ratings.union(ratings.where("stars > 3").selectExpr("-line_no", "user_id", "business_id", "stars / 2"))
+    histories = ItemCf(ratings).histories
+    with shuffled_rows(spark) as per_stage:
+        means = means_in_place(histories).toArrow()
+    assert_rows(means, ratings.groupBy("user_id").avg("stars"))
+    assert sum(per_stage) == 0
