@@ -155,7 +155,7 @@ class ItemCf:
         return self.histories.items
 
     def _means(self, requests: DataFrame) -> DataFrame:
-        return user_means(self.histories.cells)
+        return means_in_place(self.histories)
 
     def _weighed(self, pairs: DataFrame, k: int | None) -> list[DataFrame]:
         histories = self.histories.keeping("stars")

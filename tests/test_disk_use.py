@@ -136,3 +136,12 @@ def test_the_means_of_casual_users_take_no_shuffle(spark, as_if_large):
         means = means_in_place(histories).toArrow()
     assert_rows(means, ratings.groupBy("user_id").avg("stars"))
     assert sum(per_stage) == 0
+
+
+def test_fallbacks_shuffle_each_users_mean_once(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=1_000, n_items=5, per_user=1)
+    cf = ItemCf(ratings)
+    with shuffled_rows(spark) as per_stage:
+        rows = cf.with_fallbacks(ratings.where("line_no < 10")).collect()
+    assert len(rows) == 10 and all(row.item_known and row.mean_rating == row.stars for row in rows)
+    assert sum(per_stage) < 1_100
