@@ -13,7 +13,7 @@ from tastemap.names import PAIR
 from tastemap.operators import jaccard, joins
 from tastemap.operators.evaluation import parameter_sweep
 from tastemap.operators.item_cf import ItemCf, means_in_place
-from tastemap.plans import collaborative, evaluation, models, suggestions
+from tastemap.plans import collaborative, evaluation, models, similarity, suggestions
 from tastemap.sources.keyed_table import KeyedTable, stored_index
 from tastemap.streaming.live_hybrid import histories_for
 from tests.support import assert_rows, random_ratings, shuffled_bytes, shuffled_rows, with_long_ids, write_tables
@@ -145,3 +145,11 @@ def test_fallbacks_shuffle_each_users_mean_once(spark, as_if_large):
         rows = cf.with_fallbacks(ratings.where("line_no < 10")).collect()
     assert len(rows) == 10 and all(row.item_known and row.mean_rating == row.stars for row in rows)
     assert sum(per_stage) < 1_100
+
+
+def test_band_tuning_moves_business_ids_only_to_code_them(spark, as_if_large, tmp_path):
+    ratings = with_long_ids(random_ratings(spark, n_users=150, n_items=300, per_user=2), "business_id").collect()
+    with shuffled_bytes(spark) as per_stage:
+        widths = similarity.lsh_band_tuning(spark, write_tables(tmp_path, {"ratings": ratings})).collect()
+    assert len(widths) == 4 and all(0 < row.n_found <= row.n_true for row in widths)
+    assert sum(per_stage) < 12 * 300 * 1_024
