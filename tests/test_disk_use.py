@@ -8,7 +8,9 @@ import pytest
 
 from tastemap import workspace
 from tastemap.jobs.pair_store import SimilarPairStore
+from tastemap.jobs.training import tune_model
 from tastemap.models.factorization import FactorModel, FactorSettings
+from tastemap.models.settings import BoostingSettings
 from tastemap.names import PAIR
 from tastemap.operators import jaccard, joins
 from tastemap.operators.evaluation import parameter_sweep
@@ -153,3 +155,12 @@ def test_band_tuning_moves_business_ids_only_to_code_them(spark, as_if_large, tm
         widths = similarity.lsh_band_tuning(spark, write_tables(tmp_path, {"ratings": ratings})).collect()
     assert len(widths) == 4 and all(0 < row.n_found <= row.n_true for row in widths)
     assert sum(per_stage) < 12 * 300 * 1_024
+
+
+def test_a_further_trial_shuffles_no_training_row(spark, long_history_dir, tmp_path):
+    requests, totals = f"{long_history_dir}/score_requests.parquet", []
+    for depths in ([1], [1, 2]):
+        with shuffled_rows(spark) as per_stage:
+            tune_model(spark, long_history_dir, requests, str(tmp_path), depths, [5], BoostingSettings(n_trees=1))
+        totals.append(sum(per_stage))
+    assert totals[1] - totals[0] < 20_000 / 10
