@@ -31,6 +31,14 @@ def nearest_items(
     return histories.items.decode(nearest_codes(histories, k, *coded), NEIGHBOR, ITEM)
 
 
+def nearest_pairs(cells: DataFrame | Histories, k: int = 10) -> DataFrame:
+    """:func:`nearest_items` as canonical pairs, each once. A pair ``is_mutual`` if each business lists the other."""
+    histories = as_histories(cells)
+    directed = nearest_codes(histories, k).select(ITEM, NEIGHBOR, "similarity").toDF(*PAIR, "similarity")
+    pairs = canonical_pairs(directed).groupBy(*PAIR, "similarity").agg((F.count("*") == 2).alias("is_mutual"))
+    return histories.items.decode(pairs, *PAIR)
+
+
 def nearest_codes(
     histories: Histories, k: int, sources: DataFrame | None = None, targets: DataFrame | None = None
 ) -> DataFrame:

@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.jobs.similar import find_similar_items
-from tastemap.names import CELL, ITEM, NEIGHBOR, PAIR
+from tastemap.names import CELL, ITEM, NEIGHBOR
 from tastemap.operators import jaccard, lsh, minhash, pairs, thresholds
 from tastemap.operators.codes import coded_ratings
 from tastemap.operators.histories import Histories
 from tastemap.operators.lsh import LshIndex
 from tastemap.operators.matrix import rated_cells
-from tastemap.operators.nearest import nearest_items
+from tastemap.operators.nearest import nearest_items, nearest_pairs
 from tastemap.plans import common_sql as sql
 from tastemap.plans.storing import stored
 from tastemap.sources import sinks
@@ -134,8 +133,7 @@ FROM overlap QUALIFY rank <= 10
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`top_similar_items` as an undirected graph: each pair once, and whether each lists the other."""
-    directed = top_similar_items(spark, data_dir).select(ITEM, NEIGHBOR, "similarity").toDF(*PAIR, "similarity")
-    return pairs.canonical_pairs(directed).groupBy(*PAIR, "similarity").agg((F.count("*") == 2).alias("is_mutual"))
+    return nearest_pairs(Histories.of(_ratings(spark, data_dir)))
 
 
 CANONICAL_PAIRS_SQL = f"""

@@ -164,3 +164,12 @@ def test_a_further_trial_shuffles_no_training_row(spark, long_history_dir, tmp_p
             tune_model(spark, long_history_dir, requests, str(tmp_path), depths, [5], BoostingSettings(n_trees=1))
         totals.append(sum(per_stage))
     assert totals[1] - totals[0] < 20_000 / 10
+
+
+def test_mutual_neighbors_are_merged_before_they_get_their_ids_back(spark, as_if_large, tmp_path):
+    twins = spark.range(1_000).selectExpr("id", "string(id div 2)", "string(id) AS business_id", "4D")
+    data_dir = write_tables(tmp_path, {"ratings": with_long_ids(twins, "business_id").collect()})
+    pairs = similarity.canonical_pairs(spark, data_dir)
+    with shuffled_bytes(spark) as per_stage:
+        assert [(row.similarity, row.is_mutual) for row in pairs.collect()] == [(1.0, True)] * 500
+    assert sum(per_stage) < 3 * 1_000 * 1_024
