@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import or_zero
 from tastemap.names import ITEM_1, ITEM_2
 from tastemap.operators import joins
+from tastemap.operators.portions import in_portions
 
 # There are enough tasks for each to sum and sort its pairs in memory.
 PAIRS_PER_TASK = 2**20
+# So many pairs in fans take about as much disk as one rating with its ids.
+_PAIRS_PER_RATING = 12
 
 
 def as_fans(pairs: DataFrame) -> DataFrame:
@@ -36,14 +39,30 @@ def gathered(fans: DataFrame) -> list[DataFrame]:
     The first is partitioned by that business. The pairs of hot businesses, if there are any, make up the second and
     stay spread over the cluster. The fans are counted first and should be cheap to read.
     """
+    ordinary, spread, n_pairs = _split_off_hot(fans)
+    return [_by_business(ordinary, n_pairs), *spread]
+
+
+def gathered_in_portions(fans: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The first table of :func:`gathered` in :mod:`portions <tastemap.operators.portions>`, and the second if any."""
+    ordinary, spread, n_pairs = _split_off_hot(fans)
+    portions = in_portions(ordinary, ITEM_1, n_pairs // _PAIRS_PER_RATING)
+    return [_by_business(portion, n_pairs // len(portions)) for portion in portions], spread
+
+
+def _split_off_hot(fans: DataFrame) -> tuple[DataFrame, list[DataFrame], int]:
     loads = fans.groupBy(ITEM_1).agg(F.sum(F.size(ITEM_2)).alias("load"))
     if_hot = F.when(F.col("load") > joins.TILE_ROWS**2, F.col(ITEM_1))
     n_pairs, hot = loads.agg(or_zero(F.sum("load")), F.collect_list(if_hot)).first()
-    n_tasks = max(joins.shuffle_partitions(fans.sparkSession), n_pairs // PAIRS_PER_TASK)
     if not hot:
-        return [unfolded(fans.repartition(n_tasks, ITEM_1))]
+        return fans, [], n_pairs
     is_hot = F.col(ITEM_1).isin(hot)
-    return [unfolded(fans.where(~is_hot).repartition(n_tasks, ITEM_1)), unfolded(fans.where(is_hot))]
+    return fans.where(~is_hot), [unfolded(fans.where(is_hot))], n_pairs
+
+
+def _by_business(fans: DataFrame, n_pairs: int) -> DataFrame:
+    n_tasks = max(joins.shuffle_partitions(fans.sparkSession), n_pairs // PAIRS_PER_TASK)
+    return unfolded(fans.repartition(n_tasks, ITEM_1))
 
 
 def _second_columns(pairs: DataFrame) -> list[str]:

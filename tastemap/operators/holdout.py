@@ -7,7 +7,7 @@ The history is thus never copied, however many views there are.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,8 +77,8 @@ def _predict(
     keys, history = [*CELL, "view"], history.keeping("stars", "tag")
     pairs = requests.select(*keys).distinct()
     of_busy_users = item_cf.candidates_of_busy_users(pairs, history.raters, settings.k)
-    neighbors = weighed_neighbors(pairs, history, of_busy_users, visible)
-    votes = reduce(DataFrame.union, [item_cf.cast_votes(part, settings, keys) for part in neighbors])
+    cast_votes = partial(item_cf.cast_votes, settings=settings, keys=keys)
+    votes = weighed_neighbors(pairs, history, of_busy_users, cast_votes, visible)
     user_means = _visible_means(requests, totals, USER, visible)
     item_means = _visible_means(requests, totals, ITEM, visible).withColumnRenamed("mean_rating", "item_mean")
     evidence = lookup(requests, user_means, [USER, "view"], "left")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from tastemap.operators.codes import Codes
 from tastemap.operators.histories import Histories
 from tastemap.operators.joins import lookup, restrict, spread_join
 from tastemap.operators.matrix import rated_cells, rating_matrix, usable_ratings, user_mean_rating
-from tastemap.operators.neighbors import weighed_neighbors
+from tastemap.operators.neighbors import Summary, weighed_neighbors
 from tastemap.operators.ordering import top_k
 from tastemap.operators.overlap import RatersByActivity, mark_items, split_by_activity
 from tastemap.operators.shortlist import shortlist_neighbors
@@ -102,8 +102,8 @@ class ItemCf:
         """
         pairs = rated_cells(requests).withColumn("requested_id", F.col(ITEM))
         pairs = self._codes(requests).encode(pairs, ITEM, how="left").fillna({ITEM: _UNRATED})
-        parts = [summary(neighbors, [*CELL, "requested_id"]) for neighbors in self._weighed(pairs, k)]
-        rows = reduce(DataFrame.unionByName, parts).drop(ITEM).withColumnRenamed("requested_id", ITEM)
+        rows = self._weighed(pairs, k, lambda neighbors: summary(neighbors, [*CELL, "requested_id"]))
+        rows = rows.drop(ITEM).withColumnRenamed("requested_id", ITEM)
         return self.histories.items.decode(rows, NEIGHBOR) if NEIGHBOR in rows.columns else rows
 
     def with_summary(
@@ -116,9 +116,8 @@ class ItemCf:
         rows = self._codes(requests).encode(requests.withColumn(_ITEM_CODE, F.col(ITEM)), _ITEM_CODE, how="left")
         rows = checkpoint(lookup(rows, self._means(requests), [USER], "left"))
         pairs = rated_cells(rows.where(F.col("mean_rating").isNotNull()).select(USER, F.col(_ITEM_CODE).alias(ITEM)))
-        parts = [summary(neighbors, list(CELL)) for neighbors in self._weighed(pairs, k)]
-        summaries = reduce(DataFrame.unionByName, parts).withColumnRenamed(ITEM, _ITEM_CODE)
-        rows = lookup(rows, summaries, [USER, _ITEM_CODE], "left")
+        summaries = self._weighed(pairs, k, lambda neighbors: summary(neighbors, list(CELL)))
+        rows = lookup(rows, summaries.withColumnRenamed(ITEM, _ITEM_CODE), [USER, _ITEM_CODE], "left")
         return rows.withColumn("item_known", F.col(_ITEM_CODE).isNotNull()).drop(_ITEM_CODE)
 
     def with_fallbacks(self, requests: DataFrame) -> DataFrame:
@@ -157,9 +156,9 @@ class ItemCf:
     def _means(self, requests: DataFrame) -> DataFrame:
         return means_in_place(self.histories)
 
-    def _weighed(self, pairs: DataFrame, k: int | None) -> list[DataFrame]:
+    def _weighed(self, pairs: DataFrame, k: int | None, summary: Summary) -> DataFrame:
         histories = self.histories.keeping("stars")
-        return weighed_neighbors(pairs, histories, candidates_of_busy_users(pairs, histories.raters, k))
+        return weighed_neighbors(pairs, histories, candidates_of_busy_users(pairs, histories.raters, k), summary)
 
 
 def neighbor_candidates(pairs: DataFrame, raters: RatersByActivity, k: int | None = None) -> DataFrame:

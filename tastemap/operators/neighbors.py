@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tastemap.functions.columns import or_zero
 from tastemap.functions.metrics import moments, pearson_weight
 from tastemap.names import ITEM, ITEM_1, ITEM_2, NEIGHBOR, PAIR, USER
 from tastemap.operators.codes import CODE
-from tastemap.operators.fans import as_fans, gathered, unfolded
+from tastemap.operators.fans import as_fans, gathered_in_portions, unfolded
 from tastemap.operators.histories import Histories
 from tastemap.operators.joins import lookup, measured
 from tastemap.operators.overlap import shared_raters
@@ -20,16 +21,22 @@ from tastemap.workspace import checkpoint
 
 # From a rating's ``tag``, to whether the row's ``view`` may see that rating.
 Visibility = Callable[[Column], Column]
+# From all neighbours of some pairs, to what is kept of them.
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def weighed_neighbors(
-    pairs: DataFrame, histories: Histories, of_busy_users: DataFrame | None, visible: Visibility | None = None
-) -> list[DataFrame]:
-    """Distinct coded ``pairs``, each with ``neighbor_id``, ``n_common``, ``weight`` and ``stars`` of its neighbours.
+    pairs: DataFrame,
+    histories: Histories,
+    of_busy_users: DataFrame | None,
+    summary: Summary,
+    visible: Visibility | None = None,
+) -> DataFrame:
+    """A ``summary`` of distinct coded ``pairs`` with each ``neighbor_id``, its ``n_common``, ``weight`` and ``stars``.
 
     The neighbours of a casual user are all their other businesses; ``of_busy_users`` lists those of the rest. With
-    ``visible``, a pair knows only the ratings that its view may see. The result comes in the tables of
-    :func:`~tastemap.operators.fans.gathered`, which are best reduced one by one.
+    ``visible``, a pair knows only the ratings that its view may see. The businesses are weighed and summarized a
+    portion at a time, as their raters' ratings take far more room than the history does.
     """
     asked = lookup(pairs.withColumnRenamed(ITEM, ITEM_1), as_side(histories.lists.drop(CODE), 2, [USER]), [USER])
     if of_busy_users is not None:
@@ -40,11 +47,14 @@ def weighed_neighbors(
     if histories.busy is not None:
         rated = rated.unionByName(_through_busy_users(unfolded(asked), histories.busy))
 
-    together, *spread = gathered(asked.unionByName(rated, allowMissingColumns=True))
+    together, spread = gathered_in_portions(asked.unionByName(rated, allowMissingColumns=True))
     request = [name for name in pairs.columns if name != ITEM]
-    weighed = [_weigh_in_place(together, request, visible), *[_weigh_by_join(rows, visible) for rows in spread]]
+    weighed = [_weigh_in_place(rows, request, visible) for rows in together]
+    weighed += [_weigh_by_join(rows, visible) for rows in spread]
     ends = F.col(ITEM_1).alias(ITEM), F.col(ITEM_2).alias(NEIGHBOR)
-    return [rows.select(*request, *ends, or_zero("n_common").alias("n_common"), "weight", "stars") for rows in weighed]
+    columns = *request, *ends, or_zero("n_common").alias("n_common"), "weight", "stars"
+    summaries = [checkpoint(summary(rows.select(*columns))) for rows in weighed]
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def _through_busy_users(pairs: DataFrame, busy: DataFrame) -> DataFrame:

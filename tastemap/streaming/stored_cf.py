@@ -14,6 +14,7 @@ from tastemap.operators.codes import CODE, ID, Codes
 from tastemap.operators.fans import gathered
 from tastemap.operators.item_cf import CfSettings, ItemCf, means_in_place, with_business_pair
 from tastemap.operators.joins import lookup
+from tastemap.operators.neighbors import Summary
 from tastemap.operators.pairs import both_directions, items_of_pairs
 from tastemap.operators.pearson import moments_of, stored_weights_for, weights_of
 from tastemap.operators.shortlist import Shortlists
@@ -56,7 +57,7 @@ class StoredItemCf(ItemCf):
     def _means(self, requests: DataFrame) -> DataFrame:
         return self._user_means(requests)
 
-    def _weighed(self, pairs: DataFrame, k: int | None) -> list[DataFrame]:
+    def _weighed(self, pairs: DataFrame, k: int | None, summary: Summary) -> DataFrame:
         if k is None or k > self._k:
             raise ValueError(f"this history was stored for up to {self._k} neighbours")
         pairs = checkpoint(pairs)
@@ -68,5 +69,5 @@ class StoredItemCf(ItemCf):
         weights = self._of_pairs(candidates)
         if self._shortlists:
             weights = stored_weights_for(candidates, weights, self._shortlists.ratings_of(items_of_pairs(candidates)))
-        weighed = lookup(candidates, weights, PAIR, "left")
-        return [weighed.select(*pairs.columns, NEIGHBOR, or_zero("n_common").alias("n_common"), "weight", "stars")]
+        weighed = lookup(candidates, weights, PAIR, "left").withColumn("n_common", or_zero("n_common"))
+        return summary(weighed.select(*pairs.columns, NEIGHBOR, "n_common", "weight", "stars"))
