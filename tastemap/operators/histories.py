@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tastemap.operators.codes import CODE, ID, Codes
 from tastemap.operators.joins import fits_broadcast, lookup
 from tastemap.operators.matrix import audience_sizes, rated_cells
 from tastemap.operators.overlap import RatersByActivity, split_by_activity
+from tastemap.operators.portions import in_portions
 from tastemap.workspace import checkpoint
 
 
@@ -34,12 +36,14 @@ class Histories:
     def of(cls, ratings: DataFrame, to_cells: Callable[[DataFrame], DataFrame] = rated_cells) -> Histories:
         """The cells that ``to_cells`` makes of ``ratings``, which are read several times and should be cheap to read.
 
-        ``to_cells`` gets a user's rows in one partition, so grouping them by cell takes no further shuffle.
+        ``to_cells`` gets a user's rows in one partition, so grouping them by cell takes no further shuffle. A large
+        history is coded and listed a portion of its users at a time.
         """
         ratings = ratings.where(has_ids())
-        steps = lambda: Codes.of(ratings, ITEM), lambda: split_by_activity(ratings)
-        items, raters = side_by_side(ratings.sparkSession, *steps)
-        lists = _listed(to_cells(items.encode(raters.casual, ITEM).repartition(USER)))
+        steps = lambda: Codes.of(ratings, ITEM), lambda: split_by_activity(ratings), ratings.count
+        items, raters, n_ratings = side_by_side(ratings.sparkSession, *steps)
+        portions = in_portions(raters.casual, USER, n_ratings)
+        lists = _listed(*[to_cells(items.encode(portion, ITEM).repartition(USER)) for portion in portions])
         return cls(items, lists, raters.busy and checkpoint(to_cells(items.encode(raters.busy, ITEM))))
 
     @property
@@ -114,8 +118,12 @@ def as_histories(matrix: DataFrame | Histories, *values: str) -> Histories:
     return Histories.of(checkpoint(matrix.select(*CELL, *values)), lambda cells: cells)
 
 
-def _listed(cells: DataFrame) -> DataFrame:
-    names = [ITEM, *cells.drop(*CELL).columns]
-    users = cells.groupBy(USER).agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rated"))
+def _listed(*portions: DataFrame) -> DataFrame:
+    """A row per user, from tables of cells that have no user in common and are computed in turn."""
+    names, listed = [ITEM, *portions[0].drop(*CELL).columns], []
     lists = [F.col("rated")[name].alias(name) for name in names]
-    return checkpoint(users.select(USER, F.monotonically_increasing_id().alias(CODE), *lists))
+    for number, cells in enumerate(portions):
+        users = cells.groupBy(USER).agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rated"))
+        code = F.monotonically_increasing_id() * len(portions) + number
+        listed.append(checkpoint(users.select(USER, code.alias(CODE), *lists)))
+    return reduce(DataFrame.union, listed)

@@ -4,9 +4,12 @@ from contextlib import suppress
 
 import pytest
 
-from tastemap.operators import fans, portions
+from tastemap.operators import fans, joins, overlap, portions
+from tastemap.operators.histories import Histories
 from tastemap.operators.item_cf import ItemCf
-from tests.support import assert_rows, random_ratings
+from tastemap.operators.matrix import winning_ratings
+from tastemap.plans import evaluation
+from tests.support import assert_matches_sql, assert_rows, random_ratings
 from tests.test_disk_use import shuffle_files
 
 
@@ -46,3 +49,20 @@ def test_neighbors_are_weighed_a_portion_at_a_time(spark, as_if_large, monkeypat
     ratings = random_ratings(spark, n_users=1_000, n_items=300, per_user=12)
     cf = ItemCf(ratings)
     assert_portions_halve_the_disk(spark, lambda: cf.top_neighbors(ratings.where("line_no % 20 = 0")))
+
+
+def test_histories_are_listed_a_portion_at_a_time(spark, as_if_large):
+    ratings = random_ratings(spark, n_users=1_000, n_items=50, per_user=12)
+
+    def coded_and_decoded():
+        histories, users = Histories.of(ratings, winning_ratings).with_coded_users()
+        return users.decode(histories.cells, "user_id")
+
+    assert_portions_halve_the_disk(spark, coded_and_decoded)
+
+
+def test_portions_change_no_error_among_faults_busy_users_and_hot_businesses(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(portions, "MIN_PORTION_ROWS", 1)
+    monkeypatch.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
+    monkeypatch.setattr(joins, "TILE_ROWS", 8)
+    assert_matches_sql(evaluation.rmse(spark, odd_dir), odd_dir, evaluation.RMSE_SQL)
