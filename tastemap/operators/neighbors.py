@@ -17,7 +17,7 @@ from tastemap.operators.histories import Histories
 from tastemap.operators.joins import lookup, measured
 from tastemap.operators.overlap import shared_raters
 from tastemap.operators.pairs import as_side, both_directions, canonical_pairs, with_both_sides
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint, release
 
 # From a rating's ``tag``, to whether the row's ``view`` may see that rating.
 Visibility = Callable[[Column], Column]
@@ -54,6 +54,7 @@ def weighed_neighbors(
     ends = F.col(ITEM_1).alias(ITEM), F.col(ITEM_2).alias(NEIGHBOR)
     columns = *request, *ends, or_zero("n_common").alias("n_common"), "weight", "stars"
     summaries = [checkpoint(summary(rows.select(*columns))) for rows in weighed]
+    release(asked)
     return reduce(DataFrame.unionByName, summaries)
 
 

@@ -1,12 +1,15 @@
 """How much a job holds on disk at one time."""
 
 from contextlib import suppress
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from tastemap import workspace
 from tastemap.operators import fans, joins, overlap, portions
 from tastemap.operators.histories import Histories
-from tastemap.operators.item_cf import ItemCf
+from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import evaluation
 from tests.support import assert_matches_sql, assert_rows, random_ratings
@@ -21,6 +24,10 @@ def size_of(paths):
     return total
 
 
+def checkpoint_files(spark):
+    return set(Path(urlparse(workspace.shared_folder(spark)).path).glob("**/rdd-*/part-*"))
+
+
 def run_in_portions(spark, step, min_rows):
     """The rows of ``step``, and the most bytes that its shuffles held at the end of any of its checkpoints."""
     frame, earlier, held = type(spark.range(0)), shuffle_files(spark), []
@@ -66,3 +73,12 @@ def test_portions_change_no_error_among_faults_busy_users_and_hot_businesses(spa
     monkeypatch.setattr(overlap, "MAX_CASUAL_RATINGS", 20)
     monkeypatch.setattr(joins, "TILE_ROWS", 8)
     assert_matches_sql(evaluation.rmse(spark, odd_dir), odd_dir, evaluation.RMSE_SQL)
+
+
+def test_predictions_keep_no_copy_of_their_users_histories(spark):
+    ratings, at_first = random_ratings(spark, n_users=100, n_items=3_000, per_user=150), checkpoint_files(spark)
+    cf = ItemCf(ratings)
+    with_history = checkpoint_files(spark)
+    predicted = cf.predict(ratings.where("line_no % 150 = 0"), CfSettings(on_no_overlap=SKIP))
+    assert size_of(checkpoint_files(spark) - with_history) < size_of(with_history - at_first) / 5
+    assert len(predicted.collect()) == 100
