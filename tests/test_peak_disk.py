@@ -7,11 +7,16 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemap import workspace
+from tastemap.models.binning import Binning
+from tastemap.models.boosting import BoostedTrees
+from tastemap.models.hybrid import with_both_predictions
+from tastemap.models.settings import BoostingSettings
 from tastemap.operators import fans, joins, overlap, portions
 from tastemap.operators.histories import Histories
 from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import evaluation
+from tastemap.sources.inputs import DataFolder
 from tests.support import assert_matches_sql, assert_rows, random_ratings
 from tests.test_disk_use import shuffle_files
 
@@ -28,6 +33,10 @@ def checkpoint_files(spark):
     return set(Path(urlparse(workspace.shared_folder(spark)).path).glob("**/rdd-*/part-*"))
 
 
+def n_checkpoints_since(spark, earlier):
+    return len({path.parent for path in checkpoint_files(spark) - earlier})
+
+
 def run_in_portions(spark, step, min_rows):
     """The rows of ``step``, and the most bytes that its shuffles held at the end of any of its checkpoints."""
     frame, earlier, held = type(spark.range(0)), shuffle_files(spark), []
@@ -82,3 +91,12 @@ def test_predictions_keep_no_copy_of_their_users_histories(spark):
     predicted = cf.predict(ratings.where("line_no % 150 = 0"), CfSettings(on_no_overlap=SKIP))
     assert size_of(checkpoint_files(spark) - with_history) < size_of(with_history - at_first) / 5
     assert len(predicted.collect()) == 100
+
+
+def test_the_hybrid_keeps_only_the_result_of_collaborative_filtering(spark, empty_dir):
+    ratings = random_ratings(spark, n_users=20, n_items=10, per_user=3)
+    features = DataFolder.of(spark, empty_dir).load_features(spark)
+    model, earlier = BoostedTrees(BoostingSettings(), Binning({"item_stars": [3.0]}), 4.0), checkpoint_files(spark)
+    rows = with_both_predictions(ratings, ratings, features, lambda: model)
+    assert n_checkpoints_since(spark, earlier) == 1
+    assert_rows(rows, ItemCf(ratings).predict(ratings).selectExpr(*ratings.columns, "prediction", "4D"))
