@@ -8,7 +8,6 @@ Jobs that train a model also report, per feature, how many training rows lack it
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +15,15 @@ from tastemap.jobs.common import report, set_aside, store_predictions
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.settings import BoostingSettings
+from tastemap.names import USER
 from tastemap.operators.blend import ALPHA, blend_predictions
 from tastemap.operators.features import AS_OF_YEAR, FeatureTables
 from tastemap.operators.item_cf import CfSettings, ItemCf
+from tastemap.operators.portions import in_portions
 from tastemap.operators.quality import rating_fault
 from tastemap.sources.inputs import DataFolder, load_ratings, load_requests
 from tastemap.sources.versions import Version, Writer, publish
+from tastemap.workspace import release
 
 
 def predict_item_cf(
@@ -49,7 +51,7 @@ def predict_model(
 
     def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
-        model = _train(features, ratings, settings, figures)
+        model = _train(_training_set(features, ratings, settings, figures), settings)
         return model.score(features.attach(requests)).select(*requests.columns, "prediction")
 
     write = _answers(data.ratings, requests_path, predict, figures)
@@ -71,18 +73,30 @@ def predict_hybrid(
 
     def predict(ratings: DataFrame, requests: DataFrame) -> DataFrame:
         features = data.load_features(spark, as_of_year)
-        train = partial(_train, features, ratings, settings, figures)
-        return blend_predictions(with_both_predictions(requests, ratings, features, train, cf_settings), alpha)
+        # Both halves begin by shuffling the history, so the training rows are packed before the other half starts.
+        training = _training_set(features, ratings, settings, figures)
+        both = with_both_predictions(requests, ratings, features, lambda: _train(training, settings), cf_settings)
+        return blend_predictions(both, alpha)
 
     write = _answers(data.ratings, requests_path, predict, figures)
     return publish(spark, output, [*data.paths, requests_path], (data, settings, as_of_year, cf_settings, alpha), write)
 
 
-def _train(features: FeatureTables, ratings: DataFrame, settings: BoostingSettings, figures: dict) -> BoostedTrees:
-    """Fit the trees, and note in ``figures`` what they were fitted to."""
-    training = TrainingSet.of(features.training_rows(ratings), settings.max_bins)
+def _training_set(
+    features: FeatureTables, ratings: DataFrame, settings: BoostingSettings, figures: dict
+) -> TrainingSet:
+    """Pack the training rows, and note in ``figures`` what the trees will be fitted to."""
+    portions = [features.training_rows(portion) for portion in in_portions(ratings, USER, ratings.count())]
+    training = TrainingSet.for_fitting(portions, settings.max_bins)
     figures.update(n_train=training.n_rows, n_missing=training.n_missing)
-    return BoostedTrees.fit(training, settings)
+    return training
+
+
+def _train(training: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
+    """Fit the trees, and release the blocks that :func:`_training_set` stored for them."""
+    model = BoostedTrees.fit(training, settings)
+    release(training.blocks)
+    return model
 
 
 def _answers(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,14 +28,14 @@ from tastemap.models.trees import Tree, grow_tree
 from tastemap.models.walking import with_walked_sums
 from tastemap.names import DEFAULT_STARS
 from tastemap.operators.features import FEATURES
-from tastemap.workspace import checkpoint
+from tastemap.workspace import checkpoint, working_files
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Binned training rows, stored once for any number of models. ``n_missing`` counts the rows that lack a feature."""
 
-    rows: DataFrame
+    rows: DataFrame | None
     binning: Binning
     n_rows: int
     mean_label: float
@@ -44,16 +45,18 @@ class TrainingSet:
     @classmethod
     def of(
         cls,
-        labelled: DataFrame,
+        labelled: DataFrame | Sequence[DataFrame],
         max_bins: int = BoostingSettings.max_bins,
         features: Sequence[str] = FEATURES,
         row_key: Sequence[str] = ("line_no",),
     ) -> TrainingSet:
-        """Prepare rows with the features and a finite ``label``.
+        """Prepare rows with the features and a finite ``label``, given as one table or as portions to compute in turn.
 
         Row samples are drawn from a hash of ``row_key``, so a task that is run again draws the same rows.
         """
-        rows = checkpoint(labelled.select(*features, "label", F.xxhash64(*row_key).alias("row_hash")))
+        portions = [labelled] if isinstance(labelled, DataFrame) else labelled
+        columns = *features, "label", F.xxhash64(*row_key).alias("row_hash")
+        rows = reduce(DataFrame.union, [checkpoint(portion.select(*columns)) for portion in portions])
         binning = Binning.fit(rows, features, max_bins)
         binned = binning.apply(rows).drop(*features)
         mean_label = F.avg(F.rint(F.col("label") / RESIDUAL_STEP)) * RESIDUAL_STEP
@@ -61,6 +64,12 @@ class TrainingSet:
         n_rows, mean_label, *n_missing = binned.agg(F.count("*"), mean_label, *missing).first()
         return cls(binned, binning, n_rows, mean_label if n_rows else DEFAULT_STARS, dict(zip(features, n_missing)))
 
+    @classmethod
+    def for_fitting(cls, portions: Sequence[DataFrame], max_bins: int = BoostingSettings.max_bins) -> TrainingSet:
+        """A :meth:`packed` set that keeps no ``rows`` beside its blocks, which are all that fitting reads."""
+        with working_files(portions[0].sparkSession) as outside:
+            return replace(outside(cls.of(portions, max_bins).packed), rows=None)
+
     def packed(self) -> TrainingSet:
         """This set with the ``blocks`` that training reads, so that several models needn't each make their own."""
         if self.blocks is not None:

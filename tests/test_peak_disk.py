@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemap import workspace
+from tastemap.jobs import predict
 from tastemap.models.binning import Binning
-from tastemap.models.boosting import BoostedTrees
+from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.settings import BoostingSettings
 from tastemap.operators import fans, joins, overlap, portions
@@ -17,7 +18,7 @@ from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import evaluation
 from tastemap.sources.inputs import DataFolder
-from tests.support import assert_matches_sql, assert_rows, random_ratings
+from tests.support import assert_matches_sql, assert_rows, random_ratings, with_long_ids, write_tables
 from tests.test_disk_use import shuffle_files
 
 
@@ -100,3 +101,25 @@ def test_the_hybrid_keeps_only_the_result_of_collaborative_filtering(spark, empt
     rows = with_both_predictions(ratings, ratings, features, lambda: model)
     assert n_checkpoints_since(spark, earlier) == 1
     assert_rows(rows, ItemCf(ratings).predict(ratings).selectExpr(*ratings.columns, "prediction", "4D"))
+
+
+def test_training_rows_get_their_features_a_portion_at_a_time(spark, as_if_large, tmp_path):
+    ratings = with_long_ids(random_ratings(spark, n_users=1_000, n_items=50, per_user=2), "user_id").collect()
+    users = [(row.line_no, row.user_id, "", 1.0, "2020", row.stars) for row in ratings[:400:2]]
+    data_dir = write_tables(tmp_path, {"ratings": ratings, "score_requests": ratings[:20], "user_profiles": users})
+    requests, settings = f"{data_dir}/score_requests.parquet", BoostingSettings(2, min_leaf_rows=5, feature_fraction=1)
+
+    def predicted():
+        output = workspace.new_folder(spark, "predictions")
+        return predict.predict_model(spark, data_dir, requests, output, settings).read_table()
+
+    assert_portions_halve_the_disk(spark, predicted)
+
+
+def test_a_set_for_fitting_keeps_only_its_blocks(spark, empty_dir):
+    ratings = random_ratings(spark, n_users=20, n_items=10, per_user=3)
+    rows = DataFolder.of(spark, empty_dir).load_features(spark).training_rows(ratings)
+    earlier = checkpoint_files(spark)
+    training = TrainingSet.for_fitting([rows.where("line_no < 25"), rows.where("line_no >= 25")])
+    assert n_checkpoints_since(spark, earlier) == 1
+    assert training.n_rows == sum(len(block.hashes) // 8 for block in training.blocks.collect()) == 60
