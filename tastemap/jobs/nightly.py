@@ -42,9 +42,12 @@ def merge_delivery_and_score(
     )
     history.add_once(ratings.id, lambda part: _append(part, ratings.records))
 
-    def score(version: Version) -> None:
+    def predict() -> DataFrame:
         cf = ItemCf(history.read_all(f"{tables.RATINGS}, part_no int"), order=F.struct("part_no", "line_no"))
-        version.write_json({"n_predictions": store_predictions(version, cf.predict(requests.records, settings))})
+        return cf.predict(requests.records, settings)
+
+    def score(version: Version) -> None:
+        version.write_json({"n_predictions": store_predictions(version, predict)})
 
     label = files.digest(history.latest().label, requests.id, settings)
     return VersionedFolder(spark, f"{output}/predictions").make_current(label, score)
@@ -75,7 +78,7 @@ def score_delivery(
         model = RatingModel.load(saved)
         stored = FeatureTables.of(data.load_users(spark), data.load_businesses(spark), model.as_of_year)
         features = stored.updated_by(FeatureTables.of(users.records, businesses.records, model.as_of_year))
-        n_predictions = store_predictions(version, model.trees.score(features.attach(requests.records)))
+        n_predictions = store_predictions(version, lambda: model.trees.score(features.attach(requests.records)))
         version.write_json({"n_predictions": n_predictions, "model": saved.path})
 
     profiles = files.fingerprint(spark, [data.users, data.businesses])

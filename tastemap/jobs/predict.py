@@ -110,7 +110,7 @@ def _answers(
         report(
             version,
             figures,
-            n_predictions=lambda: store_predictions(version, predict(ratings, requests)),
+            n_predictions=lambda: store_predictions(version, lambda: predict(ratings, requests)),
             set_aside=lambda: set_aside(version, ratings, rating_fault()),
         )
 

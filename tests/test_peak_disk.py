@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tastemap import workspace
-from tastemap.jobs import predict
+from tastemap.jobs import common, predict
 from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
@@ -16,7 +16,7 @@ from tastemap.operators import fans, joins, overlap, portions
 from tastemap.operators.histories import Histories
 from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
-from tastemap.plans import evaluation
+from tastemap.plans import collaborative, evaluation
 from tastemap.sources.inputs import DataFolder
 from tests.support import assert_matches_sql, assert_rows, random_ratings, with_long_ids, write_tables
 from tests.test_disk_use import shuffle_files
@@ -123,3 +123,15 @@ def test_a_set_for_fitting_keeps_only_its_blocks(spark, empty_dir):
     training = TrainingSet.for_fitting([rows.where("line_no < 25"), rows.where("line_no >= 25")])
     assert n_checkpoints_since(spark, earlier) == 1
     assert training.n_rows == sum(len(block.hashes) // 8 for block in training.blocks.collect()) == 60
+
+
+def test_working_files_are_gone_before_the_csv_is_sorted(spark, odd_dir, monkeypatch):
+    earlier, write, n_left = checkpoint_files(spark), common.write_predictions, []
+
+    def count_and_write(*arguments):
+        n_left.append(n_checkpoints_since(spark, earlier))
+        write(*arguments)
+
+    monkeypatch.setattr(common, "write_predictions", count_and_write)
+    assert_matches_sql(collaborative.predict_item_cf(spark, odd_dir), odd_dir, collaborative.PREDICT_ITEM_CF_SQL)
+    assert n_left == [0]
