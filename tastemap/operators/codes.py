@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import has_ids
@@ -41,6 +42,17 @@ class Codes:
         """``rows`` with codes for the ids in ``columns``. An unknown id loses its row, or with ``left`` gets null."""
         return self._translate(rows, columns, ID, CODE, how)
 
+    def encoder(self, column: str) -> Callable[[DataFrame], DataFrame]:
+        """A cheaper :meth:`encode` for rows in which every id has a code.
+
+        The rows travel to their codes under a short hash of the id, unless two of the ids turn out to share one.
+        """
+        if dict(self.table.dtypes)[ID] == "string":
+            hashed = Codes(self.table.withColumn(ID, _short_hash(ID)))
+            if not hashed.table.groupBy(ID).count().where(F.col("count") > 1).count():
+                return lambda rows: hashed.encode(rows.withColumn(column, _short_hash(column)), column)
+        return lambda rows: self.encode(rows, column)
+
     def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """``rows`` with the ids back in ``columns``."""
         return self._translate(rows, columns, CODE, ID, "inner")
@@ -63,3 +75,7 @@ def coded_ratings(ratings: DataFrame) -> tuple[DataFrame, Codes, Codes]:
     ratings = ratings.where(has_ids())
     users, items = Codes.of(ratings, USER), Codes.of(ratings, ITEM)
     return checkpoint(users.encode(items.encode(ratings, ITEM), USER)), users, items
+
+
+def _short_hash(column: str) -> Column:
+    return F.xxhash64(column)

@@ -42,9 +42,9 @@ class Histories:
         ratings = ratings.where(has_ids())
         steps = lambda: Codes.of(ratings, ITEM), lambda: split_by_activity(ratings), ratings.count
         items, raters, n_ratings = side_by_side(ratings.sparkSession, *steps)
-        portions = in_portions(raters.casual, USER, n_ratings)
-        lists = _listed(*[to_cells(items.encode(portion, ITEM).repartition(USER)) for portion in portions])
-        return cls(items, lists, raters.busy and checkpoint(to_cells(items.encode(raters.busy, ITEM))))
+        encode, portions = items.encoder(ITEM), in_portions(raters.casual, USER, n_ratings)
+        lists = _listed(*[to_cells(encode(portion).repartition(USER)) for portion in portions])
+        return cls(items, lists, raters.busy and checkpoint(to_cells(encode(raters.busy))))
 
     @property
     def raters(self) -> RatersByActivity:

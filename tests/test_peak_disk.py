@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap import workspace
 from tastemap.jobs import common, predict
@@ -12,13 +13,13 @@ from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
 from tastemap.models.settings import BoostingSettings
-from tastemap.operators import fans, joins, overlap, portions
+from tastemap.operators import codes, fans, joins, overlap, portions
 from tastemap.operators.histories import Histories
 from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import collaborative, evaluation
 from tastemap.sources.inputs import DataFolder
-from tests.support import assert_matches_sql, assert_rows, random_ratings, with_long_ids, write_tables
+from tests.support import assert_matches_sql, assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
 from tests.test_disk_use import shuffle_files
 
 
@@ -135,3 +136,17 @@ def test_working_files_are_gone_before_the_csv_is_sorted(spark, odd_dir, monkeyp
     monkeypatch.setattr(common, "write_predictions", count_and_write)
     assert_matches_sql(collaborative.predict_item_cf(spark, odd_dir), odd_dir, collaborative.PREDICT_ITEM_CF_SQL)
     assert n_left == [0]
+
+
+def test_ratings_reach_their_codes_without_the_business_id(spark, as_if_large):
+    ratings = with_long_ids(random_ratings(spark, n_users=1_000, n_items=400, per_user=10), "business_id")
+    with shuffled_bytes(spark) as per_stage:
+        assert Histories.of(ratings).cells.count() == 10_000
+    assert sum(per_stage) < 10_000 * 1_024 / 3
+
+
+def test_businesses_that_share_a_hash_keep_their_own_ratings(spark, monkeypatch):
+    monkeypatch.setattr(codes, "_short_hash", lambda column: F.xxhash64(column) % 3)
+    ratings = random_ratings(spark, n_users=20, n_items=10, per_user=3)
+    histories = Histories.of(ratings, winning_ratings)
+    assert_rows(histories.items.decode(histories.cells, "business_id"), ratings.drop("line_no"))
