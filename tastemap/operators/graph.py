@@ -13,7 +13,7 @@ from tastemap.operators.components import connected_components
 from tastemap.operators.histories import Histories, as_histories
 from tastemap.operators.joins import lookup, measured
 from tastemap.operators.matrix import degrees
-from tastemap.operators.propagation import propagate
+from tastemap.operators.propagation import propagated
 from tastemap.workspace import checkpoint, checkpoint_measuring
 
 # Peeling looks for chains once this many cheaper passes haven't finished it.
@@ -56,8 +56,8 @@ def walk_rank(cells: DataFrame | Histories, iterations: int = 20, damping: float
     sizes, n_items = checkpoint_measuring(sizes, F.greatest(F.count("*"), F.lit(1)))
     start = sizes.withColumn("value", F.lit(1 / n_items))
     score = (1 - damping) / n_items + damping * F.col("received")
-    scores = propagate(histories.raters, start, F.col("value") / F.col("n_raters"), score, iterations)
-    return histories.items.decode(scores.withColumnRenamed("value", "score"), ITEM)
+    with propagated(histories.raters, start, F.col("value") / F.col("n_raters"), score, iterations) as (scores, _):
+        return histories.items.decode(scores.withColumnRenamed("value", "score"), ITEM)
 
 
 def _with_listed_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:

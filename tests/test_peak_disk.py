@@ -12,6 +12,7 @@ from tastemap.jobs import common, predict
 from tastemap.models.binning import Binning
 from tastemap.models.boosting import BoostedTrees, TrainingSet
 from tastemap.models.hybrid import with_both_predictions
+from tastemap.models.offsets import Offsets
 from tastemap.models.settings import BoostingSettings
 from tastemap.operators import codes, fans, joins, overlap, portions
 from tastemap.operators.histories import Histories
@@ -19,7 +20,15 @@ from tastemap.operators.item_cf import SKIP, CfSettings, ItemCf
 from tastemap.operators.matrix import winning_ratings
 from tastemap.plans import collaborative, evaluation
 from tastemap.sources.inputs import DataFolder
-from tests.support import assert_matches_sql, assert_rows, random_ratings, shuffled_bytes, with_long_ids, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    random_ratings,
+    shuffled_bytes,
+    shuffled_rows,
+    with_long_ids,
+    write_tables,
+)
 from tests.test_disk_use import shuffle_files
 
 
@@ -150,3 +159,11 @@ def test_businesses_that_share_a_hash_keep_their_own_ratings(spark, monkeypatch)
     ratings = random_ratings(spark, n_users=20, n_items=10, per_user=3)
     histories = Histories.of(ratings, winning_ratings)
     assert_rows(histories.items.decode(histories.cells, "business_id"), ratings.drop("line_no"))
+
+
+def test_fitting_offsets_shuffles_the_ratings_once(spark, as_if_large):
+    histories = Histories.of(random_ratings(spark, n_users=300, n_items=30, per_user=20), winning_ratings)
+    with shuffled_rows(spark) as per_stage:
+        offsets = Offsets.fit(histories, iterations=2)
+    assert offsets.users.count() == 300
+    assert sum(per_stage) < 1.5 * 6_000
