@@ -6,14 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.concurrency import side_by_side
 from tastemap.functions.columns import has_ids
 from tastemap.names import CELL, ITEM, ITEM_1, USER
 from tastemap.operators.codes import CODE, ID, Codes
-from tastemap.operators.joins import fits_broadcast, lookup
+from tastemap.operators.joins import lookup, measure
 from tastemap.operators.matrix import audience_sizes, rated_cells
 from tastemap.operators.overlap import RatersByActivity, split_by_activity
 from tastemap.operators.portions import in_portions
@@ -87,15 +87,17 @@ class Histories:
     def fans(self, focus: DataFrame | None = None) -> DataFrame:
         """Per cell of a casual user, a :mod:`fan <tastemap.operators.fans>` to all of that user's cells.
 
-        The fans of businesses whose code isn't listed in ``focus`` may be left out.
+        The fans of businesses whose code isn't listed in ``focus`` may be left out. The focus travels as a bitmap
+        with 64 codes to a row, which fits a broadcast long after a list of the codes has outgrown it.
         """
         names = self._listed_columns
         own = F.inline(F.arrays_zip(*names)).alias(*[f"{name}_1" for name in names])
         fans = self.lists.select(own, *[F.col(name).alias(f"{name}_2") for name in names])
         if focus is None:
             return fans
-        wanted = checkpoint(focus.select(F.col(ITEM).alias(ITEM_1)).distinct())
-        return fans.join(F.broadcast(wanted), ITEM_1, "left_semi") if fits_broadcast(wanted) else fans
+        bitmap, fits = measure(focus.groupBy(_word(ITEM).alias("_word")).agg(F.bit_or(_bit(ITEM)).alias("_bits")))
+        is_wanted = (_word(ITEM_1) == F.col("_word")) & (_bit(ITEM_1).bitwiseAND(F.col("_bits")) != 0)
+        return fans.join(F.broadcast(bitmap), is_wanted, "left_semi") if fits else fans
 
     def canonical_fans(self) -> DataFrame:
         """Like :meth:`fans`, but only to the later businesses, so that every two meet once."""
@@ -118,6 +120,14 @@ def as_histories(matrix: DataFrame | Histories, *values: str) -> Histories:
     return Histories.of(checkpoint(matrix.select(*CELL, *values)), lambda cells: cells)
 
 
+def _word(code: str) -> Column:
+    return F.shiftright(code, 6)
+
+
+def _bit(code: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({code} & 63))")
+
+
 def _listed(*portions: DataFrame) -> DataFrame:
     """A row per user, from tables of cells that have no user in common and are computed in turn."""
     names, listed = [ITEM, *portions[0].drop(*CELL).columns], []

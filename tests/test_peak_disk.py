@@ -167,3 +167,10 @@ def test_fitting_offsets_shuffles_the_ratings_once(spark, as_if_large):
         offsets = Offsets.fit(histories, iterations=2)
     assert offsets.users.count() == 300
     assert sum(per_stage) < 1.5 * 6_000
+
+
+def test_a_focus_too_long_to_broadcast_as_a_list_still_narrows_the_fans(spark, monkeypatch):
+    histories = Histories.of(random_ratings(spark, n_users=1_000, n_items=1_000, per_user=3))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
+    focus = spark.range(-1, 1_100, 3).selectExpr("int(id) AS business_id")
+    assert_rows(histories.fans(focus.union(focus)), histories.fans().where("business_id_1 % 3 = 2"))
